@@ -11,7 +11,6 @@ from wayline.operators.frames import counted, lowest
 from wayline.operators.ordering import in_global_order, with_row_numbers
 from wayline.plans import polls, positions, shapes, tracks
 from wayline.plans.province import GRID_M
-from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
@@ -85,8 +84,7 @@ def positions_archive_merge(
         "polls": positions.archive_load(polls.positions(polls.parsed(tables["position_polls"])), "polls"),
         "feed": positions.archive_load(polls.feed_positions(tables["feed_entities"]), "feed", "position_time"),
     }
-    path = Store(spark, output).table_path("positions_archive")
-    archive = PartitionedTable(spark, path, sources["positions"].schema, "position_date")
+    archive = Store(spark, output).partitioned("positions_archive", sources["positions"].schema, "position_date")
     for origin in loads:
         archive.merge(
             sources[origin], lambda rows: lowest(rows, ["position_date", *positions.POSITION], ["first_seen", "origin"])

@@ -11,7 +11,6 @@ from wayline.operators.frames import counted
 from wayline.plans import quality, schedule, shapes
 from wayline.region import OBSERVED_DATE, SERVICE_DATE
 from wayline.session import together
-from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
@@ -91,8 +90,7 @@ def schedule_trips_by_date(
     tables = Tables(spark, data_dir)
     plan = inputs.schedule(tables, reused=True)
     builds = {date: plan.trajectories(inputs.service_dates(tables, date)) for date in set(dates)}
-    path = Store(spark, output).table_path("scheduled_trips_by_date")
-    table = PartitionedTable(spark, path, builds[dates[0]].schema, "service_date")
+    table = Store(spark, output).partitioned("scheduled_trips_by_date", builds[dates[0]].schema, "service_date")
     for date in dates:
         table.overwrite(builds[date], F.col("service_date") == date_literal(date))
     return schedule.summaries(table.read(), "trip_id", "service_date", "route_id")

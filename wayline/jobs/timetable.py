@@ -99,5 +99,5 @@ def earliest_arrivals(
     """Find how soon each stop can be reached from the stops around a place, with any number of rides and walks."""
     tables = Tables(spark, data_dir)
     stops = timetable.placed_stops(tables["stops"])
-    origins = journeys.stops_around(stops, longitude, latitude, radius_m)
+    origins = timetable.with_distance_from(stops, longitude, latitude).where(f"distance_m <= {radius_m}D")
     return journeys.earliest_arrivals(inputs.trip_calls(tables, date), stops, origins, start_s)

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.planar import distance_sql
-from wayline.functions.projection import to_plane
 from wayline.operators.frames import counted, union_all
 from wayline.operators.grid import point_edges
 from wayline.operators.proximity import Neighbourhood
@@ -16,13 +14,6 @@ WALK_M = 200.0
 WALK_S = 180
 
 
-def stops_around(placed_stops: DataFrame, longitude: float, latitude: float, radius_m: float) -> DataFrame:
-    """The `stop_id` of the stops at most the radius from a place."""
-    origin = placed_stops.selectExpr("stop_id", "x AS stop_x", "y AS stop_y", f"{longitude}D AS lon", f"{latitude}D AS lat")
-    near = to_plane(origin, "lon", "lat").where(f"{distance_sql('x', 'y', 'stop_x', 'stop_y')} <= {radius_m}D")
-    return near.select("stop_id")
-
-
 def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: DataFrame, start_s: int) -> DataFrame:
     """The earliest time at each reachable stop for a traveller who is at all `origins` at `start_s`.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.arrays import pairs_sql
 from wayline.functions.clock import clock_seconds, compact_date, date_literal, instant_of
+from wayline.functions.planar import distance_sql
 from wayline.functions.projection import to_plane, valid_place
 from wayline.sources.tables import WEEKDAYS
 
@@ -71,6 +72,12 @@ def placed_stops(stops: DataFrame) -> DataFrame:
     return to_plane(valid, "stop_lon", "stop_lat").select("stop_id", "stop_name", "x", "y")
 
 
+def with_distance_from(placed: DataFrame, longitude: float, latitude: float) -> DataFrame:
+    """Add to `placed_stops` their plane `distance_m` from a place in degrees."""
+    pairs = placed.selectExpr("struct(*) AS stop", f"{longitude}D AS longitude", f"{latitude}D AS latitude")
+    return to_plane(pairs).selectExpr("stop.*", f"{distance_sql('x', 'y', 'stop.x', 'stop.y')} AS distance_m")
+
+
 def arrivals_departures(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """Every call of `trip_calls` on every date of its service, as instants. Times from 24:00 fall on the next day."""
     visits = trips.join(dates, "service_id").selectExpr("*", "inline(calls)")

@@ -73,6 +73,12 @@ def kept_points(pieces: DataFrame) -> DataFrame:
     return points.selectExpr(*TRACK, "int(kept_before + i + 1) AS point_no", *(f"point.{name}" for name in POINT))
 
 
+def verdicts(pieces: DataFrame) -> DataFrame:
+    """One row per distinct point of `screened`, with its number of `copies` and whether it was `kept`."""
+    points = pieces.selectExpr(*TRACK, "inline(arrays_zip(items, keep)) AS (point, kept)")
+    return points.select(*TRACK, "point.*", "kept")
+
+
 def accounts(positions: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
     """Per track, what became of its rows: unplaced, kept, copies of kept points, or discarded."""
     before = "if(i = 0, last_kept.fetch_time, kept[i - 1].fetch_time)"

@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wayline.sources import files, scratch
+from wayline.sources.partitioned import PartitionedTable
 
 log = logging.getLogger("wayline")
 
@@ -45,6 +47,11 @@ class Store:
         frame.write.saveAsTable(table, format="parquet", mode="overwrite", path=self.table_path(name))
         return self.spark.table(table)
 
+    def partitioned(self, name: str, schema: StructType | str, column: str, clustered: bool = False) -> PartitionedTable:
+        """A table that is updated in place rather than replaced."""
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return PartitionedTable(self.spark, self.table_path(name), declared, column, clustered)
+
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if an earlier run finished writing it; otherwise build and store it."""
         if files.exists(self.spark, f"{self.table_path(name)}/_SUCCESS"):
