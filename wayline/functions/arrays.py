@@ -6,6 +6,11 @@ def pairs_sql(array: str, body: str) -> str:
     return f"transform(slice({array}, 2, greatest(size({array}) - 1, 0)), (b, i) -> {body})"
 
 
+def pick_sql(array: str, *fields: str) -> str:
+    """An array of structs with only some of its fields. Unlike `transform`, this runs in generated code."""
+    return f"arrays_zip({', '.join(f'{array}.{field}' for field in fields)})"
+
+
 def without_repeats_sql(array: str, *fields: str) -> str:
     """The array without the elements that equal the one before them in the given fields."""
     differs = " OR ".join(f"_e.{field} != {array}[_i - 1].{field}" for field in fields)

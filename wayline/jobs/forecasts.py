@@ -32,8 +32,13 @@ def final_delay_forecast(
     return scored.select("trip_id", "route_id", "stop_sequence", "held_out", "delay_s", "final_delay_s", "predicted_delay_s")
 
 
-def _visits_and_profile(tables: Tables, date: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.stop_delays(tables, date), forecasts.call_profile(inputs.trip_calls(tables, date), tables["stops"])
+def _visits_and_profile(tables: Tables, date: str) -> list[DataFrame]:
+    running = inputs.trip_calls(tables, date, among=tables["matcher_replies"])
+    return together(
+        tables.spark,
+        lambda: stage(inputs.stop_delays(tables, date)),
+        lambda: stage(forecasts.call_profile(running, tables["stops"])),
+    )
 
 
 def _train(

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 
 from wayline.plans import delays, observed, replies, timetable, tracks
 from wayline.plans.schedule import Schedule
+from wayline.sources.scratch import stage
 from wayline.sources.tables import Tables
 
 
-def trip_calls(tables: Tables, date: str | None = None) -> DataFrame:
-    """The trips with their calls: all, or those that run on a date."""
-    trips = tables["trips"]
+def trip_calls(tables: Tables, date: str | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The trips with their calls: all, or those that run on a date and whose `trip_id` is `among` other rows."""
+    trips, stop_times = tables["trips"], tables.spread("stop_times", "trip_id")
     if date:
         trips = trips.join(service_dates(tables, date), "service_id", "semi")
-    return timetable.trip_calls(trips, tables["stop_times"])
+    if among is not None:
+        stop_times = tables["stop_times"].join(among.select("trip_id"), "trip_id", "semi")
+    return timetable.trip_calls(trips, stop_times)
 
 
 def service_dates(tables: Tables, date: str | None = None) -> DataFrame:
@@ -25,7 +28,9 @@ def schedule(tables: Tables, reused: bool = False) -> Schedule:
 
 def scheduled_trips(tables: Tables, date: str) -> DataFrame:
     """The trajectories that the timetable plans for a date."""
-    return schedule(tables).trajectories(service_dates(tables, date))
+    dates = stage(service_dates(tables, date))
+    running = trip_calls(tables).join(dates, "service_id", "semi")
+    return Schedule.of(running, tables["stops"], tables["shapes"]).trajectories(dates)
 
 
 def kept_points(tables: Tables) -> DataFrame:
@@ -52,6 +57,7 @@ def observed_trips(tables: Tables) -> DataFrame:
 
 
 def stop_delays(tables: Tables, date: str, trajectories: DataFrame | None = None) -> DataFrame:
-    """The delays on a date, of the given trajectories or else of `observed_trips`."""
+    """The delays on a date, of stored trajectories or else of `observed_trips`."""
+    seen = tables["matcher_replies"] if trajectories is None else trajectories
     trajectories = observed_trips(tables) if trajectories is None else trajectories
-    return delays.stop_delays(trajectories, trip_calls(tables, date), tables["stops"], date)
+    return delays.stop_delays(trajectories, trip_calls(tables, date, seen), tables["stops"], date)

@@ -1,11 +1,10 @@
 """Building scheduled trajectories from the timetable, stage by stage."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wayline.functions.clock import date_literal
 from wayline.jobs import inputs
 from wayline.operators.frames import counted
 from wayline.plans import quality, schedule, shapes
@@ -92,7 +91,7 @@ def schedule_trips_by_date(
     builds = {date: plan.trajectories(inputs.service_dates(tables, date)) for date in set(dates)}
     table = Store(spark, output).partitioned("scheduled_trips_by_date", builds[dates[0]].schema, "service_date")
     for date in dates:
-        table.overwrite(builds[date], F.col("service_date") == date_literal(date))
+        table.overwrite(builds[date], [datetime.date.fromisoformat(date).isoformat()])
     return schedule.summaries(table.read(), "trip_id", "service_date", "route_id")
 
 

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def let(frame: DataFrame, **values: str | Column) -> DataFrame:
@@ -26,6 +27,11 @@ def join_nullable(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins and unions with it fall away."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>)) WHERE false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -6,8 +6,6 @@ lowest corner is those numbers times the cell size.
 
 from pyspark.sql import DataFrame
 
-from wayline.functions.arrays import pairs_sql
-
 CELL = ["cell_x", "cell_y"]
 
 
@@ -23,9 +21,11 @@ def point_edges(points: DataFrame) -> DataFrame:
 
 def line_edges(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row per edge of the line, numbered by `edge_no` from 0. A single point gives one edge of no length."""
-    edge = f"struct(i AS edge_no, {line}[i].x AS x1, {line}[i].y AS y1, b.x AS x2, b.y AS y2)"
-    edges = f"if(size({line}) = 1, transform({line}, (b, i) -> {edge}), {pairs_sql(line, edge)})"
-    return lines.selectExpr(f"* EXCEPT ({line})", f"inline({edges})")
+    count = f"greatest(size({line}) - 1, 1)"
+    ends = f"arrays_zip(slice({line}, 1, {count}), slice({line}, least(size({line}), 2), {count}))"
+    return lines.selectExpr(f"* EXCEPT ({line})", f"posexplode({ends}) AS (edge_no, ends)").selectExpr(
+        "* EXCEPT (ends)", "ends.`0`.x AS x1", "ends.`0`.y AS y1", "ends.`1`.x AS x2", "ends.`1`.y AS y2"
+    )
 
 
 def edge_strips(edges: DataFrame, size: float, margin: float = 0.0) -> DataFrame:

@@ -23,25 +23,29 @@ def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: Data
     """
     spark = running.sparkSession
     rides, walks = together(spark, lambda: stage(_rides(running)), lambda: stage(_walks(placed_stops)))
-    best = origins.selectExpr("stop_id", f"{start_s} AS arrival_s", "true AS improved")
-    while True:
-        fresh = best.where("improved").selectExpr("stop_id AS from_stop_id", "arrival_s AS ready_s")
-        caught = rides.join(fresh, "from_stop_id").where("ready_s <= departure_s")
-        boarded = caught.groupBy("ride_id").agg(F.expr("min(from_stop_sequence) AS boarded_at"))
-        ridden = rides.join(boarded, "ride_id").where("from_stop_sequence >= boarded_at")
-        offers = [
-            ridden.selectExpr("to_stop_id AS stop_id", "arrival_s", "true AS offered"),
-            walks.join(fresh, "from_stop_id").selectExpr("stop_id", f"ready_s + {WALK_S} AS arrival_s", "true AS offered"),
-            best.selectExpr("stop_id", "arrival_s", "false AS offered"),
-        ]
-        merged = union_all(offers).groupBy("stop_id").agg(
-            F.expr("min(arrival_s) AS arrival_s"),
-            F.expr("min(arrival_s) IS DISTINCT FROM min(if(offered, NULL, arrival_s)) AS improved"),
-        )
-        merged, progress = counted(merged, improved="count_if(improved)")
-        best = stage(merged)
-        if not progress.get["improved"]:
-            return best.selectExpr("stop_id", "arrival_s", f"arrival_s - {start_s} AS travel_s")
+    rides = rides.repartition("ride_id").sortWithinPartitions("ride_id", "from_stop_sequence").persist()
+    try:
+        best = stage(origins.selectExpr("stop_id", f"{start_s} AS arrival_s", "true AS improved"))
+        while True:
+            best, progress = counted(_ride_and_walk(best, rides, walks), improved="count_if(improved)")
+            best = stage(best)
+            if not progress.get["improved"]:
+                return best.selectExpr("stop_id", "arrival_s", f"arrival_s - {start_s} AS travel_s")
+    finally:
+        rides.unpersist()
+
+
+def _ride_and_walk(best: DataFrame, rides: DataFrame, walks: DataFrame) -> DataFrame:
+    fresh = best.where("improved").selectExpr("stop_id AS from_stop_id", "arrival_s AS ready_s")
+    on_board = "max(ready_s <= departure_s) OVER (PARTITION BY ride_id ORDER BY from_stop_sequence ROWS UNBOUNDED PRECEDING)"
+    ridden = rides.join(fresh, "from_stop_id", "left").withColumn("on_board", F.expr(on_board)).where("on_board")
+    offers = [
+        ridden.selectExpr("to_stop_id AS stop_id", "arrival_s", "true AS offered"),
+        walks.join(fresh, "from_stop_id").selectExpr("stop_id", f"ready_s + {WALK_S} AS arrival_s", "true AS offered"),
+        best.selectExpr("stop_id", "arrival_s", "false AS offered"),
+    ]
+    improved = "min(arrival_s) IS DISTINCT FROM min(if(offered, NULL, arrival_s)) AS improved"
+    return union_all(offers).groupBy("stop_id").agg(F.expr("min(arrival_s) AS arrival_s"), F.expr(improved))
 
 
 def _rides(running: DataFrame) -> DataFrame:

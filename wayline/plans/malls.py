@@ -32,8 +32,8 @@ def centre_distances(map_layers: DataFrame) -> DataFrame:
 
 def nearby_trips(trajectories: DataFrame, map_layers: DataFrame, radius_m: float) -> DataFrame:
     """Trips per mall name and two-hour slot. A trip that passes within the radius counts in every slot it runs in."""
-    slot = f"int(floor(pmod(p.t_s, {DAY_S}) / {SLOT_HOURS * 3600})) * {SLOT_HOURS}"
-    running = trajectories.selectExpr("line", f"array_distinct(transform(trajectory, p -> {slot})) AS slots")
+    slot = f"int(floor(pmod(t, {DAY_S}) / {SLOT_HOURS * 3600})) * {SLOT_HOURS}"
+    running = trajectories.selectExpr("line", f"array_distinct(transform(trajectory.t_s, t -> {slot})) AS slots")
     per_slot = (
         f"struct({hour} AS range_start, count_if(array_contains(slots, {hour})) AS n_trips)"
         for hour in range(0, 24, SLOT_HOURS)
@@ -41,10 +41,11 @@ def nearby_trips(trajectories: DataFrame, map_layers: DataFrame, radius_m: float
     lines = distinct_lines(running, slots=f"array({', '.join(per_slot)})")
 
     malls = layers.vertices(layers.usable(map_layers, "mall")).selectExpr("feature_name AS shopping_name", "x", "y")
-    around = Neighbourhood.around(line_edges(lines.drop("slots")), radius_m, _CELLS_PER_RADIUS * radius_m)
-    near = around.join(malls).select("line_id", "shopping_name").distinct()
+    around = Neighbourhood.around(line_edges(lines), radius_m, _CELLS_PER_RADIUS * radius_m)
+    near = around.join(malls).select("line_id", "slots", "shopping_name").distinct()
     counts = (
-        near.join(lines.selectExpr("line_id", "inline(slots)").where("n_trips > 0"), "line_id")
+        near.selectExpr("shopping_name", "inline(slots)")
+        .where("n_trips > 0")
         .groupBy("shopping_name", "range_start")
         .agg(F.expr("sum(n_trips) AS trips_nearby"))
     )

@@ -8,7 +8,7 @@ of a trip. Fractions along the line are measured in flat degrees.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.arrays import count_leading_sql, pairs_sql
+from wayline.functions.arrays import count_leading_sql, pairs_sql, pick_sql
 from wayline.functions.clock import DAY_S, instant_of, seconds_into
 from wayline.functions.locate import locate
 from wayline.functions.projection import to_plane_if_valid
@@ -102,7 +102,7 @@ def valid_points(tracks: DataFrame) -> DataFrame:
 
 
 def judged_trips(points: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-    """`valid_points` merged per trip, route and date: the `trajectory` of (x, y, t_s, lon, lat), or the `reason` why
+    """`valid_points` merged per trip, route and date: the `trajectory` of timed points, or the `reason` why
     there is none. Where vehicles report at the same time, the lowest id wins. `sizes` is as for `ordered_runs`."""
     placed = to_plane_if_valid(points).withColumnsRenamed({"longitude": "lon", "latitude": "lat"})
     runs = ordered_runs(placed, TRIP_DAY, ["t_s", "vehicle_id", "lon", "lat", "x", "y"], sizes)
@@ -121,8 +121,8 @@ def trajectories(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL").select(
         *TRIP_DAY,
         instant_of("startdate", "trajectory[0].t_s").alias("start_time"),
-        F.expr("transform(trajectory, p -> struct(p.x, p.y, p.t_s)) AS trajectory"),
-        F.expr("transform(trajectory, p -> struct(p.lon, p.lat)) AS line"),
+        F.expr(f"{pick_sql('trajectory', 'x', 'y', 't_s')} AS trajectory"),
+        F.expr(f"{pick_sql('trajectory', 'lon', 'lat')} AS line"),
     )
 
 
@@ -156,7 +156,7 @@ def _located(tracks: DataFrame) -> DataFrame:
     fix = f"""struct(
         unix_micros(f.fetch_time) AS t_us, f.point_no, f.lon, f.lat, nearest[i].fraction AS fraction,
         int(floor(unix_seconds(f.fetch_time) / {DAY_S})) AS day)"""
-    places = F.expr("concat(transform(fixes, f -> struct(f.lon, f.lat)), line)")
+    places = F.expr(f"concat({pick_sql('fixes', 'lon', 'lat')}, line)")
     return let(
         tracks.select(*REQUEST, "fixes", "line").where(" AND ".join(f"{key} IS NOT NULL" for key in TRACK)),
         line="line",
@@ -190,11 +190,11 @@ def _with_passes(tracks: DataFrame) -> DataFrame:
 
 def _with_trajectory(pieces: DataFrame) -> DataFrame:
     once = "filter(items, (p, i) -> p.t_s IS DISTINCT FROM if(i = 0, previous.t_s, items[i - 1].t_s))"
-    return let(pieces, trajectory=f"transform({once}, p -> struct(p.x, p.y, p.t_s, p.lon, p.lat))")
+    return let(pieces, trajectory=once)
 
 
 def _with_reason(trips: DataFrame) -> DataFrame:
-    tested = let(trips, simple=is_simple(F.expr("transform(trajectory, p -> struct(p.lon, p.lat))")))
+    tested = let(trips, simple=is_simple(F.expr(pick_sql("trajectory", "lon", "lat"))))
     return tested.withColumn("reason", F.expr(f"CASE WHEN simple IS NULL THEN '{SINGLE_PLACE}' WHEN NOT simple THEN '{NOT_SIMPLE}' END"))
 
 

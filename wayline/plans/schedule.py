@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.arrays import count_leading_sql, fingerprint_sql, pairs_sql, without_repeats_sql
+from wayline.functions.arrays import count_leading_sql, fingerprint_sql, pairs_sql, pick_sql, without_repeats_sql
 from wayline.functions.clock import instant_of, whole_microseconds_sql
 from wayline.functions.locate import locate
 from wayline.functions.planar import length_sql, sub_line_sql, value_at_sql
@@ -24,11 +24,9 @@ _TRIP = ["route_id", "service_id", "shape_id"]
 # Per pair of successive stops, whether the line cannot be cut between them.
 _BAD_PAIRS = pairs_sql("stops", "coalesce(stops[i].perc > b.perc, true)")
 
-# When a trip passes pattern point `p`. The ends of a path need only the time of their own stop.
-_POINT_TIME = """CASE
-    WHEN p.point_sequence = 1 THEN double(arrivals[p.call_no])
-    WHEN p.is_end THEN double(arrivals[p.call_no + 1])
-    ELSE arrivals[p.call_no] + (arrivals[p.call_no + 1] - arrivals[p.call_no]) * p.share END"""
+# When a trip passes pattern point `p`. A point at a stop has no share and needs only that stop's time.
+_POINT_TIME = """
+    arrivals[p.call_no] + if(p.share IS NULL, 0D, (arrivals[p.call_no + 1] - arrivals[p.call_no]) * p.share)"""
 
 
 @dataclass(frozen=True)
@@ -76,7 +74,7 @@ class Schedule:
             "* EXCEPT (path)",
             "element_at(path, -1).along_m - path[0].along_m AS length_m",
             f"{fingerprint_sql(centimetres)} AS path_key",
-            "transform(path, v -> struct(v.x, v.y)) AS path",
+            f"{pick_sql('path', 'x', 'y')} AS path",
         )
         return self.trips.join(cut, "pattern_id").selectExpr(
             "trip_id",
@@ -114,8 +112,8 @@ class Schedule:
 
     def points(self) -> DataFrame:
         """Every vertex of every segment with its time `t_s`; a vertex shared by two segments comes once."""
-        unfolded = self._with_points(self.trips).selectExpr("*", "explode(points) AS p")
-        return unfolded.selectExpr(
+        points = self._pattern_points().selectExpr("pattern_id", "explode(points) AS p")
+        return self.trips.join(points, "pattern_id").selectExpr(
             "trip_id",
             "p.stop1_sequence",
             "p.point_sequence",
@@ -129,29 +127,39 @@ class Schedule:
     def trajectories(self, dates: DataFrame) -> DataFrame:
         """Per trip and service date, the `trajectory` of (x, y, t_s) in strictly rising time, its `line` and its
         `start_time`. Of the points that share a microsecond, the first along the trip stays."""
-        timed = f"transform(points, (p, i) -> struct({whole_microseconds_sql(_POINT_TIME)} AS t_s, i, p.x, p.y))"
+        patterns = self._pattern_points().selectExpr(
+            "pattern_id", f"{pick_sql('points', 'call_no', 'share')} AS points", f"{pick_sql('points', 'x', 'y')} AS line"
+        )
+        runs = self.trips.join(dates, "service_id").join(patterns, "pattern_id")
+        # Most trips have rising times already, and keep their pattern's line as it is.
+        rising = "times = sort_array(array_distinct(times)) AND times[0] IS NOT NULL"
+        by_time = "sort_array(filter(transform(times, (t_s, i) -> struct(t_s, i)), p -> p.t_s IS NOT NULL))"
         runs = let(
-            self._with_points(self.trips.join(dates, "service_id")),
-            points=f"sort_array(filter({timed}, p -> p.t_s IS NOT NULL))",
-            trajectory=f"transform({without_repeats_sql('points', 't_s')}, p -> struct(p.x, p.y, p.t_s))",
+            runs,
+            times=f"transform(points, p -> {whole_microseconds_sql(_POINT_TIME)})",
+            kept=f"if({rising}, NULL, transform(array({by_time}), timed -> {without_repeats_sql('timed', 't_s')})[0])",
+        )
+        ordered = runs.where("kept IS NULL OR size(kept) > 0").withColumns(
+            {"t_s": F.expr("coalesce(kept.t_s, times)"), "line": F.expr("coalesce(transform(kept.i, i -> line[i]), line)")}
         )
-        return runs.where("size(trajectory) > 0").select(
+        return ordered.select(
             "trip_id",
             "service_date",
             "route_id",
-            instant_of("service_date", "trajectory[0].t_s").alias("start_time"),
-            "trajectory",
-            F.expr("transform(trajectory, p -> struct(p.x, p.y)) AS line"),
+            instant_of("service_date", "t_s[0]").alias("start_time"),
+            F.expr("arrays_zip(line.x, line.y, t_s) AS trajectory"),
+            "line",
         )
 
-    def _with_points(self, trips: DataFrame) -> DataFrame:
+    def _pattern_points(self) -> DataFrame:
         point = """struct(
-            call_no, stops[call_no].stop_sequence AS stop1_sequence, i + 1 AS point_sequence,
-            i + 1 = size(path) AS is_end, v.x, v.y,
-            coalesce(try_divide(v.along_m - path[0].along_m, element_at(path, -1).along_m - path[0].along_m), 0) AS share)"""
-        own_vertices = "slice(path, 1, size(path) - if(call_no + 1 = size(paths), 0, 1))"
-        points = f"flatten(transform(paths, (path, call_no) -> transform({own_vertices}, (v, i) -> {point})))"
-        return trips.join(let(self.patterns, points=points).select("pattern_id", "points"), "pattern_id")
+            stops[k].stop_sequence AS stop1_sequence, i + 1 AS point_sequence, v.x, v.y,
+            if(i > 0 AND i + 1 = size(path), k + 1, k) AS call_no,
+            CASE WHEN i > 0 AND i + 1 < size(path)
+                THEN try_divide(v.along_m - path[0].along_m, element_at(path, -1).along_m - path[0].along_m) END AS share)"""
+        own_vertices = "slice(path, 1, size(path) - if(k + 1 = size(paths), 0, 1))"
+        points = f"flatten(transform(paths, (path, k) -> transform({own_vertices}, (v, i) -> {point})))"
+        return let(self.patterns.where("size(paths) > 0"), points=points)
 
 
 def _place_stops(trips: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.arrays import pick_sql
 from wayline.functions.planar import distance_sql
 from wayline.functions.projection import to_plane, valid_place
 from wayline.functions.simplicity import is_simple
@@ -43,8 +44,8 @@ def lines(shapes: DataFrame) -> DataFrame:
     assembled = measured_vertices(shapes).groupBy("shape_id").agg(collected).where("size(vertices) >= 2")
     return assembled.selectExpr(
         "shape_id",
-        "transform(vertices, v -> struct(v.x, v.y, v.along_m)) AS line",
-        "transform(vertices, v -> struct(v.lon, v.lat)) AS degrees",
+        f"{pick_sql('vertices', 'x', 'y', 'along_m')} AS line",
+        f"{pick_sql('vertices', 'lon', 'lat')} AS degrees",
     )
 
 

@@ -128,15 +128,26 @@ def stop_connections(trips: DataFrame, dates: DataFrame, stops: DataFrame, route
 def stop_headways(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """The scheduled gaps between a route's vehicles, per stop and date.
 
-    Gaps come from the set of distinct arrival seconds instead of a window over all arrivals. However busy
-    a stop is, that set cannot outgrow the 360,000 values of a clock time.
+    Gaps come from sets of distinct arrival seconds instead of a window over all arrivals. However busy a stop is,
+    a service's set cannot outgrow the 360,000 values of a clock time. Dates multiply the rows only at the very end.
     """
-    arrivals = trips.selectExpr("route_id", "service_id", "inline(calls)").where("arrival_s IS NOT NULL")
-    per_service = arrivals.groupBy("service_id", "stop_id", "route_id", "arrival_s").count()
+    calendars = dates.groupBy("service_id").agg(F.expr("collect_list(service_date) AS dates"))
+    services = (
+        trips.selectExpr("route_id", "service_id", "inline(calls)")
+        .where("arrival_s IS NOT NULL")
+        .groupBy("service_id", "stop_id", "route_id")
+        .agg(F.expr("count(*) AS n"), F.expr("collect_set(arrival_s) AS times"))
+        .join(calendars, "service_id")
+        .groupBy("stop_id", "route_id")
+        .agg(F.expr("collect_list(struct(dates, n, times)) AS services"))
+    )
+    running = "transform(days, day -> filter(services, s -> array_contains(s.dates, day)))"
+    merged = """struct(
+        day AS service_date, aggregate(running.n, 0L, (total, n) -> total + n) AS n_arrivals,
+        sort_array(array_distinct(flatten(running.times))) AS times)"""
     per_date = (
-        per_service.join(dates, "service_id")
-        .groupBy("service_date", "stop_id", "route_id")
-        .agg(F.expr("sum(count) AS n_arrivals"), F.expr("sort_array(collect_set(arrival_s)) AS times"))
+        services.withColumn("days", F.expr("array_distinct(flatten(services.dates))"))
+        .selectExpr("stop_id", "route_id", f"inline(zip_with(days, {running}, (day, running) -> {merged}))")
         .withColumn("gaps", F.expr(pairs_sql("times", "b - times[i]")))
     )
     return per_date.select(

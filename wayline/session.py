@@ -13,6 +13,15 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Rows here are whole trips and lines, so a small partition can still be a lot of work.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Jobs share most of their plans, and one job alone generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Adaptive execution renders the whole plan as text after every stage.
+        "spark.sql.ui.explainMode": "simple",
+        # Lets streams use the session's Python workers and generated classes instead of starting afresh.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.ui.enabled": "false",
     }

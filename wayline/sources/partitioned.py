@@ -1,12 +1,13 @@
 """A Parquet table that is kept up to date one partition at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayline.operators.frames import no_rows
 from wayline.sources import files
 from wayline.sources.scratch import stage
 
@@ -15,7 +16,8 @@ _APPLIED = "_APPLIED"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain Parquet in one folder per value of `column`, changed by dynamic partition overwrite.
+    """Plain Parquet in one folder per value of `column`, a date or a number, changed by dynamic partition overwrite.
+    Partitions are named by their value as text.
 
     Overwriting drops a partition an instant before its successor moves in. So that a stop in between loses
     nothing, new contents for stored partitions go to a journal first, and the next use of the table
@@ -31,63 +33,63 @@ class PartitionedTable:
     column: str
     clustered: bool = False
 
-    def is_new(self) -> bool:
-        """Whether nothing was ever written."""
-        return not files.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        if self.is_new():
-            return self._no_rows()
+    def partitions(self, since: str = "") -> set[str]:
+        """The stored partitions: all, or those from a date on."""
         if self._journal_has("_SUCCESS") and not self._journal_has(_APPLIED):
             self._apply_journal()
-        return self._scan(self.path)
+        folders = (name.partition("=") for name in files.names(self.spark, self.path))
+        return {value for column, _, value in folders if column == self.column and value >= since}
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """The condition that selects the partitions in which the rows belong."""
-        return F.col(self.column).isin(self._values(rows))
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows belong."""
+        return {str(row[0]) for row in rows.select(self.column).distinct().collect()}
 
-    def overwrite(self, rows: DataFrame, where: Column) -> None:
-        """Make `rows` the whole content of the partitions that `where` selects. The rows may come from the table."""
-        stored = set() if self.is_new() else self._values(self.read().where(where))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or some partitions without listing the files of the others."""
+        stored = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        if not stored:
+            return no_rows(self.spark, self.schema)
+        folders = [self.path] if partitions is None else map(self._folder, stored)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make `rows`, which may be read from the table itself, the whole content of these partitions."""
+        stored = self.partitions().intersection(partitions)
         if not stored:
             self._write(rows)
             return
         rows.write.mode("overwrite").parquet(self._journal)
-        self._apply_journal()
-        for emptied in stored - self._values(self._scan(self._journal)):
-            self._no_rows().drop(self.column).write.mode("overwrite").parquet(f"{self.path}/{self.column}={emptied}")
+        for emptied in stored - self.partitions_of(self._apply_journal()):
+            no_rows(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(self._folder(emptied))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `changes`, which have one row per key. `combine` picks each key's row from old and new.
 
         If `combine` is not swayed by seeing a row twice, neither is the table by a repeated merge.
         """
-        if self.is_new():
+        if not self.partitions():
             self._write(changes)
             return
         changes = stage(changes)
         touched = self.partitions_of(changes)
-        self.overwrite(combine(self.read().where(touched).unionByName(changes)), touched)
+        self.overwrite(combine(self.read(touched).unionByName(changes)), touched)
 
     @property
     def _journal(self) -> str:
         return f"{self.path}.journal"
 
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.column}={partition}"
+
     def _journal_has(self, marker: str) -> bool:
         return files.exists(self.spark, f"{self._journal}/{marker}")
 
-    def _apply_journal(self) -> None:
-        self._write(self._scan(self._journal))
+    def _apply_journal(self) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self._journal)
+        self._write(rows)
         files.write_text(self.spark, f"{self._journal}/{_APPLIED}")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _values(self, rows: DataFrame) -> set:
-        return {row[0] for row in rows.select(self.column).distinct().collect()}
+        return rows
 
     def _write(self, rows: DataFrame) -> None:
         if self.clustered:

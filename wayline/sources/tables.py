@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.session import cores
+from wayline.sources import files
+
+_BYTES_PER_CORE = 16 * 2**20
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -51,10 +54,14 @@ class Tables:
         """The named table, or Parquet files of the same schema at another path."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(path or f"{self.folder}/{name}.parquet")
 
-    def spread(self, name: str) -> DataFrame:
-        """The table for work that is heavy per row: dealt out over all cores if it has too few files for them."""
+    def spread(self, name: str, *keys: str) -> DataFrame:
+        """The table for work that is heavy per row. One too small to give every core a split is dealt out among them,
+        by `keys` if it will be grouped by these anyway. A large table is left as it is."""
         table, wanted = self[name], cores(self.spark)
-        return table.repartition(wanted) if 2 * len(table.inputFiles()) <= wanted else table
+        paths = table.inputFiles()
+        if 2 * len(paths) > wanted or sum(files.size(self.spark, path) for path in paths) > wanted * _BYTES_PER_CORE:
+            return table
+        return table.repartition(wanted, *keys)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that have landed in it and those still to come."""

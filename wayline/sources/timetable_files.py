@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wayline.operators.frames import no_rows
 from wayline.session import together
 from wayline.sources import files
 from wayline.sources.delimited import read_csv
@@ -40,9 +41,10 @@ def read_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
                 raise FileNotFoundError(f"{name}.txt depends on {' or '.join(f'{other}.txt' for other in group)}")
 
     def read(name: str) -> DataFrame:
+        declared = StructType.fromDDL(FILE_SCHEMAS[name])
         if name not in present:
-            return spark.createDataFrame([], FILE_SCHEMAS[name]).limit(0)
-        return _read_file(spark, f"{folder}/{name}.txt", StructType.fromDDL(FILE_SCHEMAS[name]), name not in _SPLITTABLE)
+            return no_rows(spark, declared)
+        return _read_file(spark, f"{folder}/{name}.txt", declared, name not in _SPLITTABLE)
 
     feed = dict(zip(FILE_SCHEMAS, together(spark, *(lambda name=name: read(name) for name in FILE_SCHEMAS))))
     if "shapes" not in present and not feed["trips"].where("shape_id != ''").isEmpty():

@@ -1,6 +1,6 @@
 """Running a stream, and remembering its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +59,20 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: StructType
+    date_column: str
 
     @classmethod
     def record(cls, store: Store, name: str, rows: DataFrame, date_column: str, number: int) -> "BatchLog":
         path = store.table_path(name)
         writer = rows.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(date_column, "batch").parquet(path)
-        return cls(store.spark, path, rows.schema)
+        return cls(store.spark, path, rows.schema, date_column)
 
-    def all(self) -> DataFrame:
-        return self._scan().select(self.schema.names)
+    def on(self, dates: Collection[str]) -> DataFrame:
+        return self._scan().where(F.col(self.date_column).cast("string").isin(*dates)).select(self.schema.names)
+
+    def since(self, date: str) -> DataFrame:
+        return self._scan().where(F.col(self.date_column) >= date).select(self.schema.names)
 
     def batch(self, number: int) -> DataFrame:
         return self._scan().where(F.col("batch") == number).select(self.schema.names)

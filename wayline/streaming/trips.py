@@ -44,8 +44,8 @@ def _rebuild(batch: DataFrame, number: int, store: Store) -> None:
     )
     table, changed = _trajectories(store), stage(log.batch(number).select(TRIP_DAY).distinct())
     dates = table.partitions_of(changed)
-    rebuilt = observed.trajectories(observed.judged_trips(log.all().where(dates).join(changed, TRIP_DAY, "semi")))
-    table.overwrite(rebuilt.unionByName(table.read().where(dates).join(changed, TRIP_DAY, "anti")), dates)
+    rebuilt = observed.trajectories(observed.judged_trips(log.on(dates).join(changed, TRIP_DAY, "semi")))
+    table.overwrite(rebuilt.unionByName(table.read(dates).join(changed, TRIP_DAY, "anti")), dates)
 
 
 def _trajectories(store: Store) -> PartitionedTable:
