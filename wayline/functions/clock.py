@@ -26,12 +26,16 @@ def clock_seconds(text: str) -> Column:
         END""")
 
 
-def compact_date(text: str) -> Column:
-    """The date written as YYYYMMDD, null for any other text."""
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'\\A[0-9]{{8}}\\z' THEN
-            try_cast(concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7)) AS DATE)
-        END""")
+def clock_text(seconds: Column) -> Column:
+    """Seconds of a day as HH:MM:SS."""
+    parts = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+
+
+def compact_date_sql(text: str) -> str:
+    """SQL for the date written as YYYYMMDD, null for any other text."""
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7))"
+    return rf"if({text} RLIKE r'\A[0-9]{{8}}\z', try_cast({dashed} AS DATE), NULL)"
 
 
 def date_literal(iso_date: str) -> Column:

@@ -53,24 +53,35 @@ def speed_diffs(
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
     trajectories = Store(spark, build).current().read("observed_trips") if build else None
-    visits = store.write("stop_delays", inputs.stop_delays(tables, date, trajectories))
-    seen = store.write("rt_stop_segments", delays.stop_segments(visits))
-    return store.write("speed_diffs", delays.speed_differences(seen, inputs.schedule(tables).segments())).drop("path")
+
+    def observe() -> DataFrame:
+        visits = store.write("stop_delays", inputs.stop_delays(tables, date, trajectories))
+        return store.write("rt_stop_segments", delays.stop_segments(visits))
+
+    seen, planned = together(spark, observe, lambda: inputs.schedule(tables).segments())
+    return store.write("speed_diffs", delays.speed_differences(seen, planned)).drop("path")
 
 
 def speed_diff_histogram(
     spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, width_kmh: int = 5
 ) -> DataFrame:
     """Count paths by how much their observed speed differs from the timetable."""
-    segments = inputs.schedule(Tables(spark, data_dir)).segments()
-    differences = delays.speed_differences(rt_stop_segments(spark, data_dir, date=date), segments)
+    seen, planned = together(
+        spark,
+        lambda: stage(rt_stop_segments(spark, data_dir, date=date)),
+        lambda: inputs.schedule(Tables(spark, data_dir)).segments(),
+    )
+    differences = delays.speed_differences(seen, planned)
     return fixed_buckets(differences, "diff", width_kmh).toDF("bucket_start", "speed_diff_range", "segment_count")
 
 
 def district_speed_gaps(spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE) -> DataFrame:
     """Show in which districts and parts of the day vehicles run slower than scheduled."""
     tables = Tables(spark, data_dir)
-    districts, seen = together(
-        spark, lambda: Districts.of(tables["map_layers"]), lambda: rt_stop_segments(spark, data_dir, date=date)
+    districts, seen, planned = together(
+        spark,
+        lambda: Districts.of(tables["map_layers"]),
+        lambda: stage(rt_stop_segments(spark, data_dir, date=date)),
+        lambda: inputs.schedule(tables).segments(),
     )
-    return districts.speed_gaps(inputs.schedule(tables).segments(), seen)
+    return districts.speed_gaps(planned, seen)

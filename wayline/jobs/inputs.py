@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from wayline.plans import delays, observed, replies, timetable, tracks
 from wayline.plans.schedule import Schedule
-from wayline.sources.scratch import stage
 from wayline.sources.tables import Tables
 
 
@@ -28,9 +27,8 @@ def schedule(tables: Tables, reused: bool = False) -> Schedule:
 
 def scheduled_trips(tables: Tables, date: str) -> DataFrame:
     """The trajectories that the timetable plans for a date."""
-    dates = stage(service_dates(tables, date))
-    running = trip_calls(tables).join(dates, "service_id", "semi")
-    return Schedule.of(running, tables["stops"], tables["shapes"]).trajectories(dates)
+    plan = Schedule.of(trip_calls(tables, date), tables["stops"], tables["shapes"])
+    return plan.trajectories(service_dates(tables, date))
 
 
 def kept_points(tables: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from wayline.operators.frames import counted, lowest
 from wayline.operators.ordering import in_global_order, with_row_numbers
 from wayline.plans import polls, positions, shapes, tracks
 from wayline.plans.province import GRID_M
+from wayline.sources import geojson
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
@@ -61,6 +62,14 @@ def positions_time_ordered(spark: SparkSession, data_dir: str, *, output: str |
     return with_row_numbers(Store(spark, output).write("positions_time_ordered", ordered))
 
 
+def position_markers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write the valid positions as GeoJSON points, coloured by trip and labelled, to inspect a capture on a map."""
+    markers = positions.map_markers(Tables(spark, data_dir).spread("vehicle_positions"))
+    properties = markers.drop("longitude", "latitude").columns
+    geojson.write_points(markers, properties, Store(spark, output).path("position_markers.geojsonl"))
+    return markers
+
+
 def positions_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add plane coordinates in metres to every position with a valid place."""
     return to_plane_if_valid(Tables(spark, data_dir)["vehicle_positions"])

@@ -7,7 +7,7 @@ from wayline.jobs.schedule import SEGMENTS, TRAJECTORIES
 from wayline.operators.frames import union_all
 from wayline.operators.histograms import equal_bins
 from wayline.operators.ordering import numbered
-from wayline.plans import malls, population, province, speeds, timetable
+from wayline.plans import districts, malls, population, province, speeds, timetable
 from wayline.plans.districts import Districts
 from wayline.region import SERVICE_DATE
 from wayline.session import together
@@ -55,7 +55,8 @@ def routes_per_segment(
 ) -> DataFrame:
     """Count the bus routes that share each stop-to-stop segment in the afternoon peak."""
     tables = Tables(spark, data_dir)
-    shared = _peak_routes(tables, inputs.schedule(tables).segments(), date)
+    plan = inputs.schedule(tables)
+    shared = _peak_routes(tables, plan.segments(), plan.trips, date)
     return Store(spark, output).write("routes_per_segment", shared).drop("path")
 
 
@@ -64,22 +65,29 @@ def routes_per_segment_histogram(
 ) -> DataFrame:
     """Show how many segments are shared by how many bus routes."""
     tables = Tables(spark, data_dir)
-    shared = _peak_routes(tables, inputs.schedule(tables).segments(), date)
+    plan = inputs.schedule(tables)
+    shared = _peak_routes(tables, plan.segments(), plan.trips, date)
     return equal_bins(shared, "num_routes", bins).withColumnRenamed("count", "segment_count")
 
 
 def district_speeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Average the scheduled speed in each district for the four parts of the day."""
     tables = Tables(spark, data_dir)
-    districts = Districts.of(tables["map_layers"])
-    means = districts.scheduled_speeds(inputs.schedule(tables).segments())
-    return Store(spark, output).write("district_speeds", districts.with_outlines(means)).drop("outline")
+    plan, areas, outlines = together(
+        spark,
+        lambda: inputs.schedule(tables),
+        lambda: Districts.of(tables["map_layers"]),
+        lambda: stage(districts.outlines(tables["map_layers"])),
+    )
+    means = areas.scheduled_speeds(plan.segments()).join(outlines, "district_id")
+    return Store(spark, output).write("district_speeds", means).drop("outline")
 
 
 def route_district_km(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
     """Total each route's scheduled vehicle kilometres in each district for a day."""
     tables = Tables(spark, data_dir)
-    return Districts.of(tables["map_layers"]).vehicle_km(inputs.scheduled_trips(tables, date))
+    areas, trips = together(spark, lambda: Districts.of(tables["map_layers"]), lambda: inputs.scheduled_trips(tables, date))
+    return areas.vehicle_km(trips)
 
 
 def mall_trip_intervals(
@@ -117,12 +125,13 @@ def grid_trip_counts(
 def grid_population_service(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
     """Set trips against residents in each square kilometre, to find poorly served areas."""
     tables = Tables(spark, data_dir)
-    counts, pixels = together(
+    tiles = tables.spread("population_tiles")
+    counts, residents = together(
         spark,
         lambda: _grid_counts(tables, date),
-        lambda: population.in_province(tables.spread("population_tiles"), tables["map_layers"]),
+        lambda: stage(province.residents(population.in_province(tiles, tables["map_layers"]))),
     )
-    return province.service_levels(counts, pixels)
+    return province.service_levels(counts, residents)
 
 
 def border_crossing_trips(
@@ -154,7 +163,7 @@ def schedule_reports_refresh(
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
     layers, routes = tables["map_layers"], tables["routes"]
-    (segments, trajectories), districts, area, cells = together(
+    (segments, trajectories), areas, area, cells = together(
         spark,
         lambda: _stored_build(Store(spark, build), date) if build else _fresh_build(tables, date, store),
         lambda: Districts.of(layers),
@@ -164,7 +173,7 @@ def schedule_reports_refresh(
     reports = {
         "route_type_share": lambda: timetable.route_type_share(routes),
         "border_crossing_trips": lambda: province.border_crossings(trajectories, area),
-        "routes_per_segment": lambda: _peak_routes(tables, segments, date),
+        "routes_per_segment": lambda: _peak_routes(tables, segments, inputs.trip_calls(tables), date),
         "population_clip": lambda: population.with_crop(population.in_province(tables["population_tiles"], layers)),
         "province_grid": lambda: cells,
         "grid_trip_counts": lambda: province.trip_counts(trajectories, area, cells),
@@ -172,7 +181,7 @@ def schedule_reports_refresh(
         "mall_trip_intervals": lambda: malls.nearby_trips(trajectories, layers, NEAR_MALL_M),
         "schedule_speeds": lambda: speeds.route_speeds(segments),
         "fast_bus_segments": lambda: speeds.fast_buses(segments, routes, FAST_KMH),
-        "district_speeds": lambda: districts.with_outlines(districts.scheduled_speeds(segments)),
+        "district_speeds": lambda: areas.scheduled_speeds(segments).join(districts.outlines(layers), "district_id"),
     }
 
     def refresh(name: str) -> DataFrame:
@@ -198,11 +207,16 @@ def _stored_build(build: Store, date: str) -> list[DataFrame]:
     return [build.read(SEGMENTS), trajectories]
 
 
-def _peak_routes(tables: Tables, segments: DataFrame, date: str) -> DataFrame:
-    bus_trips = speeds.of_buses(inputs.trip_calls(tables, date), tables["routes"])
-    return speeds.routes_per_segment(segments, bus_trips, PEAK_FROM_S, PEAK_TO_S)
+def _peak_routes(tables: Tables, segments: DataFrame, trip_calls: DataFrame, date: str) -> DataFrame:
+    running = trip_calls.join(inputs.service_dates(tables, date), "service_id", "semi")
+    return speeds.routes_per_segment(segments, speeds.of_buses(running, tables["routes"]), PEAK_FROM_S, PEAK_TO_S)
 
 
 def _grid_counts(tables: Tables, date: str) -> DataFrame:
-    layers = tables["map_layers"]
-    return province.trip_counts(inputs.scheduled_trips(tables, date), province.area(layers), province.grid(layers))
+    trajectories, area, cells = together(
+        tables.spark,
+        lambda: inputs.scheduled_trips(tables, date),
+        lambda: province.area(tables["map_layers"]),
+        lambda: stage(province.grid(tables["map_layers"])),
+    )
+    return province.trip_counts(trajectories, area, cells)

@@ -49,6 +49,12 @@ def trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.schedule(Tables(spark, data_dir)).points()
 
 
+def dated_trip_points(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
+    """Give the timed vertices of the trips that run on a date their instant, before equal times are thinned out."""
+    tables = Tables(spark, data_dir)
+    return schedule.dated_points(inputs.schedule(tables).points(), inputs.service_dates(tables, date))
+
+
 def schedule_trips_build(
     spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
 ) -> DataFrame:

@@ -59,7 +59,7 @@ def service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stop visit its arrival and departure as instants, on every date of its service."""
     tables = Tables(spark, data_dir)
-    return timetable.arrivals_departures(inputs.trip_calls(tables), inputs.service_dates(tables))
+    return timetable.arrivals_departures(tables["trips"], tables["stop_times"], inputs.service_dates(tables))
 
 
 def stop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,14 @@ def stop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long passengers may have to wait: the gaps between a route's vehicles per stop and day."""
     tables = Tables(spark, data_dir)
-    return timetable.stop_headways(inputs.trip_calls(tables), inputs.service_dates(tables))
+    return timetable.stop_headways(tables["trips"], tables["stop_times"], inputs.service_dates(tables))
 
 
 def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many scheduled runs of each route and day the position feed saw within an hour of their times."""
     tables = Tables(spark, data_dir)
-    return timetable.trip_coverage(inputs.trip_calls(tables), inputs.service_dates(tables), tables["vehicle_positions"])
+    dates = inputs.service_dates(tables)
+    return timetable.trip_coverage(tables["trips"], tables["stop_times"], dates, tables["vehicle_positions"])
 
 
 def route_type_share(spark: SparkSession, data_dir: str) -> DataFrame:

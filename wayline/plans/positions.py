@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.clock import local_date, utc_date
+from wayline.functions.clock import clock_text, local_date, local_seconds, utc_date
 from wayline.functions.projection import to_plane, valid_place
 from wayline.operators.grid import CELL, point_cells
 
@@ -34,6 +34,15 @@ def grid_activity(positions: DataFrame, cell_m: float) -> DataFrame:
     )
 
 
+def map_markers(positions: DataFrame) -> DataFrame:
+    """The valid positions with a `colour` that is the same for all of a trip, and a `label` to show on a map."""
+    return positions.where(valid_place()).select(
+        "*",
+        F.expr("concat('#', substr(md5(coalesce(trip_id, '')), 1, 6)) AS colour"),
+        F.concat_ws(", ", "vehicle_id", "trip_id", clock_text(local_seconds("fetch_time"))).alias("label"),
+    )
+
+
 def archive_load(positions: DataFrame, origin: str, time: str = "fetch_time") -> DataFrame:
     """A capture in the archive's form: each timed and placed position once per UTC date."""
     complete = positions.dropna(subset=[time, "longitude", "latitude"])

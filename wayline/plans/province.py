@@ -36,10 +36,14 @@ def trip_counts(trajectories: DataFrame, province: Areas, cells: DataFrame) -> D
     return counted.selectExpr(*CELL, "coalesce(trips_count, 0) AS trips_count", "outline")
 
 
-def service_levels(counts: DataFrame, pixels: DataFrame, cell_m: float = GRID_M) -> DataFrame:
-    """`trip_counts` with each cell's residents; a pixel belongs to the cell of its centre."""
-    residents = point_cells(to_plane(pixels), cell_m).groupBy(*CELL).agg(F.expr("sum(population) AS population"))
-    return counts.join(residents, CELL, "left").selectExpr(
+def residents(pixels: DataFrame, cell_m: float = GRID_M) -> DataFrame:
+    """The `population` of each cell; a pixel belongs wholly to the cell of its centre."""
+    return point_cells(to_plane(pixels), cell_m).groupBy(*CELL).agg(F.expr("sum(population) AS population"))
+
+
+def service_levels(counts: DataFrame, cell_residents: DataFrame) -> DataFrame:
+    """`trip_counts` set against `residents`."""
+    return counts.join(cell_residents, CELL, "left").selectExpr(
         *CELL,
         "trips_count",
         "coalesce(population, 0) AS residents",

@@ -16,7 +16,7 @@ from wayline.functions.locate import locate
 from wayline.functions.planar import length_sql, sub_line_sql, value_at_sql
 from wayline.operators.frames import let
 from wayline.plans import shapes, timetable
-from wayline.session import cores
+from wayline.session import cores, together
 from wayline.sources.scratch import stage
 
 _TRIP = ["route_id", "service_id", "shape_id"]
@@ -31,7 +31,7 @@ _POINT_TIME = """
 
 @dataclass(frozen=True)
 class Schedule:
-    """`trips` with their `pattern_id` and `arrivals`, and `patterns` with their placed `stops` and the `paths`
+    """`trips` with their `calls`, `pattern_id` and `arrivals`, and `patterns` with their placed `stops` and the `paths`
     between them. A pattern with a segment that cannot be placed has no paths."""
 
     trips: DataFrame
@@ -40,17 +40,19 @@ class Schedule:
     @classmethod
     def of(cls, trip_calls: DataFrame, stops: DataFrame, shape_points: DataFrame, reused: bool = False) -> "Schedule":
         """Place the trips of `timetable.trip_calls`. Set `reused` if more than one result will be drawn."""
-        keep = stage if reused else lambda frame: frame
         pattern_id = fingerprint_sql("shape_id IS NULL, shape_id, calls.stop_sequence, calls.stop_id")
-        trips = keep(let(trip_calls, pattern_id=pattern_id))
-        patterns = keep(_cut_paths(_place_stops(trips, timetable.placed_stops(stops), shapes.lines(shape_points))))
-        return cls(trips.selectExpr("* EXCEPT (calls)", "calls.arrival_s AS arrivals"), patterns)
+        trips, places, lines = together(
+            trip_calls.sparkSession,
+            lambda: stage(trip_calls.withColumn("pattern_id", F.expr(pattern_id))),
+            lambda: stage(timetable.placed_stops(stops).drop("stop_name")),
+            lambda: stage(shapes.lines(shape_points).drop("degrees")),
+        )
+        patterns = _cut_paths(_place_stops(trips, places, lines))
+        return cls(trips.withColumn("arrivals", F.col("calls.arrival_s")), stage(patterns) if reused else patterns)
 
     def stops(self) -> DataFrame:
         """Every call with `perc`, the fraction of the trip's line at which its stop lies."""
-        placed = self.patterns.selectExpr(
-            "pattern_id", "element_at(stops, -1).stop_sequence AS num_stops", "posexplode(stops) AS (call_no, stop)"
-        )
+        placed = self.patterns.selectExpr("pattern_id", "num_stops", "posexplode(stops) AS (call_no, stop)")
         return self.trips.join(placed, "pattern_id").selectExpr(
             "trip_id",
             "stop.stop_sequence",
@@ -67,9 +69,7 @@ class Schedule:
         centimetres = "transform(path, v -> struct(floor(v.x * 100 + 0.5D), floor(v.y * 100 + 0.5D)))"
         segment = "struct(i AS call_no, stops[i] AS stop1, stops[i + 1] AS stop2, path)"
         cut = self.patterns.selectExpr(
-            "pattern_id",
-            "element_at(stops, -1).stop_sequence AS num_stops",
-            f"inline(transform(paths, (path, i) -> {segment}))",
+            "pattern_id", "num_stops", f"inline(transform(paths, (path, i) -> {segment}))"
         ).selectExpr(
             "* EXCEPT (path)",
             "element_at(path, -1).along_m - path[0].along_m AS length_m",
@@ -171,7 +171,7 @@ def _place_stops(trips: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFr
         .join(stops, "stop_id", "left")
         .groupBy("pattern_id", "shape_id")
         .agg(F.expr("sort_array(collect_list(struct(stop_sequence, stop_id, struct(x, y) AS place))) AS stops"))
-        .join(lines.select("shape_id", "line"), "shape_id", "left")
+        .join(lines, "shape_id", "left")
     )
     # The stop numbered 1 and the last stop are pinned to the line's ends, which tells apart the ends of a ring.
     pinned = """transform(nearest, (n, i) -> CASE
@@ -189,7 +189,9 @@ def _place_stops(trips: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFr
 def _cut_paths(patterns: DataFrame) -> DataFrame:
     paths = pairs_sql("stops", sub_line_sql("line", "stops[i].position", "b.position", ("x", "y", "along_m")))
     cut = let(patterns, paths=f"if(array_contains({_BAD_PAIRS}, true), NULL, {paths})")
-    return cut.selectExpr("pattern_id", "line IS NOT NULL AS has_line", "stops", "paths")
+    return cut.selectExpr(
+        "pattern_id", "line IS NOT NULL AS has_line", "element_at(stops, -1).stop_sequence AS num_stops", "stops", "paths"
+    )
 
 
 def dated_points(points: DataFrame, dates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.arrays import pairs_sql
-from wayline.functions.clock import clock_seconds, compact_date, date_literal, instant_of
+from wayline.functions.clock import clock_seconds, compact_date_sql, date_literal, instant_of
 from wayline.functions.planar import distance_sql
 from wayline.functions.projection import to_plane, valid_place
 from wayline.sources.tables import WEEKDAYS
@@ -31,39 +31,37 @@ ROUTE_TYPE_NAMES = {
 
 def service_dates(calendar: DataFrame, only: str | None = None) -> DataFrame:
     """The (service_id, service_date) pairs on which services run, or those of one date. Removal beats addition."""
-    bounded = calendar.withColumns({"first": compact_date("start_date"), "last": compact_date("end_date")})
-    weekly = (
-        bounded.where("first <= last")
-        .selectExpr("*", "explode(sequence(0, datediff(last, first))) AS day")
-        .withColumn("service_date", F.expr("date_add(first, day)"))
-        .where(f"array({', '.join(WEEKDAYS)})[weekday(service_date)] = 1")
-        .selectExpr("service_id", "service_date", f"{ADDED} AS exception_type")
-    )
-    exceptions = (
-        calendar.selectExpr("service_id", "inline(calendar_dates)")
-        .select("service_id", compact_date("exception_date").alias("service_date"), "exception_type")
-        .where(f"service_date IS NOT NULL AND exception_type IN ({ADDED}, {REMOVED})")
-    )
-    entries = weekly.unionByName(exceptions)
-    if only:
-        entries = entries.where(F.col("service_date") == date_literal(only))
-    runs = F.expr(f"every(exception_type = {ADDED}) AS runs")
-    return entries.groupBy("service_id", "service_date").agg(runs).where("runs").drop("runs")
 
+    def exceptions(kind: int) -> str:
+        listed = f"filter(coalesce(calendar_dates, array()), e -> e.exception_type = {kind})"
+        return f"transform({listed}, e -> {compact_date_sql('e.exception_date')})"
 
-def trip_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Each trip that has stop times, with these as the array `calls` in order of `stop_sequence`.
+    days = "transform(sequence(0, datediff(last, first)), n -> date_add(first, n))"
+    weekly = f"if(first <= last, filter({days}, day -> array({', '.join(WEEKDAYS)})[weekday(day)] = 1), array())"
+    bounded = calendar.selectExpr("*", f"{compact_date_sql('start_date')} AS first", f"{compact_date_sql('end_date')} AS last")
+    running = f"array_except(concat({weekly}, {exceptions(ADDED)}), {exceptions(REMOVED)})"
+    dates = bounded.selectExpr("service_id", f"explode({running}) AS service_date").where("service_date IS NOT NULL")
+    return dates.where(F.col("service_date") == date_literal(only)) if only else dates
 
-    Copies of a row vanish before the shuffle, so an array is never longer than one vehicle's list of stops.
-    """
-    call = F.struct(
+
+def calls(stop_times: DataFrame) -> DataFrame:
+    """The stop times, copies included, with `arrival_s` and `departure_s` in seconds of the service day."""
+    return stop_times.select(
+        "trip_id",
         "stop_sequence",
         "stop_id",
         clock_seconds("arrival_time").alias("arrival_s"),
         clock_seconds("departure_time").alias("departure_s"),
     )
-    listed = stop_times.groupBy("trip_id").agg(F.sort_array(F.collect_set(call)).alias("calls"))
-    return listed.join(trips.drop("trip_headsign"), "trip_id")
+
+
+def trip_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Each trip that has stop times, with these as the array `calls` in order of `stop_sequence`.
+
+    Copies of a row vanish before the shuffle, so an array is never longer than one vehicle's list of stops.
+    """
+    listed = F.expr("sort_array(collect_set(struct(stop_sequence, stop_id, arrival_s, departure_s))) AS calls")
+    return calls(stop_times).groupBy("trip_id").agg(listed).join(trips.drop("trip_headsign"), "trip_id")
 
 
 def placed_stops(stops: DataFrame) -> DataFrame:
@@ -78,9 +76,9 @@ def with_distance_from(placed: DataFrame, longitude: float, latitude: float) ->
     return to_plane(pairs).selectExpr("stop.*", f"{distance_sql('x', 'y', 'stop.x', 'stop.y')} AS distance_m")
 
 
-def arrivals_departures(trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every call of `trip_calls` on every date of its service, as instants. Times from 24:00 fall on the next day."""
-    visits = trips.join(dates, "service_id").selectExpr("*", "inline(calls)")
+def arrivals_departures(trips: DataFrame, stop_times: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every call on every date of its service, as instants. Times from 24:00 fall on the next day."""
+    visits = calls(stop_times).distinct().join(trips, "trip_id").join(dates, "service_id")
     return visits.select(
         "trip_id",
         "service_date",
@@ -125,7 +123,7 @@ def stop_connections(trips: DataFrame, dates: DataFrame, stops: DataFrame, route
     )
 
 
-def stop_headways(trips: DataFrame, dates: DataFrame) -> DataFrame:
+def stop_headways(trips: DataFrame, stop_times: DataFrame, dates: DataFrame) -> DataFrame:
     """The scheduled gaps between a route's vehicles, per stop and date.
 
     Gaps come from sets of distinct arrival seconds instead of a window over all arrivals. However busy a stop is,
@@ -133,10 +131,13 @@ def stop_headways(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """
     calendars = dates.groupBy("service_id").agg(F.expr("collect_list(service_date) AS dates"))
     services = (
-        trips.selectExpr("route_id", "service_id", "inline(calls)")
-        .where("arrival_s IS NOT NULL")
+        calls(stop_times)
+        .drop("departure_s")
+        .distinct()
+        .join(trips, "trip_id")
         .groupBy("service_id", "stop_id", "route_id")
-        .agg(F.expr("count(*) AS n"), F.expr("collect_set(arrival_s) AS times"))
+        .agg(F.expr("count(arrival_s) AS n"), F.expr("collect_set(arrival_s) AS times"))
+        .where("n > 0")
         .join(calendars, "service_id")
         .groupBy("stop_id", "route_id")
         .agg(F.expr("collect_list(struct(dates, n, times)) AS services"))
@@ -163,15 +164,20 @@ def stop_headways(trips: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def trip_coverage(trips: DataFrame, dates: DataFrame, positions: DataFrame, slack_s: int = 3600) -> DataFrame:
+def trip_coverage(
+    trips: DataFrame, stop_times: DataFrame, dates: DataFrame, positions: DataFrame, slack_s: int = 3600
+) -> DataFrame:
     """Per route and date, the scheduled runs and those with a position from `slack_s` before to as long after.
 
     Positions shrink to the first and last of each trip and slot before the join. A run's window is longer than
     a slot, so it cannot fall between those two.
     """
     runs = (
-        trips.selectExpr("*", "array_min(calls.arrival_s) AS first_s", "array_max(calls.arrival_s) AS last_s")
+        calls(stop_times)
+        .groupBy("trip_id")
+        .agg(F.expr("min(arrival_s) AS first_s"), F.expr("max(arrival_s) AS last_s"))
         .where("first_s IS NOT NULL")
+        .join(trips, "trip_id")
         .join(dates, "service_id")
         .select(
             "trip_id",
