@@ -7,7 +7,7 @@ from tests import compare
 from tests.samples import DAILY, after, data_folder, place, report, road, rows_of, shape, stop
 from wayline.jobs import inputs, roads
 from wayline.plans import matching
-from wayline.plans.roads import RoadNetwork
+from wayline.plans.roads import RoadFinder
 from wayline.sources.tables import Tables
 from wayline.statements import statement
 
@@ -89,9 +89,9 @@ def test_drives_obey_one_way_roads(spark, avenue):
 
 def test_cutting_tracks_into_blocks_changes_no_snapped_place(spark, tiny_town):
     tables = Tables(spark, tiny_town)
-    points, network = inputs.kept_points(tables), RoadNetwork.of(tables["map_layers"])
+    points, finder = inputs.kept_points(tables), RoadFinder.of(tables["map_layers"])
     whole, in_blocks = (
-        matching.match(points, network, block_steps=steps).points.selectExpr("* EXCEPT (snap)", "snap.x", "snap.y").toArrow()
+        matching.match(points, finder, block_steps=steps).points.selectExpr("* EXCEPT (snap)", "snap.x", "snap.y").toArrow()
         for steps in (4096, 7)
     )
     compare.assert_same_rows(in_blocks, whole)

@@ -38,7 +38,14 @@ _SPHERE_OFFSET = math.atanh(_SIN_CENTRE / _STRETCH) - _STRETCH * (
 )
 _CONE = math.sin(STANDARD_PARALLEL)
 _CONE_RADIUS = SCALE * BESSEL_A * math.sqrt(1 - _E2) / (1 - _E2 * _SIN_CENTRE**2) / math.tan(STANDARD_PARALLEL)
-_LATITUDE_REFINEMENTS = 6
+
+# Coefficients of sin 2x, sin 4x, ... that lead from conformal to geodetic latitude (Snyder 1987, formula 3-5).
+_TO_GEODETIC = (
+    _E2 / 2 + 5 * _E2**2 / 24 + _E2**3 / 12 + 13 * _E2**4 / 360,
+    7 * _E2**2 / 48 + 29 * _E2**3 / 240 + 811 * _E2**4 / 11520,
+    7 * _E2**3 / 120 + 81 * _E2**4 / 1120,
+    4279 * _E2**4 / 161280,
+)
 
 
 def valid_place(lon: str = "longitude", lat: str = "latitude") -> Column:
@@ -77,17 +84,18 @@ def to_plane_if_valid(frame: DataFrame, lon: str = "longitude", lat: str = "lati
 
 def to_degrees(frame: DataFrame, x: str = "x", y: str = "y", names=("longitude", "latitude")) -> DataFrame:
     """Add the longitude and latitude of a plane place, under the two given names."""
-    refined = "tanh(_iso)"
-    for _ in range(_LATITUDE_REFINEMENTS):
-        refined = f"(1 - 2 / (exp(2 * (_iso + {_E}D * atanh({_E}D * {refined}))) + 1))"
+    series = " + ".join(f"{factor}D * sin({2 * k} * _conformal)" for k, factor in enumerate(_TO_GEODETIC, 1))
     steps = [
         f"atan2(-{x}, -{y}) / {_CONE}D AS _d",
-        f"{math.atanh(_CONE)}D - ln(sqrt({x} * {x} + {y} * {y}) / {_CONE_RADIUS}D) / {_CONE}D AS _iso_t",
-        "1 / cosh(_iso_t) AS _cos_t",
-        f"{_COS_AXIS}D * tanh(_iso_t) - {_SIN_AXIS}D * _cos_t * cos(_d) AS _sin_u",
-        f"({_atanh('_sin_u')} - {_SPHERE_OFFSET}D) / {_STRETCH}D AS _iso",
-        f"{ORIGIN_LONGITUDE}D - asin(_cos_t * sin(_d) / sqrt(1 - _sin_u * _sin_u)) / {_STRETCH}D AS _lon",
-        f"asin({refined}) AS _lat",
+        f"{math.exp(math.atanh(_CONE))}D * pow(({x} * {x} + {y} * {y}) / {_CONE_RADIUS**2}D, {-0.5 / _CONE}D) AS _grown",
+        "2 / (_grown + 1 / _grown) AS _cos_t",
+        "_grown * _cos_t - 1 AS _sin_t",
+        "_cos_t * cos(_d) AS _away",
+        f"{_COS_AXIS}D * _sin_t - {_SIN_AXIS}D * _away AS _sin_u",
+        f"atan2(_cos_t * sin(_d), {_COS_AXIS}D * _away + {_SIN_AXIS}D * _sin_t) AS _v",
+        f"{ORIGIN_LONGITUDE}D - _v / {_STRETCH}D AS _lon",
+        f"2 * atan(exp(({_atanh('_sin_u')} - {_SPHERE_OFFSET}D) / {_STRETCH}D)) - pi() / 2 AS _conformal",
+        f"_conformal + {series} AS _lat",
         *_datum_change((BESSEL_A, BESSEL_F), (WGS84_A, WGS84_F), 1),
     ]
     return _derive(frame, steps, f"degrees(atan2(_gy, _gx)) AS {names[0]}, degrees(atan2(_north, _out)) AS {names[1]}")

@@ -46,7 +46,7 @@ def province_grid(spark: SparkSession, data_dir: str, *, output: str | None = No
     store, cells = Store(spark, output), stage(province.grid(Tables(spark, data_dir)["map_layers"]))
     grid, _ = together(
         spark,
-        lambda: store.write("province_grid", cells.drop("outline")),
+        lambda: store.write("province_grid", province.with_squares(cells.drop("outline"))),
         lambda: store.write("province_cells", cells.where("in_province").drop("in_province")),
     )
-    return grid
+    return grid.drop("square")

@@ -110,14 +110,10 @@ def match_prepare(
     spark: SparkSession, data_dir: str, *, jump_m: float = tracks.JUMP_M, output: str | None = None
 ) -> DataFrame:
     """Clean the tracks for map matching by rejecting jumps away from the last kept point, and report how many."""
-    store = Store(spark, output)
-    screened, figures = counted(
-        tracks.screened(Tables(spark, data_dir)["vehicle_positions"], jump_m),
-        discarded_points=f"coalesce(sum({tracks.DISCARDED_ROWS}), 0)",
-    )
-    points = store.write("kept_points", tracks.kept_points(screened))
-    store.report("match_prepare", **figures.get)
-    return points
+    store, raw = Store(spark, output), Tables(spark, data_dir)["vehicle_positions"]
+    points = store.write("kept_points", tracks.kept_points(tracks.screened(raw, jump_m)))
+    store.report("match_prepare", discarded_points=tracks.count_discarded(raw, points))
+    return points.drop("copies")
 
 
 def discarded_points(spark: SparkSession, data_dir: str, *, jump_m: float = tracks.JUMP_M) -> DataFrame:

@@ -1,16 +1,15 @@
 """The road network, and matching tracks to it without an outside service."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions import wkt
 from wayline.functions.projection import WGS84_SRID
 from wayline.jobs import inputs
-from wayline.operators.frames import counted
 from wayline.plans import delays, matching, observed, roads, tracks
 from wayline.plans.positions import TRACK
 from wayline.plans.replies import MATCHED
-from wayline.plans.roads import RoadNetwork
+from wayline.plans.roads import RoadFinder, RoadNetwork
 from wayline.region import SERVICE_DATE
 from wayline.session import together
 from wayline.sources.matched_files import SHAPE_FEATURES, TRIP_FEATURES, MatchedFiles
@@ -27,13 +26,14 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_candidates(spark: SparkSession, data_dir: str, *, radius_m: float = roads.SEARCH_RADIUS_M) -> DataFrame:
     """Find every road within the matching radius of every recorded place."""
     tables = Tables(spark, data_dir)
-    return roads.place_candidates(tables["vehicle_positions"], RoadNetwork.of(tables["map_layers"]), radius_m)
+    return roads.place_candidates(tables["vehicle_positions"], RoadFinder.of(tables["map_layers"], radius_m))
 
 
 def leg_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the shortest legal drive between successive positions of each track, snapped to their nearest roads."""
     tables = Tables(spark, data_dir)
-    return roads.leg_distances(*together(spark, lambda: inputs.kept_points(tables), lambda: RoadNetwork.of(tables["map_layers"])))
+    points, finder = together(spark, lambda: inputs.kept_points(tables), lambda: RoadFinder.of(tables["map_layers"]))
+    return roads.leg_distances(points, finder)
 
 
 def map_match(
@@ -43,11 +43,13 @@ def map_match(
 
     Writes the matched places as CSV, and the matched tracks and the points of failed tracks as GeoJSON.
     """
-    store = Store(spark, output)
-    _, result, cleaning = _match(Tables(spark, data_dir), positions)
-    snapped, exports = store.write("snapped_points", matching.snapped_points(result.points).drop("snap")), MatchedFiles(store)
-    totals, *_ = together(
+    tables, store = Tables(spark, data_dir), Store(spark, output)
+    raw, exports = tables.read("vehicle_positions", positions), MatchedFiles(store)
+    result = matching.match(*_points_and_finder(raw, tables))
+    snapped = store.write("snapped_points", matching.snapped_points(result.points).drop("snap"))
+    discarded, totals, *_ = together(
         spark,
+        lambda: tracks.count_discarded(raw, snapped),
         lambda: result.tracks.selectExpr(
             f"count(DISTINCT if(status = '{MATCHED}', trip_id, NULL)) AS matched_trips",
             f"count_if(status != '{MATCHED}') AS failed_tracks",
@@ -56,7 +58,7 @@ def map_match(
         lambda: exports.write_line_features(TRIP_FEATURES, matching.track_lines(snapped)),
         lambda: exports.write_errors(matching.failed_points(snapped)),
     )
-    store.report("map_match", **totals.asDict(), **cleaning.get)
+    store.report("map_match", **totals.asDict(), discarded_points=discarded)
     return snapped.select(*TRACK, "point_no", "fetch_time", "status", "road_id", "matched_lon", "matched_lat", "offset_m")
 
 
@@ -67,8 +69,8 @@ def map_match_lines(
 
     One row per unbroken part of a track: its first and last point, its length, and its line in well-known text.
     """
-    network, result, _ = _match(Tables(spark, data_dir), positions)
-    lines = stage(matching.driven_lines(matching.snapped_points(result.points), result.links, network).drop("fixes"))
+    tables = Tables(spark, data_dir)
+    lines = stage(_driven_lines(*_points_and_finder(tables.read("vehicle_positions", positions), tables)).drop("fixes"))
     exports = MatchedFiles(Store(spark, output))
     together(spark, lambda: exports.write_shapes(lines), lambda: exports.write_line_features(SHAPE_FEATURES, lines))
     return lines.withColumns({"n_vertices": F.size("line"), "geometry": wkt.linestring("line", WGS84_SRID)}).drop("line")
@@ -88,9 +90,8 @@ def positions_to_delays(
         return store.resume("kept_points", lambda: inputs.kept_points(tables))
 
     def driven_lines() -> DataFrame:
-        points, network = together(spark, kept_points, lambda: RoadNetwork.of(tables["map_layers"]))
-        result = matching.match(points.dropna(subset=TRACK), network)
-        return matching.driven_lines(matching.snapped_points(result.points), result.links, network)
+        points, finder = together(spark, kept_points, lambda: RoadFinder.of(tables["map_layers"]))
+        return _driven_lines(points.dropna(subset=TRACK), finder)
 
     def trajectories() -> DataFrame:
         lines = store.resume("driven_lines", driven_lines)
@@ -108,11 +109,12 @@ def positions_to_delays(
     return store.resume(f"speed_diffs_{date}", speed_diffs).drop("path")
 
 
-def _match(tables: Tables, positions: str | None) -> tuple[RoadNetwork, matching.Matching, Observation]:
-    screened, network = together(
-        tables.spark,
-        lambda: tracks.screened(tables.read("vehicle_positions", positions)),
-        lambda: RoadNetwork.of(tables["map_layers"]),
+def _points_and_finder(raw: DataFrame, tables: Tables) -> list:
+    return together(
+        tables.spark, lambda: tracks.kept_points(tracks.screened(raw)), lambda: RoadFinder.of(tables["map_layers"])
     )
-    screened, cleaning = counted(screened, discarded_points=f"coalesce(sum({tracks.DISCARDED_ROWS}), 0)")
-    return network, matching.match(tracks.kept_points(screened), network), cleaning
+
+
+def _driven_lines(points: DataFrame, finder: RoadFinder) -> DataFrame:
+    result = matching.match(points, finder)
+    return matching.driven_lines(matching.snapped_points(result.points), result.links, finder.network)

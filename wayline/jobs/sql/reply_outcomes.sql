@@ -1,5 +1,5 @@
 WITH read AS (
-    SELECT *, json_extract(try_cast(reply AS JSON), '$.tracepoints[*]') AS traced,
+    SELECT DISTINCT *, json_extract(try_cast(reply AS JSON), '$.tracepoints[*]') AS traced,
         list_position(list_transform(traced, lambda t: coalesce(
             json_type(t, '$.location[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             AND json_type(t, '$.location[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)), false) - 1 AS gap

@@ -1,5 +1,6 @@
 -- The decoded line of every reply whose first matching has one.
-WITH encoded AS (SELECT request_id, try_cast(reply AS JSON) ->> '$.matchings[0].geometry' AS text FROM matcher_replies),
+WITH encoded AS (
+    SELECT DISTINCT request_id, try_cast(reply AS JSON) ->> '$.matchings[0].geometry' AS text FROM matcher_replies),
 numbers AS (
     SELECT request_id, generate_subscripts(list, 1) AS k, unnest(list) AS number
     FROM (SELECT *, regexp_extract_all(text, '[_-~]*[?-^]') AS list FROM encoded)

@@ -10,4 +10,4 @@ kept AS (
     QUALIFY coalesce(t_us > lag(t_us) OVER w AND place != lag(place) OVER w, true))
 SELECT request_id, startdate, row_number() OVER (PARTITION BY request_id, startdate ORDER BY t_us)::INT AS point_no,
     vehicle_id, trip_id, route_id, longitude, latitude, (t_us - epoch_us(startdate) + 7200000000) / 1e6 AS t_s
-FROM kept JOIN matcher_replies USING (request_id)
+FROM kept JOIN reply_outcomes USING (request_id)

@@ -45,6 +45,6 @@ def map_markers(positions: DataFrame) -> DataFrame:
 
 def archive_load(positions: DataFrame, origin: str, time: str = "fetch_time") -> DataFrame:
     """A capture in the archive's form: each timed and placed position once per UTC date."""
-    complete = positions.dropna(subset=[time, "longitude", "latitude"])
+    complete = positions.where(f"{time} IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL")
     first = complete.groupBy(utc_date(time).alias("position_date"), *POSITION).agg(F.min(time).alias("first_seen"))
     return first.withColumn("origin", F.lit(origin))

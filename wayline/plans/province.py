@@ -22,6 +22,13 @@ def grid(map_layers: DataFrame, cell_m: float = GRID_M) -> DataFrame:
     return cells.selectExpr(*CELL, "touched AS in_province", "area AS area_m2", "outline")
 
 
+def with_squares(cells: DataFrame, cell_m: float = GRID_M) -> DataFrame:
+    """Add each cell's whole `square` as a closed ring."""
+    corners = ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))
+    ring = ", ".join(f"struct((cell_x + {i}) * {cell_m}D AS x, (cell_y + {j}) * {cell_m}D AS y)" for i, j in corners)
+    return cells.withColumn("square", F.expr(f"array({ring})"))
+
+
 def area(map_layers: DataFrame, cell_m: float = GRID_M) -> Areas:
     """The province, indexed by the cells of `grid`."""
     return Areas.of(layers.ring_edges(layers.province(map_layers)), cell_m)

@@ -21,11 +21,6 @@ JUMP_M = 2000.0
 POINT = ["fetch_time", "longitude", "latitude"]
 PLACED = "longitude >= -180 AND longitude <= 180 AND latitude >= -90 AND latitude <= 90"
 
-# Per row of `screened`, the input rows whose point was rejected.
-DISCARDED_ROWS = (
-    "aggregate(items.copies, 0L, (n, c) -> n + c) - aggregate(kept.copies, 0L, (n, c) -> n + c)"
-)
-
 _POINTS_PER_LOOKUP = 4096
 _QUANTILE_ACCURACY = 1000
 
@@ -68,15 +63,21 @@ def screened(positions: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
 
 
 def kept_points(pieces: DataFrame) -> DataFrame:
-    """One row per point that `screened` kept, numbered by `point_no` from 1 within its track."""
+    """One row per point that `screened` kept, numbered by `point_no` from 1 within its track, with its `copies`."""
     points = pieces.selectExpr(*TRACK, "kept_before", "posexplode(kept) AS (i, point)")
-    return points.selectExpr(*TRACK, "int(kept_before + i + 1) AS point_no", *(f"point.{name}" for name in POINT))
+    return points.selectExpr(*TRACK, "int(kept_before + i + 1) AS point_no", "point.*")
+
+
+def count_discarded(positions: DataFrame, kept: DataFrame) -> int:
+    """How many rows of `positions` were rejected on the way to the stored `kept_points`."""
+    balance = positions.where(PLACED).selectExpr("1L AS n").unionByName(kept.selectExpr("-copies AS n"))
+    return balance.selectExpr("coalesce(sum(n), 0)").first()[0]
 
 
 def verdicts(pieces: DataFrame) -> DataFrame:
-    """One row per distinct point of `screened`, with its number of `copies` and whether it was `kept`."""
+    """One row per distinct point of `screened`, with whether it was `kept`."""
     points = pieces.selectExpr(*TRACK, "inline(arrays_zip(items, keep)) AS (point, kept)")
-    return points.select(*TRACK, "point.*", "kept")
+    return points.select(*TRACK, "point.*", "kept").drop("copies")
 
 
 def accounts(positions: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
@@ -86,7 +87,7 @@ def accounts(positions: DataFrame, jump_m: float = JUMP_M) -> DataFrame:
         *TRACK,
         "aggregate(kept.copies, 0L, (n, c) -> n + c - 1) AS n_repeats",
         "size(kept) AS n_kept",
-        f"{DISCARDED_ROWS} AS n_discarded",
+        "aggregate(items.copies, 0L, (n, c) -> n + c) - n_kept - n_repeats AS n_discarded",
         f"size(filter(kept, (p, i) -> p.fetch_time = {before})) AS n_inconsistent",
     )
     unplaced = positions.where(f"({PLACED}) IS NOT TRUE").selectExpr(*TRACK, "1 AS n_unplaced")

@@ -5,31 +5,38 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def size(spark: SparkSession, uri: str) -> int:
-    system, location = _resolve(spark, unquote(uri))
+    system, location = resolve(spark, unquote(uri))
     return system.getFileStatus(location).getLen()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())

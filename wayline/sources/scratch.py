@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayline.sources import files
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# The folders that `stage` made in this process, by session. Nothing else is ever deleted.
+_staged: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that nothing has used yet."""
@@ -14,7 +20,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back, until the application ends.
+    """Compute a frame once and read it back, until `release` or the end of the application.
 
     Besides cutting the lineage, this tells the planner the frame's true size, so Spark broadcasts it
     only while it is below the broadcast threshold and shuffles it beyond.
@@ -22,11 +28,20 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    system, location = files.resolve(spark, path)
+    system.deleteOnExit(location)
+    _staged.setdefault(spark, []).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Delete what was staged through this session. Frames that read it can no longer be used."""
+    for path in _staged.pop(spark, []):
+        system, location = files.resolve(spark, path)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -1,0 +1,39 @@
+"""What a stream has delivered so far, for results that a late row can overturn."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayline.sources import files
+from wayline.sources.partitioned import PartitionedTable
+from wayline.sources.store import Store
+
+
+@dataclass(frozen=True)
+class History:
+    """Rows in one folder per date and batch, up to batch `number`, which had rows on the `dates`."""
+
+    table: PartitionedTable
+    number: int
+    dates: set[str]
+
+    @classmethod
+    def extend(cls, store: Store, name: str, rows: DataFrame, date_column: str, number: int) -> "History":
+        """Add a batch. That costs only as much as the batch, and a repeated batch replaces its own folders."""
+        numbered = rows.withColumn("batch", F.lit(number))
+        table = store.partitioned(name, numbered.schema, date_column)
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(date_column, "batch").parquet(table.path)
+        folders = files.matching(store.spark, f"{table.path}/{date_column}=*/batch={number}")
+        return cls(table, number, {folder.split("/")[-2].partition("=")[2] for folder in folders})
+
+    def newest(self) -> DataFrame:
+        return self.table.read(self.dates).where(f"batch = {self.number}").drop("batch")
+
+    def on(self, dates: Collection[str]) -> DataFrame:
+        return self.table.read(dates).drop("batch")
+
+    def since(self, date: str) -> DataFrame:
+        return self.on(self.table.partitions(since=date))

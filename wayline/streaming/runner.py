@@ -1,35 +1,40 @@
-"""Running a stream, and remembering its batches."""
+"""Running a stream."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from wayline.sources import scratch
 from wayline.sources.store import Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk rather than on the heap, and a checkpoint holds only what a batch changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None) -> None:
     """Work off what has landed and return or, with `every_s`, take a batch that often until stopped.
 
-    Progress is kept in the store, so a run on the same folder resumes. State goes to RocksDB, on disk rather than
-    on the heap, unless the session names another state store.
+    Progress is kept in the store, so a run on the same folder resumes. State settings that the session leaves open
+    apply to this query alone.
     """
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path(f"{name}.checkpoint")).trigger(**trigger)
-    settings = store.spark.conf
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    session = store.spark.conf
+    open_settings = [key for key in _STATE_SETTINGS if session.get(key, None) is None]
     try:
+        for key in open_settings:
+            session.set(key, _STATE_SETTINGS[key])
         query = writer.start()
     finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
+        for key in open_settings:
+            session.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -43,39 +48,9 @@ def for_each_batch(
     under the same number, so the function must leave the same tables however often it sees one."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        apply(batch, number, Store(batch.sparkSession, store.folder))
+        try:
+            apply(batch, number, Store(batch.sparkSession, store.folder))
+        finally:
+            scratch.release(batch.sparkSession)
 
     run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, name, every_s)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """What a stream has delivered so far, in one folder per date and batch.
-
-    Jobs whose results a late row can overturn recompute the affected groups from here. Recording costs only as much
-    as the batch, and a repeated batch replaces its own folders.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    date_column: str
-
-    @classmethod
-    def record(cls, store: Store, name: str, rows: DataFrame, date_column: str, number: int) -> "BatchLog":
-        path = store.table_path(name)
-        writer = rows.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(date_column, "batch").parquet(path)
-        return cls(store.spark, path, rows.schema, date_column)
-
-    def on(self, dates: Collection[str]) -> DataFrame:
-        return self._scan().where(F.col(self.date_column).cast("string").isin(*dates)).select(self.schema.names)
-
-    def since(self, date: str) -> DataFrame:
-        return self._scan().where(F.col(self.date_column) >= date).select(self.schema.names)
-
-    def batch(self, number: int) -> DataFrame:
-        return self._scan().where(F.col("batch") == number).select(self.schema.names)
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(StructType(self.schema.fields[:]).add("batch", "long")).parquet(self.path)

@@ -9,7 +9,8 @@ from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
-from wayline.streaming.runner import BatchLog, for_each_batch
+from wayline.streaming.history import History
+from wayline.streaming.runner import for_each_batch
 
 _TRAJECTORIES = """trip_id string, route_id string, startdate date, start_time timestamp,
     trajectory array<struct<x: double, y: double, t_s: double>>, line array<struct<lon: double, lat: double>>"""
@@ -37,15 +38,15 @@ def _rebuild(batch: DataFrame, number: int, store: Store) -> None:
     requests = stage(replies.parsed(batch.repartition(cores(store.spark))))
     failed = replies.outcomes(requests).where(f"outcome != '{replies.MATCHED}'").drop("n_positions", "n_vertices")
     points = observed.valid_points(replies.matched_tracks(requests))
-    log, _ = together(
+    history, _ = together(
         store.spark,
-        lambda: BatchLog.record(store, "valid_points", points, "startdate", number),
+        lambda: History.extend(store, "valid_points", points, "startdate", number),
         lambda: failed.write.parquet(f"{store.table_path('failed_replies')}/batch={number}", mode="overwrite"),
     )
-    table, changed = _trajectories(store), stage(log.batch(number).select(TRIP_DAY).distinct())
-    dates = table.partitions_of(changed)
-    rebuilt = observed.trajectories(observed.judged_trips(log.on(dates).join(changed, TRIP_DAY, "semi")))
-    table.overwrite(rebuilt.unionByName(table.read(dates).join(changed, TRIP_DAY, "anti")), dates)
+    table, changed = _trajectories(store), stage(history.newest().select(TRIP_DAY).distinct())
+    rebuilt = observed.trajectories(observed.judged_trips(history.on(history.dates).join(changed, TRIP_DAY, "semi")))
+    untouched = table.read(history.dates).join(changed, TRIP_DAY, "anti")
+    table.overwrite(rebuilt.unionByName(untouched), history.dates)
 
 
 def _trajectories(store: Store) -> PartitionedTable:
