@@ -11,7 +11,7 @@ from wayline.operators.frames import join_nullable
 from wayline.sources.scratch import stage
 
 PIECE_ROWS = "spark.wayline.pieceRows"
-DEFAULT_PIECE_ROWS = 50_000
+DEFAULT_PIECE_ROWS = 25_000
 _MOST_RANGES = 500_000
 
 

@@ -13,57 +13,72 @@ from wayline.sources.scratch import stage
 WALK_M = 200.0
 WALK_S = 180
 
+_PLACE = "concat(x, ' ', y)"
+
 
 def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: DataFrame, start_s: int) -> DataFrame:
     """The earliest time at each reachable stop for a traveller who is at all `origins` at `start_s`.
 
-    `running` are the rows of `trip_calls` that run that day. As in RAPTOR (Delling et al. 2012), each pass rides
-    every vehicle that can be caught at a stop reached sooner in the pass before, and then walks. The number of
-    passes thus follows the changes in the longest journey, not its stops, and only times per stop are shuffled.
+    `running` are the rows of `trip_calls` that run that day, and `origins` some of the `placed_stops`. As in RAPTOR
+    (Delling et al. 2012), each pass rides every vehicle that can be caught at a stop reached sooner in the pass
+    before. The number of passes thus follows the changes in the longest journey, not its stops, and only times per
+    stop are shuffled. Walks start from places rather than stops, so stops that share a place are never paired up.
     """
-    spark = running.sparkSession
-    rides, walks = together(spark, lambda: stage(_rides(running)), lambda: stage(_walks(placed_stops)))
-    rides = rides.repartition("ride_id").sortWithinPartitions("ride_id", "from_stop_sequence").persist()
+    places = placed_stops.selectExpr("stop_id", "x", "y", f"{_PLACE} AS place")
+    rides, walks, best = together(
+        running.sparkSession,
+        lambda: stage(_rides(running).join(places.drop("x", "y"), "stop_id", "left")),
+        lambda: stage(_walks(places)),
+        lambda: stage(_arrive(origins.selectExpr("stop_id", f"{_PLACE} AS place", f"{start_s} AS arrival_s")).distinct()),
+    )
+    rides = rides.repartition("trip_id").sortWithinPartitions("trip_id", "ride_no", "from_stop_sequence").persist()
     try:
-        best = stage(origins.selectExpr("stop_id", f"{start_s} AS arrival_s", "true AS improved"))
         while True:
             best, progress = counted(_ride_and_walk(best, rides, walks), improved="count_if(improved)")
             best = stage(best)
             if not progress.get["improved"]:
-                return best.selectExpr("stop_id", "arrival_s", f"arrival_s - {start_s} AS travel_s")
+                break
     finally:
         rides.unpersist()
+    return best.where("is_stop").selectExpr("node AS stop_id", "arrival_s", f"arrival_s - {start_s} AS travel_s")
 
 
 def _ride_and_walk(best: DataFrame, rides: DataFrame, walks: DataFrame) -> DataFrame:
-    fresh = best.where("improved").selectExpr("stop_id AS from_stop_id", "arrival_s AS ready_s")
-    on_board = "max(ready_s <= departure_s) OVER (PARTITION BY ride_id ORDER BY from_stop_sequence ROWS UNBOUNDED PRECEDING)"
-    ridden = rides.join(fresh, "from_stop_id", "left").withColumn("on_board", F.expr(on_board)).where("on_board")
-    offers = [
-        ridden.selectExpr("to_stop_id AS stop_id", "arrival_s", "true AS offered"),
-        walks.join(fresh, "from_stop_id").selectExpr("stop_id", f"ready_s + {WALK_S} AS arrival_s", "true AS offered"),
-        best.selectExpr("stop_id", "arrival_s", "false AS offered"),
-    ]
-    improved = "min(arrival_s) IS DISTINCT FROM min(if(offered, NULL, arrival_s)) AS improved"
-    return union_all(offers).groupBy("stop_id").agg(F.expr("min(arrival_s) AS arrival_s"), F.expr(improved))
+    fresh = best.where("improved").selectExpr("node AS origin", "is_stop", "arrival_s AS ready_s")
+    so_far = "OVER (PARTITION BY trip_id, ride_no ORDER BY from_stop_sequence ROWS UNBOUNDED PRECEDING)"
+    ridden = (
+        rides.join(fresh.where("is_stop"), "origin", "left")
+        .selectExpr("stop_id", "place", "arrival_s", f"max(ready_s <= departure_s) {so_far} AS on_board")
+        .where("on_board")
+    )
+    walked = walks.join(fresh.where("NOT is_stop"), "origin").selectExpr("*", f"ready_s + {WALK_S} AS arrival_s")
+    offers = union_all([_arrive(ridden), _arrive(walked), best.withColumn("improved", F.lit(False))])
+    improved = "min(arrival_s) IS DISTINCT FROM min(if(improved, NULL, arrival_s)) AS improved"
+    return offers.groupBy("node", "is_stop").agg(F.expr("min(arrival_s) AS arrival_s"), F.expr(improved))
+
+
+def _arrive(arrivals: DataFrame) -> DataFrame:
+    """Whoever is at a stop is also at its place."""
+    nodes = "stack(2, stop_id, true, place, false) AS (node, is_stop)"
+    return arrivals.selectExpr(nodes, "arrival_s", "true AS improved").where("node IS NOT NULL")
 
 
 def _rides(running: DataFrame) -> DataFrame:
-    """The usable hops. Those with one `ride_id` follow each other in a way that lets a traveller stay on board."""
+    """The usable hops. Those with one `ride_no` follow each other in a way that lets a traveller stay on board."""
     in_order = "OVER (PARTITION BY trip_id ORDER BY from_stop_sequence)"
     stays_on = f"lag(to_stop_sequence) {in_order} = from_stop_sequence AND lag(arrival_s) {in_order} <= departure_s"
     hops = timetable.hops(running).where("arrival_s >= departure_s").withColumn("stays_on", F.expr(stays_on))
     return hops.selectExpr(
-        f"concat(count_if(stays_on IS NOT TRUE) {in_order}, ' ', trip_id) AS ride_id",
+        "trip_id",
+        f"count_if(stays_on IS NOT TRUE) {in_order} AS ride_no",
         "from_stop_sequence",
-        "from_stop_id",
-        "to_stop_id",
+        "from_stop_id AS origin",
+        "to_stop_id AS stop_id",
         "departure_s",
         "arrival_s",
     )
 
 
-def _walks(placed_stops: DataFrame) -> DataFrame:
-    targets = Neighbourhood.around(point_edges(placed_stops.select("stop_id", "x", "y")), WALK_M, 2 * WALK_M)
-    pairs = targets.join(placed_stops.selectExpr("stop_id AS from_stop_id", "x", "y"))
-    return pairs.where("from_stop_id != stop_id").select("from_stop_id", "stop_id")
+def _walks(places: DataFrame) -> DataFrame:
+    origins = places.selectExpr("place AS origin", "x", "y").distinct()
+    return Neighbourhood.around(point_edges(places), WALK_M, 2 * WALK_M).join(origins).select("origin", "stop_id", "place")
