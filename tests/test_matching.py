@@ -1,10 +1,11 @@
 import json
 import random
+import shutil
 
 import pytest
 
 from tests import compare
-from tests.samples import DAILY, after, data_folder, place, report, road, rows_of, shape, stop
+from tests.samples import DAILY, after, data_folder, land, place, report, road, rows_of, shape, stop
 from wayline.jobs import inputs, roads
 from wayline.plans import matching
 from wayline.plans.roads import RoadFinder
@@ -12,8 +13,8 @@ from wayline.sources.tables import Tables
 from wayline.statements import statement
 
 
-def track(vehicle, *offsets):
-    return [(vehicle, vehicle, "1", after(20 * i), *place(*offset)) for i, offset in enumerate(offsets)]
+def track(vehicle, *offsets, start_s=0):
+    return [(vehicle, vehicle, "1", after(start_s + 20 * i), *place(*offset)) for i, offset in enumerate(offsets)]
 
 
 @pytest.fixture(scope="module")
@@ -97,15 +98,25 @@ def test_cutting_tracks_into_blocks_changes_no_snapped_place(spark, tiny_town):
     compare.assert_same_rows(in_blocks, whole)
 
 
-def test_the_whole_chain_resumes_after_its_last_complete_stage(spark, avenue, tmp_path, monkeypatch):
+def test_the_whole_chain_resumes_and_dates_trips_over_utc_midnight(spark, avenue, tmp_path, monkeypatch):
+    avenue = shutil.copytree(avenue, tmp_path / "in")
+    land(avenue, "trips", [("owl", "r", "daily", "s")])
+    land(avenue, "stop_times", [("owl", 1, "A", "01:59:20"), ("owl", 2, "B", "02:00:20")])
+    land(avenue, "vehicle_positions", track("owl", (900, 0), (1100, 0), (1200, 400), (1200, 800), start_s=-21_630))
+
     def fail(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr("wayline.plans.delays.stop_delays", fail)
-        roads.positions_to_delays(spark, avenue, date="2025-07-11", output=str(tmp_path))
+        roads.positions_to_delays(spark, str(avenue), output=str(tmp_path))
     monkeypatch.setattr("wayline.plans.matching.match", fail)
-    differences = roads.positions_to_delays(spark, avenue, date="2025-07-11", output=str(tmp_path))
-    assert rows_of(differences, "start_stop_id", "round(speed_kmh)", "round(speed_kmh_actual)") == [("A", 66, 40)]
-    visits = spark.read.parquet(str(tmp_path / "stop_delays_2025-07-11.parquet"))
-    assert rows_of(visits, "stop_id", "round(delay_s)") == [("A", 0), ("B", 40)]
+    visits = roads.positions_to_delays(spark, str(avenue), output=str(tmp_path))
+    assert rows_of(visits, "trip_id", "string(service_date)", "stop_id", "round(delay_s)") == [
+        ("owl", "2025-07-11", "A", 10),
+        ("owl", "2025-07-11", "B", 10),
+        ("winding", "2025-07-11", "A", 0),
+        ("winding", "2025-07-11", "B", 40),
+    ]
+    differences = spark.read.parquet(str(tmp_path / "speed_diffs.parquet"))
+    assert rows_of(differences, "n_pairs", "round(speed_kmh)", "round(speed_kmh_actual)") == [(4, 66, 53)]

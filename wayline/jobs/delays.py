@@ -17,12 +17,13 @@ def stop_delays(
     spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, output: str | None = None
 ) -> DataFrame:
     """Find and store when each observed trip really passed each of its stops, and how late that was."""
-    return Store(spark, output).write("stop_delays", inputs.stop_delays(Tables(spark, data_dir), date))
+    visits = inputs.stop_delays(Tables(spark, data_dir), date)
+    return Store(spark, output).write("stop_delays", visits).drop("startdate")
 
 
 def rt_stop_segments(spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE) -> DataFrame:
     """Pair successive observed stops of each trip, with scheduled and actual times at both ends."""
-    return delays.stop_segments(inputs.stop_delays(Tables(spark, data_dir), date))
+    return delays.stop_segments(inputs.stop_delays(Tables(spark, data_dir), date)).drop("startdate")
 
 
 def delayed_bus_count(

@@ -1,7 +1,9 @@
 """What several jobs derive from the input tables in the same way."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wayline.functions.clock import date_literal
 from wayline.plans import delays, observed, replies, timetable, tracks
 from wayline.plans.schedule import Schedule
 from wayline.sources.tables import Tables
@@ -58,4 +60,5 @@ def stop_delays(tables: Tables, date: str, trajectories: DataFrame | None = None
     """The delays on a date, of stored trajectories or else of `observed_trips`."""
     seen = tables["matcher_replies"] if trajectories is None else trajectories
     trajectories = observed_trips(tables) if trajectories is None else trajectories
-    return delays.stop_delays(trajectories, trip_calls(tables, date, seen), tables["stops"], date)
+    on_date = trajectories.where(F.col("startdate") == date_literal(date))
+    return delays.stop_delays(on_date, trip_calls(tables, among=seen), service_dates(tables, date), tables["stops"])

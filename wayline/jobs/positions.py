@@ -85,7 +85,7 @@ def positions_archive_merge(
     """Merge position sources, one after the other, into an archive kept by date, and return the archive.
 
     It holds each position once per date, from the source that saw it first. Neither the order of the loads nor
-    repeating one changes it, and a load rewrites only the dates that it has.
+    repeating one changes it, as the default does with the polls, and a load rewrites only the dates that it has.
     """
     tables = Tables(spark, data_dir)
     sources = {

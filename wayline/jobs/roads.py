@@ -1,5 +1,7 @@
 """The road network, and matching tracks to it without an outside service."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from wayline.plans import delays, matching, observed, roads, tracks
 from wayline.plans.positions import TRACK
 from wayline.plans.replies import MATCHED
 from wayline.plans.roads import RoadFinder, RoadNetwork
-from wayline.region import SERVICE_DATE
 from wayline.session import together
 from wayline.sources.matched_files import SHAPE_FEATURES, TRIP_FEATURES, MatchedFiles
 from wayline.sources.scratch import stage
@@ -76,37 +77,35 @@ def map_match_lines(
     return lines.withColumns({"n_vertices": F.size("line"), "geometry": wkt.linestring("line", WGS84_SRID)}).drop("line")
 
 
-def positions_to_delays(
-    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
-) -> DataFrame:
-    """Go from raw positions to stop delays and speed differences with the built-in matcher; return the latter.
+def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Go from raw positions to stop delays and speed differences with the built-in matcher, and return the delays.
 
-    Every stage is stored, and a run on the same output folder takes up after the last complete one. Trajectories are
-    built for all recorded days, so a further date costs only the last two stages. New input needs a new folder.
+    All recorded days count. Every stage is stored: `kept_points`, `driven_lines`, `judged_trips`, `stop_delays` and
+    `speed_diffs`. A run on the same output folder takes up after the last complete one, so new input needs a new folder.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
+    schedule = cache(lambda: inputs.schedule(tables))
 
     def kept_points() -> DataFrame:
         return store.resume("kept_points", lambda: inputs.kept_points(tables))
 
     def driven_lines() -> DataFrame:
         points, finder = together(spark, kept_points, lambda: RoadFinder.of(tables["map_layers"]))
-        return _driven_lines(points.dropna(subset=TRACK), finder)
+        return _driven_lines(points, finder)
 
-    def trajectories() -> DataFrame:
-        lines = store.resume("driven_lines", driven_lines)
+    def judged_trips() -> DataFrame:
+        lines, plan = together(spark, lambda: store.resume("driven_lines", driven_lines), schedule)
         sizes = lines.groupBy("trip_id", "route_id").agg(F.expr("sum(size(fixes.lon) + size(line.lon)) AS count"))
         points = observed.valid_points(lines.withColumn("request_id", F.xxhash64(*TRACK, "first_point_no")))
-        return observed.judged_trips(points, sizes)
+        return observed.judged_trips(observed.on_service_days(points, plan.trips), sizes)
 
     def stop_delays() -> DataFrame:
-        return inputs.stop_delays(tables, date, observed.trajectories(store.resume("observed_trips", trajectories)))
-
-    def speed_diffs() -> DataFrame:
-        seen = delays.stop_segments(store.resume(f"stop_delays_{date}", stop_delays))
-        return delays.speed_differences(seen, inputs.schedule(tables).segments())
+        trajectories = observed.trajectories(store.resume("judged_trips", judged_trips))
+        return delays.stop_delays(trajectories, schedule().trips, inputs.service_dates(tables), tables["stops"])
 
-    return store.resume(f"speed_diffs_{date}", speed_diffs).drop("path")
+    visits = store.resume("stop_delays", stop_delays)
+    store.resume("speed_diffs", lambda: delays.speed_differences(delays.stop_segments(visits), schedule().segments()))
+    return visits.withColumnRenamed("startdate", "service_date")
 
 
 def _points_and_finder(raw: DataFrame, tables: Tables) -> list:

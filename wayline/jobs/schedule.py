@@ -90,7 +90,8 @@ def schedule_trips_by_date(
 ) -> DataFrame:
     """Build dates one after the other into a trajectory table kept by date, and summarise all that it then holds.
 
-    A date that is already there is replaced, also if nothing runs on it any more. Other dates are not touched.
+    A date that is already there, like the last of the default dates, is replaced, also if nothing runs on it any more.
+    Other dates are not touched.
     """
     tables = Tables(spark, data_dir)
     plan = inputs.schedule(tables, reused=True)

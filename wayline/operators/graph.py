@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wayline.operators.grid import CELL, edge_cells, point_cells, point_edges
-from wayline.session import cores
+from wayline.session import parallelism
 from wayline.sources.scratch import stage
 
 _COMPONENT_TILE_M = 16_000.0
@@ -68,7 +68,7 @@ def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float) -> DataFr
     `arc` and a `length` no shorter than the straight line. A path within the limit therefore stays that close to
     its source, so a tile of sources needs only the arcs in a margin around it.
     """
-    tile_m, tasks = 2 * limit, cores(arcs.sparkSession)
+    tile_m, tasks = 2 * limit, parallelism(arcs.sparkSession)
     shortest = F.expr("min(struct(length, arc, x, y)) AS best")
     single = arcs.groupBy("source", "target").agg(shortest).select("source", "target", "best.*")
     around = edge_cells(point_edges(single), tile_m, limit).select("source", "target", "length", "arc", *CELL)

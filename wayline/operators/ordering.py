@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.session import shuffle_width
 from wayline.sources.scratch import stage
 
 # Spark numbers its files with five digits, so name order is task order up to here.
@@ -16,7 +17,7 @@ def in_global_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Ties are cut by the partition they came from, which spreads even a value that holds most rows over many tasks.
     """
-    files = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES)
+    files = min(shuffle_width(rows.sparkSession), _MOST_FILES)
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(files, *order, "_source")
     return ranged.drop("_source").sortWithinPartitions(*order)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.clock import date_literal, whole_microseconds_sql
+from wayline.functions.clock import whole_microseconds_sql
 from wayline.functions.locate import locate
 from wayline.functions.planar import value_at_sql
 from wayline.functions.projection import to_degrees
@@ -16,26 +16,28 @@ LATE_S = 600
 
 
 def stop_delays(
-    trajectories: DataFrame, running: DataFrame, stops: DataFrame, date: str, at_stop_m: float = AT_STOP_M
+    trajectories: DataFrame, trip_calls: DataFrame, dates: DataFrame, stops: DataFrame, at_stop_m: float = AT_STOP_M
 ) -> DataFrame:
-    """When each trajectory of a date comes nearest to each stop of its trip, if nearer than `at_stop_m`.
+    """When each trajectory comes nearest to each stop of its trip, if nearer than `at_stop_m`.
 
-    `running` are the rows of `trip_calls` whose service runs on the date.
+    Only trajectories count whose `startdate` is among the service `dates` of their trip.
     """
     call = "struct(stop_sequence, stop_id, stop_name, arrival_s AS schedule_s, struct(x, y) AS place)"
     visits = (
-        running.selectExpr("trip_id", "shape_id", "inline(calls)")
+        trip_calls.selectExpr("trip_id", "service_id", "shape_id", "inline(calls)")
         .join(timetable.placed_stops(stops), "stop_id")
-        .groupBy("trip_id", "shape_id")
+        .groupBy("trip_id", "service_id", "shape_id")
         .agg(F.expr(f"collect_list({call}) AS calls"))
+        .join(dates.withColumnRenamed("service_date", "startdate"), "service_id")
     )
-    paired = trajectories.where(F.col("startdate") == date_literal(date)).join(visits, "trip_id")
+    paired = trajectories.join(visits, ["trip_id", "startdate"])
     x, y, t = (value_at_sql("trajectory", "n.position", field) for field in ("x", "y", "t_s"))
     approach = f"struct(call, {whole_microseconds_sql(t)} AS actual_s, n.distance AS distance_m, {x} AS x, {y} AS y)"
     approaches = let(paired, nearest=locate("trajectory", "calls.place")).selectExpr(
-        "trip_id", "route_id", "shape_id", f"inline(zip_with(calls, nearest, (call, n) -> {approach}))"
+        "startdate", "trip_id", "route_id", "shape_id", f"inline(zip_with(calls, nearest, (call, n) -> {approach}))"
     )
     return to_degrees(approaches.where(f"distance_m < {at_stop_m}D")).selectExpr(
+        "startdate",
         "trip_id",
         "route_id",
         "call.stop_sequence",
@@ -54,10 +56,10 @@ def stop_delays(
 def stop_segments(delays: DataFrame) -> DataFrame:
     """Each row of `stop_delays` as the end of a segment that starts at the trip's previous observed stop."""
     visit = {"sequence": "stop_sequence", "stop_id": "stop_id", "schedule_s": "schedule_s", "actual_s": "actual_s"}
-    previous = "OVER (PARTITION BY trip_id ORDER BY stop_sequence, route_id)"
+    previous = "OVER (PARTITION BY trip_id, startdate ORDER BY stop_sequence, route_id)"
     ends = [f"{column} AS end_{name}" for name, column in visit.items()]
     starts = [f"lag({column}) {previous} AS start_{name}" for name, column in visit.items()]
-    return delays.selectExpr("trip_id", "route_id", ends[0], "shape_id", *ends[1:], *starts)
+    return delays.selectExpr("startdate", "trip_id", "route_id", ends[0], "shape_id", *ends[1:], *starts)
 
 
 def delayed_buses(delays: DataFrame, trajectories: DataFrame, routes: DataFrame, late_s: int = LATE_S) -> DataFrame:

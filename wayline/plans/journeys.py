@@ -7,7 +7,7 @@ from wayline.operators.frames import counted, union_all
 from wayline.operators.grid import point_edges
 from wayline.operators.proximity import Neighbourhood
 from wayline.plans import timetable
-from wayline.session import together
+from wayline.session import parallelism, together
 from wayline.sources.scratch import stage
 
 WALK_M = 200.0
@@ -31,7 +31,8 @@ def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: Data
         lambda: stage(_walks(places)),
         lambda: stage(_arrive(origins.selectExpr("stop_id", f"{_PLACE} AS place", f"{start_s} AS arrival_s")).distinct()),
     )
-    rides = rides.repartition("trip_id").sortWithinPartitions("trip_id", "ride_no", "from_stop_sequence").persist()
+    rides = rides.repartition(parallelism(rides.sparkSession), "trip_id")
+    rides = rides.sortWithinPartitions("trip_id", "ride_no", "from_stop_sequence").persist()
     try:
         while True:
             best, progress = counted(_ride_and_walk(best, rides, walks), improved="count_if(improved)")

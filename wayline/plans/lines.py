@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.arrays import fingerprint_sql
 from wayline.operators.frames import let
-from wayline.session import cores
+from wayline.session import parallelism
 
 
 def distinct_lines(rows: DataFrame, *keys: str, **measures: str) -> DataFrame:
@@ -16,4 +16,4 @@ def distinct_lines(rows: DataFrame, *keys: str, **measures: str) -> DataFrame:
     """
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"line": "first(line)", **measures}.items()]
     reduced = let(rows, line_id=fingerprint_sql("line")).groupBy("line_id", *keys).agg(*aggregates)
-    return reduced.repartition(cores(rows.sparkSession), "line_id")
+    return reduced.repartition(parallelism(rows.sparkSession), "line_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.arrays import count_leading_sql, pairs_sql, pick_sql
-from wayline.functions.clock import DAY_S, instant_of, seconds_into
+from wayline.functions.clock import DAY_S, instant_of, seconds_into, whole_microseconds_sql
 from wayline.functions.locate import locate
 from wayline.functions.projection import to_plane_if_valid
 from wayline.functions.simplicity import is_simple
@@ -101,6 +101,19 @@ def valid_points(tracks: DataFrame) -> DataFrame:
     )
 
 
+def on_service_days(points: DataFrame, trip_calls: DataFrame) -> DataFrame:
+    """`valid_points` filed under the day on which their trip is scheduled nearest in time, if it is scheduled at all.
+
+    Under their own UTC date, trips in the small hours would be cut in two or compared with the wrong day's times.
+    """
+    middles = trip_calls.selectExpr("trip_id", "(array_min(calls.arrival_s) + array_max(calls.arrival_s)) / 2 AS middle_s")
+    shifted = points.join(middles, "trip_id", "left").withColumn(
+        "days", F.expr(f"coalesce(int(rint((t_s - middle_s) / {DAY_S})), 0)")
+    )
+    moved = {"startdate": "date_add(startdate, days)", "t_s": whole_microseconds_sql(f"t_s - days * {DAY_S}D")}
+    return shifted.selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in points.columns))
+
+
 def judged_trips(points: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """`valid_points` merged per trip, route and date: the `trajectory` of timed points, or the `reason` why
     there is none. Where vehicles report at the same time, the lowest id wins. `sizes` is as for `ordered_runs`."""

@@ -16,7 +16,7 @@ from wayline.functions.locate import locate
 from wayline.functions.planar import length_sql, sub_line_sql, value_at_sql
 from wayline.operators.frames import let
 from wayline.plans import shapes, timetable
-from wayline.session import cores, together
+from wayline.session import parallelism, together
 from wayline.sources.scratch import stage
 
 _TRIP = ["route_id", "service_id", "shape_id"]
@@ -165,7 +165,7 @@ class Schedule:
 def _place_stops(trips: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
     """Per pattern, its `line` and its `stops` with their `position` and fraction `perc` on it."""
     distinct = trips.selectExpr("pattern_id", "shape_id", "calls.stop_sequence AS numbers", "calls.stop_id AS ids")
-    distinct = distinct.distinct().repartition(cores(trips.sparkSession), "pattern_id")
+    distinct = distinct.distinct().repartition(parallelism(trips.sparkSession), "pattern_id")
     patterns = (
         distinct.selectExpr("pattern_id", "shape_id", "inline(arrays_zip(numbers, ids)) AS (stop_sequence, stop_id)")
         .join(stops, "stop_id", "left")

@@ -29,9 +29,18 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy. A cluster may still be growing, so there it is at least the shuffle width."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_width(spark))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def together(spark: SparkSession, *actions: Callable) -> list:

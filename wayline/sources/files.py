@@ -1,7 +1,5 @@
 """Small operations on whatever file system a path names."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -16,23 +14,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    system, location = resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    system, location = resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    found = _paths(spark, system.listStatus(location)) if system.exists(location) else []
+    return sorted(path.rpartition("/")[2] for path in found)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return _paths(spark, system.globStatus(location))
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -42,3 +41,11 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one call rather than one per file."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths).split("\n")

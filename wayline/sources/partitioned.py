@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayline.operators.frames import no_rows
+from wayline.session import shuffle_width
 from wayline.sources import files
 from wayline.sources.scratch import stage
 
@@ -37,12 +38,7 @@ class PartitionedTable:
         """The stored partitions: all, or those from a date on."""
         if self._journal_has("_SUCCESS") and not self._journal_has(_APPLIED):
             self._apply_journal()
-        folders = (name.partition("=") for name in files.names(self.spark, self.path))
-        return {value for column, _, value in folders if column == self.column and value >= since}
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which the rows belong."""
-        return {str(row[0]) for row in rows.select(self.column).distinct().collect()}
+        return {value for value in self._partitions_in(self.path) if value >= since}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the files of the others."""
@@ -57,10 +53,11 @@ class PartitionedTable:
         """Make `rows`, which may be read from the table itself, the whole content of these partitions."""
         stored = self.partitions().intersection(partitions)
         if not stored:
-            self._write(rows)
+            self._write(self._arranged(rows))
             return
-        rows.write.mode("overwrite").parquet(self._journal)
-        for emptied in stored - self.partitions_of(self._apply_journal()):
+        self._arranged(rows).write.option("partitionOverwriteMode", "static").parquet(self._journal, "overwrite", self.column)
+        self._apply_journal()
+        for emptied in stored - self._partitions_in(self._journal):
             no_rows(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(self._folder(emptied))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -69,10 +66,10 @@ class PartitionedTable:
         If `combine` is not swayed by seeing a row twice, neither is the table by a repeated merge.
         """
         if not self.partitions():
-            self._write(changes)
+            self._write(self._arranged(changes))
             return
         changes = stage(changes)
-        touched = self.partitions_of(changes)
+        touched = {str(row[0]) for row in changes.select(self.column).distinct().collect()}
         self.overwrite(combine(self.read(touched).unionByName(changes)), touched)
 
     @property
@@ -85,15 +82,19 @@ class PartitionedTable:
     def _journal_has(self, marker: str) -> bool:
         return files.exists(self.spark, f"{self._journal}/{marker}")
 
-    def _apply_journal(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self._journal)
-        self._write(rows)
+    def _partitions_in(self, path: str) -> set[str]:
+        folders = (name.partition("=") for name in files.names(self.spark, path))
+        return {value for column, _, value in folders if column == self.column}
+
+    def _apply_journal(self) -> None:
+        self._write(self.spark.read.schema(self.schema).parquet(self._journal))
         files.write_text(self.spark, f"{self._journal}/{_APPLIED}")
-        return rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self.schema.names)
+        if not self.clustered:
+            return rows
+        return rows.repartitionByRange(shuffle_width(self.spark), self.column, F.xxhash64(*rows.columns))
 
     def _write(self, rows: DataFrame) -> None:
-        if self.clustered:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, self.column, F.xxhash64(*rows.columns))
-        writer = rows.select(self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.column).parquet(self.path)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.column)

@@ -26,6 +26,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch.new_folder(spark, "output")
+        if not folder:
+            log.info("Writing to %s", self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

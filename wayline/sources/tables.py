@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.session import cores
+from wayline.session import parallelism
 from wayline.sources import files
 
-_BYTES_PER_CORE = 16 * 2**20
+_SMALL_BYTES_PER_TASK = 16 * 2**20
+_BATCH_BYTES_PER_TASK = 128 * 2**20
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -57,16 +58,18 @@ class Tables:
     def spread(self, name: str, *keys: str) -> DataFrame:
         """The table for work that is heavy per row. One too small to give every core a split is dealt out among them,
         by `keys` if it will be grouped by these anyway. A large table is left as it is."""
-        table, wanted = self[name], cores(self.spark)
-        paths = table.inputFiles()
-        if 2 * len(paths) > wanted or sum(files.size(self.spark, path) for path in paths) > wanted * _BYTES_PER_CORE:
-            return table
-        return table.repartition(wanted, *keys)
+        tasks = parallelism(self.spark)
+        n_files, n_bytes = files.size(self.spark, f"{self.folder}/{name}.parquet")
+        small = 2 * n_files <= tasks and n_bytes <= tasks * _SMALL_BYTES_PER_TASK
+        return self[name].repartition(tasks, *keys) if small else self[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that have landed in it and those still to come."""
+        """The table as a stream of the files that have landed in it and those still to come.
+        A backlog is taken in batches of bounded size, so that progress is saved on the way."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", parallelism(self.spark) * _BATCH_BYTES_PER_TASK)
         # A file source takes a folder or a pattern; the pattern also covers a table that is a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

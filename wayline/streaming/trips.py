@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayline.plans import observed, replies, schedule
 from wayline.plans.observed import TRIP_DAY
-from wayline.session import cores, together
+from wayline.session import parallelism, together
 from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
@@ -35,7 +35,7 @@ def stream_realtime_trips(
 
 
 def _rebuild(batch: DataFrame, number: int, store: Store) -> None:
-    requests = stage(replies.parsed(batch.repartition(cores(store.spark))))
+    requests = stage(replies.parsed(batch.repartition(parallelism(store.spark))))
     failed = replies.outcomes(requests).where(f"outcome != '{replies.MATCHED}'").drop("n_positions", "n_vertices")
     points = observed.valid_points(replies.matched_tracks(requests))
     history, _ = together(
