@@ -7,7 +7,7 @@ from wayline.sources.tables import Tables
 
 # A made-up feed with a byte order mark, columns in an unusual order, extra columns and files, and faulty rows.
 FEED = {
-    "routes": "﻿route_type,agency_id,route_id\r\n3,x,r\r\n",
+    "routes": "\ufeffroute_type,agency_id,route_id\r\n3,x,r\r\n",
     "stops": 'stop_id,stop_name,stop_lat,stop_lon\nA," Mlýn, ""U věže""\nsever ",50.1,14.4\nB,Sea,0,0\n',
     "shapes": "shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence\ns,50,14,1\ns,50,14,1\nfar,north,14,1\n",
     "calendar_dates": "service_id,date,exception_type\nfair,20250708,1\n",

@@ -18,4 +18,6 @@ def json_object(text: str, schema: str) -> Column:
 
 def number_sql(variant: str) -> str:
     """SQL for a JSON number as a double; null for anything else, numeric strings included."""
-    return f"if(startswith(schema_of_variant({variant}), 'D') OR schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS DOUBLE), NULL)"
+    # JSON numbers are parsed as BIGINT, DECIMAL(p, s) or DOUBLE.
+    numeric = f"substring_index(schema_of_variant({variant}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    return f"if({numeric}, try_cast({variant} AS DOUBLE), NULL)"

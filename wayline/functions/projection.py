@@ -87,7 +87,8 @@ def to_degrees(frame: DataFrame, x: str = "x", y: str = "y", names=("longitude",
     series = " + ".join(f"{factor}D * sin({2 * k} * _conformal)" for k, factor in enumerate(_TO_GEODETIC, 1))
     steps = [
         f"atan2(-{x}, -{y}) / {_CONE}D AS _d",
-        f"{math.exp(math.atanh(_CONE))}D * pow(({x} * {x} + {y} * {y}) / {_CONE_RADIUS**2}D, {-0.5 / _CONE}D) AS _grown",
+        f"({x} * {x} + {y} * {y}) / {_CONE_RADIUS**2}D AS _squared",
+        f"{math.exp(math.atanh(_CONE))}D * pow(_squared, {-0.5 / _CONE}D) AS _grown",
         "2 / (_grown + 1 / _grown) AS _cos_t",
         "_grown * _cos_t - 1 AS _sin_t",
         "_cos_t * cos(_d) AS _away",

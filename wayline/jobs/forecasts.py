@@ -29,7 +29,9 @@ def final_delay_forecast(
     that its present delay stays."""
     rows = forecasts.finished_trip_rows(*_visits_and_profile(Tables(spark, data_dir), date))
     scored = _train(Store(spark, output), "final_delay", forecasts.FINAL_DELAY, rows, "final_delay_s", "delay_s")
-    return scored.select("trip_id", "route_id", "stop_sequence", "held_out", "delay_s", "final_delay_s", "predicted_delay_s")
+    return scored.select(
+        "trip_id", "route_id", "stop_sequence", "held_out", "delay_s", "final_delay_s", "predicted_delay_s"
+    )
 
 
 def _visits_and_profile(tables: Tables, date: str) -> list[DataFrame]:

@@ -64,7 +64,8 @@ def realtime_trips_build(
         sizes = points.groupBy("trip_id", "route_id").count()
         judged = observed.judged_trips(observed.valid_points(observed.assemble_tracks(points, lines)), sizes)
         trips = release.write("observed_trips", observed.trajectories(judged))
-        clashes, figures = counted(quality.repeated_keys(trips, ["trip_id", "startdate"]), trips_on_two_routes="count(*)")
+        clashes = quality.repeated_keys(trips, ["trip_id", "startdate"])
+        clashes, figures = counted(clashes, trips_on_two_routes="count(*)")
         release.write("trips_on_two_routes", clashes)
         release.report("realtime_trips_build", **figures.get)
     return observed.instants(trips)

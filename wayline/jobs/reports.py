@@ -86,7 +86,9 @@ def district_speeds(spark: SparkSession, data_dir: str, *, output: str | None =
 def route_district_km(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
     """Total each route's scheduled vehicle kilometres in each district for a day."""
     tables = Tables(spark, data_dir)
-    areas, trips = together(spark, lambda: Districts.of(tables["map_layers"]), lambda: inputs.scheduled_trips(tables, date))
+    areas, trips = together(
+        spark, lambda: Districts.of(tables["map_layers"]), lambda: inputs.scheduled_trips(tables, date)
+    )
     return areas.vehicle_km(trips)
 
 
@@ -144,7 +146,8 @@ def border_crossing_trips(
         lambda: stage(inputs.scheduled_trips(tables, date).select("trip_id", "route_id", "line")),
         lambda: province.area(tables["map_layers"]),
     )
-    return Store(spark, output).write("border_crossing_trips", province.border_crossings(trajectories, area)).drop("outside")
+    crossings = province.border_crossings(trajectories, area)
+    return Store(spark, output).write("border_crossing_trips", crossings).drop("outside")
 
 
 def schedule_reports_refresh(
@@ -185,7 +188,8 @@ def schedule_reports_refresh(
     }
 
     def refresh(name: str) -> DataFrame:
-        return store.register(name, reports[name](), database).selectExpr(f"'{name}' AS report", "count(*) AS row_count")
+        stored = store.register(name, reports[name](), database)
+        return stored.selectExpr(f"'{name}' AS report", "count(*) AS row_count")
 
     return union_all(together(spark, *(lambda name=name: refresh(name) for name in reports)))
 

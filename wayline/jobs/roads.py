@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayline.functions import wkt
 from wayline.functions.projection import WGS84_SRID
 from wayline.jobs import inputs
-from wayline.plans import delays, matching, observed, roads, tracks
+from wayline.plans import delays, driven, matching, observed, roads, tracks
 from wayline.plans.positions import TRACK
 from wayline.plans.replies import MATCHED
 from wayline.plans.roads import RoadFinder, RoadNetwork
@@ -60,7 +60,9 @@ def map_match(
         lambda: exports.write_errors(matching.failed_points(snapped)),
     )
     store.report("map_match", **totals.asDict(), discarded_points=discarded)
-    return snapped.select(*TRACK, "point_no", "fetch_time", "status", "road_id", "matched_lon", "matched_lat", "offset_m")
+    return snapped.select(
+        *TRACK, "point_no", "fetch_time", "status", "road_id", "matched_lon", "matched_lat", "offset_m"
+    )
 
 
 def map_match_lines(
@@ -74,14 +76,16 @@ def map_match_lines(
     lines = stage(_driven_lines(*_points_and_finder(tables.read("vehicle_positions", positions), tables)).drop("fixes"))
     exports = MatchedFiles(Store(spark, output))
     together(spark, lambda: exports.write_shapes(lines), lambda: exports.write_line_features(SHAPE_FEATURES, lines))
-    return lines.withColumns({"n_vertices": F.size("line"), "geometry": wkt.linestring("line", WGS84_SRID)}).drop("line")
+    described = lines.withColumns({"n_vertices": F.size("line"), "geometry": wkt.linestring("line", WGS84_SRID)})
+    return described.drop("line")
 
 
 def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Go from raw positions to stop delays and speed differences with the built-in matcher, and return the delays.
 
     All recorded days count. Every stage is stored: `kept_points`, `driven_lines`, `judged_trips`, `stop_delays` and
-    `speed_diffs`. A run on the same output folder takes up after the last complete one, so new input needs a new folder.
+    `speed_diffs`. A run on the same output folder takes up after the last complete one, so new input needs a new
+    folder.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
     schedule = cache(lambda: inputs.schedule(tables))
@@ -116,4 +120,4 @@ def _points_and_finder(raw: DataFrame, tables: Tables) -> list:
 
 def _driven_lines(points: DataFrame, finder: RoadFinder) -> DataFrame:
     result = matching.match(points, finder)
-    return matching.driven_lines(matching.snapped_points(result.points), result.links, finder.network)
+    return driven.driven_lines(matching.snapped_points(result.points), result.links, finder.network)

@@ -39,7 +39,9 @@ def timetable_import(spark: SparkSession, feed_dir: str, *, output: str | None =
     trips = check("trips", feed_checks.trips(feed["trips"], routes, services, shapes))
     check("stop_times", feed_checks.stop_times(feed["stop_times"], trips, stops))
     together(spark, *(lambda name=name: publish(name) for name in checked))
-    return union_all(feed_checks.tally(checked[name]).selectExpr(f"'{name}' AS table_name", "*") for name in sorted(checked))
+    return union_all(
+        feed_checks.tally(checked[name]).selectExpr(f"'{name}' AS table_name", "*") for name in sorted(checked)
+    )
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

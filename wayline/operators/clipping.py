@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.operators.frames import EARLIER_ROWS, listed
 from wayline.operators.grid import CELL, edge_cells
 
 _OUTLINE = "array<array<struct<x: double, y: double>>>"
@@ -26,7 +27,7 @@ def clipped_cells(ring_edges: DataFrame, size: float) -> DataFrame:
     cells = cells.join(_pieces(edges, size), key, "left")
     # Green's theorem: a cell's area is what its own border pieces sweep, plus its width times the rise of all
     # border pieces farther east in its row.
-    eastwards = "OVER (PARTITION BY area_id, cell_y ORDER BY cell_x DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    eastwards = f"OVER (PARTITION BY area_id, cell_y ORDER BY cell_x DESC {EARLIER_ROWS})"
     measured = cells.selectExpr(
         *key,
         "pieces",
@@ -43,7 +44,7 @@ def clipped_cells(ring_edges: DataFrame, size: float) -> DataFrame:
     return measured.withColumn("outline", outlines("pieces", "area")).selectExpr(
         *key,
         "pieces IS NOT NULL OR area > 0 AS touched",
-        "greatest(area, 0) + 0 AS area",
+        "abs(area) AS area",
         f"transform(outline, ring -> transform(ring, v -> {in_plane})) AS outline",
     )
 
@@ -70,7 +71,7 @@ def _pieces(edges: DataFrame, size: float) -> DataFrame:
         .agg(
             F.expr(f"sum({rise}) * {size}D AS rise"),
             F.expr(f"sum({rise} * (u1 + u2) / 2) * {size * size}D AS swept"),
-            F.expr("sort_array(collect_list(struct(part, ring, edge_no, array(u1, v1, u2, v2) AS ends))).ends AS pieces"),
+            listed("array(u1, v1, u2, v2)", "part, ring, edge_no").alias("pieces"),
         )
     )
 

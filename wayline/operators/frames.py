@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def let(frame: DataFrame, **values: str | Column) -> DataFrame:
     """Add or replace columns one after the other, each computed exactly once per row.
@@ -36,6 +38,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def listed(element: str, order: str) -> Column:
+    """Aggregate: an array of the elements in the given order. For the parts of one line, trip or block."""
+    return F.expr(f"sort_array(collect_list(struct({order}, {element} AS _element)))._element")
+
+
 def lowest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is lowest in the `order` expressions, nulls last.
 

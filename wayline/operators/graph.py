@@ -74,10 +74,12 @@ def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float) -> DataFr
     around = edge_cells(point_edges(single), tile_m, limit).select("source", "target", "length", "arc", *CELL)
 
     def answer(asked: pa.Table, nearby: pa.Table) -> pa.Table:
+        asked = asked.sort_by("source")
+        nearby = nearby.sort_by([("source", "ascending"), ("target", "ascending")])
         leaving = defaultdict(list)
-        for source, *arc in sorted(zip(*nearby.select(["source", "target", "length"]).to_pydict().values(), range(len(nearby)))):
+        columns = (nearby[name].to_pylist() for name in ("source", "target", "length"))
+        for source, *arc in zip(*columns, range(len(nearby))):
             leaving[source].append(arc)
-        asked = asked.sort_by("source")
         origin, paths = None, []
         for source, target in zip(asked["source"].to_pylist(), asked["target"].to_pylist()):
             if source != origin:

@@ -98,7 +98,8 @@ class Areas:
 def _encloses(x: str, y: str) -> str:
     """Whether a ray to the east crosses the rings of some part an odd number of times."""
     crossed = f"(e.y1 > {y}) != (e.y2 > {y}) AND {x} < e.x1 + try_divide({y} - e.y1, e.y2 - e.y1) * (e.x2 - e.x1)"
-    return f"exists(array_distinct(eastwards.part), p -> size(filter(eastwards, e -> e.part = p AND {crossed})) % 2 = 1)"
+    crossings = f"size(filter(eastwards, e -> e.part = p AND {crossed}))"
+    return f"exists(array_distinct(eastwards.part), p -> {crossings} % 2 = 1)"
 
 
 _CROSS = "((x2 - x1) * (c.y2 - c.y1) - (y2 - y1) * (c.x2 - c.x1))"

@@ -87,7 +87,9 @@ def punctuality(delays: DataFrame, late_s: int = LATE_S) -> DataFrame:
         F.expr(f"count_if(delay_s > {late_s}) AS n_late"),
         F.expr(f"count_if(delay_s < -{late_s}) AS n_early"),
     )
-    quantiles = exact_quantiles(visits, keys, "delay_s", ["trip_id", "stop_sequence"], median_delay_s=0.5, p90_delay_s=0.9)
+    quantiles = exact_quantiles(
+        visits, keys, "delay_s", ["startdate", "trip_id", "stop_sequence"], median_delay_s=0.5, p90_delay_s=0.9
+    )
     return counts.join(quantiles, keys).selectExpr("* EXCEPT (n_late, n_early)", "n_late", "n_early")
 
 

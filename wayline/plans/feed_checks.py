@@ -41,7 +41,8 @@ def trips(rows: DataFrame, known_routes: DataFrame, known_services: DataFrame, k
 
 
 def stop_times(rows: DataFrame, known_trips: DataFrame, known_stops: DataFrame) -> DataFrame:
-    malformed = " OR ".join(f"{time} != '' AND {time} NOT RLIKE r'{CLOCK_PATTERN}'" for time in ("arrival_time", "departure_time"))
+    times = ("arrival_time", "departure_time")
+    malformed = " OR ".join(f"{time} != '' AND {time} NOT RLIKE r'{CLOCK_PATTERN}'" for time in times)
     return _with_references(
         _distinct(rows),
         {"trip_id": known_trips, "stop_id": known_stops},

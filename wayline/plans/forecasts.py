@@ -183,6 +183,8 @@ def held_out_error(truth: str, estimate: str) -> str:
 def _between(rows: DataFrame, profile: DataFrame, first: str, second: str) -> DataFrame:
     """Add the profiles `a` and `b` of two calls of each row's trip."""
     for name, sequence in (("a", first), ("b", second)):
-        call = profile.selectExpr("trip_id", f"stop_sequence AS {sequence}", f"struct(call_no, metres, centrality, pace) AS {name}")
+        call = profile.selectExpr(
+            "trip_id", f"stop_sequence AS {sequence}", f"struct(call_no, metres, centrality, pace) AS {name}"
+        )
         rows = rows.join(call, ["trip_id", sequence])
     return rows

@@ -25,11 +25,12 @@ def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: Data
     stop are shuffled. Walks start from places rather than stops, so stops that share a place are never paired up.
     """
     places = placed_stops.selectExpr("stop_id", "x", "y", f"{_PLACE} AS place")
+    starts = origins.selectExpr("stop_id", f"{_PLACE} AS place", f"{start_s} AS arrival_s")
     rides, walks, best = together(
         running.sparkSession,
         lambda: stage(_rides(running).join(places.drop("x", "y"), "stop_id", "left")),
         lambda: stage(_walks(places)),
-        lambda: stage(_arrive(origins.selectExpr("stop_id", f"{_PLACE} AS place", f"{start_s} AS arrival_s")).distinct()),
+        lambda: stage(_arrive(starts).distinct()),
     )
     rides = rides.repartition(parallelism(rides.sparkSession), "trip_id")
     rides = rides.sortWithinPartitions("trip_id", "ride_no", "from_stop_sequence").persist()
@@ -82,4 +83,5 @@ def _rides(running: DataFrame) -> DataFrame:
 
 def _walks(places: DataFrame) -> DataFrame:
     origins = places.selectExpr("place AS origin", "x", "y").distinct()
-    return Neighbourhood.around(point_edges(places), WALK_M, 2 * WALK_M).join(origins).select("origin", "stop_id", "place")
+    targets = Neighbourhood.around(point_edges(places), WALK_M, 2 * WALK_M)
+    return targets.join(origins).select("origin", "stop_id", "place")

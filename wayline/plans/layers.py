@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayline.functions import wkt
 from wayline.functions.planar import distance_sql
 from wayline.functions.projection import PLANE_SRID, WGS84_SRID, to_degrees, to_plane
-from wayline.operators.frames import let
+from wayline.operators.frames import let, listed
 
 _FEWEST_RING_VERTICES = 4
 _RING = "OVER (PARTITION BY feature_id ORDER BY part, ring, vertex_no)"
@@ -41,7 +41,7 @@ def province(map_layers: DataFrame) -> DataFrame:
 def vertices(features: DataFrame, srid: int = PLANE_SRID) -> DataFrame:
     """One row per listed vertex, numbered from 0 by `part`, `ring` and `vertex_no`. `x` and `y` are in the wanted
     system; `given_srid`, `given_x` and `given_y` are as written."""
-    listed = (
+    given = (
         features.selectExpr(
             "* EXCEPT (geometry)",
             "geometry.srid AS given_srid",
@@ -53,9 +53,9 @@ def vertices(features: DataFrame, srid: int = PLANE_SRID) -> DataFrame:
         .selectExpr("* EXCEPT (place)", "place.x AS given_x", "place.y AS given_y")
     )
     if srid == PLANE_SRID:
-        converted = to_plane(listed, "given_x", "given_y")
+        converted = to_plane(given, "given_x", "given_y")
     else:
-        converted = to_degrees(listed, "given_x", "given_y", names=("x", "y"))
+        converted = to_degrees(given, "given_x", "given_y", names=("x", "y"))
     return converted.withColumns({axis: F.expr(f"if(given_srid = {srid}, given_{axis}, {axis})") for axis in "xy"})
 
 
@@ -92,8 +92,7 @@ def plane_features(features: DataFrame) -> DataFrame:
     ]
 
     def gather(frame: DataFrame, keys: list[str], order: str, element: str, measures: list[str]) -> DataFrame:
-        listed = f"sort_array(collect_list(struct({order}, {element} AS element))).element AS geometry"
-        return frame.groupBy(*feature, *keys).agg(*map(F.expr, [*measures, listed]))
+        return frame.groupBy(*feature, *keys).agg(*map(F.expr, measures), listed(element, order).alias("geometry"))
 
     enclosed = "abs(sum((next.x - x) * (next.y + y))) / 2 * if(ring = 0, 1, -1)"
     ring_measures = [

@@ -14,7 +14,7 @@ from wayline.plans.lines import distinct_lines
 from wayline.region import CENTRE
 
 SLOT_HOURS = 2
-_CELLS_PER_RADIUS = 8
+_CELL_RADII = 8
 
 
 def centre_distances(map_layers: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def nearby_trips(trajectories: DataFrame, map_layers: DataFrame, radius_m: float
     lines = distinct_lines(running, slots=f"array({', '.join(per_slot)})")
 
     malls = layers.vertices(layers.usable(map_layers, "mall")).selectExpr("feature_name AS shopping_name", "x", "y")
-    around = Neighbourhood.around(line_edges(lines), radius_m, _CELLS_PER_RADIUS * radius_m)
+    around = Neighbourhood.around(line_edges(lines), radius_m, _CELL_RADII * radius_m)
     near = around.join(malls).select("line_id", "slots", "shopping_name").distinct()
     counts = (
         near.selectExpr("shopping_name", "inline(slots)")

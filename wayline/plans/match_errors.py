@@ -32,7 +32,9 @@ def failed_trips(failed_points: DataFrame, trips: DataFrame, routes: DataFrame)
     """
     first = lowest(failed_points, ["trip_id"], ["request_id", "point_no", "vehicle_id", "longitude", "latitude"])
     types = trips.select("trip_id", "route_id").join(routes, "route_id").selectExpr("trip_id", "route_type AS listed")
-    guess = " ".join(f"WHEN startswith(vehicle_id, '{start}') THEN '{code}'" for start, code in VEHICLE_PREFIX_TYPES.items())
+    guess = " ".join(
+        f"WHEN startswith(vehicle_id, '{start}') THEN '{code}'" for start, code in VEHICLE_PREFIX_TYPES.items()
+    )
     title = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in ROUTE_TYPE_TITLES.items())
     return first.join(types, "trip_id", "left").selectExpr(
         "* EXCEPT (listed)",

@@ -75,7 +75,9 @@ def legs(tracks: DataFrame) -> DataFrame:
 def vertex_times(tracks: DataFrame) -> DataFrame:
     """When each leg passes each vertex between its two fractions, in either direction."""
     passes = _with_passes(tracks).selectExpr("request_id", "inline(passes)")
-    flat = passes.selectExpr("request_id", _STARTDATE, "leg_no", "vertex_no", "lon AS longitude", "lat AS latitude", "t_us")
+    flat = passes.selectExpr(
+        "request_id", _STARTDATE, "leg_no", "vertex_no", "lon AS longitude", "lat AS latitude", "t_us"
+    )
     return flat.withColumn("t_s", seconds_into("startdate", "t_us")).drop("t_us")
 
 
@@ -106,7 +108,8 @@ def on_service_days(points: DataFrame, trip_calls: DataFrame) -> DataFrame:
 
     Under their own UTC date, trips in the small hours would be cut in two or compared with the wrong day's times.
     """
-    middles = trip_calls.selectExpr("trip_id", "(array_min(calls.arrival_s) + array_max(calls.arrival_s)) / 2 AS middle_s")
+    middle = "(array_min(calls.arrival_s) + array_max(calls.arrival_s)) / 2 AS middle_s"
+    middles = trip_calls.selectExpr("trip_id", middle)
     shifted = points.join(middles, "trip_id", "left").withColumn(
         "days", F.expr(f"coalesce(int(rint((t_s - middle_s) / {DAY_S})), 0)")
     )
@@ -193,7 +196,8 @@ def _with_passes(tracks: DataFrame) -> DataFrame:
     passed_at = f"""CASE
         WHEN abs(l.end_frac - l.start_frac) <= {TIE}D OR abs(v.fraction - l.start_frac) <= {TIE}D THEN l.start_us
         WHEN abs(v.fraction - l.end_frac) <= {TIE}D THEN l.end_us
-        ELSE l.start_us + floor((l.end_us - l.start_us) * (v.fraction - l.start_frac) / (l.end_frac - l.start_frac) + 0.5D)
+        ELSE l.start_us
+            + floor((l.end_us - l.start_us) * (v.fraction - l.start_frac) / (l.end_frac - l.start_frac) + 0.5D)
         END"""
     passes = f"""flatten(zip_with(legs, transform(legs, l -> {below}), (l, below) -> transform(
         slice(vertices, below + 1, {upto} - below),
@@ -208,7 +212,8 @@ def _with_trajectory(pieces: DataFrame) -> DataFrame:
 
 def _with_reason(trips: DataFrame) -> DataFrame:
     tested = let(trips, simple=is_simple(F.expr(pick_sql("trajectory", "lon", "lat"))))
-    return tested.withColumn("reason", F.expr(f"CASE WHEN simple IS NULL THEN '{SINGLE_PLACE}' WHEN NOT simple THEN '{NOT_SIMPLE}' END"))
+    reason = f"CASE WHEN simple IS NULL THEN '{SINGLE_PLACE}' WHEN NOT simple THEN '{NOT_SIMPLE}' END"
+    return tested.withColumn("reason", F.expr(reason))
 
 
 def _judge_in_pieces(split: DataFrame) -> DataFrame:

@@ -45,9 +45,8 @@ def parsed(polls: DataFrame) -> DataFrame:
 
 def positions(parsed_polls: DataFrame) -> DataFrame:
     """One row per readable feature."""
-    return parsed_polls.selectExpr(*_POLL, "inline(features)").select(
-        "poll_id", "feature_no", "capture_id", "fetch_time", "longitude", "latitude", "route_id", "trip_id", "vehicle_id"
-    )
+    flat = parsed_polls.selectExpr(*_POLL, "inline(features)")
+    return flat.selectExpr("poll_id", "feature_no", "* EXCEPT (poll_id, feature_no, bare)")
 
 
 def log(parsed_polls: DataFrame) -> DataFrame:
@@ -65,7 +64,10 @@ def capture_counts(poll_log: DataFrame, unique_positions: DataFrame) -> DataFram
         F.expr("max(fetch_time) AS last_fetch"),
     )
     return polled.join(unique_positions.groupBy("capture_id").count(), "capture_id", "left").selectExpr(
-        "* EXCEPT (count, first_fetch, last_fetch)", "coalesce(count, 0) AS n_unique_records", "first_fetch", "last_fetch"
+        "* EXCEPT (count, first_fetch, last_fetch)",
+        "coalesce(count, 0) AS n_unique_records",
+        "first_fetch",
+        "last_fetch",
     )
 
 

@@ -30,7 +30,9 @@ def grid_activity(positions: DataFrame, cell_m: float) -> DataFrame:
 
     cells = point_cells(to_plane(positions.where(valid_place())), cell_m)
     return cells.groupBy(local_date("fetch_time").alias("local_date"), *CELL).agg(
-        F.expr("count(*) AS n_positions"), estimate("vehicle_id", "approx_vehicles"), estimate("trip_id", "approx_trips")
+        F.expr("count(*) AS n_positions"),
+        estimate("vehicle_id", "approx_vehicles"),
+        estimate("trip_id", "approx_trips"),
     )
 
 

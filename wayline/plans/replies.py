@@ -50,7 +50,7 @@ def parsed(replies: DataFrame) -> DataFrame:
 
 
 def _with_fixes(requests: DataFrame) -> DataFrame:
-    paired = "transform(locations, (p, i) -> struct(p.lon, p.lat, i + 1 AS point_no, points[i].fetch_time AS fetch_time))"
+    paired = "transform(locations, (p, i) -> struct(p.lon, p.lat, i + 1 AS point_no, points[i].fetch_time))"
     by_place = f"if(outcome = '{MATCHED}', sort_array(filter({paired}, p -> p.fetch_time IS NOT NULL)), array())"
     return let(let(requests, fixes=by_place), fixes=without_repeats_sql("fixes", "lon", "lat"))
 

@@ -128,7 +128,9 @@ class Schedule:
         """Per trip and service date, the `trajectory` of (x, y, t_s) in strictly rising time, its `line` and its
         `start_time`. Of the points that share a microsecond, the first along the trip stays."""
         patterns = self._pattern_points().selectExpr(
-            "pattern_id", f"{pick_sql('points', 'call_no', 'share')} AS points", f"{pick_sql('points', 'x', 'y')} AS line"
+            "pattern_id",
+            f"{pick_sql('points', 'call_no', 'share')} AS points",
+            f"{pick_sql('points', 'x', 'y')} AS line",
         )
         runs = self.trips.join(dates, "service_id").join(patterns, "pattern_id")
         # Most trips have rising times already, and keep their pattern's line as it is.
@@ -140,7 +142,10 @@ class Schedule:
             kept=f"if({rising}, NULL, transform(array({by_time}), timed -> {without_repeats_sql('timed', 't_s')})[0])",
         )
         ordered = runs.where("kept IS NULL OR size(kept) > 0").withColumns(
-            {"t_s": F.expr("coalesce(kept.t_s, times)"), "line": F.expr("coalesce(transform(kept.i, i -> line[i]), line)")}
+            {
+                "t_s": F.expr("coalesce(kept.t_s, times)"),
+                "line": F.expr("coalesce(transform(kept.i, i -> line[i]), line)"),
+            }
         )
         return ordered.select(
             "trip_id",
@@ -156,7 +161,8 @@ class Schedule:
             stops[k].stop_sequence AS stop1_sequence, i + 1 AS point_sequence, v.x, v.y,
             if(i > 0 AND i + 1 = size(path), k + 1, k) AS call_no,
             CASE WHEN i > 0 AND i + 1 < size(path)
-                THEN try_divide(v.along_m - path[0].along_m, element_at(path, -1).along_m - path[0].along_m) END AS share)"""
+                THEN try_divide(v.along_m - path[0].along_m, element_at(path, -1).along_m - path[0].along_m)
+            END AS share)"""
         own_vertices = "slice(path, 1, size(path) - if(k + 1 = size(paths), 0, 1))"
         points = f"flatten(transform(paths, (path, k) -> transform({own_vertices}, (v, i) -> {point})))"
         return let(self.patterns.where("size(paths) > 0"), points=points)
@@ -179,19 +185,19 @@ def _place_stops(trips: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFr
         WHEN stops[i].stop_sequence = 1 THEN struct(0D AS position, 0D AS fraction, n.distance)
         WHEN i + 1 = size(stops) THEN struct(size(line) - 1D AS position, 1D AS fraction, n.distance)
         ELSE n END)"""
+    placed = "struct(s.stop_sequence, s.stop_id, n.position, n.fraction AS perc)"
     return let(
         patterns,
         nearest=locate("line", "stops.place"),
-        stops=f"zip_with(stops, {pinned}, (s, n) -> struct(s.stop_sequence, s.stop_id, n.position, n.fraction AS perc))",
+        stops=f"zip_with(stops, {pinned}, (s, n) -> {placed})",
     )
 
 
 def _cut_paths(patterns: DataFrame) -> DataFrame:
     paths = pairs_sql("stops", sub_line_sql("line", "stops[i].position", "b.position", ("x", "y", "along_m")))
     cut = let(patterns, paths=f"if(array_contains({_BAD_PAIRS}, true), NULL, {paths})")
-    return cut.selectExpr(
-        "pattern_id", "line IS NOT NULL AS has_line", "element_at(stops, -1).stop_sequence AS num_stops", "stops", "paths"
-    )
+    num_stops = "element_at(stops, -1).stop_sequence AS num_stops"
+    return cut.selectExpr("pattern_id", "line IS NOT NULL AS has_line", num_stops, "stops", "paths")
 
 
 def dated_points(points: DataFrame, dates: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def routes_per_segment(segments: DataFrame, bus_trips: DataFrame, from_s: int, t
     numbers. Both sides shrink to their distinct variants first, so a route's trips are never paired with each other.
     """
     slot = ["route_id", "direction_id", "stop1_sequence", "stop2_sequence"]
-    paths = segments.where(f"stop1_arrival_s BETWEEN {from_s} AND {to_s}").groupBy("path_key", *slot).agg(first_segment())
+    in_hours = segments.where(f"stop1_arrival_s BETWEEN {from_s} AND {to_s}")
+    paths = in_hours.groupBy("path_key", *slot).agg(first_segment())
     numbers = {"from_stop_sequence": "stop1_sequence", "to_stop_sequence": "stop2_sequence"}
     hops = timetable.hops(bus_trips).withColumnsRenamed(numbers).select(*slot, "from_stop_id", "to_stop_id").distinct()
     shared = (

@@ -38,7 +38,9 @@ def service_dates(calendar: DataFrame, only: str | None = None) -> DataFrame:
 
     days = "transform(sequence(0, datediff(last, first)), n -> date_add(first, n))"
     weekly = f"if(first <= last, filter({days}, day -> array({', '.join(WEEKDAYS)})[weekday(day)] = 1), array())"
-    bounded = calendar.selectExpr("*", f"{compact_date_sql('start_date')} AS first", f"{compact_date_sql('end_date')} AS last")
+    bounded = calendar.selectExpr(
+        "*", f"{compact_date_sql('start_date')} AS first", f"{compact_date_sql('end_date')} AS last"
+    )
     running = f"array_except(concat({weekly}, {exceptions(ADDED)}), {exceptions(REMOVED)})"
     dates = bounded.selectExpr("service_id", f"explode({running}) AS service_date").where("service_date IS NOT NULL")
     return dates.where(F.col("service_date") == date_literal(only)) if only else dates

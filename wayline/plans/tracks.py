@@ -33,10 +33,11 @@ def runs(positions: DataFrame) -> Runs:
 def legs(positions: DataFrame) -> DataFrame:
     """Ellipsoid distance, duration and speed between each two successive points of a track, jumps included."""
     pieces = runs(positions).pieces()
-    chained = pieces.selectExpr(
-        *TRACK, "greatest(offset, 1) AS first_leg", "if(previous IS NULL, items, array_prepend(items, previous)) AS points"
+    chained = let(
+        pieces.withColumn("first_leg", F.expr("greatest(offset, 1)")),
+        points="if(previous IS NULL, items, array_prepend(items, previous))",
+        times="points.fetch_time",
     )
-    chained = let(chained, points="points", times="points.fetch_time")
     measured = let(chained, metres=geodesic_steps("points.longitude", "points.latitude"))
     leg = "struct(int(first_leg + i) AS leg_no, times[i] AS start_time, b AS end_time, metres[i + 1] AS distance_m)"
     return (

@@ -13,4 +13,4 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
     """Read with a declared schema. Allowing `line_breaks` in values means that each file is read by one task."""
     # With a null marker that no text contains, only an unquoted empty field is null.
-    return spark.read.csv(path, schema=schema, multiLine=line_breaks, nullValue="￿", **_FORMAT)
+    return spark.read.csv(path, schema=schema, multiLine=line_breaks, nullValue="\uffff", **_FORMAT)

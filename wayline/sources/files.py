@@ -24,14 +24,14 @@ def size(spark: SparkSession, path: str) -> tuple[int, int]:
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = resolve(spark, folder)
-    found = _paths(spark, system.listStatus(location)) if system.exists(location) else []
-    return sorted(path.rpartition("/")[2] for path in found)
+    found = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = resolve(spark, pattern)
-    return _paths(spark, system.globStatus(location))
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -41,11 +41,3 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def _paths(spark: SparkSession, statuses) -> list[str]:
-    """The paths of a listing, fetched from the JVM in one call rather than one per file."""
-    if not statuses:
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-    return spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths).split("\n")

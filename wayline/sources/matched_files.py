@@ -38,7 +38,8 @@ class MatchedFiles:
 
     def write_shapes(self, lines: DataFrame) -> None:
         """All columns, with `line` as the last, in well-known text."""
-        write_csv(lines.withColumn("geometry", wkt.linestring("line", WGS84_SRID)).drop("line"), self.store.path(SHAPES))
+        as_text = lines.withColumn("geometry", wkt.linestring("line", WGS84_SRID)).drop("line")
+        write_csv(as_text, self.store.path(SHAPES))
 
     def read_shapes(self) -> DataFrame:
         rows = read_csv(self.store.spark, self.store.path(SHAPES), _SHAPE_SCHEMA)

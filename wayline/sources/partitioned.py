@@ -55,7 +55,8 @@ class PartitionedTable:
         if not stored:
             self._write(self._arranged(rows))
             return
-        self._arranged(rows).write.option("partitionOverwriteMode", "static").parquet(self._journal, "overwrite", self.column)
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._journal, "overwrite", self.column)
         self._apply_journal()
         for emptied in stored - self._partitions_in(self._journal):
             no_rows(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(self._folder(emptied))

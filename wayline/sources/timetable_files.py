@@ -54,8 +54,7 @@ def read_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _read_file(spark: SparkSession, path: str, declared: StructType, line_breaks: bool) -> DataFrame:
     first_line = spark.read.text(path).first()
-    header = [name.strip('﻿" ') for name in first_line.value.split(",")] if first_line else declared.names
-    layout = StructType([declared[name] if name in declared.names else StructField(name, StringType()) for name in header])
-    return read_csv(spark, path, layout, line_breaks).select(
-        [field.name if field.name in header else F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
-    )
+    header = [name.strip('\ufeff" ') for name in first_line.value.split(",")] if first_line else declared.names
+    layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
+    return read_csv(spark, path, StructType(layout), line_breaks).withColumns(absent).select(declared.names)

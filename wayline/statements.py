@@ -22,7 +22,8 @@ def statement(name: str) -> str:
         steps[step] = text
 
     add(name)
-    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
 def has_statement(name: str) -> bool:

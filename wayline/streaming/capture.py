@@ -32,15 +32,12 @@ def position_capture(
     Every poll is entered in `poll_log`, the failed and unreadable ones with their problem. Neither table changes if
     polls come late or twice.
     """
-    store = Store(spark, output)
-    for_each_batch(Tables(spark, data_dir).stream("position_polls", files_per_batch), _capture, store, "position_capture", every_s)
-    captured = _captured(store).read()
-    polled, unique = together(
-        spark,
-        _poll_log(store).read().selectExpr("count(problem) AS problems", "coalesce(sum(n_records), 0) AS records").first,
-        captured.count,
-    )
-    store.report("position_capture", problem_polls=polled.problems, original_records=polled.records, unique_records=unique)
+    store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls", files_per_batch)
+    for_each_batch(stream, _capture, store, "position_capture", every_s)
+    captured, log = _captured(store).read(), _poll_log(store).read()
+    totals = log.selectExpr("count(problem) AS problem_polls", "coalesce(sum(n_records), 0) AS original_records")
+    polled, unique = together(spark, totals.first, captured.count)
+    store.report("position_capture", **polled.asDict(), unique_records=unique)
     return captured
 
 
@@ -62,16 +59,19 @@ def feed_capture(
     tables, store = Tables(spark, data_dir), Store(spark, output)
     entities = tables.stream("feed_entities", files_per_batch).withColumn("fetch_date", utc_date("fetch_time"))
     path = store.table_path(feed_name)
-    run(entities.writeStream.format("parquet").partitionBy("fetch_date").option("path", path), store, feed_name, every_s)
+    writer = entities.writeStream.format("parquet").partitionBy("fetch_date").option("path", path)
+    run(writer, store, feed_name, every_s)
     return polls.feed_activity(tables.read("feed_entities", path), LONGEST_UNSAVED_S)
 
 
 def _capture(batch: DataFrame, _number: int, store: Store) -> None:
     parsed = stage(polls.parsed(batch))
+    positions = polls.unique_per_capture(polls.positions(parsed))
+    log = polls.log(parsed).withColumn("fetch_date", utc_date("fetch_time"))
     together(
         store.spark,
-        lambda: _captured(store).merge(polls.unique_per_capture(polls.positions(parsed)), polls.unique_per_capture),
-        lambda: _poll_log(store).merge(polls.log(parsed).withColumn("fetch_date", utc_date("fetch_time")), DataFrame.distinct),
+        lambda: _captured(store).merge(positions, polls.unique_per_capture),
+        lambda: _poll_log(store).merge(log, lambda entries: entries.distinct()),
     )
 
 

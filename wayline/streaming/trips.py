@@ -29,8 +29,8 @@ def stream_realtime_trips(
     A batch rebuilds its trips from all their replies so far. A second vehicle can thus extend a trajectory, or make
     it cross itself, which removes it. Replies that did not match are logged in `failed_replies`.
     """
-    store = Store(spark, output)
-    for_each_batch(Tables(spark, data_dir).stream("matcher_replies", files_per_batch), _rebuild, store, "observed_trips", every_s)
+    store, stream = Store(spark, output), Tables(spark, data_dir).stream("matcher_replies", files_per_batch)
+    for_each_batch(stream, _rebuild, store, "observed_trips", every_s)
     return schedule.summaries(_trajectories(store).read(), *TRIP_DAY)
 
 
