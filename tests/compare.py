@@ -3,8 +3,10 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from wayline.sources.tables import SCHEMAS
+from wayline.statements import statement
 
 # Results are stated to the microsecond or micrometre, and a value on the edge may be rounded either way.
 ABSOLUTE, RELATIVE = 2e-6, 1e-9
@@ -18,9 +20,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def assert_follows(result: DataFrame, name: str, folder: str) -> None:
+    """The result has the rows, at least one, that the named SQL statement gives on a data folder."""
+    expected = connect(folder).sql(statement(name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(result.toArrow(), expected)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _comparable(actual), _comparable(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]

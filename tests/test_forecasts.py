@@ -28,7 +28,7 @@ def trip_rows(spark, delays):
     visits = [("t", "1", i, 60 * i, delay) for i, delay in enumerate(delays)]
     profile = [("t", i, i + 1, 400.0 * i, 0.5 * i, 0.15) for i in range(len(delays))]
     return forecasts.finished_trip_rows(
-        spark.createDataFrame(visits, "trip_id string, route_id string, stop_sequence int, schedule_s int, delay_s double"),
+        spark.createDataFrame(visits, ["trip_id", "route_id", "stop_sequence", "schedule_s", "delay_s"]),
         spark.createDataFrame(profile, ["trip_id", "stop_sequence", "call_no", "metres", "centrality", "pace"]),
     )
 
@@ -36,8 +36,8 @@ def trip_rows(spark, delays):
 def test_a_forecast_sees_nothing_observed_later(spark):
     calm, disrupted = (trip_rows(spark, [10.0, 20.0, *later]) for later in ([30.0, 40.0], [900.0, 2000.0]))
     model = forecasts.FINAL_DELAY.fit(calm)
-    early = [rows_of(model.transform(rows).where("stop_sequence < 2"), "predicted_delay_s") for rows in (calm, disrupted)]
-    assert early[0] == early[1]
+    one, other = (model.transform(rows).where("stop_sequence < 2") for rows in (calm, disrupted))
+    assert rows_of(one, "predicted_delay_s") == rows_of(other, "predicted_delay_s")
 
 
 def test_with_little_or_nothing_to_learn_from_a_forecast_is_still_made(spark):

@@ -82,8 +82,12 @@ def lattice_line(chance, n, side):
 
 def test_locating_agrees_with_trying_every_edge(spark):
     chance = random.Random(1)
-    rows = [(lattice_line(chance, chance.randint(2, 40), side), lattice_line(chance, 20, side + 2)) for side in [1, 3, 50] * 30]
-    for (line, points), found in zip(rows, evaluate(spark, locate("line", "points"), f"line {LINE}, points {LINE}", rows)):
+    rows = [
+        (lattice_line(chance, chance.randint(2, 40), side), lattice_line(chance, 20, side + 2))
+        for side in [1, 3, 50] * 30
+    ]
+    results = evaluate(spark, locate("line", "points"), f"line {LINE}, points {LINE}", rows)
+    for (line, points), found in zip(rows, results):
         lengths = [math.dist(*edge) for edge in itertools.pairwise(line)]
         for point, nearest in zip(points, found, strict=True):
             hits = [nearest_on_edge(point, *edge) for edge in itertools.pairwise(line)]
@@ -139,7 +143,7 @@ def test_simplicity_agrees_with_trying_every_pair(spark):
 def test_polylines_survive_a_round_trip(spark):
     chance = random.Random(3)
     lines = [
-        [(chance.randint(-180_000_000, 180_000_000) / 1e6, chance.randint(-90_000_000, 90_000_000) / 1e6) for _ in range(n)]
+        [(round(chance.uniform(-180, 180), 6), round(chance.uniform(-90, 90), 6)) for _ in range(n)]
         for n in (0, 1, 2, 50, 0, 7) * 5
     ]
     texts = [encode(line) for line in lines]
@@ -162,7 +166,7 @@ def test_well_known_text_is_parsed_into_parts_and_rings(spark):
 
 def test_malformed_geometry_is_null_and_long_geometry_is_not(spark):
     # Deliberately corrupted texts.
-    bodies = ["POINT EMPTY", "POINT (1)", "POINT (1 2, 3 4)", "LINESTRING (1 2, 3", "POLYGON (1 2, 3 4)", "POINT (1 2) x"]
+    bodies = "POINT EMPTY|POINT (1)|POINT (1 2, 3 4)|LINESTRING (1 2, 3|POLYGON (1 2, 3 4)|POINT (1 2) x".split("|")
     assert set(on_texts(spark, wkt.parse("text"), ["POINT (1 2)", *(f"SRID=4326;{body}" for body in bodies)])) == {None}
     long = "SRID=4326;LINESTRING (" + ", ".join(f"{i} 1.5" for i in range(100_000)) + ")"
     assert on_texts(spark, F.size(wkt.parse("text").parts[0][0]), [long]) == [100_000]

@@ -31,8 +31,9 @@ def layers(spark):
 
 
 def test_features_are_measured_or_quarantined(spark, tmp_path):
+    parts = f"({box(0, 0, 4, 4)}, {box(1, 1, 2, 2)}), ({box(5, 5, 6, 6)})"
     features = [
-        (1, "district", None, None, f"SRID=5514;MULTIPOLYGON (({box(0, 0, 4, 4)}, {box(1, 1, 2, 2)}), ({box(5, 5, 6, 6)}))"),
+        (1, "district", None, None, f"SRID=5514;MULTIPOLYGON ({parts})"),
         (2, "road", None, None, f"SRID=5514;LINESTRING {box(0, 0, 3, 4)}"),
         (3, "mall", None, None, "SRID=5514;POINT (1 2)"),
         (4, "mall", None, None, "SRID=3857;POINT (1 2)"),
@@ -84,7 +85,10 @@ def test_stretches_of_no_length_are_not_crossings(spark, layers):
         along_shore=[(1000, 200), (2000, 200)],
     )
     crossings = rows_of(province.border_crossings(trips, province.area(layers)).drop("route_id", "outside"))
-    assert crossings == [pytest.approx(("out_and_back", 2, 1, 200, 400)), pytest.approx(("over_lake", 2, 2, 1900, 1100))]
+    assert crossings == [
+        pytest.approx(("out_and_back", 2, 1, 200, 400)),
+        pytest.approx(("over_lake", 2, 2, 1900, 1100)),
+    ]
     kilometres = rows_of(Districts.of(layers).vehicle_km(trips), "district", "n_trips", "vehicle_km")
     assert kilometres == [pytest.approx(("Lakeside", 5, 1.9 + 0.2 + 0.2 * math.sqrt(2) + 0.1 + 1))]
 
@@ -94,11 +98,12 @@ def test_cropped_tiles_hold_the_kept_pixels_and_nodata(spark, tmp_path):
     triangle = ring_text([(14.01, 49.99), (14.041, 49.99), (14.01, 49.959), (14.01, 49.99)])
     folder = data_folder(
         tmp_path,
-        population_tiles=[(1, 14.0, 50.0, 0.01, -0.01, 4, 4, -1.0, band), (2, 14.0, 50.0, 0.01, -0.01, 3, 3, -1.0, band)],
+        population_tiles=[(side, 14.0, 50.0, 0.01, -0.01, side, side, -1.0, band) for side in (3, 4)],
         map_layers=[(1, "province", None, None, f"SRID=4326;POLYGON ({triangle})")],
     )
     kept = geography.population_clip(spark, folder, output=str(tmp_path))
-    assert rows_of(kept, "crop_row", "crop_col", "population") == [(0, 0, 5), (0, 1, 6), (0, 2, 7), (1, 0, 9), (1, 1, None), (2, 0, 13)]
+    pixels = rows_of(kept, "crop_row", "crop_col", "population")
+    assert pixels == [(0, 0, 5), (0, 1, 6), (0, 2, 7), (1, 0, 9), (1, 1, None), (2, 0, 13)]
     tiles = spark.read.parquet(str(tmp_path / "province_population.parquet"))
     assert rows_of(tiles, "width", "height", "band") == [(3, 3, [5, 6, 7, 9, -1, -1, 13, -1, -1])]
     placed = ["round(longitude, 9)", "round(latitude, 9)", "population"]

@@ -10,7 +10,6 @@ from wayline.jobs import inputs, roads
 from wayline.plans import matching
 from wayline.plans.roads import RoadFinder
 from wayline.sources.tables import Tables
-from wayline.statements import statement
 
 
 def track(vehicle, *offsets, start_s=0):
@@ -49,7 +48,8 @@ def avenue(spark, tmp_path_factory):
 
 def test_tracks_follow_legal_drives_rather_than_nearest_roads(spark, avenue, tmp_path):
     matched = roads.map_match(spark, avenue, output=str(tmp_path))
-    assert [row[1:] for row in rows_of(matched, "concat(vehicle_id, point_no)", "status", "road_id", "round(offset_m)")] == [
+    snaps = rows_of(matched, "vehicle_id", "point_no", "status", "road_id", "round(offset_m)")
+    assert [snap[2:] for snap in snaps] == [
         *[("TracepointNone", None, None)] * 3,
         *(("Matched", 1, metres) for metres in (2, 12, 13, 1, 0)),
         ("InsufficientPoints", None, None),
@@ -63,7 +63,8 @@ def test_tracks_follow_legal_drives_rather_than_nearest_roads(spark, avenue, tmp
     assert spark.read.csv(str(tmp_path / "matched_positions.csv"), header=True).count() == 15
     assert spark.read.text(str(tmp_path / "matched_trips.geojsonl")).count() == 3
     errors = [json.loads(row.value) for row in spark.read.text(str(tmp_path / "matching_errors.geojsonl")).collect()]
-    assert {error["properties"]["error_msg"] for error in errors} == {"Tracepoint 1 is None", "Less than 2 points for map matching"}
+    messages = {error["properties"]["error_msg"] for error in errors}
+    assert messages == {"Tracepoint 1 is None", "Less than 2 points for map matching"}
 
 
 def test_lines_take_in_unseen_roads_skip_scatter_and_break_at_gaps(spark, avenue):
@@ -78,7 +79,7 @@ def test_lines_take_in_unseen_roads_skip_scatter_and_break_at_gaps(spark, avenue
 
 def test_drives_obey_one_way_roads(spark, avenue):
     legs = roads.leg_road_distances(spark, avenue)
-    compare.assert_same_rows(legs.toArrow(), compare.connect(avenue).sql(statement("leg_road_distances")).to_arrow_table())
+    compare.assert_follows(legs, "leg_road_distances", avenue)
     assert rows_of(legs.where("vehicle_id = 'winding'"), "point_no", "round(road_m)") == [
         (1, 50),
         (2, None),
@@ -92,10 +93,10 @@ def test_cutting_tracks_into_blocks_changes_no_snapped_place(spark, tiny_town):
     tables = Tables(spark, tiny_town)
     points, finder = inputs.kept_points(tables), RoadFinder.of(tables["map_layers"])
     whole, in_blocks = (
-        matching.match(points, finder, block_steps=steps).points.selectExpr("* EXCEPT (snap)", "snap.x", "snap.y").toArrow()
+        matching.match(points, finder, steps).points.selectExpr("* EXCEPT (snap)", "snap.x", "snap.y")
         for steps in (4096, 7)
     )
-    compare.assert_same_rows(in_blocks, whole)
+    compare.assert_same_rows(in_blocks.toArrow(), whole.toArrow())
 
 
 def test_the_whole_chain_resumes_and_dates_trips_over_utc_midnight(spark, avenue, tmp_path, monkeypatch):

@@ -50,7 +50,8 @@ def street(spark, tmp_path_factory):
         (points, 200, json.dumps(body | {"tracepoints": [None]})),
         (points, 200, json.dumps(body | {"tracepoints": [{"location": [14, 50]}, {"location": [14, "50"]}]})),
     ]
-    rows += [(100 + i, f"{('train', 'metro', 'Train')[i % 3]}-1", f"t{i}", "1", *fault) for i, fault in enumerate(faults)]
+    vehicles = ("train-1", "metro-1", "Train-1")
+    rows += [(100 + i, vehicles[i % 3], f"t{i}", "1", *fault) for i, fault in enumerate(faults)]
     visits = [(1, "A", "08:00:10"), (2, "B", None), (3, "far", "08:03:00"), (4, "C", "08:04:00"), (5, "D", "08:05:00")]
     return data_folder(
         tmp_path_factory.mktemp("street"),
@@ -64,24 +65,18 @@ def street(spark, tmp_path_factory):
     )
 
 
-def assert_follows_statement(spark, folder, name):
-    expected = compare.connect(folder).sql(statement(name)).to_arrow_table()
-    assert expected.num_rows > 0
-    compare.assert_same_rows(jobs()[name](spark, folder).toArrow(), expected)
-
-
 @pytest.mark.parametrize(
     "name",
     """match_export matched_points matched_shapes failed_points match_error_report rt_vertex_fractions rt_legs
     rt_vertex_times rt_valid_points rt_stop_segments delayed_bus_count route_punctuality speed_diffs""".split(),
 )
 def test_odd_replies_follow_the_statements(spark, street, name):
-    assert_follows_statement(spark, street, name)
+    compare.assert_follows(jobs()[name](spark, street), name, street)
 
 
 def test_trips_are_judged_alike_whole_and_in_pieces(spark, street, any_group_size):
     for name in ("realtime_trips_build", "rt_rejected_trips"):
-        assert_follows_statement(spark, street, name)
+        compare.assert_follows(jobs()[name](spark, street), name, street)
     assert rows_of(observed.rt_rejected_trips(spark, street), "trip_id", "reason", "n_vehicles") == [
         ("chased", "not_simple", 2),
         ("loop", "not_simple", 1),
@@ -112,8 +107,7 @@ def test_a_failed_build_leaves_the_earlier_tables(spark, street, tmp_path, monke
     observed.realtime_trips_build(spark, street, matched=matched, output=output)
     assert Store(spark, output).current().folder > first.folder
 
-    expected = compare.connect(street).sql(statement("speed_diffs")).to_arrow_table()
-    compare.assert_same_rows(delays.speed_diffs(spark, street, build=output).toArrow(), expected)
+    compare.assert_follows(delays.speed_diffs(spark, street, build=output), "speed_diffs", street)
 
 
 def test_the_error_file_exists_only_if_something_failed(spark, street, tmp_path):
@@ -129,7 +123,7 @@ def test_the_error_file_exists_only_if_something_failed(spark, street, tmp_path)
 
 def test_the_error_report_reads_a_feature_collection(spark, street, tmp_path):
     features = [
-        {"type": "Feature", "properties": {"trip_id": trip, "vehicle_id": vehicle}, "geometry": {"coordinates": [14, 50]}}
+        {"properties": {"trip_id": trip, "vehicle_id": vehicle}, "geometry": {"coordinates": [14, 50]}}
         for trip, vehicle in [("plain", "train-1"), ("plain", "train-1"), ("x", "metro-1"), (None, None), ("y", "boat")]
     ]
     errors = tmp_path / "errors.geojson"

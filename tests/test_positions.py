@@ -38,10 +38,11 @@ def test_a_faulty_feature_ends_its_poll(spark, tmp_path):
 
 def test_feed_messages_become_entities(spark):
     vehicle = {"trip": {"tripId": "t"}, "position": {"latitude": 50, "longitude": 14.5}, "timestamp": "1752533997"}
-    message = json.dumps({"header": {}, "entity": [{"id": "a", "vehicle": vehicle}, {"id": "b", "alert": {"cause": "STRIKE"}}]})
+    text = json.dumps({"entity": [{"id": "a", "vehicle": vehicle}, {"id": "b", "alert": {"cause": "STRIKE"}}]})
     # The second message is deliberately cut off.
-    messages = spark.createDataFrame([(after(0), message), (after(20), message[:-2])], "fetch_time timestamp, message string")
-    assert rows_of(feed_messages.entities(messages), "entity_id", "vehicle.trip.trip_id", "vehicle.position.latitude", "alert") == [
+    messages = spark.createDataFrame([(after(0), text), (after(20), text[:-2])], ["fetch_time", "message"])
+    entities = feed_messages.entities(messages)
+    assert rows_of(entities, "entity_id", "vehicle.trip.trip_id", "vehicle.position.latitude", "alert") == [
         ("a", "t", 50, None),
         ("b", None, None, '{"cause":"STRIKE"}'),
     ]
@@ -49,7 +50,8 @@ def test_feed_messages_become_entities(spark):
 
 def test_replay_files_are_in_time_order_even_with_a_crowded_instant(spark, tmp_path):
     rows = [("v", None, None, after(500 if i % 3 == 0 else i * 7919 % 1000), float(i % 5), None) for i in range(3000)]
-    numbered = positions.positions_time_ordered(spark, data_folder(tmp_path, vehicle_positions=rows), output=str(tmp_path))
+    folder = data_folder(tmp_path, vehicle_positions=rows)
+    numbered = positions.positions_time_ordered(spark, folder, output=str(tmp_path))
     times = sorted(row[3] for row in rows)
     assert rows_of(numbered, "row_no", "fetch_time") == list(enumerate(times, 1))
     assert rows_of(numbered, "fetch_time", "longitude") == sorted(row[3:5] for row in rows)
@@ -66,8 +68,7 @@ def test_the_archive_ignores_load_order_and_leaves_other_dates_alone(spark, tiny
     before = files_of_first_day()
     archive = positions.positions_archive_merge(spark, tiny_town, loads=["polls", "feed"], output=str(tmp_path))
     assert files_of_first_day() == before
-    expected = compare.connect(tiny_town).sql(statement("positions_archive_merge")).to_arrow_table()
-    compare.assert_same_rows(archive.toArrow(), expected)
+    compare.assert_follows(archive, "positions_archive_merge", tiny_town)
 
 
 def test_cleaning_reports_its_counts(spark, tiny_town, tmp_path):
@@ -84,7 +85,8 @@ def test_sketches_stay_close_to_exact_counts(spark, large_town):
         SELECT (fetch_time + INTERVAL 2 HOUR)::DATE, floor(x / 1000), floor(y / 1000), count(*),
             count(DISTINCT vehicle_id), count(DISTINCT trip_id)
         FROM ({statement("positions_projected")}) WHERE x IS NOT NULL GROUP BY ALL ORDER BY ALL""")
-    for estimated, true in zip(rows_of(positions.approx_grid_vehicles(spark, large_town)), exact.fetchall(), strict=True):
+    estimates = rows_of(positions.approx_grid_vehicles(spark, large_town))
+    for estimated, true in zip(estimates, exact.fetchall(), strict=True):
         assert estimated[:4] == true[:4]
         assert all(abs(guess - count) <= max(2, 0.05 * count) for guess, count in zip(estimated[4:], true[4:]))
 
@@ -93,7 +95,8 @@ def test_speed_quantiles_are_within_a_percent_in_rank(spark, town):
     exact = compare.connect(town).sql(f"""
         SELECT route_id, hour(start_time + INTERVAL 2 HOUR) // 6 * 6, list(speed_kmh ORDER BY speed_kmh)
         FROM ({statement("position_legs")}) WHERE duration_s > 0 AND distance_m < 2000 GROUP BY ALL ORDER BY 1, 2""")
-    for row, (*key, speeds) in zip(rows_of(positions.approx_speed_quantiles(spark, town)), exact.fetchall(), strict=True):
+    estimates = rows_of(positions.approx_speed_quantiles(spark, town))
+    for row, (*key, speeds) in zip(estimates, exact.fetchall(), strict=True):
         n = len(speeds)
         assert list(row[:3]) == [*key, n]
         for share, value in zip((0.1, 0.5, 0.9), row[3:]):

@@ -7,7 +7,6 @@ from tests.samples import DAILY, data_folder, frame, report, rows_of, shape, sto
 from wayline.cli import jobs
 from wayline.jobs import reports, schedule
 from wayline.plans import timetable
-from wayline.statements import statement
 
 
 def calls(trip_id, *visits, first=1):
@@ -46,8 +45,7 @@ def corner(spark, tmp_path_factory):
     schedule_trips_build fleet_snapshots schedule_speeds routes_per_segment""".split(),
 )
 def test_odd_trips_follow_the_statements(spark, corner, name):
-    expected = compare.connect(corner).sql(statement(name)).to_arrow_table()
-    compare.assert_same_rows(jobs()[name](spark, corner).toArrow(), expected)
+    compare.assert_follows(jobs()[name](spark, corner), name, corner)
 
 
 def test_only_the_stop_numbered_one_is_pinned_to_the_start(spark, corner):
@@ -71,11 +69,11 @@ def test_dated_points_roll_over_midnight(spark, corner):
 
 def test_removal_beats_addition_and_bad_dates_are_ignored(spark):
     def exceptions(*pairs):
-        return [{"exception_date": date, "exception_type": kind} for date, kind in pairs]
+        return {"calendar_dates": [{"exception_date": date, "exception_type": kind} for date, kind in pairs]}
 
     services = [
-        DAILY | {"end_date": "20250707", "sunday": None, "calendar_dates": exceptions(("20250707", 1), ("20250707", 2))},
-        {"service_id": "extra", "calendar_dates": exceptions(("20250101", 1), ("20251301", 1), (None, 2), ("20250102", 3))},
+        DAILY | {"end_date": "20250707", "sunday": None} | exceptions(("20250707", 1), ("20250707", 2)),
+        {"service_id": "extra"} | exceptions(("20250101", 1), ("20251301", 1), (None, 2), ("20250102", 3)),
         DAILY | {"service_id": "reversed", "start_date": "20250801"},
     ]
     dates = timetable.service_dates(frame(spark, "service_calendar", services))
@@ -107,8 +105,8 @@ def test_refreshed_reports_can_be_queried_by_name(spark, tiny_town, tmp_path):
     schedule.schedule_trips_build(spark, tiny_town, output=build)
     assert rows_of(reports.schedule_reports_refresh(spark, tiny_town, build=build, output=output)) == first
     for name, _ in first:
-        expected = compare.connect(tiny_town).sql(statement(name)).to_arrow_table()
-        compare.assert_same_rows(spark.sql(f"SELECT {', '.join(expected.schema.names)} FROM {name}").toArrow(), expected)
+        stored = spark.sql(f"SELECT * FROM {name}")
+        compare.assert_follows(stored.drop("path", "line", "outline", "outside"), name, tiny_town)
 
 
 def test_fast_segments_are_stored_with_row_numbers_and_malls_as_columns(spark, town, tmp_path):
@@ -118,4 +116,5 @@ def test_fast_segments_are_stored_with_row_numbers_and_malls_as_columns(spark, t
 
     long = reports.mall_trips_report(spark, town, output=str(tmp_path)).toPandas()
     wide = spark.read.parquet(str(tmp_path / "mall_trips_wide.parquet")).toPandas().set_index("interv").sort_index()
-    assert wide.values.tolist() == long.pivot(index="interv", columns="distance_rank", values="trips_nearby").values.tolist()
+    pivoted = long.pivot(index="interv", columns="distance_rank", values="trips_nearby")
+    assert wide.values.tolist() == pivoted.values.tolist()

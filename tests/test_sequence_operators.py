@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -27,9 +28,11 @@ def test_a_dominant_group_is_cut_into_small_pieces(spark):
     finally:
         spark.conf.unset(PIECE_ROWS)
     assert max(len(piece["items"]) for piece in pieces) <= 500
-    assert [item for piece in pieces for item in piece["items"]] == [(0, 5000), *((v, 1) for v in range(15_000, 30_000, 3))]
-    for before, piece in itertools.pairwise(pieces):
-        assert (piece.previous, piece.offset, piece.total) == (before["items"][-1], before.offset + len(before["items"]), 5001)
+    items = [item for piece in pieces for item in piece["items"]]
+    assert items == [(0, 5000), *((value, 1) for value in range(15_000, 30_000, 3))]
+    for piece in pieces[1:]:
+        assert items[piece.offset - 1 : piece.offset + 1] == [piece.previous, piece["items"][0]]
+        assert piece.total == len(items)
 
 
 def eastings_by_vehicle():
@@ -58,13 +61,15 @@ def test_jump_filter_follows_the_last_kept_point(spark, any_group_size):
     random.Random(8).shuffle(rows)
     positions = frame(spark, "vehicle_positions", rows)
 
-    assert set(rows_of(tracks.kept_points(tracks.screened(positions)), "vehicle_id", "point_no", "fetch_time")) == set(expected)
+    points = tracks.kept_points(tracks.screened(positions))
+    assert Counter(rows_of(points, "vehicle_id", "point_no", "fetch_time")) == Counter(expected)
     counts = ["vehicle_id", "n_rows", "n_unplaced", "n_repeats", "n_kept", "n_discarded"]
     assert set(rows_of(tracks.accounts(positions), *counts)) == set(accounts)
 
 
 def test_legs_and_equal_times_cross_piece_borders(spark, any_group_size):
-    positions = frame(spark, "vehicle_positions", [(None, None, None, after(i // 50), *place(10 * i)) for i in range(100)])
+    rows = [(None, None, None, after(i // 50), *place(10 * i)) for i in range(100)]
+    positions = frame(spark, "vehicle_positions", rows)
     legs = rows_of(tracks.legs(positions), "leg_no", "round(distance_m)", "duration_s", "round(speed_kmh)")
     assert legs == [(i, 10, 1, 36) if i == 50 else (i, 10, 0, None) for i in range(1, 100)]
     assert rows_of(tracks.accounts(positions), "n_kept", "n_inconsistent") == [(100, 98)]
@@ -73,7 +78,7 @@ def test_legs_and_equal_times_cross_piece_borders(spark, any_group_size):
 def test_quantiles_are_exact(spark, any_group_size):
     chance = random.Random(9)
     groups = {key: [float(chance.randrange(40)) for _ in range(key)] for key in (1, 2, 11, 300)}
-    rows = spark.createDataFrame([(k, i, v) for k in groups for i, v in enumerate(groups[k])], "key int, id int, v double")
+    rows = spark.createDataFrame([(k, i, v) for k in groups for i, v in enumerate(groups[k])], ["key", "id", "v"])
     for key, *found in rows_of(exact_quantiles(rows, ["key"], "v", ["id"], low=0.0, half=0.5, high=0.9)):
         assert found == pytest.approx(np.quantile(groups[key], [0, 0.5, 0.9]))
 
@@ -95,7 +100,8 @@ def test_cheapest_chain_beats_every_other(spark, block_steps):
             for chain in itertools.product(*states)
         }
         best[key] = list(min(totals, key=totals.get))
-    moves = spark.createDataFrame([(*move, c) for move, c in costs.items()], "key int, step int, source int, target int, cost double")
+    schema = "key int, step int, source int, target int, cost double"
+    moves = spark.createDataFrame([(*move, cost) for move, cost in costs.items()], schema)
     found = {}
     for key, block, states in rows_of(cheapest_chain(moves, ["key"], 9, block_steps)):
         found.setdefault(key, [])[block * block_steps :] = states
@@ -117,7 +123,8 @@ def test_bounded_paths_agree_with_all_pairs(spark):
     places = [(chance.uniform(-40, 40), chance.uniform(-40, 40)) for _ in range(120)]
     pairs = list(itertools.product(range(120), repeat=2))
     ends = [(a, b) for a, b in pairs * 2 if math.dist(places[a], places[b]) < 10 and chance.random() < 0.5]
-    arcs = [(a, b, math.dist(places[a], places[b]) * chance.uniform(1, 1.5), i, *places[a]) for i, (a, b) in enumerate(ends)]
+    lengths = [math.dist(places[a], places[b]) * chance.uniform(1, 1.5) for a, b in ends]
+    arcs = [(a, b, lengths[i], i, *places[a]) for i, (a, b) in enumerate(ends)]
     metres = np.where(np.eye(120), 0, np.inf)
     for a, b, length, *_ in arcs:
         metres[a, b] = min(metres[a, b], length)
@@ -129,7 +136,8 @@ def test_bounded_paths_agree_with_all_pairs(spark):
         spark.createDataFrame(arcs, "source long, target long, length double, arc int, x double, y double"),
         20.0,
     ).collect()
-    assert {(p.source, p.target): p.length for p in paths} == pytest.approx({p: metres[p] for p in pairs if metres[p] <= 20})
+    expected = {pair: metres[pair] for pair in pairs if metres[pair] <= 20}
+    assert {(path.source, path.target): path.length for path in paths} == pytest.approx(expected)
     for path in paths:
         assert [path.source, *(ends[arc][1] for arc in path.via)] == [*(ends[arc][0] for arc in path.via), path.target]
 
@@ -140,7 +148,7 @@ def test_rows_are_numbered_without_gaps(spark):
 
 
 def test_lowest_puts_nulls_last(spark):
-    rows = spark.createDataFrame([(None, None, 1), (None, "b", 2), (None, "b", None), (1, None, 3)], "k int, a string, b int")
+    rows = spark.createDataFrame([(None, None, 1), (None, "b", 2), (None, "b", None), (1, None, 3)], ["k", "a", "b"])
     assert rows_of(lowest(rows, ["k"], ["a", "b"])) == [(1, None, 3), (None, "b", 2)]
 
 

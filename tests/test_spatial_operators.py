@@ -65,7 +65,7 @@ def ring_edges(spark):
         for r, ring in enumerate(part)
         for e, (a, b) in enumerate(edges_of(ring))
     ]
-    return spark.createDataFrame(rows, "area_id int, part int, ring int, edge_no int, x1 double, y1 double, x2 double, y2 double")
+    return spark.createDataFrame(rows, ["area_id", "part", "ring", "edge_no", "x1", "y1", "x2", "y2"])
 
 
 @pytest.mark.parametrize("cell_size", [2.0, 4.0, 5.5])
@@ -100,7 +100,8 @@ def test_clipped_cells_have_the_right_area_and_outline(spark, ring_edges, size):
     cells = clipped_cells(ring_edges, size).collect()
     for cell in cells:
         area, (x, y) = AREAS[cell.area_id], (cell.cell_x * int(size), cell.cell_y * int(size))
-        expected = sum(clipped_area(ring, (x, y), size) * (-1 if r else 1) for part in area for r, ring in enumerate(part))
+        pieces = [[clipped_area(ring, (x, y), size) for ring in part] for part in area]
+        expected = sum(shell - sum(holes) for shell, *holes in pieces)
         assert cell.area == pytest.approx(expected, abs=1e-9)
         assert sum(signed_area(ring) for ring in cell.outline) == pytest.approx(expected, abs=1e-6)
         assert all(ring[0] == ring[-1] for ring in cell.outline)
@@ -121,7 +122,7 @@ def test_distance_join_finds_each_near_pair_once(spark, cell_size):
     points = [(i, chance.uniform(-50, 50), chance.uniform(-50, 50)) for i in range(300)] + [(300, 5.0, 9.0)]
     edges = [(i, *(chance.uniform(-50, 50) for _ in range(4))) for i in range(40)]
     edges += [(40, 0.0, 0.0, 0.0, 30.0), (41, 8.0, 13.0, 8.0, 13.0)]
-    near = Neighbourhood.around(spark.createDataFrame(edges, "e int, x1 double, y1 double, x2 double, y2 double"), 5.0, cell_size)
+    near = Neighbourhood.around(spark.createDataFrame(edges, ["e", "x1", "y1", "x2", "y2"]), 5.0, cell_size)
     found = rows_of(near.join(spark.createDataFrame(points, "p int, x double, y double")), "p", "e")
     assert found == [(p[0], e[0]) for p in points for e in edges if nearest_on_edge(p[1:], e[1:3], e[3:])[0] <= 5]
     assert {(300, 40), (300, 41)} <= set(found)

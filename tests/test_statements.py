@@ -4,19 +4,22 @@ import pytest
 
 from tests import compare, samples
 from wayline.cli import jobs
-from wayline.statements import has_statement, statement
+from wayline.statements import has_statement
 
 TABLE_JOBS = [name for name in jobs() if name != "timetable_import"]
 
 # Jobs that count, and so have rows even when there is nothing to count.
-ROWS_FROM_NOTHING = {"key_violations": 7, "slow_segment_count": 1, "delayed_bus_count": 1, "schedule_reports_refresh": 11}
+ROWS_FROM_NOTHING = {
+    "key_violations": 7,
+    "slow_segment_count": 1,
+    "delayed_bus_count": 1,
+    "schedule_reports_refresh": 11,
+}
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, TABLE_JOBS)))
 def test_job_returns_what_its_statement_says(spark, town, name):
-    expected = compare.connect(town).sql(statement(name)).to_arrow_table()
-    assert expected.num_rows > 0
-    compare.assert_same_rows(jobs()[name](spark, town).toArrow(), expected)
+    compare.assert_follows(jobs()[name](spark, town), name, town)
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)

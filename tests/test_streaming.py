@@ -14,7 +14,6 @@ from wayline.cli import jobs
 from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.store import Store
 from wayline.sources.tables import SCHEMAS
-from wayline.statements import statement
 from wayline.streaming import live, trips
 
 SOURCES = {
@@ -31,7 +30,9 @@ SOURCES = {
 
 
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
-def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(spark, tiny_town, tmp_path, monkeypatch, name, source):
+def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(
+    spark, tiny_town, tmp_path, monkeypatch, name, source
+):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     for table in SCHEMAS.keys() - {source}:
         land(folder, table, pq.read_table(f"{tiny_town}/{table}.parquet"))
@@ -54,8 +55,7 @@ def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(spark, t
             patch.setattr(PartitionedTable, "_write", write_and_stop)
             jobs()[name](spark, str(folder), output=output)
 
-    result = jobs()[name](spark, str(folder), output=output).toArrow()
-    compare.assert_same_rows(result, compare.connect(str(folder)).sql(statement(name)).to_arrow_table())
+    compare.assert_follows(jobs()[name](spark, str(folder), output=output), name, str(folder))
 
 
 def feed(job, spark, tmp_path, source, *batches):
@@ -83,7 +83,8 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
 
     batches = reports(-500, -300, 300), reports(0), reports(600, 900.5)
     results = feed(live.stream_vehicle_sessions, spark, tmp_path, "vehicle_positions", *batches)
-    assert [rows_of(result, "n_polls", "n_trips") for result in results] == [[(1, 1), (2, 1)], [(4, 2)], [(1, 1), (5, 2)]]
+    sessions = [rows_of(result, "n_polls", "n_trips") for result in results]
+    assert sessions == [[(1, 1), (2, 1)], [(4, 2)], [(1, 1), (5, 2)]]
 
 
 def test_a_second_vehicle_extends_a_trajectory_and_a_third_removes_it(spark, tmp_path):
