@@ -5,7 +5,9 @@ WITH pieces AS (
     FROM province_pieces WHERE inside),
 boxed AS (
     SELECT *, unnest(generate_series(ceil(least(ya, yb))::INT - 1, floor(greatest(ya, yb))::INT)) AS cell_y
-    FROM (SELECT *, unnest(generate_series(ceil(least(xa, xb))::INT - 1, floor(greatest(xa, xb))::INT)) AS cell_x FROM pieces)),
+    FROM (
+        SELECT *, unnest(generate_series(ceil(least(xa, xb))::INT - 1, floor(greatest(xa, xb))::INT)) AS cell_x
+        FROM pieces)),
 visits AS (
     SELECT * FROM boxed
     WHERE abs(list_sum(list_transform([[0, 0], [0, 1], [1, 0], [1, 1]],

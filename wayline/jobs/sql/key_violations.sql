@@ -7,6 +7,7 @@ WITH keyed(table_name, key, content) AS (
     UNION ALL SELECT 'position_polls', poll_id::VARCHAR, to_json(t) FROM position_polls t
     UNION ALL SELECT 'matcher_replies', trip_id, to_json(t) FROM matcher_replies t)
 SELECT table_name, sum(n)::BIGINT AS n_rows, coalesce(sum(n) FILTER (key IS NULL), 0)::BIGINT AS n_null_keys,
-    count(key) AS n_keys, count(key) FILTER (n > 1) AS n_repeated_keys, count(key) FILTER (kinds > 1) AS n_conflicting_keys
+    count(key) AS n_keys, count(key) FILTER (n > 1) AS n_repeated_keys,
+    count(key) FILTER (kinds > 1) AS n_conflicting_keys
 FROM (SELECT table_name, key, count(*) AS n, count(DISTINCT content) AS kinds FROM keyed GROUP BY ALL)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- The listed vertices of the usable features, as written.
 WITH texts AS (
-    SELECT *, regexp_extract(geom, '^SRID=(4326|5514);\s*([A-Za-z]+)\s*(\(.*\))\s*\z', ['srid', 'kind', 'body']) AS found,
+    SELECT *,
+        regexp_extract(geom, '^SRID=(4326|5514);\s*([A-Za-z]+)\s*(\(.*\))\s*\z', ['srid', 'kind', 'body']) AS found,
         upper(found['kind']) AS geometry_type,
         regexp_replace(found['body'], '[-+]?[0-9.]+(e[-+]?[0-9]+)?\s+[-+]?[0-9.]+(e[-+]?[0-9]+)?', 'p', 'gi') AS outline
     FROM map_layers),

@@ -9,7 +9,9 @@ drives(source, target, metres) USING KEY (source, target) AS (
         LEFT JOIN recurring.drives known ON known.source = d.source AND known.target = a.target
     WHERE d.metres + a.length_m < coalesce(known.metres, 2001) GROUP BY d.source, a.target),
 nearest AS (
-    SELECT * FROM (SELECT * FROM road_places QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY longitude, latitude) + 1e-6)
+    SELECT * FROM (
+        SELECT * FROM road_places
+        QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY longitude, latitude) + 1e-6)
     QUALIFY road_id = min(road_id) OVER (PARTITION BY longitude, latitude)),
 snapped AS (
     SELECT [vehicle_id, trip_id, route_id] AS track, *
@@ -28,5 +30,7 @@ legs AS (
     FROM snapped a JOIN snapped b ON a.track IS NOT DISTINCT FROM b.track AND b.point_no = a.point_no + 1)
 SELECT vehicle_id, trip_id, route_id, point_no, from_road_id, to_road_id, straight_m,
     min(total_m) FILTER (total_m <= 2000) AS road_m
-FROM (SELECT *, least(direct_m, leaving_m + metres + entering_m) AS total_m FROM legs LEFT JOIN drives USING (source, target))
+FROM (
+    SELECT *, least(direct_m, leaving_m + metres + entering_m) AS total_m
+    FROM legs LEFT JOIN drives USING (source, target))
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- The fraction of its request's line, in flat degrees, for every matched place and every vertex.
 WITH steps AS (
-    SELECT request_id, vertex_no, longitude AS x1, latitude AS y1, lead(longitude) OVER w AS x2, lead(latitude) OVER w AS y2,
+    SELECT request_id, vertex_no, longitude AS x1, latitude AS y1,
+        lead(longitude) OVER w AS x2, lead(latitude) OVER w AS y2,
         sqrt(pow(x2 - x1, 2) + pow(y2 - y1, 2)) AS step
     FROM matched_shapes WINDOW w AS (PARTITION BY request_id ORDER BY vertex_no) QUALIFY x2 IS NOT NULL),
 edges AS (

@@ -1,7 +1,8 @@
 -- The `edges` (x1, y1, x2, y2) cut wherever they meet the `borders` of an area, each piece marked as inside or not.
 SELECT * FROM (
     WITH boxes AS (
-        SELECT feature_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM borders GROUP BY ALL),
+        SELECT feature_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+        FROM borders GROUP BY ALL),
     near AS (
         SELECT DISTINCT x1, y1, x2, y2, feature_id
         FROM edges JOIN boxes ON least(x1, x2) <= east AND greatest(x1, x2) >= west

@@ -8,7 +8,9 @@ places AS (
     SELECT paths.*, fraction, x, y
     FROM paths JOIN shape_vertices USING (shape_id) WHERE fraction > perc1 AND fraction < perc2),
 steps AS (
-    SELECT *, row_number() OVER w::INT AS point_sequence, coalesce(lag(x) OVER w, x) AS x0, coalesce(lag(y) OVER w, y) AS y0
+    SELECT *, row_number() OVER w::INT AS point_sequence,
+        coalesce(lag(x) OVER w, x) AS x0, coalesce(lag(y) OVER w, y) AS y0
     FROM places WINDOW w AS (PARTITION BY shape_id, perc1, perc2 ORDER BY fraction))
-SELECT *, sum(sqrt(pow(x - x0, 2) + pow(y - y0, 2))) OVER (PARTITION BY shape_id, perc1, perc2 ORDER BY fraction) AS along_m
+SELECT *,
+    sum(sqrt(pow(x - x0, 2) + pow(y - y0, 2))) OVER (PARTITION BY shape_id, perc1, perc2 ORDER BY fraction) AS along_m
 FROM steps

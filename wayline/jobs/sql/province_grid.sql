@@ -17,7 +17,8 @@ strips AS (
     FROM cells JOIN signed ON least(y1, y2) <= 1000 * cell_y + 1000 AND greatest(y1, y2) >= 1000 * cell_y),
 widths AS (
     SELECT *, least(greatest(xa, 0), 1000) AS ca, least(greatest(xb, 0), 1000) AS cb,
-        if(ca = cb, ca, ((cb * cb - ca * ca) / 2 + 1000 * (greatest(xb, 1000) - greatest(xa, 1000))) / (xb - xa)) AS width
+        if(ca = cb, ca, ((cb * cb - ca * ca) / 2 + 1000 * (greatest(xb, 1000) - greatest(xa, 1000))) / (xb - xa))
+            AS width
     FROM strips)
 SELECT cell_x, cell_y,
     coalesce(bool_or(least(xa, xb) <= 1000 AND greatest(xa, xb) >= 0) OR sum(sense * width * (yb - ya)) > 1, false)

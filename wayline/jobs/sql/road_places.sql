@@ -4,11 +4,13 @@ WITH edges AS (
         vertex_no = max(vertex_no) OVER (PARTITION BY feature_id) AS is_last
     FROM layer_edges WHERE layer = 'road'),
 strips AS (
-    SELECT *, unnest(generate_series(floor(least(x1, x2) / 100)::INT - 1, floor(greatest(x1, x2) / 100)::INT + 1)) AS strip
+    SELECT *,
+        unnest(generate_series(floor(least(x1, x2) / 100)::INT - 1, floor(greatest(x1, x2) / 100)::INT + 1)) AS strip
     FROM edges),
 pairs AS (
     SELECT longitude, latitude, x AS px, y AS py, strips.*
-    FROM recorded_places JOIN strips ON strip = floor(x / 100) AND y BETWEEN least(y1, y2) - 101 AND greatest(y1, y2) + 101)
+    FROM recorded_places JOIN strips
+        ON strip = floor(x / 100) AND y BETWEEN least(y1, y2) - 101 AND greatest(y1, y2) + 101)
 SELECT longitude, latitude, feature_id AS road_id, least_m AS distance_m, before_m + share * edge_m AS along_m,
     x1 + share * (x2 - x1) AS x, y1 + share * (y2 - y1) AS y,
     vertex_no = 1 AND share = 0 AS at_first, is_last AND share = 1 AS at_last

@@ -1,7 +1,8 @@
 -- The rows of `places` (longitude, latitude) with plane x and y, as in EPSG Guidance Note 7-2.
 SELECT unnest(place), -r * sin(theta) AS x, -r * cos(theta) AS y
 FROM (
-    SELECT place, n * asin(cos(u) * sin(v) / cos(t)) AS theta, r0 * pow(tan(pi() / 4 + p / 2) / tan(t / 2 + pi() / 4), n) AS r
+    SELECT place, n * asin(cos(u) * sin(v) / cos(t)) AS theta,
+        r0 * pow(tan(pi() / 4 + p / 2) / tan(t / 2 + pi() / 4), n) AS r
     FROM (
         SELECT *, asin(cos(axis) * sin(u) + sin(axis) * cos(u) * cos(v)) AS t
         FROM (

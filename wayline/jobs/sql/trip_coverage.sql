@@ -6,6 +6,7 @@ SELECT route_id, service_date, count(*) AS n_scheduled, count(*) FILTER (seen) A
 FROM (
     SELECT *, EXISTS (
         SELECT 1 FROM vehicle_positions p
-        WHERE p.trip_id = runs.trip_id AND epoch_us(fetch_time) BETWEEN first_us - 3600000000 AND last_us + 3600000000) AS seen
+        WHERE p.trip_id = runs.trip_id
+            AND epoch_us(fetch_time) BETWEEN first_us - 3600000000 AND last_us + 3600000000) AS seen
     FROM runs)
 GROUP BY route_id, service_date
