@@ -1,4 +1,5 @@
 import datetime
+import os
 
 import pytest
 
@@ -100,11 +101,12 @@ def test_rebuilding_a_date_without_service_empties_only_that_date(spark, corner,
 
 
 def test_refreshed_reports_can_be_queried_by_name(spark, tiny_town, tmp_path):
-    build, output = str(tmp_path / "build"), str(tmp_path / "reports")
+    build, output = str(tmp_path / "build"), os.path.relpath(tmp_path / "reports")
     first = rows_of(reports.schedule_reports_refresh(spark, tiny_town, output=output))
     schedule.schedule_trips_build(spark, tiny_town, output=build)
     assert rows_of(reports.schedule_reports_refresh(spark, tiny_town, build=build, output=output)) == first
     for name, _ in first:
+        assert (tmp_path / "reports" / f"{name}.parquet").is_dir()
         stored = spark.sql(f"SELECT * FROM {name}")
         compare.assert_follows(stored.drop("path", "line", "outline", "outside"), name, tiny_town)
 

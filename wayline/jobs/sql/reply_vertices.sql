@@ -9,7 +9,8 @@ moves AS (
     SELECT request_id, k, if(folded % 2 = 1, -(folded + 1) // 2, folded // 2) AS move
     FROM (
         SELECT *,
-            list_sum(list_transform(range(len(number)), lambda i: ((ascii(number[i + 1]) - 63) % 32)::BIGINT << (5 * i)))
+            list_sum(list_transform(range(len(number)), lambda i:
+                ((ascii(number[i + 1]) - 63) % 32)::BIGINT << (5 * i)))
             AS folded
         FROM numbers))
 SELECT request_id, (k // 2)::INT AS vertex_no, sum(move) FILTER (k % 2 = 0) OVER w / 1e6 AS longitude,

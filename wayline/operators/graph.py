@@ -17,7 +17,7 @@ from wayline.operators.grid import CELL, edge_cells, point_cells, point_edges
 from wayline.session import parallelism
 from wayline.sources.scratch import stage
 
-_COMPONENT_TILE_M = 16_000.0
+_COMPONENT_TILE_M = 4000.0
 _TILES_MERGED = 16
 
 

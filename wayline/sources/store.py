@@ -46,7 +46,9 @@ class Store:
     def register(self, name: str, frame: DataFrame, database: str | None = None) -> DataFrame:
         """Like `write`, and enter the table in the catalog, so that SQL finds it by name."""
         table = f"{database}.{name}" if database else name
-        frame.write.saveAsTable(table, format="parquet", mode="overwrite", path=self.table_path(name))
+        # The catalog would take a relative path to lie in the warehouse.
+        path = files.absolute(self.spark, self.table_path(name))
+        frame.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return self.spark.table(table)
 
     def partitioned(
