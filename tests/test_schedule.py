@@ -6,8 +6,9 @@ import pytest
 from tests import compare
 from tests.samples import DAILY, data_folder, frame, report, rows_of, shape, stop
 from wayline.cli import jobs
-from wayline.jobs import reports, schedule
+from wayline.jobs import inputs, reports, schedule
 from wayline.plans import timetable
+from wayline.sources.tables import Tables
 
 
 def calls(trip_id, *visits, first=1):
@@ -49,6 +50,13 @@ def test_odd_trips_follow_the_statements(spark, corner, name):
     compare.assert_follows(jobs()[name](spark, corner), name, corner)
 
 
+def test_salting_busy_patterns_changes_no_result(spark, tiny_town, monkeypatch):
+    monkeypatch.setattr("wayline.plans.schedule.TRIPS_PER_PATTERN", 3)
+    plan = inputs.schedule(Tables(spark, tiny_town))
+    assert plan.trips.groupBy("pattern_id").count().agg({"count": "max"}).first()[0] <= 9
+    compare.assert_follows(plan.points(), "trip_points", tiny_town)
+
+
 def test_only_the_stop_numbered_one_is_pinned_to_the_start(spark, corner):
     first = schedule.trip_stops(spark, corner).where("stop_id = 'A' AND trip_id IN ('plain', 'late start', 'no line')")
     assert rows_of(first, "trip_id", "round(perc, 3)") == [("late start", 0.02), ("no line", None), ("plain", 0)]

@@ -22,7 +22,7 @@ def nearest_share_sql(px: str, py: str, dx: str, dy: str) -> str:
 
 def length_sql(line: str) -> str:
     """The length of a line; 0 for a single point."""
-    steps = pairs_sql(line, distance_sql(f"{line}[i].x", f"{line}[i].y", "b.x", "b.y"))
+    steps = pairs_sql(line, f"hypot(b.x - {line}[i].x, b.y - {line}[i].y)")
     return f"aggregate({steps}, 0D, (total, step) -> total + step)"
 
 
@@ -39,7 +39,10 @@ def sub_line_sql(line: str, start: str, end: str, fields: tuple[str, ...] = ("x"
     """
 
     def vertex(position: str) -> str:
-        return f"array(struct({', '.join(f'{value_at_sql(line, position, name)} AS {name}' for name in fields)}))"
+        tail, head = f"{line}[int({position})]", f"{line}[int(ceil({position}))]"
+        edge = f"struct({tail} AS tail, {head} AS head, {position} - int({position}) AS share)"
+        blend = ", ".join(f"_e.tail.{name} + _e.share * (_e.head.{name} - _e.tail.{name}) AS {name}" for name in fields)
+        return f"transform(array({edge}), _e -> struct({blend}))"
 
     between = f"slice({line}, int({start}) + 2, int(ceil({end})) - int({start}) - 1)"
     return f"if({start} >= {end}, {vertex(start)}, concat({vertex(start)}, {between}, {vertex(end)}))"

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.clock import date_literal
-from wayline.plans import delays, observed, replies, timetable, tracks
+from wayline.plans import delays, observed, polls, replies, timetable, tracks
 from wayline.plans.schedule import Schedule
 from wayline.sources.tables import Tables
 
 
 def trip_calls(tables: Tables, date: str | None = None, among: DataFrame | None = None) -> DataFrame:
     """The trips with their calls: all, or those that run on a date and whose `trip_id` is `among` other rows."""
-    trips, stop_times = tables["trips"], tables.spread("stop_times", "trip_id")
+    trips, stop_times = tables["trips"], tables["stop_times"]
     if date:
         trips = trips.join(service_dates(tables, date), "service_id", "semi")
     if among is not None:
-        stop_times = tables["stop_times"].join(among.select("trip_id"), "trip_id", "semi")
+        stop_times = stop_times.join(among.select("trip_id"), "trip_id", "semi")
     return timetable.trip_calls(trips, stop_times)
 
 
@@ -33,6 +33,10 @@ def scheduled_trips(tables: Tables, date: str) -> DataFrame:
     return plan.trajectories(service_dates(tables, date))
 
 
+def parsed_polls(tables: Tables) -> DataFrame:
+    return polls.parsed(tables.spread("position_polls"))
+
+
 def kept_points(tables: Tables) -> DataFrame:
     """The recorded points that survive the jump filter."""
     return tracks.kept_points(tracks.screened(tables["vehicle_positions"]))

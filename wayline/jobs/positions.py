@@ -19,18 +19,18 @@ from wayline.sources.tables import Tables
 
 def poll_positions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten the position service's JSON answers into one row per vehicle, and log the polls that went wrong."""
-    store, parsed = Store(spark, output), stage(polls.parsed(Tables(spark, data_dir)["position_polls"]))
+    store, parsed = Store(spark, output), stage(inputs.parsed_polls(Tables(spark, data_dir)))
     problems, figures = counted(
         polls.log(parsed).where("problem IS NOT NULL"), failed="count_if(NOT good)", cut_short="count_if(good)"
     )
     store.write("poll_problems", problems)
     store.report("poll_positions", **figures.get)
-    return polls.positions(parsed)
+    return polls.positions(parsed.dropDuplicates(["poll_id"]))
 
 
 def capture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report polls, failures, and original and unique records for each run of the recorder."""
-    parsed = stage(polls.parsed(Tables(spark, data_dir)["position_polls"]))
+    parsed = stage(inputs.parsed_polls(Tables(spark, data_dir)))
     return polls.capture_counts(polls.log(parsed), polls.unique_per_capture(polls.positions(parsed)))
 
 
@@ -64,7 +64,7 @@ def positions_time_ordered(spark: SparkSession, data_dir: str, *, output: str |
 
 def position_markers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the valid positions as GeoJSON points, coloured by trip and labelled, to inspect a capture on a map."""
-    markers = positions.map_markers(Tables(spark, data_dir).spread("vehicle_positions"))
+    markers = positions.map_markers(Tables(spark, data_dir)["vehicle_positions"])
     properties = markers.drop("longitude", "latitude").columns
     geojson.write_points(markers, properties, Store(spark, output).path("position_markers.geojsonl"))
     return markers
@@ -90,7 +90,7 @@ def positions_archive_merge(
     tables = Tables(spark, data_dir)
     sources = {
         "positions": positions.archive_load(tables["vehicle_positions"], "positions"),
-        "polls": positions.archive_load(polls.positions(polls.parsed(tables["position_polls"])), "polls"),
+        "polls": positions.archive_load(polls.positions(inputs.parsed_polls(tables)), "polls"),
         "feed": positions.archive_load(polls.feed_positions(tables["feed_entities"]), "feed", "position_time"),
     }
     archive = Store(spark, output).partitioned("positions_archive", sources["positions"].schema, "position_date")

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,15 @@ def in_global_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_row_numbers(stored: DataFrame) -> DataFrame:
-    """Number the rows of a Parquet folder from 1, in the order of its file names. Only per-file counts are shuffled."""
+    """Number the rows of a Parquet folder from 1, in the order of its file names.
+
+    No row is shuffled. One count per file is collected, and comes back as that file's offset.
+    """
     rows = stored.selectExpr("_metadata.file_name AS _file", "_metadata.row_index AS _index", "*")
-    offsets = rows.groupBy("_file").count().selectExpr("_file", "sum(count) OVER (ORDER BY _file) - count AS _before")
-    return rows.join(stage(offsets), "_file").selectExpr("_before + _index + 1 AS row_no", *stored.columns)
+    files = rows.groupBy("_file").count().toArrow().sort_by("_file")
+    before = pc.subtract(pc.cumulative_sum(files["count"]), files["count"])
+    offsets = stored.sparkSession.createDataFrame(pa.table({"_file": files["_file"], "_before": before}))
+    return rows.join(offsets, "_file").selectExpr("_before + _index + 1 AS row_no", *stored.columns)
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:

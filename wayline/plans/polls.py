@@ -17,7 +17,7 @@ _POLL = ["poll_id", "capture_id", "fetch_time"]
 
 
 def parsed(polls: DataFrame) -> DataFrame:
-    """Each poll once, with whether it is `good`, its readable `features` and its `problem`, if any.
+    """Each delivery of a poll, with whether it is `good`, its readable `features` and its `problem`, if any.
 
     A feature without two numeric coordinates or without properties ends its poll; those before it stay.
     """
@@ -27,7 +27,7 @@ def parsed(polls: DataFrame) -> DataFrame:
         f.properties.gtfs_trip_id AS trip_id, f.properties.vehicle_id, f.properties IS NULL AS bare)"""
     faulty = "filter(listed, f -> f.bare OR f.longitude IS NULL OR f.latitude IS NULL)"
     read = let(
-        polls.distinct(),
+        polls,
         body=F.when(F.expr(f"status_code < {FIRST_ERROR_STATUS}"), json_object("payload", PAYLOAD_SCHEMA)),
     ).drop("payload")
     read = let(
@@ -51,7 +51,7 @@ def positions(parsed_polls: DataFrame) -> DataFrame:
 
 def log(parsed_polls: DataFrame) -> DataFrame:
     """One row per poll with what became of it."""
-    return parsed_polls.selectExpr(*_POLL, "good", "problem", "size(features) AS n_records")
+    return parsed_polls.selectExpr(*_POLL, "good", "problem", "size(features) AS n_records").distinct()
 
 
 def capture_counts(poll_log: DataFrame, unique_positions: DataFrame) -> DataFrame:

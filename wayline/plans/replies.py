@@ -95,8 +95,9 @@ def summary(requests: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT vehicle_id) AS n_vehicles"),
         F.expr("sum(size(points)) AS n_points"),
     )
-    # The window sees one row for each of the five outcomes.
-    return counts.withColumn("track_share", F.expr("n_tracks / sum(n_tracks) OVER ()"))
+    totalled = counts.selectExpr("collect_list(struct(*)) AS outcomes", "sum(n_tracks) AS total")
+    shares = totalled.selectExpr("inline(outcomes)", "total").withColumn("track_share", F.expr("n_tracks / total"))
+    return shares.drop("total")
 
 
 def error_message_sql(outcome: str, status: str = "NULL") -> str:

@@ -19,6 +19,8 @@ from wayline.plans import shapes, timetable
 from wayline.session import parallelism, together
 from wayline.sources.scratch import stage
 
+TRIPS_PER_PATTERN = 1000
+
 _TRIP = ["route_id", "service_id", "shape_id"]
 
 # Per pair of successive stops, whether the line cannot be cut between them.
@@ -43,7 +45,7 @@ class Schedule:
         pattern_id = fingerprint_sql("shape_id IS NULL, shape_id, calls.stop_sequence, calls.stop_id")
         trips, places, lines = together(
             trip_calls.sparkSession,
-            lambda: stage(trip_calls.withColumn("pattern_id", F.expr(pattern_id))),
+            lambda: _salt_busy_patterns(stage(trip_calls.withColumn("pattern_id", F.expr(pattern_id)))),
             lambda: stage(timetable.placed_stops(stops).drop("stop_name")),
             lambda: stage(shapes.lines(shape_points).drop("degrees")),
         )
@@ -168,6 +170,19 @@ class Schedule:
         return let(self.patterns.where("size(paths) > 0"), points=points)
 
 
+def _salt_busy_patterns(trips: DataFrame) -> DataFrame:
+    """Deal the trips of a very busy pattern out to several copies of it.
+
+    A trip is a small row that unfolds into many, so adaptive execution, which goes by bytes, would split it too late.
+    """
+    busy = trips.groupBy("pattern_id").count().where(f"count > {TRIPS_PER_PATTERN}")
+    if busy.isEmpty():
+        return trips
+    salt = f"coalesce(pmod(xxhash64(trip_id), ceil(count / {TRIPS_PER_PATTERN})), 0)"
+    salted = F.expr(f"concat(pattern_id, unhex(hex({salt})))")
+    return trips.join(stage(busy), "pattern_id", "left").withColumn("pattern_id", salted).drop("count")
+
+
 def _place_stops(trips: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
     """Per pattern, its `line` and its `stops` with their `position` and fraction `perc` on it."""
     distinct = trips.selectExpr("pattern_id", "shape_id", "calls.stop_sequence AS numbers", "calls.stop_id AS ids")

@@ -14,6 +14,7 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Rows here are whole trips and lines, so a small partition can still be a lot of work.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Jobs share most of their plans, and one job alone generates more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "5000",

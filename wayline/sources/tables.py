@@ -55,13 +55,12 @@ class Tables:
         """The named table, or Parquet files of the same schema at another path."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(path or f"{self.folder}/{name}.parquet")
 
-    def spread(self, name: str, *keys: str) -> DataFrame:
-        """The table for work that is heavy per row. One too small to give every core a split is dealt out among them,
-        by `keys` if it will be grouped by these anyway. A large table is left as it is."""
+    def spread(self, name: str) -> DataFrame:
+        """The table for heavy work per row: dealt out among the cores if it is too small to give each a split."""
         tasks = parallelism(self.spark)
         n_files, n_bytes = files.size(self.spark, f"{self.folder}/{name}.parquet")
         small = 2 * n_files <= tasks and n_bytes <= tasks * _SMALL_BYTES_PER_TASK
-        return self[name].repartition(tasks, *keys) if small else self[name]
+        return self[name].repartition(tasks) if small else self[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that have landed in it and those still to come.
