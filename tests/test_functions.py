@@ -98,9 +98,11 @@ def test_locating_agrees_with_trying_every_edge(spark):
 
 
 def test_locating_without_a_line_or_a_place_gives_null(spark):
-    rows = [(None, [(1.0, 1.0)]), ([], [(1.0, 1.0)]), ([(0.0, 0.0)], [(None, None), (3.0, 4.0)]), ([(0.0, 0.0)], [])]
+    origin, nowhere = (0.0, 0.0), (None, None)
+    rows = [(line, [origin]) for line in (None, [], [origin, nowhere])]
+    rows += [([origin], [nowhere, (3.0, 4.0)]), ([origin], [])]
     found = evaluate(spark, locate("line", "points"), f"line {LINE}, points {LINE}", rows)
-    assert found == [[None], [None], [None, (0, 0, 5)], []]
+    assert found == [[None], [None], [None], [None, (0, 0, 5)], []]
 
 
 def shared_points(a, b, c, d):

@@ -1,9 +1,10 @@
 import json
+import shutil
 
 import pytest
 
 from tests import compare
-from tests.samples import DAILY, data_folder, reply, report, rows_of, shape, stop
+from tests.samples import DAILY, data_folder, land, reply, report, rows_of, shape, stop
 from wayline.cli import jobs
 from wayline.jobs import delays, observed, replies
 from wayline.sources.store import Store
@@ -110,6 +111,31 @@ def test_a_failed_build_leaves_the_earlier_tables(spark, street, tmp_path, monke
     compare.assert_follows(delays.speed_diffs(spark, street, build=output), "speed_diffs", street)
 
 
+def test_trajectories_are_built_from_another_tools_files(spark, street, tmp_path):
+    (tmp_path / "matched_positions.csv").write_text(
+        "vehicle_id,trip_id,route_id,latitude,longitude,startdate,timestamp\n"
+        "v,t,1,50.0,14.0,2025-07-11,2025-07-11T06:00:00.5\n"
+        "v,t,1,50.001,14.001,2025-07-11,2025-07-11 06:00:20.5\n"
+    )
+    (tmp_path / "matched_shapes.csv").write_text(
+        'vehicle_id,trip_id,route_id,geometry\nv,t,1,"SRID=4326;LINESTRING (14 50, 14.001 50, 14.001 50.001)"\n'
+    )
+    instants = observed.realtime_trips_build(spark, street, matched=str(tmp_path))
+    assert rows_of(instants, "t_s", "longitude") == [(28800.5, 14), (28810.5, 14.001), (28820.5, 14.001)]
+
+
+def test_absurd_coordinates_in_one_reply_spoil_no_other(spark, street, tmp_path):
+    folder = shutil.copytree(street, tmp_path / "in")
+    *request, _ = reply(200, ("bus-9", "plain", "9"), EAST, drive(0, 25, 900, 2900))
+    # A deliberately corrupted reply: an overlong number in the line, and places that are not on the globe.
+    body = '{"matchings": [{"geometry": "??%s??"}], "tracepoints": [%s]}'
+    places = ", ".join(f'{{"location": [{number}, 50]}}' for number in ("0", "1e300", "1e999"))
+    land(folder, "matcher_replies", [(*request, body % ("~" * 30, places))])
+    for job in (delays.stop_delays, observed.simplified_trajectories):
+        others = [row for row in rows_of(job(spark, str(folder))) if row[1] != "9"]
+        assert others == rows_of(job(spark, street))
+
+
 def test_the_error_file_exists_only_if_something_failed(spark, street, tmp_path):
     flawless = data_folder(tmp_path / "in", matcher_replies=[reply(1, ("v", "t", "1"), EAST, drive(0, 25, 900))])
     errors = tmp_path / "matching_errors.geojsonl"

@@ -21,7 +21,7 @@ def locate(line: Column | str, points: Column | str, tie: float = TIE_M) -> Colu
 
     Both arguments are arrays of structs that begin with two flat coordinates. Among edges equally near
     within `tie`, the earliest wins. A line of no length gives fraction 0. Points without coordinates, and
-    all points of a null or empty line, give null.
+    all points of a line that is empty or lacks any, give null.
     """
 
     @F.arrow_udf(_PLACES)
@@ -35,6 +35,7 @@ def locate(line: Column | str, points: Column | str, tie: float = TIE_M) -> Colu
         row = ragged.owners(point_at)
         first, last = line_at[row], line_at[row + 1] - 1
         missing = ~np.isfinite(point) | (last < first)
+        missing |= np.isin(row, ragged.owners(line_at)[~np.isfinite(vertex + along)])
         wanted = np.flatnonzero(~missing)
         found = np.zeros((len(_FIELDS), len(point)))
         for begin in range(0, len(wanted), _POINTS_AT_ONCE):

@@ -52,7 +52,7 @@ def _shortcuts(place: np.ndarray, t: np.ndarray, after_last: np.ndarray, toleran
         velocity = (place[start + span] - place[start]) / seconds
         sides = np.stack([velocity.real, velocity.imag])
 
-        likely = ((low <= sides) & (sides <= high)).all(axis=0)
+        likely = ~((sides < low) | (sides > high)).any(axis=0)
         origin = start[likely, None]
         skipped = origin + np.arange(1, span)
         error = np.abs(place[origin] + velocity[likely, None] * (t[skipped] - t[origin]) - place[skipped])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wayline.functions.arrays import count_leading_sql, pairs_sql, pick_sql
 from wayline.functions.clock import DAY_S, instant_of, seconds_into, whole_microseconds_sql
 from wayline.functions.locate import locate
-from wayline.functions.projection import to_plane_if_valid
+from wayline.functions.projection import to_plane
 from wayline.functions.simplicity import is_simple
 from wayline.functions.thinning import fewest_instants
 from wayline.operators.frames import let
@@ -120,7 +120,7 @@ def on_service_days(points: DataFrame, trip_calls: DataFrame) -> DataFrame:
 def judged_trips(points: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """`valid_points` merged per trip, route and date: the `trajectory` of timed points, or the `reason` why
     there is none. Where vehicles report at the same time, the lowest id wins. `sizes` is as for `ordered_runs`."""
-    placed = to_plane_if_valid(points).withColumnsRenamed({"longitude": "lon", "latitude": "lat"})
+    placed = to_plane(points).withColumnsRenamed({"longitude": "lon", "latitude": "lat"})
     runs = ordered_runs(placed, TRIP_DAY, ["t_s", "vehicle_id", "lon", "lat", "x", "y"], sizes)
     whole = _with_reason(_with_trajectory(runs.whole)).selectExpr(
         *TRIP_DAY,

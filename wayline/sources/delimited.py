@@ -1,16 +1,31 @@
 """CSV with a header that reads back unchanged: quotes, outer spaces, line breaks, and null apart from empty text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-_FORMAT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_FORMAT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    frame.write.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_FORMAT)
+    frame.write.options(**_FORMAT).csv(
+        path,
+        mode="overwrite",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
-    """Read with a declared schema. Allowing `line_breaks` in values means that each file is read by one task."""
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+    """The declared columns, found by the header: they may come in any order or among others, and absent ones are null.
+
+    Times without an offset are UTC. Allowing `line_breaks` in values means that each file is read by one task.
+    """
+    declared, first_line = StructType.fromDDL(schema), spark.read.text(path).first()
+    header = [name.strip('\ufeff" ') for name in first_line.value.split(",")] if first_line else declared.names
+    layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
     # With a null marker that no text contains, only an unquoted empty field is null.
-    return spark.read.csv(path, schema=schema, multiLine=line_breaks, nullValue="\uffff", **_FORMAT)
+    rows = spark.read.options(**_FORMAT).csv(path, StructType(layout), multiLine=line_breaks, nullValue="\uffff")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
+    return rows.withColumns(absent).select(declared.names)

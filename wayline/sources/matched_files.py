@@ -34,7 +34,9 @@ class MatchedFiles:
         write_csv(points, self.store.path(POSITIONS))
 
     def read_positions(self) -> DataFrame:
-        return read_csv(self.store.spark, self.store.path(POSITIONS), _POSITION_SCHEMA)
+        """The positions. Files from other tools may call the time `timestamp`."""
+        rows = self._read_csv(POSITIONS, f"{_POSITION_SCHEMA}, timestamp timestamp")
+        return rows.withColumn("fetch_time", F.coalesce("fetch_time", "timestamp")).drop("timestamp")
 
     def write_shapes(self, lines: DataFrame) -> None:
         """All columns, with `line` as the last, in well-known text."""
@@ -42,8 +44,7 @@ class MatchedFiles:
         write_csv(as_text, self.store.path(SHAPES))
 
     def read_shapes(self) -> DataFrame:
-        rows = read_csv(self.store.spark, self.store.path(SHAPES), _SHAPE_SCHEMA)
-        parsed = rows.withColumn("geometry", wkt.parse("geometry"))
+        parsed = self._read_csv(SHAPES, _SHAPE_SCHEMA).withColumn("geometry", wkt.parse("geometry"))
         line = F.expr("transform(geometry.parts[0][0], v -> struct(v.x AS lon, v.y AS lat))")
         return parsed.withColumn("line", line).drop("geometry")
 
@@ -60,6 +61,11 @@ class MatchedFiles:
         if files.exists(self.store.spark, path) or not points.isEmpty():
             write_error_file(points, path)
 
+    def _read_csv(self, name: str, schema: str) -> DataFrame:
+        """In files without request ids, each vehicle, trip and route is one request."""
+        request = "coalesce(request_id, xxhash64(to_json(struct(vehicle_id, trip_id, route_id))))"
+        return read_csv(self.store.spark, self.store.path(name), schema).withColumn("request_id", F.expr(request))
+
 
 def write_error_file(points: DataFrame, path: str) -> None:
     """Failed points with their ids and errors as properties."""

@@ -1,8 +1,7 @@
 """A timetable as GTFS text files. Each `<name>.txt` may be one file or a folder of parts with equal headers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from wayline.operators.frames import no_rows
 from wayline.session import together
@@ -29,10 +28,10 @@ _SPLITTABLE = ("stop_times", "shapes")
 def read_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The files of `FILE_SCHEMAS` with their declared types; all other files and columns are ignored.
 
-    Columns may come in any order. An absent column is null and an absent file is empty, but it is an error if a
-    file that is there depends on it.
+    An absent file is empty, but it is an error if a file that is there depends on it.
     """
-    present = [name for name in FILE_SCHEMAS if f"{name}.txt" in files.names(spark, folder)]
+    listing = files.names(spark, folder)
+    present = [name for name in FILE_SCHEMAS if f"{name}.txt" in listing]
     if not present:
         raise FileNotFoundError(f"{folder} holds no timetable files")
     for name in present:
@@ -41,20 +40,11 @@ def read_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
                 raise FileNotFoundError(f"{name}.txt depends on {' or '.join(f'{other}.txt' for other in group)}")
 
     def read(name: str) -> DataFrame:
-        declared = StructType.fromDDL(FILE_SCHEMAS[name])
         if name not in present:
-            return no_rows(spark, declared)
-        return _read_file(spark, f"{folder}/{name}.txt", declared, name not in _SPLITTABLE)
+            return no_rows(spark, StructType.fromDDL(FILE_SCHEMAS[name]))
+        return read_csv(spark, f"{folder}/{name}.txt", FILE_SCHEMAS[name], line_breaks=name not in _SPLITTABLE)
 
     feed = dict(zip(FILE_SCHEMAS, together(spark, *(lambda name=name: read(name) for name in FILE_SCHEMAS))))
     if "shapes" not in present and not feed["trips"].where("shape_id != ''").isEmpty():
         raise FileNotFoundError("trips.txt depends on shapes.txt")
     return feed
-
-
-def _read_file(spark: SparkSession, path: str, declared: StructType, line_breaks: bool) -> DataFrame:
-    first_line = spark.read.text(path).first()
-    header = [name.strip('\ufeff" ') for name in first_line.value.split(",")] if first_line else declared.names
-    layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
-    return read_csv(spark, path, StructType(layout), line_breaks).withColumns(absent).select(declared.names)
