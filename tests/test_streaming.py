@@ -6,6 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tests import compare
 from tests.samples import after, data_folder, land, place, reply, report, rows_of
@@ -39,9 +40,9 @@ def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(
     rows = pq.read_table(f"{tiny_town}/{source}.parquet")
     order = random.Random(14).sample(range(len(rows)), len(rows))
 
-    land(folder, source, rows.slice(0, 0))
-    land(folder, source, rows.take(order[::2]))
-    jobs()[name](spark, str(folder), output=output, files_per_batch=1)
+    for delivery in (rows.slice(0, 0), rows.take(order[::2])):
+        land(folder, source, delivery)
+        jobs()[name](spark, str(folder), output=output)
 
     land(folder, source, rows.take(order[1::2] + order[::10]))
     if name != "feed_capture":
@@ -98,7 +99,7 @@ def test_a_second_vehicle_extends_a_trajectory_and_a_third_removes_it(spark, tmp
 
 
 def test_a_partition_lost_in_the_middle_of_a_merge_comes_back(spark, tmp_path, monkeypatch):
-    table = Store(spark, str(tmp_path)).partitioned("numbers", "id long, part long", "part")
+    table = Store(spark, str(tmp_path)).partitioned("numbers", StructType.fromDDL("id long, part long"), "part")
     table.merge(spark.range(4).selectExpr("id", "id % 2 AS part"), lambda rows: rows.distinct())
 
     def drop_and_stop(*_):

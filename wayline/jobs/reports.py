@@ -73,23 +73,23 @@ def routes_per_segment_histogram(
 def district_speeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Average the scheduled speed in each district for the four parts of the day."""
     tables = Tables(spark, data_dir)
-    plan, areas, outlines = together(
+    plan, by_district, outlines = together(
         spark,
         lambda: inputs.schedule(tables),
         lambda: Districts.of(tables["map_layers"]),
         lambda: stage(districts.outlines(tables["map_layers"])),
     )
-    means = areas.scheduled_speeds(plan.segments()).join(outlines, "district_id")
+    means = by_district.scheduled_speeds(plan.segments()).join(outlines, "district_id")
     return Store(spark, output).write("district_speeds", means).drop("outline")
 
 
 def route_district_km(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
     """Total each route's scheduled vehicle kilometres in each district for a day."""
     tables = Tables(spark, data_dir)
-    areas, trips = together(
+    by_district, trips = together(
         spark, lambda: Districts.of(tables["map_layers"]), lambda: inputs.scheduled_trips(tables, date)
     )
-    return areas.vehicle_km(trips)
+    return by_district.vehicle_km(trips)
 
 
 def mall_trip_intervals(
@@ -166,10 +166,11 @@ def schedule_reports_refresh(
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
     layers, routes = tables["map_layers"], tables["routes"]
-    (segments, trajectories), areas, area, cells = together(
+    (segments, trajectories), by_district, outlines, area, cells = together(
         spark,
         lambda: _stored_build(Store(spark, build), date) if build else _fresh_build(tables, date, store),
         lambda: Districts.of(layers),
+        lambda: stage(districts.outlines(layers)),
         lambda: province.area(layers),
         lambda: stage(province.grid(layers)),
     )
@@ -184,7 +185,7 @@ def schedule_reports_refresh(
         "mall_trip_intervals": lambda: malls.nearby_trips(trajectories, layers, NEAR_MALL_M),
         "schedule_speeds": lambda: speeds.route_speeds(segments),
         "fast_bus_segments": lambda: speeds.fast_buses(segments, routes, FAST_KMH),
-        "district_speeds": lambda: areas.scheduled_speeds(segments).join(districts.outlines(layers), "district_id"),
+        "district_speeds": lambda: by_district.scheduled_speeds(segments).join(outlines, "district_id"),
     }
 
     def refresh(name: str) -> DataFrame:

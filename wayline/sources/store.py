@@ -51,12 +51,9 @@ class Store:
         frame.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return self.spark.table(table)
 
-    def partitioned(
-        self, name: str, schema: StructType | str, column: str, clustered: bool = False
-    ) -> PartitionedTable:
+    def partitioned(self, name: str, schema: StructType, column: str, clustered: bool = False) -> PartitionedTable:
         """A table that is updated in place rather than replaced."""
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return PartitionedTable(self.spark, self.table_path(name), declared, column, clustered)
+        return PartitionedTable(self.spark, self.table_path(name), schema, column, clustered)
 
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if an earlier run finished writing it; otherwise build and store it."""

@@ -62,13 +62,10 @@ class Tables:
         small = 2 * n_files <= tasks and n_bytes <= tasks * _SMALL_BYTES_PER_TASK
         return self[name].repartition(tasks) if small else self[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that have landed in it and those still to come.
         A backlog is taken in batches of bounded size, so that progress is saved on the way."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", parallelism(self.spark) * _BATCH_BYTES_PER_TASK)
+        batch_bytes = parallelism(self.spark) * _BATCH_BYTES_PER_TASK
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file source takes a folder or a pattern; the pattern also covers a table that is a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -5,50 +5,62 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.functions.clock import utc_date
 from wayline.plans import polls
 from wayline.session import together
-from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
-from wayline.streaming.runner import for_each_batch, run
+from wayline.streaming.runner import Batch, LiveTable, run
 
 LONGEST_UNSAVED_S = 300
 
-_CAPTURED = """capture_id bigint, vehicle_id string, trip_id string, route_id string, longitude double, latitude double,
-    fetch_time timestamp"""
-_POLL_LOG = """poll_id bigint, capture_id bigint, fetch_time timestamp, good boolean, problem string, n_records int,
-    fetch_date date"""
+CAPTURED_POSITIONS = LiveTable(
+    "captured_positions",
+    """capture_id bigint, vehicle_id string, trip_id string, route_id string, longitude double, latitude double,
+    fetch_time timestamp""",
+    "capture_id",
+    clustered=True,
+)
+POLL_LOG = LiveTable(
+    "poll_log",
+    "poll_id bigint, capture_id bigint, fetch_time timestamp, good boolean, problem string, n_records int, date date",
+    "date",
+)
 
 
 def position_capture(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    every_s: int | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every_s: int | None = None
 ) -> DataFrame:
     """Record polled positions, each once per capture at its earliest time, in one Parquet folder per capture.
 
     Every poll is entered in `poll_log`, the failed and unreadable ones with their problem. Neither table changes if
     polls come late or twice.
     """
-    store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls", files_per_batch)
-    for_each_batch(stream, _capture, store, "position_capture", every_s)
-    captured, log = _captured(store).read(), _poll_log(store).read()
+    store = Store(spark, output)
+    captured = CAPTURED_POSITIONS.follow(Tables(spark, data_dir).stream("position_polls"), _capture, store, every_s)
+    log = POLL_LOG.open(store).read()
     totals = log.selectExpr("count(problem) AS problem_polls", "coalesce(sum(n_records), 0) AS original_records")
     polled, unique = together(spark, totals.first, captured.count)
     store.report("position_capture", **polled.asDict(), unique_records=unique)
     return captured
 
 
+def _capture(batch: Batch) -> None:
+    parsed = stage(polls.parsed(batch.rows))
+    positions = polls.unique_per_capture(polls.positions(parsed))
+    log = polls.log(parsed).withColumn("date", utc_date("fetch_time"))
+    together(
+        batch.store.spark,
+        lambda: CAPTURED_POSITIONS.open(batch.store).merge(positions, polls.unique_per_capture),
+        lambda: POLL_LOG.open(batch.store).merge(log, lambda entries: entries.distinct()),
+    )
+
+
 def feed_capture(
     spark: SparkSession,
     data_dir: str,
     *,
-    feed_name: str = "feed_entities",
+    feed_name: str = "vehicle_feed",
     output: str | None = None,
     every_s: int | None = None,
-    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Record the nested feed unchanged under its name, and return what the recording holds per five minutes.
 
@@ -57,27 +69,7 @@ def feed_capture(
     if every_s and every_s > LONGEST_UNSAVED_S:
         raise ValueError(f"The feed must be saved at least every {LONGEST_UNSAVED_S} s")
     tables, store = Tables(spark, data_dir), Store(spark, output)
-    entities = tables.stream("feed_entities", files_per_batch).withColumn("fetch_date", utc_date("fetch_time"))
-    path = store.table_path(feed_name)
-    writer = entities.writeStream.format("parquet").partitionBy("fetch_date").option("path", path)
-    run(writer, store, feed_name, every_s)
+    entities, path = tables.stream("feed_entities"), store.table_path(feed_name)
+    writer = entities.withColumn("date", utc_date("fetch_time")).writeStream.format("parquet").partitionBy("date")
+    run(writer.option("path", path), store, feed_name, every_s)
     return polls.feed_activity(tables.read("feed_entities", path), LONGEST_UNSAVED_S)
-
-
-def _capture(batch: DataFrame, _number: int, store: Store) -> None:
-    parsed = stage(polls.parsed(batch))
-    positions = polls.unique_per_capture(polls.positions(parsed))
-    log = polls.log(parsed).withColumn("fetch_date", utc_date("fetch_time"))
-    together(
-        store.spark,
-        lambda: _captured(store).merge(positions, polls.unique_per_capture),
-        lambda: _poll_log(store).merge(log, lambda entries: entries.distinct()),
-    )
-
-
-def _captured(store: Store) -> PartitionedTable:
-    return store.partitioned("captured_positions", _CAPTURED, "capture_id", clustered=True)
-
-
-def _poll_log(store: Store) -> PartitionedTable:
-    return store.partitioned("poll_log", _POLL_LOG, "fetch_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wayline.sources import files
 from wayline.sources.partitioned import PartitionedTable
-from wayline.sources.store import Store
+from wayline.streaming.runner import Batch
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,9 @@ class History:
     dates: set[str]
 
     @classmethod
-    def extend(cls, store: Store, name: str, rows: DataFrame, date_column: str, number: int) -> "History":
-        """Add a batch. That costs only as much as the batch, and a repeated batch replaces its own folders."""
+    def extend(cls, batch: Batch, name: str, rows: DataFrame, date_column: str) -> "History":
+        """Add rows drawn from a batch. Nothing older is rewritten, and a repeated batch replaces its own folders."""
+        store, number = batch.store, batch.number
         numbered = rows.withColumn("batch", F.lit(number))
         table = store.partitioned(name, numbered.schema, date_column)
         writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

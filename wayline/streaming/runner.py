@@ -1,11 +1,14 @@
 """Running a stream."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wayline.sources import scratch
+from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.store import Store
 
 # State lives on disk rather than on the heap, and a checkpoint holds only what a batch changed.
@@ -41,16 +44,39 @@ def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None)
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int, Store], None], store: Store, name: str, every_s: int | None
-) -> None:
-    """`run` with a function of each batch, its number and the store. A batch that a stop cut short is given again
-    under the same number, so the function must leave the same tables however often it sees one."""
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch, and the store as its own session sees it."""
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        try:
-            apply(batch, number, Store(batch.sparkSession, store.folder))
-        finally:
-            scratch.release(batch.sparkSession)
+    rows: DataFrame
+    number: int
+    store: Store
 
-    run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, name, every_s)
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that a stream keeps up to date; see `PartitionedTable` for `column` and `clustered`."""
+
+    name: str
+    schema: str
+    column: str
+    clustered: bool = False
+
+    def open(self, store: Store) -> PartitionedTable:
+        return store.partitioned(self.name, StructType.fromDDL(self.schema), self.column, self.clustered)
+
+    def follow(self, stream: DataFrame, apply: Callable[[Batch], None], store: Store, every_s: int | None) -> DataFrame:
+        """`run` the stream with a function that applies each batch to the table, and return what it then holds.
+
+        A batch that a stop cut short is given again under the same number, so `apply` must leave the same tables
+        however often it sees one.
+        """
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            try:
+                apply(Batch(rows, number, Store(rows.sparkSession, store.folder)))
+            finally:
+                scratch.release(rows.sparkSession)
+
+        run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, self.name, every_s)
+        return self.open(store).read()

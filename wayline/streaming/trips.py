@@ -5,49 +5,43 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.plans import observed, replies, schedule
 from wayline.plans.observed import TRIP_DAY
 from wayline.session import parallelism, together
-from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 from wayline.streaming.history import History
-from wayline.streaming.runner import for_each_batch
+from wayline.streaming.runner import Batch, LiveTable
 
-_TRAJECTORIES = """trip_id string, route_id string, startdate date, start_time timestamp,
-    trajectory array<struct<x: double, y: double, t_s: double>>, line array<struct<lon: double, lat: double>>"""
+OBSERVED_TRIPS = LiveTable(
+    "observed_trips",
+    """trip_id string, route_id string, startdate date, start_time timestamp,
+    trajectory array<struct<x: double, y: double, t_s: double>>, line array<struct<lon: double, lat: double>>""",
+    "startdate",
+)
 
 
 def stream_realtime_trips(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    every_s: int | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every_s: int | None = None
 ) -> DataFrame:
     """Keep one trajectory per observed trip and date as replies arrive, and return a summary of each.
 
     A batch rebuilds its trips from all their replies so far. A second vehicle can thus extend a trajectory, or make
     it cross itself, which removes it. Replies that did not match are logged in `failed_replies`.
     """
-    store, stream = Store(spark, output), Tables(spark, data_dir).stream("matcher_replies", files_per_batch)
-    for_each_batch(stream, _rebuild, store, "observed_trips", every_s)
-    return schedule.summaries(_trajectories(store).read(), *TRIP_DAY)
+    stream = Tables(spark, data_dir).stream("matcher_replies")
+    return schedule.summaries(OBSERVED_TRIPS.follow(stream, _rebuild, Store(spark, output), every_s), *TRIP_DAY)
 
 
-def _rebuild(batch: DataFrame, number: int, store: Store) -> None:
-    requests = stage(replies.parsed(batch.repartition(parallelism(store.spark))))
+def _rebuild(batch: Batch) -> None:
+    store = batch.store
+    requests = stage(replies.parsed(batch.rows.repartition(parallelism(store.spark))))
     failed = replies.outcomes(requests).where(f"outcome != '{replies.MATCHED}'").drop("n_positions", "n_vertices")
     points = observed.valid_points(replies.matched_tracks(requests))
     history, _ = together(
         store.spark,
-        lambda: History.extend(store, "valid_points", points, "startdate", number),
-        lambda: failed.write.parquet(f"{store.table_path('failed_replies')}/batch={number}", mode="overwrite"),
+        lambda: History.extend(batch, "valid_points", points, "startdate"),
+        lambda: failed.write.parquet(f"{store.table_path('failed_replies')}/batch={batch.number}", mode="overwrite"),
     )
-    table, changed = _trajectories(store), stage(history.newest().select(TRIP_DAY).distinct())
+    table, changed = OBSERVED_TRIPS.open(store), stage(history.newest().select(TRIP_DAY).distinct())
     rebuilt = observed.trajectories(observed.judged_trips(history.on(history.dates).join(changed, TRIP_DAY, "semi")))
     untouched = table.read(history.dates).join(changed, TRIP_DAY, "anti")
     table.overwrite(rebuilt.unionByName(untouched), history.dates)
-
-
-def _trajectories(store: Store) -> PartitionedTable:
-    return store.partitioned("observed_trips", _TRAJECTORIES, "startdate")
