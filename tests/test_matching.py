@@ -10,6 +10,7 @@ from wayline.jobs import inputs, roads
 from wayline.plans import matching
 from wayline.plans.roads import RoadFinder
 from wayline.sources.tables import Tables
+from wayline.statements import statement
 
 
 def track(vehicle, *offsets, start_s=0):
@@ -89,6 +90,40 @@ def test_drives_obey_one_way_roads(spark, avenue):
     ]
 
 
+def test_the_town_is_matched_to_candidates_and_closer_to_its_routes_than_by_nearest_road(spark, town):
+    database = compare.connect(town)
+    database.register("matched", roads.map_match(spark, town).toArrow())
+    for name in ("match_prepare", "road_places", "shape_edges"):
+        database.sql(f"CREATE TABLE {name} AS {statement(name)}")
+    database.sql("""
+        CREATE TABLE points AS
+        SELECT m.*, p.longitude, p.latitude, c.distance_m, if(c.x IS NULL, NULL, [c.x, c.y]) AS chosen, nearest,
+            count(*) OVER track AS n_points, bool_and(nearest IS NOT NULL) OVER track AS on_roads
+        FROM match_prepare p
+        FULL JOIN matched m ON p.point_no = m.point_no
+            AND [p.vehicle_id, p.trip_id, p.route_id] IS NOT DISTINCT FROM [m.vehicle_id, m.trip_id, m.route_id]
+        LEFT JOIN road_places c USING (longitude, latitude, road_id)
+        LEFT JOIN (
+            SELECT longitude, latitude, arg_min([x, y], distance_m) AS nearest FROM road_places GROUP BY ALL
+        ) USING (longitude, latitude)
+        WINDOW track AS (PARTITION BY p.vehicle_id, p.trip_id, p.route_id)""")
+    faults = database.sql("""
+        SELECT * FROM points
+        WHERE status IS DISTINCT FROM if(n_points < 2, 'InsufficientPoints', if(on_roads, 'Matched', 'TracepointNone'))
+            OR (status = 'Matched') != coalesce(abs(offset_m - distance_m) < 1e-5, false)
+            OR longitude IS NULL""")
+    assert faults.fetchall() == []
+
+    def on_planned_line(snap):
+        return f"""count(*) FILTER (EXISTS (
+            SELECT 1 FROM shape_edges e WHERE e.shape_id = trips.shape_id AND list_distance({snap}, [x1, y1])
+                + list_distance({snap}, [x2, y2]) < list_distance([x1, y1], [x2, y2]) + 0.001))"""
+
+    counts = f"SELECT {on_planned_line('chosen')}, {on_planned_line('nearest')} FROM points JOIN trips USING (trip_id)"
+    [(as_matched, by_nearest_road)] = database.sql(f"{counts} WHERE status = 'Matched'").fetchall()
+    assert as_matched > by_nearest_road
+
+
 def test_cutting_tracks_into_blocks_changes_no_snapped_place(spark, tiny_town):
     tables = Tables(spark, tiny_town)
     points, finder = inputs.kept_points(tables), RoadFinder.of(tables["map_layers"])

@@ -59,6 +59,18 @@ def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(
     compare.assert_follows(jobs()[name](spark, str(folder), output=output), name, str(folder))
 
 
+@pytest.mark.parametrize("name", ["position_capture", "feed_capture"])
+def test_a_capture_that_runs_out_of_time_is_completed_by_the_next(spark, town, tmp_path, name):
+    jobs()[name](spark, town, output=str(tmp_path), every_s=1, duration_s=1).collect()
+    assert not spark.streams.active
+    compare.assert_follows(jobs()[name](spark, town, output=str(tmp_path)), name, town)
+
+
+def test_a_mistyped_folder_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        live.stream_latest_positions(spark, str(tmp_path / "nowhere"))
+
+
 def feed(job, spark, tmp_path, source, *batches):
     """Land the batches one by one and yield the job's result after each."""
     folder = data_folder(tmp_path / "in")

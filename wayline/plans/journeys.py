@@ -21,8 +21,8 @@ def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: Data
 
     `running` are the rows of `trip_calls` that run that day, and `origins` some of the `placed_stops`. As in RAPTOR
     (Delling et al. 2012), each pass rides every vehicle that can be caught at a stop reached sooner in the pass
-    before. The number of passes thus follows the changes in the longest journey, not its stops, and only times per
-    stop are shuffled. Walks start from places rather than stops, so stops that share a place are never paired up.
+    before, and then walks. The number of passes thus follows the changes in the longest journey, not its stops, and
+    only times per stop are shuffled. Walks start from places, so stops that share a place are never paired up.
     """
     places = placed_stops.selectExpr("stop_id", "x", "y", f"{_PLACE} AS place")
     starts = origins.selectExpr("stop_id", f"{_PLACE} AS place", f"{start_s} AS arrival_s")
@@ -46,14 +46,18 @@ def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: Data
 
 
 def _ride_and_walk(best: DataFrame, rides: DataFrame, walks: DataFrame) -> DataFrame:
-    fresh = best.where("improved").selectExpr("node AS origin", "is_stop", "arrival_s AS ready_s")
+    boarding = best.where("improved AND is_stop").selectExpr("node AS origin", "arrival_s AS ready_s")
     so_far = "OVER (PARTITION BY trip_id, ride_no ORDER BY from_stop_sequence ROWS UNBOUNDED PRECEDING)"
     ridden = (
-        rides.join(fresh.where("is_stop"), "origin", "left")
+        rides.join(boarding, "origin", "left")
         .selectExpr("stop_id", "place", "arrival_s", f"max(ready_s <= departure_s) {so_far} AS on_board")
         .where("on_board")
+        .groupBy("stop_id", "place")
+        .agg(F.expr("min(arrival_s) AS arrival_s"))
     )
-    walked = walks.join(fresh.where("NOT is_stop"), "origin").selectExpr("*", f"ready_s + {WALK_S} AS arrival_s")
+    on_foot = best.where("improved AND NOT is_stop").selectExpr("node AS origin", "arrival_s")
+    on_foot = on_foot.unionByName(ridden.selectExpr("place AS origin", "arrival_s"))
+    walked = on_foot.join(walks, "origin").withColumn("arrival_s", F.expr(f"arrival_s + {WALK_S}"))
     offers = union_all([_arrive(ridden), _arrive(walked), best.withColumn("improved", F.lit(False))])
     improved = "min(arrival_s) IS DISTINCT FROM min(if(improved, NULL, arrival_s)) AS improved"
     return offers.groupBy("node", "is_stop").agg(F.expr("min(arrival_s) AS arrival_s"), F.expr(improved))

@@ -53,19 +53,24 @@ class Tables:
 
     def read(self, name: str, path: str | None = None) -> DataFrame:
         """The named table, or Parquet files of the same schema at another path."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path or f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path or self._path(name))
 
     def spread(self, name: str) -> DataFrame:
         """The table for heavy work per row: dealt out among the cores if it is too small to give each a split."""
         tasks = parallelism(self.spark)
-        n_files, n_bytes = files.size(self.spark, f"{self.folder}/{name}.parquet")
+        n_files, n_bytes = files.size(self.spark, self._path(name))
         small = 2 * n_files <= tasks and n_bytes <= tasks * _SMALL_BYTES_PER_TASK
         return self[name].repartition(tasks) if small else self[name]
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that have landed in it and those still to come.
         A backlog is taken in batches of bounded size, so that progress is saved on the way."""
+        if not files.exists(self.spark, self._path(name)):
+            raise FileNotFoundError(self._path(name))
         batch_bytes = parallelism(self.spark) * _BATCH_BYTES_PER_TASK
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file source takes a folder or a pattern; the pattern also covers a table that is a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

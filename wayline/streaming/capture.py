@@ -27,15 +27,20 @@ POLL_LOG = LiveTable(
 
 
 def position_capture(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every_s: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every_s: int | None = None,
+    duration_s: int | None = None,
 ) -> DataFrame:
     """Record polled positions, each once per capture at its earliest time, in one Parquet folder per capture.
 
     Every poll is entered in `poll_log`, the failed and unreadable ones with their problem. Neither table changes if
     polls come late or twice.
     """
-    store = Store(spark, output)
-    captured = CAPTURED_POSITIONS.follow(Tables(spark, data_dir).stream("position_polls"), _capture, store, every_s)
+    store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls")
+    captured = CAPTURED_POSITIONS.follow(stream, _capture, store, every_s, duration_s)
     log = POLL_LOG.open(store).read()
     totals = log.selectExpr("count(problem) AS problem_polls", "coalesce(sum(n_records), 0) AS original_records")
     polled, unique = together(spark, totals.first, captured.count)
@@ -61,6 +66,7 @@ def feed_capture(
     feed_name: str = "vehicle_feed",
     output: str | None = None,
     every_s: int | None = None,
+    duration_s: int | None = None,
 ) -> DataFrame:
     """Record the nested feed unchanged under its name, and return what the recording holds per five minutes.
 
@@ -71,5 +77,5 @@ def feed_capture(
     tables, store = Tables(spark, data_dir), Store(spark, output)
     entities, path = tables.stream("feed_entities"), store.table_path(feed_name)
     writer = entities.withColumn("date", utc_date("fetch_time")).writeStream.format("parquet").partitionBy("date")
-    run(writer.option("path", path), store, feed_name, every_s)
+    run(writer.option("path", path), store, feed_name, every_s, duration_s)
     return polls.feed_activity(tables.read("feed_entities", path), LONGEST_UNSAVED_S)

@@ -1,5 +1,6 @@
 """Running a stream."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,8 +22,9 @@ _STATE_SETTINGS = {
 }
 
 
-def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None) -> None:
-    """Work off what has landed and return or, with `every_s`, take a batch that often until stopped.
+def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None, duration_s: int | None) -> None:
+    """Work off what has landed and return or, with `every_s`, take a batch that often until interrupted. Either way,
+    stop after `duration_s`.
 
     Progress is kept in the store, so a run on the same folder resumes. State settings that the session leaves open
     apply to this query alone.
@@ -39,7 +41,10 @@ def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None)
         for key in open_settings:
             session.unset(key)
     try:
-        query.awaitTermination()
+        query.awaitTermination(duration_s)
+    except KeyboardInterrupt:
+        if not every_s:
+            raise
     finally:
         query.stop()
 
@@ -65,18 +70,29 @@ class LiveTable:
     def open(self, store: Store) -> PartitionedTable:
         return store.partitioned(self.name, StructType.fromDDL(self.schema), self.column, self.clustered)
 
-    def follow(self, stream: DataFrame, apply: Callable[[Batch], None], store: Store, every_s: int | None) -> DataFrame:
+    def follow(
+        self,
+        stream: DataFrame,
+        apply: Callable[[Batch], None],
+        store: Store,
+        every_s: int | None,
+        duration_s: int | None = None,
+    ) -> DataFrame:
         """`run` the stream with a function that applies each batch to the table, and return what it then holds.
 
         A batch that a stop cut short is given again under the same number, so `apply` must leave the same tables
         however often it sees one.
         """
+        # Stopping a query does not wait for its Python function, which may still be writing.
+        in_use = threading.Lock()
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            try:
-                apply(Batch(rows, number, Store(rows.sparkSession, store.folder)))
-            finally:
-                scratch.release(rows.sparkSession)
-
-        run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, self.name, every_s)
-        return self.open(store).read()
+            with in_use:
+                try:
+                    apply(Batch(rows, number, Store(rows.sparkSession, store.folder)))
+                finally:
+                    scratch.release(rows.sparkSession)
+
+        run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, self.name, every_s, duration_s)
+        with in_use:
+            return self.open(store).read()
