@@ -50,19 +50,25 @@ def matched_tracks(tables: Tables) -> DataFrame:
     return replies.matched_tracks(requests(tables))
 
 
-def judged_trips(tables: Tables) -> DataFrame:
+def judged_trips(tables: Tables, date: str | None = None) -> DataFrame:
+    """The observed trips in the matcher's replies, valid or not: all, or those of one date."""
+    exchanges = tables.spread("matcher_replies")
+    requested = replies.parsed(replies.with_points_on(exchanges, date) if date else exchanges)
+    points = observed.valid_points(replies.matched_tracks(requested))
     sizes = replies.points_per_trip(tables["matcher_replies"])
-    return observed.judged_trips(observed.valid_points(matched_tracks(tables)), sizes)
+    return observed.judged_trips(_starting_on(points, date) if date else points, sizes)
 
 
-def observed_trips(tables: Tables) -> DataFrame:
-    """The trajectories that the matcher's replies give."""
-    return observed.trajectories(judged_trips(tables))
+def observed_trips(tables: Tables, date: str | None = None) -> DataFrame:
+    return observed.trajectories(judged_trips(tables, date))
 
 
 def stop_delays(tables: Tables, date: str, trajectories: DataFrame | None = None) -> DataFrame:
     """The delays on a date, of stored trajectories or else of `observed_trips`."""
     seen = tables["matcher_replies"] if trajectories is None else trajectories
-    trajectories = observed_trips(tables) if trajectories is None else trajectories
-    on_date = trajectories.where(F.col("startdate") == date_literal(date))
+    on_date = observed_trips(tables, date) if trajectories is None else _starting_on(trajectories, date)
     return delays.stop_delays(on_date, trip_calls(tables, among=seen), service_dates(tables, date), tables["stops"])
+
+
+def _starting_on(rows: DataFrame, date: str) -> DataFrame:
+    return rows.where(F.col("startdate") == date_literal(date))

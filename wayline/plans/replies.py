@@ -1,11 +1,13 @@
 """Replies of an outside road matcher."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions import polyline
 from wayline.functions.arrays import without_repeats_sql
-from wayline.functions.clock import utc_date
+from wayline.functions.clock import DAY_S, utc_date
 from wayline.functions.documents import json_object, number_sql
 from wayline.operators.frames import let
 from wayline.plans.polls import FIRST_ERROR_STATUS
@@ -22,6 +24,12 @@ UNREADABLE = "Unreadable"
 OFF_ROAD = "TracepointNone"
 
 
+def with_points_on(replies: DataFrame, date: str) -> DataFrame:
+    """The replies that can add to a trajectory of a UTC date, chosen before any is parsed."""
+    day = (datetime.date.fromisoformat(date) - datetime.date(1970, 1, 1)).days
+    return replies.where(f"exists(points.fetch_time, t -> floor(unix_seconds(t) / {DAY_S}) = {day})")
+
+
 def parsed(replies: DataFrame) -> DataFrame:
     """Every request with its `outcome`, the snapped `locations` of its `points` and the `encoded` driven line."""
     lon, lat = (number_sql(f"get(t.location, {i})") for i in (0, 1))
