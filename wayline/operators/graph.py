@@ -72,32 +72,34 @@ def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float) -> DataFr
     shortest = F.expr("min(struct(length, arc, x, y)) AS best")
     single = arcs.groupBy("source", "target").agg(shortest).select("source", "target", "best.*")
     around = edge_cells(point_edges(single), tile_m, limit).select("source", "target", "length", "arc", *CELL)
-
-    def answer(asked: pa.Table, nearby: pa.Table) -> pa.Table:
-        asked = asked.sort_by("source")
-        nearby = nearby.sort_by([("source", "ascending"), ("target", "ascending")])
-        leaving = defaultdict(list)
-        columns = (nearby[name].to_pylist() for name in ("source", "target", "length"))
-        for source, *arc in zip(*columns, range(len(nearby))):
-            leaving[source].append(arc)
-        origin, paths = None, []
-        for source, target in zip(asked["source"].to_pylist(), asked["target"].to_pylist()):
-            if source != origin:
-                origin, reached = source, _reach(leaving, source, limit)
-            paths.append(reached.get(target, (None, ())))
-        bounds = pa.array(np.cumsum([0, *(len(via) for _, via in paths)]), pa.int32())
-        labels = nearby["arc"].combine_chunks().take(pa.array([arc for _, via in paths for arc in via], pa.int64()))
-        lengths = pa.array([length for length, _ in paths], pa.float64())
-        answers = asked.append_column("length", lengths).append_column("via", pa.ListArray.from_arrays(bounds, labels))
-        return answers.filter(lengths.is_valid())
-
     asked = point_cells(requests, tile_m)
     added = [StructField("length", DoubleType()), StructField("via", ArrayType(arcs.schema["arc"].dataType))]
     asked_tiles, arc_tiles = (side.repartition(tasks, *CELL).groupBy(*CELL) for side in (asked, around))
-    answers = asked_tiles.cogroup(arc_tiles).applyInArrow(answer, StructType(asked.schema.fields + added))
+    answers = asked_tiles.cogroup(arc_tiles).applyInArrow(
+        lambda in_tile, nearby: _answer(in_tile, nearby, limit), StructType(asked.schema.fields + added)
+    )
     return answers.drop(*CELL)
 
 
+def _answer(asked: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
+    """The answers to one tile's requests, from one search per source. Sorting the arcs makes ties repeatable."""
+    asked, arcs = asked.sort_by("source"), arcs.sort_by([("source", "ascending"), ("target", "ascending")])
+    leaving = defaultdict(list)
+    for number, arc in enumerate(arcs.select(["source", "target", "length"]).to_pylist()):
+        leaving[arc["source"]].append((arc["target"], arc["length"], number))
+
+    origin, paths = None, []
+    for source, target in zip(asked["source"].to_pylist(), asked["target"].to_pylist()):
+        if source != origin:
+            origin, reached = source, _reach(leaving, source, limit)
+        paths.append(reached.get(target, (None, ())))
+
+    lengths = pa.array([length for length, _ in paths], pa.float64())
+    numbers = pa.array([via for _, via in paths], pa.list_(pa.int64()))
+    labels = pa.ListArray.from_arrays(numbers.offsets, arcs["arc"].combine_chunks().take(numbers.values))
+    return asked.append_column("length", lengths).append_column("via", labels).filter(lengths.is_valid())
+
+
 def _reach(leaving: dict, source: int, limit: float) -> dict:
     """Dijkstra's search: the length and arcs of the shortest path to every node within the limit."""
     reached, frontier = {}, [(0.0, source, ())]

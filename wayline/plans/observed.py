@@ -39,7 +39,7 @@ def assemble_tracks(points: DataFrame, lines: DataFrame) -> DataFrame:
 
 def vertex_fractions(tracks: DataFrame) -> DataFrame:
     """Every vertex of a driven line with the fraction at which the line first reaches its place."""
-    located = let(tracks.select("request_id", "line"), line="line", nearest=locate("line", "line", TIE))
+    located = let(tracks.select("request_id", "line"), nearest=locate("line", "line", TIE))
     vertices = located.selectExpr("request_id", "posexplode(arrays_zip(line, nearest)) AS (i, v)")
     return vertices.selectExpr(
         "request_id", "i + 1 AS vertex_no", "v.line.lon AS longitude", "v.line.lat AS latitude", "v.nearest.fraction"
@@ -162,20 +162,20 @@ def instants(trips: DataFrame) -> DataFrame:
 
 def simplified(trips: DataFrame, tolerance_m: float) -> DataFrame:
     """The fewest instants of each of the `trajectories` that keep it within the tolerance at all times."""
-    kept = let(let(trips, trajectory="trajectory"), kept=fewest_instants("trajectory", tolerance_m))
+    kept = let(trips, kept=fewest_instants("trajectory", tolerance_m))
     chosen = kept.selectExpr(*TRIP_DAY, "inline(transform(kept, i -> struct(i + 1 AS instant_no, trajectory[i] AS p)))")
     return chosen.select(*TRIP_DAY, "instant_no", "p.t_s", "p.x", "p.y")
 
 
 def _located(tracks: DataFrame) -> DataFrame:
-    """Tracks with all three ids; `fixes` in time order and `vertices` in line order, each with its `fraction`."""
+    """The tracks that have all three ids, with their `fixes` in time order and located on the line. `nearest` has
+    one entry per fix, followed by one per vertex."""
     fix = f"""struct(
         unix_micros(f.fetch_time) AS t_us, f.point_no, f.lon, f.lat, nearest[i].fraction AS fraction,
         int(floor(unix_seconds(f.fetch_time) / {DAY_S})) AS day)"""
     places = F.expr(f"concat({pick_sql('fixes', 'lon', 'lat')}, line)")
     return let(
         tracks.select(*REQUEST, "fixes", "line").where(" AND ".join(f"{key} IS NOT NULL" for key in TRACK)),
-        line="line",
         nearest=locate("line", places, TIE),
         fixes=f"sort_array(transform(fixes, (f, i) -> {fix}))",
     )

@@ -67,7 +67,7 @@ def matched_tracks(requests: DataFrame) -> DataFrame:
     """The matched requests with their driven `line` of (lon, lat) and their `fixes` (lon, lat, point_no,
     fetch_time): the timed locations, each place only the first time it is listed."""
     matched = requests.where(f"outcome = '{MATCHED}'")
-    return _with_fixes(matched).select(*REQUEST, "locations", "fixes", polyline.decode("encoded").alias("line"))
+    return let(_with_fixes(matched), line=polyline.decode("encoded")).select(*REQUEST, "locations", "fixes", "line")
 
 
 def matched_points(tracks: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from wayline.session import shuffle_width
 from wayline.sources import files
 from wayline.sources.scratch import stage
 
-_APPLIED = "_APPLIED"
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -36,7 +34,7 @@ class PartitionedTable:
 
     def partitions(self, since: str = "") -> set[str]:
         """The stored partitions: all, or those from a date on."""
-        if self._journal_has("_SUCCESS") and not self._journal_has(_APPLIED):
+        if files.exists(self.spark, self._pending) and files.size(self.spark, self._pending)[1]:
             self._apply_journal()
         return {value for value in self._partitions_in(self.path) if value >= since}
 
@@ -57,6 +55,7 @@ class PartitionedTable:
             return
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self._journal, "overwrite", self.column)
+        files.write_text(self.spark, self._pending, "The journal is complete but not yet applied.\n")
         self._apply_journal()
         for emptied in stored - self._partitions_in(self._journal):
             no_rows(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(self._folder(emptied))
@@ -77,19 +76,21 @@ class PartitionedTable:
     def _journal(self) -> str:
         return f"{self.path}.journal"
 
+    @property
+    def _pending(self) -> str:
+        """A note that is empty except between the journal's completion and the end of its application."""
+        return f"{self.path}.pending"
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.column}={partition}"
 
-    def _journal_has(self, marker: str) -> bool:
-        return files.exists(self.spark, f"{self._journal}/{marker}")
-
     def _partitions_in(self, path: str) -> set[str]:
         folders = (name.partition("=") for name in files.names(self.spark, path))
         return {value for column, _, value in folders if column == self.column}
 
     def _apply_journal(self) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(self._journal))
-        files.write_text(self.spark, f"{self._journal}/{_APPLIED}")
+        files.write_text(self.spark, self._pending)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
