@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from wayline.functions import ragged
 
+# The directions of an octagon's sides, and a little less than their distance from its centre within a unit circle.
+_SIDES = np.exp(2j * np.pi * np.arange(8) / 8)
+_INSCRIBED = 0.92
+
 
 def fewest_instants(trajectory: str, tolerance_m: float) -> Column:
     """The indexes to keep of an array of (x, y, t_s), its first and last among them.
@@ -38,25 +42,28 @@ def fewest_instants(trajectory: str, tolerance_m: float) -> Column:
 def _shortcuts(place: np.ndarray, t: np.ndarray, after_last: np.ndarray, tolerance: float):
     """The starts and ends of all allowed shortcuts, grown one instant at a time from every start at once.
 
-    Each skipped instant confines the shortcut's velocity to a disc. A start is given up once the boxes around its
-    discs have nothing in common.
+    Each skipped instant confines the shortcut's velocity to a disc. Octagons within and around the discs settle most
+    velocities without going back over the instants, and a start is given up once the outer ones have nothing in common.
     """
     start = np.arange(len(t))
-    low, high = np.full((2, len(t)), -np.inf), np.full((2, len(t)), np.inf)
+    inner = outer = np.full((len(t), len(_SIDES)), np.inf)
     found, span = [(start[:0], start[:0])], 0
     while len(start):
         span += 1
-        alive = (start + span < after_last[start]) & (low <= high).all(axis=0)
-        start, low, high = start[alive], low[:, alive], high[:, alive]
-        seconds = t[start + span] - t[start]
-        velocity = (place[start + span] - place[start]) / seconds
-        sides = np.stack([velocity.real, velocity.imag])
-
-        likely = ~((sides < low) | (sides > high)).any(axis=0)
-        origin = start[likely, None]
+        alive = (start + span < after_last[start]) & (sum(np.hsplit(outer, 2)) >= 0).all(axis=1)
+        start, inner, outer = start[alive], inner[alive], outer[alive]
+        seconds = (t[start + span] - t[start])[:, None]
+        velocity = (place[start + span] - place[start])[:, None] / seconds
+        towards = (velocity * _SIDES).real
+
+        allowed = ~(towards > inner).any(axis=1)
+        doubtful = ~allowed & (towards <= outer).all(axis=1)
+        origin = start[doubtful, None]
         skipped = origin + np.arange(1, span)
-        error = np.abs(place[origin] + velocity[likely, None] * (t[skipped] - t[origin]) - place[skipped])
-        allowed = start[likely][(error <= tolerance).all(axis=1)]
-        found.append((allowed, allowed + span))
-        low, high = np.maximum(low, sides - tolerance / seconds), np.minimum(high, sides + tolerance / seconds)
+        error = np.abs(place[origin] + velocity[doubtful] * (t[skipped] - t[origin]) - place[skipped])
+        allowed[doubtful] = (error <= tolerance).all(axis=1)
+        found.append((start[allowed], start[allowed] + span))
+
+        outer = np.minimum(outer, towards + tolerance / seconds)
+        inner = np.minimum(inner, towards + _INSCRIBED * tolerance / seconds)
     return (np.concatenate(column) for column in zip(*found))
