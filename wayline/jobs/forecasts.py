@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import inputs
-from wayline.operators.frames import counted
+from wayline.operators.frames import figures
 from wayline.plans import delays, forecasts
 from wayline.region import OBSERVED_DATE
 from wayline.session import together
@@ -49,16 +49,16 @@ def _train(
     """Fit on the rows that are not held out; store the model, all scored rows and the held-out errors."""
     rows = stage(rows)
     model = regression.fit(rows.where("NOT held_out"))
-    scored, errors = counted(
-        model.transform(rows),
-        held_out_rows="count_if(held_out)",
-        model_error_s=forecasts.held_out_error(truth, regression.output),
-        baseline_error_s=forecasts.held_out_error(truth, baseline),
-    )
-    stored, _ = together(
+    scored, _ = together(
         store.spark,
-        lambda: store.write(f"{name}_scores", scored),
+        lambda: store.write(f"{name}_scores", model.transform(rows)),
         lambda: model.write().overwrite().save(store.path(f"{name}.model")),
     )
-    store.report(name, **errors.get)
-    return stored
+    errors = figures(
+        scored.where("held_out"),
+        held_out_rows="count(*)",
+        model_error_s=f"avg(abs({truth} - {regression.output}))",
+        baseline_error_s=f"avg(abs({truth} - {baseline}))",
+    )
+    store.report(name, **errors)
+    return scored

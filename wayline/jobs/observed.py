@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import inputs
 from wayline.jobs.replies import write_tracks
-from wayline.operators.frames import counted
 from wayline.plans import observed, quality, replies
 from wayline.session import together
 from wayline.sources.matched_files import MatchedFiles
@@ -64,10 +63,8 @@ def realtime_trips_build(
         sizes = points.groupBy("trip_id", "route_id").count()
         judged = observed.judged_trips(observed.valid_points(observed.assemble_tracks(points, lines)), sizes)
         trips = release.write("observed_trips", observed.trajectories(judged))
-        clashes = quality.repeated_keys(trips, ["trip_id", "startdate"])
-        clashes, figures = counted(clashes, trips_on_two_routes="count(*)")
-        release.write("trips_on_two_routes", clashes)
-        release.report("realtime_trips_build", **figures.get)
+        clashes = release.write("trips_on_two_routes", quality.repeated_keys(trips, ["trip_id", "startdate"]))
+        release.report("realtime_trips_build", trips_on_two_routes=clashes.count())
     return observed.instants(trips)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayline.functions.projection import to_plane_if_valid
 from wayline.jobs import inputs
-from wayline.operators.frames import counted, lowest
+from wayline.operators.frames import figures, lowest
 from wayline.operators.ordering import in_global_order, with_row_numbers
 from wayline.plans import polls, positions, shapes, tracks
 from wayline.plans.province import GRID_M
@@ -20,11 +20,8 @@ from wayline.sources.tables import Tables
 def poll_positions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten the position service's JSON answers into one row per vehicle, and log the polls that went wrong."""
     store, parsed = Store(spark, output), stage(inputs.parsed_polls(Tables(spark, data_dir)))
-    problems, figures = counted(
-        polls.log(parsed).where("problem IS NOT NULL"), failed="count_if(NOT good)", cut_short="count_if(good)"
-    )
-    store.write("poll_problems", problems)
-    store.report("poll_positions", **figures.get)
+    problems = store.write("poll_problems", polls.log(parsed).where("problem IS NOT NULL"))
+    store.report("poll_positions", **figures(problems, failed="count_if(NOT good)", cut_short="count_if(good)"))
     return polls.positions(parsed.dropDuplicates(["poll_id"]))
 
 
@@ -44,16 +41,10 @@ def feed_convert(
 
 def positions_dedup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Drop positions that repeat an earlier one in all but time, and store the rest under the time of this run."""
-    store = Store(spark, output)
-    unique, figures = counted(
-        positions.without_repeats(Tables(spark, data_dir)["vehicle_positions"]),
-        original_records="coalesce(sum(n_records), 0)",
-        unique_records="count(*)",
-    )
-    name = f"unique_positions_{datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}"
-    stored = store.write(name, unique)
-    store.report(name, **figures.get)
-    return stored
+    store, name = Store(spark, output), f"unique_positions_{datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}"
+    unique = store.write(name, positions.without_repeats(Tables(spark, data_dir)["vehicle_positions"]))
+    store.report(name, **figures(unique, original_records="coalesce(sum(n_records), 0)", unique_records="count(*)"))
+    return unique
 
 
 def positions_time_ordered(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

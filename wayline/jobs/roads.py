@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayline.functions import wkt
 from wayline.functions.projection import WGS84_SRID
 from wayline.jobs import inputs
+from wayline.operators.frames import figures
 from wayline.plans import delays, driven, matching, observed, roads, tracks
 from wayline.plans.positions import TRACK
 from wayline.plans.replies import MATCHED
@@ -51,15 +52,16 @@ def map_match(
     discarded, totals, *_ = together(
         spark,
         lambda: tracks.count_discarded(raw, snapped),
-        lambda: result.tracks.selectExpr(
-            f"count(DISTINCT if(status = '{MATCHED}', trip_id, NULL)) AS matched_trips",
-            f"count_if(status != '{MATCHED}') AS failed_tracks",
-        ).first(),
+        lambda: figures(
+            result.tracks,
+            matched_trips=f"count(DISTINCT if(status = '{MATCHED}', trip_id, NULL))",
+            failed_tracks=f"count_if(status != '{MATCHED}')",
+        ),
         lambda: exports.write_positions(matching.unique_places(snapped)),
         lambda: exports.write_line_features(TRIP_FEATURES, matching.track_lines(snapped)),
         lambda: exports.write_errors(matching.failed_points(snapped)),
     )
-    store.report("map_match", **totals.asDict(), discarded_points=discarded)
+    store.report("map_match", **totals, discarded_points=discarded)
     return snapped.select(
         *TRACK, "point_no", "fetch_time", "status", "road_id", "matched_lon", "matched_lat", "offset_m"
     )

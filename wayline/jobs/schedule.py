@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import inputs
-from wayline.operators.frames import counted
 from wayline.plans import quality, schedule, shapes
 from wayline.region import OBSERVED_DATE, SERVICE_DATE
 from wayline.session import together
@@ -61,23 +60,22 @@ def schedule_trips_build(
     """Turn the timetable into one timed trajectory per trip of a date, store every stage and return the instants."""
     tables, store = Tables(spark, data_dir), Store(spark, output)
     plan, dates = inputs.schedule(tables, reused=True), inputs.service_dates(tables, date)
-    dropped, figures = counted(plan.dropped_trips(), dropped_trips="count(*)")
 
     def write_trajectories() -> DataFrame:
         stored = store.write(TRAJECTORIES, plan.trajectories(dates))
         quality.require_unique(stored, ["trip_id", "service_date"])
         return stored
 
-    trajectories, *_ = together(
+    trajectories, n_dropped, *_ = together(
         spark,
         write_trajectories,
+        lambda: store.write("dropped_trips", plan.dropped_trips()).count(),
         lambda: store.write("trip_stops", plan.stops()),
         lambda: store.write(SEGMENTS, plan.segments()),
         lambda: store.write("trip_points", plan.points()),
         lambda: store.write("dated_points", schedule.dated_points(plan.points(), dates)),
-        lambda: store.write("dropped_trips", dropped),
     )
-    store.report("schedule_trips_build", date=date, **figures.get)
+    store.report("schedule_trips_build", date=date, dropped_trips=n_dropped)
     return schedule.instants(trajectories).select("trip_id", "service_date", "instant_no", "route_id", "x", "y", "t_s")
 
 

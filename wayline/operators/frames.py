@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,6 @@ def lowest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return frame.groupBy(*keys).agg(chosen).selectExpr(*(c if c in keys else f"_row.{c}" for c in frame.columns))
 
 
-def counted(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the frame's next action computes on its way, without a pass of their own."""
-    observation = Observation()
-    return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())), observation
+def figures(frame: DataFrame, **aggregates: str) -> dict:
+    """Compute named aggregates over a whole frame, usually a stored one."""
+    return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).first().asDict()

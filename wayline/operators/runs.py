@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.frames import counted, join_nullable
+from wayline.operators.frames import figures, join_nullable
 from wayline.sources.scratch import stage
 
 PIECE_ROWS = "spark.wayline.pieceRows"
@@ -41,12 +41,12 @@ def ordered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], siz
     piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS, str(DEFAULT_PIECE_ROWS)))
     rows = rows.select(*keys, *order)
     crowded = (rows.groupBy(*keys).count() if sizes is None else sizes).where(f"count > {piece_rows}")
-    crowded, found = counted(crowded, rows="sum(count)")
-    crowded = stage(crowded).drop("count")
-    if not found.get["rows"]:
+    crowded = stage(crowded)
+    if crowded.isEmpty():
         return Runs(keys, _whole(rows, keys, order), None)
 
-    ranges = min(math.ceil(found.get["rows"] / piece_rows), _MOST_RANGES)
+    ranges = min(math.ceil(figures(crowded, rows="sum(count)")["rows"] / piece_rows), _MOST_RANGES)
+    crowded = crowded.drop("count")
     ordinary, large = (join_nullable(rows, crowded, crowded.columns, how) for how in ("anti", "semi"))
     return Runs(keys, _whole(ordinary, keys, order), _split(large, keys, order, ranges))
 

@@ -175,11 +175,6 @@ def finished_trip_rows(delays: DataFrame, profile: DataFrame) -> DataFrame:
     return running_trip_rows(visits, profile).where("stop_sequence < target_sequence")
 
 
-def held_out_error(truth: str, estimate: str) -> str:
-    """SQL for the mean absolute error on the held-out rows."""
-    return f"avg(if(held_out, abs({truth} - {estimate}), NULL))"
-
-
 def _between(rows: DataFrame, profile: DataFrame, first: str, second: str) -> DataFrame:
     """Add the profiles `a` and `b` of two calls of each row's trip."""
     for name, sequence in (("a", first), ("b", second)):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.operators.frames import counted, union_all
+from wayline.operators.frames import union_all
 from wayline.operators.grid import point_edges
 from wayline.operators.proximity import Neighbourhood
 from wayline.plans import timetable
@@ -35,11 +35,8 @@ def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: Data
     rides = rides.repartition(parallelism(rides.sparkSession), "trip_id")
     rides = rides.sortWithinPartitions("trip_id", "ride_no", "from_stop_sequence").persist()
     try:
-        while True:
-            best, progress = counted(_ride_and_walk(best, rides, walks), improved="count_if(improved)")
-            best = stage(best)
-            if not progress.get["improved"]:
-                break
+        while not best.where("improved").isEmpty():
+            best = stage(_ride_and_walk(best, rides, walks))
     finally:
         rides.unpersist()
     return best.where("is_stop").selectExpr("node AS stop_id", "arrival_s", f"arrival_s - {start_s} AS travel_s")

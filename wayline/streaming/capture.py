@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.functions.clock import utc_date
+from wayline.operators.frames import figures
 from wayline.plans import polls
 from wayline.session import together
 from wayline.sources.scratch import stage
@@ -42,9 +43,8 @@ def position_capture(
     store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls")
     captured = CAPTURED_POSITIONS.follow(stream, _capture, store, every_s, duration_s)
     log = POLL_LOG.open(store).read()
-    totals = log.selectExpr("count(problem) AS problem_polls", "coalesce(sum(n_records), 0) AS original_records")
-    polled, unique = together(spark, totals.first, captured.count)
-    store.report("position_capture", **polled.asDict(), unique_records=unique)
+    polled = figures(log, problem_polls="count(problem)", original_records="coalesce(sum(n_records), 0)")
+    store.report("position_capture", **polled, unique_records=captured.count())
     return captured
 
 
