@@ -3,7 +3,9 @@ from pyspark.ml import PipelineModel
 
 from tests.samples import report, rows_of
 from wayline.jobs import forecasts as jobs
+from wayline.jobs import inputs
 from wayline.plans import forecasts
+from wayline.sources.tables import Tables
 
 
 @pytest.mark.parametrize(
@@ -24,6 +26,15 @@ def test_saved_models_beat_the_baseline_on_held_out_trips(spark, large_town, tmp
     assert rows_of(again, "trip_id", estimate) == rows_of(scored, "trip_id", estimate)
 
 
+def test_a_saved_model_scores_another_timetable(spark, town, tiny_town, tmp_path):
+    jobs.segment_time_model(spark, town, output=str(tmp_path))
+    later = Tables(spark, tiny_town)
+    hops = forecasts.timetable_segment_rows(inputs.trip_calls(later), later["stops"])
+    scored = PipelineModel.load(str(tmp_path / "segment_time.model")).transform(hops)
+    assert scored.where("predicted_s BETWEEN 1 AND 3600").count() == hops.count() > 1000
+    assert scored.selectExpr("sum(predicted_s) / sum(scheduled_s)").first()[0] == pytest.approx(1, abs=0.2)
+
+
 def trip_rows(spark, delays):
     visits = [("t", "1", i, 60 * i, delay) for i, delay in enumerate(delays)]
     profile = [("t", i, i + 1, 400.0 * i, 0.5 * i, 0.15) for i in range(len(delays))]

@@ -12,17 +12,15 @@ from wayline.jobs import delays, forecasts, geography, observed, positions, repl
 from wayline.session import open_session
 from wayline.streaming import capture, live, trips
 
-_MODULES = (
-    *(timetable, schedule, geography, reports, positions, roads, replies, observed, delays, forecasts),
-    *(capture, live, trips),
-)
+_BATCH_MODULES = (timetable, schedule, geography, reports, positions, roads, replies, observed, delays, forecasts)
+_STREAM_MODULES = (capture, live, trips)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session first."""
     return {
         name: job
-        for module in _MODULES
+        for module in _BATCH_MODULES + _STREAM_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__

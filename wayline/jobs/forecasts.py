@@ -1,4 +1,8 @@
-"""Models trained on a day's observed trips. Saved models load with `pyspark.ml.PipelineModel.load`."""
+"""Models trained on a day's observed trips.
+
+A saved model loads with `pyspark.ml.PipelineModel.load`. `segment_time.model` then scores the rows of
+`forecasts.timetable_segment_rows`, and `final_delay.model` those of `forecasts.running_trip_rows`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

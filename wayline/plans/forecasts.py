@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.arrays import pairs_sql
 from wayline.functions.clock import DAY_S
 from wayline.functions.planar import distance_sql
 from wayline.plans import timetable
@@ -141,6 +142,15 @@ def observed_segment_rows(stop_segments: DataFrame, profile: DataFrame) -> DataF
     return segment_rows(timed, profile).where("actual_s > 0 AND scheduled_s IS NOT NULL")
 
 
+def timetable_segment_rows(trip_calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """`segment_rows` of every timed hop between placed stops, so that a saved model can score any timetable."""
+    hop = """struct(
+        calls[i].stop_sequence AS start_sequence, calls[i].arrival_s AS start_schedule_s,
+        b.stop_sequence AS end_sequence, b.arrival_s AS end_schedule_s)"""
+    hops = trip_calls.selectExpr("trip_id", f"inline({pairs_sql('calls', hop)})")
+    return segment_rows(hops, call_profile(trip_calls, stops)).where("scheduled_s IS NOT NULL")
+
+
 def running_trip_rows(visits: DataFrame, profile: DataFrame) -> DataFrame:
     """The input of `FINAL_DELAY` for stop visits that name their `target_sequence` and its `target_schedule_s`.
     A row uses the timetable and its trip's visits up to it, never a later one."""
