@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import pytest
@@ -59,6 +60,16 @@ def test_features_are_measured_or_quarantined(spark, tmp_path):
     ]
 
 
+def test_stored_cell_outlines_enclose_their_area_and_add_up_to_the_province(spark, tiny_town, tmp_path):
+    geography.province_grid(spark, tiny_town, output=str(tmp_path))
+    cells = spark.read.parquet(str(tmp_path / "province_cells.parquet")).collect()
+    for cell in cells:
+        sides = [side for ring in cell.outline for side in itertools.pairwise(ring)]
+        assert sum((b.y - a.y) * (a.x + b.x) / 2 for a, b in sides) == pytest.approx(cell.area_m2, abs=1e-3)
+    whole = geography.map_layers_load(spark, tiny_town).where("layer = 'province'").first()
+    assert sum(cell.area_m2 for cell in cells) == pytest.approx(whole.area_m2, abs=1e-3)
+
+
 def test_touching_a_cell_counts_but_the_lake_does_not(spark, layers):
     trips = trajectories(
         spark,
