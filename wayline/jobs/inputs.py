@@ -9,14 +9,16 @@ from wayline.plans.schedule import Schedule
 from wayline.sources.tables import Tables
 
 
-def trip_calls(tables: Tables, date: str | None = None, among: DataFrame | None = None) -> DataFrame:
+def trip_calls(
+    tables: Tables, date: str | None = None, among: DataFrame | None = None, departures: bool = False
+) -> DataFrame:
     """The trips with their calls: all, or those that run on a date and whose `trip_id` is `among` other rows."""
     trips, stop_times = tables["trips"], tables["stop_times"]
     if date:
         trips = trips.join(service_dates(tables, date), "service_id", "semi")
     if among is not None:
         stop_times = stop_times.join(among.select("trip_id"), "trip_id", "semi")
-    return timetable.trip_calls(trips, stop_times)
+    return timetable.trip_calls(trips, stop_times, departures)
 
 
 def service_dates(tables: Tables, date: str | None = None) -> DataFrame:

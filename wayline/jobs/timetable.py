@@ -67,8 +67,8 @@ def arrivals_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every hop from one stop to the next, on every date of its service."""
     tables = Tables(spark, data_dir)
-    dates = inputs.service_dates(tables)
-    return timetable.stop_connections(inputs.trip_calls(tables), dates, tables["stops"], tables["routes"])
+    trips, dates = inputs.trip_calls(tables, departures=True), inputs.service_dates(tables)
+    return timetable.stop_connections(trips, dates, tables["stops"], tables["routes"])
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +103,4 @@ def earliest_arrivals(
     tables = Tables(spark, data_dir)
     stops = timetable.placed_stops(tables["stops"])
     origins = timetable.with_distance_from(stops, longitude, latitude).where(f"distance_m <= {radius_m}D")
-    return journeys.earliest_arrivals(inputs.trip_calls(tables, date), stops, origins, start_s)
+    return journeys.earliest_arrivals(inputs.trip_calls(tables, date, departures=True), stops, origins, start_s)

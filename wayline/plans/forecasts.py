@@ -14,7 +14,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.arrays import pairs_sql
 from wayline.functions.clock import DAY_S
 from wayline.functions.planar import distance_sql
 from wayline.plans import timetable
@@ -144,10 +143,13 @@ def observed_segment_rows(stop_segments: DataFrame, profile: DataFrame) -> DataF
 
 def timetable_segment_rows(trip_calls: DataFrame, stops: DataFrame) -> DataFrame:
     """`segment_rows` of every timed hop between placed stops, so that a saved model can score any timetable."""
-    hop = """struct(
-        calls[i].stop_sequence AS start_sequence, calls[i].arrival_s AS start_schedule_s,
-        b.stop_sequence AS end_sequence, b.arrival_s AS end_schedule_s)"""
-    hops = trip_calls.selectExpr("trip_id", f"inline({pairs_sql('calls', hop)})")
+    hops = timetable.hops(trip_calls).selectExpr(
+        "trip_id",
+        "from_stop_sequence AS start_sequence",
+        "to_stop_sequence AS end_sequence",
+        "from_call.arrival_s AS start_schedule_s",
+        "to_call.arrival_s AS end_schedule_s",
+    )
     return segment_rows(hops, call_profile(trip_calls, stops)).where("scheduled_s IS NOT NULL")
 
 

@@ -19,7 +19,7 @@ _PLACE = "concat(x, ' ', y)"
 def earliest_arrivals(running: DataFrame, placed_stops: DataFrame, origins: DataFrame, start_s: int) -> DataFrame:
     """The earliest time at each reachable stop for a traveller who is at all `origins` at `start_s`.
 
-    `running` are the rows of `trip_calls` that run that day, and `origins` some of the `placed_stops`. As in RAPTOR
+    `running` are the day's `trip_calls` with departures, and `origins` some of the `placed_stops`. As in RAPTOR
     (Delling et al. 2012), each pass rides every vehicle that can be caught at a stop reached sooner in the pass
     before, and then walks. The number of passes thus follows the changes in the longest journey, not its stops, and
     only times per stop are shuffled. Walks start from places, so stops that share a place are never paired up.
@@ -70,7 +70,8 @@ def _rides(running: DataFrame) -> DataFrame:
     """The usable hops. Those with one `ride_no` follow each other in a way that lets a traveller stay on board."""
     in_order = "OVER (PARTITION BY trip_id ORDER BY from_stop_sequence)"
     stays_on = f"lag(to_stop_sequence) {in_order} = from_stop_sequence AND lag(arrival_s) {in_order} <= departure_s"
-    hops = timetable.hops(running).where("arrival_s >= departure_s").withColumn("stays_on", F.expr(stays_on))
+    hops = timetable.hops(running).select("*", "from_call.departure_s", "to_call.arrival_s")
+    hops = hops.where("arrival_s >= departure_s").withColumn("stays_on", F.expr(stays_on))
     return hops.selectExpr(
         "trip_id",
         f"count_if(stays_on IS NOT TRUE) {in_order} AS ride_no",

@@ -57,12 +57,14 @@ def calls(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def trip_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+def trip_calls(trips: DataFrame, stop_times: DataFrame, departures: bool = False) -> DataFrame:
     """Each trip that has stop times, with these as the array `calls` in order of `stop_sequence`.
 
     Copies of a row vanish before the shuffle, so an array is never longer than one vehicle's list of stops.
+    Most work goes by arrivals alone, so `departures` are read only on request.
     """
-    listed = F.expr("sort_array(collect_set(struct(stop_sequence, stop_id, arrival_s, departure_s))) AS calls")
+    times = "arrival_s, departure_s" if departures else "arrival_s"
+    listed = F.expr(f"sort_array(collect_set(struct(stop_sequence, stop_id, {times}))) AS calls")
     return calls(stop_times).groupBy("trip_id").agg(listed).join(trips.drop("trip_headsign"), "trip_id")
 
 
@@ -94,16 +96,17 @@ def arrivals_departures(trips: DataFrame, stop_times: DataFrame, dates: DataFram
 
 
 def hops(trips: DataFrame) -> DataFrame:
-    """One row per two successive calls of `trip_calls`, with the trip's other columns."""
-    hop = """struct(
-        calls[i].stop_sequence AS from_stop_sequence, b.stop_sequence AS to_stop_sequence,
-        calls[i].stop_id AS from_stop_id, b.stop_id AS to_stop_id,
-        calls[i].departure_s AS departure_s, b.arrival_s AS arrival_s)"""
-    return trips.selectExpr("* EXCEPT (calls)", f"inline({pairs_sql('calls', hop)})")
+    """One row per two successive calls of `trip_calls`, `from_call` and `to_call`, with the trip's other columns."""
+    pairs = pairs_sql("calls", "struct(calls[i] AS from_call, b AS to_call)")
+    stops = (f"{end}_call.{name} AS {end}_{name}" for name in ("stop_sequence", "stop_id") for end in ("from", "to"))
+    return trips.selectExpr("* EXCEPT (calls)", f"inline({pairs})").selectExpr("*", *stops)
 
 
 def stop_connections(trips: DataFrame, dates: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every hop of `trip_calls` on every date of its service. Names are looked up before dates multiply the rows."""
+    """Every hop of `trip_calls` with departures, on every date of its service.
+
+    Names are looked up before dates multiply the rows.
+    """
     named = hops(trips.join(routes.select("route_id", "route_type"), "route_id", "left"))
     for end in ("from", "to"):
         names = stops.selectExpr(f"stop_id AS {end}_stop_id", f"stop_name AS {end}_stop_name")
@@ -120,8 +123,8 @@ def stop_connections(trips: DataFrame, dates: DataFrame, stops: DataFrame, route
         "route_id",
         "route_type",
         "direction_id",
-        instant_of("service_date", "departure_s").alias("t_departure"),
-        instant_of("service_date", "arrival_s").alias("t_arrival"),
+        instant_of("service_date", "from_call.departure_s").alias("t_departure"),
+        instant_of("service_date", "to_call.arrival_s").alias("t_arrival"),
     )
 
 
