@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,14 @@ from wayline.streaming import capture, live, trips
 
 _BATCH_MODULES = (timetable, schedule, geography, reports, positions, roads, replies, observed, delays, forecasts)
 _STREAM_MODULES = (capture, live, trips)
+_JOB_MODULES = _BATCH_MODULES + _STREAM_MODULES
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session first."""
     return {
         name: job
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -28,22 +30,22 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     job, folder, master, result = (options.pop(name) for name in ("job", "folder", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wayline").setLevel(logging.INFO)
-    rows = jobs()[job](open_session(master), folder, **options)
+    rows = jobs(modules)[job](open_session(master), folder, **options)
     if result:
         rows.write.parquet(result)
     else:
         rows.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayline", description="Public-transport analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.split("\n\n")[0], description=about)
         command.add_argument("folder", help="the folder with the input")

@@ -51,14 +51,20 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _label_tile(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([links["source"].to_numpy(), links["target"].to_numpy()], return_inverse=True)
+    nodes, lowest = lowest_linked(links["source"].to_numpy(), links["target"].to_numpy())
+    tile = {axis: pa.repeat(links[axis][0], len(nodes)) for axis in CELL}
+    return pa.table({"node": nodes, "component": lowest, **tile})
+
+
+def lowest_linked(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links that one task holds, and for each the lowest node that those links connect it to."""
+    nodes, ends = np.unique([sources, targets], return_inverse=True)
     root = np.arange(len(nodes))
     while np.ptp(roots := root[ends.reshape(2, -1)], axis=0).any():
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    tile = {axis: pa.repeat(links[axis][0], len(nodes)) for axis in CELL}
-    return pa.table({"node": nodes, "component": nodes[root], **tile})
+    return nodes, nodes[root]
 
 
 def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float) -> DataFrame:
