@@ -26,6 +26,8 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 _BITS_PER_KEY, _MOST_BITS = 4096, 2**28
 _SEEDING_WORDS = 256
+# Unseen words added to the corpus, without which nothing could be rare in a small one.
+_PRIOR_WORDS = 10**6
 
 _HASHES = pa.list_(pa.int64())
 _PARTS = records(words=_HASHES, seeds=_HASHES)
@@ -37,9 +39,9 @@ _ALIGNMENT = pa.struct({"score": pa.float64(), "start": pa.int32(), "end": pa.in
 class Search:
     """What counts as a copy.
 
-    Seeds have `seed_words` words whose surprisal adds up to `min_bits`; an item's rarest n-gram is always one. A score
-    is the alignment's share of a perfect one: 0.5 is half of the item verbatim, or all of it with every third word
-    replaced. Items of more than `part_words` words are searched as equal parts, and a copy of any part counts.
+    Seeds have `seed_words` words whose surprisal adds up to `min_bits`; the rarer half of an item's n-grams always are.
+    A score is the alignment's share of a perfect one: 0.5 is half of the item verbatim, or all of it with every third
+    word replaced. Items of more than `part_words` words are searched as equal parts, and a copy of any part counts.
     """
 
     seed_words: int = 3
@@ -148,10 +150,10 @@ def _rare_seeds(parts: DataFrame, texts: DataFrame, search: Search) -> DataFrame
     counts = stage(_word_counts(texts, _bitmap(words, "word")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     ahead = f"PARTITION BY part ORDER BY place ROWS BETWEEN CURRENT ROW AND {search.seed_words - 1} FOLLOWING"
-    surprisal = f"sum(log2({total + 1} / (coalesce(n, 0) + 1))) OVER ({ahead}) AS bits"
+    surprisal = f"sum(log2({total + _PRIOR_WORDS} / (coalesce(n, 0) + 1))) OVER ({ahead}) AS bits"
     grams = words.join(counts, "word", "left").selectExpr("part", "seed", surprisal).where("seed IS NOT NULL")
-    ranked = grams.selectExpr("*", "max(bits) OVER (PARTITION BY part) AS rarest")
-    return ranked.where(F.col("bits") >= F.least("rarest", F.lit(search.min_bits))).select("part", "seed").distinct()
+    ranked = grams.selectExpr("*", "median(bits) OVER (PARTITION BY part) AS usual")
+    return ranked.where(F.col("bits") >= F.least("usual", F.lit(search.min_bits))).select("part", "seed").distinct()
 
 
 def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
