@@ -39,7 +39,7 @@ _NAME_RULES = (
     (re.compile(r"_(key|salt|signature|dsn)_"), 0.6),
 )
 # Values that stand in for a secret.
-_PLACEHOLDER = r"(?i)^(?:[<\[{%]|\$[{(]|(.)\1*+$)|change_?me|example|placeholder|redacted|your[_ -]|x{5}"
+_PLACEHOLDER = r"^(?:[<\[{%]|\$[{(]|(.)\1*+$)|(?i:change_?me|example|placeholder|redacted|your[_ -]|x{5})"
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
@@ -187,7 +187,8 @@ def _reached(text: str) -> Iterator[tuple[int, int, str, float, int]]:
             if source and not source.claimed:
                 source.claimed = True
                 waiting += source.sources
-                yield from ((*span, target.name, weights[target.name], target.length) for span in source.literals)
+                length = max(target.length, source.length)
+                yield from ((*span, target.name, weights[target.name], length) for span in source.literals)
 
 
 def _sensitivity(name: str) -> float:
