@@ -24,7 +24,7 @@ THRESHOLD = 0.7
 
 _STEM_LETTERS = 4
 _BIAS = -4.0
-_SPARSITY = 0.05
+_SPARSITY = 0.005
 _STEPS = 300
 _LEAST_LEAK = 1e-4
 
