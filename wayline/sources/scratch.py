@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 # The folders that `stage` made in this process, by session. Nothing else is ever deleted.
 _staged: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_temporary: ContextVar[dict[SparkSession, list[str]]] = ContextVar("temporary stages")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,7 +24,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back, until `release` or the end of the application.
+    """Compute a frame once and read it back, until `release`, the end of `temporary_stages` or that of the application.
 
     Besides cutting the lineage, this tells the planner the frame's true size, so Spark broadcasts it
     only while it is below the broadcast threshold and shuffles it beyond.
@@ -30,13 +34,30 @@ def stage(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     system, location = files.resolve(spark, path)
     system.deleteOnExit(location)
-    _staged.setdefault(spark, []).append(path)
+    _temporary.get(_staged).setdefault(spark, []).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def release(spark: SparkSession) -> None:
     """Delete what was staged through this session. Frames that read it can no longer be used."""
-    for path in _staged.pop(spark, []):
+    _delete(spark, _staged.pop(spark, []))
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Delete what a block or decorated function stages as soon as it ends. For work whose results are all stored."""
+    made: dict[SparkSession, list[str]] = {}
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for spark, paths in made.items():
+            _delete(spark, paths)
+
+
+def _delete(spark: SparkSession, staged: list[str]) -> None:
+    for path in staged:
         system, location = files.resolve(spark, path)
         system.cancelDeleteOnExit(location)
         system.delete(location, True)
