@@ -14,6 +14,7 @@ from wayline.llm.decontamination import decontaminate
 from wayline.llm.jobs import standard_mix, toxicity_model
 from wayline.llm.lines import dedup_lines
 from wayline.llm.simhash import drop_near_duplicates
+from wayline.sources.scratch import temporary_stages
 from wayline.sources.store import Store
 
 
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     """Apply the stages to the folder's `documents`. Each result is stored below `output` and read by the next stage."""
     store, docs = Store(spark, output), corpus.read(spark, sf_dir)
     for name, apply in STAGES:
-        docs = store.write(name, apply(spark, docs, sf_dir))
+        with temporary_stages():
+            docs = store.write(name, apply(spark, docs, sf_dir))
     return docs
