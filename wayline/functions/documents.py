@@ -2,18 +2,52 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+
+# Standard JSON only, of any size.
+_STREAMING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)
+)
 
 
 def json_object(text: str, schema: str) -> Column:
     """The text as a struct of the given members, or null unless it is exactly one complete JSON object.
 
-    A member of the wrong type becomes null without spoiling the others. Spark's parsers stop after the first
-    value, so the text is put inside an envelope, which anything cut off or left over breaks.
+    A member of the wrong type becomes null without spoiling the others, and of a repeated one the last counts. Spark's
+    parsers stop after the first value, so the text is put inside an envelope, which anything cut off or left over breaks.
+
+    The variant parser is the faster, but it refuses very large documents and repeated names. What it refuses goes to
+    the streaming parser, which skips the members that are not asked for.
     """
-    envelope = f"""try_parse_json(concat('[', {text}, ',{{"end of text":true}}]'))"""
-    values = f"try_variant_get({envelope}, '$', 'array<struct<{schema}, `end of text`: boolean>>')"
+    envelope = f"""concat('[', {text}, ',{{"end of text":true}}]')"""
+    declared = ArrayType(StructType.fromDDL(f"struct<{schema}, `end of text`: boolean>"))
+    quick = f"try_variant_get(try_parse_json({envelope}), '$', 'array<struct<{schema}, `end of text`: boolean>>')"
     only = "if(size(v) = 2 AND v[1].`end of text`, v[0], NULL)"
-    return F.expr(f"transform(array({values}), v -> {only})[0]")
+    return F.expr(f"transform(array(coalesce({quick}, {_streamed(envelope, declared)})), v -> {only})[0]")
+
+
+def _streamed(text: str, kind: DataType) -> str:
+    """SQL that parses a text as the type, with the elements of arrays one by one so that none can spoil another."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STREAMING.items())
+    return f"transform(array(from_json({text}, '{_loose(kind)}', map({options}))), v -> {_typed('v', kind)})[0]"
+
+
+def _loose(kind: DataType) -> str:
+    """The type with text, which any JSON value can become, for its leaves and array elements."""
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'`{field.name}`: {_loose(field.dataType)}' for field in kind)}>"
+    if isinstance(kind, ArrayType):
+        return "array<variant>" if kind.elementType == VariantType() else "array<string>"
+    return "string"
+
+
+def _typed(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = ", ".join(f"{_typed(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in kind)
+        return f"if({value} IS NULL, NULL, struct({fields}))"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        return f"transform({value}, e -> if(startswith(e, '{{'), {_streamed('e', kind.elementType)}, NULL))"
+    return f"try_cast({value} AS {kind.simpleString()})"
 
 
 def number_sql(variant: str) -> str:
