@@ -182,6 +182,21 @@ def test_only_one_complete_json_object_is_read(spark):
     assert [row and [row.a] for row in read] == [*[None] * len(bad), [1], [None], [None]]
 
 
+def test_repeated_names_change_nothing_but_which_value_counts(spark):
+    # Deliberately corrupted answers, and members of the wrong type.
+    bad = ['"a": 1', '"a": 1} x', '"a": 1},{"a": 2}', '"a": 1}]', "'a': 1}", '"a": NaN}', '"a": 1,}']
+    good = ['"a": "one"}', '"a": "2", "b": 7}', '"b": [{"c": {"d": 5}}, 3, null, [{}], {"c": []}, {"c": "{}"}], "a": 1}']
+    column = json_object("text", "a: int, b: array<struct<c: struct<d: string>>>")
+    plain, repeated = (on_texts(spark, column, [lead + text for text in bad + good]) for lead in ("{", '{"n":1,"n":2,'))
+    assert plain == repeated and [row is None for row in plain] == [True] * len(bad) + [False] * len(good)
+    assert on_texts(spark, column, ['{"a": 1, "a": 2}'])[0].a == 2
+
+
+def test_thinning_a_long_steady_drive_needs_little_memory(spark):
+    path = "transform(sequence(0, 49999), i -> struct(8D * i AS x, 3 * sin(i) AS y, double(i) AS t_s)) AS path"
+    assert spark.range(1).selectExpr(path).select(fewest_instants("path", 10)).first()[0] == [0, 49_999]
+
+
 def test_thinning_keeps_the_fewest_instants(spark):
     def allowed(path, i, j):
         (x1, y1, t1), (x2, y2, t2) = path[i], path[j]

@@ -11,59 +11,78 @@ from wayline.functions import ragged
 _SIDES = np.exp(2j * np.pi * np.arange(8) / 8)
 _INSCRIBED = 0.92
 
+_SHORTCUTS_AT_ONCE = 2**15
+_INSTANTS_AT_ONCE = 2**20
+
 
 def fewest_instants(trajectory: str, tolerance_m: float) -> Column:
     """The indexes to keep of an array of (x, y, t_s), its first and last among them.
 
     A shortcut between two instants is allowed if a vehicle taking it at constant speed is never more than the
-    tolerance from an instant that it skips. The result is a shortest chain of shortcuts (Imai and Iri 1988).
+    tolerance from an instant that it skips. The result is a shortest chain of shortcuts (Imai and Iri 1988). It is
+    searched outwards hop by hop with one predecessor per instant, so memory is linear in the instants.
     """
 
     @F.arrow_udf("array<int>")
     def shortest_chains(trajectories: pa.Array) -> pa.Array:
         bounds = ragged.starts(trajectories)
         x, y, t = ragged.fields(trajectories, "x", "y", "t_s")
-        start, end = _shortcuts(x + 1j * y, t, bounds[ragged.owners(bounds) + 1], tolerance_m)
-
-        hops, onward = [0] * len(t), [-1] * len(t)
-        backwards = np.argsort(-start, kind="stable")
-        for here, there in zip(start[backwards].tolist(), end[backwards].tolist()):
-            if onward[here] < 0 or hops[there] < hops[here]:
-                hops[here], onward[here] = hops[there] + 1, there
-        chains = [[first] if first < after else [] for first, after in zip(bounds, bounds[1:])]
-        for chain in filter(None, chains):
-            while onward[chain[-1]] >= 0:
-                chain.append(onward[chain[-1]])
-        return pa.array([[index - chain[0] for index in chain] for chain in chains], pa.list_(pa.int32()))
+        place, first, last = x + 1j * y, bounds[ragged.owners(bounds)], bounds[ragged.owners(bounds) + 1] - 1
+        before, frontier = np.full(len(t), -1), np.unique(first)
+        before[frontier] = frontier
+        settled = before >= 0
+        while len(frontier := frontier[~settled[last[frontier]]]):
+            groups = np.array_split(frontier[::-1], len(frontier) // _SHORTCUTS_AT_ONCE + 1)
+            frontier = np.concatenate([_hop(place, t, last, some, tolerance_m, before, settled) for some in groups])
+            settled[frontier] = True
+
+        kept, here = np.zeros(len(t), bool), np.unique(last)
+        while len(here := here[~kept[here]]):
+            kept[here], here = True, before[here]
+        chosen = np.flatnonzero(kept)
+        return ragged.pack(np.searchsorted(chosen, bounds), (chosen - first[chosen]).astype(np.int32))
 
     return shortest_chains(trajectory)
 
 
-def _shortcuts(place: np.ndarray, t: np.ndarray, after_last: np.ndarray, tolerance: float):
-    """The starts and ends of all allowed shortcuts, grown one instant at a time from every start at once.
+def _hop(place, t, last, start, tolerance, before, settled) -> np.ndarray:
+    """Return the instants that a shortcut from the starts reaches for the first time. For every unsettled instant,
+    the latest start that reaches it is entered in `before`.
 
-    Each skipped instant confines the shortcut's velocity to a disc. Octagons within and around the discs settle most
+    Each skipped instant confines a shortcut's velocity to a disc. Octagons within and around the discs settle most
     velocities without going back over the instants, and a start is given up once the outer ones have nothing in common.
     """
-    start = np.arange(len(t))
-    inner = outer = np.full((len(t), len(_SIDES)), np.inf)
-    found, span = [(start[:0], start[:0])], 0
+    inner = outer = np.full((len(start), 1, len(_SIDES)), np.inf)
+    found, tried = [], 0
     while len(start):
-        span += 1
-        alive = (start + span < after_last[start]) & (sum(np.hsplit(outer, 2)) >= 0).all(axis=1)
-        start, inner, outer = start[alive], inner[alive], outer[alive]
-        seconds = (t[start + span] - t[start])[:, None]
-        velocity = (place[start + span] - place[start])[:, None] / seconds
-        towards = (velocity * _SIDES).real
-
-        allowed = ~(towards > inner).any(axis=1)
-        doubtful = ~allowed & (towards <= outer).all(axis=1)
-        origin = start[doubtful, None]
-        skipped = origin + np.arange(1, span)
-        error = np.abs(place[origin] + velocity[doubtful] * (t[skipped] - t[origin]) - place[skipped])
-        allowed[doubtful] = (error <= tolerance).all(axis=1)
-        found.append((start[allowed], start[allowed] + span))
-
-        outer = np.minimum(outer, towards + tolerance / seconds)
-        inner = np.minimum(inner, towards + _INSCRIBED * tolerance / seconds)
-    return (np.concatenate(column) for column in zip(*found))
+        spans = tried + 1 + np.arange(min(tried + 4, _SHORTCUTS_AT_ONCE // len(start) + 1))
+        origin, beyond = np.broadcast_arrays(start[:, None], start[:, None] + spans)
+        end = np.minimum(beyond, last[origin])
+        seconds = (t[end] - t[origin])[..., None]
+        towards = ((place[end] - place[origin])[..., None] / seconds * _SIDES).real
+        outer = np.minimum.accumulate(np.hstack([outer, towards + tolerance / seconds]), axis=1)
+        inner = np.minimum.accumulate(np.hstack([inner, towards + _INSCRIBED * tolerance / seconds]), axis=1)
+
+        useful = (end == beyond) & ~settled[end] & (origin > before[end])
+        allowed = useful & (towards <= outer[:, :-1]).all(axis=2)
+        doubtful = allowed & (towards > inner[:, :-1]).any(axis=2)
+        allowed[doubtful] = _within(place, t, origin[doubtful], end[doubtful], tolerance)
+        allowed |= useful & (spans == 1)
+        found.append(np.unique(end[allowed & (before[end] < 0)]))
+        np.maximum.at(before, end[allowed], origin[allowed])
+
+        alive = (end[:, -1] < last[start]) & (sum(np.hsplit(outer[:, -1], 2)) >= 0).all(axis=1)
+        start, inner, outer, tried = start[alive], inner[alive, -1:], outer[alive, -1:], spans[-1]
+    return np.concatenate(found)
+
+
+def _within(place, t, origin, end, tolerance) -> np.ndarray:
+    """Whether each shortcut keeps every instant that it skips within the tolerance."""
+    allowed, step = np.ones(len(origin), bool), _INSTANTS_AT_ONCE // (end - origin).max(initial=1) + 1
+    for low in range(0, len(origin), step):
+        tail, head = origin[low : low + step, None], end[low : low + step, None]
+        skipped = np.minimum(tail + np.arange((head - tail).max()), head)
+        velocity = (place[head] - place[tail]) / (t[head] - t[tail])
+        error = np.abs(place[tail] + velocity * (t[skipped] - t[tail]) - place[skipped])
+        allowed[low : low + step] = (error <= tolerance).all(axis=1)
+    return allowed
