@@ -71,7 +71,9 @@ def hamming_neighbours(fingerprints: DataFrame, max_distance: int, segments: int
     flips = entries.selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in ball)})) AS flip")
     probes = flips.where("value ^ flip <= value").selectExpr("fingerprint AS node", "segment", "value ^ flip AS value")
     near = f"filter(members, member -> bit_count(member ^ node) BETWEEN 1 AND {max_distance})"
-    return let(probes.join(table, bucket), neighbours=near).where("size(neighbours) > 0").select("node", "neighbours")
+    # The planner does not see that probes are many times the fingerprints, and might broadcast them.
+    found = let(probes.hint("merge").join(table, bucket), neighbours=near)
+    return found.where("size(neighbours) > 0").select("node", "neighbours")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, segments: int, tile_size: int) -> DataFrame:
