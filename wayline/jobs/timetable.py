@@ -16,8 +16,9 @@ from wayline.sources.timetable_files import read_feed
 def timetable_import(spark: SparkSession, feed_dir: str, *, output: str | None = None) -> DataFrame:
     """Load GTFS text files into the typed tables that all other jobs read, and account for every row.
 
-    Identical rows load once. Rows with an invalid place, a malformed time or an id that points nowhere go to
-    `<table>_rejected` with the reason. A rejection passes on: the stop times of a rejected trip are rejected too.
+    Identical rows load once. Rows with an invalid place, a malformed time, an unreadable number or an id that points
+    nowhere go to `<table>_rejected` with the reason and that number's text. A rejection passes on: the stop times of a
+    rejected trip are rejected too. Routes and services always load.
     """
     feed, store, checked = read_feed(spark, feed_dir), Store(spark, output), {}
 
@@ -26,7 +27,7 @@ def timetable_import(spark: SparkSession, feed_dir: str, *, output: str | None =
         return checked[name].where("reason IS NULL")
 
     def publish(name: str) -> None:
-        store.write(name, checked[name].where("reason IS NULL").drop("reason", "copies"))
+        store.write(name, checked[name].where("reason IS NULL").drop("reason", "copies", "unreadable"))
         store.write(f"{name}_rejected", checked[name].where("reason IS NOT NULL"))
 
     routes, services, stops, shapes = together(

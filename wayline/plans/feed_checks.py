@@ -1,6 +1,7 @@
 """The checks that timetable rows must pass when they are loaded.
 
 Each function returns a file's distinct rows with their number of `copies` and the `reason` for rejection, if any.
+Rows come with `unreadable`, the text of the numbers that did not convert.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from wayline.functions.clock import CLOCK_PATTERN
 from wayline.functions.projection import valid_place
 
+_UNREADABLE = "unreadable number"
+
 
 def routes(rows: DataFrame) -> DataFrame:
     return _distinct(rows).withColumn("reason", F.lit(None).cast("string"))
@@ -67,7 +70,7 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 
 def _misplaced(lon: str, lat: str) -> Column:
-    return F.when(~valid_place(lon, lat), "invalid place")
+    return F.when(F.col("unreadable").isNotNull(), _UNREADABLE).when(~valid_place(lon, lat), "invalid place")
 
 
 def _with_references(rows: DataFrame, targets: dict[str, DataFrame], reason: str) -> DataFrame:
@@ -76,4 +79,4 @@ def _with_references(rows: DataFrame, targets: dict[str, DataFrame], reason: str
     for column, loaded in targets.items():
         known = loaded.selectExpr(f"{column} AS known_{column}").distinct()
         joined = joined.join(known, F.expr(f"{column} = known_{column}"), "left")
-    return joined.selectExpr(*rows.columns, f"{reason} AS reason")
+    return joined.selectExpr(*rows.columns, f"if(unreadable IS NULL, {reason}, '{_UNREADABLE}') AS reason")

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wayline.sources import files
+
+# Spark does not split files of this size anyway.
+_SMALL_BYTES = 4 * 2**20
 _FORMAT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
 
@@ -17,15 +21,35 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns, found by the header: they may come in any order or among others, and absent ones are null.
 
-    Times without an offset are UTC. Allowing `line_breaks` in values means that each file is read by one task.
+    Times without an offset are UTC. Many tasks share a large file, unless some value really holds a line break.
     """
     declared, first_line = StructType.fromDDL(schema), spark.read.text(path).first()
     header = [name.strip('\ufeff" ') for name in first_line.value.split(",")] if first_line else declared.names
     layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+    line_breaks = files.size(spark, path)[1] <= _SMALL_BYTES or _has_line_breaks(spark, path)
     # With a null marker that no text contains, only an unquoted empty field is null.
     rows = spark.read.options(**_FORMAT).csv(path, StructType(layout), multiLine=line_breaks, nullValue="\uffff")
     absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
     return rows.withColumns(absent).select(declared.names)
+
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value runs over the end of a line, which leaves an odd number of quotes on that line."""
+    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return not spark.read.text(path).where(odd_quotes).isEmpty()
+
+
+def with_types(texts: DataFrame, schema: str) -> DataFrame:
+    """Columns of text as their declared types, and `unreadable`: the texts that would not convert, as JSON, or null."""
+    typed, faults = [], []
+    for field in StructType.fromDDL(schema):
+        value = f"try_cast({field.name} AS {field.dataType.simpleString()})"
+        typed.append(f"{value} AS {field.name}")
+        if field.dataType != StringType():
+            faults.append((field.name, f"if({value} IS NULL AND trim({field.name}) != '', {field.name}, NULL)"))
+    listed = f"to_json(struct({', '.join(f'{fault} AS {name}' for name, fault in faults)}))"
+    unreadable = f"if(coalesce({', '.join(fault for _, fault in faults)}) IS NULL, NULL, {listed})" if faults else "NULL"
+    return texts.selectExpr(*typed, f"string({unreadable}) AS unreadable")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from wayline.operators.frames import no_rows
 from wayline.session import together
 from wayline.sources import files
-from wayline.sources.delimited import read_csv
+from wayline.sources.delimited import read_csv, with_types
 from wayline.sources.tables import SCHEMAS, WEEKDAYS
 
 FILE_SCHEMAS = {
@@ -21,12 +21,9 @@ _DEPENDENCIES = {
     "stop_times": [("trips",), ("stops",)],
 }
 
-# The two largest files have no free text, hence no line breaks in values, so many tasks can share one file.
-_SPLITTABLE = ("stop_times", "shapes")
-
 
 def read_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The files of `FILE_SCHEMAS` with their declared types; all other files and columns are ignored.
+    """The files of `FILE_SCHEMAS` as `with_types` gives them; all other files and columns are ignored.
 
     An absent file is empty, but it is an error if a file that is there depends on it.
     """
@@ -40,9 +37,10 @@ def read_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
                 raise FileNotFoundError(f"{name}.txt depends on {' or '.join(f'{other}.txt' for other in group)}")
 
     def read(name: str) -> DataFrame:
+        texts = ", ".join(f"{column} string" for column in StructType.fromDDL(FILE_SCHEMAS[name]).names)
         if name not in present:
-            return no_rows(spark, StructType.fromDDL(FILE_SCHEMAS[name]))
-        return read_csv(spark, f"{folder}/{name}.txt", FILE_SCHEMAS[name], line_breaks=name not in _SPLITTABLE)
+            return with_types(no_rows(spark, StructType.fromDDL(texts)), FILE_SCHEMAS[name])
+        return with_types(read_csv(spark, f"{folder}/{name}.txt", texts), FILE_SCHEMAS[name])
 
     feed = dict(zip(FILE_SCHEMAS, together(spark, *(lambda name=name: read(name) for name in FILE_SCHEMAS))))
     if "shapes" not in present and not feed["trips"].where("shape_id != ''").isEmpty():
