@@ -1,88 +1,170 @@
-"""Observed trips against the timetable."""
+"""Observed trips against the timetable.
+
+`build` is the output folder of `realtime_trips_build`, and `schedule_build` that of `schedule_trips_build`. Without
+them, trajectories come from the matcher's replies and segments from the timetable.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import inputs
+from wayline.jobs.observed import realtime_trips_build
+from wayline.jobs.schedule import schedule_trips_build
+from wayline.operators.frames import union_all
 from wayline.operators.histograms import fixed_buckets
 from wayline.plans import delays
 from wayline.plans.districts import Districts
 from wayline.region import OBSERVED_DATE
 from wayline.session import together
-from wayline.sources.scratch import stage
+from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
+BUCKET_KMH = 5
+
 
+@temporary_stages()
 def stop_delays(
-    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, build: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Find and store when each observed trip really passed each of its stops, and how late that was."""
-    visits = inputs.stop_delays(Tables(spark, data_dir), date)
-    return Store(spark, output).write("stop_delays", visits).drop("startdate")
+    return Store(spark, output).write("stop_delays", _visits(Tables(spark, data_dir), date, build)).drop("startdate")
 
 
-def rt_stop_segments(spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE) -> DataFrame:
+def rt_stop_segments(
+    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, build: str | None = None
+) -> DataFrame:
     """Pair successive observed stops of each trip, with scheduled and actual times at both ends."""
-    return delays.stop_segments(inputs.stop_delays(Tables(spark, data_dir), date)).drop("startdate")
+    return delays.stop_segments(_visits(Tables(spark, data_dir), date, build)).drop("startdate")
 
 
 def delayed_bus_count(
-    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, late_s: int = delays.LATE_S
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    late_s: int = delays.LATE_S,
+    build: str | None = None,
 ) -> DataFrame:
     """Count the bus stop visits, and their trips, that are far off the timetable."""
     tables = Tables(spark, data_dir)
-    trajectories = stage(inputs.observed_trips(tables).drop("line"))
-    return delays.delayed_buses(inputs.stop_delays(tables, date, trajectories), trajectories, tables["routes"], late_s)
+    trips = inputs.built_observed_trips(spark, build) if build else stage(inputs.observed_trips(tables).drop("line"))
+    return delays.delayed_buses(inputs.stop_delays(tables, date, trips), trips, tables["routes"], late_s)
 
 
-def route_punctuality(spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE) -> DataFrame:
+def route_punctuality(
+    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, build: str | None = None
+) -> DataFrame:
     """Summarise the delays of each route and scheduled hour."""
-    return delays.punctuality(stage(inputs.stop_delays(Tables(spark, data_dir), date)))
+    return delays.punctuality(stage(_visits(Tables(spark, data_dir), date, build)))
 
 
+@temporary_stages()
 def speed_diffs(
     spark: SparkSession,
     data_dir: str,
     *,
     date: str = OBSERVED_DATE,
     build: str | None = None,
+    schedule_build: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Compare observed with scheduled speed on every stop-to-stop path, and store each step on the way.
-
-    `build` is the output folder of `realtime_trips_build`. Without it, trajectories come from the matcher's replies.
-    """
+    """Compare observed with scheduled speed on every stop-to-stop path, and store each step on the way."""
     tables, store = Tables(spark, data_dir), Store(spark, output)
-    trajectories = Store(spark, build).current().read("observed_trips") if build else None
 
     def observe() -> DataFrame:
-        visits = store.write("stop_delays", inputs.stop_delays(tables, date, trajectories))
+        visits = store.write("stop_delays", _visits(tables, date, build))
         return store.write("rt_stop_segments", delays.stop_segments(visits))
 
-    seen, planned = together(spark, observe, lambda: inputs.schedule(tables).segments())
+    seen, planned = together(spark, observe, lambda: inputs.segments(tables, schedule_build))
     return store.write("speed_diffs", delays.speed_differences(seen, planned)).drop("path")
 
 
 def speed_diff_histogram(
-    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, width_kmh: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    width_kmh: int = BUCKET_KMH,
+    build: str | None = None,
+    schedule_build: str | None = None,
 ) -> DataFrame:
     """Count paths by how much their observed speed differs from the timetable."""
     seen, planned = together(
         spark,
-        lambda: stage(rt_stop_segments(spark, data_dir, date=date)),
-        lambda: inputs.schedule(Tables(spark, data_dir)).segments(),
+        lambda: stage(rt_stop_segments(spark, data_dir, date=date, build=build)),
+        lambda: inputs.segments(Tables(spark, data_dir), schedule_build),
     )
-    differences = delays.speed_differences(seen, planned)
-    return fixed_buckets(differences, "diff", width_kmh).toDF("bucket_start", "speed_diff_range", "segment_count")
+    return _histogram(delays.speed_differences(seen, planned), width_kmh)
 
 
-def district_speed_gaps(spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE) -> DataFrame:
+def district_speed_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    build: str | None = None,
+    schedule_build: str | None = None,
+) -> DataFrame:
     """Show in which districts and parts of the day vehicles run slower than scheduled."""
     tables = Tables(spark, data_dir)
     districts, seen, planned = together(
         spark,
         lambda: Districts.of(tables["map_layers"]),
-        lambda: stage(rt_stop_segments(spark, data_dir, date=date)),
-        lambda: inputs.schedule(tables).segments(),
+        lambda: stage(rt_stop_segments(spark, data_dir, date=date, build=build)),
+        lambda: inputs.segments(tables, schedule_build),
     )
     return districts.speed_gaps(planned, seen)
+
+
+@temporary_stages()
+def realtime_reports_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    build: str | None = None,
+    schedule_build: str | None = None,
+    output: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Replace all delay and speed reports as catalog tables, and return how many rows each has.
+
+    A build that is not given is first made and stored below the output folder. SQL also finds the trajectories, as
+    `observed_trips`. Every run writes every report, so a run after a stop completes the set.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, output)
+    seen_in, planned_in = build or store.path("realtime_build"), schedule_build or store.path("schedule_build")
+    districts, *_ = together(
+        spark,
+        lambda: Districts.of(tables["map_layers"]),
+        lambda: build or realtime_trips_build(spark, data_dir, output=seen_in),
+        lambda: schedule_build or schedule_trips_build(spark, data_dir, date=date, output=planned_in),
+    )
+    trips = Store(spark, seen_in).current().expose(inputs.OBSERVED_TRIPS, database)
+    planned = inputs.segments(tables, planned_in)
+    stored = {}
+
+    def refresh(name: str, rows: DataFrame) -> DataFrame:
+        stored[name] = store.register(name, rows, database)
+        return stored[name]
+
+    visits = stage(inputs.stop_delays(tables, date, trips))
+    seen = refresh("rt_stop_segments", delays.stop_segments(visits).drop("startdate"))
+    differences, *_ = together(
+        spark,
+        lambda: refresh("speed_diffs", delays.speed_differences(seen, planned)),
+        lambda: refresh("stop_delays", visits.drop("startdate")),
+        lambda: refresh("delayed_bus_count", delays.delayed_buses(visits, trips, tables["routes"])),
+        lambda: refresh("route_punctuality", delays.punctuality(visits)),
+        lambda: refresh("district_speed_gaps", districts.speed_gaps(planned, seen)),
+    )
+    refresh("speed_diff_histogram", _histogram(differences, BUCKET_KMH))
+    return union_all(stored[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name in sorted(stored))
+
+
+def _visits(tables: Tables, date: str, build: str | None) -> DataFrame:
+    return inputs.stop_delays(tables, date, inputs.built_observed_trips(tables.spark, build) if build else None)
+
+
+def _histogram(differences: DataFrame, width_kmh: int) -> DataFrame:
+    return fixed_buckets(differences, "diff", width_kmh).toDF("bucket_start", "speed_diff_range", "segment_count")

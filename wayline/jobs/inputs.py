@@ -1,13 +1,20 @@
 """What several jobs derive from the input tables in the same way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.clock import date_literal
 from wayline.plans import delays, observed, polls, replies, timetable, tracks
 from wayline.plans.schedule import Schedule
+from wayline.sources import capture_files
+from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
+# The tables of the two builds that reports read.
+SEGMENTS = "trip_segs"
+TRAJECTORIES = "scheduled_trips"
+OBSERVED_TRIPS = "observed_trips"
+
 
 def trip_calls(
     tables: Tables, date: str | None = None, among: DataFrame | None = None, departures: bool = False
@@ -16,6 +23,7 @@ def trip_calls(
     trips, stop_times = tables["trips"], tables["stop_times"]
     if date:
         trips = trips.join(service_dates(tables, date), "service_id", "semi")
+        stop_times = stop_times.join(trips.select("trip_id"), "trip_id", "semi")
     if among is not None:
         stop_times = stop_times.join(among.select("trip_id"), "trip_id", "semi")
     return timetable.trip_calls(trips, stop_times, departures)
@@ -29,12 +37,28 @@ def schedule(tables: Tables, reused: bool = False) -> Schedule:
     return Schedule.of(trip_calls(tables), tables["stops"], tables["shapes"], reused)
 
 
-def scheduled_trips(tables: Tables, date: str) -> DataFrame:
-    """The trajectories that the timetable plans for a date."""
+def segments(tables: Tables, build: str | None = None) -> DataFrame:
+    """The scheduled segments, from the output folder of `schedule_trips_build` or else from the timetable."""
+    return Store(tables.spark, build).read(SEGMENTS) if build else schedule(tables).segments()
+
+
+def scheduled_trips(tables: Tables, date: str, build: str | None = None) -> DataFrame:
+    """The trajectories that the timetable plans for a date. A `build` must be for that date."""
+    if build:
+        stored = Store(tables.spark, build).read(TRAJECTORIES)
+        built = stored.select("service_date").first()
+        if built and built.service_date.isoformat() != date:
+            raise ValueError(f"{build} was built for {built.service_date}, not {date}")
+        return stored
     plan = Schedule.of(trip_calls(tables, date), tables["stops"], tables["shapes"])
     return plan.trajectories(service_dates(tables, date))
 
 
+def recorded(tables: Tables, name: str, path: str | None) -> DataFrame:
+    """The positions or feed entities of the data folder, or of the capture files at another path."""
+    return capture_files.read(tables.spark, path, name) if path else tables[name]
+
+
 def parsed_polls(tables: Tables) -> DataFrame:
     return polls.parsed(tables.spread("position_polls"))
 
@@ -65,6 +89,11 @@ def observed_trips(tables: Tables, date: str | None = None) -> DataFrame:
     return observed.trajectories(judged_trips(tables, date))
 
 
+def built_observed_trips(spark: SparkSession, build: str) -> DataFrame:
+    """The trajectories in the output folder of `realtime_trips_build`."""
+    return Store(spark, build).current().read(OBSERVED_TRIPS)
+
+
 def stop_delays(tables: Tables, date: str, trajectories: DataFrame | None = None) -> DataFrame:
     """The delays on a date, of stored trajectories or else of `observed_trips`."""
     seen = tables["matcher_replies"] if trajectories is None else trajectories

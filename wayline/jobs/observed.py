@@ -7,7 +7,7 @@ from wayline.jobs.replies import write_tracks
 from wayline.plans import observed, quality, replies
 from wayline.session import together
 from wayline.sources.matched_files import MatchedFiles
-from wayline.sources.scratch import stage
+from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
@@ -43,13 +43,14 @@ def rt_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return observed.rejected(inputs.judged_trips(Tables(spark, data_dir)))
 
 
+@temporary_stages()
 def realtime_trips_build(
     spark: SparkSession, data_dir: str, *, matched: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Load matched positions and lines, store one trajectory per observed trip and date, and return the instants.
 
-    `matched` is the output folder of `match_export`; without it, its CSV files are first made from the replies. The
-    tables form one release (see `Store.current`), so readers get either all of the old ones or all of the new.
+    `matched` is the output folder of `match_export` or `map_match_lines`; without it, the CSV files are first made
+    from the replies. The tables form one release (see `Store.current`), so readers get all old ones or all new ones.
     """
     store, exports = Store(spark, output), MatchedFiles(Store(spark, matched))
     if not matched:
@@ -60,9 +61,9 @@ def realtime_trips_build(
             lambda: release.write("matched_positions", exports.read_positions()),
             lambda: release.write("matched_shapes", exports.read_shapes()),
         )
-        sizes = points.groupBy("trip_id", "route_id").count()
+        sizes = observed.trip_sizes(points, lines)
         judged = observed.judged_trips(observed.valid_points(observed.assemble_tracks(points, lines)), sizes)
-        trips = release.write("observed_trips", observed.trajectories(judged))
+        trips = release.write(inputs.OBSERVED_TRIPS, observed.trajectories(judged))
         clashes = release.write("trips_on_two_routes", quality.repeated_keys(trips, ["trip_id", "startdate"]))
         release.report("realtime_trips_build", trips_on_two_routes=clashes.count())
     return observed.instants(trips)

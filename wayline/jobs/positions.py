@@ -9,10 +9,11 @@ from wayline.functions.projection import to_plane_if_valid
 from wayline.jobs import inputs
 from wayline.operators.frames import figures, lowest
 from wayline.operators.ordering import in_global_order, with_row_numbers
-from wayline.plans import polls, positions, shapes, tracks
+from wayline.plans import bunching, polls, positions, shapes, tracks
 from wayline.plans.province import GRID_M
-from wayline.sources import geojson
-from wayline.sources.scratch import stage
+from wayline.session import together
+from wayline.sources import capture_files, geojson
+from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
@@ -31,11 +32,23 @@ def capture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.capture_counts(polls.log(parsed), polls.unique_per_capture(polls.positions(parsed)))
 
 
+def capture_files_import(spark: SparkSession, capture_dir: str, *, output: str | None = None) -> DataFrame:
+    """Load the Parquet files of earlier recorders into `vehicle_positions` and `feed_entities`, and return their rows.
+
+    Flat positions with text times and nested camelCase feeds may lie side by side. A file of neither layout, or
+    without its time, stops the job before anything is written.
+    """
+    store, read = Store(spark, output), capture_files.read_all(spark, capture_dir)
+    flat, nested = together(spark, *(lambda name=name: store.write(name, read[name]) for name in read))
+    loaded = flat.selectExpr("'positions' AS layout", "fetch_time", *positions.POSITION, "timestamp(NULL) position_time")
+    return loaded.unionByName(polls.flat_entities(nested).selectExpr("'feed' AS layout", "*"), allowMissingColumns=True)
+
+
 def feed_convert(
     spark: SparkSession, data_dir: str, *, capture: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Convert the nested feed, or another `capture` of it, into a flat table of positions."""
-    entities = Tables(spark, data_dir).read("feed_entities", capture)
+    entities = inputs.recorded(Tables(spark, data_dir), "feed_entities", capture)
     return Store(spark, output).write("feed_positions", polls.feed_positions(entities))
 
 
@@ -66,17 +79,18 @@ def positions_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_plane_if_valid(Tables(spark, data_dir)["vehicle_positions"])
 
 
+@temporary_stages()
 def positions_archive_merge(
     spark: SparkSession,
     data_dir: str,
     *,
-    loads: Sequence[str] = ("positions", "polls", "feed", "polls"),
+    loads: Sequence[str] = ("positions", "polls", "feed"),
     output: str | None = None,
 ) -> DataFrame:
     """Merge position sources, one after the other, into an archive kept by date, and return the archive.
 
     It holds each position once per date, from the source that saw it first. Neither the order of the loads nor
-    repeating one changes it, as the default does with the polls, and a load rewrites only the dates that it has.
+    repeating one changes it, and a load rewrites only the dates that it has.
     """
     tables = Tables(spark, data_dir)
     sources = {
@@ -97,6 +111,7 @@ def position_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.legs(Tables(spark, data_dir)["vehicle_positions"])
 
 
+@temporary_stages()
 def match_prepare(
     spark: SparkSession, data_dir: str, *, jump_m: float = tracks.JUMP_M, output: str | None = None
 ) -> DataFrame:
@@ -118,6 +133,12 @@ def route_deviation(spark: SparkSession, data_dir: str, *, off_route_m: float =
     return tracks.deviation(inputs.kept_points(tables), tables["trips"], shapes.lines(tables["shapes"]), off_route_m)
 
 
+def vehicle_bunching(spark: SparkSession, data_dir: str, *, limit_m: float = 200.0) -> DataFrame:
+    """Show on which routes and at what hours vehicles of different trips run bunched together."""
+    tables = Tables(spark, data_dir)
+    return bunching.bunched_shares(tables["vehicle_positions"], tables["trips"], limit_m)
+
+
 def approx_grid_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct vehicles and trips seen in each square kilometre on each day."""
     return positions.grid_activity(Tables(spark, data_dir)["vehicle_positions"], GRID_M)

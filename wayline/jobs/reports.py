@@ -1,9 +1,12 @@
-"""Reports on the scheduled service. Stored tables keep their geometry, for maps; returned rows do not."""
+"""Reports on the scheduled service. Stored tables keep their geometry, for maps; returned rows do not.
+
+`build` is the output folder of `schedule_trips_build`. Without it, a report starts from the timetable.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import inputs
-from wayline.jobs.schedule import SEGMENTS, TRAJECTORIES
+from wayline.jobs.inputs import SEGMENTS, TRAJECTORIES
 from wayline.operators.frames import union_all
 from wayline.operators.histograms import equal_bins
 from wayline.operators.ordering import numbered
@@ -11,7 +14,7 @@ from wayline.plans import districts, malls, population, province, speeds, timeta
 from wayline.plans.districts import Districts
 from wayline.region import SERVICE_DATE
 from wayline.session import together
-from wayline.sources.scratch import stage
+from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
@@ -20,136 +23,165 @@ SLOW_KMH, FAST_KMH = 30.0, 50.0
 NEAR_MALL_M = 200.0
 
 
-def schedule_speeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+@temporary_stages()
+def schedule_speeds(
+    spark: SparkSession, data_dir: str, *, build: str | None = None, output: str | None = None
+) -> DataFrame:
     """Average the scheduled speed on each segment of each route."""
-    means = speeds.route_speeds(inputs.schedule(Tables(spark, data_dir)).segments())
+    means = speeds.route_speeds(inputs.segments(Tables(spark, data_dir), build))
     return Store(spark, output).write("schedule_speeds", means).drop("path")
 
 
-def slow_segment_count(spark: SparkSession, data_dir: str, *, below_kmh: float = SLOW_KMH) -> DataFrame:
+def slow_segment_count(
+    spark: SparkSession, data_dir: str, *, below_kmh: float = SLOW_KMH, build: str | None = None
+) -> DataFrame:
     """Count the scheduled segments that are slower than a limit."""
-    return speeds.slow_share(inputs.schedule(Tables(spark, data_dir)).segments(), below_kmh)
+    return speeds.slow_share(inputs.segments(Tables(spark, data_dir), build), below_kmh)
 
 
+@temporary_stages()
 def fast_bus_segments(
-    spark: SparkSession, data_dir: str, *, above_kmh: float = FAST_KMH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    above_kmh: float = FAST_KMH,
+    build: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Find the segments on which buses would have to break a speed limit to keep to the timetable."""
     tables = Tables(spark, data_dir)
-    fast = speeds.fast_buses(inputs.schedule(tables).segments(), tables["routes"], above_kmh)
+    fast = speeds.fast_buses(inputs.segments(tables, build), tables["routes"], above_kmh)
     stored = Store(spark, output).write("fast_bus_segments", numbered(fast, ["path_trip_id", "stop1_sequence"]))
     return stored.drop("row_no", "path")
 
 
 def fast_segments_near_point(
-    spark: SparkSession, data_dir: str, *, x: float = -749498.6, y: float = -1051660.6, radius_m: float = 10.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    x: float = -749498.6,
+    y: float = -1051660.6,
+    radius_m: float = 10.0,
+    build: str | None = None,
 ) -> DataFrame:
     """Find the fast bus segments that pass a spot in the plane."""
     tables = Tables(spark, data_dir)
-    fast = speeds.fast_buses(inputs.schedule(tables).segments(), tables["routes"], FAST_KMH)
+    fast = speeds.fast_buses(inputs.segments(tables, build), tables["routes"], FAST_KMH)
     return speeds.passing(fast, x, y, radius_m).drop("path")
 
 
+@temporary_stages()
 def routes_per_segment(
-    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Count the bus routes that share each stop-to-stop segment in the afternoon peak."""
     tables = Tables(spark, data_dir)
-    plan = inputs.schedule(tables)
-    shared = _peak_routes(tables, plan.segments(), plan.trips, date)
+    shared = _peak_routes(tables, inputs.segments(tables, build), date)
     return Store(spark, output).write("routes_per_segment", shared).drop("path")
 
 
 def routes_per_segment_histogram(
-    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, bins: int = 30
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, bins: int = 30, build: str | None = None
 ) -> DataFrame:
     """Show how many segments are shared by how many bus routes."""
     tables = Tables(spark, data_dir)
-    plan = inputs.schedule(tables)
-    shared = _peak_routes(tables, plan.segments(), plan.trips, date)
+    shared = _peak_routes(tables, inputs.segments(tables, build), date)
     return equal_bins(shared, "num_routes", bins).withColumnRenamed("count", "segment_count")
 
 
-def district_speeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+@temporary_stages()
+def district_speeds(
+    spark: SparkSession, data_dir: str, *, build: str | None = None, output: str | None = None
+) -> DataFrame:
     """Average the scheduled speed in each district for the four parts of the day."""
     tables = Tables(spark, data_dir)
-    plan, by_district, outlines = together(
+    segments, by_district, outlines = together(
         spark,
-        lambda: inputs.schedule(tables),
+        lambda: inputs.segments(tables, build),
         lambda: Districts.of(tables["map_layers"]),
         lambda: stage(districts.outlines(tables["map_layers"])),
     )
-    means = by_district.scheduled_speeds(plan.segments()).join(outlines, "district_id")
+    means = by_district.scheduled_speeds(segments).join(outlines, "district_id")
     return Store(spark, output).write("district_speeds", means).drop("outline")
 
 
-def route_district_km(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
+def route_district_km(
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None
+) -> DataFrame:
     """Total each route's scheduled vehicle kilometres in each district for a day."""
     tables = Tables(spark, data_dir)
     by_district, trips = together(
-        spark, lambda: Districts.of(tables["map_layers"]), lambda: inputs.scheduled_trips(tables, date)
+        spark, lambda: Districts.of(tables["map_layers"]), lambda: inputs.scheduled_trips(tables, date, build)
     )
     return by_district.vehicle_km(trips)
 
 
+@temporary_stages()
 def mall_trip_intervals(
     spark: SparkSession,
     data_dir: str,
     *,
     date: str = SERVICE_DATE,
     radius_m: float = NEAR_MALL_M,
+    build: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Count the scheduled trips that pass near each mall, by two-hour slot."""
     tables = Tables(spark, data_dir)
-    nearby = malls.nearby_trips(inputs.scheduled_trips(tables, date), tables["map_layers"], radius_m)
+    nearby = malls.nearby_trips(inputs.scheduled_trips(tables, date, build), tables["map_layers"], radius_m)
     return Store(spark, output).write("mall_trip_intervals", nearby)
 
 
 def mall_trips_report(
-    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Set each mall's nearby trips against its distance from the centre, and store them as a slot-by-mall table."""
     store = Store(spark, output)
-    nearby = mall_trip_intervals(spark, data_dir, date=date, output=store.folder)
+    nearby = mall_trip_intervals(spark, data_dir, date=date, build=build, output=store.folder)
     report = malls.ranked_report(nearby, malls.centre_distances(Tables(spark, data_dir)["map_layers"]))
     store.write("mall_trips_wide", malls.wide_report(report))
     return report
 
 
+@temporary_stages()
 def grid_trip_counts(
-    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Count the scheduled trips through each square kilometre of the province."""
-    return Store(spark, output).write("grid_trip_counts", _grid_counts(Tables(spark, data_dir), date)).drop("outline")
+    counts = _grid_counts(Tables(spark, data_dir), date, build)
+    return Store(spark, output).write("grid_trip_counts", counts).drop("outline")
 
 
-def grid_population_service(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE) -> DataFrame:
+def grid_population_service(
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None
+) -> DataFrame:
     """Set trips against residents in each square kilometre, to find poorly served areas."""
     tables = Tables(spark, data_dir)
     tiles = tables.spread("population_tiles")
     counts, residents = together(
         spark,
-        lambda: _grid_counts(tables, date),
+        lambda: _grid_counts(tables, date, build),
         lambda: stage(province.residents(population.in_province(tiles, tables["map_layers"]))),
     )
     return province.service_levels(counts, residents)
 
 
+@temporary_stages()
 def border_crossing_trips(
-    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Find the scheduled trips that leave the province and come back, and what they drive outside it."""
     tables = Tables(spark, data_dir)
     trajectories, area = together(
         spark,
-        lambda: stage(inputs.scheduled_trips(tables, date).select("trip_id", "route_id", "line")),
+        lambda: stage(inputs.scheduled_trips(tables, date, build).select("trip_id", "route_id", "line")),
         lambda: province.area(tables["map_layers"]),
     )
     crossings = province.border_crossings(trajectories, area)
     return Store(spark, output).write("border_crossing_trips", crossings).drop("outside")
 
 
+@temporary_stages()
 def schedule_reports_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -161,14 +193,14 @@ def schedule_reports_refresh(
 ) -> DataFrame:
     """Replace all timetable reports as catalog tables, and return how many rows each has.
 
-    `build` is the output folder of `schedule_trips_build` for the date. Without it, segments and trajectories are
-    built and stored first. Every run writes every report, so a run after a stop completes the set.
+    Without a `build`, segments and trajectories are made and stored first. Every run writes every report, so a run
+    after a stop completes the set.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
     layers, routes = tables["map_layers"], tables["routes"]
     (segments, trajectories), by_district, outlines, area, cells = together(
         spark,
-        lambda: _stored_build(Store(spark, build), date) if build else _fresh_build(tables, date, store),
+        lambda: _segments_and_trips(tables, date, build, store),
         lambda: Districts.of(layers),
         lambda: stage(districts.outlines(layers)),
         lambda: province.area(layers),
@@ -177,7 +209,7 @@ def schedule_reports_refresh(
     reports = {
         "route_type_share": lambda: timetable.route_type_share(routes),
         "border_crossing_trips": lambda: province.border_crossings(trajectories, area),
-        "routes_per_segment": lambda: _peak_routes(tables, segments, inputs.trip_calls(tables), date),
+        "routes_per_segment": lambda: _peak_routes(tables, segments, date),
         "population_clip": lambda: population.with_crop(population.in_province(tables["population_tiles"], layers)),
         "province_grid": lambda: cells,
         "grid_trip_counts": lambda: province.trip_counts(trajectories, area, cells),
@@ -195,7 +227,9 @@ def schedule_reports_refresh(
     return union_all(together(spark, *(lambda name=name: refresh(name) for name in reports)))
 
 
-def _fresh_build(tables: Tables, date: str, store: Store) -> list[DataFrame]:
+def _segments_and_trips(tables: Tables, date: str, build: str | None, store: Store) -> list[DataFrame]:
+    if build:
+        return [inputs.segments(tables, build), inputs.scheduled_trips(tables, date, build)]
     plan = inputs.schedule(tables, reused=True)
     return together(
         tables.spark,
@@ -204,23 +238,15 @@ def _fresh_build(tables: Tables, date: str, store: Store) -> list[DataFrame]:
     )
 
 
-def _stored_build(build: Store, date: str) -> list[DataFrame]:
-    trajectories = build.read(TRAJECTORIES)
-    built = trajectories.select("service_date").first()
-    if built and built.service_date.isoformat() != date:
-        raise ValueError(f"{build.folder} was built for {built.service_date}, not {date}")
-    return [build.read(SEGMENTS), trajectories]
-
-
-def _peak_routes(tables: Tables, segments: DataFrame, trip_calls: DataFrame, date: str) -> DataFrame:
-    running = trip_calls.join(inputs.service_dates(tables, date), "service_id", "semi")
+def _peak_routes(tables: Tables, segments: DataFrame, date: str) -> DataFrame:
+    running = inputs.trip_calls(tables, date)
     return speeds.routes_per_segment(segments, speeds.of_buses(running, tables["routes"]), PEAK_FROM_S, PEAK_TO_S)
 
 
-def _grid_counts(tables: Tables, date: str) -> DataFrame:
+def _grid_counts(tables: Tables, date: str, build: str | None) -> DataFrame:
     trajectories, area, cells = together(
         tables.spark,
-        lambda: inputs.scheduled_trips(tables, date),
+        lambda: inputs.scheduled_trips(tables, date, build),
         lambda: province.area(tables["map_layers"]),
         lambda: stage(province.grid(tables["map_layers"])),
     )

@@ -6,15 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import inputs
+from wayline.jobs.inputs import SEGMENTS, TRAJECTORIES
 from wayline.plans import quality, schedule, shapes
 from wayline.region import OBSERVED_DATE, SERVICE_DATE
 from wayline.session import together
+from wayline.sources.scratch import temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
-SEGMENTS = "trip_segs"
-TRAJECTORIES = "scheduled_trips"
-
 
 def shape_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble shape points into lines in metres, with the distance along the line at each vertex."""
@@ -32,6 +31,7 @@ def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.schedule(Tables(spark, data_dir)).stops()
 
 
+@temporary_stages()
 def trip_segs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Cut each trip's line into stop-to-stop segments with times and lengths, and store them with their paths."""
     segments = inputs.schedule(Tables(spark, data_dir)).segments()
@@ -54,6 +54,7 @@ def dated_trip_points(spark: SparkSession, data_dir: str, *, date: str = SERVICE
     return schedule.dated_points(inputs.schedule(tables).points(), inputs.service_dates(tables, date))
 
 
+@temporary_stages()
 def schedule_trips_build(
     spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, output: str | None = None
 ) -> DataFrame:
@@ -72,24 +73,23 @@ def schedule_trips_build(
         lambda: store.write("dropped_trips", plan.dropped_trips()).count(),
         lambda: store.write("trip_stops", plan.stops()),
         lambda: store.write(SEGMENTS, plan.segments()),
-        lambda: store.write("trip_points", plan.points()),
-        lambda: store.write("dated_points", schedule.dated_points(plan.points(), dates)),
+        lambda: store.write("dated_points", schedule.dated_points(store.write("trip_points", plan.points()), dates)),
     )
     store.report("schedule_trips_build", date=date, dropped_trips=n_dropped)
     return schedule.instants(trajectories).select("trip_id", "service_date", "instant_no", "route_id", "x", "y", "t_s")
 
 
+@temporary_stages()
 def schedule_trips_by_date(
     spark: SparkSession,
     data_dir: str,
     *,
-    dates: Sequence[str] = (SERVICE_DATE, OBSERVED_DATE, SERVICE_DATE),
+    dates: Sequence[str] = (SERVICE_DATE, OBSERVED_DATE),
     output: str | None = None,
 ) -> DataFrame:
     """Build dates one after the other into a trajectory table kept by date, and summarise all that it then holds.
 
-    A date that is already there, like the last of the default dates, is replaced, also if nothing runs on it any more.
-    Other dates are not touched.
+    A date that is already there is replaced, also if nothing runs on it any more. Other dates are not touched.
     """
     tables = Tables(spark, data_dir)
     plan = inputs.schedule(tables, reused=True)
@@ -100,6 +100,8 @@ def schedule_trips_by_date(
     return schedule.summaries(table.read(), "trip_id", "service_date", "route_id")
 
 
-def fleet_snapshots(spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, every_s: int = 300) -> DataFrame:
+def fleet_snapshots(
+    spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, every_s: int = 300, build: str | None = None
+) -> DataFrame:
     """Give the scheduled place of every running vehicle at regular times of a day, for example to animate a map."""
-    return schedule.snapshots(inputs.scheduled_trips(Tables(spark, data_dir), date), every_s)
+    return schedule.snapshots(inputs.scheduled_trips(Tables(spark, data_dir), date, build), every_s)

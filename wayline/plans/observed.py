@@ -37,6 +37,13 @@ def assemble_tracks(points: DataFrame, lines: DataFrame) -> DataFrame:
     return points.groupBy("request_id").agg(F.expr(f"collect_list({fix}) AS fixes")).join(lines, "request_id")
 
 
+def trip_sizes(points: DataFrame, lines: DataFrame) -> DataFrame:
+    """About how many instants (`count`) the stored fixes and lines give each trip and route."""
+    trip = ["trip_id", "route_id"]
+    entries = points.selectExpr(*trip, "1 AS n").union(lines.selectExpr(*trip, "size(line.lon)"))
+    return entries.groupBy(*trip).agg(F.expr("sum(n) AS count"))
+
+
 def vertex_fractions(tracks: DataFrame) -> DataFrame:
     """Every vertex of a driven line with the fraction at which the line first reaches its place."""
     located = let(tracks.select("request_id", "line"), nearest=locate("line", "line", TIE))
@@ -81,16 +88,18 @@ def vertex_times(tracks: DataFrame) -> DataFrame:
     return flat.withColumn("t_s", seconds_into("startdate", "t_us")).drop("t_us")
 
 
-def valid_points(tracks: DataFrame) -> DataFrame:
+def valid_points(tracks: DataFrame, keep_waits: bool = False) -> DataFrame:
     """Per request and date, that date's fixes merged with all timed vertices, in strictly rising time.
 
-    An entry stays if it is later than, and at another place than, the entry just before it, kept or not.
+    An entry stays if it is later than, and at another place than, the entry just before it, kept or not. With
+    `keep_waits` it need only be later, so that the end of a standstill stays as well as its beginning.
     """
 
     def entries(array: str) -> str:
         return f"transform({array}, p -> struct(p.t_us, p.lon, p.lat))"
 
     moved = " OR ".join(f"rint(e.{axis} * 1e6) != rint(entries[i - 1].{axis} * 1e6)" for axis in ("lon", "lat"))
+    moved = "true" if keep_waits else moved
     days = _with_passes(tracks).selectExpr(*REQUEST, "fixes", "passes", "explode(array_distinct(fixes.day)) AS day")
     merged = let(days, entries=f"sort_array(concat({entries('filter(fixes, f -> f.day = day)')}, {entries('passes')}))")
     kept = merged.selectExpr(

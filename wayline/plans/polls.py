@@ -14,6 +14,8 @@ PAYLOAD_SCHEMA = """features: array<struct<
 
 FIRST_ERROR_STATUS = 400
 _POLL = ["poll_id", "capture_id", "fetch_time"]
+_POSITION_TIME = r"""timestamp_seconds(try_cast(regexp_extract(vehicle.timestamp, r'\A[0-9]{1,10}\z', 0) AS BIGINT))
+    AS position_time"""
 
 
 def parsed(polls: DataFrame) -> DataFrame:
@@ -78,7 +80,6 @@ def unique_per_capture(polled_positions: DataFrame) -> DataFrame:
 
 def feed_positions(entities: DataFrame) -> DataFrame:
     """Flat rows for the feed's vehicles that report no stop sequence."""
-    epoch_seconds = r"try_cast(regexp_extract(vehicle.timestamp, r'\A[0-9]{1,10}\z', 0) AS BIGINT)"
     return entities.where("vehicle IS NOT NULL AND vehicle.current_stop_sequence IS NULL").selectExpr(
         "vehicle.vehicle.id AS vehicle_id",
         "vehicle.trip.trip_id",
@@ -89,7 +90,23 @@ def feed_positions(entities: DataFrame) -> DataFrame:
         "vehicle.current_stop_sequence",
         "vehicle.trip.start_date",
         "vehicle.trip.start_time",
-        f"timestamp_seconds({epoch_seconds}) AS position_time",
+        _POSITION_TIME,
+    )
+
+
+def flat_entities(entities: DataFrame) -> DataFrame:
+    """The ids, place and times of every entity, deleted ones and those without a vehicle included."""
+    return entities.selectExpr(
+        "fetch_time",
+        "entity_id",
+        "is_deleted",
+        "vehicle.vehicle.id AS vehicle_id",
+        "vehicle.trip.trip_id",
+        "vehicle.trip.route_id",
+        "vehicle.position.longitude",
+        "vehicle.position.latitude",
+        "vehicle.current_stop_sequence",
+        _POSITION_TIME,
     )
 
 

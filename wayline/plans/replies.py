@@ -132,4 +132,6 @@ def failed_points(requests: DataFrame) -> DataFrame:
 
 def points_per_trip(replies: DataFrame) -> DataFrame:
     """About how many instants (`count`) the replies give each trip and route, known without parsing them."""
-    return replies.groupBy("trip_id", "route_id").agg(F.expr("2 * sum(size(points.lon)) AS count"))
+    # A tracepoint takes some hundred bytes of a reply, and a vertex of its line a handful.
+    size = "greatest(2 * size(points.lon), (octet_length(reply) - 200 * size(points.lon)) DIV 4)"
+    return replies.groupBy("trip_id", "route_id").agg(F.expr(f"sum({size}) AS count"))

@@ -46,3 +46,14 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, as text."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()

@@ -51,16 +51,27 @@ class Store:
         frame.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return self.spark.table(table)
 
+    def expose(self, name: str, database: str | None = None) -> DataFrame:
+        """Let SQL find a table that is already stored by its name, as a view of its files."""
+        view = f"{database}.{name}" if database else name
+        path = files.absolute(self.spark, self.table_path(name)).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        return self.spark.table(view)
+
     def partitioned(self, name: str, schema: StructType, column: str, clustered: bool = False) -> PartitionedTable:
         """A table that is updated in place rather than replaced."""
         return PartitionedTable(self.spark, self.table_path(name), schema, column, clustered)
 
-    def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if an earlier run finished writing it; otherwise build and store it."""
-        if files.exists(self.spark, f"{self.table_path(name)}/_SUCCESS"):
+    def resume(self, name: str, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table if an earlier run finished it from the same `inputs`, a `Tables.version`; otherwise build
+        and store it."""
+        marker = f"{self.table_path(name)}/_FROM_{inputs}"
+        if files.exists(self.spark, marker):
             log.info("%s is already complete", name)
             return self.read(name)
-        return self.write(name, build())
+        stored = self.write(name, build())
+        files.write_text(self.spark, marker)
+        return stored
 
     def report(self, name: str, **figures) -> None:
         """Log a run's key figures and keep them beside its tables as `<name>.json`."""

@@ -62,15 +62,25 @@ class Tables:
         small = 2 * n_files <= tasks and n_bytes <= tasks * _SMALL_BYTES_PER_TASK
         return self[name].repartition(tasks) if small else self[name]
 
+    def version(self, *names: str) -> str:
+        """A digest of the names, sizes and times of the tables' files, which changes whenever a table does."""
+        listing = self.spark.read.load([self._path(name) for name in names], "binaryFile", recursiveFileLookup=True)
+        return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that have landed in it and those still to come.
-        A backlog is taken in batches of bounded size, so that progress is saved on the way."""
-        if not files.exists(self.spark, self._path(name)):
-            raise FileNotFoundError(self._path(name))
-        batch_bytes = parallelism(self.spark) * _BATCH_BYTES_PER_TASK
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        # A file source takes a folder or a pattern; the pattern also covers a table that is a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        """The table as a stream; see `stream_files`."""
+        return stream_files(self.spark, self._path(name), SCHEMAS[name])
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream of the Parquet files that have landed at a path and those still to come.
+    A backlog is taken in batches of bounded size, so that progress is saved on the way."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
+    # A file source takes a folder or a pattern; the pattern also covers a table that is a single file.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
