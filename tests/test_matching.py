@@ -6,7 +6,7 @@ import pytest
 
 from tests import compare
 from tests.samples import DAILY, after, data_folder, land, place, report, road, rows_of, shape, stop
-from wayline.jobs import inputs, roads
+from wayline.jobs import inputs, observed, roads
 from wayline.plans import matching
 from wayline.plans.roads import RoadFinder
 from wayline.sources.tables import Tables
@@ -156,3 +156,56 @@ def test_the_whole_chain_resumes_and_dates_trips_over_utc_midnight(spark, avenue
     ]
     differences = spark.read.parquet(str(tmp_path / "speed_diffs.parquet"))
     assert rows_of(differences, "n_pairs", "round(speed_kmh)", "round(speed_kmh_actual)") == [(4, 66, 53)]
+
+
+def test_the_size_of_blocks_shows_in_no_line_file_or_delay(spark, avenue, tmp_path, monkeypatch):
+    def results(block_steps):
+        monkeypatch.setattr(roads, "BLOCK_STEPS", block_steps)
+        monkeypatch.setattr(matching, "BLOCK_STEPS", block_steps)
+        output = tmp_path / str(block_steps)
+        jobs = (roads.map_match, roads.map_match_lines, roads.positions_to_delays)
+        rows = [rows_of(job(spark, avenue, output=str(output))) for job in jobs]
+        names = ("matched_trips.geojsonl", "matched_shapes.geojsonl", "matched_positions.csv")
+        return rows, [{line for part in (output / n).glob("part-*") for line in part.read_text().splitlines()} for n in names]
+
+    assert results(2) == results(4096)
+
+    instants = observed.realtime_trips_build(spark, avenue, matched=str(tmp_path / "2")).where("trip_id = 'leaps'")
+    northings = [pytest.approx(place(1200, north)[1], abs=1e-6) for north in (700, 900, 1400, 1600)]
+    assert rows_of(instants, "t_s - 8 * 3600", "latitude") == list(zip((0, 20, 40, 60), northings))
+
+
+@pytest.fixture
+def jam(spark, tmp_path):
+    """A bus waits for ten minutes 100 m before a stop, which it passes 650 s after its start."""
+    waiting = [(900 - i % 3, 0) for i in range(31)]
+    return data_folder(
+        tmp_path / "in",
+        vehicle_positions=[
+            *track("bus", (500, 0), (700, 0), *waiting, (1100, 0), (1300, 0)),
+            *track("parked", *[(100, 0)] * 4),
+            *track("afloat", (100, 400), (100, 500)),
+            *track(None, (100, 0), (200, 0)),
+        ],
+        map_layers=[road(1, (0, 0), (1250, 0)), road(2, (1250, 0), (2000, 0))],
+        service_calendar=[DAILY],
+        trips=[("bus", "r", "daily", "s"), ("next", "r", "daily", "s")],
+        stops=[stop("A", 1000)],
+        stop_times=[("bus", 1, "A", "08:00:00"), ("next", 1, "A", "09:00:00")],
+    )
+
+
+def test_a_wait_delays_the_next_stop_and_new_input_is_noticed(spark, jam, tmp_path):
+    assert rows_of(roads.positions_to_delays(spark, jam, output=str(tmp_path)), "round(delay_s)") == [(650,)]
+    assert report(tmp_path, "positions_to_delays") == {
+        **{"failed_tracks": 1, "parked_tracks": 1, "driven_tracks": 2, "trips": 1, "rejected_trips": 0},
+        **{"matched_fixes": 41, "parked_fixes": 4, "fixes_without_ids": 2, "fixes_within_waits": 29, "timed_fixes": 6},
+    }
+    land(tmp_path / "in", "vehicle_positions", track("next", (900, 0), (1100, 0), start_s=3600))
+    assert rows_of(roads.positions_to_delays(spark, jam, output=str(tmp_path)), "round(delay_s)") == [(10,), (650,)]
+
+
+def test_road_speeds_share_a_leg_by_length_and_count_waits(spark, jam):
+    speeds = rows_of(roads.road_speeds(spark, jam), "road_id", "hour_from", "round(distance_m)", "round(duration_s)")
+    # The first road has 675 s of the bus and 60 s of the parked vehicle.
+    assert speeds == [(1, 6, 750, 735), (2, 6, 50, 5)]

@@ -118,7 +118,10 @@ def test_components_join_up_across_tiles(spark):
     assert rows_of(found) == sorted((node, min(piece)) for piece in pieces for node in piece)
 
 
-def test_bounded_paths_agree_with_all_pairs(spark):
+@pytest.mark.parametrize("requests_per_task", [10**6, 1000])
+def test_bounded_paths_agree_with_all_pairs(spark, monkeypatch, requests_per_task):
+    monkeypatch.setattr("wayline.operators.graph._REQUESTS_PER_TASK", requests_per_task)
+    monkeypatch.setattr("wayline.operators.graph._DISTANCES_AT_ONCE", requests_per_task // 4)
     chance = random.Random(12)
     places = [(chance.uniform(-40, 40), chance.uniform(-40, 40)) for _ in range(120)]
     pairs = list(itertools.product(range(120), repeat=2))

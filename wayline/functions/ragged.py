@@ -22,6 +22,18 @@ def fields(lists: pa.Array, *names: str | int) -> list[np.ndarray]:
     return [columns[place].to_numpy(zero_copy_only=False) for place in places]
 
 
+def trace_back(before: np.ndarray, ends: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and elements of the chains that lead to the ends. Each goes back by `before` while it is `listed`."""
+    n_chains, chain, rounds = len(ends), np.arange(len(ends)), []
+    while not rounds or len(ends):
+        chain, ends = chain[listed[ends]], ends[listed[ends]]
+        rounds.append((chain, ends))
+        ends = before[ends]
+    chains, elements = (np.concatenate(column) for column in zip(*reversed(rounds)))
+    order = np.argsort(chains, kind="stable")
+    return chains[order].searchsorted(np.arange(n_chains + 1)), elements[order]
+
+
 def pack(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """Cut flat values back into lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -1,5 +1,6 @@
 """The road network, and matching tracks to it without an outside service."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from wayline.functions import wkt
 from wayline.functions.projection import WGS84_SRID
 from wayline.jobs import inputs
+from wayline.operators.chains import BLOCK_STEPS
 from wayline.operators.frames import figures
 from wayline.plans import delays, driven, matching, observed, roads, tracks
+from wayline.plans.driven import Drives
+from wayline.plans.matching import Matching
 from wayline.plans.positions import TRACK
 from wayline.plans.replies import MATCHED
 from wayline.plans.roads import RoadFinder, RoadNetwork
 from wayline.session import together
 from wayline.sources.matched_files import SHAPE_FEATURES, TRIP_FEATURES, MatchedFiles
-from wayline.sources.scratch import stage
+from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
@@ -38,6 +42,7 @@ def leg_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.leg_distances(points, finder)
 
 
+@temporary_stages()
 def map_match(
     spark: SparkSession, data_dir: str, *, positions: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -46,8 +51,8 @@ def map_match(
     Writes the matched places as CSV, and the matched tracks and the points of failed tracks as GeoJSON.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
-    raw, exports = tables.read("vehicle_positions", positions), MatchedFiles(store)
-    result = matching.match(*_points_and_finder(raw, tables))
+    raw, exports = inputs.recorded(tables, "vehicle_positions", positions), MatchedFiles(store)
+    result = _matched(tables, lambda: tracks.kept_points(tracks.screened(raw)))
     snapped = store.write("snapped_points", matching.snapped_points(result.points).drop("snap"))
     discarded, totals, *_ = together(
         spark,
@@ -72,54 +77,76 @@ def map_match_lines(
 ) -> DataFrame:
     """Rebuild the full road line that each matched track drove, and write it as CSV and GeoJSON.
 
-    One row per unbroken part of a track: its first and last point, its length, and its line in well-known text.
+    One row per unbroken part of a track: its first and last point, its length, and its line in well-known text. The
+    same run writes the timed places along each part and the failed points, so `realtime_trips_build` can take over.
     """
-    tables = Tables(spark, data_dir)
-    lines = stage(_driven_lines(*_points_and_finder(tables.read("vehicle_positions", positions), tables)).drop("fixes"))
-    exports = MatchedFiles(Store(spark, output))
-    together(spark, lambda: exports.write_shapes(lines), lambda: exports.write_line_features(SHAPE_FEATURES, lines))
+    tables, exports = Tables(spark, data_dir), MatchedFiles(Store(spark, output))
+    raw = inputs.recorded(tables, "vehicle_positions", positions)
+    result = _matched(tables, lambda: tracks.kept_points(tracks.screened(raw)))
+    drives = Drives.of(result)
+    lines = stage(drives.lines())
+    together(
+        spark,
+        lambda: exports.write_shapes(lines),
+        lambda: exports.write_line_features(SHAPE_FEATURES, lines),
+        lambda: exports.write_positions(drives.fixes()),
+        lambda: exports.write_errors(matching.failed_points(result.points)),
+    )
     described = lines.withColumns({"n_vertices": F.size("line"), "geometry": wkt.linestring("line", WGS84_SRID)})
-    return described.drop("line")
+    return described.drop("line", "request_id")
 
 
+def road_speeds(spark: SparkSession, data_dir: str, *, longest_s: float = driven.LONGEST_LEG_S) -> DataFrame:
+    """Show how fast matched vehicles drive on each road in each part of the day, to find congested streets."""
+    tables = Tables(spark, data_dir)
+    drives = Drives.of(_matched(tables, lambda: inputs.kept_points(tables)))
+    names = tables["map_layers"].selectExpr("feature_id AS road_id", "feature_name AS road_name")
+    named = drives.road_speeds(longest_s).join(names, "road_id")
+    return named.select("road_id", "hour_from", "road_name", "distance_m", "duration_s", "speed_kmh")
+
+
+@temporary_stages()
 def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Go from raw positions to stop delays and speed differences with the built-in matcher, and return the delays.
 
-    All recorded days count. Every stage is stored: `kept_points`, `driven_lines`, `judged_trips`, `stop_delays` and
-    `speed_diffs`. A run on the same output folder takes up after the last complete one, so new input needs a new
-    folder.
+    All recorded days count, and the report accounts for every track and matched fix. Every stage is stored. A run on
+    the same output folder redoes only the stages that are unfinished or whose input files have changed.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
+    recorded = tables.version("vehicle_positions")
+    mapped = tables.version("vehicle_positions", "map_layers")
+    planned = mapped + tables.version("trips", "stop_times", "stops", "shapes", "service_calendar")
     schedule = cache(lambda: inputs.schedule(tables))
 
-    def kept_points() -> DataFrame:
-        return store.resume("kept_points", lambda: inputs.kept_points(tables))
+    @cache
+    def matched() -> Matching:
+        return _matched(tables, lambda: store.resume("kept_points", recorded, lambda: inputs.kept_points(tables)))
 
-    def driven_lines() -> DataFrame:
-        points, finder = together(spark, kept_points, lambda: RoadFinder.of(tables["map_layers"]))
-        return _driven_lines(points, finder)
+    drives = cache(lambda: Drives.of(matched()))
+    statuses = store.resume("matched_tracks", mapped, lambda: matched().tracks)
+    lines = store.resume("driven_lines", mapped, lambda: drives().lines())
+    fixes = store.resume("driven_fixes", mapped, lambda: drives().fixes())
 
     def judged_trips() -> DataFrame:
-        lines, plan = together(spark, lambda: store.resume("driven_lines", driven_lines), schedule)
-        sizes = lines.groupBy("trip_id", "route_id").agg(F.expr("sum(size(fixes.lon) + size(line.lon)) AS count"))
-        points = observed.valid_points(lines.withColumn("request_id", F.xxhash64(*TRACK, "first_point_no")))
-        return observed.judged_trips(observed.on_service_days(points, plan.trips), sizes)
+        points = observed.valid_points(observed.assemble_tracks(fixes, lines), keep_waits=True)
+        return observed.judged_trips(observed.on_service_days(points, schedule().trips), observed.trip_sizes(fixes, lines))
 
     def stop_delays() -> DataFrame:
-        trajectories = observed.trajectories(store.resume("judged_trips", judged_trips))
-        return delays.stop_delays(trajectories, schedule().trips, inputs.service_dates(tables), tables["stops"])
-
-    visits = store.resume("stop_delays", stop_delays)
-    store.resume("speed_diffs", lambda: delays.speed_differences(delays.stop_segments(visits), schedule().segments()))
-    return visits.withColumnRenamed("startdate", "service_date")
+        dates = inputs.service_dates(tables)
+        return delays.stop_delays(observed.trajectories(judged), schedule().trips, dates, tables["stops"])
 
+    def speed_diffs() -> DataFrame:
+        return delays.speed_differences(delays.stop_segments(visits), schedule().segments())
 
-def _points_and_finder(raw: DataFrame, tables: Tables) -> list:
-    return together(
-        tables.spark, lambda: tracks.kept_points(tracks.screened(raw)), lambda: RoadFinder.of(tables["map_layers"])
+    judged, accounts = together(
+        spark, lambda: store.resume("judged_trips", planned, judged_trips), lambda: driven.accounts(statuses, fixes, lines)
     )
+    visits = store.resume("stop_delays", planned, stop_delays)
+    store.resume("speed_diffs", planned, speed_diffs)
+    store.report("positions_to_delays", **accounts, **figures(judged, trips="count(*)", rejected_trips="count(reason)"))
+    return visits.withColumnRenamed("startdate", "service_date")
 
 
-def _driven_lines(points: DataFrame, finder: RoadFinder) -> DataFrame:
-    result = matching.match(points, finder)
-    return driven.driven_lines(matching.snapped_points(result.points), result.links, finder.network)
+def _matched(tables: Tables, kept_points: Callable[[], DataFrame]) -> Matching:
+    points, finder = together(tables.spark, kept_points, lambda: RoadFinder.of(tables["map_layers"]))
+    return matching.match(points, finder, BLOCK_STEPS)

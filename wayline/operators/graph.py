@@ -4,21 +4,21 @@ Both operators cut the graph into square tiles and solve each tile in a task. A
 ground can carry, whatever the size of the whole graph, and the number of shuffles does not grow with its diameter.
 """
 
-import heapq
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from wayline.functions import ragged
 from wayline.operators.grid import CELL, edge_cells, point_cells, point_edges
 from wayline.session import parallelism
 from wayline.sources.scratch import stage
 
 _COMPONENT_TILE_M = 4000.0
 _TILES_MERGED = 16
+_REQUESTS_PER_TASK = 200_000
+_DISTANCES_AT_ONCE = 2**21
 
 
 def connected_components(links: DataFrame, tile_m: float = _COMPONENT_TILE_M) -> DataFrame:
@@ -67,53 +67,73 @@ def lowest_linked(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
     return nodes, nodes[root]
 
 
-def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float) -> DataFrame:
-    """The requests that have a path of at most `limit`, with its `length` and the arcs `via` which it leads.
+def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float, via: bool = True) -> DataFrame:
+    """The requests that have a path of at most `limit`, with its `length` and, if wanted, the arcs `via` which it leads.
 
     Requests and arcs go from `source` to `target` and carry the source's place `x`, `y`. Arcs also have a label
     `arc` and a `length` no shorter than the straight line. A path within the limit therefore stays that close to
-    its source, so a tile of sources needs only the arcs in a margin around it.
+    its source, so a tile of sources needs only the arcs in a margin around it. The sources of a crowded tile are dealt
+    out to several tasks, for which the requests are read twice.
     """
     tile_m, tasks = 2 * limit, parallelism(arcs.sparkSession)
-    shortest = F.expr("min(struct(length, arc, x, y)) AS best")
-    single = arcs.groupBy("source", "target").agg(shortest).select("source", "target", "best.*")
-    around = edge_cells(point_edges(single), tile_m, limit).select("source", "target", "length", "arc", *CELL)
     asked = point_cells(requests, tile_m)
-    added = [StructField("length", DoubleType()), StructField("via", ArrayType(arcs.schema["arc"].dataType))]
-    asked_tiles, arc_tiles = (side.repartition(tasks, *CELL).groupBy(*CELL) for side in (asked, around))
-    answers = asked_tiles.cogroup(arc_tiles).applyInArrow(
-        lambda in_tile, nearby: _answer(in_tile, nearby, limit), StructType(asked.schema.fields + added)
+    tiles = asked.groupBy(*CELL).agg(F.expr(f"count(*) DIV {_REQUESTS_PER_TASK} + 1 AS n_shares"))
+    asked = asked.join(tiles, CELL).selectExpr(*asked.columns, "pmod(xxhash64(source), n_shares) AS share")
+    around = edge_cells(point_edges(arcs), tile_m, limit).join(tiles.toDF(*tiles.columns), CELL)
+    around = around.selectExpr("source", "target", "length", "arc", *CELL, "explode(sequence(0L, n_shares - 1)) share")
+
+    added = [StructField("length", DoubleType()), StructField("via", ArrayType(arcs.schema["arc"].dataType))][: 1 + via]
+    sides = [side.repartition(tasks, *CELL, "share").groupBy(*CELL, "share") for side in (asked, around)]
+    answers = sides[0].cogroup(sides[1]).applyInArrow(
+        lambda in_tile, nearby: _answer(in_tile, nearby, limit, via), StructType(asked.schema.fields + added)
     )
-    return answers.drop(*CELL)
-
-
-def _answer(asked: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
-    """The answers to one tile's requests, from one search per source. Sorting the arcs makes ties repeatable."""
-    asked, arcs = asked.sort_by("source"), arcs.sort_by([("source", "ascending"), ("target", "ascending")])
-    leaving = defaultdict(list)
-    for number, arc in enumerate(arcs.select(["source", "target", "length"]).to_pylist()):
-        leaving[arc["source"]].append((arc["target"], arc["length"], number))
-
-    origin, paths = None, []
-    for source, target in zip(asked["source"].to_pylist(), asked["target"].to_pylist()):
-        if source != origin:
-            origin, reached = source, _reach(leaving, source, limit)
-        paths.append(reached.get(target, (None, ())))
-
-    lengths = pa.array([length for length, _ in paths], pa.float64())
-    numbers = pa.array([via for _, via in paths], pa.list_(pa.int64()))
-    labels = pa.ListArray.from_arrays(numbers.offsets, arcs["arc"].combine_chunks().take(numbers.values))
-    return asked.append_column("length", lengths).append_column("via", labels).filter(lengths.is_valid())
-
-
-def _reach(leaving: dict, source: int, limit: float) -> dict:
-    """Dijkstra's search: the length and arcs of the shortest path to every node within the limit."""
-    reached, frontier = {}, [(0.0, source, ())]
-    while frontier:
-        length, node, via = heapq.heappop(frontier)
-        if node not in reached:
-            reached[node] = (length, via)
-            for target, step, arc in leaving[node]:
-                if length + step <= limit and target not in reached:
-                    heapq.heappush(frontier, (length + step, target, (*via, arc)))
-    return reached
+    return answers.drop(*CELL, "share")
+
+
+def _answer(asked: pa.Table, arcs: pa.Table, limit: float, via: bool) -> pa.Table:
+    """The answers to one task's requests. Sorting the arcs makes ties repeatable."""
+    asked, arcs = asked.sort_by("source"), arcs.sort_by([(name, "ascending") for name in ("source", "target", "arc")])
+    ends = [side[end].to_numpy() for side in (asked, arcs) for end in ("source", "target")]
+    nodes = np.unique(np.concatenate(ends))
+    source, target, tail, head = (nodes.searchsorted(end) for end in ends)
+    origins, row = np.unique(source, return_inverse=True)
+    graph = tail.searchsorted(np.arange(len(nodes) + 1)), head, arcs["length"].to_numpy()
+
+    answers, at_once = [], _DISTANCES_AT_ONCE // len(nodes) + 1
+    for first in range(0, len(origins) + 1, at_once):
+        low, high = row.searchsorted([first, first + at_once])
+        goals = (row[low:high] - first) * len(nodes) + target[low:high]
+        distance, last_arc = _search(*graph, origins[first : first + at_once], goals, limit)
+        reached = np.isfinite(distance[goals])
+        answers.append(asked[low:high].filter(reached).append_column("length", pa.array(distance[goals[reached]])))
+        if via:
+            before = np.arange(len(distance)) // len(nodes) * len(nodes) + np.append(tail, 0)[last_arc]
+            bounds, passed = ragged.trace_back(before, goals[reached], last_arc >= 0)
+            labels = arcs["arc"].combine_chunks().take(last_arc[passed])
+            answers[-1] = answers[-1].append_column("via", ragged.pack(bounds, labels))
+    return pa.concat_tables(answers)
+
+
+def _search(arc_at, head, length, origins, goals, limit) -> tuple[np.ndarray, np.ndarray]:
+    """For each origin and node, flattened: the distance, and the last arc on the way or -1.
+
+    All origins spread together, one arc per round. Each stops at the limit or, once its goals are reached, at the
+    furthest of them, so only the distances up to there are final.
+    """
+    n_nodes = len(arc_at) - 1
+    distance = np.full(len(origins) * n_nodes, np.inf)
+    last_arc, frontier = np.full(len(distance), -1, np.int32), np.arange(len(origins)) * n_nodes + origins
+    goals_at = (goals // n_nodes).searchsorted(np.arange(len(origins)))
+    distance[frontier] = 0
+    while len(frontier):
+        reach = np.minimum(np.maximum.reduceat(distance[goals], goals_at), limit)
+        row, node = np.divmod(frontier, n_nodes)
+        bounds = np.concatenate([[0], np.cumsum(arc_at[node + 1] - arc_at[node])])
+        left = ragged.owners(bounds)
+        arc = np.arange(len(left)) - bounds[left] + arc_at[node[left]]
+        entered, total = row[left] * n_nodes + head[arc], distance[frontier[left]] + length[arc]
+        better = np.flatnonzero((total < distance[entered]) & (total <= reach[row[left]]))
+        better = better[np.argsort(total[better], kind="stable")]
+        frontier, best = np.unique(entered[better], return_index=True)
+        distance[frontier], last_arc[frontier] = total[better[best]], arc[better[best]]
+    return distance, last_arc
