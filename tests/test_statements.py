@@ -6,7 +6,9 @@ from tests import compare, samples
 from wayline.cli import jobs
 from wayline.statements import has_statement
 
-TABLE_JOBS = [name for name in jobs() if name != "timetable_import"]
+# These take a folder of raw files rather than tables, and have tests of their own.
+FILE_JOBS = ("timetable_import", "capture_files_import", "feed_message_capture")
+TABLE_JOBS = [name for name in jobs() if name not in FILE_JOBS]
 
 # Jobs that count, and so have rows even when there is nothing to count.
 ROWS_FROM_NOTHING = {
@@ -14,6 +16,7 @@ ROWS_FROM_NOTHING = {
     "slow_segment_count": 1,
     "delayed_bus_count": 1,
     "schedule_reports_refresh": 11,
+    "realtime_reports_refresh": 7,
 }
 
 

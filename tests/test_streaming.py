@@ -1,21 +1,25 @@
 """A stream must end up with the batch result, whatever the order of arrival and wherever it was stopped."""
 
+import json
+import os
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tests import compare
-from tests.samples import after, data_folder, land, place, reply, report, rows_of
+from tests.samples import after, data_folder, land, place, reply, report, rows_of, stop
 from tests.test_observed import EAST, TO_MIDNIGHT_S, drive
 from wayline.cli import jobs
 from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.store import Store
 from wayline.sources.tables import SCHEMAS
-from wayline.streaming import live, trips
+from wayline.streaming import live, runner, trips
 
 SOURCES = {
     "position_capture": "position_polls",
@@ -34,6 +38,7 @@ SOURCES = {
 def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(
     spark, tiny_town, tmp_path, monkeypatch, name, source
 ):
+    monkeypatch.setattr(runner, "FOLD_BATCHES", 1)
     folder, output = tmp_path / "in", str(tmp_path / "out")
     for table in SCHEMAS.keys() - {source}:
         land(folder, table, pq.read_table(f"{tiny_town}/{table}.parquet"))
@@ -46,19 +51,57 @@ def test_shuffled_repeated_and_interrupted_input_gives_the_batch_result(
 
     land(folder, source, rows.take(order[1::2] + order[::10]))
     if name != "feed_capture":
-        write = PartitionedTable._write
+        write = runner.LiveTable.append
 
-        def write_and_stop(table, written):
-            write(table, written)
+        def write_and_stop(*arguments):
+            write(*arguments)
             raise RuntimeError("stopped before the batch was acknowledged")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(PartitionedTable, "_write", write_and_stop)
+            patch.setattr(runner.LiveTable, "append", write_and_stop)
             jobs()[name](spark, str(folder), output=output)
 
     compare.assert_follows(jobs()[name](spark, str(folder), output=output), name, str(folder))
 
 
+def poll_of(number):
+    """What the n-th poll brings, by source: one vehicle drives on, and another is seen once on a new trip."""
+    seen = [("through", "t", "1", after(20 * number), *place(100 * number))]
+    seen.append(("brief", f"t{number}", "1", after(20 * number), *place(0)))
+    features = [{"geometry": {"coordinates": row[4:]}, "properties": {"gtfs_trip_id": row[1]}} for row in seen]
+    return {
+        "vehicle_positions": seen,
+        "position_polls": [(number, 1, after(20 * number), 200, json.dumps({"features": features}))],
+        "matcher_replies": [reply(number, ("v", f"t{number}", "1"), EAST[:3], drive(20 * number, 25, 150))],
+    }
+
+
+@pytest.mark.parametrize("name", sorted(SOURCES.keys() - {"feed_capture", "stream_latest_positions"}))
+def test_a_batch_costs_what_it_brings_not_what_the_day_holds(spark, tmp_path, monkeypatch, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    land(tmp_path, "stops", [stop(str(n), 100 * n) for n in range(20)])
+    land(tmp_path, "stop_times", [("t", n, str(n), "08:00:00") for n in range(20)])
+    for number in range(20):
+        land(tmp_path, SOURCES[name], poll_of(number)[SOURCES[name]])
+        os.utime(tmp_path / f"{SOURCES[name]}.parquet" / f"part-{number}.parquet", (number + 1, number + 1))
+    moved, batch, read, write = [0], runner.Batch, DataFrameReader.parquet, DataFrameWriter.parquet
+
+    def count(*paths):
+        parts = (part for path in paths for part in Path(path.removeprefix("file:")).rglob("part-*"))
+        moved[-1] += sum(pq.read_metadata(part).num_rows for part in parts)
+
+    monkeypatch.setattr("wayline.sources.tables._BATCH_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(live, "_ACTIVE_BATCHES", 2)
+    monkeypatch.setattr(runner, "Batch", lambda *fields: moved.append(0) or batch(*fields))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: count(*paths) or read(reader, *paths))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path, *more: write(writer, path, *more) or count(path))
+    jobs()[name](session, str(tmp_path), output=str(tmp_path / "out"))
+    # The last figure includes reading the result.
+    assert len(moved) == 21 and 0 < max(moved[6:-1]) <= max(moved[1:6])
+
+
 @pytest.mark.parametrize("name", ["position_capture", "feed_capture"])
 def test_a_capture_that_runs_out_of_time_is_completed_by_the_next(spark, town, tmp_path, name):
     jobs()[name](spark, town, output=str(tmp_path), every_s=1, duration_s=1).collect()
@@ -90,6 +133,14 @@ def test_a_late_point_overturns_later_days(spark, tmp_path):
     assert report(tmp_path, "stream_jump_filter") == {"discarded_points": 2}
 
 
+def test_a_track_that_was_silent_goes_on_from_its_last_kept_point(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "_ACTIVE_BATCHES", 1)
+    visits = [("v", 0, 0), ("v", 20, 5000), ("w", 40, 0), ("v", 60, 5100)]
+    batches = ([(vehicle, None, None, after(seconds), *place(east))] for vehicle, seconds, east in visits)
+    *_, result = feed(live.stream_jump_filter, spark, tmp_path, "vehicle_positions", *batches)
+    assert rows_of(result, "vehicle_id", "fetch_time") == [("v", after(0)), ("w", after(40))]
+
+
 def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
     def reports(*seconds):
         return [("v", f"t{s > 0}", None, after(TO_MIDNIGHT_S + s)) for s in seconds]

@@ -7,6 +7,7 @@ from wayline.functions.documents import json_object
 from wayline.operators.frames import let
 from wayline.sources.tables import SCHEMAS
 
+RAW_SCHEMA = "fetch_time timestamp, message string"
 MESSAGE_SCHEMA = """entity: array<struct<
     id: string,
     isDeleted: boolean,
@@ -22,15 +23,23 @@ MESSAGE_SCHEMA = """entity: array<struct<
     shape: string>>"""
 
 
-def entities(messages: DataFrame) -> DataFrame:
-    """One row per entity of each `message`, with the poll's `fetch_time`, in the layout of `feed_entities`.
+def parsed(messages: DataFrame) -> DataFrame:
+    """Each message's `fetch_time` with its `body`. One that is not a complete JSON object has none and keeps its text."""
+    read = let(messages, body=json_object("message", MESSAGE_SCHEMA))
+    return read.selectExpr("fetch_time", "body", "if(body IS NULL, message, NULL) AS message")
+
+
+def unreadable(parsed_messages: DataFrame) -> DataFrame:
+    return parsed_messages.where("body IS NULL").drop("body")
 
-    Trip updates, alerts and shapes, which no job looks into, follow as JSON text. A message that is not complete
-    gives no rows.
+
+def entities(parsed_messages: DataFrame) -> DataFrame:
+    """One row per entity, in the layout of `feed_entities`.
+
+    Trip updates, alerts and shapes, which no job looks into, follow as JSON text.
     """
     vehicle = StructType.fromDDL(SCHEMAS["feed_entities"])["vehicle"].dataType
-    read = let(messages, body=json_object("message", MESSAGE_SCHEMA))
-    return read.selectExpr("fetch_time", "inline(body.entity)").selectExpr(
+    return parsed_messages.selectExpr("fetch_time", "inline(body.entity)").selectExpr(
         "id AS entity_id",
         "fetch_time",
         "isDeleted AS is_deleted",

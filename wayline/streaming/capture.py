@@ -1,15 +1,17 @@
 """Recording the two live feeds from the files that a poller lands in the data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wayline.functions.clock import utc_date
-from wayline.operators.frames import figures
+from wayline.operators.frames import figures, no_rows
 from wayline.plans import polls
 from wayline.session import together
+from wayline.sources import feed_messages, files
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
-from wayline.sources.tables import Tables
-from wayline.streaming.runner import Batch, LiveTable, run
+from wayline.sources.tables import SCHEMAS, Tables, stream_files
+from wayline.streaming.runner import Batch, LiveTable, each_batch, run
 
 LONGEST_UNSAVED_S = 300
 
@@ -18,12 +20,14 @@ CAPTURED_POSITIONS = LiveTable(
     """capture_id bigint, vehicle_id string, trip_id string, route_id string, longitude double, latitude double,
     fetch_time timestamp""",
     "capture_id",
+    polls.unique_per_capture,
     clustered=True,
 )
 POLL_LOG = LiveTable(
     "poll_log",
     "poll_id bigint, capture_id bigint, fetch_time timestamp, good boolean, problem string, n_records int, date date",
     "date",
+    lambda entries: entries.distinct(),
 )
 
 
@@ -41,8 +45,8 @@ def position_capture(
     polls come late or twice.
     """
     store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls")
-    captured = CAPTURED_POSITIONS.follow(stream, _capture, store, every_s, duration_s)
-    log = POLL_LOG.open(store).read()
+    each_batch(stream, _capture, store, CAPTURED_POSITIONS.name, every_s, duration_s)
+    captured, log = CAPTURED_POSITIONS.read(store), POLL_LOG.read(store)
     polled = figures(log, problem_polls="count(problem)", original_records="coalesce(sum(n_records), 0)")
     store.report("position_capture", **polled, unique_records=captured.count())
     return captured
@@ -52,11 +56,8 @@ def _capture(batch: Batch) -> None:
     parsed = stage(polls.parsed(batch.rows))
     positions = polls.unique_per_capture(polls.positions(parsed))
     log = polls.log(parsed).withColumn("date", utc_date("fetch_time"))
-    together(
-        batch.store.spark,
-        lambda: CAPTURED_POSITIONS.open(batch.store).merge(positions, polls.unique_per_capture),
-        lambda: POLL_LOG.open(batch.store).merge(log, lambda entries: entries.distinct()),
-    )
+    spark = batch.store.spark
+    together(spark, lambda: CAPTURED_POSITIONS.append(batch, positions), lambda: POLL_LOG.append(batch, log))
 
 
 def feed_capture(
@@ -72,10 +73,47 @@ def feed_capture(
 
     Each save only adds files, and the sink's log admits them exactly once, so there are no partial copies to clear.
     """
-    if every_s and every_s > LONGEST_UNSAVED_S:
-        raise ValueError(f"The feed must be saved at least every {LONGEST_UNSAVED_S} s")
+    _require_frequent_saves(every_s)
     tables, store = Tables(spark, data_dir), Store(spark, output)
     entities, path = tables.stream("feed_entities"), store.table_path(feed_name)
     writer = entities.withColumn("date", utc_date("fetch_time")).writeStream.format("parquet").partitionBy("date")
     run(writer.option("path", path), store, feed_name, every_s, duration_s)
     return polls.feed_activity(tables.read("feed_entities", path), LONGEST_UNSAVED_S)
+
+
+def feed_message_capture(
+    spark: SparkSession,
+    message_dir: str,
+    *,
+    feed_name: str = "vehicle_feed",
+    output: str | None = None,
+    every_s: int | None = None,
+    duration_s: int | None = None,
+) -> DataFrame:
+    """Turn raw feed messages into a capture of their entities that `feed_convert` accepts, and return what it holds.
+
+    The folder has Parquet files of `fetch_time` and the JSON `message`. Messages that cannot be read are kept whole in
+    `<feed name>_unreadable`, and returned with that `outcome`.
+    """
+    _require_frequent_saves(every_s)
+    store, problems = Store(spark, output), f"{feed_name}_unreadable"
+
+    def record(batch: Batch) -> None:
+        read = stage(feed_messages.parsed(batch.rows))
+        batch.log(feed_name, feed_messages.entities(read))
+        batch.log(problems, feed_messages.unreadable(read))
+
+    def stored(name: str, schema: str) -> DataFrame:
+        if not files.exists(spark, store.table_path(name)):
+            return no_rows(spark, StructType.fromDDL(schema))
+        return spark.read.schema(schema).parquet(store.table_path(name))
+
+    each_batch(stream_files(spark, message_dir, feed_messages.RAW_SCHEMA), record, store, feed_name, every_s, duration_s)
+    entities = polls.flat_entities(stored(feed_name, SCHEMAS["feed_entities"])).selectExpr("'stored' AS outcome", "*")
+    lost = stored(problems, feed_messages.RAW_SCHEMA).selectExpr("'unreadable' AS outcome", "fetch_time")
+    return entities.unionByName(lost, allowMissingColumns=True)
+
+
+def _require_frequent_saves(every_s: int | None) -> None:
+    if every_s and every_s > LONGEST_UNSAVED_S:
+        raise ValueError(f"The feed must be saved at least every {LONGEST_UNSAVED_S} s")

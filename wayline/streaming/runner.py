@@ -5,13 +5,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wayline.sources import scratch
+from wayline.operators.frames import lowest
+from wayline.sources import files, scratch
 from wayline.sources.partitioned import PartitionedTable
 from wayline.sources.store import Store
 
+# Changes are folded into a table after this many batches: half an hour of 20-second polls.
+FOLD_BATCHES = 90
+
 # State lives on disk rather than on the heap, and a checkpoint holds only what a batch changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,42 +62,124 @@ class Batch:
     number: int
     store: Store
 
+    def rows_and_tallies(self) -> tuple[DataFrame, DataFrame]:
+        """The two parts of a batch of `with_tallies`."""
+        both = scratch.stage(self.rows)
+        return both.where("row IS NOT NULL").select("row.*"), both.where("tally IS NOT NULL").select("tally.*")
+
+    def log(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that only grows. A repeated batch replaces its own."""
+        rows.write.parquet(f"{self.store.table_path(name)}/batch={self.number}", "overwrite")
+
+
+def with_tallies(stream: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One stream of the rows and of a running aggregate over them, so that a batch knows the past of its own keys."""
+    rows = stream.selectExpr("struct(*) AS row")
+    return rows.unionByName(tallies.selectExpr("struct(*) AS tally"), allowMissingColumns=True)
+
+
+def each_batch(
+    stream: DataFrame,
+    apply: Callable[[Batch], None],
+    store: Store,
+    name: str,
+    every_s: int | None,
+    duration_s: int | None = None,
+) -> None:
+    """`run` the stream through a function. A batch that a stop cut short is given again under the same number, so
+    `apply` must leave the same tables however often it sees one."""
+    # Stopping a query does not wait for its Python function, which may still be writing.
+    in_use = threading.Lock()
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        with in_use, scratch.temporary_stages():
+            apply(Batch(rows, number, Store(rows.sparkSession, store.folder)))
+
+    run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, name, every_s, duration_s)
+    with in_use:
+        return
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that a stream keeps up to date; see `PartitionedTable` for `column` and `clustered`."""
+    """A keyed table that a stream keeps up to date; see `PartitionedTable` for `column` and `clustered`.
+
+    The first batch writes the table. Every later one only adds its changed rows beside it, so it costs what it brings,
+    and every `FOLD_BATCHES` batches those are merged in. Readers `resolve` the versions of each key to one row. That
+    must not be swayed by seeing a version twice, which makes repeated batches and merges harmless.
+    """
 
     name: str
     schema: str
     column: str
+    resolve: Callable[[DataFrame], DataFrame]
     clustered: bool = False
 
-    def open(self, store: Store) -> PartitionedTable:
-        return store.partitioned(self.name, StructType.fromDDL(self.schema), self.column, self.clustered)
-
     def follow(
         self,
         stream: DataFrame,
-        apply: Callable[[Batch], None],
         store: Store,
         every_s: int | None,
-        duration_s: int | None = None,
+        changes: Callable[[Batch], DataFrame] = lambda batch: batch.rows,
     ) -> DataFrame:
-        """`run` the stream with a function that applies each batch to the table, and return what it then holds.
-
-        A batch that a stop cut short is given again under the same number, so `apply` must leave the same tables
-        however often it sees one.
-        """
-        # Stopping a query does not wait for its Python function, which may still be writing.
-        in_use = threading.Lock()
-
-        def on_batch(rows: DataFrame, number: int) -> None:
-            with in_use:
-                try:
-                    apply(Batch(rows, number, Store(rows.sparkSession, store.folder)))
-                finally:
-                    scratch.release(rows.sparkSession)
-
-        run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, self.name, every_s, duration_s)
-        with in_use:
-            return self.open(store).read()
+        """Append the changes of `each_batch`, and return what the table then holds."""
+        each_batch(stream, lambda batch: self.append(batch, changes(batch)), store, self.name, every_s)
+        return self.read(store)
+
+    def append(self, batch: Batch, changes: DataFrame) -> None:
+        """Store a batch's changed rows, one per key."""
+        table, number = self._folded(batch.store), batch.number
+        rows = changes.withColumn("batch", F.lit(number).cast("long")).select(table.schema.names)
+        if not number:
+            table.overwrite(rows, [])
+            return
+        if number > 1 and (number - 1) % FOLD_BATCHES == 0:
+            table.merge(self.resolve(self._changes(batch.store, range(number - FOLD_BATCHES, number))), self.resolve)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._slot(batch.store, number), "overwrite", self.column)
+
+    def read(self, store: Store) -> DataFrame:
+        """The table with all changes so far."""
+        folded = self._folded(store).read()
+        if not files.exists(store.spark, self._slots(store)):
+            return folded
+        return self.resolve(folded.union(self._changes(store))).select(folded.columns)
+
+    def before(self, batch: Batch, since: str) -> DataFrame:
+        """The partitions from `since` on as they were before a batch other than the first."""
+        table = self._folded(batch.store)
+        rows = table.read(table.partitions(since))
+        if batch.number > 1:
+            unfolded = range(batch.number - 1 - (batch.number - 2) % FOLD_BATCHES, batch.number)
+            rows = self.resolve(rows.union(self._changes(batch.store, unfolded).where(F.col(self.column) >= since)))
+        return rows
+
+    def _folded(self, store: Store) -> PartitionedTable:
+        return store.partitioned(self.name, StructType.fromDDL(self.schema), self.column, self.clustered)
+
+    def _slots(self, store: Store) -> str:
+        return store.path(f"{self.name}.changes")
+
+    def _slot(self, store: Store, number: int) -> str:
+        """A batch's folder. It is used again only long after it was folded in, so the folders do not pile up."""
+        return f"{self._slots(store)}/ring_slot={number % (2 * FOLD_BATCHES)}"
+
+    def _changes(self, store: Store, batches: range | None = None) -> DataFrame:
+        folders = [self._slot(store, number) for number in batches] if batches else [self._slots(store)]
+        reader = store.spark.read.schema(self.schema).option("basePath", self._slots(store))
+        return reader.parquet(*folders).select(StructType.fromDDL(self.schema).names)
+
+
+def newest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolves a key to its row of the latest `batch`."""
+    return lambda rows: lowest(rows, keys, ["-batch"])
+
+
+def combined(**aggregates: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolves rows that are equal in all other columns by the 'min' or 'max' of the named ones."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        extremes = (F.expr(f"{extreme}({name}) AS {name}") for name, extreme in aggregates.items())
+        return rows.groupBy(*rows.drop(*aggregates).columns).agg(*extremes)
+
+    return resolve

@@ -1,21 +1,24 @@
 """Observed trajectories, kept up to date from the stream of matcher replies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wayline.functions.clock import utc_date
 from wayline.plans import observed, replies, schedule
 from wayline.plans.observed import TRIP_DAY
 from wayline.session import parallelism, together
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
-from wayline.streaming.history import History
-from wayline.streaming.runner import Batch, LiveTable
+from wayline.streaming.runner import Batch, LiveTable, newest, with_tallies
 
+# A trip that is invalid has a row without a trajectory, which hides its earlier versions.
 OBSERVED_TRIPS = LiveTable(
     "observed_trips",
-    """trip_id string, route_id string, startdate date, start_time timestamp,
+    """trip_id string, route_id string, startdate date, start_time timestamp, batch bigint,
     trajectory array<struct<x: double, y: double, t_s: double>>, line array<struct<lon: double, lat: double>>""",
     "startdate",
+    newest(*TRIP_DAY),
 )
 
 
@@ -25,23 +28,36 @@ def stream_realtime_trips(
     """Keep one trajectory per observed trip and date as replies arrive, and return a summary of each.
 
     A batch rebuilds its trips from all their replies so far. A second vehicle can thus extend a trajectory, or make
-    it cross itself, which removes it. Replies that did not match are logged in `failed_replies`.
+    it cross itself, which removes it. The state store knows which batches held replies of a trip, so only their
+    points are read again. Replies that did not match are logged in `failed_replies`.
     """
     stream = Tables(spark, data_dir).stream("matcher_replies")
-    return schedule.summaries(OBSERVED_TRIPS.follow(stream, _rebuild, Store(spark, output), every_s), *TRIP_DAY)
+    stream = stream.withColumn("batch_ms", F.expr("unix_millis(current_timestamp())"))
+    times = stream.selectExpr("trip_id", "route_id", "batch_ms", "explode(points.fetch_time) AS time").dropna()
+    held_in = times.groupBy("trip_id", "route_id", utc_date("time")).agg(F.expr("collect_set(batch_ms) AS batches"))
+    tallied = with_tallies(stream, held_in.select("batches"))
+    trips = OBSERVED_TRIPS.follow(tallied, Store(spark, output), every_s, changes=_rebuilt)
+    return schedule.summaries(trips.where("trajectory IS NOT NULL"), *TRIP_DAY)
 
 
-def _rebuild(batch: Batch) -> None:
-    store = batch.store
-    requests = stage(replies.parsed(batch.rows.repartition(parallelism(store.spark))))
+def _rebuilt(batch: Batch) -> DataFrame:
+    store, (exchanges, held_in) = batch.store, batch.rows_and_tallies()
+
+    def points_of(batch_ms: int) -> str:
+        return f"{store.table_path('valid_points')}/batch_ms={batch_ms}"
+
+    own = exchanges.selectExpr("coalesce(max(batch_ms), 0)").first()[0]
+    requests = stage(replies.parsed(exchanges.repartition(parallelism(store.spark))))
     failed = replies.outcomes(requests).where(f"outcome != '{replies.MATCHED}'").drop("n_positions", "n_vertices")
     points = observed.valid_points(replies.matched_tracks(requests))
-    history, _ = together(
+    batches, *_ = together(
         store.spark,
-        lambda: History.extend(batch, "valid_points", points, "startdate"),
-        lambda: failed.write.parquet(f"{store.table_path('failed_replies')}/batch={batch.number}", mode="overwrite"),
+        lambda: {own, *(row[0] for row in held_in.select(F.explode("batches")).distinct().collect())},
+        lambda: points.write.parquet(points_of(own), "overwrite"),
+        lambda: batch.log("failed_replies", failed),
     )
-    table, changed = OBSERVED_TRIPS.open(store), stage(history.newest().select(TRIP_DAY).distinct())
-    rebuilt = observed.trajectories(observed.judged_trips(history.on(history.dates).join(changed, TRIP_DAY, "semi")))
-    untouched = table.read(history.dates).join(changed, TRIP_DAY, "anti")
-    table.overwrite(rebuilt.unionByName(untouched), history.dates)
+    stored = store.spark.read.schema(points.schema).parquet
+    affected = stored(*map(points_of, batches)).join(stored(points_of(own)).select(TRIP_DAY).distinct(), TRIP_DAY, "semi")
+    judged = stage(observed.judged_trips(affected))
+    invalid = observed.rejected(judged).select(TRIP_DAY)
+    return observed.trajectories(judged).unionByName(invalid, allowMissingColumns=True)
