@@ -3,7 +3,7 @@
 A logistic model scores each sentence from its cues, which are words and word stems. The scores combine by a leaky
 noisy-or, 1 - (1 - leak) * prod(1 - score), and only that result is compared with a label. The fitted model thus
 points at the offending sentences although no sentence was ever labelled. A sentence without a cue scores exactly 0,
-so sheer length never makes a document toxic. Only the text enters a score.
+so plain sentences add nothing however many there are. Only the text enters a score.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ THRESHOLD = 0.7
 
 _STEM_LETTERS = 4
 _BIAS = -4.0
-_SPARSITY = 0.005
+_RIDGE = 0.02
 _STEPS = 300
 _LEAST_LEAK = 1e-4
 
@@ -52,7 +52,7 @@ class ToxicityModel:
         """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
         The training sample is drawn by a hash of the id and bounded by `max_docs` documents and `max_chars` characters
-        in all. Spark picks the `max_cues` cues most tied to the label; only their occurrences are collected for the fit.
+        in all. Spark picks the `max_cues` cues most tied to the label, and only their occurrences are collected.
 
         Labels with a null id or value are ignored. Copies of a text count once, as toxic if any of their labels says
         so. Without a toxic example, every text scores about 0.
@@ -158,7 +158,7 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _fit(bags: pa.Array, toxic: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and the leak of the greatest likelihood under an L1 penalty, by resilient gradient steps (Rprop)."""
+    """The weights and the leak of the greatest likelihood under an L2 penalty, by resilient gradient steps (Rprop)."""
     start, cue = ragged.fields(bags, "start", "cue")
     places, sentence = np.unique(ragged.owners(ragged.starts(bags)) << 32 | start, return_inverse=True)
     bag = places >> 32
@@ -168,7 +168,7 @@ def _fit(bags: pa.Array, toxic: np.ndarray, precision: np.ndarray) -> tuple[np.n
         total = leak + np.bincount(bag, _hazard(evidence), len(toxic))
         by_bag = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
         by_sentence = by_bag[bag] / (1 + np.exp(-evidence - _BIAS))
-        return np.append(np.bincount(cue, by_sentence[sentence], len(weights)) + _SPARSITY, by_bag.sum())
+        return np.append(np.bincount(cue, by_sentence[sentence], len(weights)) + _RIDGE * weights, by_bag.sum())
 
     # The last parameter is the logarithm of the leak's hazard.
     floor = np.append(np.zeros(len(precision)), np.log(_LEAST_LEAK))
