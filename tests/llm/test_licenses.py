@@ -35,15 +35,16 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark):
         *[("r", "./src//deep/a.py", "print(1)", "MIT", "inherited", "LICENSE")] * 2,
         ("r", "src/b.c", GPL, "GPL-2.0", "header", "src/b.c"),
         ("r", "src/license.py", "check_license(user, key, today)", "MIT", "inherited", "LICENSE"),
-        ("r", "vendor/COPYING.txt", "Licenced under CC BY-NC 4.0", "CC-BY-NC-4.0", "license_file", "vendor/COPYING.txt"),
+        ("r", "vendor/COPYING.md", "Licenced under CC BY-NC 4.0", "CC-BY-NC-4.0", "license_file", "vendor/COPYING.md"),
         ("r", "vendor/COPYRIGHT", "All rights reserved.", "LicenseRef-Proprietary", "license_file", "vendor/COPYRIGHT"),
-        ("r", "vendor/x/c.js", None, "CC-BY-NC-4.0", "inherited", "vendor/COPYING.txt"),
+        ("r", "vendor/x/c.js", None, "CC-BY-NC-4.0", "inherited", "vendor/COPYING.md"),
         ("r", "vendor2/d.js", "", "MIT", "inherited", "LICENSE"),
         ("r", "own/LICENSE", "Ask Ann before you use this.", "NOASSERTION", "license_file", "own/LICENSE"),
         ("r", "own/e.txt", "notes", "NOASSERTION", "inherited", "own/LICENSE"),
         ("r", None, "notes", None, "none", None),
         ("s", "src/a.py", "print(1)", None, "none", None),
         ("s", "f.md", f"{long}\n// SPDX-License-Identifier: MPL-2.0\n{long}", "MPL-2.0", "header", "f.md"),
+        ("s", "page", f"{prose(random.Random(2), 9)} {MIT} More text.", "MIT", "header", "page"),
         (None, "LICENSE", "Licensed under the Apache License, Version 2.0.", "Apache-2.0", "license_file", "LICENSE"),
         (None, "g.txt", "notes", "Apache-2.0", "inherited", "LICENSE"),
     ]
@@ -61,7 +62,8 @@ def test_cosines_are_those_of_dense_vectors(spark):
         return Counter([*words.split(), *zip(words.split(), words.split()[1:])])
 
     def unit(words):
-        idf = {term: 1 + math.log(6 / (n + 1)) for term, n in Counter(t for _, x in templates for t in terms(x)).items()}
+        spread = Counter(term for _, known in templates for term in terms(known))
+        idf = {term: 1 + math.log(6 / (n + 1)) for term, n in spread.items()}
         vector = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(words).items()}
         return Counter({term: weight / math.hypot(*vector.values()) for term, weight in vector.items()})
 

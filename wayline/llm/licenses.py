@@ -18,6 +18,7 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:-[^/]*|\.
 _LEGAL_WORD = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|released under"
 # A line continues a block if it is indented or a comment, or if the line before it broke off within a sentence.
 _BLOCK_BREAK = r"\n(?<![\p{L},]\r?\n)(?![ \t#;%*]|//|--)"
+_SENTENCE_BREAK = r"\n|(?<=[.!?]) (?=\p{Lu})"
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_cosine: float = 0.5) -> DataFrame:
@@ -55,15 +56,15 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_c
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Each file's `folder` and possible `notices`: blocks and lines with a legal word, and all of a licence file."""
+    """Each file's `folder` and possible `notices`: blocks and sentences with a legal word, and whole licence files."""
     rows = files.selectExpr("doc_id", "repo", "path", "coalesce(text, '') AS text")
     legal = f"part -> part RLIKE r'{_LEGAL_WORD}'"
     rows = let(
         rows,
         is_license=f"coalesce(path RLIKE r'{_LICENSE_FILE}', false)",
         blocks=f"filter(split(text, r'{_BLOCK_BREAK}'), {legal})",
-        lines=rf"filter(flatten(transform(blocks, block -> split(block, '\n'))), {legal})",
-        notices="array_distinct(concat(blocks, lines, IF(is_license, array(text), array())))",
+        sentences=f"filter(flatten(transform(blocks, block -> split(block, r'{_SENTENCE_BREAK}'))), {legal})",
+        notices="array_distinct(concat(blocks, sentences, IF(is_license, array(text), array())))",
     )
     steps = "filter(split(regexp_extract(path, '(?s)^(.*)/'), '/'), step -> step NOT IN ('', '.'))"
     folder = f"struct(repo, {steps} AS steps) AS folder"
