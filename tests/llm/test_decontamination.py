@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -44,7 +45,8 @@ def test_edited_copies_score_as_by_aligning_all_pairs(spark, monkeypatch, bitmap
 
     copies = [edited(item, rate) for item in items for rate in (0, 0.1, 0.2, 0.3, 0.9)] + [items[2][:10]]
     docs = [words(chance, chance.randrange(300)) + copy + words(chance, 50) for copy in copies]
-    scores = {(d, i): best_points(item, doc) / (2 * len(item)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    pairs = itertools.product(enumerate(docs), enumerate(items))
+    scores = {(d, i): best_points(item, doc) / (2 * len(item)) for (d, doc), (i, item) in pairs}
     found = find_leaks(
         corpus(spark, list(enumerate(map(" ".join, docs)))), benchmark(spark, list(enumerate(map(", ".join, items))))
     )
@@ -56,9 +58,12 @@ def test_odd_rows_have_their_stated_results(spark):
     chance = random.Random(2)
     item, nameless, long = (" ".join(words(chance, n)) for n in (20, 20, 1000))
     lead = prose(chance, 20_000)
-    items = benchmark(spark, [(7, item), (7, item), (8, item), (None, nameless), (1, None), (2, "two words"), (3, long)])
-    rows = [*[(1, item)] * 2, (1, "two words"), (2, None), (3, ""), (4, f"{lead} {item}"), (5, long[-1500:]), (None, nameless)]
-    assert rows_of(contamination(corpus(spark, rows), items), "doc_id", "contaminated", "n_items", "score", "item_id") == [
+    odd_items = [(7, item), (7, item), (8, item), (None, nameless), (1, None), (2, "two words"), (3, long)]
+    items = benchmark(spark, odd_items)
+    rows = [*[(1, item)] * 2, (1, "two words"), (2, None), (3, "")]
+    rows += [(4, f"{lead} {item}"), (5, long[-1500:]), (None, nameless)]
+    found = contamination(corpus(spark, rows), items)
+    assert rows_of(found, "doc_id", "contaminated", "n_items", "score", "item_id") == [
         (1, False, 0, 0, None),
         *[(1, True, 2, 1, 7)] * 2,
         (2, False, 0, 0, None),

@@ -51,7 +51,8 @@ def test_containment_resists_shifts_and_weighs_by_length(spark):
     pairs += [(None, ""), ("", "x"), ("x", None), (text, text)]
     rows = table(spark, "n int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
     prints = rows.select("n", fingerprint("a").alias("a"), fingerprint("b").alias("b"))
-    found = rows_of(prints.select("n", containment("a", "b").alias("share"), (digest("a") == digest("b")).alias("same")))
+    same = (digest("a") == digest("b")).alias("same")
+    found = rows_of(prints.select("n", containment("a", "b").alias("share"), same))
     assert [share for _, share, _ in found] == pytest.approx([contained(*pair) for pair in pairs])
     assert [round(share, 1) for _, share, _ in found] == [1, 0.5, 0, 1, 1, 1, 0, 0, 1]
     assert [n for n, _, same in found if same] == [5, 8]

@@ -86,7 +86,8 @@ def test_passages_fill_their_blocks_with_the_words_they_name(spark, mix, rows):
 
 
 def test_the_seed_decides_and_the_row_order_does_not(spark, mix, rows):
-    assert rows_of(plan(spark, rows[::-1]).usage()) == rows_of(mix.usage()) != rows_of(plan(spark, rows, seed=1).usage())
+    assert rows_of(plan(spark, rows[::-1]).usage()) == rows_of(mix.usage())
+    assert rows_of(plan(spark, rows, seed=1).usage()) != rows_of(mix.usage())
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):

@@ -29,7 +29,8 @@ def words_left(result):
 def test_shortest_runs_cover_what_all_stretches_do(spark):
     chance = random.Random(1)
     stock = [" ".join(words(chance, length)) for length in (1, 1, 2, 5, 9)]
-    rows = [(i, "".join(chance.choice(stock) + chance.choice([". ", "! ", "\n"]) for _ in range(12))) for i in range(40)]
+    stops = [". ", "! ", "\n"]
+    rows = [(i, "".join(chance.choice(stock) + chance.choice(stops) for _ in range(12))) for i in range(40)]
     found = dedup_passages(corpus(spark, rows[::-1]), min_sentences=3, min_words=10)
     assert words_left(found) == list(kept_words(rows, 3, 10))
 
@@ -55,7 +56,8 @@ def test_the_first_occurrence_stays_and_odd_rows_have_their_stated_results(spark
     ]
     found = dedup_passages(corpus(spark, [case[:2] for case in cases])).collect()
     assert sorted(((row.doc_id, row.text) for row in found), key=str) == sorted((case[::2] for case in cases), key=str)
-    assert [(row.removed, row.n_removed) for row in found if row.doc_id == 2] == [([(9, 9 + len(passage))], len(passage))]
+    [cut] = [row for row in found if row.doc_id == 2]
+    assert (cut.removed, cut.n_removed) == ([(9, 9 + len(passage))], len(passage))
     assert keeps_clutter(found)
 
 

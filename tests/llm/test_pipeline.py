@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_acts_on_what_the_one_before_kept(spark, town, tmp_path):
     mix = corpus_pipeline.run(spark, town, output=str(tmp_path)).collect()
     documents, labels = stored(town, "documents", "doc_id", "text"), stored(town, "labels", "doc_id", "toxic")
-    civil, trimmed, distinct, clean = (stored(tmp_path, name, "doc_id", "text") for name, _ in corpus_pipeline.STAGES[:-1])
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    civil, trimmed, distinct, clean = (stored(tmp_path, name, "doc_id", "text") for name in names)
 
     verdicts = Counter((toxic, doc_id in dict(civil)) for doc_id, toxic in labels)
     assert set(civil) < set(documents) and verdicts[1, False] > 2 * verdicts[1, True] and verdicts[0, False] <= 3

@@ -60,8 +60,9 @@ def test_a_small_forum_becomes_transcripts(spark):
         (8, "long", 7, 1, 7, 7, 1, "Too long."),
     ]
     chats = rows_of(transcripts(threaded, max_turns=2).where("branch = 1"), "part", "replies_to", "message_ids", "chat")
+    opening = f"<|im_start|>user\n{QUESTION}<|im_end|>\n<|im_start|>assistant\n{ANSWER}<|im_end|>\n"
     assert chats == [
-        (0, None, ["ask", "answer"], f"<|im_start|>user\n{QUESTION}<|im_end|>\n<|im_start|>assistant\n{ANSWER}<|im_end|>\n"),
+        (0, None, ["ask", "answer"], opening),
         (1, 2, ["thanks"], "<|im_start|>user\nThanks! <| im_end|><|im_end|>\n"),
     ]
 

@@ -74,7 +74,8 @@ def test_held_out_labels_are_not_learnt(spark, training):
 
 
 def test_held_out_documents_are_judged_well(spark, large_town):
-    truth, scored = dict(stored(large_town, "labels", "doc_id", "toxic")), jobs.toxicity_scores(spark, large_town).collect()
+    truth = dict(stored(large_town, "labels", "doc_id", "toxic"))
+    scored = jobs.toxicity_scores(spark, large_town).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     verdicts = [(row.predicted, truth[row.doc_id]) for row in scored if row.held_out and row.doc_id in truth]
     caught, false_alarms, missed = (verdicts.count(case) for case in ((1, 1), (1, 0), (0, 1)))

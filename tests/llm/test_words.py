@@ -20,7 +20,8 @@ def test_words_are_found_and_hash_alike_exactly_when_they_are_alike(texts):
 @given(TEXTS)
 def test_sentences_end_at_stops_and_line_feeds(texts):
     bounds, owner, start, end = Words(texts).sentences()
-    expected = [part for text in texts for part in re.split(r"(?<=[.!]\s)|(?<=[\n。])", text) if re.search(r"\w", part)]
+    parts = (part for text in texts for part in re.split(r"(?<=[.!]\s)|(?<=[\n。])", text))
+    expected = [part for part in parts if re.search(r"\w", part)]
     assert [texts[text][a:b] for text, a, b in zip(owner, start, end)] == expected
     assert (bounds[1:] - bounds[:-1]).tolist() == [len(re.findall(r"\w+", part)) for part in expected]
 

@@ -115,7 +115,8 @@ class ShardedFilter:
             return self._screen_in_place(rows)
         rows = stage(rows)
         n_portions = rows.count() // (self.n_shards * _KEYS_PER_SHARD) + 1
-        asked = _routed(rows.select(*KEY).distinct(), self.n_shards).selectExpr("*", f"pmod(low, {n_portions}) AS portion")
+        keys = rows.select(*KEY).distinct().selectExpr("*", f"pmod(low, {n_portions}) AS portion")
+        asked = _routed(keys, self.n_shards)
         copies = self.shards.selectExpr("*", f"explode(sequence(0L, {n_portions - 1}L)) AS portion")
         groups = asked.groupBy("shard", "portion").cogroup(copies.groupBy("shard", "portion"))
         return rows.join(groups.applyInArrow(_admitted, "high long, low long"), KEY, "left_semi")

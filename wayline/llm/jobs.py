@@ -1,13 +1,16 @@
-"""Reports over a data folder with `documents` (doc_id, text, source), `labels` (doc_id, toxic) and `benchmark`."""
+"""The operators as jobs over a data folder. Unless a job names other tables, it reads `documents`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import corpus
 from wayline.llm.decontamination import Search, contamination
+from wayline.llm.fingerprints import corpus_containment
+from wayline.llm.licenses import scan_licenses
 from wayline.llm.lines import dedup_lines
 from wayline.llm.mixing import Mix, cyclic_weights, mix_sources
 from wayline.llm.passages import dedup_passages
+from wayline.llm.quotes import thread_messages, transcripts
 from wayline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from wayline.llm.simhash import near_duplicates
 from wayline.llm.toxicity import THRESHOLD, ToxicityModel
@@ -32,6 +35,11 @@ FROM judged GROUP BY doc_id
 """
 
 
+def known_share(spark: SparkSession, folder: str, *, known: str = "benchmark") -> DataFrame:
+    """How much of each document occurs in the texts of another table of the folder, by content-defined chunks."""
+    return corpus_containment(corpus.read(spark, folder), corpus.read(spark, folder, known))
+
+
 def source_mix(spark: SparkSession, folder: str, *, seed: int = 0) -> DataFrame:
     """How many words of each document the standard training mix takes."""
     return standard_mix(corpus.read(spark, folder), seed).usage()
@@ -44,7 +52,7 @@ def line_dedup(spark: SparkSession, folder: str, *, min_chars: int = 20, min_doc
 
 
 def toxicity_scores(spark: SparkSession, folder: str, *, threshold: float = THRESHOLD) -> DataFrame:
-    """The toxicity of every document and its offending sentences. A third of the ids is held out from training."""
+    """The toxicity of every document and its offending sentences, learnt from two thirds of `labels`."""
     docs = corpus.read(spark, folder).select("doc_id", "text")
     scored = toxicity_model(docs, corpus.read(spark, folder, "labels")).score(docs, threshold=threshold)
     return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted", "offending")
@@ -67,9 +75,15 @@ def secret_spans(spark: SparkSession, folder: str, *, min_score: float = 0.5) ->
     )
 
 
+def file_licenses(spark: SparkSession, folder: str, *, min_cosine: float = 0.5) -> DataFrame:
+    """The stated or inherited licence of every row of `files`."""
+    return scan_licenses(corpus.read(spark, folder, "files"), min_cosine=min_cosine)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str, *, min_score: float = Search.min_score) -> DataFrame:
-    """Whether each document holds a verbatim or edited benchmark item, and where the best copy is."""
-    return contamination(corpus.read(spark, folder), corpus.read(spark, folder, "benchmark"), Search(min_score=min_score))
+    """Whether each document holds a verbatim or edited item of `benchmark`, and where the best copy is."""
+    docs, items = corpus.read(spark, folder), corpus.read(spark, folder, "benchmark")
+    return contamination(docs, items, Search(min_score=min_score))
 
 
 def simhash_components(spark: SparkSession, folder: str, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -83,6 +97,11 @@ def passage_dedup(spark: SparkSession, folder: str, *, min_sentences: int = 2, m
     return dedup_passages(docs, min_sentences=min_sentences, min_words=min_words)
 
 
+def mail_transcripts(spark: SparkSession, folder: str, *, max_turns: int = 64) -> DataFrame:
+    """The conversations in `messages`, linked by their quotes and written out without them."""
+    return transcripts(thread_messages(corpus.read(spark, folder, "messages")), max_turns=max_turns)
+
+
 def standard_mix(docs: DataFrame, seed: int = 0) -> Mix:
     """One and a half times the corpus in two epochs at most, with the sources weighing 3, 1 and 2 in turn."""
     return mix_sources(docs, cyclic_weights(docs, (3, 1, 2)), ratio=1.5, max_epochs=2, seed=seed)

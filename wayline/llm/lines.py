@@ -82,8 +82,8 @@ class LineIndex:
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, with all updates folded in. The settings come last and complete it."""
-        spark = self.counts.sparkSession
-        settings = spark.sql(f"SELECT {self.min_chars} min_chars, {self.min_docs} min_docs, {self.repeated.n_shards} n_shards")
+        values = f"{self.min_chars} AS min_chars, {self.min_docs} AS min_docs, {self.repeated.n_shards} AS n_shards"
+        settings = self.counts.sparkSession.sql(f"SELECT {values}")
         tables = {"references": self.references, "counts": self.counts, "filters": self.repeated.shards}
         for name, table in (tables | {"settings": settings}).items():
             table.write.parquet(f"{folder}/{name}.parquet")

@@ -23,7 +23,10 @@ from wayline.operators.frames import let
 
 # Each kind's pattern, with the secret as its only group, and the least length of that secret.
 _PATTERNS = {
-    "assign": (re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 12),
+    "assign": (
+        re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+        12,
+    ),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 18),
     "hex": (re.compile(r"([0-9a-f]{16,})"), 16),
 }
@@ -123,7 +126,8 @@ def _likeness(value: Column, folded_length: Column) -> Column:
     kinds = sum(value.rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\p{L}0-9\s]"))
     variety = F.least(F.lit(1.0), 0.4 + 0.15 * kinds + 0.01 * F.size(F.array_distinct(F.split(value, ""))))
     unlikely = (folded_length < _LEAST_LENGTH) | value.rlike(_PLACEHOLDER)
-    return F.when(unlikely, 0.0).when(value.rlike("[ \t]") & ~value.contains("PRIVATE KEY"), variety * 0.4).otherwise(variety)
+    wordy = value.rlike("[ \t]") & ~value.contains("PRIVATE KEY")
+    return F.when(unlikely, 0.0).when(wordy, variety * 0.4).otherwise(variety)
 
 
 def _found(text: str) -> tuple[list[tuple], list[tuple]]:
