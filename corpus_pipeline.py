@@ -54,9 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is stored below `output` and read by the next stage."""
+    """Apply the stages to the folder's `documents`. Each result is stored in the new folder `output` and reread."""
     store, docs = Store(spark, output), corpus.read(spark, sf_dir)
     for name, apply in STAGES:
         with temporary_stages():
-            docs = store.write(name, apply(spark, docs, sf_dir))
+            apply(spark, docs, sf_dir).write.parquet(store.table_path(name))
+        docs = store.read(name)
     return docs
