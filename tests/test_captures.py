@@ -12,11 +12,13 @@ from wayline.cli import jobs
 from wayline.jobs import positions, roads
 from wayline.streaming.capture import feed_message_capture
 
+TIMES = ["2025-07-11T06:00:00", "2025-07-11T06:00:20.500000", "2025-07-11T08:01:00+02:00"]
 WESTBOUND = [
     {"vehicle_id": "v", "timestamp": time, **dict(zip(("longitude", "latitude"), place(east)))}
-    for time, east in [("2025-07-11T06:00:00", 900), ("2025-07-11T06:00:20.500000", 500), ("2025-07-11T08:01:00+02:00", 100)]
+    for time, east in zip(TIMES, (900, 500, 100))
 ]
-ENTITY = {"id": "e", "vehicle": {"trip": {"tripId": "t", "directionId": 1}, "position": {"longitude": 14.5}, "timestamp": "60"}}
+VEHICLE = {"trip": {"tripId": "t", "directionId": 1}, "position": {"longitude": 14.5}, "timestamp": "60"}
+ENTITY = {"id": "e", "vehicle": VEHICLE}
 
 
 def write(folder, name, rows):
@@ -36,11 +38,13 @@ def test_both_layouts_load_from_one_folder(spark, tmp_path):
         *(("positions", after(seconds), None, None, None) for seconds in (0, 20.5, 60)),
     ]
     for capture in (None, feed):
-        assert rows_of(positions.feed_convert(spark, str(tmp_path), capture=capture), "trip_id", "longitude") == [("t", 14.5)]
+        converted = positions.feed_convert(spark, str(tmp_path), capture=capture)
+        assert rows_of(converted, "trip_id", "longitude") == [("t", 14.5)]
 
 
 @pytest.mark.parametrize(
-    ("row", "error"), [({"longitude": 14.0, "latitude": 50.0}, "time column"), (ENTITY, "time column"), ({"a": 1}, "neither")]
+    ("row", "error"),
+    [({"longitude": 14.0, "latitude": 50.0}, "time column"), (ENTITY, "time column"), ({"a": 1}, "neither")],
 )
 def test_one_unfit_file_stops_the_load(spark, tmp_path, row, error):
     write(tmp_path / "in", "good.parquet", WESTBOUND)

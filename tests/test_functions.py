@@ -185,7 +185,8 @@ def test_only_one_complete_json_object_is_read(spark):
 def test_repeated_names_change_nothing_but_which_value_counts(spark):
     # Deliberately corrupted answers, and members of the wrong type.
     bad = ['"a": 1', '"a": 1} x', '"a": 1},{"a": 2}', '"a": 1}]', "'a': 1}", '"a": NaN}', '"a": 1,}']
-    good = ['"a": "one"}', '"a": "2", "b": 7}', '"b": [{"c": {"d": 5}}, 3, null, [{}], {"c": []}, {"c": "{}"}], "a": 1}']
+    good = ['"a": "one"}', '"a": "2", "b": 7}']
+    good += ['"b": [{"c": {"d": 5}}, 3, null, [{}], {"c": []}, {"c": "{}"}], "a": 1}']
     column = json_object("text", "a: int, b: array<struct<c: struct<d: string>>>")
     plain, repeated = (on_texts(spark, column, [lead + text for text in bad + good]) for lead in ("{", '{"n":1,"n":2,'))
     assert plain == repeated and [row is None for row in plain] == [True] * len(bad) + [False] * len(good)

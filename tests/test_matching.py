@@ -166,7 +166,8 @@ def test_the_size_of_blocks_shows_in_no_line_file_or_delay(spark, avenue, tmp_pa
         jobs = (roads.map_match, roads.map_match_lines, roads.positions_to_delays)
         rows = [rows_of(job(spark, avenue, output=str(output))) for job in jobs]
         names = ("matched_trips.geojsonl", "matched_shapes.geojsonl", "matched_positions.csv")
-        return rows, [{line for part in (output / n).glob("part-*") for line in part.read_text().splitlines()} for n in names]
+        parts = (part for name in names for part in (output / name).glob("part-*"))
+        return rows, {(part.parent.name, line) for part in parts for line in part.read_text().splitlines()}
 
     assert results(2) == results(4096)
 

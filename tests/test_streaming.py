@@ -96,7 +96,7 @@ def test_a_batch_costs_what_it_brings_not_what_the_day_holds(spark, tmp_path, mo
     monkeypatch.setattr(live, "_ACTIVE_BATCHES", 2)
     monkeypatch.setattr(runner, "Batch", lambda *fields: moved.append(0) or batch(*fields))
     monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: count(*paths) or read(reader, *paths))
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path, *more: write(writer, path, *more) or count(path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *target: write(writer, *target) or count(target[0]))
     jobs()[name](session, str(tmp_path), output=str(tmp_path / "out"))
     # The last figure includes reading the result.
     assert len(moved) == 21 and 0 < max(moved[6:-1]) <= max(moved[1:6])

@@ -56,7 +56,8 @@ def test_every_row_is_loaded_or_quarantined(spark, tmp_path):
 def test_line_breaks_and_bad_numbers_are_quarantined_even_in_large_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wayline.sources.delimited._SMALL_BYTES", 0)
     feed, output = feed_folder(tmp_path / "feed"), str(tmp_path / "tables")
-    calls = 'trip_id,arrival_time,stop_id,stop_sequence\nt,7:00:00,A,1\nt,"7:00\n:00",A,2\nt,7:00:00,A,x1\nt,7:00:00,A,x2\n'
+    calls = 'trip_id,arrival_time,stop_id,stop_sequence\nt,7:00:00,A,1\nt,"7:00\n:00",A,2\n'
+    calls += "t,7:00:00,A,x1\nt,7:00:00,A,x2\n"
     (tmp_path / "feed" / "stop_times.txt").write_text(calls)
     assert ("stop_times", 4, 0, 3, 1) in rows_of(timetable_import(spark, feed, output=output))
     assert rows_of(spark.read.parquet(f"{output}/stop_times_rejected.parquet"), "reason", "unreadable") == [

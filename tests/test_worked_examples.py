@@ -83,7 +83,8 @@ def builds(spark, street, tmp_path_factory):
     planned, seen = (str(tmp_path_factory.mktemp(name)) for name in ("planned", "seen"))
     jobs()["schedule_trips_build"](spark, street, output=planned)
     jobs()["realtime_trips_build"](spark, street, output=seen)
-    return {"schedule": {"build": planned}, "delays": {"build": seen}, "both": {"build": seen, "schedule_build": planned}}
+    both = {"build": seen, "schedule_build": planned}
+    return {"schedule": {"build": planned}, "delays": {"build": seen}, "both": both}
 
 
 @pytest.fixture
@@ -122,7 +123,8 @@ def test_the_peak_includes_five_o_clock_and_no_later(run):
 
 
 def test_segments_that_start_after_midnight_belong_to_no_part_of_the_day(run):
-    assert rows_of(run("district_speeds", "schedule"), "district", "hour_from", "segment_count", "round(avg_speed_kmh, 1)") == [
+    speeds = run("district_speeds", "schedule")
+    assert rows_of(speeds, "district", "hour_from", "segment_count", "round(avg_speed_kmh, 1)") == [
         ("East", 6, 1, 60),
         ("East", 12, 2, 37.5),
         ("West", 6, 1, 30),
@@ -188,7 +190,8 @@ def test_time_lost_goes_to_the_district_of_its_segment(run):
 
 
 def test_a_sighting_goes_to_the_nearest_service_day_and_the_lowest_vehicle(run):
-    assert rows_of(run("stream_stop_delays"), "trip_id", "string(service_date)", "stop_id", "vehicle_id", "delay_s") == [
+    sightings = run("stream_stop_delays")
+    assert rows_of(sightings, "trip_id", "string(service_date)", "stop_id", "vehicle_id", "delay_s") == [
         ("morning", "2025-07-11", "B", "bus-0", 30),
         ("owl", "2025-07-10", "B", "bus-3", 30),
     ]
@@ -211,14 +214,15 @@ def test_bunching_takes_another_vehicle_on_another_trip_in_the_same_direction(sp
         trips=[*((trip, "r", "daily", None, 0) for trip in ("t1", "t2", "t3")), ("back", "r", "daily", None, 1)],
         vehicle_positions=[(vehicle, trip, None, after(70), *place(east)) for vehicle, trip, east in reports],
     )
-    assert rows_of(jobs()["vehicle_bunching"](spark, folder)) == [("r", 0, after(0), 7, 2, 2 / 7), ("r", 1, after(0), 1, 0, 0)]
+    shares = jobs()["vehicle_bunching"](spark, folder)
+    assert rows_of(shares) == [("r", 0, after(0), 7, 2, 2 / 7), ("r", 1, after(0), 1, 0, 0)]
 
 
 def test_refreshed_delay_reports_need_only_the_builds_and_answer_to_their_names(spark, street, builds, tmp_path):
     for name in ("routes", "trips", "stop_times", "stops", "service_calendar", "map_layers"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{street}/{name}.parquet")
     for _ in range(2):
-        counts = jobs()["realtime_reports_refresh"](spark, str(tmp_path), output=str(tmp_path / "out"), **builds["both"])
+        counts = jobs()["realtime_reports_refresh"](spark, str(tmp_path), output=f"{tmp_path}/out", **builds["both"])
         assert [count for _, count in rows_of(counts)] == [1, 2, 1, 3, 1, 2, 3]
     # 18 km/h were seen, against means of 33.75 and 35.25 km/h over the four scheduled trips.
     assert rows_of(spark.table("speed_diff_histogram")) == [(-20, "-20 to -15", 2)]

@@ -14,7 +14,7 @@ def json_object(text: str, schema: str) -> Column:
     """The text as a struct of the given members, or null unless it is exactly one complete JSON object.
 
     A member of the wrong type becomes null without spoiling the others, and of a repeated one the last counts. Spark's
-    parsers stop after the first value, so the text is put inside an envelope, which anything cut off or left over breaks.
+    parsers stop after the first value, so the text is put in an envelope, which anything cut off or left over breaks.
 
     The variant parser is the faster, but it refuses very large documents and repeated names. What it refuses goes to
     the streaming parser, which skips the members that are not asked for.

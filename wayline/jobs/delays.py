@@ -24,7 +24,12 @@ BUCKET_KMH = 5
 
 @temporary_stages()
 def stop_delays(
-    spark: SparkSession, data_dir: str, *, date: str = OBSERVED_DATE, build: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    build: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Find and store when each observed trip really passed each of its stops, and how late that was."""
     return Store(spark, output).write("stop_delays", _visits(Tables(spark, data_dir), date, build)).drop("startdate")

@@ -40,7 +40,7 @@ def capture_files_import(spark: SparkSession, capture_dir: str, *, output: str |
     """
     store, read = Store(spark, output), capture_files.read_all(spark, capture_dir)
     flat, nested = together(spark, *(lambda name=name: store.write(name, read[name]) for name in read))
-    loaded = flat.selectExpr("'positions' AS layout", "fetch_time", *positions.POSITION, "timestamp(NULL) position_time")
+    loaded = flat.selectExpr("'positions' AS layout", "fetch_time", *positions.POSITION, "NULL AS position_time")
     return loaded.unionByName(polls.flat_entities(nested).selectExpr("'feed' AS layout", "*"), allowMissingColumns=True)
 
 

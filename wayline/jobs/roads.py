@@ -129,7 +129,8 @@ def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | Non
 
     def judged_trips() -> DataFrame:
         points = observed.valid_points(observed.assemble_tracks(fixes, lines), keep_waits=True)
-        return observed.judged_trips(observed.on_service_days(points, schedule().trips), observed.trip_sizes(fixes, lines))
+        dated = observed.on_service_days(points, schedule().trips)
+        return observed.judged_trips(dated, observed.trip_sizes(fixes, lines))
 
     def stop_delays() -> DataFrame:
         dates = inputs.service_dates(tables)
@@ -139,7 +140,9 @@ def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | Non
         return delays.speed_differences(delays.stop_segments(visits), schedule().segments())
 
     judged, accounts = together(
-        spark, lambda: store.resume("judged_trips", planned, judged_trips), lambda: driven.accounts(statuses, fixes, lines)
+        spark,
+        lambda: store.resume("judged_trips", planned, judged_trips),
+        lambda: driven.accounts(statuses, fixes, lines),
     )
     visits = store.resume("stop_delays", planned, stop_delays)
     store.resume("speed_diffs", planned, speed_diffs)

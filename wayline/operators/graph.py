@@ -68,7 +68,7 @@ def lowest_linked(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
 
 
 def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float, via: bool = True) -> DataFrame:
-    """The requests that have a path of at most `limit`, with its `length` and, if wanted, the arcs `via` which it leads.
+    """The requests with a path of at most `limit`, with its `length` and, if wanted, the arcs `via` which it leads.
 
     Requests and arcs go from `source` to `target` and carry the source's place `x`, `y`. Arcs also have a label
     `arc` and a `length` no shorter than the straight line. A path within the limit therefore stays that close to

@@ -51,7 +51,8 @@ def _by_table(spark: SparkSession, path: str) -> dict[str, list[DataFrame]]:
     for group in alike.values():
         rows = spark.read.parquet(*group)
         table = _table_of(rows.schema, group[0])
-        rows = rows.withColumnsRenamed({old: new for old, new in _OTHER_NAMES[table].items() if new not in rows.columns})
+        renames = {old: new for old, new in _OTHER_NAMES[table].items() if new not in rows.columns}
+        rows = rows.withColumnsRenamed(renames)
         time = rows.schema["fetch_time"].dataType if "fetch_time" in rows.columns else None
         if not isinstance(time, StringType | TimestampType | TimestampNTZType):
             raise ValueError(f"{group[0]} lacks its time column")

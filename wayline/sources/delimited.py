@@ -44,12 +44,9 @@ def _has_line_breaks(spark: SparkSession, path: str) -> bool:
 
 def with_types(texts: DataFrame, schema: str) -> DataFrame:
     """Columns of text as their declared types, and `unreadable`: the texts that would not convert, as JSON, or null."""
-    typed, faults = [], []
-    for field in StructType.fromDDL(schema):
-        value = f"try_cast({field.name} AS {field.dataType.simpleString()})"
-        typed.append(f"{value} AS {field.name}")
-        if field.dataType != StringType():
-            faults.append((field.name, f"if({value} IS NULL AND trim({field.name}) != '', {field.name}, NULL)"))
-    listed = f"to_json(struct({', '.join(f'{fault} AS {name}' for name, fault in faults)}))"
-    unreadable = f"if(coalesce({', '.join(fault for _, fault in faults)}) IS NULL, NULL, {listed})" if faults else "NULL"
-    return texts.selectExpr(*typed, f"string({unreadable}) AS unreadable")
+    declared = StructType.fromDDL(schema)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in declared}
+    numbers = [field.name for field in declared if field.dataType != StringType()]
+    faults = [F.when(typed[name].isNull() & (F.trim(name) != ""), F.col(name)).alias(name) for name in numbers]
+    unreadable = F.when(F.coalesce(*faults).isNotNull(), F.to_json(F.struct(*faults))) if faults else F.lit(None)
+    return texts.withColumns(typed | {"unreadable": unreadable.cast("string")})

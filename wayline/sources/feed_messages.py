@@ -24,7 +24,7 @@ MESSAGE_SCHEMA = """entity: array<struct<
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """Each message's `fetch_time` with its `body`. One that is not a complete JSON object has none and keeps its text."""
+    """Each message's `fetch_time` with its `body`. One that is no complete JSON object keeps its text instead."""
     read = let(messages, body=json_object("message", MESSAGE_SCHEMA))
     return read.selectExpr("fetch_time", "body", "if(body IS NULL, message, NULL) AS message")
 

@@ -108,7 +108,8 @@ def feed_message_capture(
             return no_rows(spark, StructType.fromDDL(schema))
         return spark.read.schema(schema).parquet(store.table_path(name))
 
-    each_batch(stream_files(spark, message_dir, feed_messages.RAW_SCHEMA), record, store, feed_name, every_s, duration_s)
+    messages = stream_files(spark, message_dir, feed_messages.RAW_SCHEMA)
+    each_batch(messages, record, store, feed_name, every_s, duration_s)
     entities = polls.flat_entities(stored(feed_name, SCHEMAS["feed_entities"])).selectExpr("'stored' AS outcome", "*")
     lost = stored(problems, feed_messages.RAW_SCHEMA).selectExpr("'unreadable' AS outcome", "fetch_time")
     return entities.unionByName(lost, allowMissingColumns=True)

@@ -57,7 +57,8 @@ def _rebuilt(batch: Batch) -> DataFrame:
         lambda: batch.log("failed_replies", failed),
     )
     stored = store.spark.read.schema(points.schema).parquet
-    affected = stored(*map(points_of, batches)).join(stored(points_of(own)).select(TRIP_DAY).distinct(), TRIP_DAY, "semi")
+    changed = stored(points_of(own)).select(TRIP_DAY).distinct()
+    affected = stored(*map(points_of, batches)).join(changed, TRIP_DAY, "semi")
     judged = stage(observed.judged_trips(affected))
     invalid = observed.rejected(judged).select(TRIP_DAY)
     return observed.trajectories(judged).unionByName(invalid, allowMissingColumns=True)
