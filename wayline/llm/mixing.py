@@ -24,6 +24,8 @@ from wayline.sources.scratch import stage
 # Wrapped in a struct, the null source joins like any other.
 _POOL = "struct(source) AS pool"
 _BLOCKS_PER_RANGE = 4096
+# Blocks unfold from a few rows, whose size is all that the planner sees. Left to itself, it would broadcast them.
+_SHUFFLED = "merge"
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def mix_sources(
 
     drawn = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
     layout = stage(_running_total(drawn, ["pool"], "size", ["doc"], "start").join(targets, "pool"))
-    chosen = _chosen(blocks, quotas, max_epochs, block_tokens, seed)
+    chosen = _chosen(blocks, quotas, max_epochs, block_tokens, seed).hint(_SHUFFLED)
     return Mix(layout, quotas, _pieces(layout, max_epochs, block_tokens).join(chosen, ["pool", "block"]))
 
 
@@ -105,7 +107,8 @@ def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 def _targets(sizes: DataFrame, weights: DataFrame, ratio: float, max_epochs: int) -> DataFrame:
     """`source_size` and `target` per pool: the tokens per unit of weight rise until no further source runs out."""
-    given = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(F.expr(_POOL)).agg(F.sum("weight").alias("weight"))
+    positive = weights.where("weight > 0 AND NOT isnan(weight)")
+    given = positive.groupBy(F.expr(_POOL)).agg(F.sum("weight").alias("weight"))
     totals = sizes.groupBy("pool").agg(F.sum("size").alias("source_size")).join(given, "pool", "left")
     sources = stage(totals.selectExpr("pool", "source_size", "coalesce(double(weight), 0) AS weight"))
     level, n_spent = 0.0, -1
@@ -125,7 +128,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, ratio: float, max_epochs: int
 
 def _blocks(targets: DataFrame, max_epochs: int, block_tokens: int) -> DataFrame:
     """One row per `block` of each stream. Ranges of blocks are dealt out first, so a large source has many tasks."""
-    streams = targets.where("target > 0").selectExpr("*", f"({max_epochs} * source_size - 1) DIV {block_tokens} AS last")
+    last = f"({max_epochs} * source_size - 1) DIV {block_tokens} AS last"
+    streams = targets.where("target > 0").selectExpr("*", last)
     ranges = streams.selectExpr("*", f"explode(sequence(0L, last, {_BLOCKS_PER_RANGE}L)) AS first")
     return ranges.repartition(shuffle_width(targets.sparkSession), "pool", "first").selectExpr(
         *targets.columns, f"explode(sequence(first, least(last, first + {_BLOCKS_PER_RANGE - 1}))) AS block"
@@ -149,7 +153,8 @@ def _chosen(blocks: DataFrame, quotas: DataFrame, max_epochs: int, block_tokens:
     lots = blocks.selectExpr("pool", "block", earlier, f"xxhash64({seed}, pool, block) AS draw")
     ranked = _running_total(lots, ["pool", "n_earlier"], "1", ["block"], "place")
     claims = quotas.selectExpr("pool", "shard", "explode(sequence(first_claim, first_claim + n_blocks - 1)) AS claim")
-    return ranked.selectExpr("pool", "block", "n_earlier + place AS claim").join(claims, ["pool", "claim"]).drop("claim")
+    offers = ranked.selectExpr("pool", "block", "n_earlier + place AS claim")
+    return offers.join(claims.hint(_SHUFFLED), ["pool", "claim"]).drop("claim")
 
 
 def _pieces(layout: DataFrame, max_epochs: int, block_tokens: int) -> DataFrame:
@@ -175,5 +180,5 @@ def _running_total(rows: DataFrame, keys: Sequence[str], amount: str, ties: Sequ
     totals = banded.groupBy(*keys, "band").agg(F.expr(f"sum({amount}) AS total"))
     across = f"sum(total) OVER (PARTITION BY {group} ORDER BY band {EARLIER_ROWS}) AS before_band"
     within = f"sum({amount}) OVER (PARTITION BY {group}, band ORDER BY draw, {', '.join(ties)} {EARLIER_ROWS})"
-    placed = banded.join(totals.selectExpr(*keys, "band", across), [*keys, "band"])
+    placed = banded.join(totals.selectExpr(*keys, "band", across).hint(_SHUFFLED), [*keys, "band"])
     return placed.selectExpr(*rows.drop("draw").columns, f"coalesce(before_band, 0) + coalesce({within}, 0) AS {name}")
