@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.ragged import pack_structs
 from wayline.llm import corpus
-from wayline.llm.batches import on_rows, on_slices, records
+from wayline.llm.batches import on_slices, records
 from wayline.llm.words import SpanHasher, Words
 from wayline.operators.frames import EARLIER_ROWS
 from wayline.operators.ordering import numbered
@@ -28,6 +28,7 @@ _HEADER = re.compile(r"(?:From|Sent|Date|To|Cc|Subject): ")
 _FENCE = "```"
 
 _PASSAGES = records(level=pa.int32(), passage=pa.int64(), n_words=pa.int32())
+_PARSED = pa.struct({"body": pa.string(), "passages": _PASSAGES})
 _TURN = "concat('<|im_start|>', turn.role, '\\n', turn.content, '<|im_end|>\\n')"
 
 
@@ -44,17 +45,16 @@ def thread_messages(messages: DataFrame, *, min_share: float = 0.3) -> DataFrame
     message that quotes nothing known starts a thread, further columns are ignored, and no messages give no rows.
     """
     rows = messages.select("message_id", "sent", "role", corpus.readable("text"))
-    rows = rows.selectExpr("struct(sent, message_id, xxhash64(role, text)) AS message", "role", "text")
-    numbers = stage(numbered(rows.select("message").distinct(), ["message"]).withColumnRenamed("row_no", "number"))
+    message = F.expr("struct(sent, message_id, xxhash64(role, text)) AS message")
+    parsed = stage(rows.select(message, "role", F.inline(F.array(on_slices(_parse, _PARSED)("text")))))
+    numbers = stage(numbered(parsed.select("message").distinct(), ["message"]).withColumnRenamed("row_no", "number"))
 
-    parsed = rows.select("message", on_slices(_passages, _PASSAGES)("text").alias("passages"))
-    passages = parsed.dropDuplicates(["message"]).join(numbers, "message").selectExpr("number", "inline(passages)")
+    passages = parsed.join(numbers, "message").selectExpr("number", "inline(passages)")
     parents = stage(_parents(stage(passages), numbers.count(), min_share))
     placed = numbers.join(parents, "number", "left").join(_trees(numbers, parents), "number")
-
-    bodies = rows.select("message", "role", on_rows(_body, pa.string())("text").alias("body"))
+    copies = parsed.selectExpr("*", "row_number() OVER (PARTITION BY message ORDER BY role) AS copy")
     columns = ("number", "parent", "quote_level", "thread", "branch", "depth", "role", "body")
-    return bodies.dropDuplicates(["message"]).join(placed, "message").select("message.message_id", *columns)
+    return copies.where("copy = 1").join(placed, "message").select("message.message_id", *columns)
 
 
 def transcripts(threaded: DataFrame, *, max_turns: int = 64) -> DataFrame:
@@ -107,23 +107,28 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return kept[::-1]
 
 
-def _body(text: str) -> str:
-    stretches = groupby(quote_levels(text), key=lambda line: line[0] == 0)
+def _parse(texts: list[str]) -> pa.Array:
+    messages = list(map(quote_levels, texts))
+    return pa.StructArray.from_arrays([pa.array(map(_body, messages)), _passages(messages)], ["body", "passages"])
+
+
+def _body(message: list[tuple[int, str]]) -> str:
+    stretches = groupby(message, key=lambda line: line[0] == 0)
     own = ("\n".join(content for _, content in lines).strip("\n") for unquoted, lines in stretches if unquoted)
     return "\n\n".join(filter(str.strip, own))
 
 
-def _passages(texts: list[str]) -> pa.Array:
+def _passages(messages: list[list[tuple[int, str]]]) -> pa.Array:
     """The sentences of each message with their quote level. Within a level, only a blank line breaks a sentence."""
     blocks = [
         (message, level, " ".join(content.strip() or "\n" for _, content in lines))
-        for message, text in enumerate(texts)
-        for level, lines in groupby(quote_levels(text), key=lambda line: line[0])
+        for message, levelled in enumerate(messages)
+        for level, lines in groupby(levelled, key=lambda line: line[0])
     ]
     message, level = (np.array([block[column] for block in blocks], np.int32) for column in (0, 1))
     words = Words([block[2] for block in blocks])
     bounds, block, _, _ = words.sentences()
-    by_text = np.searchsorted(message[block], np.arange(len(texts) + 1))
+    by_text = np.searchsorted(message[block], np.arange(len(messages) + 1))
     hashes = SpanHasher(words.hashes)(bounds[:-1], bounds[1:])
     return pack_structs(by_text, level=level[block], passage=hashes, n_words=np.diff(bounds))
 
@@ -131,20 +136,24 @@ def _passages(texts: list[str]) -> pa.Array:
 def _parents(passages: DataFrame, n_messages: int, min_share: float) -> DataFrame:
     """The `parent` and `quote_level` of each `number` that has one.
 
-    A greeting may stand in most messages, so a passage's history is cut into eras. Each era finds its own latest
-    speakers, and a single row per era carries the last of them forward.
+    A greeting may stand in most messages, so a passage's history is cut into eras. Most quotes find their speaker
+    within their own era. For the others, a single row per era carries its last speaker forward.
     """
     era_size = n_messages // (4 * shuffle_width(passages.sparkSession)) + 1
     dated = passages.selectExpr("*", f"number DIV {era_size} AS era", "IF(level = 0, number, NULL) AS speaker")
-    eras = dated.groupBy("passage", "era").agg(F.max("speaker").alias("last"), F.expr("any(level > 0) AS quoted"))
-    earlier = f"max(last) OVER (PARTITION BY passage ORDER BY era {EARLIER_ROWS}) AS earlier"
-    carried = eras.selectExpr("passage", "era", "quoted", earlier).where("quoted AND earlier IS NOT NULL")
     before = "PARTITION BY passage, era ORDER BY number RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    pointing = dated.join(carried, ["passage", "era"], "left").selectExpr(
-        "number", "level", "n_words", f"coalesce(max(speaker) OVER ({before}), earlier) AS parent"
-    )
-
-    votes = pointing.where("level > 0").groupBy("number", "level", "parent").agg(F.sum("n_words").alias("n_words"))
+    quotes = dated.selectExpr("*", f"max(speaker) OVER ({before}) AS parent").where("level > 0")
+    vote = ["number", "level", "n_words", "parent"]
+    quotes = stage(quotes.selectExpr(*vote, "IF(parent IS NULL, passage, NULL) AS passage", "era"))
+
+    unplaced = stage(quotes.where("parent IS NULL").withColumnRenamed("parent", "speaker"))
+    sought = dated.where("level = 0").join(unplaced.select("passage").distinct(), "passage", "left_semi")
+    eras = sought.unionByName(unplaced).groupBy("passage", "era").agg(F.max("speaker").alias("last"))
+    carried = eras.selectExpr("*", f"max(last) OVER (PARTITION BY passage ORDER BY era {EARLIER_ROWS}) AS parent")
+    pointing = quotes.where("parent IS NOT NULL").select(vote)
+    pointing = pointing.union(unplaced.join(carried, ["passage", "era"]).select(vote))
+
+    votes = pointing.groupBy("number", "level", "parent").agg(F.sum("n_words").alias("n_words"))
     shares = votes.selectExpr("*", "n_words / sum(n_words) OVER (PARTITION BY number, level) AS share")
     likely = shares.where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
     best = likely.groupBy("number").agg(F.expr("max(struct(-level, n_words, parent, level)) AS best"))
