@@ -17,7 +17,7 @@ from wayline.sources.scratch import stage
 
 _COMPONENT_TILE_M = 4000.0
 _TILES_MERGED = 16
-_REQUESTS_PER_TASK = 200_000
+_REQUESTS_PER_TASK = 500_000
 _DISTANCES_AT_ONCE = 2**21
 
 
@@ -73,14 +73,16 @@ def shortest_paths(requests: DataFrame, arcs: DataFrame, limit: float, via: bool
     Requests and arcs go from `source` to `target` and carry the source's place `x`, `y`. Arcs also have a label
     `arc` and a `length` no shorter than the straight line. A path within the limit therefore stays that close to
     its source, so a tile of sources needs only the arcs in a margin around it. The sources of a crowded tile are dealt
-    out to several tasks, for which the requests are read twice.
+    out to several tasks, for which the requests are read again.
     """
     tile_m, tasks = 2 * limit, parallelism(arcs.sparkSession)
-    asked = point_cells(requests, tile_m)
-    tiles = asked.groupBy(*CELL).agg(F.expr(f"count(*) DIV {_REQUESTS_PER_TASK} + 1 AS n_shares"))
-    asked = asked.join(tiles, CELL).selectExpr(*asked.columns, "pmod(xxhash64(source), n_shares) AS share")
-    around = edge_cells(point_edges(arcs), tile_m, limit).join(tiles.toDF(*tiles.columns), CELL)
-    around = around.selectExpr("source", "target", "length", "arc", *CELL, "explode(sequence(0L, n_shares - 1)) share")
+    asked = point_cells(requests, tile_m).withColumn("n_shares", F.lit(1))
+    around = edge_cells(point_edges(arcs), tile_m, limit).withColumn("n_shares", F.lit(1))
+    if requests.count() > _REQUESTS_PER_TASK:
+        tiles = stage(asked.groupBy(*CELL).agg(F.expr(f"int(count(*) DIV {_REQUESTS_PER_TASK}) + 1 AS n_shares")))
+        asked, around = (side.drop("n_shares").join(tiles, CELL) for side in (asked, around))
+    asked = asked.selectExpr(*requests.columns, *CELL, "pmod(hash(source), n_shares) AS share")
+    around = around.selectExpr("source", "target", "length", "arc", *CELL, "explode(sequence(0, n_shares - 1)) share")
 
     added = [StructField("length", DoubleType()), StructField("via", ArrayType(arcs.schema["arc"].dataType))][: 1 + via]
     sides = [side.repartition(tasks, *CELL, "share").groupBy(*CELL, "share") for side in (asked, around)]
