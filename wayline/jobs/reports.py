@@ -75,8 +75,7 @@ def routes_per_segment(
     spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, build: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Count the bus routes that share each stop-to-stop segment in the afternoon peak."""
-    tables = Tables(spark, data_dir)
-    shared = _peak_routes(tables, inputs.segments(tables, build), date)
+    shared = _peak_routes(Tables(spark, data_dir), date, build)
     return Store(spark, output).write("routes_per_segment", shared).drop("path")
 
 
@@ -84,8 +83,7 @@ def routes_per_segment_histogram(
     spark: SparkSession, data_dir: str, *, date: str = SERVICE_DATE, bins: int = 30, build: str | None = None
 ) -> DataFrame:
     """Show how many segments are shared by how many bus routes."""
-    tables = Tables(spark, data_dir)
-    shared = _peak_routes(tables, inputs.segments(tables, build), date)
+    shared = _peak_routes(Tables(spark, data_dir), date, build)
     return equal_bins(shared, "num_routes", bins).withColumnRenamed("count", "segment_count")
 
 
@@ -209,7 +207,7 @@ def schedule_reports_refresh(
     reports = {
         "route_type_share": lambda: timetable.route_type_share(routes),
         "border_crossing_trips": lambda: province.border_crossings(trajectories, area),
-        "routes_per_segment": lambda: _peak_routes(tables, segments, date),
+        "routes_per_segment": lambda: _peak_routes(tables, date, build or store.folder),
         "population_clip": lambda: population.with_crop(population.in_province(tables["population_tiles"], layers)),
         "province_grid": lambda: cells,
         "grid_trip_counts": lambda: province.trip_counts(trajectories, area, cells),
@@ -238,8 +236,12 @@ def _segments_and_trips(tables: Tables, date: str, build: str | None, store: Sto
     )
 
 
-def _peak_routes(tables: Tables, segments: DataFrame, date: str) -> DataFrame:
-    running = inputs.trip_calls(tables, date)
+def _peak_routes(tables: Tables, date: str, build: str | None) -> DataFrame:
+    if build:
+        segments, running = inputs.segments(tables, build), inputs.trip_calls(tables, date)
+    else:
+        plan = inputs.schedule(tables)
+        segments, running = plan.segments(), plan.trips.join(inputs.service_dates(tables, date), "service_id", "semi")
     return speeds.routes_per_segment(segments, speeds.of_buses(running, tables["routes"]), PEAK_FROM_S, PEAK_TO_S)
 
 

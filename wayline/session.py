@@ -23,6 +23,8 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
         "spark.sql.ui.explainMode": "simple",
         # Lets streams use the session's Python workers and generated classes instead of starting afresh.
         "spark.sql.artifact.isolation.enabled": "false",
+        # Recording the call site of every expression takes several calls into the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.ui.enabled": "false",
