@@ -17,7 +17,7 @@ CLASHING = ("doc", "row", "version", "copy", "count", "size", "start", "lines",
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     declared = StructType.fromDDL(schema)
     data = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
-    return spark.createDataFrame(data, declared)
+    return spark.createDataFrame(data, declared).coalesce(3)
 
 
 def cluttered(rows: DataFrame) -> DataFrame:

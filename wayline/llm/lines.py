@@ -46,9 +46,13 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """The index with more documents. Inserting one again changes nothing; delete it first to replace its text."""
-        fresh = stage(join_nullable(_references(docs, self.min_chars), self.references, [*KEY, "doc_id"], "left_anti"))
-        before = self.counts.selectExpr(*KEY, "n_docs AS n_before", "keeper AS kept_before")
-        touched = _counted(fresh).join(before, KEY, "left").fillna({"n_before": 0})
+        offered, reference = stage(_references(docs, self.min_chars)), [*KEY, "doc_id"]
+        # The index is narrowed down first, so a small batch has it scanned but not shuffled.
+        known = join_nullable(self.references, offered, reference, "left_semi")
+        fresh = stage(join_nullable(offered, known, reference, "left_anti"))
+        added = stage(_counted(fresh))
+        before = self.counts.join(added, KEY, "left_semi").toDF(*KEY, "n_before", "kept_before")
+        touched = added.join(before, KEY, "left").fillna({"n_before": 0})
         after = ("n_before + n_docs AS n_docs", "greatest(keeper, kept_before) AS keeper")
         return self._updated(self.references.unionByName(fresh), touched.selectExpr(*KEY, "n_before", *after))
 
