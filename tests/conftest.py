@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Hundreds of jobs in one JVM generate more code than its default cache holds.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from both UTC and the region, so that any reliance on the session's zone shows.
