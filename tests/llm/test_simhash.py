@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -53,6 +54,13 @@ def test_one_row_of_each_group_stays(spark, odd_rows):
     assert keeps_clutter(kept)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, tiny_town, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(session.read.parquet(f"{tiny_town}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*row#", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize(("distance", "segments"), [(3, 2), (4, 2), (5, 3), (3, 4)])
 def test_no_close_pair_is_missed_in_a_crowded_cluster(spark, distance, segments):
     chance = random.Random(2)

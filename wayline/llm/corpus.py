@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 WHITESPACE = r"\x20\x09-\x0D"
 
-_DOC = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS version) AS doc"
+# The cast gives the type that Parquet reads back. A cast within a join would cost it a further shuffle.
+_DOC = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, version: bigint>) AS doc"
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
