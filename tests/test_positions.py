@@ -41,7 +41,7 @@ def test_feed_messages_become_entities(spark):
     text = json.dumps({"entity": [{"id": "a", "vehicle": vehicle}, {"id": "b", "alert": {"cause": "STRIKE"}}]})
     # The second message is deliberately cut off.
     messages = spark.createDataFrame([(after(0), text), (after(20), text[:-2])], ["fetch_time", "message"])
-    entities = feed_messages.entities(messages)
+    entities = feed_messages.entities(feed_messages.parsed(messages))
     assert rows_of(entities, "entity_id", "vehicle.trip.trip_id", "vehicle.position.latitude", "alert") == [
         ("a", "t", 50, None),
         ("b", None, None, '{"cause":"STRIKE"}'),
