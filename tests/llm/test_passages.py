@@ -7,15 +7,17 @@ from wayline.llm import jobs
 from wayline.llm.passages import dedup_passages
 
 
-def kept_words(rows, min_sentences, min_words):
+def kept_words(rows, min_sentences, min_words, enough_words=40):
     """Tries every stretch of up to 25 sentences that is long enough, not only the shortest."""
     seen = set()
     for doc_id, text in sorted(rows):
         parts = (tuple(re.findall(r"[^\W_]+", part.lower())) for part in re.split(r"[.!?]\s|\n", text))
         sentences, covered = [part for part in parts if part], set()
         for first in range(len(sentences)):
-            for end in range(first + min_sentences, min(first + 25, len(sentences)) + 1):
+            for end in range(first + 1, min(first + 25, len(sentences)) + 1):
                 run = sum(sentences[first:end], ())
+                if end - first < min_sentences and len(run) < enough_words:
+                    continue
                 if len(run) >= min_words and run in seen:
                     covered.update(range(first, end))
                 seen.add(run)
@@ -61,5 +63,13 @@ def test_the_first_occurrence_stays_and_odd_rows_have_their_stated_results(spark
     assert keeps_clutter(found)
 
 
+def test_a_long_passage_without_stops_is_a_run_but_an_ordinary_sentence_is_not(spark):
+    chance = random.Random(3)
+    long, ordinary, own = prose(chance, 1, 60), prose(chance, 1, 25), [prose(chance, 1) for _ in range(4)]
+    rows = [(1, f"{own[0]} {long} {own[1]} {ordinary}"), (2, f"{own[2]} {long} {own[3]} {ordinary}"), (3, long)]
+    kept = rows_of(dedup_passages(corpus(spark, rows)), "doc_id", "text")
+    assert kept == [rows[0], (2, f"{own[2]} {own[3]} {ordinary}"), (3, "")]
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert rows_of(dedup_passages(corpus(spark, []))) == []

@@ -1,8 +1,9 @@
 """Removing repeated passages, found as sliding runs of consecutive sentences.
 
 Sentences vary from one word to a hundred, so a fixed count of them would make "Yes. No. Why?" a passage. A run is
-therefore as many sentences as it takes to reach both a number of sentences and a number of words. There is one that
-starts and one that ends at every sentence, so any repeated stretch of that size is covered from end to end.
+therefore as many sentences as it takes to reach both a number of sentences and a number of words. Text with few stops,
+such as a transcript or a legal clause, makes a run by its length alone. There is a run that starts and one that ends
+at every sentence, so any repeated stretch of that size is covered from end to end.
 """
 
 import numpy as np
@@ -20,9 +21,12 @@ _RUNS = records(run=pa.int64(), start=pa.int32(), end=pa.int32())
 _CUT = pa.struct({"text": pa.string(), "removed": records(start=pa.int32(), end=pa.int32())})
 
 
-def dedup_passages(docs: DataFrame, *, min_sentences: int = 2, min_words: int = 20) -> DataFrame:
+def dedup_passages(
+    docs: DataFrame, *, min_sentences: int = 2, min_words: int = 20, enough_words: int = 40
+) -> DataFrame:
     """Every row of `docs` without the sentences that lie in a run which occurs earlier in the corpus.
 
+    A run has `min_sentences` sentences and `min_words` words, or `enough_words` words in fewer sentences.
     Runs are equal if their words are, whatever the case and punctuation; they are compared by a 64-bit hash. Earlier
     means a lower `doc_id`, null first, then a lower place in the text. Different texts under one id are ordered by
     their hash. Rows that repeat both id and text are one document: all stay and get the same result.
@@ -31,7 +35,7 @@ def dedup_passages(docs: DataFrame, *, min_sentences: int = 2, min_words: int =
     their total length; they replace columns of these names. Null and empty texts, and those too short for a run, stay
     as they are. Texts of any length are read whole, and an empty corpus gives no rows.
     """
-    find = on_slices(lambda texts: _runs(texts, min_sentences, min_words), _RUNS)
+    find = on_slices(lambda texts: _runs(texts, min_sentences, min_words, max(enough_words, min_words)), _RUNS)
     runs = corpus.texts(docs).select("doc", F.inline(find("text")))
     # Counting comes first and is summed up within each task, so a run in most documents is a single row to join with.
     repeated = stage(runs.groupBy("run").count().where("count > 1").select("run"))
@@ -50,11 +54,12 @@ def dedup_passages(docs: DataFrame, *, min_sentences: int = 2, min_words: int =
     )
 
 
-def _runs(texts: list[str], min_sentences: int, min_words: int) -> pa.Array:
+def _runs(texts: list[str], min_sentences: int, min_words: int, enough_words: int) -> pa.Array:
     words = Words(texts)
     bounds, owner, start, end = words.sentences()
     each = np.arange(len(owner))
-    reach = np.maximum(np.searchsorted(bounds, bounds[:-1] + min_words) - 1, each + min_sentences - 1)
+    nearest, furthest = (np.searchsorted(bounds, bounds[:-1] + n_words) - 1 for n_words in (min_words, enough_words))
+    reach = np.clip(each + min_sentences - 1, nearest, furthest)
     origin = np.searchsorted(reach, each, side="right") - 1
     unseen = (origin >= 0) & (reach[origin] != each)
     first, last = np.concatenate([each, origin[unseen]]), np.concatenate([reach, each[unseen]])
