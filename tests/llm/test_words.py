@@ -26,6 +26,14 @@ def test_sentences_end_at_stops_and_line_feeds(texts):
     assert (bounds[1:] - bounds[:-1]).tolist() == [len(re.findall(r"\w+", part)) for part in expected]
 
 
+def test_chinese_and_japanese_characters_are_words_of_their_own():
+    text = "東京でSpark2を使う。한국어 text"
+    words = Words([text])
+    found = [text[start:end] for start, end in zip(words.start, words.end)]
+    assert found == ["東", "京", "で", "Spark2", "を", "使", "う", "한국어", "text"]
+    assert Words(["京でspark2"]).grams(3)[1][0] in words.grams(3)[1]
+
+
 def test_grams_stay_within_a_text_and_mind_the_order():
     first, hashes = Words(["a b c", "d", "B c b a"]).grams(2)
     assert first.tolist() == [0, 1, 4, 5, 6]

@@ -1,5 +1,6 @@
 """The words and sentences of many texts at once, as flat numpy arrays of offsets and 64-bit hashes."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -10,6 +11,8 @@ from wayline.functions.ragged import owners
 
 # Marks that end a sentence when white space follows, and those that end it at once.
 _SPACED_STOPS, _HARD_STOPS = ".!?…।؟", "\n。！？"
+# Kana and Han characters, which are written without spaces between words.
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]")
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -41,7 +44,7 @@ class Sentences(NamedTuple):
 
 
 class Words:
-    """Runs of letters, marks and digits, compared without case.
+    """Runs of letters, marks and digits, compared without case. In Chinese and Japanese each character is a word.
 
     Text i has the words `bounds[i]` up to `bounds[i + 1]`. Word j has the hash `hashes[j]` and spans the code points
     `start[j]:end[j]` of text `owner[j]`.
@@ -52,7 +55,9 @@ class Words:
         self._alphabet = np.flatnonzero(np.bincount(self._codes))
         self._text_at = np.cumsum([0, *(len(text) + 1 for text in texts)])
         letters = self._mapped(_folded, np.uint32)
-        self._at, self._until = np.flatnonzero(np.diff(letters != 0, prepend=False)).reshape(-1, 2).T
+        worded, runs_on = letters != 0, self._mapped(_runs_on, bool)
+        joined = np.concatenate([[False], runs_on[:-1] & runs_on[1:], [False]])
+        self._at, self._until = np.flatnonzero(worded & ~joined[:-1]), np.flatnonzero(worded & ~joined[1:]) + 1
         self._hasher = SpanHasher(letters)
 
         self.bounds = np.searchsorted(self._at, self._text_at)
@@ -87,6 +92,11 @@ class Words:
         return table.take(self._codes)
 
 
+def _runs_on(character: str) -> bool:
+    """Whether a character forms one word with a neighbour of its kind."""
+    return _folded(character) != 0 and not _UNSPACED.match(character)
+
+
 def _folded(character: str) -> int:
     """The code of a word character without its case; 0 for any other character."""
     if unicodedata.category(character)[0] not in "LMN":
