@@ -82,6 +82,11 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark):
     assert rows_of(found) == [(i, 1, 1, 2, 2 + len(item)) for i in range(200)]
 
 
+def test_a_short_item_must_be_copied_whole(spark):
+    docs = corpus(spark, [(1, "Lima is the capital, they say."), (2, "Quiz: what is the capital city?")])
+    assert rows_of(find_leaks(docs, benchmark(spark, [(7, "What is the capital city?")]))) == [(2, 7, 1, 6, 30)]
+
+
 def test_exactly_the_documents_with_an_item_are_flagged(spark, town):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))

@@ -42,17 +42,23 @@ class Search:
     Seeds have `seed_words` words whose surprisal adds up to `min_bits`; the rarer half of an item's n-grams always are.
     A score is the alignment's share of a perfect one: 0.5 is half of the item verbatim, or all of it with every third
     word replaced. Items of more than `part_words` words are searched as equal parts, and a copy of any part counts.
+    A few words in a row occur by chance, so a copy must also be worth `min_words` words, or all of a shorter item.
     """
 
     seed_words: int = 3
     min_bits: float = 30.0
     min_score: float = 0.45
     part_words: int = 128
+    min_words: int = 6
 
     def __post_init__(self):
         if not 0 < 2 * self.seed_words <= self.part_words or self.min_score <= 0:
             raise ValueError("A part must hold two seeds, and the least score must be positive")
 
+    def least_score(self, n_words: int) -> float:
+        """The score from which an alignment with an item of this length is a copy."""
+        return max(self.min_score, min(self.min_words / n_words, 1))
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The best copy of each of the `items` (`item_id`, `text`) in each document: `doc_id`, `item_id`, `score`, and
@@ -118,9 +124,9 @@ def _leaks(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     place = ["doc", "offset"]
     pairs = passages.select(*place, F.explode("seeds").alias("seed")).join(seeds, "seed").select(*place, "part")
     candidates = pairs.distinct().join(passages.drop("seeds"), place).join(parts.drop("seeds"), "part")
-    align = on_slices(lambda text, words: _aligned(text, words, search.min_score), _ALIGNMENT)
+    align = on_slices(lambda text, words: _aligned(text, words, search), _ALIGNMENT)
     aligned = candidates.select(*place, "item_id", F.inline(F.array(align("text", "words"))))
-    copies = aligned.where(F.col("score") >= search.min_score).groupBy("doc", "item_id")
+    copies = aligned.where("score IS NOT NULL").groupBy("doc", "item_id")
     best = copies.agg(F.expr("min(struct(-score, offset + start AS start, offset + end AS end, score)) AS best"))
     return best.select("doc", "item_id", "best.score", "best.start", "best.end")
 
@@ -188,16 +194,15 @@ def _seeded_passages(texts: DataFrame, wanted: Broadcast, seed_words: int, reach
     return texts.select("doc", F.inline(on_slices(cut, _PASSAGES)("text"))).distinct()
 
 
-def _aligned(passages: list[str], items: list[list[int]], min_score: float) -> list[tuple | None]:
-    """The alignment of each item with its passage, or none if too few of its words occur there to reach the score."""
-    words, found = Words(passages), []
-    for item, low, high in zip(items, words.bounds, words.bounds[1:]):
-        equal = np.equal.outer(item, words.hashes[low:high])
-        if equal.any(axis=1).mean() < min_score:
-            found.append(None)
-        else:
+def _aligned(passages: list[str], items: list[list[int]], search: Search) -> list[tuple | None]:
+    """The alignment of each item with its passage if that is a copy. None is tried where too few of its words occur."""
+    words, found = Words(passages), [None] * len(items)
+    for row, (item, low, high) in enumerate(zip(items, words.bounds, words.bounds[1:])):
+        equal, least = np.equal.outer(item, words.hashes[low:high]), search.least_score(len(item))
+        if equal.any(axis=1).mean() >= least:
             points, start, end = smith_waterman(equal)
-            found.append((points / (_MATCH * len(item)), words.start[low + start], words.end[low + end - 1]))
+            if (score := points / (_MATCH * len(item))) >= least:
+                found[row] = score, words.start[low + start], words.end[low + end - 1]
     return found
 
 
