@@ -1,9 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,13 @@ def temporary_stages() -> Iterator[None]:
             _delete(spark, paths)
 
 
+def stage_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that `build` returns, and delete what was staged on the way to it."""
+    outside = copy_context()
+    with temporary_stages():
+        return outside.run(stage, build())
+
+
 def _delete(spark: SparkSession, staged: list[str]) -> None:
     for path in staged:
         system, location = files.resolve(spark, path)
