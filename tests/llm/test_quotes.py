@@ -79,5 +79,15 @@ def test_random_trees_come_back_although_every_message_greets_alike(spark):
     assert rows_of(thread_messages(mails(spark, rows)), "number", "parent", "thread", "depth", "body") == expected
 
 
+def test_mails_that_carry_their_whole_history_link_across_lost_ones(spark):
+    chance, rows, text = random.Random(3), [], ""
+    for sent in range(1, 13):
+        text = f"{prose(chance, 2)}\n{quoted(text)}"
+        rows += [] if sent in (4, 8, 9) else [(f"m{sent}", sent, "user", text)]
+    levels = [None, 1, 1, 2, 1, 1, 3, 1, 1]
+    found = rows_of(thread_messages(mails(spark, rows)), "number", "parent", "quote_level")
+    assert found == [(number, number - 1 or None, level) for number, level in enumerate(levels, 1)]
+
+
 def test_no_messages_give_no_rows(spark):
     assert rows_of(transcripts(thread_messages(mails(spark, [])))) == []

@@ -5,6 +5,7 @@ sentence, without case, punctuation and line breaks, so they may be trimmed and
 """
 
 import re
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +20,7 @@ from wayline.llm.words import SpanHasher, Words
 from wayline.operators.frames import EARLIER_ROWS
 from wayline.operators.ordering import numbered
 from wayline.session import shuffle_width
-from wayline.sources.scratch import stage
+from wayline.sources.scratch import stage, stage_outcome
 
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)++ ?")
 _ATTRIBUTION = re.compile(r"(?:wrote|writes|schrieb[^:]{0,80}|a écrit ?|escribió):\s*$")
@@ -28,7 +29,7 @@ _HEADER = re.compile(r"(?:From|Sent|Date|To|Cc|Subject): ")
 _FENCE = "```"
 
 _PASSAGES = records(level=pa.int32(), passage=pa.int64(), n_words=pa.int32())
-_PARSED = pa.struct({"body": pa.string(), "passages": _PASSAGES})
+_PARSED = pa.struct({"body": pa.string(), "outer": _PASSAGES, "nested": _PASSAGES})
 _TURN = "concat('<|im_start|>', turn.role, '\\n', turn.content, '<|im_end|>\\n')"
 
 
@@ -47,11 +48,7 @@ def thread_messages(messages: DataFrame, *, min_share: float = 0.3) -> DataFrame
     rows = messages.select("message_id", "sent", "role", corpus.readable("text"))
     message = F.expr("struct(sent, message_id, xxhash64(role, text)) AS message")
     parsed = stage(rows.select(message, "role", F.inline(F.array(on_slices(_parse, _PARSED)("text")))))
-    numbers = stage(numbered(parsed.select("message").distinct(), ["message"]).withColumnRenamed("row_no", "number"))
-
-    passages = parsed.join(numbers, "message").selectExpr("number", "inline(passages)")
-    parents = stage(_parents(stage(passages), numbers.count(), min_share))
-    placed = numbers.join(parents, "number", "left").join(_trees(numbers, parents), "number")
+    placed = stage_outcome(lambda: _places(parsed, min_share))
     copies = parsed.selectExpr("*", "row_number() OVER (PARTITION BY message ORDER BY role) AS copy")
     columns = ("number", "parent", "quote_level", "thread", "branch", "depth", "role", "body")
     return copies.where("copy = 1").join(placed, "message").select("message.message_id", *columns)
@@ -109,7 +106,7 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
 
 def _parse(texts: list[str]) -> pa.Array:
     messages = list(map(quote_levels, texts))
-    return pa.StructArray.from_arrays([pa.array(map(_body, messages)), _passages(messages)], ["body", "passages"])
+    return pa.StructArray.from_arrays([pa.array(map(_body, messages)), *_passages(messages)], _PARSED.names)
 
 
 def _body(message: list[tuple[int, str]]) -> str:
@@ -118,8 +115,9 @@ def _body(message: list[tuple[int, str]]) -> str:
     return "\n\n".join(filter(str.strip, own))
 
 
-def _passages(messages: list[list[tuple[int, str]]]) -> pa.Array:
-    """The sentences of each message with their quote level. Within a level, only a blank line breaks a sentence."""
+def _passages(messages: list[list[tuple[int, str]]]) -> Iterator[pa.Array]:
+    """The sentences of each message with their quote level: first its own and those of its outermost quote, then those
+    nested deeper. Within a level, only a blank line breaks a sentence."""
     blocks = [
         (message, level, " ".join(content.strip() or "\n" for _, content in lines))
         for message, levelled in enumerate(messages)
@@ -128,9 +126,32 @@ def _passages(messages: list[list[tuple[int, str]]]) -> pa.Array:
     message, level = (np.array([block[column] for block in blocks], np.int32) for column in (0, 1))
     words = Words([block[2] for block in blocks])
     bounds, block, _, _ = words.sentences()
-    by_text = np.searchsorted(message[block], np.arange(len(messages) + 1))
-    hashes = SpanHasher(words.hashes)(bounds[:-1], bounds[1:])
-    return pack_structs(by_text, level=level[block], passage=hashes, n_words=np.diff(bounds))
+    message, level, hashes = message[block], level[block], SpanHasher(words.hashes)(bounds[:-1], bounds[1:])
+    outermost = np.full(len(messages), level.max(initial=0))
+    np.minimum.at(outermost, message[level > 0], level[level > 0])
+    for chosen in (level <= outermost[message], level > outermost[message]):
+        by_text = np.searchsorted(message[chosen], np.arange(len(messages) + 1))
+        yield pack_structs(by_text, level=level[chosen], passage=hashes[chosen], n_words=np.diff(bounds)[chosen])
+
+
+def _places(parsed: DataFrame, min_share: float) -> DataFrame:
+    """Each distinct `message` with its `number`, its parent and its place in the reply tree.
+
+    Mails that carry their whole history make nested quotes grow with the square of a thread's length. Those are
+    therefore looked up only for the messages whose outermost quote leads nowhere.
+    """
+    numbers = stage(numbered(parsed.select("message").distinct(), ["message"]).withColumnRenamed("row_no", "number"))
+    n_messages = numbers.count()
+    outer = stage(parsed.join(numbers, "message").selectExpr("number", "inline(outer)"))
+    parents = stage_outcome(lambda: _parents(outer, n_messages, min_share))
+
+    nesting = numbers.join(parsed.where("size(nested.level) > 0").select("message"), "message", "left_semi")
+    orphans = stage(nesting.join(parents, "number", "left_anti"))
+    if not orphans.isEmpty():
+        nested = stage(parsed.join(orphans, "message").selectExpr("number", "inline(nested)"))
+        spoken = outer.where("level = 0").join(nested.select("passage").distinct(), "passage", "left_semi")
+        parents = parents.union(stage(_parents(nested.unionByName(stage(spoken)), n_messages, min_share)))
+    return numbers.join(parents, "number", "left").join(_trees(numbers, parents), "number")
 
 
 def _parents(passages: DataFrame, n_messages: int, min_share: float) -> DataFrame:
