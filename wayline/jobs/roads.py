@@ -32,13 +32,13 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_candidates(spark: SparkSession, data_dir: str, *, radius_m: float = roads.SEARCH_RADIUS_M) -> DataFrame:
     """Find every road within the matching radius of every recorded place."""
     tables = Tables(spark, data_dir)
-    return roads.place_candidates(tables["vehicle_positions"], RoadFinder.of(tables["map_layers"], radius_m))
+    return roads.place_candidates(tables["vehicle_positions"], _finder(tables, radius_m))
 
 
 def leg_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the shortest legal drive between successive positions of each track, snapped to their nearest roads."""
     tables = Tables(spark, data_dir)
-    points, finder = together(spark, lambda: inputs.kept_points(tables), lambda: RoadFinder.of(tables["map_layers"]))
+    points, finder = together(spark, lambda: inputs.kept_points(tables), lambda: _finder(tables))
     return roads.leg_distances(points, finder)
 
 
@@ -150,6 +150,10 @@ def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | Non
     return visits.withColumnRenamed("startdate", "service_date")
 
 
+def _finder(tables: Tables, radius_m: float = roads.SEARCH_RADIUS_M) -> RoadFinder:
+    return RoadFinder.of(tables.spread("map_layers"), radius_m)
+
+
 def _matched(tables: Tables, kept_points: Callable[[], DataFrame]) -> Matching:
-    points, finder = together(tables.spark, kept_points, lambda: RoadFinder.of(tables["map_layers"]))
+    points, finder = together(tables.spark, kept_points, lambda: _finder(tables))
     return matching.match(points, finder, BLOCK_STEPS)
