@@ -74,6 +74,14 @@ def test_a_missing_dependency_stops_the_load(spark, tmp_path, missing):
     assert not (tmp_path / "tables").exists()
 
 
+def test_a_table_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    foreign = tmp_path / "stops.parquet"
+    foreign.write_text("somebody's only copy")
+    with pytest.raises(FileExistsError, match="stops.parquet is not an earlier result"):
+        timetable_import(spark, feed_folder(tmp_path / "feed"), output=str(tmp_path))
+    assert foreign.read_text() == "somebody's only copy"
+
+
 def test_the_command_line_chains_jobs(spark, tmp_path, capsys):
     tables, result = str(tmp_path / "tables"), str(tmp_path / "result")
     main(["timetable_import", feed_folder(tmp_path / "feed"), "--output", tables])

@@ -56,7 +56,7 @@ def _train(
     scored, _ = together(
         store.spark,
         lambda: store.write(f"{name}_scores", model.transform(rows)),
-        lambda: model.write().overwrite().save(store.path(f"{name}.model")),
+        lambda: model.write().overwrite().save(store.claim(f"{name}.model")),
     )
     errors = figures(
         scored.where("held_out"),

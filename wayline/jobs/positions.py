@@ -70,7 +70,7 @@ def position_markers(spark: SparkSession, data_dir: str, *, output: str | None =
     """Write the valid positions as GeoJSON points, coloured by trip and labelled, to inspect a capture on a map."""
     markers = positions.map_markers(Tables(spark, data_dir)["vehicle_positions"])
     properties = markers.drop("longitude", "latitude").columns
-    geojson.write_points(markers, properties, Store(spark, output).path("position_markers.geojsonl"))
+    geojson.write_points(markers, properties, Store(spark, output).claim("position_markers.geojsonl"))
     return markers
 
 

@@ -31,7 +31,7 @@ class MatchedFiles:
     store: Store
 
     def write_positions(self, points: DataFrame) -> None:
-        write_csv(points, self.store.path(POSITIONS))
+        write_csv(points, self.store.claim(POSITIONS))
 
     def read_positions(self) -> DataFrame:
         """The positions. Files from other tools may call the time `timestamp`."""
@@ -41,7 +41,7 @@ class MatchedFiles:
     def write_shapes(self, lines: DataFrame) -> None:
         """All columns, with `line` as the last, in well-known text."""
         as_text = lines.withColumn("geometry", wkt.linestring("line", WGS84_SRID)).drop("line")
-        write_csv(as_text, self.store.path(SHAPES))
+        write_csv(as_text, self.store.claim(SHAPES))
 
     def read_shapes(self) -> DataFrame:
         parsed = self._read_csv(SHAPES, _SHAPE_SCHEMA).withColumn("geometry", wkt.parse("geometry"))
@@ -50,16 +50,15 @@ class MatchedFiles:
 
     def write_line_features(self, name: str, lines: DataFrame) -> None:
         """Each row's `line`, with its other columns as properties."""
-        geojson.write_lines(lines, "line", lines.drop("line").columns, self.store.path(name))
+        geojson.write_lines(lines, "line", lines.drop("line").columns, self.store.claim(name))
 
     def read_line_features(self, name: str) -> DataFrame:
         return geojson.read_features(self.store.spark, self.store.path(name), geojson.LINE, _IDS)
 
     def write_errors(self, points: DataFrame) -> None:
         """Without failed points no file is made, and that of an earlier run is emptied."""
-        path = self.store.path(ERRORS)
-        if files.exists(self.store.spark, path) or not points.isEmpty():
-            write_error_file(points, path)
+        if files.exists(self.store.spark, self.store.path(ERRORS)) or not points.isEmpty():
+            write_error_file(points, self.store.claim(ERRORS))
 
     def _read_csv(self, name: str, schema: str) -> DataFrame:
         """In files without request ids, each vehicle, trip and route is one request."""

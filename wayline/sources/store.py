@@ -15,6 +15,7 @@ log = logging.getLogger("wayline")
 
 _RELEASE = "release-"
 _PUBLISHED = "_PUBLISHED"
+_CLAIMS = "_results"
 
 
 class Store:
@@ -35,19 +36,29 @@ class Store:
     def table_path(self, name: str) -> str:
         return self.path(f"{name}.parquet")
 
+    def claim(self, name: str) -> str:
+        """The path of a result that a rerun replaces. What lies there without having been claimed, such as an input
+        table of the same name, is somebody else's: it is left alone and the job stops."""
+        note = self.path(f"{_CLAIMS}/{name}")
+        if not files.exists(self.spark, note):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is not an earlier result; choose another output folder")
+            files.write_text(self.spark, note)
+        return self.path(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table in place of its earlier version and return the stored rows."""
-        frame.write.mode("overwrite").parquet(self.table_path(name))
+        frame.write.mode("overwrite").parquet(self.claim(f"{name}.parquet"))
         return self.spark.read.schema(frame.schema).parquet(self.table_path(name))
 
     def register(self, name: str, frame: DataFrame, database: str | None = None) -> DataFrame:
         """Like `write`, and enter the table in the catalog, so that SQL finds it by name."""
         table = f"{database}.{name}" if database else name
         # The catalog would take a relative path to lie in the warehouse.
-        path = files.absolute(self.spark, self.table_path(name))
+        path = files.absolute(self.spark, self.claim(f"{name}.parquet"))
         frame.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return self.spark.table(table)
 
