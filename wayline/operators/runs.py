@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.frames import figures, join_nullable
@@ -32,20 +32,25 @@ class Runs:
         return self.whole if self.split is None else self.whole.unionByName(self.split)
 
 
+def piece_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a task is given."""
+    return int(spark.conf.get(PIECE_ROWS, str(DEFAULT_PIECE_ROWS)))
+
+
 def ordered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None) -> Runs:
     """Sort each group by the `order` columns without giving any task a large group whole.
 
     Finding the large groups takes a pass over `rows`. If they are costly to compute, pass `sizes`: some
     of the keys with an estimated `count`.
     """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS, str(DEFAULT_PIECE_ROWS)))
+    most_rows = piece_rows(rows.sparkSession)
     rows = rows.select(*keys, *order)
-    crowded = (rows.groupBy(*keys).count() if sizes is None else sizes).where(f"count > {piece_rows}")
+    crowded = (rows.groupBy(*keys).count() if sizes is None else sizes).where(f"count > {most_rows}")
     crowded = stage(crowded)
     if crowded.isEmpty():
         return Runs(keys, _whole(rows, keys, order), None)
 
-    ranges = min(math.ceil(figures(crowded, rows="sum(count)")["rows"] / piece_rows), _MOST_RANGES)
+    ranges = min(math.ceil(figures(crowded, rows="sum(count)")["rows"] / most_rows), _MOST_RANGES)
     crowded = crowded.drop("count")
     ordinary, large = (join_nullable(rows, crowded, crowded.columns, how) for how in ("anti", "semi"))
     return Runs(keys, _whole(ordinary, keys, order), _split(large, keys, order, ranges))

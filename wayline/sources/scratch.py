@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,12 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def staged_bytes(staged: DataFrame) -> int:
+    """The size on disk of what `stage` returned."""
+    folders = {file.rpartition("/")[0] for file in staged.inputFiles()}
+    return sum(files.size(staged.sparkSession, unquote(folder))[1] for folder in folders)
+
+
 def release(spark: SparkSession) -> None:
     """Delete what was staged through this session. Frames that read it can no longer be used."""
     _delete(spark, _staged.pop(spark, []))
