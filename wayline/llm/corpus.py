@@ -5,6 +5,8 @@ the id together with a hash of the text, so every row gets those of its own text
 The caller's columns travel in one struct, where no name can clash with a working column.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def readable(column: str) -> Column:
     return F.expr(f"make_valid_utf8(coalesce({column}, '')) AS text")
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A-Z lower-cased and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     """`doc` and the readable `text` of every row."""
     return docs.select(F.expr(_DOC), readable("text"), *more)

@@ -8,15 +8,26 @@ from wayline.llm.decontamination import Search, contamination
 from wayline.llm.fingerprints import corpus_containment
 from wayline.llm.licenses import scan_licenses
 from wayline.llm.lines import dedup_lines
+from wayline.llm.manifest import Manifest, siblings
 from wayline.llm.mixing import Mix, cyclic_weights, mix_sources
 from wayline.llm.passages import dedup_passages
 from wayline.llm.quotes import thread_messages, transcripts
 from wayline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from wayline.llm.simhash import near_duplicates
+from wayline.llm.spelling import MIN_LENGTH, spelling_variants, word_occurrences
 from wayline.llm.toxicity import THRESHOLD, ToxicityModel
+from wayline.llm.url_filter import Propagation, judge_urls
 
 _HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
+# The host, path and verdict of the URL rules that apply unless a job is given others.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
 # What `line_dedup` returns, for DuckDB.
 LINE_DEDUP_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
@@ -102,6 +113,40 @@ def mail_transcripts(spark: SparkSession, folder: str, *, max_turns: int = 64) -
     return transcripts(thread_messages(corpus.read(spark, folder, "messages")), max_turns=max_turns)
 
 
+def url_verdicts(
+    spark: SparkSession, folder: str, *, rules: str | None = None, min_distrust: float = Propagation.min_distrust
+) -> DataFrame:
+    """Whether each row of `pages` is allowed or blocked, by a table of `rules` in the folder or else `URL_RULES`."""
+    standard = f"SELECT * FROM VALUES {', '.join(map(repr, URL_RULES))} AS rules(host, path, verdict)"
+    listed = corpus.read(spark, folder, rules) if rules else spark.sql(standard)
+    return judge_urls(corpus.read(spark, folder, "pages"), listed, Propagation(min_distrust=min_distrust))
+
+
+def spelling_groups(spark: SparkSession, folder: str, *, min_length: int = MIN_LENGTH, ratio: float = 10) -> DataFrame:
+    """Every long word that occurs twice or more, with the much commoner spelling of which it is a variant."""
+    words = word_occurrences(corpus.read(spark, folder), min_length=min_length)
+    return spelling_variants(words, min_length=min_length, ratio=ratio)
+
+
+def dataset_manifest(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Every document's proof of membership in the Merkle manifest, which is saved in the new folder `output`."""
+    manifest = Manifest.of(corpus.read(spark, folder))
+    if output:
+        manifest.save(output)
+    return manifest.proofs()
+
+
+def manifest_audit(spark: SparkSession, folder: str, *, manifest: str | None = None) -> DataFrame:
+    """Whether each document is what a saved manifest recorded; by default the one in the folder's `manifest`."""
+    return audit_report(Manifest.load(spark, manifest or f"{folder}/manifest"), corpus.read(spark, folder))
+
+
+def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """The audit of the documents, with each proof cut down to the SHA-256 of its siblings."""
+    audited = manifest.audit(docs).withColumn("proof", F.sha2(F.array_join(siblings("proof"), ""), 256))
+    return audited.withColumnRenamed("proof", "proof_sha256")
+
+
 def standard_mix(docs: DataFrame, seed: int = 0) -> Mix:
     """One and a half times the corpus in two epochs at most, with the sources weighing 3, 1 and 2 in turn."""
     return mix_sources(docs, cyclic_weights(docs, (3, 1, 2)), ratio=1.5, max_epochs=2, seed=seed)
