@@ -9,25 +9,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from wayline.jobs import delays, forecasts, geography, observed, positions, replies, reports, roads, schedule, timetable
+from wayline.jobs import questions
+from wayline.jobs.registry import BATCH_MODULES, jobs_in
 from wayline.session import open_session
 from wayline.streaming import capture, live, trips
 
-_BATCH_MODULES = (timetable, schedule, geography, reports, positions, roads, replies, observed, delays, forecasts)
-_STREAM_MODULES = (capture, live, trips)
-_JOB_MODULES = _BATCH_MODULES + _STREAM_MODULES
+_JOB_MODULES = (*BATCH_MODULES, questions, capture, live, trips)
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that take a session first."""
-    return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job)
-        and job.__module__ == module.__name__
-        and next(iter(inspect.signature(job).parameters)) == "spark"
-    }
+    """Every job by name."""
+    return jobs_in(modules)
 
 
 def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:

@@ -43,6 +43,12 @@ def date_literal(iso_date: str) -> Column:
     return F.lit(datetime.date.fromisoformat(iso_date).isoformat()).cast("date")
 
 
+def utc_time(text: Column) -> Column:
+    """The timestamp that a text states, taken as UTC unless it has an offset."""
+    zoned = text.rlike(r":\d\d(\.\d+)?(Z|[+-][\d:]+)$")
+    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).cast("timestamp")
+
+
 def utc_date(instant: str) -> Column:
     """The UTC date of a timestamp."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {DAY_S})))")
@@ -68,18 +74,19 @@ def day_part(seconds: Column) -> Column:
     return (F.floor(seconds / (PART_HOURS * 3600)) * PART_HOURS).cast("int")
 
 
-def _midnight_us(date: str) -> str:
+def midnight_us_sql(date: str) -> str:
+    """SQL for local midnight of a date, in microseconds since the epoch."""
     return f"(unix_date({date}) * {DAY_US}L - {UTC_OFFSET_S * SECOND_US}L)"
 
 
 def instant_of(date: str, seconds: str) -> Column:
     """The timestamp that lies `seconds` after local midnight of `date`."""
-    return F.expr(f"timestamp_micros({_midnight_us(date)} + bigint(rint({seconds} * 1e6)))")
+    return F.expr(f"timestamp_micros({midnight_us_sql(date)} + bigint(rint({seconds} * 1e6)))")
 
 
 def seconds_into(date: str, epoch_us: str) -> Column:
     """Seconds from local midnight of `date` to an instant given in microseconds since the epoch."""
-    return F.expr(f"({epoch_us} - {_midnight_us(date)}) / 1e6")
+    return F.expr(f"({epoch_us} - {midnight_us_sql(date)}) / 1e6")
 
 
 def whole_microseconds_sql(seconds: str) -> str:

@@ -18,10 +18,13 @@ _AZIMUTH_HALVINGS = 40
 
 def great_circle_m(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
     """Distance on the mean sphere."""
-    return F.expr(f"""
-        2 * {MEAN_RADIUS_M}D * asin(sqrt(
-            pow(sin(radians({lat2} - {lat1}) / 2), 2)
-            + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))""")
+    return F.expr(great_circle_sql(lon1, lat1, lon2, lat2))
+
+
+def great_circle_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    return f"""2 * {MEAN_RADIUS_M}D * asin(sqrt(
+        pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))"""
 
 
 @F.arrow_udf(ArrayType(DoubleType()))

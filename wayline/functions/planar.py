@@ -4,7 +4,7 @@ A line is an array of structs with the fields `x` and `y`. A position on a line
 2.25 lies a quarter of the way from the third vertex to the fourth.
 """
 
-from wayline.functions.arrays import pairs_sql
+from wayline.functions.arrays import count_leading_sql, pairs_sql
 
 # Distances that differ by no more than this count as equal.
 TIE_M = 1e-6
@@ -32,6 +32,15 @@ def value_at_sql(line: str, position: str, field: str) -> str:
     return f"({before} + ({position} - int({position})) * ({after} - {before}))"
 
 
+def place_at_sql(trajectory: str, time: str) -> str:
+    """The (x, y) of a trajectory at a time; outside its span, the end that is nearer in time."""
+    passed = f"greatest({count_leading_sql(trajectory, 't_s', f'<= {time}')} - 1, 0)"
+    before, after = f"get({trajectory}, _k).t_s", f"get({trajectory}, _k + 1).t_s"
+    position = f"transform(array({passed}), _k -> _k + greatest(try_divide({time} - {before}, {after} - {before}), 0))"
+    place = ", ".join(f"{value_at_sql(trajectory, '_p', axis)} AS {axis}" for axis in "xy")
+    return f"if({time} IS NOT NULL AND size({trajectory}) > 0, transform({position}, _p -> struct({place}))[0], NULL)"
+
+
 def sub_line_sql(line: str, start: str, end: str, fields: tuple[str, ...] = ("x", "y")) -> str:
     """The part of a line between two rising positions; a single point if they are equal.
 

@@ -6,6 +6,7 @@ named columns rather than single expressions, so that each term is computed once
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,42 @@ def to_degrees(frame: DataFrame, x: str = "x", y: str = "y", names=("longitude",
     return _derive(frame, steps, f"degrees(atan2(_gy, _gx)) AS {names[0]}, degrees(atan2(_north, _out)) AS {names[1]}")
 
 
+def plane_of(lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`to_plane` for the vertices of nested geometries, where no chain of columns can reach."""
+    lon, lat = _on_other_ellipsoid(np.radians(lon), np.radians(lat), (WGS84_A, WGS84_F), (BESSEL_A, BESSEL_F), -1)
+    isometric = _STRETCH * (np.arctanh(np.sin(lat)) - _E * np.arctanh(_E * np.sin(lat))) + _SPHERE_OFFSET
+    around, up = _tilted(_STRETCH * (ORIGIN_LONGITUDE - lon), isometric, AXIS_COLATITUDE)
+    radius = _CONE_RADIUS * np.exp(_CONE * (math.atanh(_CONE) - up))
+    return -radius * np.sin(_CONE * around), -radius * np.cos(_CONE * around)
+
+
+def degrees_of(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`to_degrees` for arrays."""
+    up = math.atanh(_CONE) - np.log(np.hypot(x, y) / _CONE_RADIUS) / _CONE
+    west, isometric = _tilted(np.arctan2(-x, -y) / _CONE, up, -AXIS_COLATITUDE)
+    conformal = np.arctan(np.sinh((isometric - _SPHERE_OFFSET) / _STRETCH))
+    lat = conformal + sum(factor * np.sin(2 * k * conformal) for k, factor in enumerate(_TO_GEODETIC, 1))
+    place = _on_other_ellipsoid(ORIGIN_LONGITUDE - west / _STRETCH, lat, (BESSEL_A, BESSEL_F), (WGS84_A, WGS84_F), 1)
+    return np.degrees(place[0]), np.degrees(place[1])
+
+
+def _tilted(longitude: np.ndarray, isometric: np.ndarray, tilt: float) -> tuple[np.ndarray, np.ndarray]:
+    """Longitude and isometric latitude on a sphere whose axis is tilted towards longitude 0."""
+    turned = (np.cos(longitude) / np.cosh(isometric) + 1j * np.tanh(isometric)) * np.exp(1j * tilt)
+    return np.arctan2(np.sin(longitude) / np.cosh(isometric), turned.real), np.arctanh(turned.imag)
+
+
+def _on_other_ellipsoid(lon, lat, source: tuple[float, float], target: tuple[float, float], sign: int) -> tuple:
+    """`_datum_change` for arrays, from radians to radians."""
+    (a1, f1), (a2, f2) = source, target
+    dx, dy, dz = (sign * metres for metres in DATUM_SHIFT)
+    normal = a1 / np.sqrt(1 - f1 * (2 - f1) * np.sin(lat) ** 2)
+    flat, up = normal * np.cos(lat) * np.exp(1j * lon) + complex(dx, dy), normal * (1 - f1) ** 2 * np.sin(lat) + dz
+    reduced, bulge = np.arctan2(up, np.abs(flat) * (1 - f2)), a2 * f2 * (2 - f2)
+    north, out = up + bulge / (1 - f2) * np.sin(reduced) ** 3, np.abs(flat) - bulge * np.cos(reduced) ** 3
+    return np.angle(flat), np.arctan2(north, out)
+
+
 def _atanh(value: str) -> str:
     return f"(ln(try_divide(1 + {value}, 1 - {value})) / 2)"
 

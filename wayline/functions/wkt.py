@@ -23,17 +23,21 @@ _GEOMETRY = rf"\ASRID=[0-9]+;\s*+(?i:{'|'.join(kind + body for kind, body in _BO
 def parse(text: str) -> Column:
     """A struct of `srid`, `kind` and `parts`; null unless the text is a well-formed, non-empty point, line,
     polygon or multipolygon. Whatever the kind, a part is a list of rings and a ring a list of (x, y)."""
+    return F.expr(parse_sql(text))
+
+
+def parse_sql(text: str) -> str:
     place = "struct(try_cast(xy[0] AS DOUBLE) AS x, try_cast(xy[1] AS DOUBLE) AS y)"
     ring = f"transform(transform(split(ring, ','), place -> split(btrim(place, '() '), ' ')), xy -> {place})"
     body = rf"regexp_replace(substr({text}, instr({text}, '(')), r'\s+', ' ')"
-    return F.expr(rf"""
+    return rf"""
         CASE WHEN {text} RLIKE r'{_GEOMETRY}' THEN struct(
             try_cast(regexp_extract({text}, '[0-9]+', 0) AS INT) AS srid,
             upper(regexp_extract({text}, r';\s*(\w+)', 1)) AS kind,
             transform(
                 split({body}, r'\) ?\) ?,'),
                 part -> transform(split(part, r'\) ?,'), ring -> {ring})) AS parts)
-        END""")
+        END"""
 
 
 def linestring(line: str, srid: int, fields: tuple[str, str] = ("lon", "lat")) -> Column:

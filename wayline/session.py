@@ -33,6 +33,15 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose temporary views and functions are its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key) or key.startswith("spark.wayline."):
+            session.conf.set(key, value)
+    return session
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep all cores busy. A cluster may still be growing, so there it is at least the shuffle width."""
     cores = spark.sparkContext.defaultParallelism
@@ -43,6 +52,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of a table that Spark broadcasts of its own accord."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
