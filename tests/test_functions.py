@@ -193,6 +193,18 @@ def test_repeated_names_change_nothing_but_which_value_counts(spark):
     assert on_texts(spark, column, ['{"a": 1, "a": 2}'])[0].a == 2
 
 
+def test_values_convert_alike_whichever_parser_reads_them(spark):
+    values = ["3.0", "3.7", "-2", "1e2", "1.50", "12345678901", "1" * 30, '"3"', '"3.0"', '" 4 "', '"true"', '"NaN"', '""']
+    values += ["true", "null", '{"z": 1.0, "a": [ 1 ]}', '[1.0, "2", null]', "[]", '"\\u00e9"', "0", "1e999"]
+    members = "i: int, d: double, s: string, b: boolean, l: array<int>"
+    bodies = [", ".join(f'"{name}": {value}' for name in "idsbl") for value in values]
+    texts = [f'{body}, "rows": [{{"in": {{{body}}}}}]}}' for body in bodies]
+    column = F.to_json(json_object("text", f"{members}, rows: array<struct<in: struct<{members}>>>"))
+    plain, repeated = (on_texts(spark, column, [lead + text for text in texts]) for lead in ("{", '{"n":1,"n":2,'))
+    assert plain == repeated and plain[0].startswith('{"i":3,')
+    assert on_texts(spark, column, [f'{{"n": "{"x" * 21_000_000}", {texts[0]}']) == plain[:1]
+
+
 def test_thinning_a_long_steady_drive_needs_little_memory(spark):
     path = "transform(sequence(0, 49999), i -> struct(8D * i AS x, 3 * sin(i) AS y, double(i) AS t_s)) AS path"
     assert spark.range(1).selectExpr(path).select(fewest_instants("path", 10)).first()[0] == [0, 49_999]

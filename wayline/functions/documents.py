@@ -2,13 +2,18 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 # Standard JSON only, of any size.
-_STREAMING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
     ("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)
 )
 
+# The streaming parser respells the decimal numbers in a value that it returns as text. So they travel as strings that
+# begin with a noncharacter. The pattern has all that precedes the next such number, and the number.
+_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)'
+_MARK = "\ufffe"
+
 
 def json_object(text: str, schema: str) -> Column:
     """The text as a struct of the given members, or null unless it is exactly one complete JSON object.
@@ -17,37 +22,55 @@ def json_object(text: str, schema: str) -> Column:
     parsers stop after the first value, so the text is put in an envelope, which anything cut off or left over breaks.
 
     The variant parser is the faster, but it refuses very large documents and repeated names. What it refuses goes to
-    the streaming parser, which skips the members that are not asked for.
+    the streaming parser, which skips the members that are not asked for. Each of the others still becomes a variant
+    and is converted as one, so the result does not show which parser read it.
     """
     envelope = f"""concat('[', {text}, ',{{"end of text":true}}]')"""
     declared = ArrayType(StructType.fromDDL(f"struct<{schema}, `end of text`: boolean>"))
     quick = f"try_variant_get(try_parse_json({envelope}), '$', 'array<struct<{schema}, `end of text`: boolean>>')"
     only = "if(size(v) = 2 AND v[1].`end of text`, v[0], NULL)"
-    return F.expr(f"transform(array(coalesce({quick}, {_streamed(envelope, declared)})), v -> {only})[0]")
+    marked = f"""regexp_replace({envelope}, r'{_DECIMAL}', '$1"{_MARK}$2"')"""
+    return F.expr(f"transform(array(coalesce({quick}, {_streamed(marked, declared)})), v -> {only})[0]")
 
 
 def _streamed(text: str, kind: DataType) -> str:
     """SQL that parses a text as the type, with the elements of arrays one by one so that none can spoil another."""
-    options = ", ".join(f"'{name}', '{value}'" for name, value in _STREAMING.items())
-    return f"transform(array(from_json({text}, '{_loose(kind)}', map({options}))), v -> {_typed('v', kind)})[0]"
+    return f"transform(array({_from_json(text, _loose(kind))}), v -> {_typed(text, (), kind)})[0]"
+
+
+def _from_json(text: str, schema: str) -> str:
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
+    return f"from_json({text}, '{schema}', map({options}))"
+
+
+def _unmarked(text: str) -> str:
+    return f"""regexp_replace({text}, '"{_MARK}([-+.0-9eE]++)"', '$1')"""
+
+
+def _is_table(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
 
 
 def _loose(kind: DataType) -> str:
-    """The type with text, which any JSON value can become, for its leaves and array elements."""
+    """The type with text, which any JSON value can become, for its leaves and the structs of its arrays."""
     if isinstance(kind, StructType):
         return f"struct<{', '.join(f'`{field.name}`: {_loose(field.dataType)}' for field in kind)}>"
-    if isinstance(kind, ArrayType):
-        return "array<variant>" if kind.elementType == VariantType() else "array<string>"
-    return "string"
+    return "array<string>" if _is_table(kind) else "string"
 
 
-def _typed(value: str, kind: DataType) -> str:
+def _typed(text: str, names: tuple[str, ...], kind: DataType) -> str:
+    """SQL for the member at a path of names, given the text's `_loose` reading `v`."""
+    path = "".join(f".`{name}`" for name in names)
     if isinstance(kind, StructType):
-        fields = ", ".join(f"{_typed(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in kind)
-        return f"if({value} IS NULL, NULL, struct({fields}))"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-        return f"transform({value}, e -> if(startswith(e, '{{'), {_streamed('e', kind.elementType)}, NULL))"
-    return f"try_cast({value} AS {kind.simpleString()})"
+        fields = ", ".join(f"{_typed(text, (*names, field.name), field.dataType)} AS `{field.name}`" for field in kind)
+        return f"if(v{path} IS NULL, NULL, struct({fields}))"
+    if _is_table(kind):
+        return f"transform(v{path}, e -> if(startswith(e, '{{'), {_streamed('e', kind.elementType)}, NULL))"
+    alone = "".join(f"struct<`{name}`: " for name in names) + "variant" + " >" * len(names)
+    converted = f"try_variant_get({_from_json(_unmarked(text), alone)}{path}, '$', '{kind.simpleString()}')"
+    # What no variant can hold is still text.
+    converted = f"coalesce({converted}, {_unmarked(f'v{path}')})" if kind == StringType() else converted
+    return f"if(v{path} IS NULL, NULL, {converted})"
 
 
 def number_sql(variant: str) -> str:
