@@ -53,8 +53,7 @@ def test_every_row_is_loaded_or_quarantined(spark, tmp_path):
     assert rows_of(rejected, "reason") == [("malformed time",), ("unknown stop",), ("unknown trip",)]
 
 
-def test_line_breaks_and_bad_numbers_are_quarantined_even_in_large_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("wayline.sources.delimited._SMALL_BYTES", 0)
+def test_line_breaks_and_bad_numbers_are_quarantined(spark, tmp_path):
     feed, output = feed_folder(tmp_path / "feed"), str(tmp_path / "tables")
     calls = 'trip_id,arrival_time,stop_id,stop_sequence\nt,7:00:00,A,1\nt,"7:00\n:00",A,2\n'
     calls += "t,7:00:00,A,x1\nt,7:00:00,A,x2\n"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from wayline.functions.clock import utc_time
 from wayline.operators.frames import no_rows, union_all
 from wayline.sources import files
 from wayline.sources.tables import SCHEMAS
@@ -86,6 +87,5 @@ def _converted(value: Column, given: DataType, wanted: DataType) -> Column:
     if isinstance(wanted, StructType):
         return F.when(value.isNotNull(), F.struct(*_fields(value, given, wanted)))
     if isinstance(wanted, TimestampType):
-        text = value.cast("string")
-        return F.when(text.rlike(r":\d\d(\.\d+)?(Z|[+-][\d:]+)$"), text).otherwise(F.concat(text, F.lit("Z")))
+        return utc_time(value.cast("string"))
     return value.try_cast(wanted)

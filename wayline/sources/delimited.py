@@ -1,45 +1,75 @@
 """CSV with a header that reads back unchanged: quotes, outer spaces, line breaks, and null apart from empty text."""
 
+import csv
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wayline.operators.frames import let
 from wayline.sources import files
+from wayline.sources.splits import Syntax, odd_runs, read_pieces
+
+_FORMAT = {"escape": '"', "timeZone": "UTC"}
+# With a null marker that no text contains, only an unquoted empty field is null.
+_READING = _FORMAT | {"nullValue": "\ufffe"}
+_WRITING = _FORMAT | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "partitionOverwriteMode": "static",
+}
+
+# A quote opens a value only at the start of a field. Elsewhere, as in 5" pipe, it is an ordinary character.
+_OPEN_VALUE = r'"(?:[^"]++|"")*+'
+_UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_VALUE}"[^,]*+|[^",][^,]*+)?+,)*+{_OPEN_VALUE}\z'
+
 
-# Spark does not split files of this size anyway.
-_SMALL_BYTES = 4 * 2**20
-_FORMAT = {"header": "true", "escape": '"', "timeZone": "UTC"}
+def write_csv(frame: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
+    """A folder of parts that each have the header, or one such folder per value of the `apart_by` columns."""
+    frame.write.options(**_WRITING).partitionBy(*apart_by).csv(path, mode="overwrite", header=True)
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    frame.write.options(**_FORMAT).csv(
-        path,
-        mode="overwrite",
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def write_csv_file(frame: DataFrame, path: str) -> None:
+    """A single file, in place of an earlier one."""
+    header = ",".join(frame.columns) + "\n"
+    files.write_as_one(frame.sparkSession, path, frame.write.options(**_WRITING).csv, header, replace=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns, found by the header: they may come in any order or among others, and absent ones are null.
 
-    Times without an offset are UTC. Many tasks share a large file, unless some value really holds a line break.
+    Times without an offset are UTC, and lines may end in any mix of CR, LF and CRLF. Many tasks share a large file,
+    also if its values hold line breaks.
     """
-    declared, first_line = StructType.fromDDL(schema), spark.read.text(path).first()
-    header = [name.strip('\ufeff" ') for name in first_line.value.split(",")] if first_line else declared.names
-    layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    line_breaks = files.size(spark, path)[1] <= _SMALL_BYTES or _has_line_breaks(spark, path)
-    # With a null marker that no text contains, only an unquoted empty field is null.
-    rows = spark.read.options(**_FORMAT).csv(path, StructType(layout), multiLine=line_breaks, nullValue="\uffff")
+    declared, lines = StructType.fromDDL(schema), spark.read.text(path)
+    first_line = lines.first()
+    header = next(csv.reader([first_line.value.lstrip("\ufeff")])) if first_line else declared.names
+    header = [name.strip('" ') for name in header]
+    ignored = (StructField(f"_ignored_{place}", StringType()) for place in range(len(header)))
+    layout = StructType([declared[name] if name in declared.names else next(ignored) for name in header])
+    if lines.where(F.col("value").contains('"') & F.col("value").rlike(_UNFINISHED_LINE)).isEmpty():
+        rows = spark.read.options(**_READING).csv(path, layout, header=True)
+    else:
+        pieces = read_pieces(spark, path, Syntax("\n", _scan)).where("piece_no > 0")
+        records = pieces.selectExpr("substr(text, 2) AS record").where(r"record RLIKE r'[^\x00-\x20]'")
+        rows = let(records, record=F.from_csv("record", layout.toDDL(), _READING)).select("record.*")
     absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
     return rows.withColumns(absent).select(declared.names)
 
 
-def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted value runs over the end of a line, which leaves an odd number of quotes on that line."""
-    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(odd_quotes).isEmpty()
+def _scan(data: np.ndarray, quoted: bool) -> tuple[bool, np.ndarray, np.ndarray]:
+    """An odd run of quotes swaps the state at the start of a field, and elsewhere always ends outside a value."""
+    runs, _ = odd_runs(data, '"')
+    at_field_start = (runs == 0) | np.isin(data[runs - 1], list(b",\r\n"))
+    passed = np.arange(1, len(runs) + 1)
+    last_outside = np.maximum.accumulate(np.where(at_field_start, -int(quoted), passed))
+    inside = np.append(quoted, (passed - last_outside) % 2 == 1)
+    breaks = np.flatnonzero((data == ord("\n")) | (data == ord("\r")))
+    breaks = breaks[~inside[runs.searchsorted(breaks)]]
+    return inside[-1], breaks, np.zeros_like(breaks)
 
 
 def with_types(texts: DataFrame, schema: str) -> DataFrame:

@@ -1,7 +1,13 @@
 """Small operations on whatever file system a path names."""
 
+import uuid
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_COPY_BYTES = 2**20
+
 
 def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path."""
@@ -48,6 +54,30 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def write_as_one(
+    spark: SparkSession, path: str, write_parts: Callable[[str], None], head: str, tail: str = "", replace: bool = False
+) -> None:
+    """Make a single file, for tools that read no folder of parts. An existing one is an error unless `replace` is set.
+
+    Tasks write the parts to the folder that `write_parts` is given. A file has one writer, so the driver then streams
+    their bytes into it in order, without decoding or holding them.
+    """
+    folder = f"{path}.parts-{uuid.uuid4().hex}"
+    system, location = resolve(spark, path)
+    if not replace and system.exists(location):
+        raise FileExistsError(path)
+    try:
+        write_parts(folder)
+        with closing(system.create(location, replace)) as target:
+            target.write(head.encode())
+            for name in (name for name in names(spark, folder) if name.startswith("part-")):
+                with closing(system.open(resolve(spark, f"{folder}/{name}")[1])) as part:
+                    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, target, _COPY_BYTES)
+            target.write(tail.encode())
+    finally:
+        system.delete(resolve(spark, folder)[1], True)
+
+
 def parquet_schema(spark: SparkSession, path: str) -> str:
     """The schema in a Parquet file's footer, as text."""
     parquet = spark._jvm.org.apache.parquet.hadoop

@@ -1,23 +1,48 @@
-"""GeoJSON features. They are written one per line, which GIS tools open and any number of tasks can share."""
+"""GeoJSON features: one per line, or all in one FeatureCollection. Any number of tasks can share either kind of file."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.clock import utc_time
+from wayline.functions.documents import STRICT_JSON, json_object
+from wayline.operators.frames import figures, let
+from wayline.operators.ordering import in_global_order
+from wayline.sources import files
+from wayline.sources.scratch import stage
+from wayline.sources.splits import Syntax, odd_runs, read_pieces
+
 POINT, LINE = "Point", "LineString"
 
 _COORDINATES = {POINT: "array<double>", LINE: "array<array<double>>"}
+_WRITING = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# How each structural character of JSON changes the depth, by byte.
+_STEPS = {"{": 1, "[": 1, ",": 0, "]": -1, "}": -1}
+_IS_STRUCTURAL = np.array([chr(byte) in _STEPS for byte in range(256)])
+_STEP = np.array([_STEPS.get(chr(byte), 0) for byte in range(256)])
 
 
-def write_points(frame: DataFrame, properties: Sequence[str], path: str) -> None:
-    """One point feature per row, at its `longitude` and `latitude`."""
-    _write(frame, POINT, "array(longitude, latitude)", properties, path)
+def write_points(frame: DataFrame, properties: Sequence[str], path: str, apart_by: Sequence[str] = ()) -> None:
+    """One point feature per row, at its `longitude` and `latitude`, in a folder per value of the `apart_by` columns."""
+    _write(frame, _point_feature(properties), path, apart_by)
 
 
 def write_lines(frame: DataFrame, line: str, properties: Sequence[str], path: str) -> None:
     """One line feature per row, from an array of (lon, lat)."""
-    _write(frame, LINE, f"transform({line}, v -> array(v.lon, v.lat))", properties, path)
+    geometry = f"struct('{LINE}' AS type, transform({line}, v -> array(v.lon, v.lat)) AS coordinates)"
+    _write(frame, _feature(properties, geometry), path, ())
+
+
+def write_point_collection(frame: DataFrame, properties: Sequence[str], path: str) -> None:
+    """A new file with one FeatureCollection of the points, in order of their properties and place, nulls last."""
+    order = [F.asc_nulls_last(name) for name in (*properties, "longitude", "latitude")]
+    # The first of the sorted ranges is never empty, so exactly one row is number 0.
+    comma = F.when(F.monotonically_increasing_id() > 0, ",").otherwise("")
+    lines = in_global_order(frame, order).select(F.concat(comma, _point_feature(properties)))
+    files.write_as_one(frame.sparkSession, path, lines.write.text, '{"type":"FeatureCollection","features":[\n', "]}\n")
 
 
 def read_features(spark: SparkSession, path: str, kind: str, properties: str, collection: bool = False) -> DataFrame:
@@ -25,19 +50,110 @@ def read_features(spark: SparkSession, path: str, kind: str, properties: str, co
 
     Set `collection` for files that each hold one FeatureCollection.
     """
-    texts = spark.read.text(path, wholetext=collection)
     if collection:
-        texts = texts.selectExpr("explode(from_json(value, 'features array<string>').features) AS value")
-    schema = f"properties struct<{properties}>, geometry struct<coordinates: {_COORDINATES[kind]}>"
-    features = texts.where("trim(value) != ''").select(
-        F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))), F.col("value").alias("feature")
+        texts = collection_features(spark, path)
+    else:
+        texts = spark.read.text(path).toDF("feature").where("trim(feature) != ''")
+    parsed = let(texts, parsed=_parsed(f"struct<{properties}>", kind))
+    return parsed.select("parsed.properties.*", "parsed.geometry.coordinates", "feature")
+
+
+def read_point_collection(spark: SparkSession, path: str, texts: Sequence[str], times: Sequence[str]) -> DataFrame:
+    """A FeatureCollection of points as `feature_no`, the properties named in `texts` and `times`, `longitude`,
+    `latitude`, and then all further properties by name. Times without an offset are UTC.
+
+    A further property is a boolean, whole or decimal number if all its values are, and else text, with nested values as
+    JSON. If its name is taken, whatever the case, it gets the prefix `property_`.
+    """
+    declared = F.lit([*texts, *times])
+    features = let(collection_features(spark, path), parsed=_parsed("map<string, string>", POINT))
+    features = let(features, more=F.map_filter("parsed.properties", lambda name, _: ~F.array_contains(declared, name)))
+    typed = F.from_json("feature", "properties map<string, variant>", STRICT_JSON)["properties"]
+    points = stage(
+        features.select(
+            "feature_no",
+            *(F.col("parsed.properties")[name].alias(name) for name in texts),
+            *(utc_time(F.nullif(F.col("parsed.properties")[name], F.lit(""))).alias(name) for name in times),
+            F.get("parsed.geometry.coordinates", 0).alias("longitude"),
+            F.get("parsed.geometry.coordinates", 1).alias("latitude"),
+            "more",
+            F.when(F.size("more") > 0, F.transform_values(typed, lambda _, v: F.schema_of_variant(v))).alias("kinds"),
+        )
+    )
+    found = points.selectExpr("explode(more) AS (name, value)", "kinds").groupBy("name")
+    kinds = F.expr("collect_set(if(value IS NULL, NULL, substring_index(coalesce(kinds[name], 'STRING'), '(', 1)))")
+    columns = {name: F.col(name) for name in points.drop("more", "kinds").columns}
+    for name, seen in sorted(found.agg(kinds).collect()):
+        heading = name
+        while not heading or heading.lower() in columns:
+            heading = f"property_{heading}"
+        columns[heading.lower()] = F.col("more")[name].cast(_common_type(set(seen))).alias(heading)
+    return points.select(*columns.values())
+
+
+def collection_features(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON text `feature` of each member of each file's FeatureCollection, with its `feature_no` from 1.
+
+    Files are cut at the brackets and commas of the two outermost levels. What lies on the first level is a file's
+    outline, which is checked at once: a file that is cut off or is no FeatureCollection is an error.
+    """
+    pieces = read_pieces(spark, path, Syntax("{", _scan, deepest=2))
+    outline = stage(pieces.where("depth < 2"))
+    one_object = "count_if(depth <= 0) = 2 AND any(piece_no = 1 AND startswith(text, '{')) AS valid"
+    _require_valid(outline.groupBy("file").agg(F.expr(one_object)), path)
+
+    # In place of its elements, a list gets the numbers of the pieces before and after them.
+    opening = """CASE if(depth = 1, left(text, 1), '')
+        WHEN ']' THEN concat('[', lag(piece_no) OVER (PARTITION BY file ORDER BY piece_no), ',', piece_no)
+        WHEN '}' THEN '{' ELSE '' END"""
+    outlines = outline.selectExpr("file", "piece_no", f"concat({opening}, text) AS text").groupBy("file")
+    outlines = outlines.agg(F.expr("array_join(sort_array(collect_list(struct(piece_no, text))).text, '') AS text"))
+    lists = let(outlines, root=json_object("text", "type: string, features: array<bigint>")).selectExpr(
+        "file", "root.features AS between", "root.type = 'FeatureCollection' AND size(root.features) = 2 AS valid"
     )
-    return features.select("properties.*", "geometry.coordinates", "feature")
+    _require_valid(lists := stage(lists), path)
+
+    members = pieces.where("depth = 2").join(lists, "file").where("piece_no > between[0] AND piece_no < between[1]")
+    filled = members.where(r"between[1] - between[0] > 2 OR text NOT RLIKE r'\A\[\s*\z'")
+    return filled.selectExpr("piece_no - between[0] AS feature_no", "substr(text, 2) AS feature")
+
+
+def _scan(data: np.ndarray, quoted: bool) -> tuple[bool, np.ndarray, np.ndarray]:
+    quotes = np.setdiff1d(np.flatnonzero(data == ord('"')), odd_runs(data, "\\")[1], assume_unique=True)
+    marks = np.flatnonzero(_IS_STRUCTURAL[data])
+    marks = marks[(quotes.searchsorted(marks) + quoted) % 2 == 0]
+    return (len(quotes) + quoted) % 2 == 1, marks, _STEP[data[marks]]
+
+
+def _require_valid(checked_files: DataFrame, path: str) -> None:
+    if not figures(checked_files, valid="every(valid IS TRUE)")["valid"]:
+        raise ValueError(f"{path} is cut off or is no FeatureCollection")
+
+
+def _parsed(properties: str, kind: str) -> Column:
+    """The `feature` as a struct. Anything but exactly one object with that kind of geometry, or none, is an error."""
+    schema = f"array<struct<properties: {properties}, geometry: struct<coordinates: {_COORDINATES[kind]}>>>"
+    listed = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), schema, STRICT_JSON | {"mode": "FAILFAST"})
+    complaint = F.raise_error(F.concat(F.lit("Not one GeoJSON feature: "), F.substring("feature", 1, 200)))
+    return F.transform(F.array(listed), lambda v: F.coalesce(F.when(F.size(v) == 1, v[0]), complaint))[0]
+
+
+def _common_type(kinds: set[str]) -> str:
+    if kinds in ({"BOOLEAN"}, {"BIGINT"}):
+        return kinds.pop()
+    return "double" if kinds and kinds <= {"BIGINT", "DECIMAL", "DOUBLE"} else "string"
+
+
+def _point_feature(properties: Sequence[str]) -> Column:
+    finite = "abs(longitude) < double('infinity') AND abs(latitude) < double('infinity')"
+    return _feature(properties, f"if({finite}, struct('{POINT}' AS type, array(longitude, latitude) AS coordinates), NULL)")
+
+
+def _feature(properties: Sequence[str], geometry: str) -> Column:
+    feature = f"struct('Feature' AS type, struct({', '.join(properties)}) AS properties, {geometry} AS geometry)"
+    return F.to_json(F.expr(feature), _WRITING)
 
 
-def _write(frame: DataFrame, kind: str, coordinates: str, properties: Sequence[str], path: str) -> None:
-    feature = F.expr(f"""struct(
-        'Feature' AS type,
-        struct({", ".join(properties)}) AS properties,
-        struct('{kind}' AS type, {coordinates} AS coordinates) AS geometry)""")
-    frame.select(F.to_json(feature, {"ignoreNullFields": "false"})).write.mode("overwrite").text(path)
+def _write(frame: DataFrame, feature: Column, path: str, apart_by: Sequence[str]) -> None:
+    writer = frame.select(feature, *apart_by).write.option("partitionOverwriteMode", "static")
+    writer.partitionBy(*apart_by).mode("overwrite").text(path)

@@ -24,7 +24,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/wayline-{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, **options: str) -> DataFrame:
     """Compute a frame once and read it back, until `release`, the end of `temporary_stages` or that of the application.
 
     Besides cutting the lineage, this tells the planner the frame's true size, so Spark broadcasts it
@@ -32,7 +32,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     system, location = files.resolve(spark, path)
     system.deleteOnExit(location)
     _temporary.get(_staged).setdefault(spark, []).append(path)
