@@ -21,25 +21,39 @@ def is_simple(lines: pa.Array) -> pa.Array:
     edge = np.flatnonzero((row[1:] == row[:-1]) & (places[:, 1:] != places[:, :-1]).any(axis=0))
     row, tail, head = row[edge], places[:, edge], places[:, edge + 1]
     n_edges = np.bincount(row, minlength=len(lines))
+    return pa.array(_sweep(len(lines), row, np.arange(len(row)), n_edges[row], tail, head), mask=n_edges == 0)
 
-    wide, tall = (np.bincount(row, np.abs(moved), len(lines)) for moved in head - tail)
+
+@F.arrow_udf(BooleanType())
+def edges_clash(groups: pa.Array) -> pa.Array:
+    """Whether some of a line's edges show that it is not simple. Each has its `edge_no` among the line's `n_edges`, and
+    different ends `x1`, `y1` and `x2`, `y2` in whole units."""
+    number, n_edges, *ends = np.stack(ragged.fields(groups, "edge_no", "n_edges", "x1", "y1", "x2", "y2")).astype(np.int64)
+    row = ragged.owners(ragged.starts(groups))
+    return pa.array(~_sweep(len(groups), row, number, n_edges, np.stack(ends[:2]), np.stack(ends[2:])))
+
+
+def _sweep(n_rows: int, row, number, n_edges, tail, head) -> np.ndarray:
+    """For each row, whether none of its edges clash."""
+    wide, tall = (np.bincount(row, np.abs(moved), n_rows) for moved in head - tail)
     sideways = (wide >= tall)[row]
     low, high = (np.where(sideways, *extreme(tail, head)) for extreme in (np.minimum, np.maximum))
     swept = np.lexsort((low, row))
 
-    simple = np.ones(len(lines), bool)
+    simple = np.ones(n_rows, bool)
     open_at, lead = np.arange(len(swept)), 0
     while len(open_at):
         lead += 1
         open_at = open_at[open_at + lead < len(swept)]
         one, other = swept[open_at], swept[open_at + lead]
         overlap = (row[one] == row[other]) & (low[other] <= high[one]) & simple[row[one]]
-        open_at = open_at[overlap]
-        early, late = np.minimum(one, other)[overlap], np.maximum(one, other)[overlap]
-        closing = (late - early == n_edges[row[early]] - 1) & (tail[:, early] == head[:, late]).all(axis=0)
-        fault = _clash(tail[:, early], head[:, early], tail[:, late], head[:, late], (late == early + 1) | closing)
+        open_at, one, other = open_at[overlap], one[overlap], other[overlap]
+        early, late = np.where(number[one] < number[other], (one, other), (other, one))
+        apart = number[late] - number[early]
+        closing = (apart == n_edges[early] - 1) & (tail[:, early] == head[:, late]).all(axis=0)
+        fault = _clash(tail[:, early], head[:, early], tail[:, late], head[:, late], (apart == 1) | closing)
         simple[row[early[fault]]] = False
-    return pa.array(simple, mask=n_edges == 0)
+    return simple
 
 
 def _clash(a, b, c, d, joined):

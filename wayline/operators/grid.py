@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 CELL = ["cell_x", "cell_y"]
 
+# Rounding may make an edge through a corner seem to leave a cell this much before it enters.
+_SHARE_ROUNDING = 1e-12
+
 
 def point_cells(points: DataFrame, size: float, x: str = "x", y: str = "y") -> DataFrame:
     """Add the cell of each point."""
@@ -47,6 +50,26 @@ def edge_cells(edges: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
     return cells.selectExpr("* EXCEPT (t_from, t_to)", f"{t_from} AS t_from", f"{t_to} AS t_to")
 
 
+def points_within(points: DataFrame, size: float) -> DataFrame:
+    """The rows whose cell is that of their point."""
+    return points.where(f"cell_x = floor(x / {size}D) AND cell_y = floor(y / {size}D)")
+
+
+def edges_within(edges: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
+    """The rows whose edge comes within `margin` of their cell, with `t_from` and `t_to` narrowed to where it does."""
+    near = edges.where(box_meets_cell_sql("", size, margin))
+    for axis in "xy":
+        t_from, t_to = _shares(axis, "t_from", "t_to", size, margin)
+        near = near.selectExpr("* EXCEPT (t_from, t_to)", f"{t_from} AS t_from", f"{t_to} AS t_to")
+    return near.where(f"t_from <= t_to + {_SHARE_ROUNDING}D")
+
+
+def box_meets_cell_sql(edge: str, size: float, margin: float = 0.0) -> str:
+    """SQL for whether an edge's bounding box comes within `margin` of the cell. `edge` is the prefix of its fields."""
+    ranges = {axis: _cell_range(f"{edge}{axis}1", f"{edge}{axis}2", size, margin) for axis in "xy"}
+    return " AND ".join(f"cell_{axis} >= {low} AND cell_{axis} <= {high}" for axis, (low, high) in ranges.items())
+
+
 def _cell_range(one: str, other: str, size: float, margin: float) -> tuple[str, str]:
     return (
         f"int(ceil((least({one}, {other}) - {margin}D) / {size}D)) - 1",

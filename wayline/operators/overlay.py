@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from wayline.functions.arrays import pairs_sql
 from wayline.functions.planar import distance_sql
 from wayline.operators.frames import let
-from wayline.operators.grid import CELL, edge_cells, edge_strips, line_edges, point_cells
+from wayline.operators.grid import (
+    CELL,
+    box_meets_cell_sql,
+    edge_cells,
+    edge_strips,
+    edges_within,
+    line_edges,
+    point_cells,
+)
+from wayline.operators.quadtree import cell_join
 from wayline.sources.scratch import stage
 
 # A place this close to a border, as a share of the cell size, lies on it.
 _ON_BORDER = 1e-10
 # Shares of an edge that differ by no more than this are the same.
 SHARE_TOLERANCE = 1e-9
+# A crowded cell is divided at most this often.
+_LEVELS = 5
 
 
 @dataclass(frozen=True)
@@ -44,8 +55,7 @@ class Areas:
             filter(edges, e -> e.west <= c AND e.east >= c) AS border,
             filter(edges, e -> e.east >= c) AS eastwards)"""
         cells = strips.selectExpr("area_id", "cell_y", f"inline(transform(columns, c -> {cell}))")
-        centre_inside = _encloses(f"(cell_x + 0.5D) * {cell_size}D", f"(cell_y + 0.5D) * {cell_size}D")
-        cells = cells.where(f"size(border) > 0 OR {centre_inside}")
+        cells = cells.where(f"size(border) > 0 OR {_encloses_centre(cell_size)}")
         return cls(stage(cells.withColumn("eastwards", F.expr("if(size(border) > 0, eastwards, border)"))), cell_size)
 
     def containing(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -54,22 +64,23 @@ class Areas:
         return pairs.where(self._covers(x, y)).select(*points.columns, "area_id")
 
     def touching(self, lines: DataFrame) -> DataFrame:
-        """One row per edge of `line`, `area_id` and cell in which the two share a point."""
-        pairs = edge_cells(line_edges(lines), self.cell_size).join(self.cells, CELL)
+        """At least one row per edge of `line`, `area_id` and cell in which the two share a point."""
+        pairs = self._meeting(line_edges(lines))
         shared = pairs.where(f"size(border) = 0 OR exists({_CUTS}, t -> {self._covers_share('t')})")
-        return shared.select(*lines.drop("line").columns, "area_id", *CELL)
+        cell = (f"shiftright({name}, level) AS {name}" for name in CELL)
+        return shared.selectExpr(*lines.drop("line").columns, "area_id", *cell)
 
     def inside_spans(self, lines: DataFrame) -> DataFrame:
         """The pieces of `line` within each `area_id`, none overlapping and none longer than an edge: the positions
         on the line at which they `start` and `end`, and their positive `length`."""
-        size = f"{self.cell_size}D"
+        size = f"({self.cell_size}D / shiftleft(1, level))"
         # An edge that runs along a cell side is in two cells, and is measured in the higher one.
-        edges = edge_cells(line_edges(lines).where("x1 != x2 OR y1 != y2"), self.cell_size).where(
+        edges = self._meeting(line_edges(lines).where("x1 != x2 OR y1 != y2")).where(
             f"least(x1, x2) < (cell_x + 1) * {size} AND least(y1, y2) < (cell_y + 1) * {size} AND t_from < t_to"
         )
         between_cuts = pairs_sql("cuts", "struct(cuts[i] AS t1, b AS t2)")
         inside = f"s.t2 - s.t1 > {SHARE_TOLERANCE}D AND {self._covers_share('(s.t1 + s.t2) / 2')}"
-        pairs = let(edges.join(self.cells, CELL), cuts=f"if(size(border) = 0, NULL, sort_array({_CUTS}))")
+        pairs = let(edges, cuts=f"if(size(border) = 0, NULL, sort_array({_CUTS}))")
         spans = pairs.selectExpr(
             "*",
             f"inline(if(cuts IS NULL, array(struct(t_from AS t1, t_to AS t2)), filter({between_cuts}, s -> {inside})))",
@@ -82,6 +93,10 @@ class Areas:
             f"(t2 - t1) * {distance_sql('x1', 'y1', 'x2', 'y2')} AS length",
         )
 
+    def _meeting(self, edges: DataFrame) -> DataFrame:
+        size = self.cell_size
+        return cell_join(edge_cells(edges, size), edges_within, self.cells, _areas_within, size, _LEVELS)
+
     def _covers_share(self, share: str) -> str:
         return self._covers(f"(x1 + {share} * (x2 - x1))", f"(y1 + {share} * (y2 - y1))")
 
@@ -95,6 +110,17 @@ class Areas:
         return f"(size(border) = 0 OR {_encloses(x, y)} OR {on_border})"
 
 
+def _areas_within(quarters: DataFrame, size: float) -> DataFrame:
+    """Keep of each border what touches the quarter. Most quarters then lie wholly inside, or outside and are dropped."""
+    nearby = f"filter(border, e -> {box_meets_cell_sql('e.', size)})"
+    kept = quarters.where(f"size(border) = 0 OR size({nearby}) > 0 OR {_encloses_centre(size)}")
+    return kept.withColumn("border", F.expr(nearby))
+
+
+def _encloses_centre(size: float) -> str:
+    return _encloses(f"(cell_x + 0.5D) * {size}D", f"(cell_y + 0.5D) * {size}D")
+
+
 def _encloses(x: str, y: str) -> str:
     """Whether a ray to the east crosses the rings of some part an odd number of times."""
     crossed = f"(e.y1 > {y}) != (e.y2 > {y}) AND {x} < e.x1 + try_divide({y} - e.y1, e.y2 - e.y1) * (e.x2 - e.x1)"

@@ -1,11 +1,14 @@
 """Distance joins between points and edges."""
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wayline.functions.planar import distance_sql, nearest_share_sql
-from wayline.operators.grid import CELL, edge_cells, point_cells
+from wayline.operators.grid import CELL, edge_cells, edges_within, point_cells, points_within
+from wayline.operators.quadtree import cell_join
 from wayline.sources.scratch import stage
 
 
@@ -31,7 +34,18 @@ class Neighbourhood:
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point (`x`, `y`) and edge at most the radius away, with the `distance`, the edge's
         nearest place `near_x`, `near_y` and the `share` of the edge up to there."""
-        pairs = point_cells(points, self.cell_size).join(self.cells, CELL)
+        return self._within_radius(point_cells(points, self.cell_size).join(self.cells, CELL))
+
+    def join_places(self, places: DataFrame) -> DataFrame:
+        """Like `join`, for when the edges are the many and may crowd into few cells. Those are divided down to the size
+        of the radius, below which a quarter would have most of its cell's edges."""
+        index, levels = stage(point_cells(places, self.cell_size)), int(math.log2(self.cell_size / self.radius))
+        narrow = partial(edges_within, margin=self.radius)
+        edges = self.cells.selectExpr("*", "0D AS t_from", "1D AS t_to")
+        pairs = cell_join(edges, narrow, index, points_within, self.cell_size, levels)
+        return self._within_radius(pairs.drop("level", "t_from", "t_to"))
+
+    def _within_radius(self, pairs: DataFrame) -> DataFrame:
         measured = pairs.selectExpr(
             "* EXCEPT (cell_x, cell_y, x1, y1, x2, y2)",
             f"{nearest_share_sql('x - x1', 'y - y1', 'x2 - x1', 'y2 - y1')} AS share",

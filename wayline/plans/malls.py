@@ -42,7 +42,7 @@ def nearby_trips(trajectories: DataFrame, map_layers: DataFrame, radius_m: float
 
     malls = layers.vertices(layers.usable(map_layers, "mall")).selectExpr("feature_name AS shopping_name", "x", "y")
     around = Neighbourhood.around(line_edges(lines), radius_m, _CELL_RADII * radius_m)
-    near = around.join(malls).select("line_id", "slots", "shopping_name").distinct()
+    near = around.join_places(malls).select("line_id", "slots", "shopping_name").distinct()
     counts = (
         near.selectExpr("shopping_name", "inline(slots)")
         .where("n_trips > 0")

@@ -14,6 +14,7 @@ from wayline.functions.locate import locate
 from wayline.functions.projection import to_plane
 from wayline.functions.simplicity import is_simple
 from wayline.functions.thinning import fewest_instants
+from wayline.operators.crossings import simple_lines
 from wayline.operators.frames import let
 from wayline.operators.runs import ordered_runs
 from wayline.plans.positions import TRACK
@@ -29,6 +30,7 @@ SINGLE_PLACE = "single_place"
 NOT_SIMPLE = "not_simple"
 
 _STARTDATE = "date_from_unix_date(day) AS startdate"
+_REASON = f"CASE WHEN simple IS NULL THEN '{SINGLE_PLACE}' WHEN NOT simple THEN '{NOT_SIMPLE}' END"
 
 
 def assemble_tracks(points: DataFrame, lines: DataFrame) -> DataFrame:
@@ -221,25 +223,26 @@ def _with_trajectory(pieces: DataFrame) -> DataFrame:
 
 def _with_reason(trips: DataFrame) -> DataFrame:
     tested = let(trips, simple=is_simple(F.expr(pick_sql("trajectory", "lon", "lat"))))
-    reason = f"CASE WHEN simple IS NULL THEN '{SINGLE_PLACE}' WHEN NOT simple THEN '{NOT_SIMPLE}' END"
-    return tested.withColumn("reason", F.expr(reason))
+    return tested.withColumn("reason", F.expr(_REASON))
 
 
 def _judge_in_pieces(split: DataFrame) -> DataFrame:
-    """Judge oversized groups, such as a placeholder trip id that a whole fleet reports.
+    """Judge oversized groups, such as a placeholder trip id that a whole fleet reports, without putting them together.
 
-    A fault in any piece is a fault of the line, so these are rejected without ever being put together. Only a line
-    that is clean in every piece, and so is one vehicle's path, becomes a single row for the final test.
+    Only a line that proves valid becomes the single row that a trajectory is.
     """
     pieces = stage(_with_reason(_with_trajectory(split)))
     vehicles = pieces.selectExpr(*TRIP_DAY, "explode(array_distinct(items.vehicle_id)) AS vehicle_id")
-    groups = (
+    groups = stage(
         pieces.groupBy(*TRIP_DAY)
         .agg(F.expr("int(sum(size(trajectory))) AS n_instants"), F.expr("any(simple IS FALSE) AS faulty"))
         .join(vehicles.groupBy(*TRIP_DAY).agg(F.expr("int(count(DISTINCT vehicle_id)) AS n_vehicles")), TRIP_DAY)
     )
+    # A fault within a piece settles the matter, and spares the wildest lines the search between pieces.
+    unsettled = pieces.join(groups.where("NOT faulty"), TRIP_DAY, "semi")
+    tested = simple_lines(unsettled.withColumn("line", F.expr(pick_sql("trajectory", "lon", "lat"))), TRIP_DAY)
+    reason = F.expr(f"if(faulty, '{NOT_SIMPLE}', {_REASON})")
+    judged = stage(groups.join(tested, TRIP_DAY, "left").withColumn("reason", reason))
     joined = F.expr("flatten(sort_array(collect_list(struct(piece, trajectory))).trajectory) AS trajectory")
-    clean = _with_reason(pieces.join(groups.where("NOT faulty"), TRIP_DAY, "semi").groupBy(*TRIP_DAY).agg(joined))
-    return groups.join(clean, TRIP_DAY, "left").selectExpr(
-        *TRIP_DAY, f"if(faulty, '{NOT_SIMPLE}', reason) AS reason", "n_instants", "n_vehicles", "trajectory"
-    )
+    valid = pieces.join(judged.where("reason IS NULL"), TRIP_DAY, "semi").groupBy(*TRIP_DAY).agg(joined)
+    return judged.join(valid, TRIP_DAY, "left").select(*TRIP_DAY, "reason", "n_instants", "n_vehicles", "trajectory")
