@@ -4,6 +4,7 @@ import json
 import os
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -93,7 +94,6 @@ def test_a_batch_costs_what_it_brings_not_what_the_day_holds(spark, tmp_path, mo
         moved[-1] += sum(pq.read_metadata(part).num_rows for part in parts)
 
     monkeypatch.setattr("wayline.sources.tables._BATCH_BYTES_PER_TASK", 1)
-    monkeypatch.setattr(live, "_ACTIVE_BATCHES", 2)
     monkeypatch.setattr(runner, "Batch", lambda *fields: moved.append(0) or batch(*fields))
     monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: count(*paths) or read(reader, *paths))
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *target: write(writer, *target) or count(target[0]))
@@ -133,11 +133,10 @@ def test_a_late_point_overturns_later_days(spark, tmp_path):
     assert report(tmp_path, "stream_jump_filter") == {"discarded_points": 2}
 
 
-def test_a_track_that_was_silent_goes_on_from_its_last_kept_point(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "_ACTIVE_BATCHES", 1)
+def test_a_track_that_was_silent_goes_on_from_its_last_kept_point(spark, tmp_path):
     visits = [("v", 0, 0), ("v", 20, 5000), ("w", 40, 0), ("v", 60, 5100)]
     batches = ([(vehicle, None, None, after(seconds), *place(east))] for vehicle, seconds, east in visits)
-    *_, result = feed(live.stream_jump_filter, spark, tmp_path, "vehicle_positions", *batches)
+    *_, result = feed(partial(live.stream_jump_filter, memory_s=1), spark, tmp_path, "vehicle_positions", *batches)
     assert rows_of(result, "vehicle_id", "fetch_time") == [("v", after(0)), ("w", after(40))]
 
 

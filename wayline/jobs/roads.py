@@ -1,7 +1,7 @@
 """The road network, and matching tracks to it without an outside service."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def map_match(
     """
     tables, store = Tables(spark, data_dir), Store(spark, output)
     raw, exports = inputs.recorded(tables, "vehicle_positions", positions), MatchedFiles(store)
-    result = _matched(tables, lambda: tracks.kept_points(tracks.screened(raw)))
+    result = matched_to_roads(tables, lambda: tracks.kept_points(tracks.screened(raw)))
     snapped = store.write("snapped_points", matching.snapped_points(result.points).drop("snap"))
     discarded, totals, *_ = together(
         spark,
@@ -82,7 +82,7 @@ def map_match_lines(
     """
     tables, exports = Tables(spark, data_dir), MatchedFiles(Store(spark, output))
     raw = inputs.recorded(tables, "vehicle_positions", positions)
-    result = _matched(tables, lambda: tracks.kept_points(tracks.screened(raw)))
+    result = matched_to_roads(tables, lambda: tracks.kept_points(tracks.screened(raw)))
     drives = Drives.of(result)
     lines = stage(drives.lines())
     together(
@@ -99,7 +99,7 @@ def map_match_lines(
 def road_speeds(spark: SparkSession, data_dir: str, *, longest_s: float = driven.LONGEST_LEG_S) -> DataFrame:
     """Show how fast matched vehicles drive on each road in each part of the day, to find congested streets."""
     tables = Tables(spark, data_dir)
-    drives = Drives.of(_matched(tables, lambda: inputs.kept_points(tables)))
+    drives = Drives.of(matched_to_roads(tables, lambda: inputs.kept_points(tables)))
     names = tables["map_layers"].selectExpr("feature_id AS road_id", "feature_name AS road_name")
     named = drives.road_speeds(longest_s).join(names, "road_id")
     return named.select("road_id", "hour_from", "road_name", "distance_m", "duration_s", "speed_kmh")
@@ -120,7 +120,8 @@ def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | Non
 
     @cache
     def matched() -> Matching:
-        return _matched(tables, lambda: store.resume("kept_points", recorded, lambda: inputs.kept_points(tables)))
+        kept_points = partial(store.resume, "kept_points", recorded, lambda: inputs.kept_points(tables))
+        return matched_to_roads(tables, kept_points)
 
     drives = cache(lambda: Drives.of(matched()))
     statuses = store.resume("matched_tracks", mapped, lambda: matched().tracks)
@@ -154,6 +155,7 @@ def _finder(tables: Tables, radius_m: float = roads.SEARCH_RADIUS_M) -> RoadFind
     return RoadFinder.of(tables.spread("map_layers"), radius_m)
 
 
-def _matched(tables: Tables, kept_points: Callable[[], DataFrame]) -> Matching:
+def matched_to_roads(tables: Tables, kept_points: Callable[[], DataFrame]) -> Matching:
+    """Match points to the roads of a data folder, which are indexed while the points are prepared."""
     points, finder = together(tables.spark, kept_points, lambda: _finder(tables))
     return matching.match(points, finder, BLOCK_STEPS)

@@ -1,12 +1,15 @@
 """The files in which map matching hands over its results."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wayline.functions import wkt
 from wayline.functions.projection import WGS84_SRID
+from wayline.operators.frames import no_rows
 from wayline.sources import files, geojson
 from wayline.sources.delimited import read_csv, write_csv
 from wayline.sources.store import Store
@@ -26,25 +29,29 @@ _ERROR_PROPERTIES = f"request_id bigint, point_no int, {_IDS}, error_code string
 
 @dataclass(frozen=True)
 class MatchedFiles:
-    """Positions and driven lines as CSV, and tracks, driven lines and failed points as GeoJSON, in one store."""
+    """Positions and driven lines as CSV, and tracks, driven lines and failed points as GeoJSON, in one store.
+
+    Positions, lines and failed points are kept in a subfolder `<column>=<value>` for each of the `apart_by` columns.
+    """
 
     store: Store
+    apart_by: Sequence[str] = ()
 
     def write_positions(self, points: DataFrame) -> None:
-        write_csv(points, self.store.claim(POSITIONS))
+        write_csv(points, self.store.claim(POSITIONS), self.apart_by)
 
-    def read_positions(self) -> DataFrame:
-        """The positions. Files from other tools may call the time `timestamp`."""
-        rows = self._read_csv(POSITIONS, f"{_POSITION_SCHEMA}, timestamp timestamp")
+    def read_positions(self, capture: int | None = None) -> DataFrame:
+        """All positions, or those of one capture. Files from other tools may call the time `timestamp`."""
+        rows = self._read_csv(POSITIONS, f"{_POSITION_SCHEMA}, timestamp timestamp", capture)
         return rows.withColumn("fetch_time", F.coalesce("fetch_time", "timestamp")).drop("timestamp")
 
     def write_shapes(self, lines: DataFrame) -> None:
         """All columns, with `line` as the last, in well-known text."""
         as_text = lines.withColumn("geometry", wkt.linestring("line", WGS84_SRID)).drop("line")
-        write_csv(as_text, self.store.claim(SHAPES))
+        write_csv(as_text, self.store.claim(SHAPES), self.apart_by)
 
-    def read_shapes(self) -> DataFrame:
-        parsed = self._read_csv(SHAPES, _SHAPE_SCHEMA).withColumn("geometry", wkt.parse("geometry"))
+    def read_shapes(self, capture: int | None = None) -> DataFrame:
+        parsed = self._read_csv(SHAPES, _SHAPE_SCHEMA, capture).withColumn("geometry", wkt.parse("geometry"))
         line = F.expr("transform(geometry.parts[0][0], v -> struct(v.x AS lon, v.y AS lat))")
         return parsed.withColumn("line", line).drop("geometry")
 
@@ -58,17 +65,22 @@ class MatchedFiles:
     def write_errors(self, points: DataFrame) -> None:
         """Without failed points no file is made, and that of an earlier run is emptied."""
         if files.exists(self.store.spark, self.store.path(ERRORS)) or not points.isEmpty():
-            write_error_file(points, self.store.claim(ERRORS))
+            write_error_file(points, self.store.claim(ERRORS), self.apart_by)
 
-    def _read_csv(self, name: str, schema: str) -> DataFrame:
+    def _read_csv(self, name: str, schema: str, capture: int | None) -> DataFrame:
         """In files without request ids, each vehicle, trip and route is one request."""
         request = "coalesce(request_id, xxhash64(to_json(struct(vehicle_id, trip_id, route_id))))"
-        return read_csv(self.store.spark, self.store.path(name), schema).withColumn("request_id", F.expr(request))
+        spark, path = self.store.spark, self.store.path(name)
+        if capture is not None and files.exists(spark, path):
+            path = f"{path}/capture_id={capture}"
+            if not files.exists(spark, path):
+                return no_rows(spark, StructType.fromDDL(schema))
+        return read_csv(spark, path, schema).withColumn("request_id", F.expr(request))
 
 
-def write_error_file(points: DataFrame, path: str) -> None:
+def write_error_file(points: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
     """Failed points with their ids and errors as properties."""
-    geojson.write_points(points, points.drop("longitude", "latitude").columns, path)
+    geojson.write_points(points, points.drop("longitude", "latitude").columns, path, apart_by)
 
 
 def read_error_file(spark: SparkSession, path: str, collection: bool = False) -> DataFrame:

@@ -1,14 +1,18 @@
 """Recording the two live feeds from the files that a poller lands in the data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayline.functions.clock import utc_date
+from wayline.jobs.roads import matched_to_roads
 from wayline.operators.frames import figures, no_rows
-from wayline.plans import polls
+from wayline.plans import matching, polls, tracks
+from wayline.plans.driven import Drives
 from wayline.session import together
 from wayline.sources import feed_messages, files
-from wayline.sources.scratch import stage
+from wayline.sources.matched_files import MatchedFiles
+from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import SCHEMAS, Tables, stream_files
 from wayline.streaming.runner import Batch, LiveTable, each_batch, run
@@ -45,7 +49,7 @@ def position_capture(
     polls come late or twice.
     """
     store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls")
-    each_batch(stream, _capture, store, CAPTURED_POSITIONS.name, every_s, duration_s)
+    each_batch(stream, _capture, store, CAPTURED_POSITIONS.name, every_s, duration_s, [CAPTURED_POSITIONS, POLL_LOG])
     captured, log = CAPTURED_POSITIONS.read(store), POLL_LOG.read(store)
     polled = figures(log, problem_polls="count(problem)", original_records="coalesce(sum(n_records), 0)")
     store.report("position_capture", **polled, unique_records=captured.count())
@@ -60,6 +64,45 @@ def _capture(batch: Batch) -> None:
     together(spark, lambda: CAPTURED_POSITIONS.append(batch, positions), lambda: POLL_LOG.append(batch, log))
 
 
+@temporary_stages()
+def capture_to_match(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every_s: int | None = None,
+    duration_s: int | None = None,
+) -> DataFrame:
+    """Record polls until they end, then match each capture on its own from its stored files, and account for each track.
+
+    Matched positions, driven lines and failed points are written with a subfolder per capture, for
+    `realtime_trips_build` and `match_error_report`.
+    """
+    store = Store(spark, output)
+    position_capture(spark, data_dir, output=store.folder, every_s=every_s, duration_s=duration_s)
+    # With its capture before the vehicle's id, no track spans two captures, and one run of the matcher serves them all.
+    tagged = F.expr("concat(capture_id, coalesce(':' || vehicle_id, ''))")
+    positions = CAPTURED_POSITIONS.read(store).withColumn("vehicle_id", tagged)
+    result = matched_to_roads(Tables(spark, data_dir), lambda: tracks.kept_points(tracks.screened(positions)))
+    drives, exports = Drives.of(result), MatchedFiles(store, apart_by=["capture_id"])
+    accounts, *_ = together(
+        spark,
+        lambda: store.write("matched_tracks", _untagged(matching.accounts(positions, result.points))),
+        lambda: exports.write_shapes(_untagged(drives.lines())),
+        lambda: exports.write_positions(_untagged(drives.fixes())),
+        lambda: exports.write_errors(_untagged(matching.failed_points(result.points))),
+    )
+    return accounts
+
+
+def _untagged(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "bigint(substring_index(vehicle_id, ':', 1)) AS capture_id",
+        "get(split(vehicle_id, ':', 2), 1) AS vehicle_id",
+        "* EXCEPT (vehicle_id)",
+    )
+
+
 def feed_capture(
     spark: SparkSession,
     data_dir: str,

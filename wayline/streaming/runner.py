@@ -1,7 +1,7 @@
 """Running a stream."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State expires with the next batch that brings rows. Batches without any would never let a backlog run end.
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+_FOLDED = "_FOLDED"
 
 
 def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None, duration_s: int | None) -> None:
@@ -37,14 +41,18 @@ def run(writer: DataStreamWriter, store: Store, name: str, every_s: int | None,
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path(f"{name}.checkpoint")).trigger(**trigger)
     session = store.spark.conf
-    open_settings = [key for key in _STATE_SETTINGS if session.get(key, None) is None]
+    before = {key: session.get(key, None) for key in (*_STATE_SETTINGS, _IDLE_BATCHES)}
     try:
-        for key in open_settings:
-            session.set(key, _STATE_SETTINGS[key])
+        for key, value in _STATE_SETTINGS.items():
+            session.set(key, before[key] or value)
+        session.set(_IDLE_BATCHES, "false")
         query = writer.start()
     finally:
-        for key in open_settings:
-            session.unset(key)
+        for key, value in before.items():
+            if value is None:
+                session.unset(key)
+            else:
+                session.set(key, value)
     try:
         query.awaitTermination(duration_s)
     except KeyboardInterrupt:
@@ -85,9 +93,10 @@ def each_batch(
     name: str,
     every_s: int | None,
     duration_s: int | None = None,
+    tables: Sequence["LiveTable"] = (),
 ) -> None:
     """`run` the stream through a function. A batch that a stop cut short is given again under the same number, so
-    `apply` must leave the same tables however often it sees one."""
+    `apply` must leave the same tables however often it sees one. However the run ends, `tables` are folded."""
     # Stopping a query does not wait for its Python function, which may still be writing.
     in_use = threading.Lock()
 
@@ -95,18 +104,24 @@ def each_batch(
         with in_use, scratch.temporary_stages():
             apply(Batch(rows, number, Store(rows.sparkSession, store.folder)))
 
-    run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, name, every_s, duration_s)
-    with in_use:
-        return
+    try:
+        run(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, name, every_s, duration_s)
+    finally:
+        with in_use:
+            for table in tables:
+                table.fold(store)
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A keyed table that a stream keeps up to date; see `PartitionedTable` for `column` and `clustered`.
 
-    The first batch writes the table. Every later one only adds its changed rows beside it, so it costs what it brings,
-    and every `FOLD_BATCHES` batches those are merged in. Readers `resolve` the versions of each key to one row. That
-    must not be swayed by seeing a version twice, which makes repeated batches and merges harmless.
+    The first batch writes the table. Every later one only adds its changed rows beside it, so it costs what it brings.
+    Those are folded in every `FOLD_BATCHES` batches and whenever a run ends, after which the table's Parquet files
+    alone hold everything. `resolve` reduces the versions of each key to one row. That must not be swayed by seeing a
+    version twice, which makes repeated batches and folds harmless.
+
+    A stream that forgets has `settle`, which corrects its changes against the stored rows before they are used.
     """
 
     name: str
@@ -114,6 +129,7 @@ class LiveTable:
     column: str
     resolve: Callable[[DataFrame], DataFrame]
     clustered: bool = False
+    settle: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def follow(
         self,
@@ -121,9 +137,12 @@ class LiveTable:
         store: Store,
         every_s: int | None,
         changes: Callable[[Batch], DataFrame] = lambda batch: batch.rows,
+        beside: Sequence["LiveTable"] = (),
     ) -> DataFrame:
-        """Append the changes of `each_batch`, and return what the table then holds."""
-        each_batch(stream, lambda batch: self.append(batch, changes(batch)), store, self.name, every_s)
+        """Append the changes of `each_batch`, and return what the table then holds. `changes` may fill other tables
+        `beside` this one."""
+        tables = [self, *beside]
+        each_batch(stream, lambda batch: self.append(batch, changes(batch)), store, self.name, every_s, tables=tables)
         return self.read(store)
 
     def append(self, batch: Batch, changes: DataFrame) -> None:
@@ -131,28 +150,27 @@ class LiveTable:
         table, number = self._folded(batch.store), batch.number
         rows = changes.withColumn("batch", F.lit(number).cast("long")).select(table.schema.names)
         if not number:
-            table.overwrite(rows, [])
+            table.merge(self.settle(scratch.stage(rows), table.read()) if self.settle else rows, self.resolve)
             return
-        if number > 1 and (number - 1) % FOLD_BATCHES == 0:
-            table.merge(self.resolve(self._changes(batch.store, range(number - FOLD_BATCHES, number))), self.resolve)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._slot(batch.store, number), "overwrite", self.column)
-
-    def read(self, store: Store) -> DataFrame:
-        """The table with all changes so far."""
-        folded = self._folded(store).read()
-        if not files.exists(store.spark, self._slots(store)):
-            return folded
-        return self.resolve(folded.union(self._changes(store))).select(folded.columns)
-
-    def before(self, batch: Batch, since: str) -> DataFrame:
-        """The partitions from `since` on as they were before a batch other than the first."""
-        table = self._folded(batch.store)
-        rows = table.read(table.partitions(since))
-        if batch.number > 1:
-            unfolded = range(batch.number - 1 - (batch.number - 2) % FOLD_BATCHES, batch.number)
-            rows = self.resolve(rows.union(self._changes(batch.store, unfolded).where(F.col(self.column) >= since)))
-        return rows
+        if (number - 1) % FOLD_BATCHES == 0:
+            self.fold(batch.store)
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.options(**options).parquet(self._slot(batch.store, number), "overwrite", self.column)
+
+    @scratch.temporary_stages()
+    def fold(self, store: Store) -> None:
+        """Merge all waiting changes into the table."""
+        if waiting := self._waiting(store):
+            self._folded(store).merge(self.resolve(self._changes(store, waiting)), self.resolve)
+            for slot in waiting:
+                files.write_text(store.spark, f"{slot}/{_FOLDED}")
+
+    def read(self, store: Store, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, with all changes so far."""
+        rows = self._folded(store).read(partitions)
+        if waiting := self._waiting(store):
+            rows = self.resolve(rows.unionByName(self._changes(store, waiting))).select(rows.columns)
+        return rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
 
     def _folded(self, store: Store) -> PartitionedTable:
         return store.partitioned(self.name, StructType.fromDDL(self.schema), self.column, self.clustered)
@@ -164,10 +182,18 @@ class LiveTable:
         """A batch's folder. It is used again only long after it was folded in, so the folders do not pile up."""
         return f"{self._slots(store)}/ring_slot={number % (2 * FOLD_BATCHES)}"
 
-    def _changes(self, store: Store, batches: range | None = None) -> DataFrame:
-        folders = [self._slot(store, number) for number in batches] if batches else [self._slots(store)]
+    def _waiting(self, store: Store) -> list[str]:
+        """The folders of the batches that were written in full and are not yet folded in."""
+        written, folded = (
+            {note.rpartition("/")[0] for note in files.matching(store.spark, f"{self._slots(store)}/*/{name}")}
+            for name in ("_SUCCESS", _FOLDED)
+        )
+        return sorted(written - folded)
+
+    def _changes(self, store: Store, slots: list[str]) -> DataFrame:
         reader = store.spark.read.schema(self.schema).option("basePath", self._slots(store))
-        return reader.parquet(*folders).select(StructType.fromDDL(self.schema).names)
+        changes = reader.parquet(*slots).select(StructType.fromDDL(self.schema).names)
+        return self.settle(changes, self._folded(store).read()) if self.settle else changes
 
 
 def newest(*keys: str) -> Callable[[DataFrame], DataFrame]:
