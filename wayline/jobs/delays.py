@@ -11,10 +11,11 @@ from wayline.jobs.observed import realtime_trips_build
 from wayline.jobs.schedule import schedule_trips_build
 from wayline.operators.frames import union_all
 from wayline.operators.histograms import fixed_buckets
-from wayline.plans import delays
+from wayline.plans import as_run, delays
 from wayline.plans.districts import Districts
 from wayline.region import OBSERVED_DATE
 from wayline.session import together
+from wayline.sources.delimited import read_csv, write_csv_file
 from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
@@ -121,6 +122,53 @@ def district_speed_gaps(
     return districts.speed_gaps(planned, seen)
 
 
+def trip_adherence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    build: str | None = None,
+    schedule_build: str | None = None,
+) -> DataFrame:
+    """Set each observed trip against its scheduled trajectory: how late it began and ended, and how far off it was.
+
+    Both builds are bucketed by trip, so their trajectories are joined where they lie.
+    """
+    tables = Tables(spark, data_dir)
+    seen, planned = together(
+        spark,
+        lambda: inputs.built_observed_trips(spark, build) if build else inputs.observed_trips(tables, date),
+        lambda: inputs.scheduled_trips(tables, date, schedule_build),
+    )
+    return as_run.adherence(inputs.starting_on(seen, date), planned)
+
+
+@temporary_stages()
+def observed_timetable_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str = OBSERVED_DATE,
+    build: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish a day's service as it really ran, as GTFS text files, and return the stop times as read back.
+
+    Every trip with an observed stop is exported, with its other stops moved by the delays around them. The folder is a
+    feed of its own that `timetable_import` loads without a rejection. A rerun replaces it.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, output)
+    routes, stops = tables["routes"], tables["stops"]
+    trips = tables["trips"].join(routes, "route_id", "semi")
+    times = stage(as_run.stop_times(stage(_visits(tables, date, build)), trips, tables["stop_times"], stops))
+    feed = as_run.feed(times, date, routes, trips, stops, tables["shapes"])
+    paths = {name: store.claim(f"{name}.txt") for name in feed}
+    together(spark, *(lambda name=name: write_csv_file(feed[name], paths[name]) for name in feed))
+    columns = "trip_id string, stop_sequence int, stop_id string, timepoint int, arrival_time string"
+    exported = read_csv(spark, paths["stop_times"], columns).withColumnRenamed("timepoint", "observed")
+    return store.write("exported_stop_times", exported.withColumn("observed", exported.observed == 1))
+
+
 @temporary_stages()
 def realtime_reports_refresh(
     spark: SparkSession,

@@ -82,7 +82,7 @@ def judged_trips(tables: Tables, date: str | None = None) -> DataFrame:
     requested = replies.parsed(replies.with_points_on(exchanges, date) if date else exchanges)
     points = observed.valid_points(replies.matched_tracks(requested))
     sizes = replies.points_per_trip(tables["matcher_replies"])
-    return observed.judged_trips(_starting_on(points, date) if date else points, sizes)
+    return observed.judged_trips(starting_on(points, date) if date else points, sizes)
 
 
 def observed_trips(tables: Tables, date: str | None = None) -> DataFrame:
@@ -97,9 +97,9 @@ def built_observed_trips(spark: SparkSession, build: str) -> DataFrame:
 def stop_delays(tables: Tables, date: str, trajectories: DataFrame | None = None) -> DataFrame:
     """The delays on a date, of stored trajectories or else of `observed_trips`."""
     seen = tables["matcher_replies"] if trajectories is None else trajectories
-    on_date = observed_trips(tables, date) if trajectories is None else _starting_on(trajectories, date)
+    on_date = observed_trips(tables, date) if trajectories is None else starting_on(trajectories, date)
     return delays.stop_delays(on_date, trip_calls(tables, among=seen), service_dates(tables, date), tables["stops"])
 
 
-def _starting_on(rows: DataFrame, date: str) -> DataFrame:
+def starting_on(rows: DataFrame, date: str) -> DataFrame:
     return rows.where(F.col("startdate") == date_literal(date))

@@ -45,12 +45,18 @@ def rt_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @temporary_stages()
 def realtime_trips_build(
-    spark: SparkSession, data_dir: str, *, matched: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    matched: str | None = None,
+    capture: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Load matched positions and lines, store one trajectory per observed trip and date, and return the instants.
 
-    `matched` is the output folder of `match_export` or `map_match_lines`; without it, the CSV files are first made
-    from the replies. The tables form one release (see `Store.current`), so readers get all old ones or all new ones.
+    `matched` is the output folder of `match_export`, `map_match_lines` or `capture_to_match`, of which one `capture` can
+    be chosen; without it, the CSV files are first made from the replies. The tables form one release (see
+    `Store.current`), so readers get all old ones or all new ones.
     """
     store, exports = Store(spark, output), MatchedFiles(Store(spark, matched))
     if not matched:
@@ -58,12 +64,12 @@ def realtime_trips_build(
     with store.release() as release:
         points, lines = together(
             spark,
-            lambda: release.write("matched_positions", exports.read_positions()),
-            lambda: release.write("matched_shapes", exports.read_shapes()),
+            lambda: release.write("matched_positions", exports.read_positions(capture)),
+            lambda: release.write("matched_shapes", exports.read_shapes(capture)),
         )
         sizes = observed.trip_sizes(points, lines)
         judged = observed.judged_trips(observed.valid_points(observed.assemble_tracks(points, lines)), sizes)
-        trips = release.write(inputs.OBSERVED_TRIPS, observed.trajectories(judged))
+        trips = release.write_bucketed(inputs.OBSERVED_TRIPS, observed.trajectories(judged), "trip_id")
         clashes = release.write("trips_on_two_routes", quality.repeated_keys(trips, ["trip_id", "startdate"]))
         release.report("realtime_trips_build", trips_on_two_routes=clashes.count())
     return observed.instants(trips)

@@ -4,13 +4,16 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayline.functions.projection import to_plane_if_valid
 from wayline.jobs import inputs
 from wayline.operators.frames import figures, lowest
 from wayline.operators.ordering import in_global_order, with_row_numbers
-from wayline.plans import bunching, polls, positions, shapes, tracks
+from wayline.plans import assignment, bunching, polls, positions, shapes, tracks
+from wayline.plans.positions import TRACK
 from wayline.plans.province import GRID_M
+from wayline.plans.schedule import Schedule
 from wayline.session import together
 from wayline.sources import capture_files, geojson
 from wayline.sources.scratch import stage, temporary_stages
@@ -147,3 +150,30 @@ def approx_grid_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of observed speeds for each route and part of the day."""
     return tracks.speed_quantiles(position_legs(spark, data_dir))
+
+
+@temporary_stages()
+def feature_collection_import(spark: SparkSession, path: str, *, output: str | None = None) -> DataFrame:
+    """Load a GeoJSON FeatureCollection of vehicle points, such as a file of matching errors, as the table `features`.
+
+    Many tasks share the file, whatever its size and layout. Properties beyond the ids and `fetch_time` become further
+    columns. A file that is cut off or is no FeatureCollection is an error.
+    """
+    points = geojson.read_point_collection(spark, path, TRACK, ["fetch_time"])
+    return Store(spark, output).write("features", points)
+
+
+def unknown_trip_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the scheduled trip that a vehicle most likely ran where it reports no trip, or one that the timetable lacks.
+
+    A run is a cleaned track on one local date. It gets the trip of its route that overlaps it in time and is on average
+    nearest to it, moment by moment.
+    """
+    tables = Tables(spark, data_dir)
+    unknown = tables["vehicle_positions"].where("route_id IS NOT NULL").join(tables["trips"], "trip_id", "anti")
+    blocks = stage(assignment.run_blocks(tracks.kept_points(tracks.screened(stage(unknown)))))
+    possible = stage(assignment.possible_trips(blocks, tables["trips"], tables["routes"], inputs.service_dates(tables)))
+    plan = Schedule.of(inputs.trip_calls(tables, among=possible), tables["stops"], tables["shapes"])
+    # A trajectory is the same on every date, so it is built for one.
+    one_date = possible.groupBy("service_id").agg(F.min("service_date").alias("service_date"))
+    return assignment.nearest_trips(blocks, possible, stage(plan.trajectories(one_date).select("trip_id", "trajectory")))

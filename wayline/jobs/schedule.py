@@ -63,7 +63,7 @@ def schedule_trips_build(
     plan, dates = inputs.schedule(tables, reused=True), inputs.service_dates(tables, date)
 
     def write_trajectories() -> DataFrame:
-        stored = store.write(TRAJECTORIES, plan.trajectories(dates))
+        stored = store.write_bucketed(TRAJECTORIES, plan.trajectories(dates), "trip_id")
         quality.require_unique(stored, ["trip_id", "service_date"])
         return stored
 
@@ -72,7 +72,7 @@ def schedule_trips_build(
         write_trajectories,
         lambda: store.write("dropped_trips", plan.dropped_trips()).count(),
         lambda: store.write("trip_stops", plan.stops()),
-        lambda: store.write(SEGMENTS, plan.segments()),
+        lambda: store.write_bucketed(SEGMENTS, plan.segments(), "trip_id"),
         lambda: store.write("dated_points", schedule.dated_points(store.write("trip_points", plan.points()), dates)),
     )
     store.report("schedule_trips_build", date=date, dropped_trips=n_dropped)

@@ -2,20 +2,25 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wayline.session import parallelism
 from wayline.sources import files, scratch
 from wayline.sources.partitioned import PartitionedTable
 
 log = logging.getLogger("wayline")
 
+BUCKETS = "spark.wayline.buckets"
+
 _RELEASE = "release-"
 _PUBLISHED = "_PUBLISHED"
 _CLAIMS = "_results"
+_BUCKETED = "_BUCKETED"
 
 
 class Store:
@@ -47,13 +52,33 @@ class Store:
         return self.path(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        """A stored table. If it is bucketed, the planner is told so, in whatever session."""
+        path = files.absolute(self.spark, self.table_path(name))
+        rows = self.spark.read.parquet(path)
+        if not (notes := files.matching(self.spark, f"{path}/{_BUCKETED}.*")):
+            return rows
+        _, key, n_buckets = notes[0].rsplit(".", 2)
+        layout = f"USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS"
+        with self._catalog_entry() as table:
+            self.spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) {layout} LOCATION {json.dumps(path)}")
+            return self.spark.table(table)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table in place of its earlier version and return the stored rows."""
         frame.write.mode("overwrite").parquet(self.claim(f"{name}.parquet"))
         return self.spark.read.schema(frame.schema).parquet(self.table_path(name))
 
+    def write_bucketed(self, name: str, frame: DataFrame, key: str) -> DataFrame:
+        """Like `write`, in one sorted file per bucket of the key, so that joins and groups on it need no shuffle and a
+        filter on it reads one file. There is a bucket per core, unless the setting `BUCKETS` fixes their number."""
+        n_buckets = int(self.spark.conf.get(BUCKETS, None) or parallelism(self.spark))
+        path = files.absolute(self.spark, self.claim(f"{name}.parquet"))
+        writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        with self._catalog_entry() as table:
+            writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
+            files.write_text(self.spark, f"{path}/{_BUCKETED}.{key}.{n_buckets}")
+            return self.spark.table(table)
+
     def register(self, name: str, frame: DataFrame, database: str | None = None) -> DataFrame:
         """Like `write`, and enter the table in the catalog, so that SQL finds it by name."""
         table = f"{database}.{name}" if database else name
@@ -105,6 +130,15 @@ class Store:
                 return self._release(number)
         raise FileNotFoundError(f"No release has been published in {self.folder}")
 
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A name for an external table. Only the catalog can declare buckets, and a frame outlives its entry there."""
+        table = f"wayline_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def _release(self, number: int) -> "Store":
         return Store(self.spark, self.path(f"{_RELEASE}{number:06d}"))
 
