@@ -27,9 +27,14 @@ def benchmark(spark, rows):
     return table(spark, "item_id long, text string", rows)
 
 
+def edited(chance, item, rate):
+    kinds = (lambda word: [word], lambda word: [], lambda word: words(chance, 1), lambda word: [word, "also"])
+    return [new for word in item for new in chance.choices(kinds, (3 - 3 * rate, rate, rate, rate))[0](word)]
+
+
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=12), st.lists(st.integers(0, 3), min_size=1, max_size=30))
 def test_alignment_agrees_with_the_textbook_table(item, passage):
-    points, start, end = smith_waterman(np.equal.outer(item, passage))
+    points, start, end = smith_waterman(np.array(item), np.ones(len(item), bool), np.array(passage), -12, 30)
     assert points == best_points(item, passage) == best_points(item, passage[start:end])
 
 
@@ -39,11 +44,7 @@ def test_edited_copies_score_as_by_aligning_all_pairs(spark, monkeypatch, bitmap
     chance = random.Random(1)
     items = [words(chance, n) for n in (15, 30, 60)]
 
-    def edited(item, rate):
-        kinds = (lambda word: [word], lambda word: [], lambda word: words(chance, 1), lambda word: [word, "also"])
-        return [new for word in item for new in chance.choices(kinds, (3 - 3 * rate, rate, rate, rate))[0](word)]
-
-    copies = [edited(item, rate) for item in items for rate in (0, 0.1, 0.2, 0.3, 0.9)] + [items[2][:10]]
+    copies = [edited(chance, item, rate) for item in items for rate in (0, 0.1, 0.2, 0.3, 0.9)] + [items[2][:10]]
     docs = [words(chance, chance.randrange(300)) + copy + words(chance, 50) for copy in copies]
     pairs = itertools.product(enumerate(docs), enumerate(items))
     scores = {(d, i): best_points(item, doc) / (2 * len(item)) for (d, doc), (i, item) in pairs}
@@ -61,19 +62,56 @@ def test_odd_rows_have_their_stated_results(spark):
     odd_items = [(7, item), (7, item), (8, item), (None, nameless), (1, None), (2, "two words"), (3, long)]
     items = benchmark(spark, odd_items)
     rows = [*[(1, item)] * 2, (1, "two words"), (2, None), (3, "")]
-    rows += [(4, f"{lead} {item}"), (5, long[-1500:]), (None, nameless)]
+    rows += [(4, f"{lead} {item}"), (5, " ".join(long.split()[-250:])), (None, nameless)]
     found = contamination(corpus(spark, rows), items)
     assert rows_of(found, "doc_id", "contaminated", "n_items", "score", "item_id") == [
-        (1, False, 0, 0, None),
+        (1, True, 1, 1, 2),
         *[(1, True, 2, 1, 7)] * 2,
         (2, False, 0, 0, None),
         (3, False, 0, 0, None),
         (4, True, 2, 1, 7),
-        (5, True, 1, 1, 3),
+        (5, True, 1, 0.25, 3),
         (None, True, 1, 1, None),
     ]
     kept = decontaminate(corpus(spark, rows), items).collect()
-    assert {(row.doc_id, row.text) for row in kept} == set(rows[2:5]) and keeps_clutter(kept)
+    assert {(row.doc_id, row.text) for row in kept} == set(rows[3:5]) and keeps_clutter(kept)
+
+
+def test_one_rule_holds_for_items_of_every_length(spark):
+    chance = random.Random(4)
+    items = [words(chance, n) for n in (128, 129, 256, 1280, 30)]
+    every_third = [word if place % 3 else "other" for place, word in enumerate(items[4], 1)]
+    copies = [items[0][:32], items[1][:32], items[2][72:184], items[3][640:768], every_third, items[3]]
+    docs = [" ".join(words(chance, 200) + copy + words(chance, 200)) for copy in copies]
+    found = find_leaks(corpus(spark, list(enumerate(docs))), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    assert rows_of(found, "doc_id", "item_id", "score") == [(2, 2, 112 / 256), (3, 3, 0.1), (4, 4, 31 / 60), (5, 3, 1)]
+
+
+def test_a_shared_instruction_neither_flags_nor_seeds(spark, monkeypatch):
+    def few_suspects(passages, suspects):
+        assert all(len(items) < 5 for items in suspects)
+        return aligned(passages, suspects)
+
+    chance, aligned = random.Random(5), decontamination._aligned
+    monkeypatch.setattr(decontamination, "_aligned", few_suspects)
+    instruction, questions = " ".join(words(chance, 14)), [" ".join(words(chance, 10)) for _ in range(199)] + ["lone"]
+    texts = [f"{instruction} {questions[0]}", questions[1], f"{instruction} lone", "lone"]
+    texts += [f"{prose(chance, 3)} {instruction} {prose(chance, 3)}" for _ in range(200)]
+    items = benchmark(spark, [(i, f"{instruction} {question}") for i, question in enumerate(questions)])
+    found = find_leaks(corpus(spark, list(enumerate(texts))), items)
+    assert rows_of(found, "doc_id", "item_id", "score") == [(0, 0, 1), (1, 1, 1), (2, 199, 1)]
+
+
+def test_edited_items_of_the_benchmark_are_recalled_at_every_rate(spark, town):
+    chance, stored_items = random.Random(6), stored(town, "benchmark", "item_id", "text")
+    rows, planted = stored(town, "documents", "doc_id", "text"), {rate: set() for rate in (0.1, 0.2, 0.3, 0.4)}
+    for (item_id, text), rate in itertools.product(stored_items, planted):
+        item = re.findall(r"\w+", text.lower())
+        rows.append((-len(rows), " ".join(copy := edited(chance, item, rate))))
+        if best_points(item, copy) / 2 >= max(0.45 * len(item), min(6, len(item))):
+            planted[rate].add((rows[-1][0], item_id))
+    found = set(rows_of(find_leaks(corpus(spark, rows), benchmark(spark, stored_items)), "doc_id", "item_id"))
+    assert min(len(copies & found) / len(copies) for copies in planted.values()) >= 0.98
 
 
 def test_an_item_that_fills_the_corpus_is_still_found(spark):

@@ -1,14 +1,15 @@
 """Finding test items in training documents, also after edits: seed with rare n-grams, then align.
 
-A seed is rare if its words are, by their counts over the whole corpus. Its own count is no guide, because the seeds
-of an item that leaked a million times are frequent. A passage that shares a seed with an item is aligned with it word
-by word (Smith and Waterman, 1981), which tolerates substituted, inserted and deleted words.
+A seed is three words, in a row or with one left out before the last. It is rare if few items have it and if its words
+are rare by their counts over the whole corpus. Its own count there is no guide, because the seeds of an item that
+leaked a million times are frequent. Around its seeds, an item is aligned with the passage word by word (Smith and
+Waterman, 1981), which tolerates substituted, inserted and deleted words.
 
 Bitmaps of a bounded size keep nearly all n-grams of the corpus out of the shuffle. They only ever let too much
 through, and the joins behind them are exact, so a benchmark of any size gives whole results.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,56 +18,61 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions import ragged
 from wayline.llm import corpus
 from wayline.llm.batches import on_slices, records, slices
 from wayline.llm.words import Words
+from wayline.operators.frames import figures, listed
+from wayline.operators.skew import lookup
 from wayline.sources.scratch import stage
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
+# The places of a seed's words.
+_TIGHT, _GAPPED = (0, 1, 2), (0, 1, 3)
+# An alignment may run this many words beyond its outermost seeds, and stray this far from their diagonals.
+_REACH, _SLACK = 64, 24
+_TEMPLATE_WORDS = 5
 _BITS_PER_KEY, _MOST_BITS = 4096, 2**28
-_SEEDING_WORDS = 256
 # Unseen words added to the corpus, without which nothing could be rare in a small one.
 _PRIOR_WORDS = 10**6
 
-_HASHES = pa.list_(pa.int64())
-_PARTS = records(words=_HASHES, seeds=_HASHES)
-_PASSAGES = records(offset=pa.int32(), text=pa.string(), seeds=_HASHES)
-_ALIGNMENT = pa.struct({"score": pa.float64(), "start": pa.int32(), "end": pa.int32()})
+_CODED = records(word=pa.int64(), run=pa.int64(), tight=pa.int64(), gapped=pa.int64())
+_PASSAGES = records(offset=pa.int32(), text=pa.string(), seeds=pa.list_(pa.int64()), places=pa.list_(pa.int64()))
+_COPIES = records(item=pa.int64(), score=pa.float64(), start=pa.int32(), end=pa.int32())
 
 
 @dataclass(frozen=True)
 class Search:
     """What counts as a copy.
 
-    Seeds have `seed_words` words whose surprisal adds up to `min_bits`; the rarer half of an item's n-grams always are.
+    A seed's surprisal must add up to `min_bits`; the rarer half of an item's seeds always count. Wording that more than
+    `max_shared` items have, such as an instruction, is a template: it seeds nothing, and neither earns nor costs points.
+
     A score is the alignment's share of a perfect one: 0.5 is half of the item verbatim, or all of it with every third
-    word replaced. Items of more than `part_words` words are searched as equal parts, and a copy of any part counts.
-    A few words in a row occur by chance, so a copy must also be worth `min_words` words, or all of a shorter item.
+    word replaced. A copy has `min_score`. It must be worth `min_words` words, since fewer occur by chance, and need not
+    be worth more than `enough_words`. An item with fewer words of its own than `min_words` must be copied whole.
     """
 
-    seed_words: int = 3
     min_bits: float = 30.0
+    max_shared: int = 4
     min_score: float = 0.45
-    part_words: int = 128
     min_words: int = 6
+    enough_words: int = 50
 
     def __post_init__(self):
-        if not 0 < 2 * self.seed_words <= self.part_words or self.min_score <= 0:
-            raise ValueError("A part must hold two seeds, and the least score must be positive")
-
-    def least_score(self, n_words: int) -> float:
-        """The score from which an alignment with an item of this length is a copy."""
-        return max(self.min_score, min(self.min_words / n_words, 1))
+        if not 0 < self.min_words <= self.enough_words or self.min_score <= 0:
+            raise ValueError("The least score and words must be positive, and the least words at most enough")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The best copy of each of the `items` (`item_id`, `text`) in each document: `doc_id`, `item_id`, `score`, and
     its `start` and `end` in code points, the end excluded.
 
-    Case and punctuation do not matter. Null and empty texts, and those shorter than a seed, match nothing; texts of any
-    length are read whole. Null ids are ids like any other, and rows that repeat an id and text count once. Of equally
-    good copies the first is named. Further columns are ignored, and an empty table on either side gives no rows.
+    Case and punctuation do not matter. Null and empty texts match nothing, and texts of any length are read whole. An
+    item of one or two words is its own seed, if it has half of `min_bits`; a commoner one would condemn most documents.
+    Null ids are ids like any other, and rows that repeat an id and text count once. Of equally good copies the first is
+    named. Further columns are ignored, and an empty table on either side gives no rows.
     """
     return _leaks(docs, items, search).select("doc.doc_id", "item_id", "score", "start", "end")
 
@@ -95,71 +101,125 @@ def decontaminate(docs: DataFrame, items: DataFrame, search: Search = Search())
     return corpus.unpacked(corpus.packed(docs).join(leaking, "doc", "left_anti"))
 
 
-def smith_waterman(equal: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment, given which item words (rows) equal which passage words (columns): its points, and
-    the first passage word and the one after the last.
+def smith_waterman(item: np.ndarray, own: np.ndarray, passage: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
+    """The best local alignment in which passage place less item place stays from `low` to `high`: its points, and the
+    first passage word and the one after the last. Words that are not the item's `own` are matched or skipped for free.
 
-    A cell holds points * width + the column where its alignment began, so the maximum carries the start along.
+    A row holds one cell per diagonal. A cell is points * scale + where its alignment began, so the maximum carries the
+    start along.
     """
-    width = equal.shape[1] + 1
+    width, scale = high - low + 1, len(item) + high - low + 2
+    columns = np.arange(low, high + len(item))
+    padded = np.where((columns >= 0) & (columns < len(passage)), passage.take(columns, mode="clip"), -1)
     fresh = np.arange(width)
-    gains, gaps = np.where(equal, _MATCH, _MISMATCH) * width, fresh * _GAP * width
-    row = best = fresh
-    for gain in gains:
-        entered = np.maximum(fresh, row + _GAP * width)
-        np.maximum(entered[1:], row[:-1] + gain, out=entered[1:])
-        row = np.maximum.accumulate(entered - gaps) + gaps
-        best = np.maximum(best, row)
-    end = int(np.argmax(best // width))
-    return *divmod(int(best[end]), width), end
+    row, gaps, best = fresh, fresh * _GAP * scale, (0, 0, 0)
+    for place, (word, counts) in enumerate(zip(item.tolist(), own.tolist())):
+        entered = row + np.where(padded[place : place + width] == word, _MATCH * counts * scale, _MISMATCH * scale)
+        np.maximum(entered[:-1], row[1:] + _GAP * counts * scale, out=entered[:-1])
+        row = np.maximum.accumulate(np.maximum(entered, fresh + place + 1) - gaps) + gaps
+        top = int((row // scale).argmax())
+        points, start = divmod(int(row[top]), scale)
+        if points > best[0]:
+            best = points, start + low, place + 1 + top + low
+    return best
 
 
 def _leaks(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    texts, parts = corpus.texts(docs), stage(_parts(items, search))
-    seeds = stage(_rare_seeds(parts, texts, search))
-    # An alignment with any points left has fewer gaps than its matches can pay for.
-    reach = (parts.agg(F.max(F.size("words"))).first()[0] or 0) * (1 + _MATCH // -_GAP)
-    passages = stage(_seeded_passages(texts, _bitmap(seeds, "seed"), search.seed_words, reach))
-
-    place = ["doc", "offset"]
-    pairs = passages.select(*place, F.explode("seeds").alias("seed")).join(seeds, "seed").select(*place, "part")
-    candidates = pairs.distinct().join(passages.drop("seeds"), place).join(parts.drop("seeds"), "part")
-    align = on_slices(lambda text, words: _aligned(text, words, search), _ALIGNMENT)
-    aligned = candidates.select(*place, "item_id", F.inline(F.array(align("text", "words"))))
-    copies = aligned.where("score IS NOT NULL").groupBy("doc", "item_id")
-    best = copies.agg(F.expr("min(struct(-score, offset + start AS start, offset + end AS end, score)) AS best"))
+    coded = items.select("item_id", on_slices(_coded, _CODED)(corpus.readable("text")).alias("words"))
+    texts, coded = corpus.texts(docs), stage(coded.withColumn("item", F.xxhash64("words.word")))
+    words = stage(_weighed_words(coded.dropDuplicates(["item"]), texts, search))
+    seeds = stage(_rare_seeds(words, search))
+    lengths = figures(seeds, lengths="collect_set(n_words)")["lengths"]
+    passages = stage(_seeded_passages(texts, _bitmap(seeds, "seed"), [_GAPPED, *(_TIGHT[:n] for n in lengths)]))
+
+    passage = ["doc", "offset"]
+    hits = lookup(passages.selectExpr(*passage, "inline(arrays_zip(seeds, places)) AS (seed, at)"), seeds, ["seed"])
+    pairs = hits.groupBy(*passage, "item").agg(
+        F.expr("sort_array(collect_set(at - place)) AS diagonals"),
+        F.expr(f"greatest(min(place) - {_REACH}, 0) AS first"),
+        F.expr(f"max(place) + {_REACH} AS until"),
+    )
+    within_reach = ", ".join(f"slice({name}, first + 1, until - first) AS {name}" for name in ("words", "own"))
+    suspect = F.expr(f"collect_list(struct(item, n_own, needed, diagonals, first, {within_reach})) AS suspects")
+    suspects = lookup(pairs, _profiles(words, search), ["item"]).groupBy(*passage).agg(suspect)
+    align = on_slices(_aligned, _COPIES)
+    copies = passages.join(suspects.hint("merge"), passage).select(*passage, F.inline(align("text", "suspects")))
+    named = lookup(stage(copies), coded.select("item", "item_id").distinct(), ["item"]).groupBy("doc", "item_id")
+    best = named.agg(F.expr("min(struct(-score, offset + start AS start, offset + end AS end, score)) AS best"))
     return best.select("doc", "item_id", "best.score", "best.start", "best.end")
 
 
-def _parts(items: DataFrame, search: Search) -> DataFrame:
-    """The parts of each item, with the hashes of their `words`, the n-grams that start at them, and a key `part`."""
+def _seeds(words: Words, shape: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every seed of a shape. The hash shows the words alone, so a gapped seed on one
+    side meets a tight one on the other where a word was inserted or deleted."""
+    first = np.flatnonzero(np.arange(len(words.hashes)) + shape[-1] < words.bounds[1:][words.owner])
+    return first, sum(words.hashes[first + ahead] * (2 * rank + 1) for rank, ahead in enumerate(shape))
 
-    def cut(texts: list[str]) -> list[list[tuple]]:
-        words = Words(texts)
-        grams = np.zeros_like(words.hashes)
-        np.put(grams, *words.grams(search.seed_words))
-        whole = np.split(np.arange(len(grams)), words.bounds[1:-1])
-        pieces = (np.array_split(item, -(-len(item) // search.part_words) or 1) for item in whole)
-        return [
-            [(words.hashes[p], grams[p[: len(p) - search.seed_words + 1]]) for p in item if len(p) >= search.seed_words]
-            for item in pieces
-        ]
 
-    parts = items.select("item_id", corpus.readable("text")).select("item_id", F.inline(on_slices(cut, _PARTS)("text")))
-    return parts.withColumn("part", F.xxhash64("words")).dropDuplicates(["item_id", "part"])
+def _coded(texts: list[str]) -> pa.Array:
+    """The hash of each word of each item, and of the run and the seeds that start at it, or 0."""
+    words = Words(texts)
+    run, tight, gapped = (np.zeros_like(words.hashes) for _ in range(3))
+    np.put(run, *words.grams(_TEMPLATE_WORDS))
+    np.put(gapped, *_seeds(words, _GAPPED))
+    for n_words in range(1, len(_TIGHT) + 1):
+        first, seeds = _seeds(words, _TIGHT[:n_words])
+        fitting = np.minimum(np.diff(words.bounds), len(_TIGHT))[words.owner[first]] == n_words
+        tight[first[fitting]] = seeds[fitting]
+    return ragged.pack_structs(words.bounds, word=words.hashes, run=run, tight=tight, gapped=gapped)
 
 
-def _rare_seeds(parts: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Each `part` with every `seed` that is rare enough to look for."""
-    words = parts.dropDuplicates(["part"]).selectExpr("part", "seeds", "posexplode(words) AS (place, word)")
-    words = words.selectExpr("part", "place", "word", "get(seeds, place) AS seed")
+def _weighed_words(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Each word of each `item` with its `place`, its surprisal in `bits`, and whether it is its `own` or a template's."""
+    words = stage(items.selectExpr("item", "posexplode(words) AS (place, coded)").select("item", "place", "coded.*"))
     counts = stage(_word_counts(texts, _bitmap(words, "word")))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    ahead = f"PARTITION BY part ORDER BY place ROWS BETWEEN CURRENT ROW AND {search.seed_words - 1} FOLLOWING"
-    surprisal = f"sum(log2({total + _PRIOR_WORDS} / (coalesce(n, 0) + 1))) OVER ({ahead}) AS bits"
-    grams = words.join(counts, "word", "left").selectExpr("part", "seed", surprisal).where("seed IS NOT NULL")
-    ranked = grams.selectExpr("*", "median(bits) OVER (PARTITION BY part) AS usual")
-    return ranked.where(F.col("bits") >= F.least("usual", F.lit(search.min_bits))).select("part", "seed").distinct()
+    runs = words.where("run != 0").groupBy("run").agg(F.expr("count(DISTINCT item) AS sharing"))
+    counted = stage(lookup(words, counts, ["word"], "left"))
+    covering = f"PARTITION BY item ORDER BY place ROWS {_TEMPLATE_WORDS - 1} PRECEDING"
+    return lookup(counted, runs.where(f"sharing > {search.max_shared}"), ["run"], "left").selectExpr(
+        "* EXCEPT (run, n, sharing)",
+        f"log2({total + _PRIOR_WORDS} / (coalesce(n, 0) + 1)) AS bits",
+        f"count(sharing) OVER ({covering}) = 0 AS own",
+    )
+
+
+def _rare_seeds(words: DataFrame, search: Search) -> DataFrame:
+    """Each `item` with every `seed` that is rare enough to look for, at the first and the last `place` where it has it.
+
+    An item that shares all its seeds with many others keeps those that it shares least.
+    """
+    ahead = f"PARTITION BY item ORDER BY place ROWS BETWEEN CURRENT ROW AND {_GAPPED[-1]} FOLLOWING"
+    tight, gapped = (" + ".join(f"coalesce(get(ahead, {at}), 0)" for at in shape) for shape in (_TIGHT, _GAPPED))
+    both = words.selectExpr("*", f"collect_list(bits) OVER ({ahead}) AS ahead").selectExpr(
+        "item",
+        "place",
+        f"least(size(ahead), {len(_TIGHT)}) AS n_words",
+        f"stack(2, tight, {tight}, gapped, {gapped}) AS (seed, bits)",
+    )
+    usable = both.where(f"seed != 0 AND (n_words = {len(_TIGHT)} OR bits >= {search.min_bits / 2})")
+    places = F.expr("array_distinct(array(min(place), max(place))) AS places")
+    seeds = stage(usable.groupBy("item", "seed", "bits", "n_words").agg(places))
+    shared = lookup(seeds, seeds.groupBy("seed").count().where(f"count > {search.max_shared}"), ["seed"], "left")
+    least_shared = shared.selectExpr("*", "rank() OVER (PARTITION BY item ORDER BY count) AS rank").where("rank = 1")
+    ranked = least_shared.selectExpr("*", "median(bits) OVER (PARTITION BY item) AS usual")
+    rare = ranked.where(F.col("bits") >= F.least("usual", F.lit(search.min_bits)))
+    return rare.selectExpr("item", "seed", "n_words", "explode(places) AS place")
+
+
+def _profiles(words: DataFrame, search: Search) -> DataFrame:
+    """Per `item`: its `words`, which are its `own`, their number, and how many words a copy is `needed` to be worth."""
+    lists = (listed(name, "place").alias(alias) for name, alias in (("word", "words"), ("own", "own")))
+    items = words.groupBy("item").agg(*lists, F.expr("count_if(own) AS n_own"))
+    whole = f"n_own < {search.min_words}"
+    share = f"least(greatest({search.min_score}D * n_own, {search.min_words}), {search.enough_words})"
+    return items.selectExpr(
+        "item",
+        "words",
+        f"if({whole}, array_repeat(true, size(own)), own) AS own",
+        f"if({whole}, size(own), n_own) AS n_own",
+        f"if({whole}, size(own), {share}) AS needed",
+    )
 
 
 def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
@@ -174,35 +234,43 @@ def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _seeded_passages(texts: DataFrame, wanted: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """For each stretch of a text that may hold seeds: those `seeds`, and the `text` within reach, from `offset`."""
+def _seeded_passages(texts: DataFrame, wanted: Broadcast, shapes: Sequence[Sequence[int]]) -> DataFrame:
+    """The stretches of `text`, from `offset` on, that are within reach of possible `seeds`, with the `places` of those.
+    No two overlap."""
 
     def cut(whole: list[str]) -> list[list[tuple]]:
         words, found = Words(whole), [[] for _ in whole]
-        first, grams = words.grams(seed_words)
-        hit = _marked(wanted, grams)
-        first, grams, owner = first[hit], grams[hit], words.owner[first[hit]]
-        stretch = first - (first - words.bounds[owner]) % _SEEDING_WORDS
-        _, starts, sizes = np.unique(stretch, return_index=True, return_counts=True)
-        for low, high in zip(starts, starts + sizes):
+        first, seeds = map(np.concatenate, zip(*(_seeds(words, shape) for shape in shapes)))
+        hits = np.flatnonzero(_marked(wanted, seeds))
+        hits = hits[np.argsort(first[hits], kind="stable")]
+        first, seeds, owner = first[hits], seeds[hits], words.owner[first[hits]]
+        starts = np.flatnonzero((np.diff(owner, prepend=-1) > 0) | (np.diff(first, prepend=0) > 2 * _REACH))
+        for low, high in zip(starts, [*starts[1:], len(hits)]):
             text = owner[low]
-            start = words.start[max(first[low] - reach, words.bounds[text])]
-            end = words.end[min(first[high - 1] + reach, words.bounds[text + 1] - 1)]
-            found[text].append((start, whole[text][start:end], grams[low:high]))
+            opening = max(first[low] - _REACH, words.bounds[text])
+            start, end = words.start[opening], words.end[min(first[high - 1] + _REACH, words.bounds[text + 1] - 1)]
+            found[text].append((start, whole[text][start:end], seeds[low:high], first[low:high] - opening))
         return found
 
     return texts.select("doc", F.inline(on_slices(cut, _PASSAGES)("text"))).distinct()
 
 
-def _aligned(passages: list[str], items: list[list[int]], search: Search) -> list[tuple | None]:
-    """The alignment of each item with its passage if that is a copy. None is tried where too few of its words occur."""
-    words, found = Words(passages), [None] * len(items)
-    for row, (item, low, high) in enumerate(zip(items, words.bounds, words.bounds[1:])):
-        equal, least = np.equal.outer(item, words.hashes[low:high]), search.least_score(len(item))
-        if equal.any(axis=1).mean() >= least:
-            points, start, end = smith_waterman(equal)
-            if (score := points / (_MATCH * len(item))) >= least:
-                found[row] = score, words.start[low + start], words.end[low + end - 1]
+def _aligned(passages: list[str], suspects: list[list[dict]]) -> list[list[tuple]]:
+    """The copies in each passage, one per band of diagonals. None is tried where too few of the item's words occur."""
+    words, found = Words(passages), [[] for _ in passages]
+    for copies, items, begin, end in zip(found, suspects, words.bounds, words.bounds[1:]):
+        passage = words.hashes[begin:end]
+        for suspect in items:
+            item, own = np.array(suspect["words"]), np.array(suspect["own"])
+            diagonals = np.array(suspect["diagonals"]) + suspect["first"]
+            for band in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 2 * _REACH) + 1):
+                low, high = int(band[0]) - _SLACK, int(band[-1]) + _SLACK
+                present = set(passage[max(low, 0) : high + len(item)].tolist())
+                if sum(map(present.__contains__, item[own].tolist())) >= suspect["needed"]:
+                    points, start, stop = smith_waterman(item, own, passage, low, high)
+                    if points >= _MATCH * suspect["needed"]:
+                        span = words.start[begin + start], words.end[begin + stop - 1]
+                        copies.append((suspect["item"], points / (_MATCH * suspect["n_own"]), *span))
     return found
 
 
