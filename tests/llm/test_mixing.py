@@ -54,8 +54,8 @@ def test_quotas_are_those_of_highest_quotients_seat_by_seat(mix, rows):
     sizes = source_sizes(rows)
     shares, seats, expected = targets(sizes, WEIGHTS), Counter(), Counter()
     assert dict(rows_of(mix.usage(), "source", "target")) == pytest.approx(shares)
-    for seat in range(round(sum(shares.values()) / BLOCK)):
-        offering = sorted((s for s in sizes if seats[s] * BLOCK < 2 * sizes[s]), key=lambda s: s or "")
+    for seat in range(sum(-(-round(share) // BLOCK) for share in shares.values())):
+        offering = sorted((s for s in sizes if seats[s] * BLOCK < round(shares[s])), key=lambda s: s or "")
         winner = max(offering, key=lambda source: shares[source] / (2 * seats[source] + 1))
         seats[winner] += 1
         expected[seat // SHARD, winner] += 1
@@ -68,7 +68,7 @@ def test_every_row_is_accounted_for_within_its_epochs(mix, rows):
     for row in usage:
         taken[row.source] += row.taken
         assert row.size * (row.target > row.source_size + BLOCK) <= row.taken <= 2 * row.size
-    assert taken == pytest.approx({row.source: row.target for row in usage}, abs=BLOCK)
+    assert taken == pytest.approx({row.source: row.target for row in usage}, abs=0.5)
     assert taken["unweighted"] == 0
 
 
@@ -101,7 +101,14 @@ def test_the_standard_mix_comes_near_its_targets(spark, town):
     totals = jobs.source_mix(spark, town).groupBy("source", "source_size", "target").sum("taken").collect()
     assert len(totals) == len(sizes)
     for source, size, target, taken in totals:
-        assert (size, target, taken) == (sizes[source], pytest.approx(shares[source]), pytest.approx(target, abs=128))
+        assert (size, target, taken) == (sizes[source], pytest.approx(shares[source]), pytest.approx(target, abs=0.6))
+
+
+@pytest.mark.parametrize(("n_sources", "size"), [(60, 20), (300, 70)])
+def test_sources_smaller_than_a_block_get_their_targets(spark, n_sources, size):
+    docs = corpus(spark, [(i, "word " * size, f"s{i}") for i in range(n_sources)])
+    usage = rows_of(jobs.standard_mix(docs).usage(), "taken", "target")
+    assert len(usage) == n_sources and all(abs(taken - target) <= 0.5 < target for taken, target in usage)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):

@@ -3,7 +3,8 @@
 Each source is one stream: its documents in a seeded order, once per epoch, cut into blocks. Its k-th claim to a block
 has the quotient target / (2k + 1). The highest quotients fill the first shard, the next ones the second, and so on.
 That gives every shard integer quotas, and any leading run of shards holds the sources in proportion. The quotas are
-then filled with blocks in a seeded order that uses up one epoch before it begins the next.
+then filled with blocks in a seeded order that uses up one epoch before it begins the next. A source stops claiming at
+its target, where its last block is cut short, so even one that is smaller than a block gets its share.
 
 Tokens are runs of characters between ASCII white space. Neither documents nor sources are ever collected.
 """
@@ -79,7 +80,7 @@ def mix_sources(
     """Plan a mix of `ratio` times all tokens of `docs` (`doc_id`, `text`, `source`) by `weights` (`source`, `weight`).
 
     No source gives more than `max_epochs` times its size; the others share the excess by weight. A source gets its
-    target up to the rounding to blocks. The plan depends on the rows and the seed, not on how they are partitioned.
+    target, rounded to whole tokens. The plan depends on the rows and the seed, not on how they are partitioned.
 
     Null is a source like any other. A source without a positive weight gives nothing, and repeated weights add up.
     Null and empty texts have size 0, a long text spans many blocks, and repeated rows each count. Equal quotients go
@@ -89,13 +90,13 @@ def mix_sources(
     sizes = stage(corpus.texts(docs, F.expr(_POOL), size).drop("text"))
     targets = _targets(sizes, weights, ratio, max_epochs)
     blocks = _blocks(targets, max_epochs, block_tokens)
-    house = round(figures(targets, tokens="coalesce(sum(target), 0)")["tokens"] / block_tokens)
-    quotas = stage(_quotas(blocks, house, shard_blocks))
+    quotas = stage(_quotas(blocks, block_tokens, shard_blocks))
 
     drawn = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
     layout = stage(_running_total(drawn, ["pool"], "size", ["doc"], "start").join(targets, "pool"))
     chosen = _chosen(blocks, quotas, max_epochs, block_tokens, seed).hint(_SHUFFLED)
-    return Mix(layout, quotas, _pieces(layout, max_epochs, block_tokens).join(chosen, ["pool", "block"]))
+    pieces = _pieces(layout, max_epochs, block_tokens).join(chosen, ["pool", "block"]).where("slot < room")
+    return Mix(layout, quotas, pieces.withColumn("n_tokens", F.expr("least(n_tokens, room - slot)")))
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -136,24 +137,27 @@ def _blocks(targets: DataFrame, max_epochs: int, block_tokens: int) -> DataFrame
     )
 
 
-def _quotas(blocks: DataFrame, house: int, shard_blocks: int) -> DataFrame:
-    """The `house` highest quotients, counted per shard and pool. A stream has as many claims as blocks."""
-    claims = blocks.selectExpr("pool", "block AS claim", "-target / (2 * block + 1) AS falling")
-    granted = numbered(claims, ["falling", "pool"]).where(f"row_no <= {house}")
+def _quotas(blocks: DataFrame, block_tokens: int, shard_blocks: int) -> DataFrame:
+    """The claims in order of their quotients, counted per shard and pool."""
+    wanted = blocks.where(f"block * {block_tokens} < rint(target)")
+    claims = wanted.selectExpr("pool", "block AS claim", "-target / (2 * block + 1) AS falling")
+    granted = numbered(claims, ["falling", "pool"])
     return granted.groupBy(F.expr(f"(row_no - 1) DIV {shard_blocks} AS shard"), "pool").agg(
         F.min("claim").alias("first_claim"), F.count("*").alias("n_blocks")
     )
 
 
 def _chosen(blocks: DataFrame, quotas: DataFrame, max_epochs: int, block_tokens: int, seed: int) -> DataFrame:
-    """The `shard` of each chosen block. Blocks are drawn epoch by epoch, and a stream's short last block at the end."""
+    """The `shard` of each chosen block, and the `room` that the target leaves for it. Blocks are drawn epoch by epoch,
+    and a stream's short last block at the end."""
     epoch_start = f"block * {block_tokens} DIV source_size * source_size"
     short = f"(block + 1) * {block_tokens} > {max_epochs} * source_size"
     earlier = f"IF({short}, block, ({epoch_start} + {block_tokens - 1}) DIV {block_tokens}) AS n_earlier"
-    lots = blocks.selectExpr("pool", "block", earlier, f"xxhash64({seed}, pool, block) AS draw")
+    lots = blocks.selectExpr("pool", "block", "target", earlier, f"xxhash64({seed}, pool, block) AS draw")
     ranked = _running_total(lots, ["pool", "n_earlier"], "1", ["block"], "place")
     claims = quotas.selectExpr("pool", "shard", "explode(sequence(first_claim, first_claim + n_blocks - 1)) AS claim")
-    offers = ranked.selectExpr("pool", "block", "n_earlier + place AS claim")
+    room = f"bigint(rint(target)) - claim * {block_tokens} AS room"
+    offers = ranked.selectExpr("pool", "block", "n_earlier + place AS claim", room)
     return offers.join(claims.hint(_SHUFFLED), ["pool", "claim"]).drop("claim")
 
 
