@@ -1,13 +1,17 @@
+import math
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import corpus, keeps_clutter, stored, table, words
 from tests.samples import rows_of
 from wayline.llm import jobs
-from wayline.llm.toxicity import ToxicityModel
+from wayline.llm.toxicity import ToxicityModel, _loss_gradient
+from wayline.llm.words import Words
 
 # Made-up insults.
 INSULTS = ["zorgwump", "jyxquaff", "vuzzwick"]
@@ -80,3 +84,39 @@ def test_held_out_documents_are_judged_well(spark, large_town):
     verdicts = [(row.predicted, truth[row.doc_id]) for row in scored if row.held_out and row.doc_id in truth]
     caught, false_alarms, missed = (verdicts.count(case) for case in ((1, 1), (1, 0), (0, 1)))
     assert caught / (caught + false_alarms) > 0.9 and caught / (caught + missed) > 0.8
+
+
+def sentence_score(evidence):
+    return 1 - (1 + math.exp(-4)) / (1 + math.exp(evidence - 4))
+
+
+def test_scores_are_those_of_a_plain_loop_over_sentences_and_words(spark, model):
+    chance, weight = random.Random(3), dict(zip(model.cues.tolist(), model.weights.tolist()))
+
+    def evidence(word):
+        return weight.get(int(Words([word]).hashes[0]), 0) + weight.get(~int(Words([word[:4]]).hashes[0]), 0)
+
+    docs = [[chance.choices(VOCABULARY + INSULTS * 10, k=5) for _ in range(n)] for n in range(1, 9)]
+    texts = [". ".join(map(" ".join, doc)) for doc in docs]
+    scored = model.score(corpus(spark, list(enumerate(texts))), sentence_threshold=0)
+    for doc, (_, score, by_sentence) in zip(docs, rows_of(scored, "doc_id", "score", "offending.score AS each")):
+        expected = [sentence_score(sum(map(evidence, sentence))) for sentence in doc]
+        assert by_sentence == pytest.approx(expected)
+        assert score == pytest.approx(1 - (1 - model.leak) * math.prod(1 - each for each in expected))
+
+
+def test_the_gradient_is_the_slope_of_the_loss_written_out():
+    chance = random.Random(4)
+    docs = [[chance.choices(range(5), k=chance.randrange(3)) for _ in range(chance.randrange(4))] for _ in range(40)]
+    toxic = np.arange(40) % 3 == 0
+
+    def loss(point):
+        *weights, leak = point
+        clean = [math.prod(1 - sentence_score(sum(weights[cue] for cue in cues)) for cues in doc) for doc in docs]
+        chances = np.abs(toxic - math.exp(-leak) * np.array(clean))
+        return 0.01 * sum(weight**2 for weight in weights) - np.log(chances).sum()
+
+    bags = pa.array([[{"start": at, "cue": cue} for at, cues in enumerate(doc) for cue in cues] for doc in docs])
+    point = np.array([0.5, 1, 2, 3, 5, 0.1])
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert _loss_gradient(bags, toxic)(point[:-1], point[-1]) == pytest.approx(slopes, abs=1e-5)

@@ -6,6 +6,7 @@ points at the offending sentences although no sentence was ever labelled. A sent
 so plain sentences add nothing however many there are. Only the text enters a score.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ from wayline.sources.scratch import stage
 THRESHOLD = 0.7
 
 _STEM_LETTERS = 4
+# The value of chi-squared with one degree of freedom that chance exceeds once in a hundred times.
+_CHI2 = 6.635
 _BIAS = -4.0
 _RIDGE = 0.02
 _STEPS = 300
@@ -41,24 +44,18 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        *,
-        max_docs: int = 20_000,
-        max_chars: int = 100_000_000,
-        max_cues: int = 4096,
+        cls, docs: DataFrame, labels: DataFrame, *, max_docs: int = 20_000, max_chars: int = 100_000_000
     ) -> "ToxicityModel":
         """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
         The training sample is drawn by a hash of the id and bounded by `max_docs` documents and `max_chars` characters
-        in all. Spark picks the `max_cues` cues most tied to the label, and only their occurrences are collected.
+        in all. Spark finds every cue that is tied to the label, and only their occurrences are collected.
 
         Labels with a null id or value are ignored. Copies of a text count once, as toxic if any of their labels says
         so. Without a toxic example, every text scores about 0.
         """
         examples = _examples(docs, labels, max_docs, max_chars)
-        cues, precision = _candidate_cues(examples, max_cues)
+        cues, precision = _candidate_cues(examples)
 
         def occurrences(texts: list[str]) -> pa.Array:
             sentences, sentence, cue = _find(cues, texts)
@@ -120,8 +117,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_docs: int, max_chars: int)
     return sample.where(F.col("draw") < int(beyond[0])) if len(beyond) else sample
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues with the highest chi-squared among those that are twice as common in toxic examples as in clean ones,
+def _candidate_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that are twice as common in toxic examples as in clean ones, and significantly so by a chi-squared test,
     with a cautious estimate of the share of toxic examples among those that have them."""
 
     def distinct_cues(texts: list[str]) -> list[np.ndarray]:
@@ -133,9 +130,10 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.
     present = examples.select("toxic", F.explode(on_slices(distinct_cues, pa.list_(pa.int64()))("text")).alias("cue"))
     counts = present.groupBy("cue").agg(F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean"))
     telling = counts.where(f"toxic > 1 AND toxic * {total['clean']} >= 2 * clean * {total['toxic']}")
-    spread = f"(toxic + clean) * ({total['toxic'] + total['clean'] + 1} - toxic - clean)"
-    strength = F.expr(f"pow(toxic * {total['clean']} - clean * {total['toxic']}, 2) / ({spread})")
-    best = telling.orderBy(strength.desc(), "cue").limit(max_cues).toArrow().sort_by("cue")
+    n_examples = total["toxic"] + total["clean"]
+    spread = f"(toxic + clean) * ({n_examples} - toxic - clean) * {total['toxic'] * total['clean']}D"
+    significant = f"{n_examples} * pow(toxic * {total['clean']} - clean * {total['toxic']}, 2) >= {_CHI2} * {spread}"
+    best = telling.where(significant).toArrow().sort_by("cue")
     toxic, clean = best["toxic"].to_numpy(), best["clean"].to_numpy()
     return best["cue"].to_numpy(), toxic / (toxic + clean + 5)
 
@@ -157,8 +155,8 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, evidence + _BIAS) - np.logaddexp(0, _BIAS)
 
 
-def _fit(bags: pa.Array, toxic: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and the leak of the greatest likelihood under an L2 penalty, by resilient gradient steps (Rprop)."""
+def _loss_gradient(bags: pa.Array, toxic: np.ndarray) -> Callable[[np.ndarray, float], np.ndarray]:
+    """The gradient of the negative log likelihood with an L2 penalty, by the weights and by the leak's hazard."""
     start, cue = ragged.fields(bags, "start", "cue")
     places, sentence = np.unique(ragged.owners(ragged.starts(bags)) << 32 | start, return_inverse=True)
     bag = places >> 32
@@ -170,6 +168,12 @@ def _fit(bags: pa.Array, toxic: np.ndarray, precision: np.ndarray) -> tuple[np.n
         by_sentence = by_bag[bag] / (1 + np.exp(-evidence - _BIAS))
         return np.append(np.bincount(cue, by_sentence[sentence], len(weights)) + _RIDGE * weights, by_bag.sum())
 
+    return gradient
+
+
+def _fit(bags: pa.Array, toxic: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and the leak of the least loss, by resilient gradient steps (Rprop)."""
+    gradient = _loss_gradient(bags, toxic)
     # The last parameter is the logarithm of the leak's hazard.
     floor = np.append(np.zeros(len(precision)), np.log(_LEAST_LEAK))
     point = np.maximum(np.append(np.log(precision / (1 - precision)) - _BIAS, -np.inf), floor)
