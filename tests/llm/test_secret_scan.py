@@ -9,7 +9,7 @@ import pytest
 from tests.llm.samples import corpus, keeps_clutter, stored, table
 from tests.samples import rows_of
 from wayline.llm import jobs
-from wayline.llm.secret_scan import redacted, scan_secrets
+from wayline.llm.secret_scan import _reached, _statements, redacted, scan_secrets
 
 LITERALS = {
     'head = "tr0ub4dor"; login = head + "&3xq"; db.password = login': ["tr0ub4dor", "&3xq"],
@@ -24,6 +24,12 @@ LITERALS = {
     'dsn_text = "Server=db;Pwd=Tr1cky!;"': ["Server=db;Pwd=Tr1cky!;", "Tr1cky!"],
     'part = "Ab3$xy"\nsigning_key = f"{part}"': ["Ab3$xy"],
     'x = "0ld-v4lue"\nx = "n3w-v4lue"\nsecret = x\nx = "l4ter-one"': ["n3w-v4lue"],
+    '#define API_KEY "Zx9!kkQ2"\n#define GREETING "h3llo!you"': ["Zx9!kkQ2"],
+    "ENV DB_PASSWORD Gh7#plo\nENV LANG C.UTF-8": ["Gh7#plo"],
+    'password = (\n    "Sp4rk!e"\n    "&3xq"\n)': ["Sp4rk!e", "&3xq"],
+    "db:\n  password: |-\n    k9#Lm2pq\n  user: ann-42": ["k9#Lm2pq"],
+    "see postgres://ann:Tr1cky!@db.test:5432/shop and http://db.test:80/@x": ["Tr1cky!"],
+    '<add key="password" value="q1w2#e3r4"/><add key="colour" value="#ff00a1"/>': ["q1w2#e3r4"],
     "a = b\nb = a\npwd = a": [],
     'greeting = "tr0ub4dor"': [],
     'password_file = "/etc/k3ys"; public_key = "Zx9!kkQ2"': [],
@@ -84,3 +90,22 @@ def test_odd_rows_are_scanned_and_redacted(spark):
 
 def test_an_empty_corpus_gives_no_rows(spark):
     assert rows_of(scan_secrets(corpus(spark, []))) == []
+
+
+@pytest.mark.parametrize("link", ['x="y" + ', '"a=1+" + ', "a: |\n ", """a="b='c'" + """])
+def test_a_megabyte_of_chained_assignments_is_read_once(link):
+    text = link * (2**20 // len(link))
+    assert sum(len(term[0]) for _, terms in _statements(text) for term in terms) < 2 * len(text)
+
+
+def test_propagation_agrees_with_running_the_program():
+    chance, names = random.Random(2), ["a", "b", "c", "d", "pwd"]
+    for _ in range(200):
+        held, lines, expected = {name: set() for name in names}, [f'{name} = ""' for name in names], set()
+        for line in range(12):
+            target, terms = chance.choice(names), chance.sample([*names, f'"x{line}"', f'"y{line}"'], 2)
+            held[target] = set().union(*(held.get(term, {term[1:-1]}) for term in terms))
+            lines.append(f"{target} = {' + '.join(terms)}")
+            expected |= held["pwd"]
+        text = "\n".join(lines)
+        assert {text[start:end] for start, end, *_ in _reached(text)} == expected

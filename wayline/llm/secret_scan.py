@@ -47,18 +47,32 @@ _PLACEHOLDER = r"^(?:[<\[{%]|\$[{(]|(.)\1*+$)|(?i:change_?me|example|placeholder
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""<(?P<tag>{_NAME})>(?=[^<\n]*+</)                       # an XML element
-    | (?<![\w.-]) -{{0,2}} (?P<name>{_NAME}) ["']? \]? [ \t]*+  # a variable, key or option
+    | (?<![\w.-]) (?:
+      (?:(?<=\#)define|ENV|setenv) [ \t]++ (?P<declared>{_NAME}) [ \t]++ (?!=)
+    | (?:key|name) ["']? [ \t]*+ [=:] [ \t]*+ ["']? (?P<keyed>{_NAME}) ["']? ,? \s*+
+      ["']? value ["']? [ \t]*+ [=:] [ \t]*+                    # a name and a value side by side
+    | -{{0,2}} (?P<name>{_NAME}) ["']? \]? [ \t]*+              # a variable, key or option
       (?: :[ \t]*+ [&\w.\[\]]++ [ \t]++ (?==) )?                # a type annotation
-      (?: := | => | <- | =(?!=) | :(?![:/]) ) [ \t]*+""",
+      (?: := | => | <- | =(?!=) | :(?![:/]) ) [ \t]*+ )""",
     re.VERBOSE | re.ASCII,
 )
+_OPENING = r"(?: (?:\(|\\(?=\s)) \s*+ )? [bfru]{0,2}"
+_INNER_TERM = re.compile(
+    rf"""{_OPENING} (?P<quote>\"{{3}}|'{{3}}) (?P<block>(?s:.*?)) (?P=quote)
+    | {_OPENING} (?P<mark>["'`]) (?P<string>(?:(?!(?P=mark))[^\\\n]|\\.)*+) (?P=mark)
+    | (?P<bare>(?:\$\{{[\w.-]++\}}|[^\s"'`,;=:<>(){{}}\[\]])++ ={{0,2}}+) (?![(\[])""",
+    re.VERBOSE,
+)
+# Outside other literals, a term may also be a YAML block scalar.
 _TERM = re.compile(
-    r"""\(? [bfru]{0,2} (?P<quote>\"{3}|'{3}) (?P<block>(?s:.*?)) (?P=quote)
-    | \(? [bfru]{0,2} (?P<mark>["'`]) (?P<string>(?:(?!(?P=mark))[^\\\n]|\\.)*+) (?P=mark)
-    | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;=:<>(){}\[\]])++ ={0,2}+) (?![(\[])""",
+    rf"""[|>] [-+]? [ \t]*+ \r?\n (?P<indent>[ \t]++) (?P<scalar>[^\r\n]*+ (?: \r?\n (?P=indent) [^\r\n]*+ )*+)
+    | {_INNER_TERM.pattern}""",
     re.VERBOSE,
 )
 _CONCATENATION = re.compile(r"""\s*+(?:\+|\|\||\.(?=\s))\s*+|[ \t]*+(?=["'])""")
+_BRACKETED_CONCATENATION = re.compile(rf"""{_CONCATENATION.pattern}|\s*+(?=["'])""")
+_URL_PASSWORD = re.compile(r"""://[^\s/:@"']*+:([^\s/@"']++)@""")
+_SIGNS_OF_ASSIGNMENT = ("=", ":", "<", "#define", "ENV", "setenv")
 _INTERPOLATION = re.compile(rf"\$?\{{({_NAME})\}}|\$([A-Za-z_]\w*)", re.ASCII)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CODE_WORD = re.compile(r"[A-Za-z_.]+")
@@ -138,7 +152,7 @@ def _found(text: str) -> tuple[list[tuple], list[tuple]]:
         for match in pattern.finditer(text)
         if len(match[1]) >= least
     ]
-    if not any(operator in text for operator in "=:<"):
+    if not any(sign in text for sign in _SIGNS_OF_ASSIGNMENT):
         return matches, []
     covered = bytearray(len(text))
     for start, _, end in matches:
@@ -155,25 +169,49 @@ class _Assignment:
     claimed: bool = False
 
 
+def _statements(text: str) -> Iterator[tuple[str, list[re.Match]]]:
+    """Each target's name with the terms that are assigned to it, whose value is their last group.
+
+    A statement ends where the next begins, and one within a literal ends with that literal. So the text is read once
+    for each level of quotes, however long its chains are.
+    """
+    targets = list(_TARGET.finditer(text))
+    ends = [None] * len(targets)
+    for number, target in enumerate(targets):
+        lexer, end = (_INNER_TERM, ends[number]) if ends[number] else (_TERM, len(text))
+        joints = _BRACKETED_CONCATENATION if text.startswith("(", target.end()) else _CONCATENATION
+        terms, joint, following = [], target, number + 1
+        while joint and (term := lexer.match(text, joint.end(), end)):
+            terms.append(term)
+            joint = joints.match(text, term.end(), end)
+            while following < len(targets) and targets[following].start() < term.end():
+                if targets[following].end() < term.end():
+                    ends[following] = term.end()
+                else:
+                    joint = None
+                following += 1
+        yield target[target.lastgroup], terms
+    yield from (("url.password", [password]) for password in _URL_PASSWORD.finditer(text))
+
+
 def _assignments(text: str) -> Iterator[_Assignment]:
     """Each assignment with its literals and its sources: the assignments in force for the names that it uses, or
     just the name if there is none yet. `length` is that of the folded constant, counted as far as it matters."""
     in_force: dict[str, _Assignment] = {}
-    for target in _TARGET.finditer(text):
-        assignment, joint = _Assignment(target["name"] or target["tag"]), target
-        while joint and (term := _TERM.match(text, joint.end())):
-            kind = next(kind for kind in ("bare", "string", "block") if term[kind] is not None)
-            if kind == "bare" and (term[kind] in in_force or _CODE_WORD.fullmatch(term[kind])):
-                used = [term[kind]]
+    for target, terms in _statements(text):
+        assignment = _Assignment(target)
+        for term in terms:
+            value = term[term.lastindex]
+            if term.lastgroup == "bare" and (value in in_force or _CODE_WORD.fullmatch(value)):
+                used = [value]
             else:
-                used = [braced or plain for braced, plain in _INTERPOLATION.findall(term[kind])]
-                if _INTERPOLATION.sub("", term[kind]):
-                    assignment.literals.append(term.span(kind))
-                    assignment.length += len(term[kind])
+                used = [braced or plain for braced, plain in _INTERPOLATION.findall(value)]
+                if _INTERPOLATION.sub("", value):
+                    assignment.literals.append(term.span(term.lastindex))
+                    assignment.length += len(value)
             assignment.sources += [in_force.get(name, name) for name in used]
             assignment.length += sum(min(in_force[name].length, _LEAST_LENGTH) for name in used if name in in_force)
-            joint = _CONCATENATION.match(text, term.end())
-        in_force[assignment.name] = assignment
+        in_force[target] = assignment
         yield assignment
 
 
