@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -41,6 +42,13 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark):
         ("r", "vendor2/d.js", "", "MIT", "inherited", "LICENSE"),
         ("r", "own/LICENSE", "Ask Ann before you use this.", "NOASSERTION", "license_file", "own/LICENSE"),
         ("r", "own/e.txt", "notes", "NOASSERTION", "inherited", "own/LICENSE"),
+        ("r", "lint/license-checker.js", "run()", "MIT", "inherited", "LICENSE"),
+        ("r", "h.go", "// SPDX-License-Identifier: BUSL-1.1", "BUSL-1.1", "header", "h.go"),
+        ("r", "i.md", "<!-- SPDX-License-Identifier: SSPL-1.0 OR Odd-2-->", "SSPL-1.0 OR Odd-2", "header", "i.md"),
+        ("r", "j.py", "# Licensed under the Elastic License 2.0.", "NOASSERTION", "header", "j.py"),
+        ("r", "k.py", "# This file is not licensed under the MIT License.", "NOASSERTION", "header", "k.py"),
+        ("r", "l.py", "# Licensed under the Apache License, Version 1.1.", "NOASSERTION", "header", "l.py"),
+        ("t", "COPYING", f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{MIT}", "CC0-1.0", "license_file", "COPYING"),
         ("r", None, "notes", None, "none", None),
         ("s", "src/a.py", "print(1)", None, "none", None),
         ("s", "f.md", f"{long}\n// SPDX-License-Identifier: MPL-2.0\n{long}", "MPL-2.0", "header", "f.md"),
@@ -52,6 +60,28 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark):
     assert [row[1:] for row in found] == [case[3:] for case in cases]
 
 
+def test_full_texts_are_named_rightly_or_not_at_all(spark):
+    named = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    named |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    named |= {"Artistic": "NOASSERTION", "BSD": "BSD-3-Clause"}
+    paths = [Path("/usr/share/common-licenses", name) for name in named]
+    if not all(path.exists() for path in paths):
+        pytest.skip("This system does not ship the common licences")
+    found = scan_licenses(files(spark, [(path.name, "LICENSE", path.read_text()) for path in paths]))
+    assert dict(rows_of(found, "repo", "license")) == named
+
+
+def test_inheritance_agrees_with_walking_up_each_path(spark):
+    chance = random.Random(3)
+    folders = [(chance.choice("rs"), *chance.choices(["a", "ab", "b"], k=chance.randrange(5))) for _ in range(200)]
+    granted = {folder: f"Own-{number}" for number, folder in enumerate(folders[:25])}
+    rows = [(repo, "/".join([*steps, "x.c"]), "") for repo, *steps in folders]
+    rows += [(f[0], "/".join([*f[1:], "LICENSE"]), f"SPDX-License-Identifier: {name}") for f, name in granted.items()]
+    above = ([granted[folder[:n]] for n in range(1, 6) if folder[:n] in granted] for folder in folders)
+    found = rows_of(scan_licenses(files(spark, rows)), "doc_id", "license")
+    assert found[:200] == [(number, names[-1] if names else None) for number, names in enumerate(above)]
+
+
 def test_cosines_are_those_of_dense_vectors(spark):
     chance = random.Random(2)
 
@@ -64,14 +94,15 @@ def test_cosines_are_those_of_dense_vectors(spark):
     def unit(words):
         spread = Counter(term for _, known in templates for term in terms(known))
         idf = {term: 1 + math.log(6 / (n + 1)) for term, n in spread.items()}
-        vector = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(words).items()}
+        vector = {term: (1 + math.log(n)) * idf.get(term, 1 + math.log(6)) for term, n in terms(words).items()}
         return Counter({term: weight / math.hypot(*vector.values()) for term, weight in vector.items()})
 
     templates = [(name, text()) for name in "bcde"]
     templates.append(("a", templates[0][1]))
     notices = [f"{text()} strange" for _ in range(20)]
     given = table(spark, "license string, text string", [*templates, templates[1], (None, "x"), ("f", None)])
-    found = scan_licenses(files(spark, [("r", "a.txt", notice) for notice in notices]), given, min_cosine=0.01)
+    headers = files(spark, [("r", "a.txt", notice) for notice in notices])
+    found = scan_licenses(headers, given, min_cosine=0.01, min_margin=0)
     for notice, (_, name, cosine) in zip(notices, rows_of(found, "doc_id", "license", "cosine"), strict=True):
         cosines = {spdx: sum(w * unit(known)[t] for t, w in unit(notice).items()) for spdx, known in sorted(templates)}
         assert (name, cosine) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values())))

@@ -12,8 +12,11 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
     "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "BUSL-1.1": ("the Business Source License 1.1",),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License"),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0-1.0": ("CC0 1.0 Universal",),
@@ -25,6 +28,7 @@ _NAMES = {
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "SSPL-1.0": ("the Server Side Public License, version 1",),
     "Unlicense": ("the Unlicense",),
 }
 
@@ -54,6 +58,7 @@ _NOTICES = {
     "GPL-3.0": _GNU_NOTICE.format(name="General", version="3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_NOTICE.format(name="Library General", version="2"),
     "LGPL-2.1": _GNU_NOTICE.format(name="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_NOTICE.format(name="Lesser General", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -70,12 +75,49 @@ _NOTICES = {
     PROPRIETARY: "All rights reserved.",
 }
 
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
+    implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+    particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
+    indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of
+    substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
+    any way out of the use of this software, even if advised of the possibility of such damage."""
+
+# What follows the granting passage in the full texts of the short licences.
+_DISCLAIMERS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "MIT": """The software is provided "as is", without warranty of any kind, express or implied, including but not
+        limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event
+        shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action
+        of contract, tort or otherwise, arising from, out of or in connection with the software or the use or other
+        dealings in the software.""",
+}
+
+# The headings with which the full texts of the longer licences begin.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """`license` and `text` of the standard notices, and of one-line notices and SPDX tags made from the names."""
+    """`license` and `text` of the standard notices, texts and titles, and of one-line notices made from the names."""
     templates = [
         *_NOTICES.items(),
-        *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+        *((spdx, f"{_NOTICES[spdx]} {disclaimer}") for spdx, disclaimer in _DISCLAIMERS.items()),
+        *_TITLES.items(),
         *((spdx, f"Licensed under {name}") for spdx, names in _NAMES.items() for name in names),
     ]
     rows = (F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in templates)

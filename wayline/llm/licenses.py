@@ -5,45 +5,62 @@ stands in a million files is scored once, and a directory is resolved once for a
 built-in Spark SQL.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.license_templates import PROPRIETARY, default_templates
 from wayline.operators.frames import let
+from wayline.operators.skew import lookup
 from wayline.sources.scratch import stage
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:-[^/]*|\.(?:txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = (
+    r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:-[^/.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser|lib))?$"
+)
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*+([\w.+()-]*[\w+)](?: (?:AND|OR|WITH) [\w.+()-]*[\w+)])*+)"
+_GRANT = r"(?i)\b(?:licen[sc]ed|released)\s+under\b"
+_DENIAL = r"(?i)(?:\bnot|n.t|\bno\s+longer|\bnever)\s+(?:licen[sc]ed|released|available|distributed)\s+under\b"
+# A template of up to this many characters is little more than a name.
+_NAME_CHARS = 120
 _LEGAL_WORD = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|released under"
 # A line continues a block if it is indented or a comment, or if the line before it broke off within a sentence.
 _BLOCK_BREAK = r"\n(?<![\p{L},]\r?\n)(?![ \t#;%*]|//|--)"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) (?=\p{Lu})"
 
+# The standing of a match, best first.
+_TAG, _TITLE, _KNOWN_GRANT, _UNKNOWN_GRANT, _RESERVED, _UNREAD = range(6)
+
 
-def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_cosine: float = 0.5) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: DataFrame | None = None, *, min_cosine: float = 0.5, min_margin: float = 0.005
+) -> DataFrame:
     """Per row of `files` (`doc_id`, `repo`, `path`, `text`): the first three, `license`, `origin`, `cosine`, and the
     `license_path` of the file that states it. Templates are rows of `license` and `text`.
 
+    An SPDX tag is taken as written. Any other notice gets the licence of the closest template whose version numbers it
+    has, and of a one-line template also the capitalised words, if that leads every other licence by `min_margin`.
+
     The origin is 'header' for a notice anywhere in the file, 'license_file' for a file named like LICENSE or COPYING,
-    'inherited', or 'none' with nulls for the rest. A licence file that matches no template is NOASSERTION and hands
-    that down, since the terms above it no longer apply. Among several notices, or several licence files of a
-    directory, a grant beats "all rights reserved", then the longer match wins, then the identifier that sorts first.
+    'inherited', or 'none' with nulls for the rest. A file that grants unknown terms or denies a licence is NOASSERTION.
+    So is a licence file that matches no template, and it hands that down, since the terms above it no longer apply.
+    Among several notices, or several licence files of a directory, a tag beats a licence file's title, that a grant and
+    that "all rights reserved"; then the longer match wins, then the identifier that sorts first.
 
     Null and empty texts have no notice, and texts of any length are read whole. A null repository is one like any
     other; a null path inherits nothing. Repeated rows each get a row, further columns are ignored, and no files give
     no rows.
     """
     listed = stage(_with_notices(files))
-    notices = listed.selectExpr("file", "explode(notices) AS text").withColumn("notice", F.xxhash64("text"))
+    notices = listed.selectExpr("file", "inline(notices)").withColumn("notice", F.xxhash64("text", "is_title"))
     templates = default_templates(files.sparkSession) if templates is None else templates
-    matches = stage(_best_templates(notices.select("notice", "text").dropDuplicates(["notice"]), templates, min_cosine))
-    stated = notices.select("file", "notice").join(matches, "notice").groupBy("file").agg(F.min("match").alias("own"))
-
-    unrecognised = f"struct(2 AS standing, 0D AS brevity, '{UNRECOGNISED}' AS license, double(NULL) AS cosine)"
-    known = listed.drop("notices").join(stage(stated), "file", "left")
-    known = stage(known.withColumn("own", F.expr(f"coalesce(own, IF(is_license, {unrecognised}, NULL))")))
-    return known.join(stage(_nearest_licenses(known)), "folder", "left").selectExpr(
+    matches = _matches(stage(notices.drop("file").distinct()), templates, min_cosine, min_margin)
+    stated = lookup(notices.select("file", "notice").distinct(), matches, ["notice"]).groupBy("file")
+    known = lookup(listed.drop("notices"), stated.agg(F.min("match").alias("own")), ["file"], "left")
+    known = stage(known.withColumn("own", F.expr(f"coalesce(own, IF(is_license, {_unrecognised(_UNREAD)}, NULL))")))
+    return lookup(known, _nearest_licenses(known), ["folder"], "left").selectExpr(
         "doc_id",
         "repo",
         "path",
@@ -56,46 +73,86 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_c
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Each file's `folder` and possible `notices`: blocks and sentences with a legal word, and whole licence files."""
+    """Each file's `folder` and possible `notices`: blocks and sentences with a legal word, and of a licence file
+    also the whole text and the title, which is its first line or first two."""
     rows = files.selectExpr("doc_id", "repo", "path", "coalesce(text, '') AS text")
     legal = f"part -> part RLIKE r'{_LEGAL_WORD}'"
+    titles = ", ".join(rf"regexp_extract(text, r'\A(?:\s*+[^\n]*+){{{n_lines}}}', 0)" for n_lines in (1, 2))
     rows = let(
         rows,
-        is_license=f"coalesce(path RLIKE r'{_LICENSE_FILE}', false)",
+        is_license=f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AND NOT startswith(text, '#!')",
         blocks=f"filter(split(text, r'{_BLOCK_BREAK}'), {legal})",
         sentences=f"filter(flatten(transform(blocks, block -> split(block, r'{_SENTENCE_BREAK}'))), {legal})",
-        notices="array_distinct(concat(blocks, sentences, IF(is_license, array(text), array())))",
+        bodies="array_distinct(concat(blocks, sentences, IF(is_license, array(text), array())))",
+        notices=f"""concat(
+            transform(bodies, text -> struct(text, false AS is_title)),
+            transform(IF(is_license, array({titles}), array()), text -> struct(text, true AS is_title)))""",
     )
     steps = "filter(split(regexp_extract(path, '(?s)^(.*)/'), '/'), step -> step NOT IN ('', '.'))"
     folder = f"struct(repo, {steps} AS steps) AS folder"
     return rows.selectExpr("doc_id", "repo", "path", "is_license", folder, "notices", "xxhash64(notices) AS file")
 
 
-def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """For each `notice` that resembles a template, the `match` with the closest one. The best match sorts first."""
+def _unrecognised(standing: int) -> str:
+    return f"struct({standing} AS standing, 0D AS brevity, '{UNRECOGNISED}' AS license, double(NULL) AS cosine)"
+
+
+def _matches(notices: DataFrame, templates: DataFrame, min_cosine: float, min_margin: float) -> DataFrame:
+    """The `match` of each `notice` that states something. The best match sorts first."""
+    close = _cosines(notices, templates).where(F.col("cosine") >= min_cosine - min_margin)
+    by_license = close.groupBy("notice", "license").agg(F.expr("min(struct(-cosine, license, brevity, cosine)) AS fit"))
+    ranked = by_license.groupBy("notice").agg(F.expr("sort_array(collect_list(fit)) AS fits"))
+    judged = notices.join(ranked.hint("merge"), "notice", "left").selectExpr(
+        "*", f"regexp_extract(text, r'{_SPDX_TAG}') AS tag", "get(fits, 0) AS best", "get(fits, 1) AS second"
+    )
+    standing = f"IF(best.license = '{PROPRIETARY}', {_RESERVED}, IF(is_title, {_TITLE}, {_KNOWN_GRANT}))"
+    match = f"""CASE
+        WHEN tag != '' THEN struct({_TAG} AS standing, 0D AS brevity, tag AS license, 1D AS cosine)
+        WHEN text RLIKE r'{_DENIAL}' THEN {_unrecognised(_UNKNOWN_GRANT)}
+        WHEN best.cosine >= greatest({min_cosine}D, second.cosine + {min_margin}D)
+            THEN struct({standing} AS standing, best.brevity, best.license, best.cosine)
+        WHEN text RLIKE r'{_GRANT}' THEN {_unrecognised(_UNKNOWN_GRANT)} END"""
+    return judged.selectExpr("notice", f"{match} AS match").where("match IS NOT NULL")
+
+
+def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
+    """The `cosine` of each `notice` with each template of a `license` that has all the terms which that one requires.
+    `brevity` falls with the length of what they share."""
     templates = templates.select("license", "text").dropna().distinct()
-    counts = _term_counts(templates.selectExpr("struct(license, xxhash64(text)) AS template", "text"), "template")
-    rarity = f"1 + ln({templates.count() + 1} / (count(*) OVER (PARTITION BY term) + 1)) AS idf"
-    length = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_length"
-    postings = stage(counts.selectExpr("*", rarity).selectExpr("term", "template", "idf", "tf * idf AS theirs", length))
-
-    # A term that no template has weighs like one that all of them have: it dilutes a notice, but only a little.
-    terms = _term_counts(notices, "notice").join(postings.select("term", "idf").distinct(), "term", "left")
-    weighted = terms.selectExpr("notice", "term", "idf", "tf * coalesce(idf, 1) AS ours")
+    keyed = templates.selectExpr("struct(license, xxhash64(text)) AS template", "text")
+    telling = rf"if(length(text) <= {_NAME_CHARS}, r'\b\p{{Lu}}\w*|[\d.]+', r'[\d.]+')"
+    names = keyed.withColumn("text", F.expr(f"explode(regexp_extract_all(text, {telling}, 0))"))
+    required = _term_counts(names, "template").selectExpr("template", "term", "true AS required")
+    rarest = 1 + math.log(templates.count() + 1)
+    postings = stage(
+        _term_counts(keyed, "template")
+        .join(required, ["template", "term"], "left")
+        .selectExpr("*", f"{rarest}D - ln(count(*) OVER (PARTITION BY term) + 1) AS idf")
+        .selectExpr(
+            "* EXCEPT (tf)",
+            "tf * idf AS theirs",
+            "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS template_length",
+            "count(required) OVER (PARTITION BY template) AS n_required",
+        )
+    )
+    # A term that no template has is the rarest of all. It may well be the name of another licence.
+    terms = lookup(_term_counts(notices, "notice"), postings.select("term", "idf").distinct(), ["term"], "left")
+    weighted = terms.selectExpr("notice", "term", "idf", f"tf * coalesce(idf, {rarest}D) AS ours")
     unit = weighted.selectExpr("*", "ours / sqrt(sum(ours * ours) OVER (PARTITION BY notice)) AS share")
-    shared = unit.where("idf IS NOT NULL").join(postings.drop("idf"), "term")
+    shared = lookup(unit.where("idf IS NOT NULL"), postings.drop("idf"), ["term"])
     cosines = shared.groupBy("notice", "template").agg(
         F.expr("round(sum(share * theirs / template_length), 9) AS cosine"),
         F.expr("-round(sum(share * theirs), 6) AS brevity"),
+        F.expr("count(required) = max(n_required) AS complete"),
     )
-    match = f"struct(int(template.license = '{PROPRIETARY}') AS standing, brevity, template.license, cosine)"
-    close = cosines.where(F.col("cosine") >= min_cosine).groupBy("notice")
-    return close.agg(F.expr(f"min(struct(-cosine, {match} AS match)).match AS match"))
+    return cosines.where("complete").select("notice", "template.license", "cosine", "brevity")
 
 
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
-    """The hash (`term`) and damped frequency (`tf`) of the words and word pairs of each text. "2.0" is one word."""
+    """The hash (`term`) and damped frequency (`tf`) of the words and word pairs of each text. "2.1" is one word, and
+    "2.0" the same as "2"."""
     spelled = "regexp_replace(lower(text), 'licen[sc]e[ds]?|released(?= under)', 'license')"
+    spelled = rf"regexp_replace({spelled}, r'(?<=\d)\.0(?!\d)', '')"
     rows = let(texts, words=rf"regexp_extract_all({spelled}, r'\d+(?:\.\d+)?|\p{{L}}+', 0)")
     words = rows.selectExpr(key, "inline(transform(words, (word, at) -> struct(word, get(words, at + 1) AS next)))")
     terms = "IF(next IS NULL, array(xxhash64(word)), array(xxhash64(word), xxhash64(word, next)))"
@@ -105,8 +162,8 @@ def _term_counts(texts: DataFrame, key: str) -> DataFrame:
 def _nearest_licenses(known: DataFrame) -> DataFrame:
     """For each `folder` at or below a licence file, the nearest one (`above`): its `own` match and its `path`."""
     granting = known.where("is_license").groupBy(F.col("folder").alias("ancestor"))
-    granted = stage(granting.agg(F.expr("min(struct(own, path)) AS above")))
+    granted = granting.agg(F.expr("min(struct(own, path)) AS above"))
     folders = known.where("path IS NOT NULL").select("folder").distinct()
     levels = folders.selectExpr("folder", "explode(sequence(0, size(folder.steps))) AS depth")
     ancestors = levels.selectExpr("*", "struct(folder.repo, slice(folder.steps, 1, depth) AS steps) AS ancestor")
-    return ancestors.join(granted, "ancestor").groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
+    return lookup(ancestors, granted, ["ancestor"]).groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
