@@ -20,7 +20,7 @@ ROWS = {
     [
         ("known_share", "containment", [0, 1]),
         ("file_licenses", "license", ["ISC"]),
-        ("mail_transcripts", "message_ids", [[8, 9]]),
+        ("mail_transcripts", "replies_to", [1, None]),
     ],
 )
 def test_a_job_reads_its_tables_from_the_folder(spark, tmp_path, job, column, expected):

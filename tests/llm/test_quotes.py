@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.samples import cluttered, prose, table
 from tests.samples import rows_of
-from wayline.llm.quotes import quote_levels, thread_messages, transcripts
+from wayline.llm.quotes import chat_turns, quote_levels, thread_messages, transcripts
 
 QUESTION = "Which tram runs to the castle at night? I could not find it in the timetable."
 ANSWER = "Take the ninety-seven and walk up the hill."
@@ -76,7 +76,24 @@ def test_random_trees_come_back_although_every_message_greets_alike(spark):
         rows.append((f"m{number}", number, "user", f"{quoted(textwrap.fill(above, 30))}\n{body}"))
         expected.append((number, parent, thread, depth + 1, body))
     chance.shuffle(rows)
-    assert rows_of(thread_messages(mails(spark, rows)), "number", "parent", "thread", "depth", "body") == expected
+    threaded = thread_messages(mails(spark, rows))
+    assert rows_of(threaded, "number", "parent", "thread", "depth", "body") == expected
+    turns = rows_of(chat_turns(threaded), "int(substr(message_id, 2))", "replies_to", "thread", "depth", "content")
+    assert turns == expected
+
+
+def test_trimmed_quotes_under_a_list_footer_link_as_by_comparing_all_pairs(spark):
+    chance, bodies, cuts, rows = random.Random(4), [], [], []
+    footer = prose(chance, 3, 15)
+    for number in range(1, 121):
+        said = chance.choice(bodies).split() if bodies else []
+        start = chance.randrange(8)
+        cuts.append(" ".join(said[start : start + chance.randint(4, 22)]))
+        bodies.append(prose(chance, 1, 30))
+        quote = quoted(f"[...] {cuts[-1]}\n\n{footer}") if said else ""
+        rows.append((f"m{number}", number, "user", f"{quote}\n{bodies[-1]}\n\n{footer}"))
+    parents = [max((n for n, body in enumerate(bodies, 1) if cut and cut in body), default=None) for cut in cuts]
+    assert rows_of(thread_messages(mails(spark, rows)), "number", "parent") == list(enumerate(parents, 1))
 
 
 def test_mails_that_carry_their_whole_history_link_across_lost_ones(spark):
@@ -90,4 +107,4 @@ def test_mails_that_carry_their_whole_history_link_across_lost_ones(spark):
 
 
 def test_no_messages_give_no_rows(spark):
-    assert rows_of(transcripts(thread_messages(mails(spark, [])))) == []
+    assert rows_of(transcripts(thread_messages(mails(spark, [])), max_turns=2)) == []

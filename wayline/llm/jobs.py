@@ -11,7 +11,7 @@ from wayline.llm.lines import dedup_lines
 from wayline.llm.manifest import Manifest, siblings
 from wayline.llm.mixing import Mix, cyclic_weights, mix_sources
 from wayline.llm.passages import dedup_passages
-from wayline.llm.quotes import thread_messages, transcripts
+from wayline.llm.quotes import chat_turns, thread_messages, transcripts
 from wayline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from wayline.llm.simhash import near_duplicates
 from wayline.llm.spelling import MIN_LENGTH, spelling_variants, word_occurrences
@@ -108,9 +108,11 @@ def passage_dedup(spark: SparkSession, folder: str, *, min_sentences: int = 2, m
     return dedup_passages(docs, min_sentences=min_sentences, min_words=min_words)
 
 
-def mail_transcripts(spark: SparkSession, folder: str, *, max_turns: int = 64) -> DataFrame:
-    """The conversations in `messages`, linked by their quotes and written out without them."""
-    return transcripts(thread_messages(corpus.read(spark, folder, "messages")), max_turns=max_turns)
+def mail_transcripts(spark: SparkSession, folder: str, *, max_turns: int | None = None) -> DataFrame:
+    """The conversations in `messages`, linked by their quotes and written out without them: turn by turn, or packed
+    into rows of up to `max_turns`."""
+    threaded = thread_messages(corpus.read(spark, folder, "messages"))
+    return transcripts(threaded, max_turns=max_turns) if max_turns else chat_turns(threaded)
 
 
 def url_verdicts(

@@ -1,7 +1,8 @@
 """Chat transcripts from mail and forum messages that have no reply headers, linked by what they quote.
 
 Messages are rows of `message_id`, `sent` (any type that sorts), `role` and `text`. Quotes are compared sentence by
-sentence, without case, punctuation and line breaks, so they may be trimmed and wrapped anew.
+sentence, without case, punctuation and line breaks, so they may be wrapped anew. A sentence that nobody said whole
+may have been trimmed, and is looked up by a shingle of words from its middle.
 """
 
 import re
@@ -19,6 +20,7 @@ from wayline.llm.batches import on_slices, records
 from wayline.llm.words import SpanHasher, Words
 from wayline.operators.frames import EARLIER_ROWS
 from wayline.operators.ordering import numbered
+from wayline.operators.skew import lookup
 from wayline.session import shuffle_width
 from wayline.sources.scratch import stage, stage_outcome
 
@@ -28,22 +30,26 @@ _FORWARD = re.compile(r"\s*-{2,} ?(?:Original|Forwarded) [Mm]essage ?-{2,}\s*")
 _HEADER = re.compile(r"(?:From|Sent|Date|To|Cc|Subject): ")
 _FENCE = "```"
 
-_PASSAGES = records(level=pa.int32(), passage=pa.int64(), n_words=pa.int32())
+_SHINGLE_WORDS = (4, 8, 16)
+
+_PASSAGES = records(level=pa.int32(), passage=pa.int64(), n_words=pa.int32(), shingle=pa.int64())
 _PARSED = pa.struct({"body": pa.string(), "outer": _PASSAGES, "nested": _PASSAGES})
-_TURN = "concat('<|im_start|>', turn.role, '\\n', turn.content, '<|im_end|>\\n')"
+_TURN = "concat('<|im_start|>', role, '\\n', content, '<|im_end|>\\n')"
 
 
 def thread_messages(messages: DataFrame, *, min_share: float = 0.3) -> DataFrame:
     """Each message with its place in a reply tree, and its `body`: the text without quotes and their attributions.
 
-    A quoted sentence points to the latest earlier message that said it unquoted. The `parent` is the message that most
-    words of the outermost quote point to, at least `min_share` of them, and on a tie the later one. If there is none,
-    the next deeper `quote_level` is tried, which bridges a missing message.
+    A quoted sentence points to the latest earlier message that said it unquoted. The `parent` is the message that the
+    rarest sentences of the outermost quote point to, so a list's footer cannot outvote a question; on a tie, the one
+    with more words, then the later. At least `min_share` of the quote must point somewhere, where each word is divided
+    among all who said its sentence. Otherwise the next deeper `quote_level` is tried, which bridges a missing message.
 
     `number` counts the messages in the order sent: null first, and ties by id. `parent`, `thread` (the root) and
     `branch` are such numbers. A first reply continues its parent's branch and every other starts its own. `depth` is
     0 at the root. Identical rows are one message; rows that only share an id are several. A null text is empty, a
-    message that quotes nothing known starts a thread, further columns are ignored, and no messages give no rows.
+    message that quotes nothing known starts a thread, texts of any length are read whole, further columns are ignored,
+    and no messages give no rows.
     """
     rows = messages.select("message_id", "sent", "role", corpus.readable("text"))
     message = F.expr("struct(sent, message_id, xxhash64(role, text)) AS message")
@@ -54,24 +60,31 @@ def thread_messages(messages: DataFrame, *, min_share: float = 0.3) -> DataFrame
     return copies.where("copy = 1").join(placed, "message").select("message.message_id", *columns)
 
 
-def transcripts(threaded: DataFrame, *, max_turns: int = 64) -> DataFrame:
-    """The branches of `thread_messages` as conversations: `message_ids`, `turns` of `role` and `content` in reply
-    order, and `chat`, the turns in ChatML. `replies_to` is the number of the message that the first turn answers.
+def chat_turns(threaded: DataFrame) -> DataFrame:
+    """The branches of `thread_messages` as whole conversations, in one row per turn: `thread`, `branch`, the `depth` by
+    which turns are ordered, the number of the message that it `replies_to`, `message_id`, `role`, `content`, and `chat`,
+    the turn in ChatML.
 
-    Every message stands in exactly one conversation. A long branch goes on in a further `part` at every multiple of
-    `max_turns`. A null role is 'user', and turn markers within a text are defused with a blank.
+    Every message stands in exactly one conversation, with its whole text. A null role is 'user', turn markers within a
+    text are defused with a blank, further columns are ignored, and no messages give no rows.
     """
     defused = "replace({}, '<|im_', '<| im_')".format
-    turn = f"struct({defused("coalesce(role, 'user')")} AS role, {defused('body')} AS content) AS turn"
-    grouped = threaded.groupBy("thread", "branch", F.expr(f"depth DIV {max_turns} AS part")).agg(
-        F.expr(f"sort_array(collect_list(struct(depth, parent, message_id, {turn}))) AS replies")
-    )
-    return grouped.selectExpr(
+    said = defused("coalesce(role, 'user')") + " AS role", defused("body") + " AS content"
+    turns = threaded.selectExpr("thread", "branch", "depth", "parent AS replies_to", "message_id", *said)
+    return turns.withColumn("chat", F.expr(_TURN))
+
+
+def transcripts(threaded: DataFrame, *, max_turns: int) -> DataFrame:
+    """`chat_turns` packed into rows of `message_ids`, `turns` and `chat`, for trainers that want one example per row.
+    A conversation goes on in a further `part` at every multiple of `max_turns`."""
+    grouped = chat_turns(threaded).groupBy("thread", "branch", F.expr(f"depth DIV {max_turns} AS part"))
+    in_order = F.expr("sort_array(collect_list(struct(depth, replies_to, message_id, role, content, chat))) AS replies")
+    return grouped.agg(in_order).selectExpr(
         "* EXCEPT (replies)",
-        "replies[0].parent AS replies_to",
+        "replies[0].replies_to AS replies_to",
         "replies.message_id AS message_ids",
-        "replies.turn AS turns",
-        f"array_join(transform(replies.turn, turn -> {_TURN}), '') AS chat",
+        "arrays_zip(replies.role, replies.content) AS turns",
+        "array_join(replies.chat, '') AS chat",
     )
 
 
@@ -117,7 +130,8 @@ def _body(message: list[tuple[int, str]]) -> str:
 
 def _passages(messages: list[list[tuple[int, str]]]) -> Iterator[pa.Array]:
     """The sentences of each message with their quote level: first its own and those of its outermost quote, then those
-    nested deeper. Within a level, only a blank line breaks a sentence."""
+    nested deeper. Within a level, only a blank line breaks a sentence. A quoted sentence has the longest
+    shingle that leaves out its first and last word, which may be cut; else the shortest, or 0 if none fits."""
     blocks = [
         (message, level, " ".join(content.strip() or "\n" for _, content in lines))
         for message, levelled in enumerate(messages)
@@ -126,12 +140,24 @@ def _passages(messages: list[list[tuple[int, str]]]) -> Iterator[pa.Array]:
     message, level = (np.array([block[column] for block in blocks], np.int32) for column in (0, 1))
     words = Words([block[2] for block in blocks])
     bounds, block, _, _ = words.sentences()
-    message, level, hashes = message[block], level[block], SpanHasher(words.hashes)(bounds[:-1], bounds[1:])
+    message, level, hasher, n_words = message[block], level[block], SpanHasher(words.hashes), np.diff(bounds)
+    width = np.minimum(np.take(_SHINGLE_WORDS, np.searchsorted(_SHINGLE_WORDS[1:], n_words - 1)), n_words)
+    middle = bounds[:-1] + (n_words - width) // 2
+    shingle = hasher(middle, middle + width) * (level > 0) * (n_words >= _SHINGLE_WORDS[0])
+    columns = {"level": level, "passage": hasher(bounds[:-1], bounds[1:]), "n_words": n_words, "shingle": shingle}
     outermost = np.full(len(messages), level.max(initial=0))
     np.minimum.at(outermost, message[level > 0], level[level > 0])
     for chosen in (level <= outermost[message], level > outermost[message]):
         by_text = np.searchsorted(message[chosen], np.arange(len(messages) + 1))
-        yield pack_structs(by_text, level=level[chosen], passage=hashes[chosen], n_words=np.diff(bounds)[chosen])
+        yield pack_structs(by_text, **{name: column[chosen] for name, column in columns.items()})
+
+
+def _shingles(bodies: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of all lengths in each text."""
+    words = Words(bodies)
+    grams = map(words.grams, _SHINGLE_WORDS)
+    by_width = (np.split(hashes, first.searchsorted(words.bounds[1:-1])) for first, hashes in grams)
+    return [np.unique(np.concatenate(own)) for own in zip(*by_width)]
 
 
 def _places(parsed: DataFrame, min_share: float) -> DataFrame:
@@ -143,19 +169,39 @@ def _places(parsed: DataFrame, min_share: float) -> DataFrame:
     numbers = stage(numbered(parsed.select("message").distinct(), ["message"]).withColumnRenamed("row_no", "number"))
     n_messages = numbers.count()
     outer = stage(parsed.join(numbers, "message").selectExpr("number", "inline(outer)"))
-    parents = stage_outcome(lambda: _parents(outer, n_messages, min_share))
+    bodies = parsed.join(numbers, "message").select("number", "body")
+    parents = stage_outcome(lambda: _parents(outer, bodies, n_messages, min_share))
 
     nesting = numbers.join(parsed.where("size(nested.level) > 0").select("message"), "message", "left_semi")
     orphans = stage(nesting.join(parents, "number", "left_anti"))
     if not orphans.isEmpty():
         nested = stage(parsed.join(orphans, "message").selectExpr("number", "inline(nested)"))
         spoken = outer.where("level = 0").join(nested.select("passage").distinct(), "passage", "left_semi")
-        parents = parents.union(stage(_parents(nested.unionByName(stage(spoken)), n_messages, min_share)))
+        parents = parents.union(stage(_parents(nested.unionByName(stage(spoken)), bodies, n_messages, min_share)))
     return numbers.join(parents, "number", "left").join(_trees(numbers, parents), "number")
 
 
-def _parents(passages: DataFrame, n_messages: int, min_share: float) -> DataFrame:
-    """The `parent` and `quote_level` of each `number` that has one.
+def _parents(passages: DataFrame, bodies: DataFrame, n_messages: int, min_share: float) -> DataFrame:
+    """The `parent` and `quote_level` of each `number` that has one."""
+    pointers, trimmed = stage_outcome(lambda: _pointers(passages, n_messages)), F.expr("parent IS NULL AND shingle != 0")
+    if not pointers.where(trimmed).isEmpty():
+        sought = pointers.where(trimmed).selectExpr("number", "level", "shingle AS passage", "n_words", "0L AS shingle")
+        said = bodies.select("number", F.explode(on_slices(_shingles, pa.list_(pa.int64()))("body")).alias("passage"))
+        spoken = lookup(said, sought.select("passage").distinct(), ["passage"], "semi").withColumn("level", F.lit(0))
+        shingles = stage(sought.unionByName(spoken, allowMissingColumns=True))
+        pointers = pointers.where(~trimmed).union(_pointers(shingles, n_messages))
+
+    votes = pointers.groupBy("number", "level", "parent", "n_speakers").agg(F.sum("n_words").alias("n_words"))
+    levels = votes.groupBy("number", "level").agg(
+        F.expr("max(IF(parent IS NULL, NULL, struct(-n_speakers, n_words, parent))).parent AS parent"),
+        F.expr("sum(IF(parent IS NULL, 0, n_words / n_speakers)) / sum(n_words / n_speakers) AS share"),
+    )
+    likely = levels.where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
+    return likely.groupBy("number").agg(F.min_by("parent", "level").alias("parent"), F.min("level").alias("quote_level"))
+
+
+def _pointers(passages: DataFrame, n_messages: int) -> DataFrame:
+    """Each quoted passage with its latest earlier speaker as `parent`, or null, and the number of all its speakers.
 
     A greeting may stand in most messages, so a passage's history is cut into eras. Most quotes find their speaker
     within their own era. For the others, a single row per era carries its last speaker forward.
@@ -163,22 +209,21 @@ def _parents(passages: DataFrame, n_messages: int, min_share: float) -> DataFram
     era_size = n_messages // (4 * shuffle_width(passages.sparkSession)) + 1
     dated = passages.selectExpr("*", f"number DIV {era_size} AS era", "IF(level = 0, number, NULL) AS speaker")
     before = "PARTITION BY passage, era ORDER BY number RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    quotes = dated.selectExpr("*", f"max(speaker) OVER ({before}) AS parent").where("level > 0")
-    vote = ["number", "level", "n_words", "parent"]
-    quotes = stage(quotes.selectExpr(*vote, "IF(parent IS NULL, passage, NULL) AS passage", "era"))
-
-    unplaced = stage(quotes.where("parent IS NULL").withColumnRenamed("parent", "speaker"))
-    sought = dated.where("level = 0").join(unplaced.select("passage").distinct(), "passage", "left_semi")
-    eras = sought.unionByName(unplaced).groupBy("passage", "era").agg(F.max("speaker").alias("last"))
-    carried = eras.selectExpr("*", f"max(last) OVER (PARTITION BY passage ORDER BY era {EARLIER_ROWS}) AS parent")
-    pointing = quotes.where("parent IS NOT NULL").select(vote)
-    pointing = pointing.union(unplaced.join(carried, ["passage", "era"]).select(vote))
-
-    votes = pointing.groupBy("number", "level", "parent").agg(F.sum("n_words").alias("n_words"))
-    shares = votes.selectExpr("*", "n_words / sum(n_words) OVER (PARTITION BY number, level) AS share")
-    likely = shares.where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
-    best = likely.groupBy("number").agg(F.expr("max(struct(-level, n_words, parent, level)) AS best"))
-    return best.selectExpr("number", "best.parent", "best.level AS quote_level")
+    quotes = stage(dated.selectExpr("* EXCEPT (speaker)", f"max(speaker) OVER ({before}) AS parent").where("level > 0"))
+
+    spoken, unplaced = dated.where("level = 0"), stage(quotes.where("parent IS NULL").drop("parent"))
+    sought = lookup(spoken, unplaced.select("passage").distinct(), ["passage"], "semi")
+    eras = sought.unionByName(unplaced, allowMissingColumns=True).groupBy("passage", "era")
+    earlier = f"max(last) OVER (PARTITION BY passage ORDER BY era {EARLIER_ROWS}) AS parent"
+    carried = eras.agg(F.max("speaker").alias("last")).selectExpr("passage", "era", earlier)
+    pointing = quotes.where("parent IS NOT NULL").unionByName(stage(unplaced.join(carried, ["passage", "era"])))
+
+    common = spoken.groupBy("passage").agg(F.expr("count(DISTINCT number) AS n_speakers")).where("n_speakers > 1")
+    return lookup(pointing, common, ["passage"], "left").selectExpr(
+        "* EXCEPT (passage, era, n_speakers, shingle)",
+        "coalesce(n_speakers, 1) AS n_speakers",
+        "IF(parent IS NULL, shingle, 0) AS shingle",
+    )
 
 
 def _trees(numbers: DataFrame, parents: DataFrame) -> DataFrame:
