@@ -7,7 +7,13 @@ from wayline.cli import jobs
 from wayline.statements import has_statement
 
 # These take a folder of raw files rather than tables, and have tests of their own.
-FILE_JOBS = ("timetable_import", "capture_files_import", "feature_collection_import", "feed_message_capture")
+FILE_JOBS = (
+    "timetable_import",
+    "capture_files_import",
+    "feature_collection_import",
+    "vehicle_feed_flatten",
+    "feed_message_capture",
+)
 TABLE_JOBS = [name for name in jobs() if name not in FILE_JOBS]
 
 # Jobs that count, and so have rows even when there is nothing to count.

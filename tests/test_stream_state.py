@@ -1,6 +1,7 @@
 """Streams forget, yet lose nothing, and leave tables that plain Parquet readers can use."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql.streaming import StreamingQuery
@@ -36,35 +37,44 @@ def land_in_turn(folder, source, batches):
         os.utime(part, (int(part.stem.removeprefix("part-")) + 1,) * 2)
 
 
-def test_state_stays_flat_over_two_hundred_batches(session, tmp_path, monkeypatch):
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
-    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "300")
-    polls = ([(f"v{n}", f"t{n}", "1", after(300 * n), *place(n))] for n in range(200))
-    land_in_turn(tmp_path, "vehicle_positions", polls)
-    stream, sizes, stop = Tables(session, str(tmp_path)).stream("vehicle_positions"), {}, StreamingQuery.stop
-    plans = {
-        "positions": lambda: activity.first_reports(stream, 300, 3600),
-        "windows": lambda: activity.route_windows(stream, 300, 3600),
-        "slots": lambda: activity.report_slots(stream, 300, 3600),
-        "tracks": lambda: jumps.judged_points(stream, 1),
+def state_sizes(session, folder, monkeypatch, n_batches, *plans):
+    """The rows in the state store after each batch, per plan, when every batch brings a new vehicle."""
+    settings = runner._STATE_SETTINGS | {
+        runner._IDLE_BATCHES: "false",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+        "spark.sql.streaming.numRecentProgressUpdates": str(2 * n_batches),
     }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    polls = ([(f"v{n}", f"t{n}", "1", after(300 * n), *place(n))] for n in range(n_batches))
+    land_in_turn(folder, "vehicle_positions", polls)
+    stream, sizes, stop = Tables(session, str(folder)).stream("vehicle_positions"), [], StreamingQuery.stop
 
     def note_and_stop(query):
-        sizes[query.name] = [sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress]
+        sizes.append([sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress])
         stop(query)
 
-    def run(name):
-        writer = plans[name]().writeStream.queryName(name).outputMode("update").format("noop")
-        runner.run(writer, Store(session, str(tmp_path)), name, None, None)
+    def run(number):
+        writer = plans[number](stream).writeStream.outputMode("update").format("noop")
+        runner.run(writer, Store(session, str(folder)), f"plan{number}", None, None)
 
-    for key, value in (runner._STATE_SETTINGS | {runner._IDLE_BATCHES: "false"}).items():
-        session.conf.set(key, session.conf.get(key, None) or value)
     monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
-    together(session, *(lambda name=name: run(name) for name in plans))
-    assert [len(history) for history in sizes.values()] == [200] * 4
+    together(session, *(partial(run, number) for number in range(len(plans))))
+    assert list(map(len, sizes)) == [n_batches] * len(plans)
+    return sizes
+
+
+def test_state_stays_flat_over_two_hundred_batches(session, tmp_path, monkeypatch):
+    summaries = activity.first_reports, activity.route_windows, activity.report_slots
+    plans = (lambda stream, summarise=summarise: summarise(stream, 300, 3600) for summarise in summaries)
+    for sizes in state_sizes(session, tmp_path, monkeypatch, 200, *plans):
+        assert len(set(sizes[20:])) == 1 and sizes[-1] > 0
+
+
+def test_silent_tracks_leave_the_state(session, tmp_path, monkeypatch):
+    (sizes,) = state_sizes(session, tmp_path, monkeypatch, 30, partial(jumps.judged_points, memory_s=1))
     # Tracks expire by the clock, so their number varies with the speed of the batches.
-    assert 0 < max(sizes.pop("tracks")) < 40
-    assert all(len(set(history[20:])) == 1 and history[-1] > 0 for history in sizes.values())
+    assert 0 < max(sizes) < 12
 
 
 @pytest.mark.parametrize(

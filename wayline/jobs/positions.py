@@ -15,7 +15,7 @@ from wayline.plans.positions import TRACK
 from wayline.plans.province import GRID_M
 from wayline.plans.schedule import Schedule
 from wayline.session import together
-from wayline.sources import capture_files, geojson
+from wayline.sources import capture_files, feed_messages, geojson
 from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
@@ -47,6 +47,15 @@ def capture_files_import(spark: SparkSession, capture_dir: str, *, output: str |
     return loaded.unionByName(polls.flat_entities(nested).selectExpr("'feed' AS layout", "*"), allowMissingColumns=True)
 
 
+def vehicle_feed_flatten(spark: SparkSession, message_dir: str) -> DataFrame:
+    """Flatten an archive of raw feed messages into one row per entity, in one pass that stores nothing.
+
+    The folder has Parquet files of `fetch_time` and the JSON `message`. A message that cannot be read gives no rows.
+    """
+    messages = spark.read.schema(feed_messages.RAW_SCHEMA).parquet(message_dir)
+    return polls.flat_entities(feed_messages.entities(feed_messages.parsed(messages)))
+
+
 def feed_convert(
     spark: SparkSession, data_dir: str, *, capture: str | None = None, output: str | None = None
 ) -> DataFrame:
