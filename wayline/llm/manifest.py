@@ -132,7 +132,8 @@ class Manifest:
             last_turns = requests.selectExpr(
                 "*", "left(address, length(address) - 1) AS prefix", "right(address, 1) AS digit"
             )
-            start = requests.sparkSession.sql("SELECT '' AS prefix").withColumns(at_root)
+            # Staged, or the planner would fold the constant root into its joins and lose their keys.
+            start = stage(requests.sparkSession.sql("SELECT '' AS prefix").withColumns(at_root))
             parents = self._reach(start, last_turns.select("prefix").distinct())
             arrived = self._turn(salted_join(last_turns, parents, ["prefix"], "left"))
         else:
