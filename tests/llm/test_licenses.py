@@ -14,6 +14,7 @@ from tests.samples import rows_of
 from wayline.llm.licenses import scan_licenses
 
 MIT = "Released under the MIT License."
+CC0_TITLE = "Creative Commons Legal Code\n\nCC0 1.0 Universal"
 GPL = """/* Copyright 2001 Ann Author
  * All rights reserved.
  *
@@ -48,7 +49,7 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark):
         ("r", "j.py", "# Licensed under the Elastic License 2.0.", "NOASSERTION", "header", "j.py"),
         ("r", "k.py", "# This file is not licensed under the MIT License.", "NOASSERTION", "header", "k.py"),
         ("r", "l.py", "# Licensed under the Apache License, Version 1.1.", "NOASSERTION", "header", "l.py"),
-        ("t", "COPYING", f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{MIT}", "CC0-1.0", "license_file", "COPYING"),
+        ("t", "COPYING", f"{CC0_TITLE}\n\n{MIT}", "CC0-1.0", "license_file", "COPYING"),
         ("r", None, "notes", None, "none", None),
         ("s", "src/a.py", "print(1)", None, "none", None),
         ("s", "f.md", f"{long}\n// SPDX-License-Identifier: MPL-2.0\n{long}", "MPL-2.0", "header", "f.md"),

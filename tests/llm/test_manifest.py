@@ -92,8 +92,8 @@ def test_a_saved_manifest_answers_requests_for_some_leaves(spark, manifest, odd_
 
 
 def test_an_audit_finds_changed_and_foreign_rows(spark, manifest, odd_rows):
-    changed = [(*odd_rows[10][:4], "forged"), (odd_rows[11][0], "web", "xx", *odd_rows[11][3:]), (900, "a", "es", 1, "z")]
-    copy = odd_rows[12:] + odd_rows[-2:] + changed + [(777, "web", "en", 3, "new")]
+    changed = [(*odd_rows[10][:4], "forged"), (odd_rows[11][0], "web", "xx", *odd_rows[11][3:])]
+    copy = odd_rows[12:] + odd_rows[-2:] + changed + [(900, "a", "es", 1, "z"), (777, "web", "en", 3, "new")]
     audited = manifest.audit(documents(spark, copy)).collect()
     failed = {row.doc_id: row for row in audited if not row.verified}
     assert len(audited) == len(copy) and sum(not row.verified for row in audited) == 4

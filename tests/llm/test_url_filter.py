@@ -56,7 +56,8 @@ def test_only_real_endorsing_links_to_other_hosts_count(spark):
         <a href="https://own.test/">4</a> <!-- <a href="http://comment.test/"> --> <abbr href="http://abbr.test/">
         <script>'<a href="http://script.test/">'</script> <a href="http://paid.test/" rel="external nofollow">5</a>
         <a data-href="http://data.test/" href="mailto:a@mail.test">6</a> <a href="http://one.test/again">7</a>"""
-    rows = [(1, "http://own.test/", html + "<a x" * 100_000), (2, None, linking("lost.test")), (3, "http://b.test", None)]
+    rows = [(1, "http://own.test/", html + "<a x" * 100_000), (2, None, linking("lost.test"))]
+    rows.append((3, "http://b.test", None))
     assert rows_of(hyperlinks(pages(spark, rows))) == [("own.test", "one.test"), ("own.test", "two.test")]
 
 

@@ -47,7 +47,7 @@ class Search:
     """What counts as a copy.
 
     A seed's surprisal must add up to `min_bits`; the rarer half of an item's seeds always count. Wording that more than
-    `max_shared` items have, such as an instruction, is a template: it seeds nothing, and neither earns nor costs points.
+    `max_shared` items have, such as an instruction, is a template: it seeds nothing and earns no points.
 
     A score is the alignment's share of a perfect one: 0.5 is half of the item verbatim, or all of it with every third
     word replaced. A copy has `min_score`. It must be worth `min_words` words, since fewer occur by chance, and need not
@@ -170,7 +170,7 @@ def _coded(texts: list[str]) -> pa.Array:
 
 
 def _weighed_words(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Each word of each `item` with its `place`, its surprisal in `bits`, and whether it is its `own` or a template's."""
+    """Each word of each `item` with its `place`, its surprisal in `bits`, and whether it is the item's `own`."""
     words = stage(items.selectExpr("item", "posexplode(words) AS (place, coded)").select("item", "place", "coded.*"))
     counts = stage(_word_counts(texts, _bitmap(words, "word")))
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -62,8 +62,8 @@ def thread_messages(messages: DataFrame, *, min_share: float = 0.3) -> DataFrame
 
 def chat_turns(threaded: DataFrame) -> DataFrame:
     """The branches of `thread_messages` as whole conversations, in one row per turn: `thread`, `branch`, the `depth` by
-    which turns are ordered, the number of the message that it `replies_to`, `message_id`, `role`, `content`, and `chat`,
-    the turn in ChatML.
+    which turns are ordered, the number of the message that it `replies_to`, `message_id`, `role`, `content`, and
+    `chat`, the turn in ChatML.
 
     Every message stands in exactly one conversation, with its whole text. A null role is 'user', turn markers within a
     text are defused with a blank, further columns are ignored, and no messages give no rows.
@@ -183,7 +183,8 @@ def _places(parsed: DataFrame, min_share: float) -> DataFrame:
 
 def _parents(passages: DataFrame, bodies: DataFrame, n_messages: int, min_share: float) -> DataFrame:
     """The `parent` and `quote_level` of each `number` that has one."""
-    pointers, trimmed = stage_outcome(lambda: _pointers(passages, n_messages)), F.expr("parent IS NULL AND shingle != 0")
+    pointers = stage_outcome(lambda: _pointers(passages, n_messages))
+    trimmed = F.expr("parent IS NULL AND shingle != 0")
     if not pointers.where(trimmed).isEmpty():
         sought = pointers.where(trimmed).selectExpr("number", "level", "shingle AS passage", "n_words", "0L AS shingle")
         said = bodies.select("number", F.explode(on_slices(_shingles, pa.list_(pa.int64()))("body")).alias("passage"))
@@ -197,7 +198,9 @@ def _parents(passages: DataFrame, bodies: DataFrame, n_messages: int, min_share:
         F.expr("sum(IF(parent IS NULL, 0, n_words / n_speakers)) / sum(n_words / n_speakers) AS share"),
     )
     likely = levels.where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
-    return likely.groupBy("number").agg(F.min_by("parent", "level").alias("parent"), F.min("level").alias("quote_level"))
+    return likely.groupBy("number").agg(
+        F.min_by("parent", "level").alias("parent"), F.min("level").alias("quote_level")
+    )
 
 
 def _pointers(passages: DataFrame, n_messages: int) -> DataFrame:
