@@ -194,8 +194,9 @@ def test_repeated_names_change_nothing_but_which_value_counts(spark):
 
 
 def test_values_convert_alike_whichever_parser_reads_them(spark):
-    values = ["3.0", "3.7", "-2", "1e2", "1.50", "12345678901", "1" * 30, '"3"', '"3.0"', '" 4 "', '"true"', '"NaN"', '""']
-    values += ["true", "null", '{"z": 1.0, "a": [ 1 ]}', '[1.0, "2", null]', "[]", '"\\u00e9"', "0", "1e999"]
+    values = ["3.0", "3.7", "-2", "1e2", "1.50", "12345678901", "1" * 30, '"3"', '"3.0"', '" 4 "']
+    values += ['"true"', '"NaN"', '""', "true", "null", '{"z": 1.0, "a": [ 1 ]}', '[1.0, "2", null]', "[]"]
+    values += ['"\\u00e9"', "0", "1e999", "12345678.5"]
     members = "i: int, d: double, s: string, b: boolean, l: array<int>"
     bodies = [", ".join(f'"{name}": {value}' for name in "idsbl") for value in values]
     texts = [f'{body}, "rows": [{{"in": {{{body}}}}}]}}' for body in bodies]
@@ -228,3 +229,14 @@ def test_thinning_keeps_the_fewest_instants(spark):
             fewest.append(1 + min(fewest[i] for i in range(j) if allowed(path, i, j)))
         assert (kept[0], kept[-1], len(kept)) == (0, len(path) - 1, fewest[-1])
         assert all(allowed(path, i, j) for i, j in itertools.pairwise(kept))
+
+
+def test_a_named_zone_follows_winter_and_summer_time(spark):
+    days = spark.sql("SELECT explode(array(DATE '2025-01-15', DATE '2025-03-30', DATE '2025-07-08')) AS day")
+    spark.conf.set(clock.ZONE, "Europe/Prague")
+    try:
+        timed = days.withColumn("t", clock.instant_of("day", "8 * 3600"))
+        found = timed.select(F.expr("unix_seconds(t) % 86400 / 3600"), clock.local_seconds("t"), clock.local_date("t"))
+    finally:
+        spark.conf.unset(clock.ZONE)
+    assert found.collect() == [(utc_hour, 8 * 3600, day) for utc_hour, (day,) in zip((7, 6, 6), days.collect())]

@@ -18,7 +18,9 @@ def test_each_function_gives_the_figure_worked_out_by_hand(spark):
         "geo_distance(geo_point(13, 14), yard)": 5,
         "geo_intersects(geo_point(5, 5), yard)": False,
         "geo_length(geo_intersection(path, yard))": 8,
-        "geo_as_text(geo_difference(path, yard))": "SRID=5514;MULTILINESTRING ((-6.0 5.0, 0.0 5.0), (4.0 5.0, 6.0 5.0))",
+        "geo_as_text(geo_difference(path, yard))": (
+            "SRID=5514;MULTILINESTRING ((-6.0 5.0, 0.0 5.0), (4.0 5.0, 6.0 5.0))"
+        ),
         "geo_as_text(geo_difference(yard, yard))": "SRID=5514;POLYGON EMPTY",
         "geo_from_text(geo_as_text(yard)) = yard": True,
         "geo_from_text('POINT (1')": None,
@@ -59,7 +61,9 @@ def test_sql_projects_as_the_jobs_do(spark, tiny_town):
     assert spatial_sql(spark, tiny_town, sql=there).first()[0] < 1e-7
     back = """SELECT feature_id AS mall_id, 1e5 * geo_x(place) AS x, 1e5 * geo_y(place) AS y
         FROM (SELECT *, geo_transform(geom, 4326) AS place FROM map_features WHERE layer = 'mall')"""
-    malls = geography.mall_center_distances(spark, tiny_town).selectExpr("mall_id", "1e5 * longitude x", "1e5 * latitude y")
+    malls = geography.mall_center_distances(spark, tiny_town).selectExpr(
+        "mall_id", "1e5 * longitude x", "1e5 * latitude y"
+    )
     compare.assert_same_rows(spatial_sql(spark, tiny_town, sql=back).toArrow(), malls.toArrow())
 
 

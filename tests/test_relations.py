@@ -104,7 +104,8 @@ def test_a_line_is_shared_out_between_intersection_and_difference():
 def test_new_areas_hold_exactly_the_places_that_they_should():
     chance = random.Random(3)
     pairs = [(random_shape(chance, 2), random_shape(chance, 2)) for _ in range(60)]
-    for (one, other), both, left in zip(pairs, apply(relations.intersection, pairs), apply(relations.difference, pairs)):
+    results = apply(relations.intersection, pairs), apply(relations.difference, pairs)
+    for (one, other), both, left in zip(pairs, *results):
         assert area(both) + area(left) == pytest.approx(area(one))
         for place in ((chance.uniform(-20, 120), chance.uniform(-20, 90)) for _ in range(80)):
             assert encloses(both, *place) == (encloses(one, *place) and encloses(other, *place))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.samples import after, rows_of
 from wayline.sources import delimited, geojson, splits
 
-AWKWARD = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', "{", "}", "],[", '{"features":[', " ", "é", "😀", "a", "\n\n"]
+AWKWARD = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', "{", "}", "],[", '{"features":[', *" é😀a", "\n\n"]
 
 
 @pytest.fixture

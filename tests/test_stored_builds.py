@@ -26,7 +26,8 @@ def test_two_stored_builds_are_joined_without_an_exchange(spark, tiny_town, tmp_
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = delays.trip_adherence(session, tiny_town, **builds)
     text = "SELECT trip_id, count(*) FROM observed_trips JOIN scheduled_segments USING (trip_id) GROUP BY trip_id"
-    for plan in (plan_of(joined, capsys), plan_of(questions.spatial_sql(session, tiny_town, sql=text, **builds), capsys)):
+    counted = questions.spatial_sql(session, tiny_town, sql=text, **builds)
+    for plan in (plan_of(joined, capsys), plan_of(counted, capsys)):
         assert "SortMergeJoin" in plan and "Exchange" not in plan
     compare.assert_follows(joined, "trip_adherence", tiny_town)
 
@@ -54,7 +55,9 @@ def test_the_observed_timetable_fills_its_gaps_and_loads_cleanly(spark, tmp_path
         stops=[*stops, ("6", "At sea", 0.0, 0.0)],
         shapes=shape("dot", (0,), (0,)),
         service_calendar=[DAILY],
-        matcher_replies=[reply(i, ("v", t, "1"), [(0,), (1000,)], [(10.5, 0), (250, 1000)]) for i, t in enumerate(["t", "lost"])],
+        matcher_replies=[
+            reply(i, ("v", t, "1"), [(0,), (1000,)], [(10.5, 0), (250, 1000)]) for i, t in enumerate(["t", "lost"])
+        ],
     )
     delays.observed_timetable_export(spark, folder, date="2025-07-12", output=str(tmp_path / "feed"))
     exported = delays.observed_timetable_export(spark, folder, output=str(tmp_path / "feed"))
@@ -65,7 +68,8 @@ def test_the_observed_timetable_fills_its_gaps_and_loads_cleanly(spark, tmp_path
 
     loaded = timetable.timetable_import(spark, str(tmp_path / "feed"), output=str(tmp_path / "tables"))
     assert rows_of(loaded.groupBy().sum("rows_rejected", "rows_loaded")) == [(0, 15)]
-    assert rows_of(timetable.service_dates(spark, str(tmp_path / "tables")), "string(service_date)") == [(OBSERVED_DATE,)]
+    dates = timetable.service_dates(spark, str(tmp_path / "tables"))
+    assert rows_of(dates, "string(service_date)") == [(OBSERVED_DATE,)]
 
 
 def test_each_capture_is_matched_on_its_own_and_handed_on(spark, tmp_path):
@@ -110,7 +114,8 @@ def test_a_run_gets_the_trip_that_was_nearest_at_its_times(spark, tmp_path):
         vehicle_positions=[(*ids, after(seconds), *place(east, 30)) for *ids, seconds, east in seen * 2],
     )
     found = positions.unknown_trip_assignment(spark, folder)
-    assert rows_of(found, "vehicle_id", "n_points", "scheduled_trip_id", "day(service_date)", "round(mean_distance_m)") == [
+    columns = "vehicle_id", "n_points", "scheduled_trip_id", "day(service_date)", "round(mean_distance_m)"
+    assert rows_of(found, *columns) == [
         ("a", 2, "due", 11, 30),
         ("b", 1, "night", 10, 30),
         ("c", 1, None, None, None),

@@ -1,12 +1,17 @@
-"""Clock times, service days and instants, all independent of the session's time zone."""
+"""Clock times, service days and instants, all independent of the session's time zone.
+
+Local time has the region's fixed offset, unless the application's setting `ZONE` names a zone such as Europe/Prague.
+"""
 
 import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.region import UTC_OFFSET_S
 
+ZONE = "spark.wayline.zone"
+
 DAY_S = 86_400
 SECOND_US = 1_000_000
 DAY_US = DAY_S * SECOND_US
@@ -56,12 +61,12 @@ def utc_date(instant: str) -> Column:
 
 def local_date(instant: str) -> Column:
     """The local date of a timestamp."""
-    return F.expr(f"date_from_unix_date(int(floor((unix_seconds({instant}) + {UTC_OFFSET_S}) / {DAY_S})))")
+    return F.expr(f"date_from_unix_date(int(floor({_local_epoch_s(instant)} / {DAY_S})))")
 
 
 def local_seconds(instant: str) -> Column:
     """Whole seconds since the last local midnight."""
-    return F.expr(f"pmod(unix_seconds({instant}) + {UTC_OFFSET_S}, {DAY_S})")
+    return F.expr(f"pmod({_local_epoch_s(instant)}, {DAY_S})")
 
 
 def slot_start(instant: str, width_s: int) -> Column:
@@ -75,7 +80,11 @@ def day_part(seconds: Column) -> Column:
 
 
 def midnight_us_sql(date: str) -> str:
-    """SQL for local midnight of a date, in microseconds since the epoch."""
+    """SQL for local midnight of a date, in microseconds since the epoch. As in GTFS, that is twelve hours before
+    noon, also on a day when the clocks change."""
+    if zone := _zone():
+        noon = f"make_timestamp_ltz(year({date}), month({date}), day({date}), 12, 0, 0, '{zone}')"
+        return f"(unix_micros({noon}) - {DAY_US // 2}L)"
     return f"(unix_date({date}) * {DAY_US}L - {UTC_OFFSET_S * SECOND_US}L)"
 
 
@@ -97,3 +106,16 @@ def whole_microseconds_sql(seconds: str) -> str:
 def speed_kmh(metres: str, seconds: str) -> Column:
     """Speed in km/h, null where no time passes."""
     return F.expr(f"try_divide(3.6D * {metres}, {seconds})")
+
+
+def _zone() -> str | None:
+    return SparkSession.active().conf.get(ZONE, None)
+
+
+def _local_epoch_s(instant: str) -> str:
+    """SQL for the seconds from the start of 1970 to what local clocks show at an instant."""
+    if not (zone := _zone()):
+        return f"(unix_seconds({instant}) + {UTC_OFFSET_S})"
+    epoch = "TIMESTAMP_NTZ '1970-01-01'"
+    shown = f"convert_timezone('UTC', '{zone}', {epoch} + unix_seconds({instant}) * INTERVAL 1 SECOND)"
+    return f"bigint({shown} - {epoch})"

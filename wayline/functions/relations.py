@@ -44,7 +44,8 @@ def projected(geometries: pa.Array, targets: pa.Array) -> pa.Array:
         chosen = (systems == (source, target)).all(axis=1)[row]
         x[chosen], y[chosen] = _PROJECTIONS[source, target](x[chosen], y[chosen])
     moved = ragged.pack(part_at, ragged.pack(ring_at, ragged.pack_structs(place_at, x=x, y=y)))
-    return pa.StructArray.from_arrays([targets.cast(pa.int32()), dimension, moved], GEOMETRY.names, mask=pa.array(missing))
+    columns = [targets.cast(pa.int32()), dimension, moved]
+    return pa.StructArray.from_arrays(columns, GEOMETRY.names, mask=pa.array(missing))
 
 
 @F.arrow_udf(DoubleType())
@@ -157,10 +158,13 @@ def _overlay(one: Edges, other: Edges, inside: bool) -> list[list[list[np.ndarra
     areas = (one.dimension == POLYGONS) & (other.dimension == POLYGONS)
 
     def own(row, covered, on_border, same_side) -> np.ndarray:
-        return (np.where(areas[row] & on_border, same_side, covered) & (one.dimension <= other.dimension)[row]) == inside
+        shared = np.where(areas[row] & on_border, same_side, covered) & (one.dimension <= other.dimension)[row]
+        return shared == inside
 
-    ours = _stretches(one, other, own)
-    theirs = areas.any() and _stretches(other, one, lambda row, covered, on_border, _: areas[row] & covered & ~on_border)
+    def foreign(row, covered, on_border, _) -> np.ndarray:
+        return areas[row] & covered & ~on_border
+
+    ours, theirs = _stretches(one, other, own), _stretches(other, one, foreign) if areas.any() else []
     for row in np.flatnonzero(areas):
         ours[row] += [stretch if inside else stretch[::-1] for stretch in theirs[row]]
     return [_polygons(row) if kind == POLYGONS else [[line] for line in row] for row, kind in zip(ours, one.dimension)]
@@ -183,7 +187,8 @@ def _stretches(one: Edges, other: Edges, wanted) -> list[list[np.ndarray]]:
     sense = _senses(one)
     heading, other_heading = sense * (one.head - one.tail), np.append(_senses(other) * (other.head - other.tail), 0)
     same_side = (heading[edge[probe]] * other_heading[border].conj()).real > 0
-    kept = np.flatnonzero(np.isin(run[pieces], run[probe][wanted(one.row[edge[probe]], covered, border >= 0, same_side)]))
+    chosen = probe[wanted(one.row[edge[probe]], covered, border >= 0, same_side)]
+    kept = np.flatnonzero(np.isin(run[pieces], run[chosen]))
 
     breaks = np.flatnonzero(firsts(kept - np.arange(len(kept))) | firsts(one.ring[edge[pieces[kept]]]))
     for chain in np.split(pieces[kept], breaks)[1:]:

@@ -28,7 +28,8 @@ def is_simple(lines: pa.Array) -> pa.Array:
 def edges_clash(groups: pa.Array) -> pa.Array:
     """Whether some of a line's edges show that it is not simple. Each has its `edge_no` among the line's `n_edges`, and
     different ends `x1`, `y1` and `x2`, `y2` in whole units."""
-    number, n_edges, *ends = np.stack(ragged.fields(groups, "edge_no", "n_edges", "x1", "y1", "x2", "y2")).astype(np.int64)
+    fields = ragged.fields(groups, "edge_no", "n_edges", "x1", "y1", "x2", "y2")
+    number, n_edges, *ends = np.stack(fields).astype(np.int64)
     row = ragged.owners(ragged.starts(groups))
     return pa.array(~_sweep(len(groups), row, number, n_edges, np.stack(ends[:2]), np.stack(ends[2:])))
 

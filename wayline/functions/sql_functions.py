@@ -17,6 +17,8 @@ from wayline.functions.projection import PLANE_SRID, WGS84_SRID
 _GEOMETRY = GEOMETRY.simpleString()
 _SRID = f"srid int DEFAULT {PLANE_SRID}"
 _EDGES_PER_BOX = 8
+# Filled in when a function is registered, since it depends on the configured zone.
+_MIDNIGHT = "<midnight_us>"
 
 
 def geometry_sql(dimension: int | str, parts: str, srid: int | str = PLANE_SRID) -> str:
@@ -90,7 +92,7 @@ _IN_SQL = {
         f"""transform(array({wkt.parse_sql("text")}),
             p -> if(p IS NULL, NULL, {geometry_sql(dimension_sql("p.kind"), "p.parts", "p.srid")}))[0]""",
     ),
-    "geo_as_text": (f"g {_GEOMETRY}", "string", "SRID=n; and well-known text", f"'SRID=' || g.srid || ';' || {_text()}"),
+    "geo_as_text": (f"g {_GEOMETRY}", "string", "Well-known text", f"'SRID=' || g.srid || ';' || {_text()}"),
     "geo_x": (f"g {_GEOMETRY}", "double", "The x or longitude of the first vertex", _FIRST.format("g", "x")),
     "geo_y": (f"g {_GEOMETRY}", "double", "The y or latitude of the first vertex", _FIRST.format("g", "y")),
     "geo_length": (
@@ -104,7 +106,7 @@ _IN_SQL = {
         f"a {_GEOMETRY}, b {_GEOMETRY}",
         "double",
         "The metres on the mean sphere between two points in degrees",
-        _requiring(WGS84_SRID, great_circle_sql(*(_FIRST.format(end, axis) for end in "ab" for axis in "xy")), "a", "b"),
+        _requiring(WGS84_SRID, great_circle_sql(*(_FIRST.format(g, axis) for g in "ab" for axis in "xy")), "a", "b"),
     ),
     "geo_cells": (
         f"g {_GEOMETRY}, size_m double, margin_m double DEFAULT 0",
@@ -122,13 +124,13 @@ _IN_SQL = {
         "service_date date, instant timestamp",
         "double",
         "The seconds from local midnight of a date to an instant",
-        f"(unix_micros(instant) - {midnight_us_sql('service_date')}) / 1e6",
+        f"(unix_micros(instant) - {_MIDNIGHT}) / 1e6",
     ),
     "instant_of": (
         "service_date date, at_s double",
         "timestamp",
         "The instant that many seconds after local midnight of a date",
-        f"timestamp_micros({midnight_us_sql('service_date')} + bigint(rint(at_s * 1e6)))",
+        f"timestamp_micros({_MIDNIGHT} + bigint(rint(at_s * 1e6)))",
     ),
 }
 _ON_ARROW = {
@@ -150,4 +152,5 @@ def register_functions(spark: SparkSession, names: Collection[str] = FUNCTIONS)
         else:
             parameters, result, about, body = _IN_SQL[name]
             signature = f"{name}({parameters}) RETURNS {result} COMMENT '{about}'"
+            body = body.replace(_MIDNIGHT, midnight_us_sql("service_date"))
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

@@ -54,8 +54,8 @@ def realtime_trips_build(
 ) -> DataFrame:
     """Load matched positions and lines, store one trajectory per observed trip and date, and return the instants.
 
-    `matched` is the output folder of `match_export`, `map_match_lines` or `capture_to_match`, of which one `capture` can
-    be chosen; without it, the CSV files are first made from the replies. The tables form one release (see
+    `matched` is the output folder of `match_export`, `map_match_lines` or `capture_to_match`, of which one `capture`
+    can be chosen; without it, the CSV files are first made from the replies. The tables form one release (see
     `Store.current`), so readers get all old ones or all new ones.
     """
     store, exports = Store(spark, output), MatchedFiles(Store(spark, matched))

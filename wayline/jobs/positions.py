@@ -185,4 +185,5 @@ def unknown_trip_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = Schedule.of(inputs.trip_calls(tables, among=possible), tables["stops"], tables["shapes"])
     # A trajectory is the same on every date, so it is built for one.
     one_date = possible.groupBy("service_id").agg(F.min("service_date").alias("service_date"))
-    return assignment.nearest_trips(blocks, possible, stage(plan.trajectories(one_date).select("trip_id", "trajectory")))
+    trajectories = stage(plan.trajectories(one_date).select("trip_id", "trajectory"))
+    return assignment.nearest_trips(blocks, possible, trajectories)

@@ -144,7 +144,8 @@ def views(
         return rows.withColumn("geom", F.expr(line_sql(pick_sql(line, "x", "y"))))
 
     on_tables = {name: job for name, job in jobs_in(BATCH_MODULES).items() if "data_dir" in job.__annotations__}
-    in_folder = [name.removesuffix(".parquet") for name in files.names(spark, tables.folder) if name.endswith(".parquet")]
+    listing = files.names(spark, tables.folder)
+    in_folder = [name.removesuffix(".parquet") for name in listing if name.endswith(".parquet")]
     return {
         **{name: partial(result_of, job) for name, job in on_tables.items()},
         **{name: partial(stored, name) for name in in_folder},

@@ -111,7 +111,7 @@ class Areas:
 
 
 def _areas_within(quarters: DataFrame, size: float) -> DataFrame:
-    """Keep of each border what touches the quarter. Most quarters then lie wholly inside, or outside and are dropped."""
+    """Keep of each border what touches the quarter. Most then lie wholly inside, or outside and are dropped."""
     nearby = f"filter(border, e -> {box_meets_cell_sql('e.', size)})"
     kept = quarters.where(f"size(border) = 0 OR size({nearby}) > 0 OR {_encloses_centre(size)}")
     return kept.withColumn("border", F.expr(nearby))

@@ -96,7 +96,8 @@ def _overlapping(runs: DataFrame, possible: DataFrame, trajectories: DataFrame)
 @F.arrow_udf(DoubleType())
 def _summed_distances(blocks: pa.Array, trajectories: pa.Array, midnights_us: pa.Array) -> pa.Array:
     """The sum over a block's points of the distance to where the trajectory is at that time."""
-    (t_us, x, y), (path_s, path_x, path_y) = ragged.fields(blocks, 0, 1, 2), ragged.fields(trajectories, "t_s", "x", "y")
+    t_us, x, y = ragged.fields(blocks, "t_us", "x", "y")
+    path_s, path_x, path_y = ragged.fields(trajectories, "t_s", "x", "y")
     times, places = (np.split(column, ragged.starts(blocks)[1:-1]) for column in (t_us, x + 1j * y))
     paths = zip(*(np.split(column, ragged.starts(trajectories)[1:-1]) for column in (path_s, path_x + 1j * path_y)))
     rows = zip(times, places, midnights_us.to_numpy(), paths)

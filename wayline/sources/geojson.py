@@ -1,4 +1,4 @@
-"""GeoJSON features: one per line, or all in one FeatureCollection. Any number of tasks can share either kind of file."""
+"""GeoJSON features: one per line, or all in one FeatureCollection. Many tasks can share either kind of file."""
 
 from collections.abc import Sequence
 
@@ -146,7 +146,8 @@ def _common_type(kinds: set[str]) -> str:
 
 def _point_feature(properties: Sequence[str]) -> Column:
     finite = "abs(longitude) < double('infinity') AND abs(latitude) < double('infinity')"
-    return _feature(properties, f"if({finite}, struct('{POINT}' AS type, array(longitude, latitude) AS coordinates), NULL)")
+    point = f"struct('{POINT}' AS type, array(longitude, latitude) AS coordinates)"
+    return _feature(properties, f"if({finite}, {point}, NULL)")
 
 
 def _feature(properties: Sequence[str], geometry: str) -> Column:

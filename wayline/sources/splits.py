@@ -105,11 +105,12 @@ def _entry_states(chunks: DataFrame) -> DataFrame:
     """
     swaps = f"count_if(ends_quoted[0] AND NOT ends_quoted[1]) OVER ({_IN_ORDER})"
     last_set = f"last(if(ends_quoted[0] = ends_quoted[1], int(ends_quoted[0]) + swaps, NULL), true) OVER ({_IN_ORDER})"
+    descended = f"sum(descent[int(quoted)]) OVER ({_IN_ORDER} {EARLIER_ROWS})"
     return (
         chunks.selectExpr("* EXCEPT (data)", f"{swaps} AS swaps")
         .selectExpr("*", f"(coalesce({last_set}, 0) + swaps) % 2 = 1 AS leaves_quoted")
         .selectExpr("*", f"lag(leaves_quoted, 1, false) OVER ({_IN_ORDER}) AS quoted")
-        .selectExpr(*_CHUNK, "quoted", f"coalesce(sum(descent[int(quoted)]) OVER ({_IN_ORDER} {EARLIER_ROWS}), 0) depth")
+        .selectExpr(*_CHUNK, "quoted", f"coalesce({descended}, 0) AS depth")
     )
 
 

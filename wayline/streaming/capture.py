@@ -73,7 +73,7 @@ def capture_to_match(
     every_s: int | None = None,
     duration_s: int | None = None,
 ) -> DataFrame:
-    """Record polls until they end, then match each capture on its own from its stored files, and account for each track.
+    """Record polls until they end, match each capture on its own from its stored files, and account for each track.
 
     Matched positions, driven lines and failed points are written with a subfolder per capture, for
     `realtime_trips_build` and `match_error_report`.

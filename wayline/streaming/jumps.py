@@ -57,8 +57,8 @@ def judged_points(positions: DataFrame, memory_s: int, jump_m: float = tracks.JU
     processor = _JumpFilter(jump_m, memory_s, most_rows)
     runs = points.groupBy(*TRACK, "lane").transformWithState(processor, _RUNS, "Update", "ProcessingTime")
     unfolded = "inline(arrays_zip(times, longitudes, latitudes, keep)) AS (t_us, longitude, latitude, kept)"
-    return runs.selectExpr(*TRACK, "entry", unfolded).selectExpr(
-        *TRACK, "timestamp_micros(t_us) AS fetch_time", "longitude", "latitude", "kept", "nullif(entry, array()) AS entry"
+    return runs.selectExpr(*TRACK, "nullif(entry, array()) AS entry", unfolded).selectExpr(
+        *TRACK, "timestamp_micros(t_us) AS fetch_time", "longitude", "latitude", "kept", "entry"
     )
 
 
