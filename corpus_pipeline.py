@@ -3,7 +3,7 @@
 A stage takes the session, the documents that its predecessor kept, and the data folder with `labels` and `benchmark`.
 All but the last return the columns that they were given, further ones included. Null and empty texts pass the first
 two stages unchanged, are near duplicates of each other, and add nothing to the mix. Repeated rows shrink to one among
-the near duplicates, and no documents give no rows.
+the near duplicates, texts of any length are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, less the lines that three or more share. `n_chars` follows where the text changes."""
+    """Every document, less the lines that three or more share. An `n_chars` column follows where the text changes."""
     kept = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    return corpus.unpacked(kept, text="text", n_chars="IF(n_dropped > 0, length(text), row.n_chars)")
+    length = {"n_chars": "IF(n_dropped > 0, length(text), row.n_chars)"} if "n_chars" in docs.columns else {}
+    return corpus.unpacked(kept, text="text", **length)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,10 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: one row for each part of a document in a chosen block, with its shard and place."""
+    """The training mix: one row for each part of a document in a chosen block, with its shard and place.
+
+    `shard`, `block`, `slot`, `epoch`, `first_token`, `n_tokens` and `n_chars` replace columns of those names.
+    """
     return standard_mix(docs).passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -28,3 +28,10 @@ def test_a_job_reads_its_tables_from_the_folder(spark, tmp_path, job, column, ex
         table(spark, schema, rows).write.parquet(f"{tmp_path}/{name}.parquet")
     main([job, str(tmp_path), "--result", f"{tmp_path}/result"], [jobs])
     assert [value for (value,) in rows_of(spark.read.parquet(f"{tmp_path}/result"), column)] == expected
+
+
+def test_an_unchanged_text_is_wholly_contained_in_its_revision(spark):
+    revisions = table(spark, "doc_id long, text string, edited string, next_text string", [(1, "So.", "So.", "No.")])
+    (report,) = jobs.edit_report(revisions).collect()
+    assert (report.n_chars, report.near_edited, report.near_next) == (3, 1, 0)
+    assert report.fingerprint == report.edited_fingerprint

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayline.llm import corpus
 from wayline.llm.decontamination import Search, contamination
-from wayline.llm.fingerprints import corpus_containment
+from wayline.llm.fingerprints import containment, corpus_containment, digest, fingerprint
 from wayline.llm.licenses import scan_licenses
 from wayline.llm.lines import dedup_lines
 from wayline.llm.manifest import Manifest, siblings
@@ -143,6 +143,26 @@ def manifest_audit(spark: SparkSession, folder: str, *, manifest: str | None = N
     return audit_report(Manifest.load(spark, manifest or f"{folder}/manifest"), corpus.read(spark, folder))
 
 
+def edit_report(revisions: DataFrame) -> DataFrame:
+    """For rows of `doc_id`, `text`, its `edited` version and an unrelated `next_text`: the fingerprints of both
+    versions, and how much of the text is contained in the edited one and, as a baseline, in the unrelated one."""
+    prints = revisions.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *(fingerprint(text).alias(f"{text}_chunks") for text in ("text", "edited", "next_text")),
+    )
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        digest("text_chunks").alias("fingerprint"),
+        digest("edited_chunks").alias("edited_fingerprint"),
+        containment("text_chunks", "edited_chunks").alias("near_edited"),
+        containment("text_chunks", "next_text_chunks").alias("near_next"),
+    )
+
+
 def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """The audit of the documents, with each proof cut down to the SHA-256 of its siblings."""
     audited = manifest.audit(docs).withColumn("proof", F.sha2(F.array_join(siblings("proof"), ""), 256))
