@@ -228,3 +228,56 @@ def test_refreshed_delay_reports_need_only_the_builds_and_answer_to_their_names(
     assert rows_of(spark.table("speed_diff_histogram")) == [(-20, "-20 to -15", 2)]
     assert rows_of(spark.sql("SELECT stop_id, round(delay_s) FROM stop_delays")) == [("A", 600), ("B", 680), ("C", 820)]
     assert rows_of(spark.sql("SELECT string(startdate) FROM observed_trips")) == [("2025-07-11",), ("2025-07-12",)]
+
+
+def test_vertices_and_fixes_lie_at_their_fractions_of_the_line(run):
+    vertices = rows_of(run("shape_vertices"), "vertex_no", "round(along_m, -1)", "round(fraction, 3)")
+    assert vertices == [(1, 0, 0), (2, 1000, 0.5), (3, 2000, 1)]
+    fixes = rows_of(run("rt_point_fractions"), "request_id", "point_no", "round(fraction, 3)")
+    assert fixes == [(1, 1, 0), (1, 2, 1), (2, 1, 0.75), (2, 2, 0.125)]
+
+
+def test_only_the_first_segment_of_the_fast_route_passes_the_first_stop(spark, street, builds):
+    near = jobs()["fast_segments_near_point"](spark, street, x=-742851.681, y=-1043067.644, **builds["schedule"])
+    assert rows_of(near, "route_id", "stop1_sequence", "round(speed_kmh)", "round(distance_m)") == [("twin", 1, 60, 5)]
+
+
+def test_the_busiest_segment_falls_in_the_last_bin(run):
+    bins = rows_of(run("routes_per_segment_histogram", "schedule"), "bin_no", "segment_count")
+    assert bins == [(number, int(number in (0, 29))) for number in range(30)]
+
+
+def test_four_trips_cross_three_cells(run):
+    crossed = run("grid_trip_counts", "schedule").where("trips_count > 0")
+    assert rows_of(crossed, "cell_x", "cell_y", "trips_count") == [(x, -1044, 4) for x in (-743, -742, -741)]
+
+
+def test_malls_and_pixels_lie_where_they_were_put(run):
+    malls = rows_of(run("mall_center_distances"), "name", "round(distance_km, 3)")
+    assert malls == [("Arcade", 0.19), ("Outlet", 0.21)]
+    pixels = rows_of(run("population_pixels"), "tile_id", "population", "longitude")
+    given = [(1, 500, 1000), (2, 30, 8000), (3, None, 6000)]
+    assert pixels == [(tile, residents, pytest.approx(place(east)[0] + 0.00005)) for tile, residents, east in given]
+
+
+def test_markers_are_labelled_in_local_time(run):
+    markers = run("position_markers").where("vehicle_id > 'bus-1'")
+    labels = ["bus-2, edge, 15:59:59", "bus-2, peak, 15:00:00", "bus-3, owl, 00:00:30"]
+    assert rows_of(markers, "label") == [(label,) for label in labels]
+
+
+def test_two_requests_of_one_trip_count_as_one_trip(run):
+    assert rows_of(run("match_summary")) == [("Matched", 2, 1, 1, 4, 1)]
+
+
+def test_a_failed_trip_is_unknown_unless_its_route_or_vehicle_tells(spark, tmp_path):
+    point = [{"lon": 14.0, "lat": 50.0, "fetch_time": after(0)}]
+    ids = [("boat-1", "x"), ("metro-1", "x"), ("metro-1", "y"), ("Train-1", None), ("bus-1", "t")]
+    folder = data_folder(
+        tmp_path,
+        routes=[("r", "1", None, None, "3")],
+        trips=[("t", "r", "daily")],
+        matcher_replies=[(number, *pair, "1", point) for number, pair in enumerate(ids)],
+    )
+    unknown = rows_of(jobs()["unknown_failed_trips"](spark, folder), "trip_id", "vehicle_id", "error_code")
+    assert unknown == [("x", "boat-1", "InsufficientPoints"), (None, "Train-1", "InsufficientPoints")]
