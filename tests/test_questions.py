@@ -1,5 +1,3 @@
-import pytest
-
 from tests import compare
 from tests.samples import rows_of
 from wayline.functions.sql_functions import register_functions

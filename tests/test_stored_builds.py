@@ -41,6 +41,8 @@ def test_a_bucketed_table_is_replaced_pruned_and_leaves_no_catalog_entry(spark,
     assert store.read("numbers").count() == session.read.parquet(store.table_path("numbers")).count() == 100
     one = store.read("numbers").where("id = 7").groupBy("id").count()
     assert "SelectedBucketsCount: 1 out of 5" in plan_of(one, capsys) and rows_of(one) == [(7, 1)]
+    store.write_bucketed("numbers", session.range(0), "id")
+    assert store.read("numbers").dtypes == [("id", "bigint")] and store.read("numbers").isEmpty()
     assert session.catalog.listTables() == before
 
 

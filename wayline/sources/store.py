@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wayline.operators.frames import no_rows
 from wayline.session import parallelism
 from wayline.sources import files, scratch
 from wayline.sources.partitioned import PartitionedTable
@@ -76,8 +77,12 @@ class Store:
         writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
         with self._catalog_entry() as table:
             writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
-            files.write_text(self.spark, f"{path}/{_BUCKETED}.{key}.{n_buckets}")
-            return self.spark.table(table)
+            stored = self.spark.table(table)
+        if not stored.inputFiles():
+            # Empty buckets have no files, which would leave readers without a schema.
+            return self.write(name, no_rows(self.spark, frame.schema))
+        files.write_text(self.spark, f"{path}/{_BUCKETED}.{key}.{n_buckets}")
+        return stored
 
     def register(self, name: str, frame: DataFrame, database: str | None = None) -> DataFrame:
         """Like `write`, and enter the table in the catalog, so that SQL finds it by name."""
