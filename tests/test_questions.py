@@ -25,6 +25,18 @@ def test_each_function_gives_the_figure_worked_out_by_hand(spark):
         "size(geo_cells(path, 10, 5))": 8,
         "geo_as_text(place_at(trip, 125))": "SRID=5514;POINT (2.0 0.0)",
         "geo_x(place_at(trip, 0)) + geo_x(place_at(trip, 999))": 8,
+        "size(geo_vertices(yard))": 10,
+        "geo_locate(path, geo_point(-2, 9))": 0.25,
+        "geo_locate(yard, geo_point(-2, 9))": None,
+        "geo_x(geo_interpolate(path, 0.75))": 6,
+        "geo_as_text(geo_substring(path, 0.25, 1))": "SRID=5514;LINESTRING (-2.0 5.0, 10.0 5.0)",
+        "geo_substring(path, NULL, 1)": None,
+        "geo_is_simple(path)": True,
+        "trajectory_during(trip, 125, 999)": [(2, 0, 125), (8, 0, 200)],
+        "trajectory_during(concat(trip, array(struct(8D AS x, 4D AS y, 300D AS t_s))), 150, 225).y": [0, 0, 1],
+        "trajectory_during(trip, 0, 100)": [(0, 0, 100)],
+        "trajectory_during(trip, 0, 99)": None,
+        "trajectory_during(trip, NULL, 150)": None,
         "nearest_approach(trip, geo_point(6, 1)).t_s": 175,
         "round(geo_y(geo_transform(geo_point(14.420917, 50.087008, 4326), 5514)), 3)": -1043067.644,
         "round(geo_sphere_distance(geo_point(14, 50, 4326), geo_point(14, 51, 4326)))": 111_195,

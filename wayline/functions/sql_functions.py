@@ -1,13 +1,13 @@
 """The functions that SQL users can call. `DESCRIBE FUNCTION EXTENDED` explains those that are written in SQL.
 
-Spark expands those in place, so they stay in the JVM. The ones that relate two geometries work on Arrow batches.
+Spark expands those in place, so they stay in the JVM. Those that relate or cut geometries work on Arrow batches.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from wayline.functions import relations, wkt
+from wayline.functions import referencing, relations, wkt
 from wayline.functions.clock import midnight_us_sql
 from wayline.functions.geodesy import great_circle_sql
 from wayline.functions.geometry import GEOMETRY, LINES, POINTS, POLYGONS
@@ -15,6 +15,7 @@ from wayline.functions.planar import length_sql, place_at_sql
 from wayline.functions.projection import PLANE_SRID, WGS84_SRID
 
 _GEOMETRY = GEOMETRY.simpleString()
+_TRAJECTORY = "array<struct<x: double, y: double, t_s: double>>"
 _SRID = f"srid int DEFAULT {PLANE_SRID}"
 _EDGES_PER_BOX = 8
 # Filled in when a function is registered, since it depends on the configured zone.
@@ -79,6 +80,15 @@ def _cells() -> str:
     return f"array_distinct(flatten(transform({boxes}, box -> {covered})))"
 
 
+def _during() -> str:
+    first, last = "greatest(from_s, array_min(trajectory.t_s))", "least(to_s, array_max(trajectory.t_s))"
+    instant = f"transform(array({place_at_sql('trajectory', '_t')}), p -> struct(p.x AS x, p.y AS y, _t AS t_s))[0]"
+    ends = f"transform(array_distinct(array({first}, {last})), _t -> {instant})"
+    inner = f"filter(trajectory, p -> p.t_s > {first} AND p.t_s < {last})"
+    cut = f"transform(array({ends}), ends -> concat(slice(ends, 1, 1), {inner}, slice(ends, 2, 1)))[0]"
+    return f"if(size(trajectory) > 0 AND from_s <= to_s AND {first} <= {last}, {cut}, NULL)"
+
+
 _FIRST = "get(get(get({}.parts, 0), 0), 0).{}"
 
 # By name: parameters, result type, description and body.
@@ -95,6 +105,12 @@ _IN_SQL = {
     "geo_as_text": (f"g {_GEOMETRY}", "string", "Well-known text", f"'SRID=' || g.srid || ';' || {_text()}"),
     "geo_x": (f"g {_GEOMETRY}", "double", "The x or longitude of the first vertex", _FIRST.format("g", "x")),
     "geo_y": (f"g {_GEOMETRY}", "double", "The y or latitude of the first vertex", _FIRST.format("g", "y")),
+    "geo_vertices": (
+        f"g {_GEOMETRY}",
+        "array<struct<x: double, y: double>>",
+        "The vertices of all parts and rings in order. Count them with size, or list them with posexplode",
+        "flatten(flatten(g.parts))",
+    ),
     "geo_length": (
         f"g {_GEOMETRY}",
         "double",
@@ -115,11 +131,17 @@ _IN_SQL = {
         _requiring(PLANE_SRID, _cells(), "g"),
     ),
     "place_at": (
-        "trajectory array<struct<x: double, y: double, t_s: double>>, at_s double",
+        f"trajectory {_TRAJECTORY}, at_s double",
         _GEOMETRY,
         "Where a trajectory is at a time, or at which end it stands outside its span",
         f"transform(array({place_at_sql('trajectory', 'at_s')}), p -> {point_sql('p.x', 'p.y')})[0]",
     ),
+    "trajectory_during": (
+        f"trajectory {_TRAJECTORY}, from_s double, to_s double",
+        _TRAJECTORY,
+        "The part of a trajectory within a period, both ends included, or null if it has none",
+        _during(),
+    ),
     "seconds_into": (
         "service_date date, instant timestamp",
         "double",
@@ -139,6 +161,10 @@ _ON_ARROW = {
     "geo_intersects": relations.intersects,
     "geo_intersection": relations.intersection,
     "geo_difference": relations.difference,
+    "geo_locate": referencing.fraction_of,
+    "geo_interpolate": referencing.point_at,
+    "geo_substring": referencing.substring,
+    "geo_is_simple": referencing.is_simple,
     "nearest_approach": relations.nearest_approach,
 }
 FUNCTIONS = frozenset(_IN_SQL | _ON_ARROW)

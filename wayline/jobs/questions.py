@@ -72,6 +72,25 @@ SELECT trip_id, route_id, stop_sequence, stop_id, stop_name, shape_id, schedule_
 FROM visits
 """
 
+# Between which metres of its planned line each trip was observed. The last place is sought backwards on what is left of
+# the line after the first, so that a trip around a ring ends at the ring's end and not at its start.
+SERVED_STRETCHES_SQL = """
+WITH runs AS (
+    SELECT o.trip_id, o.route_id, o.startdate, t.shape_id, p.geom AS planned,
+        o.trajectory[0] AS head, element_at(o.trajectory, -1) AS tail
+    FROM observed_trips o JOIN trips t ON t.trip_id = o.trip_id JOIN planned_lines p ON p.shape_id = t.shape_id),
+placed AS (
+    SELECT *, geo_length(planned) AS planned_m, geo_point(head.x, head.y) AS origin, geo_point(tail.x, tail.y) AS goal
+    FROM runs),
+started AS (SELECT *, explode(array(geo_locate(planned, origin))) AS start FROM placed),
+onward AS (SELECT *, explode(array(geo_substring(planned, start, 1))) AS ahead FROM started),
+turned AS (SELECT *, geo_line(reverse(flatten(flatten(ahead.parts)))) AS way_back FROM onward),
+ended AS (SELECT *, explode(array((1 - start) * (1 - geo_locate(way_back, goal)))) AS served_share FROM turned)
+SELECT trip_id, route_id, startdate, shape_id, planned_m, start * planned_m AS from_m,
+    (start + served_share) * planned_m AS to_m, served_share
+FROM ended WHERE planned_m > 0
+"""
+
 # A word, and what marks it as defined by a WITH clause. Strings and comments are matched only to be passed over.
 _NAME = re.compile(r"'(?:\\.|[^\\'])*'|--[^\n]*|/\*.*?\*/|(\w+)(\s+AS\s*\()?", re.IGNORECASE | re.DOTALL)
 
@@ -106,6 +125,15 @@ def sql_stop_delays(
     return spatial_sql(spark, data_dir, sql=STOP_APPROACHES_SQL, date=date, build=build)
 
 
+def served_stretches(spark: SparkSession, data_dir: str, *, build: str | None = None) -> DataFrame:
+    """Find the stretch of its planned line that each observed trip served, to spot late starts and short turns.
+
+    `from_m` is where the line first comes nearest to the trip's first place, and `to_m` where the rest of it last comes
+    nearest to the last place. Trips without a planned line of some length have no row.
+    """
+    return spatial_sql(spark, data_dir, sql=SERVED_STRETCHES_SQL, build=build)
+
+
 def views(
     tables: Tables, date: str = OBSERVED_DATE, build: str | None = None, schedule_build: str | None = None
 ) -> dict[str, Callable[[], DataFrame]]:
