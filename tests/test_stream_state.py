@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import compare
-from tests.samples import after, data_folder, land, place, rows_of
+from tests.samples import after, data_folder, land, place, reply, rows_of
+from tests.test_observed import EAST, drive
 from tests.test_streaming import poll_of
 from wayline.cli import jobs
 from wayline.plans import activity, tracks
@@ -15,7 +16,7 @@ from wayline.session import together
 from wayline.sources import capture_files
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
-from wayline.streaming import capture, jumps, live, runner
+from wayline.streaming import capture, jumps, live, runner, trips
 
 DAY_S = 86_400
 
@@ -93,6 +94,24 @@ def test_rows_that_come_days_late_give_the_batch_result(session, tmp_path, monke
     compare.assert_follows(jobs()[name](session, folder, output=str(tmp_path)), name, folder)
 
 
+def test_past_dates_leave_the_state_of_the_trajectories(session, tmp_path, monkeypatch):
+    def a_trip_a_day(stream):
+        days = f"(unix_seconds(fetch_time) - {int(after(0).timestamp())}) DIV 300"
+        points = f"array(struct(timestamp_seconds((20000 + {days}) * {DAY_S}) AS fetch_time)) AS points"
+        return trips.remembered_batches(stream.selectExpr("trip_id", "route_id", "0L AS batch_ms", points), DAY_S)
+
+    (sizes,) = state_sizes(session, tmp_path, monkeypatch, 20, a_trip_a_day)
+    assert len(set(sizes[5:])) == 1 and 0 < sizes[-1] < 6
+
+
+def test_a_reply_for_a_forgotten_date_still_extends_its_trajectory(session, tmp_path):
+    legs = [("t", 0, (25, 900)), ("u", 5 * DAY_S, (25, 900)), ("u", 6 * DAY_S, (25, 900)), ("t", 0, (1025, 1900))]
+    batches = ([reply(i, (f"bus-{i}", trip, "1"), EAST, drive(s, *way))] for i, (trip, s, way) in enumerate(legs))
+    land_in_turn(tmp_path, "matcher_replies", batches)
+    found = trips.stream_realtime_trips(session, str(tmp_path), output=str(tmp_path / "out"))
+    assert rows_of(found, "trip_id", "round(length_m, -1)") == [("t", 1880), ("u", 880), ("u", 880)]
+
+
 def test_tracks_in_order_are_judged_by_their_state_alone(session, tmp_path, monkeypatch):
     monkeypatch.setattr(tracks, "screened", None)
     visits = [[(None, "t", None, after(20 * n), *place(east))] for n, east in enumerate([0, 5000, 1900, 5100, 3800])]

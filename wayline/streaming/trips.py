@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.clock import utc_date
+from wayline.functions.clock import DAY_S, utc_date
 from wayline.plans import observed, replies, schedule
 from wayline.plans.observed import TRIP_DAY
 from wayline.session import parallelism, together
+from wayline.sources import files
 from wayline.sources.scratch import stage
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
@@ -23,41 +24,60 @@ OBSERVED_TRIPS = LiveTable(
 
 
 def stream_realtime_trips(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every_s: int | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every_s: int | None = None, memory_s: int = DAY_S
 ) -> DataFrame:
     """Keep one trajectory per observed trip and date as replies arrive, and return a summary of each.
 
     A batch rebuilds its trips from all their replies so far. A second vehicle can thus extend a trajectory, or make
     it cross itself, which removes it. The state store knows which batches held replies of a trip, so only their
-    points are read again. Replies that did not match are logged in `failed_replies`.
+    points are read again. It forgets a date `memory_s` seconds after its end; a reply that is later still is merged
+    with the stored points of its whole date, to the same result. Replies that did not match are logged in
+    `failed_replies`.
     """
     stream = Tables(spark, data_dir).stream("matcher_replies")
     stream = stream.withColumn("batch_ms", F.expr("unix_millis(current_timestamp())"))
-    times = stream.selectExpr("trip_id", "route_id", "batch_ms", "explode(points.fetch_time) AS time").dropna()
-    held_in = times.groupBy("trip_id", "route_id", utc_date("time")).agg(F.expr("collect_set(batch_ms) AS batches"))
-    tallied = with_tallies(stream, held_in.select("batches"))
+    tallied = with_tallies(stream, remembered_batches(stream, memory_s))
     trips = OBSERVED_TRIPS.follow(tallied, Store(spark, output), every_s, changes=_rebuilt)
     return schedule.summaries(trips.where("trajectory IS NOT NULL"), *TRIP_DAY)
 
 
+def remembered_batches(stream: DataFrame, memory_s: int) -> DataFrame:
+    """The `startdate` of each trip and the `batches` that held its points. A date's trips are forgotten together."""
+    times = stream.selectExpr("trip_id", "route_id", "batch_ms", "explode(points.fetch_time) AS time").dropna()
+    days = times.withWatermark("time", f"{memory_s} seconds").groupBy("trip_id", "route_id", F.window("time", "1 day"))
+    held_in = days.agg(F.expr("collect_set(batch_ms) AS batches")).selectExpr("window.start AS midnight", "batches")
+    return held_in.select(utc_date("midnight").alias("startdate"), "batches")
+
+
 def _rebuilt(batch: Batch) -> DataFrame:
-    store, (exchanges, held_in) = batch.store, batch.rows_and_tallies()
+    store, spark, (exchanges, held_in) = batch.store, batch.store.spark, batch.rows_and_tallies()
 
     def points_of(batch_ms: int) -> str:
         return f"{store.table_path('valid_points')}/batch_ms={batch_ms}"
 
+    def notes_of(date: str) -> str:
+        """A folder with an empty file for each batch that held points of the date."""
+        return store.path(f"valid_points.dates/{date}")
+
     own = exchanges.selectExpr("coalesce(max(batch_ms), 0)").first()[0]
-    requests = stage(replies.parsed(exchanges.repartition(parallelism(store.spark))))
+    requests = stage(replies.parsed(exchanges.repartition(parallelism(spark))))
     failed = replies.outcomes(requests).where(f"outcome != '{replies.MATCHED}'").drop("n_positions", "n_vertices")
     points = observed.valid_points(replies.matched_tracks(requests))
-    batches, *_ = together(
-        store.spark,
-        lambda: {own, *(row[0] for row in held_in.select(F.explode("batches")).distinct().collect())},
+    remembered, *_ = together(
+        spark,
+        lambda: held_in.selectExpr("string(startdate)", "explode(batches)").distinct().collect(),
         lambda: points.write.parquet(points_of(own), "overwrite"),
         lambda: batch.log("failed_replies", failed),
     )
-    stored = store.spark.read.schema(points.schema).parquet
+    stored = spark.read.schema(points.schema).parquet
     changed = stored(points_of(own)).select(TRIP_DAY).distinct()
+    dates = {row[0] for row in stored(points_of(own)).selectExpr("string(startdate)").distinct().collect()}
+    for date in dates:
+        files.write_text(spark, f"{notes_of(date)}/{own}")
+
+    batches = {own, *(batch_ms for _, batch_ms in remembered)}
+    for forgotten in dates - {date for date, _ in remembered}:
+        batches.update(map(int, files.names(spark, notes_of(forgotten))))
     affected = stored(*map(points_of, batches)).join(changed, TRIP_DAY, "semi")
     judged = stage(observed.judged_trips(affected))
     invalid = observed.rejected(judged).select(TRIP_DAY)
