@@ -10,6 +10,7 @@ from tests import compare
 from tests.samples import after, data_folder, land, place, road, rows_of
 from wayline.cli import jobs
 from wayline.jobs import positions, roads
+from wayline.sources import files, footers
 from wayline.streaming.capture import feed_message_capture
 
 TIMES = ["2025-07-11T06:00:00", "2025-07-11T06:00:20.500000", "2025-07-11T08:01:00+02:00"]
@@ -56,6 +57,21 @@ def test_one_unfit_file_stops_the_load(spark, tmp_path, row, error):
     assert not (tmp_path / "out").exists()
 
 
+def test_tasks_read_the_schemas_of_small_files(spark, tmp_path, monkeypatch):
+    polls = [write(tmp_path, f"poll {n} 50%.parquet", WESTBOUND[: n % 3 + 1]) for n in range(40)]
+    feed = write(tmp_path, "feed.parquet", [ENTITY])
+    large = write(tmp_path / "merged", "day.parquet", [{"longitude": n / 7} for n in range(5000)])
+    opened, read = [], files.parquet_schema
+    monkeypatch.setattr(footers, "SMALL_FILE_BYTES", 10_000)
+    monkeypatch.setattr(files, "parquet_schema", lambda spark, path: opened.append(path) or read(spark, path))
+    groups = [[path.removeprefix("file:") for path in group] for group in footers.files_by_schema(spark, str(tmp_path))]
+    assert groups == [[feed], [large], sorted(polls)] and opened == [f"file:{large}"]
+
+    (tmp_path / "cut off.parquet").write_bytes(b"PAR1")
+    with pytest.raises(ValueError, match="cut off.parquet is no Parquet file"):
+        footers.files_by_schema(spark, str(tmp_path))
+
+
 def test_a_recorded_file_is_matched_in_time_order(spark, tmp_path):
     folder = data_folder(tmp_path, map_layers=[road(1, (0, 0), (1000, 0))])
     matched = roads.map_match(spark, folder, positions=write(tmp_path, "run.parquet", WESTBOUND))

@@ -5,8 +5,6 @@ Earlier recorders store times as ISO text, call a position's time `timestamp`, a
 
 import re
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +12,12 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Tim
 
 from wayline.functions.clock import utc_time
 from wayline.operators.frames import no_rows, union_all
-from wayline.sources import files
+from wayline.sources.footers import files_by_schema
 from wayline.sources.tables import SCHEMAS
 
 POSITIONS, FEED = "vehicle_positions", "feed_entities"
 
 _OTHER_NAMES = {POSITIONS: {"timestamp": "fetch_time"}, FEED: {"id": "entity_id"}}
-_FOOTERS_AT_ONCE = 16
 
 
 def read_all(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -44,12 +41,8 @@ def read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _by_table(spark: SparkSession, path: str) -> dict[str, list[DataFrame]]:
-    listed = spark.read.schema("absent int").parquet(path, recursiveFileLookup=True).inputFiles()
-    paths, alike, found = sorted(map(unquote, listed)), defaultdict(list), defaultdict(list)
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        for file, schema in zip(paths, pool.map(lambda file: files.parquet_schema(spark, file), paths)):
-            alike[schema].append(file)
-    for group in alike.values():
+    found = defaultdict(list)
+    for group in files_by_schema(spark, path):
         rows = spark.read.parquet(*group)
         table = _table_of(rows.schema, group[0])
         renames = {old: new for old, new in _OTHER_NAMES[table].items() if new not in rows.columns}
