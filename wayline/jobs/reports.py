@@ -137,7 +137,8 @@ def mall_trips_report(
     store = Store(spark, output)
     nearby = mall_trip_intervals(spark, data_dir, date=date, build=build, output=store.folder)
     report = malls.ranked_report(nearby, malls.centre_distances(Tables(spark, data_dir)["map_layers"]))
-    store.write("mall_trips_wide", malls.wide_report(report))
+    for number, sheet in enumerate(malls.wide_sheets(report), 1):
+        store.write("mall_trips_wide" if number == 1 else f"mall_trips_wide_{number}", sheet)
     return report
 
 

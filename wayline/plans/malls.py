@@ -1,11 +1,14 @@
 """How well shopping malls are served."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.clock import DAY_S
 from wayline.functions.geodesy import great_circle_m
 from wayline.functions.projection import WGS84_SRID
+from wayline.operators.frames import figures
 from wayline.operators.grid import line_edges
 from wayline.operators.ordering import numbered
 from wayline.operators.proximity import Neighbourhood
@@ -14,6 +17,7 @@ from wayline.plans.lines import distinct_lines
 from wayline.region import CENTRE
 
 SLOT_HOURS = 2
+MALLS_PER_SHEET = 1000
 _CELL_RADII = 8
 
 
@@ -71,7 +75,11 @@ def ranked_report(nearby: DataFrame, distances: DataFrame) -> DataFrame:
     )
 
 
-def wide_report(report: DataFrame) -> DataFrame:
-    """`ranked_report` with one row per slot and one column per mall, headed by its rank and name."""
-    heading = F.expr("format_string('%03d %s', distance_rank, shopping_name)")
-    return report.withColumn("mall", heading).groupBy("interv").pivot("mall").sum("trips_nearby").orderBy("interv")
+def wide_sheets(report: DataFrame) -> Iterator[DataFrame]:
+    """`ranked_report` with one row per slot and one column per mall, headed by its rank and name. A table cannot have
+    any number of columns, so after every `MALLS_PER_SHEET` malls it continues on another sheet."""
+    headed = report.withColumn("mall", F.expr("format_string('%03d %s', distance_rank, shopping_name)"))
+    for before in range(0, figures(report, n="max(distance_rank)")["n"] or 1, MALLS_PER_SHEET):
+        sheet = headed.where(F.col("distance_rank").between(before + 1, before + MALLS_PER_SHEET))
+        headings = [mall for _, mall in sorted(sheet.select("distance_rank", "mall").distinct().collect())]
+        yield sheet.groupBy("interv").pivot("mall", headings).sum("trips_nearby").orderBy("interv")
