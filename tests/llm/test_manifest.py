@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -102,6 +103,37 @@ def test_an_audit_finds_changed_and_foreign_rows(spark, manifest, odd_rows):
     assert failed[777][1:] == (None, None, manifest.root, None, None, False)
 
 
+def test_a_manifest_with_another_root_than_the_published_one_is_refused(spark, manifest, tmp_path):
+    manifest.save(str(tmp_path))
+    assert Manifest.load(spark, str(tmp_path), manifest.root.upper()).root == manifest.root
+    with pytest.raises(ValueError, match="has the root"):
+        Manifest.load(spark, str(tmp_path), sha("another"))
+
+
+def test_altered_and_lost_records_show_with_the_leaves_below_them(spark):
+    rows = [(n, "web", "en", 1, "x") for n in range(9)]
+    leaves, sound = list(map(leaf_of, rows)), Manifest.of(documents(spark, rows), Layout(fan_out=3))
+    records = dict(rows_of(sound.nodes)) | {sha(*leaves[:3]): [sha("forged"), sha("too"), leaves[2]]}
+    del records[sha(*leaves[6:])]
+    damaged = replace(sound, nodes=table(spark, "digest string, children array<string>", list(records.items())))
+    unproved = sorted(("unproved", leaves[n], n) for n in (0, 1, 2, 6, 7, 8))
+    assert rows_of(damaged.faults()) == [("altered", sha(*leaves[:3]), None), *unproved]
+    assert rows_of(sound.faults()) == rows_of(Manifest.of(documents(spark, [])).faults()) == []
+
+
+def test_two_manifests_tell_what_changed_between_them(spark):
+    def recorded(*texts):
+        return Manifest.of(documents(spark, [(doc_id, None, "en", 0, text) for doc_id, text in texts]))
+
+    before = recorded((1, "same"), (2, None), (3, "gone"), (4, "twice"), (4, "twice"), (None, "no id"))
+    after = recorded((1, "same"), (2, ""), (4, "twice"), (5, "new"))
+    expected = [(2, "edited"), (3, "removed"), (4, "edited"), (5, "added"), (None, "removed")]
+    assert rows_of(before.changes(after)) == expected
+    assert rows_of(before.changes(before)) == []
+    with pytest.raises(ValueError):
+        before.changes(replace(after, layout=Layout(fields=("doc_id", "text"))))
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     lone, stranger = (1, None, None, None, None), (2, None, None, None, None)
     audited = Manifest.of(documents(spark, [lone])).audit(documents(spark, [lone, stranger]))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import corpus, table
 from tests.samples import rows_of
 from wayline.llm import pivots
-from wayline.llm.spelling import spelling_variants, word_occurrences
+from wayline.llm.spelling import respell, spelling_variants, word_occurrences
 
 
 def one_edit_apart(one, other):
@@ -103,6 +103,24 @@ def test_odd_rows_have_their_stated_results(spark):
     ]
 
 
+def test_respelling_keeps_capitals_and_all_other_text(spark):
+    swaps = [("speling", "spelling"), ("speling", "spewing"), ("Écolir", "Écolier"), ("regular", "regular")]
+    variants = table(spark, "word string, root string", [*swaps, (None, "nothing"), ("nothing", None)])
+    texts = {
+        None: (None, 0),
+        "": ("", 0),
+        "😀 speling, Speling2SPELING misspeling": ("😀 spelling, Spelling2SPELLING misspeling", 3),
+        "Écolir ÉCOLIR écolir": ("Écolier ÉCOLIER écolir", 2),
+        "regular nothing": ("regular nothing", 0),
+        "speling " * 50_000: ("spelling " * 50_000, 50_000),
+    }
+    rows = [*enumerate(texts), *[(None, "Écolir ÉCOLIR écolir")] * 2]
+    docs = corpus(spark, rows).selectExpr("*", "1 AS swaps", "2 AS n_respelled")
+    found = rows_of(respell(docs, variants, min_length=6), "doc_id", "text", "n_respelled", "swaps")
+    assert found == [(doc_id, *texts[text], 1) for doc_id, text in rows]
+    assert rows_of(respell(corpus(spark, []), variants)) == []
+
+
 def test_no_documents_give_no_words(spark):
     assert rows_of(spelling_variants(word_occurrences(corpus(spark, [])))) == []
     with pytest.raises(ValueError):

@@ -14,7 +14,7 @@ from wayline.llm.passages import dedup_passages
 from wayline.llm.quotes import chat_turns, thread_messages, transcripts
 from wayline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from wayline.llm.simhash import near_duplicates
-from wayline.llm.spelling import MIN_LENGTH, spelling_variants, word_occurrences
+from wayline.llm.spelling import MIN_LENGTH, respell, spelling_variants, word_occurrences
 from wayline.llm.toxicity import THRESHOLD, ToxicityModel
 from wayline.llm.url_filter import Propagation, judge_urls
 
@@ -130,6 +130,15 @@ def spelling_groups(spark: SparkSession, folder: str, *, min_length: int = MIN_L
     return spelling_variants(words, min_length=min_length, ratio=ratio)
 
 
+def respelled_documents(spark: SparkSession, folder: str, *, variants: str | None = None) -> DataFrame:
+    """Every document with its variants in their common spelling: those of a reviewed table of `variants` in the folder,
+    or else all that `spelling_groups` finds."""
+    docs = corpus.read(spark, folder)
+    if variants:
+        return respell(docs, corpus.read(spark, folder, variants), min_length=1)
+    return respell(docs, spelling_groups(spark, folder))
+
+
 def dataset_manifest(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Every document's proof of membership in the Merkle manifest, which is saved in the new folder `output`."""
     manifest = Manifest.of(corpus.read(spark, folder))
@@ -138,9 +147,27 @@ def dataset_manifest(spark: SparkSession, folder: str, *, output: str | None = N
     return manifest.proofs()
 
 
-def manifest_audit(spark: SparkSession, folder: str, *, manifest: str | None = None) -> DataFrame:
-    """Whether each document is what a saved manifest recorded; by default the one in the folder's `manifest`."""
-    return audit_report(Manifest.load(spark, manifest or f"{folder}/manifest"), corpus.read(spark, folder))
+def manifest_audit(
+    spark: SparkSession, folder: str, *, manifest: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Whether each document is what a saved manifest recorded; by default the one in the folder's `manifest`. If its
+    published `root` is given, a manifest with another is refused."""
+    return audit_report(Manifest.load(spark, manifest or f"{folder}/manifest", root), corpus.read(spark, folder))
+
+
+def manifest_faults(
+    spark: SparkSession, folder: str, *, manifest: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The altered records of a saved manifest, and the leaves that it no longer proves. It reads no documents."""
+    return Manifest.load(spark, manifest or f"{folder}/manifest", root).faults()
+
+
+def manifest_changes(
+    spark: SparkSession, folder: str, *, manifest: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The documents that were added, removed or edited since a manifest was saved."""
+    earlier = Manifest.load(spark, manifest or f"{folder}/manifest", root)
+    return earlier.changes(Manifest.of(corpus.read(spark, folder), earlier.layout))
 
 
 def edit_report(revisions: DataFrame) -> DataFrame:

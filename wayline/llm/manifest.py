@@ -111,6 +111,34 @@ class Manifest:
         folded = proved.withColumn("folded_root", fold("found", "proof")).drop("found")
         return folded.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
+    def faults(self) -> DataFrame:
+        """What is wrong with the stored manifest itself, as `fault`, `digest` and, for a leaf, `doc_id`.
+
+        A record is 'altered' if its children do not hash to its digest. A leaf is 'unproved' if the descent to its
+        address breaks off or gives no proof of it. A sound manifest, an empty one included, has no rows.
+        """
+        altered = self.nodes.where("digest IS DISTINCT FROM sha2(array_join(children, ''), 256)")
+        reached = self._descend(self.leaves.withColumnRenamed("leaf", "listed"))
+        unproved = reached.where(~fold("listed", "proof").eqNullSafe(F.col("root")))
+        return altered.selectExpr("'altered' AS fault", "digest").unionByName(
+            unproved.selectExpr("'unproved' AS fault", "listed AS digest", "doc_id"), allowMissingColumns=True
+        )
+
+    def changes(self, later: "Manifest") -> DataFrame:
+        """Each `doc_id` whose rows differ in a later manifest, with its `change`: 'added', 'removed' or 'edited'.
+
+        Neither dataset is read, and with equal roots not even the leaves. An id that gains or loses one of several rows
+        is edited, and null is an id like any other.
+        """
+        if tuple(self.layout.fields) != tuple(later.layout.fields):
+            raise ValueError("Manifests compare only if their leaves cover the same fields")
+        both = self.leaves.selectExpr("*", "1 AS before", "0 AS after").union(later.leaves.selectExpr("*", "0", "1"))
+        totals = F.expr("sum(before) AS before"), F.expr("sum(after) AS after")
+        versions = both.where(F.lit(self.root != later.root)).groupBy("doc_id", "leaf").agg(*totals)
+        ids = versions.groupBy("doc_id").agg(*totals, F.expr("any(before != after) AS differs")).where("differs")
+        change = "CASE WHEN before = 0 THEN 'added' WHEN after = 0 THEN 'removed' ELSE 'edited' END AS change"
+        return ids.selectExpr("doc_id", change)
+
     def save(self, path: str) -> None:
         """Write the manifest to a new folder."""
         self.leaves.write.parquet(f"{path}/leaves.parquet")
@@ -119,8 +147,12 @@ class Manifest:
         files.write_text(self.nodes.sparkSession, f"{path}/head.json", json.dumps(head | asdict(self.layout)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Manifest":
+    def load(cls, spark: SparkSession, path: str, root: str | None = None) -> "Manifest":
+        """Read a saved manifest. Whoever can alter a dataset may have made a manifest to match, so give the `root` that
+        was published elsewhere: any other is then an error."""
         head = json.loads(spark.read.text(f"{path}/head.json").first().value)
+        if root is not None and head["root"] != root.lower():
+            raise ValueError(f"The manifest in {path} has the root {head['root']}, not {root}")
         layout = Layout(tuple(head.pop("fields")), head.pop("group_by"), head.pop("fan_out"))
         return cls(*(spark.read.parquet(f"{path}/{name}.parquet") for name in ("leaves", "nodes")), layout, **head)
 

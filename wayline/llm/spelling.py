@@ -1,17 +1,26 @@
 """Groups of spelling variants: a rare word is filed under a much more frequent one that is a single edit away."""
 
+import re
+import string
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm import corpus
+from wayline.llm.batches import on_rows
 from wayline.llm.pivots import SHORTEST_WORD, near_pairs
-from wayline.operators.skew import salted_join
+from wayline.operators.skew import lookup, salted_join
 from wayline.sources.scratch import stage
 
 # The letters of ASCII and the upper quarter of Latin-1.
 LETTER = r"[A-Za-z\u00C0-\u00FF]"
 MIN_LENGTH = 7
 
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
+
 
 def word_occurrences(docs: DataFrame, *, letter: str = LETTER, min_length: int = MIN_LENGTH) -> DataFrame:
     """`doc_id` and `word` for every maximal run of at least `min_length` letters, with A-Z lower-cased.
@@ -53,6 +62,35 @@ def spelling_variants(
     )
 
 
+def respell(docs: DataFrame, variants: DataFrame, *, letter: str = LETTER, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Every row of `docs` with each `word` of the `variants` replaced by its `root`, and their number `n_respelled`.
+
+    A rare word may be right as it is, so the variants can be reviewed and filtered first. Of several roots for a word,
+    the first in code point order is taken. A word in capitals or with a capital initial keeps them, as far as A-Z go.
+    Null and empty texts stay as they are, texts of any length are read whole, and repeated rows get equal results.
+    Further columns are kept, but for one named `n_respelled`. An empty corpus gives no rows.
+    """
+    roots = variants.where("root != word").groupBy("word").agg(F.min("root").alias("root"))
+    pattern = f"{letter}{{{min_length},}}+"
+    runs = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), 0)), corpus.ascii_lower)
+    held = lookup(corpus.texts(docs).select("doc", F.explode(runs).alias("word")), roots, ["word"])
+    rows = corpus.beside(docs, stage(held.groupBy("doc").agg(F.expr("collect_set(array(word, root)) AS swaps"))))
+    swap = on_rows(partial(_swapped, pattern), pa.struct({"text": pa.string(), "n": pa.int64()}))
+    rows = rows.withColumn("swapped", swap(F.expr("if(swaps IS NULL, '', text)"), "swaps"))
+    return corpus.unpacked(rows, text="if(swaps IS NULL, row.text, swapped.text)", n_respelled="swapped.n")
+
+
+def _swapped(pattern: str, text: str, swaps: list[list[str]] | None) -> tuple[str, int]:
+    roots, pieces, done = dict(swaps or []), [], 0
+    for run in re.finditer(pattern, text):
+        written, word = run[0], run[0].translate(_LOWER)
+        if (root := roots.get(word)) is not None:
+            n_capitals = len(root) if word != written == written.translate(_UPPER) else int(word[0] != written[0])
+            pieces.append(text[done : run.start()] + root[:n_capitals].translate(_UPPER) + root[n_capitals:])
+            done = run.end()
+    return "".join(pieces) + text[done:], len(pieces)
+
+
 def _roots_of_forms(formed: DataFrame) -> DataFrame:
     """The `root` of each `form` that has a form itself. Every round doubles the number of links followed."""
     variants = formed.where("form IS NOT NULL")
