@@ -4,17 +4,22 @@ import itertools
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.samples import rows_of
+from tests.samples import after, frame, place, road, rows_of
+from wayline.functions.projection import to_plane_if_valid
 from wayline.operators.crossings import simple_lines
 from wayline.operators.grid import CELL, edge_cells, edges_within, line_edges
 from wayline.operators.overlay import Areas
 from wayline.operators.proximity import Neighbourhood
 from wayline.operators.quadtree import LEAF, Quadtree
 from wayline.operators.runs import PIECE_ROWS
+from wayline.operators.skew import salted_cogroup, staged_join
+from wayline.plans.roads import RoadFinder
+from wayline.sources.scratch import stage
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -68,6 +73,34 @@ def test_overlay_and_distance_joins_give_the_same_rows_through_the_quadtree(sess
     assert min(map(len, broadcast)) > 500 and unevenness(touched) < 1.7
 
 
+def test_a_crowded_key_of_equal_rows_is_shared_among_calls_and_tasks(session):
+    def tally(rows, table):
+        lacking = set(rows["key"].to_pylist()) - set(table["key"].to_pylist())
+        return pa.table({"n_rows": [len(rows)], "n_sent": [len(table)], "n_lacking": [len(lacking)]})
+
+    rows = stage(session.range(0, 6000, 1, 8).selectExpr("if(id % 3 = 0, NULL, id % 500) AS key"))
+    table = stage(session.range(501).selectExpr("nullif(id, 500) AS key"))
+    calls = rows_of(salted_cogroup(rows, table, ["key"], tally, "n_rows long, n_sent long, n_lacking long"))
+    n_rows, n_sent, n_lacking = zip(*calls)
+    assert (sum(n_rows), sum(n_sent), sum(n_lacking)) == (6000, 510, 0) and max(n_rows) < 1000
+    session.conf.set(THRESHOLD, "-1")
+    assert unevenness(staged_join(rows, table, ["key"])) < 2 < unevenness(rows.repartition("key"))
+
+
+def test_roads_are_found_alike_when_the_map_is_too_large_to_broadcast(session):
+    chance = random.Random(1)
+    ways = [road(n, *((chance.uniform(0, 2000), chance.uniform(0, 2000)) for _ in range(3))) for n in range(20)]
+    places = [place(chance.uniform(-500, 2500), chance.uniform(-500, 2500)) for _ in range(1000)]
+    places += [place(1000, 1000)] * 500 + [(None, None), (0.0, 0.0)]
+    positions = frame(session, "vehicle_positions", [("v", None, "1", after(0.5), *spot) for spot in places])
+    finder, points = RoadFinder.of(frame(session, "map_layers", ways)), to_plane_if_valid(positions)
+    broadcast = finder.with_candidates(points).toArrow().to_pylist()
+    session.conf.set(THRESHOLD, "-1")
+    assert sorted(finder.with_candidates(points).toArrow().to_pylist(), key=str) == sorted(broadcast, key=str)
+    assert sum(len(row["candidates"]) for row in broadcast) > 500
+    assert rows_of(finder.with_candidates(points.where("x IS NULL")), "candidates") == [([],)] * 2
+
+
 def is_simple(line):
     """By trying all pairs of edges in whole numbers."""
 

@@ -68,6 +68,20 @@ def test_tracks_follow_legal_drives_rather_than_nearest_roads(spark, avenue, tmp
     assert messages == {"Tracepoint 1 is None", "Less than 2 points for map matching"}
 
 
+def test_tracks_match_alike_when_nothing_is_broadcast(spark, avenue):
+    def matched(session):
+        tables = Tables(session, avenue)
+        point_no = "row_number() OVER (PARTITION BY vehicle_id ORDER BY fetch_time) AS point_no"
+        points = tables["vehicle_positions"].where("longitude > 0").selectExpr("*", point_no)
+        chosen = matching.match(points, RoadFinder.of(tables["map_layers"])).points
+        return rows_of(chosen, "vehicle_id", "point_no", "status", "snap.road_id", "snap.along_m")
+
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.wayline.pieceRows", "4")
+    assert matched(shuffling) == matched(spark)
+
+
 def test_lines_take_in_unseen_roads_skip_scatter_and_break_at_gaps(spark, avenue):
     lines = roads.map_match_lines(spark, avenue)
     assert rows_of(lines, "vehicle_id", "first_point_no", "last_point_no", "round(length_m)", "n_vertices") == [

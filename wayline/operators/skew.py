@@ -3,14 +3,18 @@
 Null equals null in the keys, and `how` is 'inner', 'left', 'semi' or 'anti'.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wayline.operators.frames import join_nullable
 from wayline.operators.runs import piece_rows
-from wayline.session import shuffle_width
+from wayline.session import broadcast_limit, shuffle_width
 from wayline.sources.scratch import stage, staged_bytes
 
 BROADCAST_BYTES = 2**20
@@ -18,6 +22,7 @@ BROADCAST_BYTES = 2**20
 # Every other key has less than this share of the rows.
 _MOST_CROWDED = 10_000
 _SALTS_PER_TASK = 4
+_TABLE_BYTES_PER_SLOT = 2**23
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +33,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted_join(rows, table, keys, how)
 
 
+def staged_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a staged table: plainly while Spark will broadcast it, and beyond that size by `salted_join`."""
+    if staged_bytes(table) <= broadcast_limit(rows.sparkSession):
+        return join_nullable(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that deals the rows of crowded keys out among tasks. Finding those takes a pass over `rows`."""
     spark, key = rows.sparkSession, F.xxhash64(*keys)
@@ -44,3 +56,32 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
     copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return join_nullable(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_cogroup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give `work` about a piece's worth of staged rows at a time, with at least the staged table's rows of their keys.
+
+    Where a join would repeat a wide row of the table for every row that it meets, here it travels once per piece. Small
+    keys share a call, and a crowded key is cut into as many pieces as it fills.
+    """
+    spark, share = rows.sparkSession, piece_rows(rows.sparkSession)
+    counts = rows.groupBy(*keys).count().where(f"count > {share}")
+    crowded = stage(counts.selectExpr(*keys, f"int(ceil(count / {share})) AS _pieces"))
+    n_slots = math.ceil(max(rows.count() / share, staged_bytes(table) / _TABLE_BYTES_PER_SLOT, shuffle_width(spark)))
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(some: pa.Table, theirs: pa.Table) -> pa.Table:
+        # Timestamps arrive labelled with the session's zone, but must return labelled UTC.
+        return work(some.drop_columns("_slot"), theirs.drop_columns("_slot")).cast(declared)
+
+    def slotted(side: DataFrame, salt: str) -> DataFrame:
+        salted = staged_join(side, crowded, keys, "left").withColumn("_piece", F.expr(salt))
+        return salted.withColumn("_slot", F.pmod(F.xxhash64(*keys, "_piece"), F.lit(n_slots)))
+
+    # A row's place in its staged file is the same when a task is run again, and tells even equal rows apart.
+    placed = rows.withColumn("_place", F.expr("xxhash64(_metadata.file_name, _metadata.row_index)"))
+    dealt = slotted(placed, "int(pmod(_place, coalesce(_pieces, 1)))").select("_slot", *rows.columns)
+    copied = slotted(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))").select("_slot", *table.columns)
+    return dealt.groupBy("_slot").cogroup(copied.groupBy("_slot")).applyInArrow(apply, schema)
