@@ -111,9 +111,10 @@ class ShardedFilter:
         Filters of up to `broadcast_bytes` in all go to the rows, which are then not shuffled. Beyond that, each
         distinct key goes to its shard, in portions of bounded size.
         """
+        # Keys that come straight from Python would take a second worker per task, which executors then keep alive.
+        rows = stage(rows)
         if figures(self.shards, n_bytes="coalesce(sum(length(slots)), 0)")["n_bytes"] <= broadcast_bytes:
             return self._screen_in_place(rows)
-        rows = stage(rows)
         n_portions = rows.count() // (self.n_shards * _KEYS_PER_SHARD) + 1
         keys = rows.select(*KEY).distinct().selectExpr("*", f"pmod(low, {n_portions}) AS portion")
         asked = _routed(keys, self.n_shards)
