@@ -23,6 +23,23 @@ def test_each_function_gives_the_figure_worked_out_by_hand(spark):
         "geo_from_text(geo_as_text(yard)) = yard": True,
         "geo_from_text('POINT (1')": None,
         "size(geo_cells(path, 10, 5))": 8,
+        "geo_vertices(geo_square(-1, 2, 10))": [(-10, 20), (0, 20), (0, 30), (-10, 30), (-10, 20)],
+        "geo_square(NULL, 2, 10)": None,
+        "round(geo_area(geo_circle(geo_point(3, 4), 10)))": 312,
+        "round(geo_length(geo_intersection(path, geo_circle(geo_point(0, 5), 2))), 6)": 4,
+        "geo_circle(path, 10)": None,
+        "geo_type(geo_intersection(path, yard))": "MULTILINESTRING",
+        "geo_type(yard)": "POLYGON",
+        "geo_is_empty(geo_difference(yard, yard))": True,
+        "geo_is_empty(path)": False,
+        "geo_is_empty(geo_point(NULL, 1))": None,
+        "geo_within_distance(geo_point(13, 14), yard, 5)": True,
+        "geo_within_distance(geo_point(13, 14), yard, 4.5)": False,
+        "trajectory_of(concat(reverse(trip), array(NULL, struct(9D AS x, 0D AS y, 200D AS t_s)), trip)) = trip": True,
+        "trajectory_of(array(struct(double('NaN') AS x, 0D AS y, 1D AS t_s)))": None,
+        "geo_length(trajectory_line(trip))": 8,
+        "trajectory_visits(trip, geo_point(4, 1.5), 2.5)": [(125, 175, 4)],
+        "trajectory_visits(trip, yard, NULL)": None,
         "geo_as_text(place_at(trip, 125))": "SRID=5514;POINT (2.0 0.0)",
         "geo_x(place_at(trip, 0)) + geo_x(place_at(trip, 999))": 8,
         "size(geo_vertices(yard))": 10,
@@ -66,6 +83,16 @@ def test_sql_alone_measures_what_trips_drive_outside_the_province(spark, town):
     compare.assert_same_rows(spatial_sql(spark, town, sql=text, date=SERVICE_DATE).toArrow(), expected)
 
 
+def test_sql_alone_clips_a_grid_to_the_province(spark, tiny_town):
+    text = """WITH province AS (SELECT geom, geo_cells(geom, 1000) AS cells FROM map_features WHERE layer = 'province'),
+        squares AS (SELECT *, geo_square(cell_x, cell_y, 1000) square FROM (SELECT geom, inline(cells) FROM province))
+        SELECT cell_x, cell_y, geo_area(part) AS area_m2
+        FROM (SELECT *, explode(array(geo_intersection(square, geom))) AS part FROM squares)
+        WHERE NOT geo_is_empty(part)"""
+    expected = geography.province_grid(spark, tiny_town).where("in_province").drop("in_province").toArrow()
+    compare.assert_same_rows(spatial_sql(spark, tiny_town, sql=text).toArrow(), expected)
+
+
 def test_sql_projects_as_the_jobs_do(spark, tiny_town):
     there = "SELECT max(geo_distance(geom, geo_transform(geo_point(stop_lon, stop_lat, 4326), 5514))) FROM stops"
     assert spatial_sql(spark, tiny_town, sql=there).first()[0] < 1e-7

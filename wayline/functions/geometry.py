@@ -147,6 +147,18 @@ def firsts(groups: np.ndarray) -> np.ndarray:
     return np.diff(groups, prepend=-1) != 0
 
 
+def either_null(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    return ones.is_null().to_numpy(zero_copy_only=False) | others.is_null().to_numpy(zero_copy_only=False)
+
+
+def times_at(trajectories: pa.Array, path: Edges, edge: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """When the trajectories, whose edges are the `path`, are at these shares of these edges."""
+    (times,), instant_at, row = ragged.fields(trajectories, "t_s"), ragged.starts(trajectories), path.row[edge]
+    before = instant_at[row] + edge - path.bounds[row]
+    after = np.minimum(before + 1, instant_at[row + 1] - 1)
+    return times[before] + share * (times[after] - times[before])
+
+
 def pack_geometries(rows: list[list[list[np.ndarray]]], dimension: np.ndarray, missing: np.ndarray) -> pa.Array:
     """Plane geometries from the parts of each row."""
     parts = [part for row in rows for part in row]

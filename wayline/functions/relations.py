@@ -19,8 +19,10 @@ from wayline.functions.geometry import (
     approaches,
     cross,
     edge_pairs,
+    either_null,
     firsts,
     pack_geometries,
+    times_at,
 )
 from wayline.functions.planar import TIE_M
 from wayline.functions.projection import PLANE_SRID, WGS84_SRID, degrees_of, plane_of
@@ -37,7 +39,7 @@ def projected(geometries: pa.Array, targets: pa.Array) -> pa.Array:
     part_at, ring_at, place_at = (ragged.starts(lists) for lists in (parts, parts.flatten(), rings))
     row, (x, y) = ragged.owners(place_at[ring_at[part_at]]), map(np.copy, ragged.fields(rings, 0, 1))
     systems = np.column_stack([srids.fill_null(0).to_numpy() for srids in (sources, targets)])
-    missing = _either_null(geometries, targets)
+    missing = either_null(geometries, targets)
     for source, target in np.unique(systems[~missing & (systems[:, 0] != systems[:, 1])], axis=0).tolist():
         if (source, target) not in _PROJECTIONS:
             raise ValueError(f"There is no projection from SRID {source} to {target}")
@@ -63,7 +65,17 @@ def intersects(ones: pa.Array, others: pa.Array) -> pa.Array:
     one, other = Edges.of(ones), Edges.of(others)
     shared = _nearest(one, other, 0)[0] <= TIE_M
     shared[other.row[_covered_rings(other, one)]] = True
-    return pa.array(shared, mask=_either_null(ones, others))
+    return pa.array(shared, mask=either_null(ones, others))
+
+
+@F.arrow_udf(BooleanType())
+def within_distance(ones: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
+    """Whether the two come within so many metres, the limit included. What lies further apart is not measured."""
+    one, other = Edges.of(ones), Edges.of(others)
+    limit = limits.cast(pa.float64()).to_numpy(zero_copy_only=False)
+    metres = _nearest(one, other, np.nan_to_num(limit))[0]
+    metres[other.row[_covered_rings(other, one)]] = 0
+    return pa.array(np.isfinite(metres) & (metres <= limit + TIE_M), mask=either_null(ones, others) | np.isnan(limit))
 
 
 @F.arrow_udf(_APPROACH)
@@ -72,12 +84,10 @@ def nearest_approach(trajectories: pa.Array, targets: pa.Array) -> pa.Array:
     `place`. Among edges that are equally near the earliest wins, so an area is approached where it is first entered."""
     path = Edges.of_lines(trajectories)
     metres, edge, share = _nearest(path, Edges.of(targets), np.inf)
-    missing, instant_at = np.isinf(metres), ragged.starts(trajectories)
+    missing = np.isinf(metres)
     rows, edge, share = np.flatnonzero(~missing), edge[~missing], share[~missing]
-    (times,), before = ragged.fields(trajectories, "t_s"), instant_at[rows] + edge - path.bounds[rows]
-    after = np.minimum(before + 1, instant_at[rows + 1] - 1)
     when, where = np.zeros(len(metres)), np.zeros(len(metres), complex)
-    when[rows], where[rows] = times[before] + share * (times[after] - times[before]), path.place(edge, share)
+    when[rows], where[rows] = times_at(trajectories, path, edge, share), path.place(edge, share)
     places = pack_geometries([[[place]] for place in where[:, None]], np.full(len(where), POINTS), missing)
     return pa.StructArray.from_arrays([metres, when.round(6), places], _APPROACH.names, mask=pa.array(missing))
 
@@ -97,18 +107,14 @@ def intersection(ones: pa.Array, others: pa.Array) -> pa.Array:
             if crossing[row] and not (rows[row] and abs(rows[row][-1][0][0] - place) <= TIE_M):
                 rows[row].append([np.array([place])])
         dimension[crossing] = POINTS
-    return pack_geometries(rows, dimension, _either_null(ones, others))
+    return pack_geometries(rows, dimension, either_null(ones, others))
 
 
 @F.arrow_udf(GEOMETRY)
 def difference(ones: pa.Array, others: pa.Array) -> pa.Array:
     """What is left of the first without the second."""
     one = Edges.of(ones)
-    return pack_geometries(_overlay(one, Edges.of(others), inside=False), one.dimension, _either_null(ones, others))
-
-
-def _either_null(ones: pa.Array, others: pa.Array) -> np.ndarray:
-    return ones.is_null().to_numpy(zero_copy_only=False) | others.is_null().to_numpy(zero_copy_only=False)
+    return pack_geometries(_overlay(one, Edges.of(others), inside=False), one.dimension, either_null(ones, others))
 
 
 def _covered_rings(one: Edges, other: Edges) -> np.ndarray:
@@ -117,10 +123,10 @@ def _covered_rings(one: Edges, other: Edges) -> np.ndarray:
     return edge[other.covers(one.tail[edge], one.row[edge])[0]]
 
 
-def _nearest(one: Edges, other: Edges, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearest(one: Edges, other: Edges, reach: float | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row, the distance to the other and the edge and share where it is first reached. Beyond the reach, the
     distance may be given as infinite."""
-    least = np.full(len(one.dimension), float(reach))
+    least = np.full(len(one.dimension), reach, float)
 
     def may_be_nearest(row, apart, radii, first_places) -> np.ndarray:
         np.minimum.at(least, row, np.abs(first_places))

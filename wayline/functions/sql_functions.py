@@ -8,16 +8,19 @@ from collections.abc import Collection
 from pyspark.sql import SparkSession
 
 from wayline.functions import referencing, relations, wkt
+from wayline.functions.arrays import pick_sql
 from wayline.functions.clock import midnight_us_sql
 from wayline.functions.geodesy import great_circle_sql
 from wayline.functions.geometry import GEOMETRY, LINES, POINTS, POLYGONS
 from wayline.functions.planar import length_sql, place_at_sql
 from wayline.functions.projection import PLANE_SRID, WGS84_SRID
+from wayline.functions.visits import visits
 
 _GEOMETRY = GEOMETRY.simpleString()
 _TRAJECTORY = "array<struct<x: double, y: double, t_s: double>>"
 _SRID = f"srid int DEFAULT {PLANE_SRID}"
 _EDGES_PER_BOX = 8
+_CIRCLE_SIDES = 32
 # Filled in when a function is registered, since it depends on the configured zone.
 _MIDNIGHT = "<midnight_us>"
 
@@ -80,6 +83,27 @@ def _cells() -> str:
     return f"array_distinct(flatten(transform({boxes}, box -> {covered})))"
 
 
+def _square() -> str:
+    corners = ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))
+    ring = ", ".join(f"struct((cell_x + {east}) * size_m, (cell_y + {north}) * size_m)" for east, north in corners)
+    square = geometry_sql(POLYGONS, f"array(array(array({ring})))")
+    return f"if(cell_x IS NOT NULL AND cell_y IS NOT NULL AND size_m > 0, {square}, NULL)"
+
+
+def _circle() -> str:
+    x, y, angle = _FIRST.format("g", "x"), _FIRST.format("g", "y"), f"i % {_CIRCLE_SIDES} * 2 * pi() / {_CIRCLE_SIDES}"
+    corner = f"struct({x} + radius_m * cos({angle}), {y} + radius_m * sin({angle}))"
+    circle = geometry_sql(POLYGONS, f"array(array(transform(sequence(0, {_CIRCLE_SIDES}), i -> {corner})))")
+    return f"if(g.dimension = {POINTS} AND size(g.parts) = 1 AND radius_m > 0, {circle}, NULL)"
+
+
+def _in_time_order() -> str:
+    finite = "filter(instants, p -> abs(p.x + p.y + p.t_s) < double('infinity'))"
+    timed = f"sort_array({pick_sql(finite, 't_s', 'x', 'y')})"
+    rising = pick_sql("filter(timed, (p, i) -> i = 0 OR p.t_s > timed[i - 1].t_s)", "x", "y", "t_s")
+    return f"transform(array({timed}), timed -> if(size(timed) > 0, {rising}, NULL))[0]"
+
+
 def _during() -> str:
     first, last = "greatest(from_s, array_min(trajectory.t_s))", "least(to_s, array_max(trajectory.t_s))"
     instant = f"transform(array({place_at_sql('trajectory', '_t')}), p -> struct(p.x AS x, p.y AS y, _t AS t_s))[0]"
@@ -95,6 +119,18 @@ _FIRST = "get(get(get({}.parts, 0), 0), 0).{}"
 _IN_SQL = {
     "geo_point": (f"x double, y double, {_SRID}", _GEOMETRY, "A point", point_sql("x", "y", "srid")),
     "geo_line": (f"line array<struct<x: double, y: double>>, {_SRID}", _GEOMETRY, "A line", line_sql("line", "srid")),
+    "geo_square": (
+        "cell_x int, cell_y int, size_m double",
+        _GEOMETRY,
+        "One of the geo_cells as a polygon",
+        _square(),
+    ),
+    "geo_circle": (
+        f"g {_GEOMETRY}, radius_m double",
+        _GEOMETRY,
+        f"A polygon with {_CIRCLE_SIDES} corners at a positive radius around a single point, else null",
+        _requiring(PLANE_SRID, _circle(), "g"),
+    ),
     "geo_from_text": (
         "text string",
         _GEOMETRY,
@@ -103,6 +139,18 @@ _IN_SQL = {
             p -> if(p IS NULL, NULL, {geometry_sql(dimension_sql("p.kind"), "p.parts", "p.srid")}))[0]""",
     ),
     "geo_as_text": (f"g {_GEOMETRY}", "string", "Well-known text", f"'SRID=' || g.srid || ';' || {_text()}"),
+    "geo_type": (
+        f"g {_GEOMETRY}",
+        "string",
+        "POINT, LINESTRING or POLYGON, after MULTI if there are several parts",
+        "if(size(g.parts) > 1, 'MULTI', '') || elt(g.dimension + 1, 'POINT', 'LINESTRING', 'POLYGON')",
+    ),
+    "geo_is_empty": (
+        f"g {_GEOMETRY}",
+        "boolean",
+        "Whether there is no vertex, as in the intersection of geometries that lie apart",
+        "array_size(flatten(flatten(g.parts))) = 0",
+    ),
     "geo_x": (f"g {_GEOMETRY}", "double", "The x or longitude of the first vertex", _FIRST.format("g", "x")),
     "geo_y": (f"g {_GEOMETRY}", "double", "The y or latitude of the first vertex", _FIRST.format("g", "y")),
     "geo_vertices": (
@@ -130,6 +178,18 @@ _IN_SQL = {
         "Square cells that cover all within a margin of the geometry. Explode them and join on them",
         _requiring(PLANE_SRID, _cells(), "g"),
     ),
+    "trajectory_of": (
+        f"instants {_TRAJECTORY}",
+        _TRAJECTORY,
+        "The finite instants in order of time, of simultaneous ones the lowest place, or null if there are none",
+        _in_time_order(),
+    ),
+    "trajectory_line": (
+        f"trajectory {_TRAJECTORY}",
+        _GEOMETRY,
+        "The line along which a trajectory runs",
+        line_sql(pick_sql("trajectory", "x", "y")),
+    ),
     "place_at": (
         f"trajectory {_TRAJECTORY}, at_s double",
         _GEOMETRY,
@@ -159,6 +219,7 @@ _ON_ARROW = {
     "geo_transform": relations.projected,
     "geo_distance": relations.distance,
     "geo_intersects": relations.intersects,
+    "geo_within_distance": relations.within_distance,
     "geo_intersection": relations.intersection,
     "geo_difference": relations.difference,
     "geo_locate": referencing.fraction_of,
@@ -166,6 +227,7 @@ _ON_ARROW = {
     "geo_substring": referencing.substring,
     "geo_is_simple": referencing.is_simple,
     "nearest_approach": relations.nearest_approach,
+    "trajectory_visits": visits,
 }
 FUNCTIONS = frozenset(_IN_SQL | _ON_ARROW)
 

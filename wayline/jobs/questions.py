@@ -91,6 +91,25 @@ SELECT trip_id, route_id, startdate, shape_id, planned_m, start * planned_m AS f
 FROM ended WHERE planned_m > 0
 """
 
+# Each unbroken stay of an observed trip in a district.
+DISTRICT_VISITS_SQL = """
+WITH districts AS (
+    SELECT feature_id AS district_id, feature_name AS district_name, geom FROM map_features WHERE layer = 'district'),
+passed AS (SELECT trip_id, route_id, startdate, geo_cells(geom, 1000) AS cells FROM observed_trips),
+covered AS (SELECT district_id, geo_cells(geom, 1000) AS cells FROM districts),
+near AS (
+    SELECT DISTINCT trip_id, route_id, startdate, district_id
+    FROM (SELECT trip_id, route_id, startdate, inline(cells) FROM passed)
+        JOIN (SELECT district_id, inline(cells) FROM covered) USING (cell_x, cell_y)),
+pairs AS (
+    SELECT trip_id, route_id, startdate, district_id, district_name, trajectory_visits(trajectory, d.geom, 0) AS visits
+    FROM near JOIN observed_trips USING (trip_id, route_id, startdate) JOIN districts d USING (district_id)),
+stays AS (SELECT *, posexplode(filter(visits, visit -> visit.to_s > visit.from_s)) AS (n_earlier, stay) FROM pairs)
+SELECT trip_id, route_id, startdate, district_id, district_name, n_earlier + 1 AS visit_no, stay.from_s AS entry_s,
+    stay.to_s AS exit_s, stay.length_m, 3.6D * stay.length_m / (stay.to_s - stay.from_s) AS speed_kmh
+FROM stays
+"""
+
 # A word, and what marks it as defined by a WITH clause. Strings and comments are matched only to be passed over.
 _NAME = re.compile(r"'(?:\\.|[^\\'])*'|--[^\n]*|/\*.*?\*/|(\w+)(\s+AS\s*\()?", re.IGNORECASE | re.DOTALL)
 
@@ -134,6 +153,15 @@ def served_stretches(spark: SparkSession, data_dir: str, *, build: str | None =
     return spatial_sql(spark, data_dir, sql=SERVED_STRETCHES_SQL, build=build)
 
 
+def district_visits(spark: SparkSession, data_dir: str, *, build: str | None = None) -> DataFrame:
+    """Find when each observed trip entered and left each district, to share vehicle hours and distance among them.
+
+    A trip that comes back has a further `visit_no`, counted from 1 per district. Borders are inside and holes outside,
+    and a touch of no duration is no visit. Times are seconds from local midnight of the trip's `startdate`.
+    """
+    return spatial_sql(spark, data_dir, sql=DISTRICT_VISITS_SQL, build=build)
+
+
 def views(
     tables: Tables, date: str = OBSERVED_DATE, build: str | None = None, schedule_build: str | None = None
 ) -> dict[str, Callable[[], DataFrame]]:
