@@ -145,3 +145,12 @@ def test_the_parquet_files_alone_hold_a_capture_when_it_ends(session, tmp_path,
         captured = capture.position_capture(session, str(tmp_path), output=str(tmp_path), every_s=every_s)
         assert rows_of(session.read.parquet(files), *captured.columns) == rows_of(captured)
         assert capture_files.read(session, files, "vehicle_positions").count() == 2 * polls.stop
+
+
+def test_a_capture_that_outlasts_a_regular_fold_ends_up_whole(session, tmp_path):
+    n_batches = runner.FOLD_BATCHES + 5
+    land_in_turn(tmp_path, "position_polls", (poll_of(n)["position_polls"] for n in range(n_batches)))
+    captured = rows_of(capture.position_capture(session, str(tmp_path), output=str(tmp_path)), "trip_id", "fetch_time")
+    assert len(list(tmp_path.glob("captured_positions.checkpoint/commits/[0-9]*"))) == n_batches
+    stored = session.read.parquet(str(tmp_path / "captured_positions.parquet"))
+    assert rows_of(stored, "trip_id", "fetch_time") == captured and len(captured) == 2 * n_batches
