@@ -1,7 +1,7 @@
 from tests import compare
 from tests.samples import rows_of
 from wayline.functions.sql_functions import register_functions
-from wayline.jobs import delays, geography, observed, reports, timetable
+from wayline.jobs import delays, geography, observed, reports, schedule, timetable
 from wayline.jobs.questions import spatial_sql, sql_stop_delays
 from wayline.region import SERVICE_DATE
 
@@ -68,6 +68,13 @@ def test_each_function_gives_the_figure_worked_out_by_hand(spark):
     assert dict(zip(expected, found.first())) == expected
 
 
+def test_functions_work_after_a_job_has_used_the_code_that_they_share(spark, tiny_town):
+    assert schedule.shape_lines(spark, tiny_town).toArrow().num_rows > 0
+    session = spark.newSession()
+    register_functions(session)
+    assert session.sql("SELECT geo_is_simple(geo_line(array(struct(0D, 0D), struct(9D, 0D))))").first()[0]
+
+
 def test_sql_alone_finds_the_stop_delays_of_a_stored_build(spark, tiny_town, tmp_path):
     observed.realtime_trips_build(spark, tiny_town, output=str(tmp_path))
     expected = delays.stop_delays(spark, tiny_town, build=str(tmp_path)).toArrow()

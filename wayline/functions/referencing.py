@@ -15,6 +15,9 @@ from wayline.functions import ragged, simplicity
 from wayline.functions.geometry import GEOMETRY, LINES, POINTS, Edges, firsts, nearest_share, pack_geometries
 from wayline.functions.planar import TIE_M
 
+# The bare function: once used, the column function holds a JVM object, which cannot be sent to executors.
+_stays_clear = simplicity.is_simple.func
+
 
 class _Measured(NamedTuple):
     """A batch of lines, with the metres at which each edge begins and ends and the `length` of each row."""
@@ -84,7 +87,7 @@ def is_simple(lines: pa.Array) -> pa.Array:
     kilometres = np.column_stack([edges.tail[kept], edges.head[kept]]).ravel() / 1000
     bounds = 2 * edges.row[kept].searchsorted(np.arange(len(lines) + 1))
     vertices = ragged.pack_structs(bounds, lon=kilometres.real.copy(), lat=kilometres.imag.copy())
-    return simplicity.is_simple.func(vertices)
+    return _stays_clear(vertices)
 
 
 def _between(lines: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
