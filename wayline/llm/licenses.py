@@ -1,8 +1,8 @@
 """The licence of every file: its own notice if it has one, otherwise that of the nearest licence file above it.
 
 Notices are compared with templates by the cosine of sparse TF-IDF vectors over words and word pairs. A notice that
-stands in a million files is scored once, and a directory is resolved once for all its files. Everything here is
-built-in Spark SQL.
+stands in a million files is scored once, and a directory is resolved once for all its files. Notices and directories
+grow with the corpus, so they are joined by shuffles at every size. Everything here is built-in Spark SQL.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayline.llm.license_templates import PROPRIETARY, default_templates
 from wayline.operators.frames import let
-from wayline.operators.skew import lookup
+from wayline.operators.skew import lookup, salted_join
 from wayline.sources.scratch import stage
 
 UNRECOGNISED = "NOASSERTION"
@@ -57,10 +57,10 @@ def scan_licenses(
     notices = listed.selectExpr("file", "inline(notices)").withColumn("notice", F.xxhash64("text", "is_title"))
     templates = default_templates(files.sparkSession) if templates is None else templates
     matches = _matches(stage(notices.drop("file").distinct()), templates, min_cosine, min_margin)
-    stated = lookup(notices.select("file", "notice").distinct(), matches, ["notice"]).groupBy("file")
-    known = lookup(listed.drop("notices"), stated.agg(F.min("match").alias("own")), ["file"], "left")
+    stated = salted_join(notices.select("file", "notice").distinct(), matches, ["notice"]).groupBy("file")
+    known = salted_join(listed.drop("notices"), stated.agg(F.min("match").alias("own")), ["file"], "left")
     known = stage(known.withColumn("own", F.expr(f"coalesce(own, IF(is_license, {_unrecognised(_UNREAD)}, NULL))")))
-    return lookup(known, _nearest_licenses(known), ["folder"], "left").selectExpr(
+    return salted_join(known, _nearest_licenses(known), ["folder"], "left").selectExpr(
         "doc_id",
         "repo",
         "path",
@@ -166,4 +166,5 @@ def _nearest_licenses(known: DataFrame) -> DataFrame:
     folders = known.where("path IS NOT NULL").select("folder").distinct()
     levels = folders.selectExpr("folder", "explode(sequence(0, size(folder.steps))) AS depth")
     ancestors = levels.selectExpr("*", "struct(folder.repo, slice(folder.steps, 1, depth) AS steps) AS ancestor")
-    return lookup(ancestors, granted, ["ancestor"]).groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
+    governed = salted_join(ancestors, granted, ["ancestor"])
+    return governed.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
