@@ -47,7 +47,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -78,6 +78,19 @@ def test_pattern_matches_are_those_of_a_plain_search(spark, town, tmp_path):
         assert [span for span in spans.split(",") if span and not span.startswith("literal")] == base
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    chance = random.Random(3)
+    pieces = ["PASSWD", "\u017fecret", "ApiKey'", " : ", "=", "\0", "\ufeff", "\r\n", "e\u0301", "\U0010ffff", "\uffff"]
+    pieces += ["AKIA0123456", "ABCDEFG", "0123abcd", "token="]
+    texts = ['😀 token = "0123456789abcdef"', "AKIA0123456789TOKEN=abcdefghijkl"]
+    texts += ["".join(chance.choices(pieces, k=length)) for length in [40] * 200 + [60_000]]
+    table(spark, "doc_id long, text string", list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(jobs.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert [spans for _, spans, _ in found[:2]] == ["assign:2:27,hex:11:27", "access:0:19,assign:14:32"]
+    digests = [hashlib.sha256(",".join(base_spans(text)).encode()).hexdigest() for text in texts]
+    assert [digest for *_, digest in found] == digests
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     chain = "".join(f"v{i + 1} = v{i} + v{i}\n" for i in range(20_000))
     key = 'é token = "0123456789abcdef0123" end'

@@ -12,7 +12,7 @@ from wayline.llm.manifest import Manifest, siblings
 from wayline.llm.mixing import Mix, cyclic_weights, mix_sources
 from wayline.llm.passages import dedup_passages
 from wayline.llm.quotes import chat_turns, thread_messages, transcripts
-from wayline.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from wayline.llm.secret_scan import KINDS, PATTERN_KINDS, scan_secrets
 from wayline.llm.simhash import near_duplicates
 from wayline.llm.spelling import MIN_LENGTH, respell, spelling_variants, word_occurrences
 from wayline.llm.toxicity import THRESHOLD, ToxicityModel
@@ -70,10 +70,18 @@ def toxicity_scores(spark: SparkSession, folder: str, *, threshold: float = THRE
 
 
 def secret_spans(spark: SparkSession, folder: str, *, min_score: float = 0.5) -> DataFrame:
-    """Where each document holds secrets, as kind:start:end, with counts and a digest of the fixed patterns' share."""
+    """Where each document holds secrets, as kind:start:end, with counts and a digest of the fixed patterns' share.
+
+    A pattern's span is its whole match, so that of an assignment begins with the name.
+    """
+
+    def span(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"])
+        text = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"], rank, secret["end"], text.alias("text"))
 
     def listed(secrets: Column | str) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -79,7 +79,7 @@ _CODE_WORD = re.compile(r"[A-Za-z_.]+")
 
 _FOUND = pa.struct(
     {
-        "matches": records(start=pa.int32(), rank=pa.int32(), end=pa.int32()),
+        "matches": records(start=pa.int32(), rank=pa.int32(), end=pa.int32(), match_start=pa.int32()),
         "literals": records(
             start=pa.int32(), value=pa.string(), target=pa.string(), weight=pa.float64(), folded_length=pa.int32()
         ),
@@ -94,12 +94,14 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5) -> DataFrame:
     A secret has a `kind` from `KINDS`, the `start` and `end` of its value in code points with the end excluded, a
     `score`, and for a literal the sensitive `target` name. Pattern matches score 1, and a literal that one of them
     covers is not listed again. Secrets are ordered by start, then kind; those of different kinds may overlap.
+    `match_start` is where the whole match begins: at the name for the kind `assign`, and else at the value.
 
     Null and empty texts have none, texts of any length are read whole, repeated rows get the same result, and an empty
     corpus gives no rows. Nothing is shuffled.
     """
     found = on_rows(_found, _FOUND)
-    matches = "transform(found.matches, m -> struct(m.start, m.rank, m.end, 1D AS score, string(NULL) AS target))"
+    matches = """transform(
+        found.matches, m -> struct(m.start, m.rank, m.end, 1D AS score, string(NULL) AS target, m.match_start))"""
     literals = F.transform(
         "found.literals",
         lambda literal: F.struct(
@@ -108,6 +110,7 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5) -> DataFrame:
             (literal["start"] + F.length(literal["value"])).alias("end"),
             (literal["weight"] * _likeness(literal["value"], literal["folded_length"])).alias("score"),
             literal["target"].alias("target"),
+            literal["start"].alias("match_start"),
         ),
     )
     ordered = F.sort_array(F.concat(F.expr(matches), F.filter(literals, lambda span: span["score"] >= min_score)))
@@ -115,7 +118,7 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5) -> DataFrame:
         ordered,
         lambda span: F.struct(
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
-            *(span[name].alias(name) for name in ("start", "end", "score", "target")),
+            *(span[name].alias(name) for name in ("start", "end", "score", "target", "match_start")),
         ),
     )
     return corpus.unpacked(let(corpus.beside(docs), found=found("text")), secrets=secrets)
@@ -147,7 +150,7 @@ def _likeness(value: Column, folded_length: Column) -> Column:
 def _found(text: str) -> tuple[list[tuple], list[tuple]]:
     """The pattern matches of a text, and the other literals that reach a sensitive name."""
     matches = [
-        (match.start(1), rank, match.end(1))
+        (match.start(1), rank, match.end(1), match.start())
         for rank, (pattern, least) in enumerate(_PATTERNS.values())
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -155,7 +158,7 @@ def _found(text: str) -> tuple[list[tuple], list[tuple]]:
     if not any(sign in text for sign in _SIGNS_OF_ASSIGNMENT):
         return matches, []
     covered = bytearray(len(text))
-    for start, _, end in matches:
+    for start, _, end, _ in matches:
         covered[start:end] = b"\1" * (end - start)
     return matches, [(start, text[start:end], *rest) for start, end, *rest in _reached(text) if 0 in covered[start:end]]
 
