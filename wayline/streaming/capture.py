@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from wayline.functions.clock import utc_date
 from wayline.jobs.roads import matched_to_roads
 from wayline.operators.frames import figures, no_rows
-from wayline.plans import matching, polls, tracks
+from wayline.plans import matching, polls
 from wayline.plans.driven import Drives
 from wayline.session import together
 from wayline.sources import feed_messages, files
@@ -83,7 +83,7 @@ def capture_to_match(
     # With its capture before the vehicle's id, no track spans two captures, and one run of the matcher serves them all.
     tagged = F.expr("concat(capture_id, coalesce(':' || vehicle_id, ''))")
     positions = CAPTURED_POSITIONS.read(store).withColumn("vehicle_id", tagged)
-    result = matched_to_roads(Tables(spark, data_dir), lambda: tracks.kept_points(tracks.screened(positions)))
+    result = matched_to_roads(Tables(spark, data_dir), positions).staged()
     drives, exports = Drives.of(result), MatchedFiles(store, apart_by=["capture_id"])
     accounts, *_ = together(
         spark,
