@@ -79,10 +79,11 @@ def capture_to_match(
     `realtime_trips_build` and `match_error_report`.
     """
     store = Store(spark, output)
-    position_capture(spark, data_dir, output=store.folder, every_s=every_s, duration_s=duration_s)
+    captured = position_capture(spark, data_dir, output=store.folder, every_s=every_s, duration_s=duration_s)
     # With its capture before the vehicle's id, no track spans two captures, and one run of the matcher serves them all.
     tagged = F.expr("concat(capture_id, coalesce(':' || vehicle_id, ''))")
-    positions = CAPTURED_POSITIONS.read(store).withColumn("vehicle_id", tagged)
+    # Each capture has files of its own, which are too many to open for every pass.
+    positions = stage(captured.withColumn("vehicle_id", tagged).hint("rebalance"))
     result = matched_to_roads(Tables(spark, data_dir), positions).staged()
     drives, exports = Drives.of(result), MatchedFiles(store, apart_by=["capture_id"])
     accounts, *_ = together(
