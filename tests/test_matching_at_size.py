@@ -45,3 +45,28 @@ def test_moves_on_a_small_map_never_become_rows_and_cost_the_same(spark, quarter
     columns = "vehicle_id", "point_no", "status", "snap.*"
     assert rows_of(within_tasks, *columns) == rows_of(matched(spark, quarter).points, *columns)
     assert within_tasks.where("snap IS NOT NULL").count() == 104
+
+
+def test_fixes_take_no_shuffle_and_blocks_change_neither_them_nor_speeds(spark, quarter, monkeypatch, capsys):
+    whole = Drives.of(matched(spark, quarter).staged())
+    whole.fixes().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    whole.road_speeds().explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+    monkeypatch.setattr(roads, "BLOCK_STEPS", 6)
+    in_blocks = Drives.of(matched(spark, quarter).staged())
+    assert whole.split is None and in_blocks.split is not None
+    assert rows_of(in_blocks.fixes()) == rows_of(whole.fixes())
+    speeds = "road_id", "round(distance_m, 6)", "round(duration_s, 6)"
+    assert rows_of(in_blocks.road_speeds(), *speeds) == rows_of(whole.road_speeds(), *speeds)
+
+
+def test_large_exports_are_compressed_and_still_give_trajectories(spark, quarter, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PLAIN_ROWS, "50")
+    lines = roads.map_match_lines(session, quarter, output=str(tmp_path))
+    assert {part.suffix for part in tmp_path.glob("matched_*/part-*")} == {".gz"}
+    parts = tmp_path.glob("matched_shapes.geojsonl/part-*")
+    assert sum(len(gzip.decompress(part.read_bytes()).splitlines()) for part in parts) == lines.count()
+    assert ("e",) in rows_of(observed.realtime_trips_build(session, quarter, matched=str(tmp_path)), "trip_id")
