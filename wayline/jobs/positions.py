@@ -179,11 +179,10 @@ def unknown_trip_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     nearest to it, moment by moment.
     """
     tables = Tables(spark, data_dir)
-    unknown = tables["vehicle_positions"].where("route_id IS NOT NULL").join(tables["trips"], "trip_id", "anti")
+    unknown = assignment.unknown_positions(tables["vehicle_positions"], tables["trips"])
     blocks = stage(assignment.run_blocks(tracks.kept_points(tracks.screened(stage(unknown)))))
     possible = stage(assignment.possible_trips(blocks, tables["trips"], tables["routes"], inputs.service_dates(tables)))
     plan = Schedule.of(inputs.trip_calls(tables, among=possible), tables["stops"], tables["shapes"])
     # A trajectory is the same on every date, so it is built for one.
     one_date = possible.groupBy("service_id").agg(F.min("service_date").alias("service_date"))
-    trajectories = stage(plan.trajectories(one_date).select("trip_id", "trajectory"))
-    return assignment.nearest_trips(blocks, possible, trajectories)
+    return assignment.nearest_trips(blocks, possible, plan.trajectories(one_date).select("trip_id", "trajectory"))

@@ -4,14 +4,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wayline.functions import ragged
 from wayline.functions.clock import SECOND_US, local_date, midnight_us_sql
-from wayline.functions.planar import TIE_M, distance_sql
+from wayline.functions.planar import TIE_M
 from wayline.functions.projection import to_plane, valid_place
-from wayline.operators.frames import join_nullable, lowest
-from wayline.operators.skew import lookup
+from wayline.operators.frames import by_key, figures, join_nullable, lowest
+from wayline.operators.skew import staged_join
 from wayline.plans.positions import TRACK
 from wayline.sources.scratch import stage
 
@@ -19,16 +19,31 @@ RUN = [*TRACK, "run_date"]
 
 _CANDIDATE = ["scheduled_trip_id", "service_date"]
 _BLOCK_POINTS = 4096
-_SLOT_US = 3600 * SECOND_US
 # Clock times end at 99:59:59, so a trip is over within this many days of its service date.
 _LONGEST_DAYS = 4
 
+_SHARE = ["route_id", "run_share", "trip_share"]
+_SHARE_POINTS = 250_000
+_SHARE_TRIPS = 4000
+_USUAL_INSTANTS = 50
+_PROBE_EVERY = 8
+_DISTANCES_AT_ONCE = 2**16
+_SUMS = pa.schema(
+    {
+        "run_no": pa.int64(),
+        "scheduled_trip_id": pa.string(),
+        "service_date": pa.date32(),
+        "metres": pa.float64(),
+        "n_points": pa.int64(),
+    }
+)
+
 
 def run_blocks(points: DataFrame) -> DataFrame:
     """The `kept_points` with a valid place, by track and local `run_date`, in blocks of bounded size."""
     placed = to_plane(points.where(valid_place())).withColumn("t_us", F.unix_micros("fetch_time"))
     block = F.expr(f"point_no DIV {_BLOCK_POINTS} AS block")
-    totals = ("count(*) AS n_points", "min(t_us) AS first_us", "max(t_us) AS last_us", "sum(x) AS x", "sum(y) AS y")
+    totals = ("count(*) AS n_points", "min(t_us) AS first_us", "max(t_us) AS last_us")
     blocks = placed.groupBy(*TRACK, local_date("fetch_time").alias("run_date"), block)
     return blocks.agg(F.expr("sort_array(collect_list(struct(t_us, x, y))) AS points"), *map(F.expr, totals))
 
@@ -40,65 +55,103 @@ def possible_trips(blocks: DataFrame, trips: DataFrame, routes: DataFrame, dates
     return numbered.join(dates, "service_id").join(days.distinct(), ["route_id", "service_date"], "semi")
 
 
+def unknown_positions(positions: DataFrame, trips: DataFrame) -> DataFrame:
+    """The positions with a route whose trip is null or not among `trips`. Only their ids are held against those."""
+    routed = positions.where("route_id IS NOT NULL")
+    ids = stage(routed.select("trip_id").distinct().join(trips, "trip_id", "anti"))
+    return staged_join(routed, ids, ["trip_id"], "semi")
+
+
 def nearest_trips(blocks: DataFrame, possible: DataFrame, trajectories: DataFrame) -> DataFrame:
     """Per run, the one of the `possible_trips` that overlaps it in time and is on average nearest to its points.
 
-    `trajectories` has one row per trip, whatever its dates. No trip can be nearer on average than its bounding box is
-    to the run's centroid. So the likeliest trip is measured first, and then only those that could still beat it.
+    `trajectories` has one row per trip, whatever its dates. A route's runs and trips are cut into shares of bounded
+    size, and every two shares meet in one call. Pairs are formed only there, and only a run's nearest trips leave it.
     """
-    centroid = (F.expr(f"sum({axis}) / sum(n_points) AS {axis}") for axis in "xy")
-    span = ("sum(n_points) AS n_points", "min(first_us) AS first_us", "max(last_us) AS last_us")
-    runs = stage(blocks.groupBy(*RUN).agg(*centroid, *map(F.expr, span)))
-    paths = trajectories.selectExpr("trip_id AS scheduled_trip_id", "trajectory")
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        work = join_nullable(pairs.select(*RUN, *_CANDIDATE).join(paths, "scheduled_trip_id"), blocks, RUN)
-        metres = _summed_distances("points", "trajectory", F.expr(midnight_us_sql("service_date")))
-        by_pair = work.withColumn("metres", metres).groupBy(*RUN, *_CANDIDATE)
-        return stage(by_pair.agg(F.expr("sum(metres) / sum(n_points) AS mean_distance_m")))
-
-    def with_least(rows: DataFrame, means: DataFrame) -> DataFrame:
-        return join_nullable(rows, means.groupBy(*RUN).agg(F.expr("min(mean_distance_m) AS least_m")), RUN)
-
-    candidates = stage(_overlapping(runs, possible, trajectories))
-    likeliest = measured(lowest(candidates, RUN, ["bound_m + off_centre_m", *_CANDIDATE]))
-    means = measured(with_least(candidates, likeliest).where(f"bound_m <= least_m + {10 * TIE_M}D"))
-    winners = lowest(with_least(means, means).where(f"mean_distance_m <= least_m + {TIE_M}D"), RUN, _CANDIDATE)
-    return join_nullable(runs, winners, RUN, "left").select(*RUN, "n_points", *_CANDIDATE, "mean_distance_m")
-
-
-def _overlapping(runs: DataFrame, possible: DataFrame, trajectories: DataFrame) -> DataFrame:
-    """Runs with the trips of their route that overlap them in time. Two meet in the first hour that they share."""
-
-    def slots(first: str, last: str) -> str:
-        return f"explode(sequence({first} DIV {_SLOT_US}, {last} DIV {_SLOT_US})) AS slot"
-
-    extremes = [(side, field) for side in ("min", "max") for field in ("x", "y", "t_s")]
-    boxes = trajectories.selectExpr("trip_id", *(f"array_{s}(trajectory.{f}) AS {s}_{f}" for s, f in extremes))
-    times = (f"{midnight_us_sql('service_date')} + bigint(rint({s}_t_s * 1e6)) AS {s}_us" for s in ("min", "max"))
-    dated = possible.join(boxes, "trip_id").withColumnRenamed("trip_id", "scheduled_trip_id").selectExpr("*", *times)
-    met = lookup(
-        runs.selectExpr("*", slots("first_us", "last_us")),
-        dated.selectExpr("*", slots("min_us", "max_us")),
-        ["route_id", "slot"],
+    span = ("sum(n_points) AS run_points", "min(first_us) AS first_us", "max(last_us) AS last_us")
+    runs = stage(blocks.groupBy(*RUN).agg(*map(F.expr, span)).withColumn("run_no", F.monotonically_increasing_id()))
+    day = f"struct(service_date, {midnight_us_sql('service_date')} AS midnight_us)"
+    trips = possible.groupBy("route_id", "trip_id").agg(F.expr(f"collect_set({day}) AS days"))
+    loads = runs.groupBy("route_id").agg(F.expr(f"ceil(sum(run_points) / {_SHARE_POINTS}) AS run_shares"))
+    sizes = F.expr("count(*) AS n_trips"), F.expr(f"ceil(count(*) / {_SHARE_TRIPS}) AS trip_shares")
+    routes = stage(trips.groupBy("route_id").agg(*sizes).join(loads, "route_id"))
+    n_rows = figures(routes, n=f"coalesce(sum(n_trips * run_shares), 0) * {_USUAL_INSTANTS}")["n"]
+
+    numbered = join_nullable(blocks.select(*RUN, "block", "points"), runs, RUN)
+    seen = staged_join(numbered, routes, ["route_id"]).selectExpr(
+        "route_id",
+        f"pmod(xxhash64(run_no, if(run_points > {_SHARE_POINTS}, block, 0)), run_shares) AS run_share",
+        "explode(sequence(0L, trip_shares - 1)) AS trip_share",
+        *("run_no", "run_points", "first_us", "last_us", "block", "points"),
     )
-    nearest = (f"least(greatest({axis}, min_{axis}), max_{axis})" for axis in "xy")
-    middle = (f"((min_{axis} + max_{axis}) / 2)" for axis in "xy")
-    overlap = f"min_us <= last_us AND max_us >= first_us AND slot = greatest(min_us, first_us) DIV {_SLOT_US}"
-    return met.where(overlap).selectExpr(
-        *RUN,
-        *_CANDIDATE,
-        f"{distance_sql('x', 'y', *nearest)} AS bound_m",
-        f"{distance_sql('x', 'y', *middle)} AS off_centre_m",
+    planned = trips.join(routes, "route_id").join(trajectories, "trip_id").selectExpr(
+        "route_id",
+        "explode(sequence(0L, run_shares - 1)) AS run_share",
+        "pmod(xxhash64(trip_id), trip_shares) AS trip_share",
+        *("trip_id", "days", "trajectory"),
     )
+    sides = [by_key(side, n_rows, *_SHARE).groupBy(*_SHARE) for side in (seen, planned)]
+    sums = sides[0].cogroup(sides[1]).applyInArrow(_nearest_in_share, from_arrow_schema(_SUMS))
+    means = stage(sums.groupBy("run_no", *_CANDIDATE).agg(F.expr("sum(metres) / sum(n_points) AS mean_distance_m")))
+    least = means.groupBy("run_no").agg(F.expr("min(mean_distance_m) AS least_m"))
+    tied = means.join(least, "run_no").where(f"mean_distance_m <= least_m + {TIE_M}D")
+    assigned = runs.join(lowest(tied, ["run_no"], _CANDIDATE), "run_no", "left")
+    return assigned.selectExpr(*RUN, "run_points AS n_points", *_CANDIDATE, "mean_distance_m")
 
 
-@F.arrow_udf(DoubleType())
-def _summed_distances(blocks: pa.Array, trajectories: pa.Array, midnights_us: pa.Array) -> pa.Array:
-    """The sum over a block's points of the distance to where the trajectory is at that time."""
-    t_us, x, y = ragged.fields(blocks, "t_us", "x", "y")
-    path_s, path_x, path_y = ragged.fields(trajectories, "t_s", "x", "y")
-    times, places = (np.split(column, ragged.starts(blocks)[1:-1]) for column in (t_us, x + 1j * y))
-    paths = zip(*(np.split(column, ragged.starts(trajectories)[1:-1]) for column in (path_s, path_x + 1j * path_y)))
-    rows = zip(times, places, midnights_us.to_numpy(), paths)
-    return pa.array([np.abs(np.interp((at - zero) / 1e6, *path) - seen).sum() for at, seen, zero, path in rows])
+def _nearest_in_share(blocks: pa.Table, trips: pa.Table) -> pa.Table:
+    """The summed distances from each run to its nearest trips; to all that overlap if some of it is in other shares.
+
+    The sum over a few points is no more than that over all. So the trip that does best on those is measured first, and
+    then only the trips that could still beat it.
+    """
+    if not len(blocks) or not len(trips):
+        return _SUMS.empty_table()
+    paths, days = _Paths(trips["trajectory"].combine_chunks()), trips["days"].combine_chunks()
+    trip, (dates, midnights) = ragged.owners(ragged.starts(days)), days.flatten().flatten()
+    zero = midnights.to_numpy()
+    departs, arrives = zero + paths.first_us[trip], zero + paths.last_us[trip]
+
+    blocks = blocks.sort_by([("run_no", "ascending"), ("block", "ascending")])
+    points = blocks["points"].combine_chunks()
+    t_us, x, y = ragged.fields(points, "t_us", "x", "y")
+    _, firsts = np.unique(blocks["run_no"].to_numpy(), return_index=True)
+    runs = blocks.select(["run_no", "run_points", "first_us", "last_us"]).take(firsts).to_pylist()
+    cuts, found = ragged.starts(points)[firsts[1:]], []
+    for run, times, places in zip(runs, np.split(t_us, cuts), np.split(x + 1j * y, cuts)):
+        rivals = np.flatnonzero((departs <= run["last_us"]) & (arrives >= run["first_us"]))
+        contested = len(times) == run["run_points"] and len(rivals) > 1
+        if contested:
+            bounds = paths.metres(trip[rivals], zero[rivals], times[::_PROBE_EVERY], places[::_PROBE_EVERY])
+            likeliest, slack = rivals[[bounds.argmin()]], 10 * TIE_M * len(times)
+            rivals = rivals[bounds <= paths.metres(trip[likeliest], zero[likeliest], times, places) + slack]
+        metres = paths.metres(trip[rivals], zero[rivals], times, places)
+        near = metres <= (metres.min() + slack if contested else np.inf)
+        found += [(run["run_no"], rival, total, len(times)) for rival, total in zip(rivals[near], metres[near])]
+    if not found:
+        return _SUMS.empty_table()
+    run_no, rival, metres, n_points = map(np.array, zip(*found))
+    return pa.table([run_no, trips["trip_id"].take(trip[rival]), dates.take(rival), metres, n_points], schema=_SUMS)
+
+
+class _Paths:
+    """Trajectories laid end to end on one clock, so that a single search finds places on many of them."""
+
+    def __init__(self, trajectories: pa.Array):
+        bounds, (t_s, x, y) = ragged.starts(trajectories), ragged.fields(trajectories, "t_s", "x", "y")
+        t_us = np.rint(t_s * SECOND_US).astype(np.int64)
+        self.first_us, self.last_us = t_us[bounds[:-1]], t_us[bounds[1:] - 1]
+        self._shift = np.cumsum(self.last_us - self.first_us + 1) - self.last_us
+        self._clock, self._places = t_us + self._shift[ragged.owners(bounds)], x + 1j * y
+        self._speeds = np.append(np.diff(self._places) / np.diff(self._clock), 0)
+
+    def metres(self, trips: np.ndarray, midnights_us: np.ndarray, times: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each trip on its day, the sum of the distances from the places to where it is at their times."""
+        sums, at_once = np.empty(len(trips)), _DISTANCES_AT_ONCE // len(times) + 1
+        for some in (slice(at, at + at_once) for at in range(0, len(trips), at_once)):
+            trip, of_day = trips[some, None], times - midnights_us[some, None]
+            clock = np.clip(of_day, self.first_us[trip], self.last_us[trip]) + self._shift[trip]
+            passed = self._clock.searchsorted(clock, "right") - 1
+            reached = self._places[passed] + self._speeds[passed] * (clock - self._clock[passed])
+            sums[some] = np.abs(reached - places).sum(axis=1)
+        return sums
