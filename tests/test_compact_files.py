@@ -18,3 +18,13 @@ def codecs(folder):
 def test_a_refresh_stores_both_builds_and_its_reports_compactly(spark, tiny_town, tmp_path):
     jobs()["realtime_reports_refresh"](spark, tiny_town, output=str(tmp_path))
     assert codecs(tmp_path) == codecs(tmp_path / "schedule_build") == codecs(tmp_path / "realtime_build") == {"ZSTD"}
+
+
+def test_a_collection_is_plain_text_although_its_parts_are_not(spark, tmp_path, monkeypatch):
+    sizes, names = [], files.names
+    monkeypatch.setattr(files, "names", lambda *folder: sizes.append(files.size(*folder)[1]) or names(*folder))
+    points = spark.range(5000).selectExpr("id", "14D AS longitude", "50D AS latitude")
+    geojson.write_point_collection(points, ["id"], str(tmp_path / "points"))
+    text = (tmp_path / "points").read_text()
+    assert [feature["properties"]["id"] for feature in json.loads(text)["features"]] == list(range(5000))
+    assert sizes[0] < len(text) / 4
