@@ -27,7 +27,7 @@ def fleet(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("fleet"), vehicle_positions=reports)
 
 
-@pytest.mark.parametrize("name", ["stream_vehicle_sessions"])
+@pytest.mark.parametrize("name", ["stream_vehicle_sessions", "stream_positions_dedup"])
 def test_a_backlog_widens_the_state_and_leaves_the_session_as_it_was(session, fleet, tmp_path, name):
     compare.assert_follows(jobs()[name](session, fleet, output=str(tmp_path)), name, fleet)
     assert len(list(tmp_path.glob("*.checkpoint/state/0/[0-9]*"))) >= 6
