@@ -28,3 +28,13 @@ def test_a_collection_is_plain_text_although_its_parts_are_not(spark, tmp_path,
     text = (tmp_path / "points").read_text()
     assert [feature["properties"]["id"] for feature in json.loads(text)["features"]] == list(range(5000))
     assert sizes[0] < len(text) / 4
+
+
+def test_markers_beyond_the_plain_limit_hold_the_same_lines(spark, tmp_path):
+    folder = data_folder(tmp_path / "in", vehicle_positions=[("v", "t", "1", after(n), *place(n)) for n in range(9)])
+    session = spark.newSession()
+    for limit in ("9", "8"):
+        session.conf.set(files.PLAIN_ROWS, limit)
+        jobs()["position_markers"](session, folder, output=str(tmp_path / limit))
+    (plain,), (packed,) = (tmp_path.glob(f"{limit}/position_markers.geojsonl/part-*") for limit in "98")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes() and len(plain.read_bytes().splitlines()) == 9

@@ -80,9 +80,10 @@ def positions_time_ordered(spark: SparkSession, data_dir: str, *, output: str |
 
 def position_markers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the valid positions as GeoJSON points, coloured by trip and labelled, to inspect a capture on a map."""
-    markers = positions.map_markers(Tables(spark, data_dir)["vehicle_positions"])
+    recorded = Tables(spark, data_dir)["vehicle_positions"]
+    markers, options = positions.map_markers(recorded), files.text_options(spark, recorded.count())
     properties = markers.drop("longitude", "latitude").columns
-    geojson.write_points(markers, properties, Store(spark, output).claim("position_markers.geojsonl"))
+    geojson.write_points(markers, properties, Store(spark, output).claim("position_markers.geojsonl"), **options)
     return markers
 
 
