@@ -27,6 +27,13 @@ def fleet(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("fleet"), vehicle_positions=reports)
 
 
+def test_repeats_are_dropped_in_as_many_tasks_as_the_rows_need(session, fleet, tmp_path):
+    session.conf.set(PIECE_ROWS, "20")
+    unique = jobs()["positions_dedup"](session, fleet, output=str(tmp_path))
+    compare.assert_follows(unique, "positions_dedup", fleet)
+    assert len(unique.inputFiles()) >= 6
+
+
 @pytest.mark.parametrize("name", ["stream_vehicle_sessions", "stream_positions_dedup"])
 def test_a_backlog_widens_the_state_and_leaves_the_session_as_it_was(session, fleet, tmp_path, name):
     compare.assert_follows(jobs()[name](session, fleet, output=str(tmp_path)), name, fleet)
