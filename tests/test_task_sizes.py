@@ -27,6 +27,14 @@ def fleet(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("fleet"), vehicle_positions=reports)
 
 
+def n_tasks(rows):
+    return len({row.task for row in rows.selectExpr("*", "spark_partition_id() AS task").collect()})
+
+
+def test_tracks_are_sorted_in_as_many_tasks_as_their_rows_need(session, fleet):
+    assert n_tasks(tracks.runs(Tables(session, fleet)["vehicle_positions"]).whole) >= 6
+
+
 def test_repeats_are_dropped_in_as_many_tasks_as_the_rows_need(session, fleet, tmp_path):
     session.conf.set(PIECE_ROWS, "20")
     unique = jobs()["positions_dedup"](session, fleet, output=str(tmp_path))
