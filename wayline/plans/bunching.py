@@ -6,33 +6,38 @@ from pyspark.sql import functions as F
 from wayline.functions.clock import slot_start
 from wayline.functions.planar import distance_sql
 from wayline.functions.projection import to_plane, valid_place
-from wayline.operators.frames import lowest
-from wayline.operators.grid import CELL, edge_cells, point_cells, point_edges
-from wayline.sources.scratch import stage
+from wayline.operators.frames import by_key, lowest, union_all
+from wayline.operators.grid import CELL, edge_cells, point_edges
+from wayline.operators.runs import by_group_size
 
 _SNAPSHOT = ["route_id", "direction_id", "fetch_time"]
-_CELL_LIMITS = 5
+_CELL_LIMITS = 20
 
 
 def bunched_shares(positions: DataFrame, trips: DataFrame, limit_m: float) -> DataFrame:
     """Per route, direction and hour, the reports that have another vehicle on another trip within the limit.
 
-    Reports meet only within one instant and grid cell, in a semi join that stops at the first partner.
+    Reports meet only within one route, instant and grid cell, and the search stops at the first partner. A report near
+    a border is also listed in the cell beyond it, but counted only in its own.
     """
     usable = positions.drop("route_id").where("vehicle_id IS NOT NULL AND trip_id IS NOT NULL").where(valid_place())
     directed = trips.select("trip_id", "route_id", "direction_id").where("direction_id IS NOT NULL")
-    once = lowest(usable, ["vehicle_id", "trip_id", "fetch_time"], ["longitude", "latitude"])
-    reports = stage(to_plane(once.join(directed, "trip_id")).drop("longitude", "latitude"))
+    ordinary, large, _ = by_group_size(usable, ["trip_id"])
+    once = union_all(
+        lowest(part, ["vehicle_id", "trip_id", "fetch_time"], ["longitude", "latitude"]).join(directed, "trip_id")
+        for part in (ordinary, large)
+        if part is not None
+    )
+    reports = to_plane(once).drop("longitude", "latitude")
 
     cell_m = _CELL_LIMITS * max(limit_m, 1.0)
-    others = edge_cells(point_edges(reports), cell_m, limit_m).selectExpr("struct(*) AS other")
-    partners = [
-        *(f"{key} = other.{key}" for key in (*_SNAPSHOT, *CELL)),
-        "vehicle_id != other.vehicle_id AND trip_id != other.trip_id",
-        f"{distance_sql('x', 'y', 'other.x1', 'other.y1')} <= {limit_m}D",
-    ]
-    bunched = point_cells(reports, cell_m).join(others, F.expr(" AND ".join(partners)), "semi")
-    tally = reports.selectExpr(*_SNAPSHOT, "false AS bunched").union(bunched.selectExpr(*_SNAPSHOT, "true"))
+    listed = by_key(edge_cells(point_edges(reports), cell_m, max(limit_m, 0.0)), positions.count(), *_SNAPSHOT, *CELL)
+    cells = listed.groupBy(*_SNAPSHOT, *CELL).agg(F.expr("collect_list(struct(vehicle_id, trip_id, x1, y1)) AS near"))
+    own = f"filter(near, a -> floor(a.x1 / {cell_m}D) = cell_x AND floor(a.y1 / {cell_m}D) = cell_y) AS own"
+    partner = f"""{distance_sql("a.x1", "a.y1", "b.x1", "b.y1")} <= {limit_m}D
+        AND a.vehicle_id != b.vehicle_id AND a.trip_id != b.trip_id"""
+    bunched = f"if(size(near) = 1, 0, size(filter(own, a -> exists(near, b -> {partner}))))"
+    tally = cells.selectExpr("*", own).selectExpr(*_SNAPSHOT, "size(own) AS n_own", f"{bunched} AS n_close")
     hours = tally.groupBy("route_id", "direction_id", slot_start("fetch_time", 3600).alias("hour_start"))
-    counts = hours.agg(F.expr("count_if(NOT bunched) AS n_reports"), F.expr("count_if(bunched) AS n_bunched"))
+    counts = hours.agg(F.expr("sum(n_own) AS n_reports"), F.expr("sum(n_close) AS n_bunched")).where("n_reports > 0")
     return counts.withColumn("bunched_share", F.expr("n_bunched / n_reports"))
