@@ -8,6 +8,7 @@ import pytest
 from tests.samples import DAILY, after, data_folder, place, road, rows_of, shape, stop
 from wayline.jobs import inputs, roads
 from wayline.plans import delays
+from wayline.plans.driven import Drives
 from wayline.session import temporary_shuffles
 from wayline.sources.scratch import discard, stage
 from wayline.sources.tables import Tables
@@ -87,3 +88,17 @@ def test_plane_places_and_dates_are_added_after_the_shuffles(session, street, ca
 
     visits = delays.stop_delays(trips, stage(inputs.trip_calls(tables)), inputs.service_dates(tables), tables["stops"])
     assert not [names for names in shuffled_columns(visits, capsys) if {"calls", "startdate"} <= names]
+
+
+def test_road_speeds_keep_one_table_of_points_at_a_time_and_none_at_the_end(session, street, tmp_path, monkeypatch):
+    speeds, held = Drives.road_speeds, []
+
+    def watched(*arguments):
+        staged = [session.read.parquet(str(folder)) for folder in tmp_path.glob("wayline-stage-*")]
+        held.extend(name for table in staged for name in table.columns if name in ("spots", "points"))
+        return speeds(*arguments)
+
+    monkeypatch.setattr(Drives, "road_speeds", watched)
+    assert rows_of(roads.road_speeds(session, street), "road_id", "duration_s", "round(speed_kmh)") == [(1, 60, 18)]
+    assert held == ["points"]
+    assert len(list(tmp_path.glob("wayline-stage-*"))) == 1

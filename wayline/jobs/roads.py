@@ -20,7 +20,7 @@ from wayline.plans.roads import RoadFinder, RoadNetwork
 from wayline.session import temporary_shuffles, together
 from wayline.sources.files import COMPACT
 from wayline.sources.matched_files import SHAPE_FEATURES, TRIP_FEATURES, MatchedFiles
-from wayline.sources.scratch import discard, stage, temporary_stages
+from wayline.sources.scratch import discard, stage, stage_outcome, temporary_stages
 from wayline.sources.store import Store
 from wayline.sources.tables import Tables
 
@@ -100,9 +100,13 @@ def map_match_lines(
 def road_speeds(spark: SparkSession, data_dir: str, *, longest_s: float = driven.LONGEST_LEG_S) -> DataFrame:
     """Show how fast matched vehicles drive on each road in each part of the day, to find congested streets."""
     tables = Tables(spark, data_dir)
-    drives = Drives.of(matched_to_roads(tables, tables["vehicle_positions"]).staged())
+
+    def speeds() -> DataFrame:
+        return _drives(matched_to_roads(tables, tables["vehicle_positions"])).road_speeds(longest_s)
+
     names = tables["map_layers"].selectExpr("feature_id AS road_id", "feature_name AS road_name")
-    named = drives.road_speeds(longest_s).join(names, "road_id")
+    with temporary_shuffles(spark):
+        named = stage_outcome(speeds).join(names, "road_id")
     return named.select("road_id", "hour_from", "road_name", "distance_m", "duration_s", "speed_kmh")
 
 
