@@ -9,6 +9,7 @@ from wayline.functions import ragged
 
 
 @F.arrow_udf(BooleanType())
+@ragged.in_portions
 def is_simple(lines: pa.Array) -> pa.Array:
     """True if edges meet only where one follows the other, or where a closed line returns to its start.
 
