@@ -3,9 +3,11 @@
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.samples import encode, place
 from wayline.functions import polyline
+from wayline.functions.locate import locate
 from wayline.functions.simplicity import is_simple
 
 ZIGZAG = [place(20 * n, 10 * (n % 2)) for n in range(200)]
@@ -37,3 +39,8 @@ def test_decoding_lines():
 def test_judging_whole_lines():
     assert is_simple.func(LINES).to_pylist() == [True, None, False, None]
     assert_bounded(is_simple.func, LINES)
+
+
+def test_locating_stops_on_lines(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda work: work)
+    assert_bounded(locate, LINES, pa.array([ZIGZAG[::10], ZIGZAG[:2], [None, ZIGZAG[70]], None], LINES.type))

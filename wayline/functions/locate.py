@@ -25,6 +25,7 @@ def locate(line: Column | str, points: Column | str, tie: float = TIE_M) -> Colu
     """
 
     @F.arrow_udf(_PLACES)
+    @ragged.in_portions
     def locate_on_line(lines: pa.Array, lists: pa.Array) -> pa.Array:
         line_at, point_at = ragged.starts(lines), ragged.starts(lists)
         vertex, point = _places(lines), _places(lists)
