@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.samples import encode, place
 from wayline.functions import polyline
 from wayline.functions.locate import locate
-from wayline.functions.simplicity import is_simple
+from wayline.functions.simplicity import edges_clash, is_simple
 
 ZIGZAG = [place(20 * n, 10 * (n % 2)) for n in range(200)]
 LINES = pa.array(
@@ -44,3 +44,10 @@ def test_judging_whole_lines():
 def test_locating_stops_on_lines(monkeypatch):
     monkeypatch.setattr(F, "arrow_udf", lambda _: lambda work: work)
     assert_bounded(locate, LINES, pa.array([ZIGZAG[::10], ZIGZAG[:2], [None, ZIGZAG[70]], None], LINES.type))
+
+
+def test_judging_the_edges_of_oversized_lines():
+    edges = [{"edge_no": n, "n_edges": 500, "x1": n, "y1": 0, "x2": n + 1, "y2": 0} for n in range(100)]
+    groups = pa.array([edges, [*edges, edges[5] | {"edge_no": 300}]])
+    assert edges_clash.func(groups).to_pylist() == [False, True]
+    assert_bounded(edges_clash.func, groups)

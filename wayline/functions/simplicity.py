@@ -26,6 +26,7 @@ def is_simple(lines: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(BooleanType())
+@ragged.in_portions
 def edges_clash(groups: pa.Array) -> pa.Array:
     """Whether some of a line's edges show that it is not simple. Each has its `edge_no` among the line's `n_edges`, and
     different ends `x1`, `y1` and `x2`, `y2` in whole units."""
