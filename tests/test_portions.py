@@ -4,11 +4,15 @@ import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tests.samples import encode, place
 from wayline.functions import polyline
+from wayline.functions.geometry import GEOMETRY, POLYGONS
 from wayline.functions.locate import locate
+from wayline.functions.projection import PLANE_SRID
 from wayline.functions.simplicity import edges_clash, is_simple
+from wayline.functions.visits import visits
 
 ZIGZAG = [place(20 * n, 10 * (n % 2)) for n in range(200)]
 LINES = pa.array(
@@ -51,3 +55,12 @@ def test_judging_the_edges_of_oversized_lines():
     groups = pa.array([edges, [*edges, edges[5] | {"edge_no": 300}]])
     assert edges_clash.func(groups).to_pylist() == [False, True]
     assert_bounded(edges_clash.func, groups)
+
+
+def test_finding_visits_to_areas():
+    path = [{"x": 16.0 * n, "y": 0.0, "t_s": 2.0 * n} for n in range(200)]
+    ring = [(40, -8), (104, -8), (104, 8), (40, 8), (40, -8)]
+    areas = pa.array([(PLANE_SRID, POLYGONS, [[ring]]), None], to_arrow_type(GEOMETRY))
+    columns = pa.array([path, path]), areas, pa.array([0, 0])
+    assert visits.func(*columns).to_pylist() == [[{"from_s": 5, "to_s": 13, "length_m": 64}], None]
+    assert_bounded(visits.func, *columns)

@@ -17,6 +17,7 @@ _VISIT = StructType().add("from_s", "double").add("to_s", "double").add("length_
 
 
 @F.arrow_udf(ArrayType(_VISIT))
+@ragged.in_portions
 def visits(trajectories: pa.Array, targets: pa.Array, radii: pa.Array) -> pa.Array:
     """In order of time, each unbroken period within the radius of a geometry, with the metres covered in it.
 
