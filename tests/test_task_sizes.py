@@ -1,9 +1,11 @@
 """More rows make more tasks, not larger ones."""
 
+import uuid
+
 import pytest
 
 from tests import compare
-from tests.samples import after, data_folder, place
+from tests.samples import after, data_folder, place, rows_of
 from wayline.cli import jobs
 from wayline.operators.runs import PIECE_ROWS
 from wayline.plans import tracks
@@ -47,3 +49,25 @@ def test_a_backlog_widens_the_state_and_leaves_the_session_as_it_was(session, fl
     compare.assert_follows(jobs()[name](session, fleet, output=str(tmp_path)), name, fleet)
     assert len(list(tmp_path.glob("*.checkpoint/state/0/[0-9]*"))) >= 6
     assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def stage_widths(session, action):
+    """The result of an action, and the number of tasks of each stage of its last Spark job, first stage first."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = sorted(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+    return result, [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+
+def test_speed_sketches_are_merged_in_as_many_tasks_as_the_rows_need(session, fleet):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    quantiles, widths = stage_widths(session, lambda: jobs()["approx_speed_quantiles"](session, fleet))
+    assert widths[-1] >= 6
+    assert rows_of(quantiles, "route_id", "n_legs", "p90_kmh") == [("1", 120, 0), (None, 59, 0)]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"

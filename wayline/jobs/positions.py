@@ -14,7 +14,7 @@ from wayline.plans import assignment, bunching, polls, positions, shapes, tracks
 from wayline.plans.positions import TRACK
 from wayline.plans.province import GRID_M
 from wayline.plans.schedule import Schedule
-from wayline.session import together
+from wayline.session import together, wide_shuffles
 from wayline.sources import capture_files, feed_messages, files, geojson
 from wayline.sources.scratch import stage, temporary_stages
 from wayline.sources.store import Store
@@ -159,7 +159,10 @@ def approx_grid_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of observed speeds for each route and part of the day."""
-    return tracks.speed_quantiles(position_legs(spark, data_dir))
+    legs = position_legs(spark, data_dir)
+    # A task sees few legs of most routes, so its sketches still hold nearly every speed when they are merged.
+    with wide_shuffles(spark, Tables(spark, data_dir)["vehicle_positions"].count()):
+        return stage(tracks.speed_quantiles(legs))
 
 
 @temporary_stages()
