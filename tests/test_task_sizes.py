@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tests import compare
-from tests.samples import after, data_folder, place, rows_of
+from tests.samples import after, data_folder, land, place, rows_of
 from wayline.cli import jobs
 from wayline.operators.runs import PIECE_ROWS
 from wayline.plans import tracks
@@ -71,3 +71,29 @@ def test_speed_sketches_are_merged_in_as_many_tasks_as_the_rows_need(session, fl
     assert widths[-1] >= 6
     assert rows_of(quantiles, "route_id", "n_legs", "p90_kmh") == [("1", 120, 0), (None, 59, 0)]
     assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+@pytest.fixture
+def archive(session, tmp_path):
+    """Three files of a hundred reports per core, of vehicles that each move twice and then jump. Opening a file counts
+    for nothing, as it does with large ones."""
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    n_files, offsets = 3 * session.sparkContext.defaultParallelism, list(enumerate([0, 100, 200, 9000]))
+    for file in range(n_files):
+        reports = [(f"v{file}-{v}", "t", "1", after(20 * n), *place(east)) for v in range(25) for n, east in offsets]
+        land(tmp_path, "vehicle_positions", reports)
+    return str(tmp_path), n_files
+
+
+def test_tracks_are_cleaned_from_as_many_splits_as_their_rows_need(session, archive, monkeypatch):
+    (folder, n_files), screen, splits = archive, tracks.screened, []
+
+    def watched(positions, jump_m):
+        splits.append(positions.rdd.getNumPartitions())
+        return screen(positions, jump_m)
+
+    monkeypatch.setattr(tracks, "screened", watched)
+    points = jobs()["match_prepare"](session, folder)
+    assert splits[0] >= n_files
+    assert rows_of(points.groupBy("point_no").count()) == [(n, 25 * n_files) for n in (1, 2, 3)]
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None

@@ -121,7 +121,7 @@ def positions_archive_merge(
 
 def position_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure distance, time and speed between successive raw positions of each vehicle on a trip."""
-    return tracks.legs(Tables(spark, data_dir)["vehicle_positions"])
+    return tracks.legs(Tables(spark, data_dir).by_rows("vehicle_positions"))
 
 
 @temporary_stages()
@@ -129,7 +129,7 @@ def match_prepare(
     spark: SparkSession, data_dir: str, *, jump_m: float = tracks.JUMP_M, output: str | None = None
 ) -> DataFrame:
     """Clean the tracks for map matching by rejecting jumps away from the last kept point, and report how many."""
-    store, raw = Store(spark, output), Tables(spark, data_dir)["vehicle_positions"]
+    store, raw = Store(spark, output), Tables(spark, data_dir).by_rows("vehicle_positions")
     points = store.write("kept_points", tracks.kept_points(tracks.screened(raw, jump_m)))
     store.report("match_prepare", discarded_points=tracks.count_discarded(raw, points))
     return points.drop("copies")
@@ -137,7 +137,7 @@ def match_prepare(
 
 def discarded_points(spark: SparkSession, data_dir: str, *, jump_m: float = tracks.JUMP_M) -> DataFrame:
     """Account, per track, for every raw position that cleaning keeps or removes."""
-    return tracks.accounts(Tables(spark, data_dir)["vehicle_positions"], jump_m)
+    return tracks.accounts(Tables(spark, data_dir).by_rows("vehicle_positions"), jump_m)
 
 
 def route_deviation(spark: SparkSession, data_dir: str, *, off_route_m: float = 100.0) -> DataFrame:

@@ -52,7 +52,7 @@ def map_match(
     Writes the matched places as CSV, and the matched tracks and the points of failed tracks as GeoJSON.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output, **COMPACT)
-    raw = inputs.recorded(tables, "vehicle_positions", positions)
+    raw = inputs.positions_to_sort(tables, positions)
     result = matched_to_roads(tables, raw)
     exports = MatchedFiles(store, n_positions=result.n_points)
     snapped = store.write("snapped_points", matching.snapped_points(result.points).drop("snap"))
@@ -83,7 +83,7 @@ def map_match_lines(
     same run writes the timed places along each part and the failed points, so `realtime_trips_build` can take over.
     """
     tables = Tables(spark, data_dir)
-    result = matched_to_roads(tables, inputs.recorded(tables, "vehicle_positions", positions)).staged()
+    result = matched_to_roads(tables, inputs.positions_to_sort(tables, positions)).staged()
     drives, exports = Drives.of(result), MatchedFiles(Store(spark, output), n_positions=result.n_points)
     lines = stage(drives.lines(), **COMPACT)
     together(
@@ -102,7 +102,7 @@ def road_speeds(spark: SparkSession, data_dir: str, *, longest_s: float = driven
     tables = Tables(spark, data_dir)
 
     def speeds() -> DataFrame:
-        return _drives(matched_to_roads(tables, tables["vehicle_positions"])).road_speeds(longest_s)
+        return _drives(matched_to_roads(tables, tables.by_rows("vehicle_positions"))).road_speeds(longest_s)
 
     names = tables["map_layers"].selectExpr("feature_id AS road_id", "feature_name AS road_name")
     with temporary_shuffles(spark):
@@ -126,7 +126,7 @@ def positions_to_delays(spark: SparkSession, data_dir: str, *, output: str | Non
     @cache
     def matched() -> Matching:
         resumed = partial(store.resume, "kept_points", recorded)
-        return matched_to_roads(tables, tables["vehicle_positions"], resumed)
+        return matched_to_roads(tables, tables.by_rows("vehicle_positions"), resumed)
 
     def judged_trips() -> DataFrame:
         points = observed.on_service_days(fixes, lines, schedule().trips)
