@@ -97,3 +97,11 @@ def test_tracks_are_cleaned_from_as_many_splits_as_their_rows_need(session, arch
     assert splits[0] >= n_files
     assert rows_of(points.groupBy("point_no").count()) == [(n, 25 * n_files) for n in (1, 2, 3)]
     assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_legs_keep_their_small_splits_when_the_caller_computes_them(session, archive):
+    folder, n_files = archive
+    legs = jobs()["position_legs"](session, folder)
+    rows, widths = stage_widths(session, legs.collect)
+    assert widths[0] >= n_files and len(rows) == 75 * n_files
+    assert legs.sparkSession is session
