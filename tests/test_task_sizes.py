@@ -7,9 +7,10 @@ import pytest
 from tests import compare
 from tests.samples import after, data_folder, land, place, rows_of
 from wayline.cli import jobs
+from wayline.operators import runs
 from wayline.operators.runs import PIECE_ROWS
 from wayline.plans import tracks
-from wayline.session import TASK_ROWS
+from wayline.session import TASK_ROWS, wide_shuffles
 from wayline.sources.tables import Tables
 
 
@@ -105,3 +106,51 @@ def test_legs_keep_their_small_splits_when_the_caller_computes_them(session, arc
     rows, widths = stage_widths(session, legs.collect)
     assert widths[0] >= n_files and len(rows) == 75 * n_files
     assert legs.sparkSession is session
+
+
+@pytest.fixture
+def nameless(session, tmp_path):
+    """One oversized track of three hundred points without ids, some of them recorded twice, and a short track."""
+    session.conf.set(PIECE_ROWS, "20")
+    reports = [(None, None, None, after(20 * n), *place(9 * n)) for n in [*range(300), *range(0, 300, 7)]]
+    reports += [("v", "t", "1", after(20 * n), *place(9 * n)) for n in range(3)]
+    return data_folder(tmp_path, vehicle_positions=reports)
+
+
+def test_oversized_tracks_are_cut_in_as_many_tasks_as_their_rows_need(session, nameless, monkeypatch):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store, widths = runs.stage, {}
+
+    def watched(frame):
+        staged, widths[frame.columns[-1]] = stage_widths(session, lambda: store(frame))
+        return staged
+
+    monkeypatch.setattr(runs, "stage", watched)
+    compare.assert_follows(jobs()["position_legs"](session, nameless), "position_legs", nameless)
+    assert min(widths["items"][1:]) >= 6
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_no_join_sorts_the_points_of_oversized_tracks(session, nameless):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    legs = jobs()["position_legs"](session, nameless)
+    assert "SortMergeJoin" not in legs._jdf.queryExecution().executedPlan().toString()
+    compare.assert_follows(legs, "position_legs", nameless)
+
+
+def test_no_join_sorts_points_when_the_pieces_are_too_many_to_broadcast(session, nameless, monkeypatch):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(runs, "_BROADCAST_BYTES", 0)
+    legs = jobs()["position_legs"](session, nameless)
+    plan = legs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Broadcast" not in plan
+    compare.assert_follows(legs, "position_legs", nameless)
+
+
+def test_overlapping_wide_shuffles_leave_the_session_as_it_was(session):
+    first, second = wide_shuffles(session, 300), wide_shuffles(session, 3000)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert int(session.conf.get("spark.sql.shuffle.partitions")) >= 60
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
