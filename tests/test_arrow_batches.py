@@ -1,6 +1,8 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests import compare
+from wayline.jobs import delays
 from wayline.sources.tables import Tables
 
 ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -20,3 +22,23 @@ def test_a_batch_size_that_the_session_sets_is_kept(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(ARROW_BYTES, "1000000")
     assert Tables(session, str(tmp_path)).spark.conf.get(ARROW_BYTES) == "1000000"
+
+
+def python_workers(node, above=0):
+    """The most Python steps of a physical plan that run in one task, each in a worker of its own."""
+    here = 0 if "Exchange" in node.nodeName() else above + ("Python" in node.nodeName())
+    children = node.children()
+    return max([here, *(python_workers(children.apply(n), here) for n in range(children.size()))])
+
+
+def test_exporting_a_timetable_too_large_to_broadcast_takes_one_python_worker_per_task(spark, tiny_town, monkeypatch):
+    session, store, workers = spark.newSession(), delays.stage, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(frame):
+        workers.append(python_workers(frame._jdf.queryExecution().executedPlan().initialPlan()))
+        return store(frame)
+
+    monkeypatch.setattr(delays, "stage", watched)
+    compare.assert_follows(delays.observed_timetable_export(session, tiny_town), "observed_timetable_export", tiny_town)
+    assert max(workers) == 1

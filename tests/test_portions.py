@@ -2,6 +2,7 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tests.samples import encode, place
 from wayline.functions import polyline
 from wayline.functions.geometry import GEOMETRY, POLYGONS
-from wayline.functions.locate import locate
+from wayline.functions.locate import locate, locate_on_encoded
 from wayline.functions.projection import PLANE_SRID
 from wayline.functions.simplicity import edges_clash, is_simple
 from wayline.functions.visits import visits
@@ -50,6 +51,43 @@ def test_locating_stops_on_lines(monkeypatch):
     assert_bounded(locate, LINES, pa.array([ZIGZAG[::10], ZIGZAG[:2], [None, ZIGZAG[70]], None], LINES.type))
 
 
+def test_decoding_and_locating_in_one_step(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda work: work)
+    texts = pa.array([encode(ZIGZAG), None, encode(ZIGZAG[::-3]), ""])
+    points = pa.array([ZIGZAG[::10], ZIGZAG[:2], [None, ZIGZAG[70]], None], LINES.type)
+    lines = polyline.decode.func(texts)
+    assert locate_on_encoded(texts, points, 0).flatten() == [lines, locate(lines, points, 0), locate(lines, lines, 0)]
+
+    expected, decode, portions = locate_on_encoded(texts, points, 0), polyline.vertices, []
+    monkeypatch.setattr("wayline.functions.locate.vertices", lambda some: portions.append(len(some)) or decode(some))
+    found = locate_on_encoded(*(pa.concat_arrays([column] * 2000) for column in (texts, points)), 0)
+    assert found.equals(pa.concat_arrays([expected] * 2000))
+    assert max(portions) < 500
+
+
+def test_decoding_and_locating_in_one_step_after_decoding_alone(spark):
+    tracks = spark.range(1).select(F.lit(encode(ZIGZAG)).alias("text")).withColumn("line", polyline.decode("text"))
+    line, found = tracks.select("line", locate_on_encoded("text", "line", 0)).first()
+    assert len(line) == len(ZIGZAG) and found.line == line and found.points == found.vertices
+
+
+def test_locating_on_a_line_that_keeps_returning_to_one_place(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda work: work)
+    peaks = []
+    for n in (500, 2000):
+        shuttle = pa.array([[(i % 2, 0) for i in range(n)]], LINES.type)
+        beside = pa.array([[(i / n, 2) for i in range(n)]], LINES.type)
+        tracemalloc.start()
+        try:
+            found = locate(shuttle, beside).flatten()
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        assert np.array_equal(found.field("position"), np.arange(n) / n)
+        assert found.field("distance").to_pylist() == [2] * n
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_judging_the_edges_of_oversized_lines():
     edges = [{"edge_no": n, "n_edges": 500, "x1": n, "y1": 0, "x2": n + 1, "y2": 0} for n in range(100)]
     groups = pa.array([edges, [*edges, edges[5] | {"edge_no": 300}]])

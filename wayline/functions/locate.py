@@ -8,10 +8,13 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wayline.functions import ragged
 from wayline.functions.planar import TIE_M
+from wayline.functions.polyline import LINE, vertices
 
 _FIELDS = ("position", "fraction", "distance")
 _PLACES = ArrayType(StructType([StructField(name, DoubleType()) for name in _FIELDS]))
+_DECODED = StructType().add("line", LINE).add("points", _PLACES).add("vertices", _PLACES)
 _POINTS_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 2**17
 _RELATIVE_ERROR = 1e-9
 
 
@@ -27,26 +30,45 @@ def locate(line: Column | str, points: Column | str, tie: float = TIE_M) -> Colu
     @F.arrow_udf(_PLACES)
     @ragged.in_portions
     def locate_on_line(lines: pa.Array, lists: pa.Array) -> pa.Array:
-        line_at, point_at = ragged.starts(lines), ragged.starts(lists)
-        vertex, point = _places(lines), _places(lists)
-        along = np.zeros(len(vertex))
-        for begin, end in zip(line_at, line_at[1:]):
-            along[begin + 1 : end] = np.cumsum(np.abs(np.diff(vertex[begin:end])))
-
-        row = ragged.owners(point_at)
-        first, last = line_at[row], line_at[row + 1] - 1
-        missing = ~np.isfinite(point) | (last < first)
-        missing |= np.isin(row, ragged.owners(line_at)[~np.isfinite(vertex + along)])
-        wanted = np.flatnonzero(~missing)
-        found = np.zeros((len(_FIELDS), len(point)))
-        for begin in range(0, len(wanted), _POINTS_AT_ONCE):
-            some = wanted[begin : begin + _POINTS_AT_ONCE]
-            found[:, some] = _nearest(vertex, along, point[some], first[some], last[some], tie)
-        return ragged.pack_structs(point_at, missing, **dict(zip(_FIELDS, found)))
+        return _locate(lines, lists, tie)
 
     return locate_on_line(line, points)
 
 
+def locate_on_encoded(encoded: Column | str, points: Column | str, tie: float) -> Column:
+    """The `line` that `polyline.decode` gives, with what `locate` gives for the `points` and for its own `vertices`.
+
+    As two functions, one fed by the other, these would keep two Python workers alive for every task.
+    """
+
+    @F.arrow_udf(_DECODED)
+    @ragged.in_portions
+    def decode_and_locate(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        lines = vertices(texts)
+        return pa.StructArray.from_arrays([lines, *(_locate(lines, on, tie) for on in (lists, lines))], _DECODED.names)
+
+    return decode_and_locate(encoded, points)
+
+
+def _locate(lines: pa.Array, lists: pa.Array, tie: float) -> pa.Array:
+    line_at, point_at = ragged.starts(lines), ragged.starts(lists)
+    vertex, point = _places(lines), _places(lists)
+    along = np.zeros(len(vertex))
+    for begin, end in zip(line_at, line_at[1:]):
+        along[begin + 1 : end] = np.cumsum(np.abs(np.diff(vertex[begin:end])))
+
+    row = ragged.owners(point_at)
+    first, last = line_at[row], line_at[row + 1] - 1
+    missing = ~np.isfinite(point) | (last < first)
+    missing |= np.isin(row, ragged.owners(line_at)[~np.isfinite(vertex + along)])
+    wanted = np.flatnonzero(~missing)
+    found = np.zeros((len(_FIELDS), len(point)))
+    for begin in range(0, len(wanted), _POINTS_AT_ONCE):
+        some = wanted[begin : begin + _POINTS_AT_ONCE]
+        found[:, some] = _nearest(vertex, along, point[some], first[some], last[some], tie)
+    return ragged.pack_structs(point_at, missing, **dict(zip(_FIELDS, found)))
+
+
 def _places(lists: pa.Array) -> np.ndarray:
     x, y = ragged.fields(lists, 0, 1)
     return x + 1j * y
@@ -54,7 +76,12 @@ def _places(lists: pa.Array) -> np.ndarray:
 
 def _nearest(vertex, along, point, first, last, tie):
     """Position, fraction and distance for points whose lines are the vertices `first` to `last`."""
-    who, edge = _close_edges(vertex, along, point, first, last, tie)
+    pairs = _close_edges(vertex, along, point, first, last, tie)
+    if pairs is None:
+        halves = zip(*(np.array_split(column, 2) for column in (point, first, last)))
+        return np.concatenate([_nearest(vertex, along, *half, tie) for half in halves], axis=1)
+
+    who, edge = pairs
     span, offset = vertex[np.minimum(edge + 1, last[who])] - vertex[edge], point[who] - vertex[edge]
     squared = span.real**2 + span.imag**2
     share = np.clip((offset.real * span.real + offset.imag * span.imag) / np.where(squared > 0, squared, 1), 0, 1)
@@ -75,6 +102,7 @@ def _close_edges(vertex, along, point, low, high, tie):
     """The (point, edge) pairs that can be nearest, found by halving each line instead of trying every edge.
 
     A stretch of length L whose ends are a and b away from a point comes no nearer than (a + b - L) / 2.
+    A line that keeps returning to one place has many such edges. If several points have too many at once, gives None.
     """
     who = np.arange(len(point))
     to_low, to_high = np.abs(point - vertex[low]), np.abs(point - vertex[high])
@@ -82,6 +110,8 @@ def _close_edges(vertex, along, point, low, high, tie):
     slack = tie + _RELATIVE_ERROR * (along[high] + best)
     pairs = []
     while len(who):
+        if len(point) > 1 and len(who) + sum(len(edges) for _, edges in pairs) > _PAIRS_AT_ONCE:
+            return None
         length = along[high] - along[low]
         close = (to_low + to_high - length) / 2 <= best[who] + slack[who]
         final = (high - low <= 1) | (length == 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.arrays import count_leading_sql, pairs_sql, pick_sql
 from wayline.functions.clock import DAY_S, instant_of, seconds_into, whole_microseconds_sql
-from wayline.functions.locate import locate
+from wayline.functions.locate import locate, locate_on_encoded
 from wayline.functions.projection import to_plane
 from wayline.functions.simplicity import is_simple
 from wayline.functions.thinning import fewest_instants
@@ -189,16 +189,18 @@ def simplified(trips: DataFrame, tolerance_m: float) -> DataFrame:
 
 def _located(tracks: DataFrame) -> DataFrame:
     """The tracks that have all three ids, with their `fixes` in time order and located on the line. `nearest` has
-    one entry per fix, followed by one per vertex."""
+    one entry per fix, followed by one per vertex. A line that is still `encoded` is decoded in the same step."""
     fix = f"""struct(
         unix_micros(f.fetch_time) AS t_us, f.point_no, f.lon, f.lat, nearest[i].fraction AS fraction,
         int(floor(unix_seconds(f.fetch_time) / {DAY_S})) AS day)"""
-    places = F.expr(f"concat({pick_sql('fixes', 'lon', 'lat')}, line)")
-    return let(
-        tracks.where(" AND ".join(f"{key} IS NOT NULL" for key in TRACK)),
-        nearest=locate("line", places, TIE),
-        fixes=f"sort_array(transform(fixes, (f, i) -> {fix}))",
-    )
+    places = pick_sql("fixes", "lon", "lat")
+    named = tracks.where(" AND ".join(f"{key} IS NOT NULL" for key in TRACK))
+    if "line" in tracks.columns:
+        located = let(named, nearest=locate("line", F.expr(f"concat({places}, line)"), TIE))
+    else:
+        found = locate_on_encoded("encoded", F.expr(places), TIE)
+        located = let(named, found=found, line="found.line", nearest="concat(found.points, found.vertices)")
+    return let(located, fixes=f"sort_array(transform(fixes, (f, i) -> {fix}))")
 
 
 def _with_legs(tracks: DataFrame) -> DataFrame:
