capture_to_match: read small captures in shared tasks

Symptom: With many small captures, capture_to_match spent CPU on starting tasks and on a shuffle that only regrouped their rows.
Evidence: 2,000 captures took 3,269 tasks: 2,000 to list their folders, 503 to count them and 503 to read them into an 18 MB rebalance.
Fix: List and read the capture files many to a task, unless the session sets that itself, and stage them without the rebalance.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3537 -> 2961 s, shuffle 1.60 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.33 GB, longest task 104 -> 62 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 13670 -> 9964 s, shuffle 9.73 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 6.90 GB, longest task 300 -> 236 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 3053 -> 2793 s, shuffle 1.86 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.50 GB, longest task 54 -> 61 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 
@@ -17,6 +17,7 @@ _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DEFAULT_ARROW_BYTES = 2**21
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILE_OPEN_BYTES = 2**17
 
 # By session, its own shuffle width and how many blocks of `wide_shuffles` are open.
 _widened: dict[SparkSession, tuple[str | None, int]] = {}
@@ -73,6 +74,31 @@ def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, have tasks list and read many small files each, unless the session decides that itself.
+
+    Spark starts a task for each folder that it lists and counts each file as 4 MB. For small files, starting those
+    tasks costs more than the reading.
+    """
+    packing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_BYTES,
+    }
+    return _unless_set(spark, packing)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 def separate_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose temporary views and functions are its own."""
     session = spark.newSession()

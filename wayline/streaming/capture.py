@@ -9,7 +9,7 @@ from wayline.jobs.roads import matched_to_roads
 from wayline.operators.frames import figures, no_rows
 from wayline.plans import matching, polls
 from wayline.plans.driven import Drives
-from wayline.session import together
+from wayline.session import packed_files, together
 from wayline.sources import feed_messages, files
 from wayline.sources.matched_files import MatchedFiles
 from wayline.sources.scratch import stage, temporary_stages
@@ -50,9 +50,10 @@ def position_capture(
     """
     store, stream = Store(spark, output), Tables(spark, data_dir).stream("position_polls")
     each_batch(stream, _capture, store, CAPTURED_POSITIONS.name, every_s, duration_s, [CAPTURED_POSITIONS, POLL_LOG])
-    captured, log = CAPTURED_POSITIONS.read(store), POLL_LOG.read(store)
-    polled = figures(log, problem_polls="count(problem)", original_records="coalesce(sum(n_records), 0)")
-    store.report("position_capture", **polled, unique_records=captured.count())
+    with packed_files(spark):
+        captured, log = CAPTURED_POSITIONS.read(store), POLL_LOG.read(store)
+        polled = figures(log, problem_polls="count(problem)", original_records="coalesce(sum(n_records), 0)")
+        store.report("position_capture", **polled, unique_records=captured.count())
     return captured
 
 
@@ -83,7 +84,8 @@ def capture_to_match(
     # With its capture before the vehicle's id, no track spans two captures, and one run of the matcher serves them all.
     tagged = F.expr("concat(capture_id, coalesce(':' || vehicle_id, ''))")
     # Each capture has files of its own, which are too many to open for every pass.
-    positions = stage(captured.withColumn("vehicle_id", tagged).hint("rebalance"))
+    with packed_files(spark):
+        positions = stage(captured.withColumn("vehicle_id", tagged))
     result = matched_to_roads(Tables(spark, data_dir), positions).staged()
     drives, exports = Drives.of(result), MatchedFiles(store, apart_by=["capture_id"])
     accounts, *_ = together(
