@@ -45,7 +45,7 @@ def test_repeats_are_dropped_in_as_many_tasks_as_the_rows_need(session, fleet, t
     assert len(unique.inputFiles()) >= 6
 
 
-@pytest.mark.parametrize("name", ["stream_vehicle_sessions", "stream_positions_dedup"])
+@pytest.mark.parametrize("name", ["stream_vehicle_sessions", "stream_positions_dedup", "stream_jump_filter"])
 def test_a_backlog_widens_the_state_and_leaves_the_session_as_it_was(session, fleet, tmp_path, name):
     compare.assert_follows(jobs()[name](session, fleet, output=str(tmp_path)), name, fleet)
     assert len(list(tmp_path.glob("*.checkpoint/state/0/[0-9]*"))) >= 6

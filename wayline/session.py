stream_jump_filter: stop sorting all points of a task

Symptom: On a large backlog, tasks of stream_jump_filter held all their points unpacked in a sort, which spills once it outgrows memory.
Evidence: With 6.0 million positions, a task held 168 MB to sort by date for the write and 151 MB to sort by track for a summary of structs and arrays.
Fix: Summarise tracks with plain numbers so that Spark hashes them, write the days side by side, and size tasks and state by the backlog's rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3035 -> 2513 s, shuffle 1.08 -> 1.07 GB, spill 1.04 -> 0.00 GB, read 1.91 -> 1.78 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 772 -> 34 MB; at 6 GB of input CPU 13749 -> 12222 s, shuffle 6.51 -> 7.38 GB, spill 13.20 -> 0.00 GB, read 10.42 -> 10.13 GB, longest task 81 -> 22 s, peak JVM execution memory of a task 1342 -> 68 MB; with hot keys, at 1 GB of input CPU 4260 -> 4198 s, shuffle 1.41 -> 1.39 GB, spill 1.12 -> 0.00 GB, read 2.12 -> 1.97 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 772 -> 34 MB.

@@ -18,6 +18,7 @@ _DEFAULT_ARROW_BYTES = 2**21
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FILE_OPEN_BYTES = 2**17
+_OPEN_FILES = 16
 
 # By session, its own shuffle width and how many blocks of `wide_shuffles` are open.
 _widened: dict[SparkSession, tuple[str | None, int]] = {}
@@ -87,6 +88,15 @@ def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, packing)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, have tasks keep a file open per partition, unless the session decides that itself.
+
+    Spark otherwise sorts all of a task's rows by partition first, unpacked. It still does so with the rows that are
+    left once a task has opened `_OPEN_FILES`.
+    """
+    return _unless_set(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
     left_open = [key for key in settings if spark.conf.get(key, None) is None]
